@@ -1,0 +1,70 @@
+"""Single models for the whole market, trained across the cluster by MLlib.
+
+MLlib passes over its input several times, so give these functions a stored data set.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.operators.features import TARGET, input_columns
+from barloom.settings import N_TREES, SEED
+from barloom.sources.folders import no_rows
+
+POOLED_DEPTH = 6
+
+# MLlib adds half of this times the sum of squared weights to the mean log loss.
+RIDGE_PENALTY = 0.01
+
+_WEIGHTS = "term STRING, input_mean DOUBLE, input_sd DOUBLE, weight DOUBLE"
+
+
+def fit_pooled_forest(training: DataFrame, max_depth: int = POOLED_DEPTH) -> PipelineModel:
+    """One forest for all tickers. The ticker is no input, so it can score any of them."""
+    forest = RandomForestClassifier(
+        labelCol=TARGET, predictionCol="", numTrees=N_TREES, maxDepth=max_depth, seed=SEED
+    )
+    # Declaring both classes saves a pass, and keeps two probabilities if only one class occurs.
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    pipeline = Pipeline(stages=[_assembler(training), forest])
+    return pipeline.fit(training.withMetadata(TARGET, two_classes))
+
+
+def score_pooled(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``ticker``, ``date``, ``keep`` and the model's chance of a rise as ``prediction``."""
+    chance = vector_to_array(F.col("probability"))[1].alias("prediction")
+    return model.transform(rows).select("ticker", "date", *keep, chance)
+
+
+def logistic_weights(training: DataFrame) -> DataFrame:
+    """A ridge logistic regression, as weights per standard deviation of each input.
+
+    There are no rows unless both targets occur.
+    """
+    spark, names = training.sparkSession, input_columns(training)
+    moments = training.selectExpr(
+        f"min({TARGET}) < max({TARGET}) AS has_both",
+        f"array({', '.join(f'avg({name})' for name in names)}) AS means",
+        f"array({', '.join(f'stddev_samp({name})' for name in names)}) AS spreads",
+    ).first()
+    if not moments.has_both:
+        return no_rows(spark, _WEIGHTS)
+
+    scales = list(zip(names, moments.means, moments.spreads))
+    standardised = training.selectExpr(
+        TARGET,
+        *[f"nvl(try_divide({name} - ({mean}D), {sd}D), 0) AS {name}" for name, mean, sd in scales],
+    )
+    regression = LogisticRegression(labelCol=TARGET, regParam=RIDGE_PENALTY, tol=1e-8)
+    model = regression.fit(_assembler(training).transform(standardised))
+    terms = [(*scale, float(weight)) for scale, weight in zip(scales, model.coefficients.toArray())]
+    return spark.createDataFrame([*terms, ("intercept", None, None, model.intercept)], _WEIGHTS)
+
+
+def _assembler(rows: DataFrame) -> VectorAssembler:
+    return VectorAssembler(inputCols=input_columns(rows), outputCol="features")

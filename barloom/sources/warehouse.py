@@ -1,0 +1,99 @@
+"""The tables that jobs keep between runs, all under one root folder."""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom import schemas
+from barloom.functions.numbers import nan_to_null
+from barloom.operators.actions import log_from_recorded
+from barloom.operators.features import feature_schema
+from barloom.settings import PERIODS
+from barloom.sources import master_csv, report_json, watermark_json
+from barloom.sources.folders import Folder
+from barloom.sources.inputs import read_table
+from barloom.sources.raw_layer import RawLayer
+from barloom.sources.versioned import FileFormat, VersionedTable, overlay, parquet_format
+
+MASTER_CSV = FileFormat(
+    schemas.MASTER,
+    partial(master_csv.read_master_csv, keep_empty_text=True),
+    master_csv.write_master_csv,
+)
+WATERMARK_JSON = FileFormat(
+    watermark_json.WATERMARKS, watermark_json.read_saved_watermarks, watermark_json.write_watermarks
+)
+REPORT_JSON = FileFormat(report_json.REPORTS, report_json.read_reports, report_json.write_reports)
+REQUEST_REPORT_JSON = FileFormat(
+    f"request_id BIGINT, {report_json.REPORTS}",
+    partial(report_json.read_reports, labels="request_id BIGINT, ticker STRING"),
+    report_json.write_reports,
+)
+
+
+class Warehouse:
+    """Stored state. Until a job writes a table, it reads as its counterpart in ``seed_dir``.
+
+    ``seed_dir`` is an input folder, which is never changed. Without one, tables start empty.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
+        self.spark = spark
+        self.root = Folder(spark, root)
+        self._seed_dir = seed_dir
+
+        self.raw = RawLayer(self.root / "raw")
+        self.master = self.table("master", MASTER_CSV, self._seed("listings"))
+        self.watermarks = self.table(
+            "watermarks",
+            WATERMARK_JSON,
+            self._seed("watermark_files", watermark_json.parse_watermark_files),
+        )
+        self.prices = self.table(
+            "prices",
+            _daily(schemas.PRICES),
+            self._seed("price_history", partial(nan_to_null, names=schemas.BAR_COLUMNS)),
+        )
+        self.action_log = self.table(
+            "action_log",
+            parquet_format(schemas.ACTION_LOG),
+            self._seed("action_rows", log_from_recorded),
+        )
+        self.action_outcomes = self.table("action_outcomes", parquet_format(schemas.ACTION_OUTCOMES))
+        self.adjusted_tickers = self.table("adjusted", _daily(f"{schemas.PRICES}, factor DOUBLE"))
+        self.forests = self.table("forests", parquet_format(schemas.FORESTS))
+        self.trades = self.table("trades", parquet_format(schemas.TRADES))
+        self.equity_curves = self.table("equity_curves", _daily(schemas.EQUITY_CURVES))
+        self.reports = self.table(
+            "reports", REPORT_JSON, self._seed("saved_reports", report_json.readable_reports)
+        )
+        self.request_reports = self.table("request_reports", REQUEST_REPORT_JSON)
+
+    def table(
+        self, name: str, file_format: FileFormat, initial: Callable[[], DataFrame] | None = None
+    ) -> VersionedTable:
+        """Any table under the root, for jobs that keep one of their own."""
+        return VersionedTable(self.root / name, file_format, initial)
+
+    def features(self, periods: Sequence[int] = PERIODS) -> VersionedTable:
+        """The feature table. Its columns depend on the periods, so each choice has its own."""
+        name = "features_" + "_".join(map(str, periods))
+        return self.table(name, _daily(feature_schema(periods)))
+
+    def adjusted_prices(self) -> DataFrame:
+        """All bars with their ``factor``. Only tickers with an action are stored a second time."""
+        unadjusted = self.prices.read().withColumn("factor", F.lit(1.0))
+        return overlay(unadjusted, self.adjusted_tickers.read())
+
+    def _seed(
+        self, name: str, convert: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Callable[[], DataFrame] | None:
+        if self._seed_dir is None:
+            return None
+        return lambda: convert(read_table(self.spark, self._seed_dir, name))
+
+
+def _daily(schema: str) -> FileFormat:
+    return parquet_format(schema, "ticker", "date")

@@ -121,7 +121,8 @@ def _advance_tail(
         signal = _absorb(signal, fast[0] - slow[0], _SIGNAL)
     seen = (int(days[-1]), n_bars + len(days), [*tail, *closes.tolist()][-_N_CLOSES:])
     state.update((*seen, [fast, slow, signal]))
-    yield pd.DataFrame([(*key, *seen, fast[0] - slow[0], signal[0])])
+    row = (*key, *seen, fast[0] - slow[0], signal[0])
+    yield pd.DataFrame([row], columns=["ticker", "day", "n_bars", "closes", "macd", "macd_signal"])
 
 
 def _indicators_of_tails(tails: DataFrame) -> DataFrame:

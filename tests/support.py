@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -24,6 +25,22 @@ def day(offset: int) -> datetime.date:
     return RUN_DATE + datetime.timedelta(days=offset)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Change some settings of the session for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -19,19 +19,15 @@ def _element(tag: str) -> str:
     return rf"(?i)<{tag}(?=[\s>]){_TAG_END}((?:[^<]++|<(?!/{tag}\s*+>))*+)</{tag}\s*+>"
 
 
-def table_rows(html: Column | str, first_table_only: bool) -> Column:
-    """The content of each ``tr`` in a page's first table, or in all its tables together."""
+def table_cells(html: Column | str, first_table_only: bool) -> Column:
+    """For each ``tr`` of a page's first table, or of all its tables, the content of each ``td``."""
     page = F.regexp_replace(html, _COMMENT, "")
     if first_table_only:
         tables = F.regexp_extract(page, _element("table"), 1)
     else:
         tables = F.array_join(F.regexp_extract_all(page, F.lit(_element("table"))), "")
-    return F.regexp_extract_all(tables, F.lit(_element("tr")))
-
-
-def row_cells(row: Column | str) -> Column:
-    """The content of each ``td`` in a row. Header cells (``th``) don't count."""
-    return F.regexp_extract_all(row, F.lit(_element("td")))
+    rows = F.regexp_extract_all(tables, F.lit(_element("tr")))
+    return F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(_element("td"))))
 
 
 def decode_entities(text: Column) -> Column:
@@ -56,4 +52,5 @@ def spaced_text(cell: Column) -> Column:
 def joined_text(cell: Column) -> Column:
     """A cell's pieces of text between tags, each trimmed, joined with nothing in between."""
     pieces = F.transform(F.split(cell, _TAG), lambda piece: strip_space(decode_entities(piece)))
-    return F.array_join(pieces, "")
+    # Splitting compiles its pattern for every cell, and most cells are plain text.
+    return F.when(cell.rlike(r"(?U)[<&\s]"), F.array_join(pieces, "")).otherwise(cell)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 
 def by_date(*keys: str) -> WindowSpec:
@@ -26,20 +27,31 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def trailing(window: WindowSpec, n_rows: int) -> WindowSpec:
-    """The last ``n_rows`` rows, the current one included."""
-    return window.rowsBetween(1 - n_rows, Window.currentRow)
-
-
 def whole(window: WindowSpec) -> WindowSpec:
     """The entire partition. Keeping the order lets it share a pass with the other frames."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """The first row of each key in the given order.
+def decay_of(span: int) -> float:
+    """The share of its weight that a value keeps from one row to the next."""
+    return 1 - 2 / (span + 1)
+
+
+def exponential_mean(name: str, span: int) -> Column:
+    """A window function: Σwx / Σw over the present values so far, with w = decay ** rows back.
+
+    This is the JVM function behind ``ewm().mean()`` of the pandas API on Spark, which
+    ``pyspark.sql.functions`` doesn't export. It runs in the same pass as any other window function.
+    """
+    return InternalFunction.ewm(F.col(name), 1 - decay_of(span), ignorena=False)
+
+
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], *order: Column | str, n_rows: int = 1
+) -> DataFrame:
+    """The first row or rows of each key in the given order.
 
-    Spark applies a rank limit before the shuffle too, so a hot key sends one row per task.
+    Spark applies a rank limit before the shuffle too, so a hot key sends only that many per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return rows.withColumn("_place", place).where(f"_place <= {n_rows}").drop("_place")

@@ -1,33 +1,34 @@
 """One random forest per ticker, all trained in one grouped Spark job.
 
-A group is one daily series, so the calendar bounds its size. Its rows are sorted and its forest is
-seeded inside the task, so a model depends neither on partitioning nor on other tickers.
-A data set has the model inputs, ``date``, ``next_day_up`` and ``is_test``.
+A data set is a feature table with ``is_test``. A group is one daily series, so the calendar bounds
+its size. A long series is copied to several groups that each grow a share of its trees, and Spark
+adds up their votes. Rows are sorted and trees are seeded inside the task, so a model depends
+neither on partitioning nor on other tickers.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom import schemas
 from barloom.functions.windows import by_date, whole
-from barloom.models.trees import Grove, grow_forest, up_probability
+from barloom.models.trees import Grove, count_votes, grow_forest
 from barloom.operators.features import TARGET, input_columns, with_labels
+from barloom.session import count_heavy_tasks
 from barloom.settings import N_TREES, SEED, THRESHOLD, TRADING_DAYS_PER_YEAR
 
 WALK_FORWARD_ROWS = 4 * TRADING_DAYS_PER_YEAR
 WALK_FORWARD_MIN_ROWS = 60
 
+# A series gets one more group for every so many rows.
+ROWS_PER_SHARE = 1_500
+
 # How the two node arrays of a grove are stored: little-endian 16-bit integers and doubles.
 _INPUT_TYPE, _VALUE_TYPE = "<i2", "<f8"
 
-# Fitting takes far longer per byte than Spark assumes when it sizes partitions.
-_TASKS_PER_CORE = 3
-
 
 def fit_and_score(
     dataset: DataFrame,
@@ -43,62 +44,60 @@ def fit_and_score(
     """
     columns = [*keys, "date", *keep]
 
-    def score(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("date")
-        training = _training_rows(rows)
+    def vote(rows: pa.Table) -> pa.Table:
         wanted = rows.filter(rows["is_test"]) if held_out_only else rows
-        return _scored(wanted, columns, _fit(training, n_trees, seed) if len(training) else None)
+        return _with_votes(wanted, columns, _grow_share(rows, n_trees, seed))
 
-    groups = _spread(_packed(dataset, columns), keys)
-    return groups.applyInArrow(score, _scored_schema(dataset, columns))
+    shares = _shared_out(_packed(dataset, columns), keys, n_trees)
+    votes = shares.applyInArrow(vote, _votes_schema(dataset, columns))
+    # Partitioned by series, the scores are ready for the windows that trade them.
+    by_row = votes.repartition(*keys).groupBy(*columns)
+    return by_row.agg((F.sum("votes") / F.sum("n_trees")).alias("prediction"))
 
 
 def fit_forests(dataset: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
-    """The same forests as a table, in rows of bounded size, for :func:`score_with`."""
+    """The same forests as a table with a row per grove, for :func:`score_with`."""
 
     def fit(rows: pa.Table) -> pa.Table:
-        groves = list(_fit(rows.sort_by("date"), n_trees, seed))
+        groves = list(_grow_share(rows, n_trees, seed))
+        inputs = [grove.inputs.astype(_INPUT_TYPE).tobytes() for grove in groves]
+        values = [grove.values.astype(_VALUE_TYPE).tobytes() for grove in groves]
         return pa.table(
             {
                 "ticker": pa.repeat(rows["ticker"][0], len(groves)),
-                "grove_no": pa.array(range(len(groves)), pa.int32()),
                 "n_trees": pa.array([grove.n_trees for grove in groves], pa.int32()),
-                "node_inputs": [grove.inputs.astype(_INPUT_TYPE).tobytes() for grove in groves],
-                "node_values": [grove.values.astype(_VALUE_TYPE).tobytes() for grove in groves],
+                "node_inputs": pa.array(inputs, pa.binary()),
+                "node_values": pa.array(values, pa.binary()),
             }
         )
 
     training = _packed(dataset.where("NOT is_test"), ["ticker", "date"])
-    return _spread(training, ["ticker"]).applyInArrow(fit, schemas.FORESTS)
+    return _shared_out(training, ["ticker"], n_trees).applyInArrow(fit, schemas.FORESTS)
 
 
 def score_with(forests: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score rows that have the model inputs with stored forests. Other tickers give no rows."""
     columns = ["ticker", "date", *keep]
 
-    def score(wanted: pa.Table, stored: pa.Table) -> pa.Table:
-        groves = [
+    def vote(wanted: pa.Table, stored: pa.Table) -> pa.Table:
+        groves = (
             Grove(
                 grove["n_trees"],
                 np.frombuffer(grove["node_inputs"], _INPUT_TYPE),
                 np.frombuffer(grove["node_values"], _VALUE_TYPE),
             )
-            for grove in stored.sort_by("grove_no").to_pylist()
-        ]
-        return _scored(wanted, columns, groves or None)
+            for grove in stored.to_pylist()
+        )
+        return _with_votes(wanted, columns, groves)
 
-    pairs = _spread(_packed(rows, columns), ["ticker"]).cogroup(_spread(forests, ["ticker"]))
-    return pairs.applyInArrow(score, _scored_schema(rows, columns))
+    pairs = _packed(rows, columns).groupBy("ticker").cogroup(forests.groupBy("ticker"))
+    votes = pairs.applyInArrow(vote, _votes_schema(rows, columns))
+    return votes.selectExpr(*columns, "votes / n_trees AS prediction")
 
 
 def predict_latest(complete: DataFrame) -> DataFrame:
     """Train on all of a ticker's labelled rows and score its last one, which has no label yet."""
-    dataset = with_labels(complete).withColumns(
-        {
-            "is_test": F.isnull(TARGET),
-            "n_train": F.row_number().over(by_date("ticker")).cast("bigint") - 1,
-        }
-    )
+    dataset = with_labels(complete).selectExpr("*", "n_rows AS n_train", "row_no > n_rows AS is_test")
     scored = fit_and_score(dataset, keep=["close", "n_train"], held_out_only=True)
     return scored.withColumn("signal", F.col("prediction") > THRESHOLD)
 
@@ -111,66 +110,76 @@ def walk_forward(
     Each row is copied to the few years that it serves, and every ticker and year is its own group.
     """
     series = by_date("ticker")
-    numbered = features.withColumns(
-        {"n_before": F.row_number().over(series) - 1, "train_end": F.lag("date").over(series)}
-    )
     first_of_year = F.expr(
-        f"""if(year(train_end) < year(date) AND n_before >= {min_rows},
-               struct(year(date) AS year, n_before, train_end), NULL)"""
+        f"""if(year(train_end) < year(date) AND row_no > {min_rows},
+               struct(year(date) AS year, row_no AS start, train_end), NULL)"""
     )
     served = F.expr(
         f"""explode(filter(folds, fold ->
-            fold.year = year(date) OR fold.n_before - n_before BETWEEN 1 AND {max_rows}))"""
+            fold.year = year(date) OR fold.start - row_no BETWEEN 1 AND {max_rows}))"""
     )
     dataset = (
-        numbered.withColumn("folds", F.collect_list(first_of_year).over(whole(series)))
+        features.withColumn("train_end", F.lag("date").over(series))
+        .withColumn("folds", F.collect_list(first_of_year).over(whole(series)))
         .withColumn("fold", served)
         .selectExpr(
             "ticker",
             "fold.year",
             "date",
-            f"least(fold.n_before, {max_rows}L) AS n_train",
+            f"least(fold.start - 1, {max_rows}L) AS n_rows",
             "fold.train_end",
             "fold.year = year(date) AS is_test",
             TARGET,
             *input_columns(features),
         )
     )
-    keep = ["n_train", "train_end", TARGET]
-    return fit_and_score(dataset, keep, ["ticker", "year"], held_out_only=True).drop("year")
+    keep = ["n_rows", "train_end", TARGET]
+    scored = fit_and_score(dataset, keep, ["ticker", "year"], held_out_only=True)
+    return scored.drop("year").withColumnRenamed("n_rows", "n_train")
 
 
 def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Just what a task needs, with the inputs as one array that reshapes into a matrix."""
-    labels = [name for name in (TARGET, "is_test") if name in rows.columns]
+    labels = [name for name in (TARGET, "is_test", "n_rows") if name in rows.columns]
     inputs = f"array({', '.join(input_columns(rows))}) AS inputs"
     return rows.selectExpr(*dict.fromkeys([*columns, *labels]), inputs)
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+def _shared_out(rows: DataFrame, keys: Sequence[str], n_trees: int) -> GroupedData:
+    """A group for each series and ``share`` of its trees."""
+    return (
+        rows.withColumn("n_shares", F.expr(f"least(n_rows DIV {ROWS_PER_SHARE} + 1, {n_trees})"))
+        .withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+        .repartition(count_heavy_tasks(rows.sparkSession), *keys, "share")
+        .groupBy(*keys, "share")
+    )
 
 
-def _scored_schema(rows: DataFrame, columns: Sequence[str]) -> StructType:
-    fields = [StructField(name, rows.schema[name].dataType) for name in columns]
-    return StructType([*fields, StructField("prediction", DoubleType())])
+def _votes_schema(rows: DataFrame, columns: Sequence[str]) -> str:
+    types = dict(rows.dtypes)
+    return ", ".join([*(f"{name} {types[name]}" for name in columns), "votes DOUBLE, n_trees LONG"])
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["inputs"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _training_rows(rows: pa.Table) -> pa.Table:
-    return rows.filter(~rows["is_test"].to_numpy())
-
-
-def _fit(training: pa.Table, n_trees: int, seed: int) -> Iterator[Grove]:
-    return grow_forest(_matrix(training), training[TARGET].to_numpy(), n_trees, seed)
-
-
-def _scored(rows: pa.Table, columns: Sequence[str], groves: Iterator[Grove] | None) -> pa.Table:
-    scores = up_probability(groves, _matrix(rows)) if groves and len(rows) else np.empty(0)
-    return rows.select(columns).slice(0, len(scores)).append_column("prediction", pa.array(scores))
+def _grow_share(rows: pa.Table, n_trees: int, seed: int) -> Iterator[Grove]:
+    training = rows.filter(~rows["is_test"].to_numpy()).sort_by("date")
+    if len(training):
+        share, n_shares = rows["share"][0].as_py(), rows["n_shares"][0].as_py()
+        targets = training[TARGET].to_numpy()
+        yield from grow_forest(_matrix(training), targets, n_trees, seed, share, n_shares)
+
+
+def _with_votes(rows: pa.Table, columns: Sequence[str], groves: Iterable[Grove]) -> pa.Table:
+    """The rows with the ``votes`` for a rise among ``n_trees``; no rows if there are no trees."""
+    votes, n_trees = np.zeros(len(rows)), 0
+    if len(rows):
+        inputs = np.asfortranarray(_matrix(rows))
+        for grove in groves:
+            votes += count_votes(grove, inputs)
+            n_trees += grove.n_trees
+    voted = rows.select(columns).append_column("votes", pa.array(votes))
+    voted = voted.append_column("n_trees", pa.repeat(n_trees, len(rows)))
+    return voted if n_trees else voted.slice(0, 0)

@@ -1,20 +1,24 @@
 """Fully grown, bagged classification trees for one ticker's rows (Breiman, 2001).
 
 MLlib fits one model per Spark job, which rules it out for a forest per ticker. These helpers run
-inside the grouped Spark jobs of :mod:`barloom.models.per_ticker`. A *grove* is a set of trees that
-grow together, one level at a time, so that NumPy works on all their nodes at once.
+inside the grouped Spark jobs of :mod:`barloom.models.per_ticker`. A *grove* is the part of a forest
+that grows together, one level at a time, so that NumPy works on all its nodes at once.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
+from numpy.random import Generator, default_rng
 
 LEAF = -1
 
-# Rows times trees per grove. It bounds a task's memory and keeps its arrays in the CPU cache.
-GROVE_SAMPLES = 40_000
+# Rows times trees per grove. It bounds a task's memory and keeps its arrays near the CPU.
+_DRAWS_PER_GROVE = 60_000
+
+# Rows that have reached their leaf are set aside after this many steps down the trees.
+_STEPS_PER_SWEEP = 4
 
 
 class Grove(NamedTuple):
@@ -25,99 +29,150 @@ class Grove(NamedTuple):
     values: np.ndarray  # its threshold, or for a leaf the share of rises
 
 
-def grow_forest(x: np.ndarray, y: np.ndarray, n_trees: int, seed: int) -> Iterator[Grove]:
-    """Fit ``n_trees`` trees to the inputs ``x`` and 0/1 targets ``y``, each on its own bootstrap."""
-    rng = np.random.default_rng(seed)
-    # Rows with equal inputs become one point, so that any two points can be told apart.
-    points, point_of_row = np.unique(x, axis=0, return_inverse=True)
-    ranks = np.stack([np.searchsorted(np.sort(column), column) for column in points.T])
-    per_grove = max(1, GROVE_SAMPLES // len(x))
-    for grown in range(0, n_trees, per_grove):
-        size = min(per_grove, n_trees - grown)
-        drawn = rng.integers(len(x), size=(size, len(x)))
-        cells = (point_of_row[drawn] + len(points) * np.arange(size)[:, None]).ravel()
-        draws = np.bincount(cells, minlength=size * len(points))
-        rises = np.bincount(cells[y[drawn].ravel() == 1], minlength=size * len(points))
-        yield _grow_grove(points, ranks, draws.reshape(size, -1), rises.reshape(size, -1), rng)
-
-
-def up_probability(groves: Iterable[Grove], x: np.ndarray) -> np.ndarray:
-    """The share of rises in the leaf that each row of ``x`` reaches, averaged over all trees."""
-    votes, n_trees, cells = np.zeros(len(x)), 0, x.ravel()
-    for size, inputs, values in groves:
-        left_child = size + 2 * np.cumsum(inputs != LEAF) - 2
-        node, row = np.divmod(np.arange(size * len(x)), len(x))
-        while len(node):
-            tested, value = inputs[node], values[node]
-            done = tested == LEAF
-            votes += np.bincount(row[done], value[done], len(x))
-            node, row = (left_child[node] + (cells[row * x.shape[1] + tested] > value))[~done], row[~done]
-        n_trees += size
-    return votes / n_trees
-
-
-def _grow_grove(points, ranks, draws, rises, rng) -> Grove:
-    """Split nodes until each is pure or holds one point. A node's samples are kept adjacent."""
-    in_bag = draws > 0
-    sizes = in_bag.sum(axis=1)
-    samples = np.stack([in_bag.nonzero()[1], draws[in_bag], rises[in_bag]])
-    inputs, values = [], []
-    while True:
-        n_draws, n_rises = np.add.reduceat(samples[1:], sizes.cumsum() - sizes, axis=1)
-        mixed = (n_rises > 0) & (n_rises < n_draws) & (sizes > 1)
-        inputs.append(np.full(len(sizes), LEAF, np.int16))
-        values.append(n_rises / n_draws)
-        if not mixed.any():
-            return Grove(len(draws), np.concatenate(inputs), np.concatenate(values))
-        samples, sizes = samples.compress(mixed.repeat(sizes), axis=1), sizes[mixed]
-        tested, n_left, samples = _best_splits(ranks, samples, sizes, rng)
-        cut = sizes.cumsum() - sizes + n_left
-        below, above = points[samples[0, cut - 1], tested], points[samples[0, cut], tested]
-        middle = (below + above) / 2
-        inputs[-1][mixed] = tested
-        values[-1][mixed] = np.where(middle < above, middle, below)
-        sizes = np.column_stack([n_left, sizes - n_left]).ravel()
-
-
-def _best_splits(ranks, samples, sizes, rng):
-    """Find each node's best Gini split among a random square root of the inputs.
-
-    Returns the input to test, the size of the left child, and the samples sorted by that input.
+class _Samples(NamedTuple):
+    """The drawn rows that sit in nodes still to be split."""
+
+    node: np.ndarray
+    row: np.ndarray
+    code: np.ndarray  # twice the number of times that the row was drawn, plus its target
+
+
+def grow_forest(
+    x: np.ndarray, y: np.ndarray, n_trees: int, seed: int, share: int = 0, n_shares: int = 1
+) -> Iterator[Grove]:
+    """Fit one share of a forest to inputs ``x`` and 0/1 targets ``y``.
+
+    Every grove has its own random numbers, so the forest is the same however it is shared out.
     """
-    n_inputs, n_points = ranks.shape
-    point, draws, rises = samples
-    nodes, places, starts = np.arange(len(sizes)), np.arange(len(point)), sizes.cumsum() - sizes
-    candidates = rng.random((len(sizes), n_inputs)).argsort(axis=1)[:, : isqrt(n_inputs)].T
-
-    # One integer sort orders the samples by node and, within it, by each candidate input.
-    place_bits = len(point).bit_length()
-    keys = ranks.take((candidates * n_points).repeat(sizes, axis=1) + point)
-    keys <<= place_bits
-    keys += (nodes * n_points << place_bits).repeat(sizes) + places
-    keys.sort(axis=1)
-    order = keys & ((1 << place_bits) - 1)
-    keys >>= place_bits
+    n_rows, columns = len(x), np.ascontiguousarray(x.T)
+    ordered = np.sort(columns)
+    ranks = np.array(list(map(np.searchsorted, ordered, columns)), np.int32)
+    per_grove = max(1, _DRAWS_PER_GROVE // n_rows)
+    for first_tree in range(0, n_trees, per_grove)[share::n_shares]:
+        rng, size = default_rng([seed, first_tree]), min(per_grove, n_trees - first_tree)
+        drawn = rng.integers(n_rows, size=(size, n_rows)) + n_rows * np.arange(size)[:, None]
+        draws = np.bincount(drawn.ravel(), minlength=drawn.size).reshape(drawn.shape)
+        yield _grow_grove(ordered, ranks, y, draws, rng)
+
+
+def count_votes(grove: Grove, x: np.ndarray) -> np.ndarray:
+    """For each row of ``x``, the share of rises in the leaf it reaches, summed over the trees."""
+    is_leaf = grove.inputs == LEAF
+    # A leaf is its own left child and never sends a row to the right.
+    left = np.where(is_leaf, np.arange(len(is_leaf)), grove.n_trees + 2 * np.cumsum(~is_leaf) - 2)
+    threshold = np.where(is_leaf, np.inf, grove.values)
+    column_start, cells = np.maximum(grove.inputs, 0, dtype=np.intp) * len(x), x.ravel("F")
+
+    votes = np.zeros(len(x))
+    node, row = np.indices((grove.n_trees, len(x))).reshape(2, -1)
+    while len(node):
+        for _ in range(_STEPS_PER_SWEEP):
+            goes_right = cells.take(column_start.take(node) + row) > threshold.take(node)
+            node = left.take(node) + goes_right
+        has_arrived = is_leaf.take(node)
+        votes += np.bincount(row, grove.values.take(node) * has_arrived, len(x))
+        under_way = np.flatnonzero(~has_arrived)
+        node, row = node.take(under_way), row.take(under_way)
+    return votes
+
+
+def _grow_grove(
+    ordered: np.ndarray, ranks: np.ndarray, y: np.ndarray, draws: np.ndarray, rng: Generator
+) -> Grove:
+    """Grow a tree for each row of ``draws``, which counts the draws of each training row."""
+    tree, row = draws.nonzero()
+    samples = _Samples(tree, row, (2 * draws[tree, row] + y[row]).astype(np.int32))
+    # For each node of a level: its distinct rows, its draws, and the rises among those draws.
+    tallies = np.array([np.count_nonzero(draws, axis=1), draws.sum(axis=1), draws @ y], np.int32)
+
+    inputs, values = [], []
+    while tallies.size:
+        _, n_draws, n_rises = tallies
+        inputs.append(np.full(len(n_draws), LEAF, np.int16))
+        # Shares of single precision add up exactly in doubles, in whatever order.
+        values.append((n_rises / n_draws).astype(np.float32).astype(float))
+        is_mixed = (n_rises > 0) & (n_rises < n_draws)
+        if not is_mixed.any():
+            break
+        samples, tallies = _within(samples, is_mixed), tallies[:, is_mixed]
+        tested, below, above, *left = _choose_cuts(ranks, samples, tallies, rng)
+
+        is_cut = below < above  # false for rows that differ in nothing but their targets
+        nodes = np.flatnonzero(is_mixed)[is_cut]
+        inputs[-1][nodes] = tested[is_cut]
+        values[-1][nodes] = _between(ordered[tested, below], ordered[tested, above])[is_cut]
+
+        node, row, code = samples
+        goes_right = ranks.take((tested * len(y)).take(node) + row) > below.take(node)
+        samples = _Samples(2 * node + goes_right, row, code)
+        tallies = np.stack([left, tallies - left], axis=2, dtype=np.int32).reshape(3, -1)
+        if not is_cut.all():
+            samples, tallies = _within(samples, is_cut.repeat(2)), tallies[:, is_cut.repeat(2)]
+    return Grove(len(draws), np.concatenate(inputs), np.concatenate(values))
+
+
+def _within(samples: _Samples, is_kept: np.ndarray) -> _Samples:
+    """The samples of the kept nodes, which are numbered anew."""
+    staying = np.flatnonzero(is_kept.take(samples.node))
+    node, row, code = (column.take(staying) for column in samples)
+    return _Samples((is_kept.cumsum() - 1).take(node), row, code)
+
+
+def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    middle = (below + above) / 2
+    return np.where(middle < above, middle, below)
+
+
+def _choose_cuts(
+    ranks: np.ndarray, samples: _Samples, tallies: np.ndarray, rng: Generator
+) -> np.ndarray:
+    """Cut each node on one of a random square root of the inputs, or if those are flat, on any."""
+    shuffled = rng.random((tallies.shape[1], len(ranks)), np.float32).argsort().T
+    cuts = _best_cuts(ranks, samples, tallies, shuffled[: isqrt(len(ranks))])
+    is_stuck = cuts[1] == cuts[2]
+    if is_stuck.any():
+        stuck = _within(samples, is_stuck)
+        cuts[:, is_stuck] = _best_cuts(ranks, stuck, tallies[:, is_stuck], shuffled[:, is_stuck])
+    return cuts
+
+
+def _best_cuts(
+    ranks: np.ndarray, samples: _Samples, tallies: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
+    """Each node's best Gini cut: its input, the ranks on both sides, and the tallies on its left."""
+    sizes, n_draws, n_rises = tallies
+    n_rows, n_nodes = ranks.shape[1], len(sizes)
+
+    # One sort of packed integers orders the samples by node and, within it, by each candidate.
+    code_bits, rank_bits = int(samples.code.max()).bit_length(), n_rows.bit_length()
+    key_type = np.int32 if n_nodes.bit_length() + rank_bits + code_bits < 32 else np.int64
+    cells = (candidates * n_rows).take(samples.node, axis=1)
+    cells += samples.row
+    keys = np.left_shift(ranks.take(cells), code_bits, dtype=key_type)
+    keys |= samples.node.astype(key_type) << (rank_bits + code_bits) | samples.code
+    keys.sort()
+    code = keys.astype(np.int32, copy=False) & ((1 << code_bits) - 1)
+    keys >>= code_bits
+
+    starts, draws_before, rises_before = tallies.cumsum(axis=1, dtype=np.int32) - tallies
+    draws = code >> 1
+    left_draws = draws.cumsum(axis=1, dtype=np.int32) - draws_before.repeat(sizes)
+    left_rises = (draws * (code & 1)).cumsum(axis=1, dtype=np.int32) - rises_before.repeat(sizes)
 
     # A cut lowers Gini impurity in proportion to (surplus of rises on its left)² / (left × right).
-    n_draws, n_rises = np.add.reduceat(samples[1:], starts, axis=1)
-    total = n_draws.repeat(sizes)
-    surplus = (rises * total - draws * n_rises.repeat(sizes)).take(order).cumsum(axis=1)
-    left = draws.take(order).cumsum(axis=1) - (n_draws.cumsum() - n_draws).repeat(sizes)
-    gain = np.square(surplus, dtype=np.float32)
-    gain /= np.maximum(left * (total - left), 1).astype(np.float32)
+    left = left_draws.astype(np.float32)
+    gain = left_rises.astype(np.float32)
+    gain -= left * (n_rises / n_draws).astype(np.float32).repeat(sizes)
+    gain *= gain
+    left *= n_draws.astype(np.float32).repeat(sizes) - left
+    gain /= np.maximum(left, 1, out=left)
     gain[:, :-1][keys[:, 1:] == keys[:, :-1]] = -1
-    gain[:, starts + sizes - 1] = -1
 
     best_here = gain.max(axis=0)
-    best = np.maximum.reduceat(best_here, starts)
-    peaks = np.flatnonzero(best_here == best.repeat(sizes))
-    cut = peaks[peaks.searchsorted(starts)]
-    winner = gain[:, cut].argmax(axis=0)
-    tested, n_left = candidates[winner, nodes], cut - starts + 1
-    samples = samples.take(order.take((winner * len(point)).repeat(sizes) + places), axis=1)
-
-    stuck = best < 0
-    if stuck.any():  # all their candidates were constant, so these nodes draw again
-        again = stuck.repeat(sizes)
-        tested[stuck], n_left[stuck], samples[:, again] = _best_splits(ranks, samples[:, again], sizes[stuck], rng)
-    return tested, n_left, samples
+    best_here[starts + sizes - 1] = -2
+    peaks = np.flatnonzero(best_here == np.maximum.reduceat(best_here, starts).repeat(sizes))
+    at = peaks[peaks.searchsorted(starts)]
+    winner = gain[:, at].argmax(axis=0)
+    below, above = keys[winner, [at, at + 1]] & ((1 << rank_bits) - 1)
+    left_tallies = at - starts + 1, left_draws[winner, at], left_rises[winner, at]
+    return np.array([candidates[winner, np.arange(n_nodes)], below, above, *left_tallies])

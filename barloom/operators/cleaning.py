@@ -1,24 +1,41 @@
 """Cleaning of raw batches: fill gaps in arrival order, then keep the last row of each date."""
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import nan_to_null
-from barloom.functions.windows import by_date, earlier, first_per_key, so_far, whole
-from barloom.operators.skew import hot_keys, sequence_block
-from barloom.schemas import BAR_COLUMNS, BATCH_KEY
+from barloom.functions.numbers import count_missing, nan_to_null
+from barloom.functions.windows import earlier, first_per_key, so_far, whole
+from barloom.operators.skew import by_group_size, sequence_block
+from barloom.schemas import BAR_COLUMNS, BATCH_KEY, RAW_KEY
 
 
 def clean_batches(raw: DataFrame) -> DataFrame:
-    """One filled bar per batch and date, numbered by date as ``bar_no``."""
+    """One filled bar per batch and date, numbered by date as ``bar_no``.
 
-    def finish(filled: DataFrame) -> DataFrame:
-        bar_no = F.row_number().over(by_date(*BATCH_KEY)).cast("bigint").alias("bar_no")
-        return keep_last_arrival(filled).select(*BATCH_KEY, "date", bar_no, *BAR_COLUMNS)
+    ``was_incomplete`` and ``was_repeated`` tell what had to be mended.
+    """
+
+    def small(rows: DataFrame) -> DataFrame:
+        return _one_bar_per_date(fill_small_batches(rows))
+
+    def large(rows: DataFrame) -> DataFrame:
+        # Two rows of a date are enough to tell that it was repeated.
+        return _one_bar_per_date(keep_last_arrivals(fill_large_batches(rows), n_rows=2))
+
+    was_incomplete = (count_missing(BAR_COLUMNS) > 0).alias("was_incomplete")
+    rows = raw.select(*RAW_KEY, "date", *BAR_COLUMNS, was_incomplete)
+    return by_group_size(rows, BATCH_KEY, small, large)
+
+
+def drop_copies(raw: DataFrame) -> DataFrame:
+    """Each raw row once. The rows of an ordinary batch stay together, in their order of arrival."""
 
-    return _fill_then(raw.select(*BATCH_KEY, "seq", "date", *BAR_COLUMNS), finish)
+    def small(rows: DataFrame) -> DataFrame:
+        return _without_copies(rows.withColumn("previous_seq", F.lag("seq").over(_arrival())))
+
+    return by_group_size(raw, BATCH_KEY, small, DataFrame.distinct)
 
 
 def fill_gaps(raw: DataFrame, backward: bool = True) -> DataFrame:
@@ -26,17 +43,18 @@ def fill_gaps(raw: DataFrame, backward: bool = True) -> DataFrame:
 
     With ``backward``, leading gaps take the first later value. Exact copies come out once.
     """
-    return _fill_then(raw, DataFrame.distinct, backward)
+    small = partial(fill_small_batches, backward=backward)
+    return by_group_size(raw, BATCH_KEY, small, partial(fill_large_batches, backward=backward))
 
 
-def keep_last_arrival(raw: DataFrame) -> DataFrame:
+def keep_last_arrivals(raw: DataFrame, n_rows: int = 1) -> DataFrame:
     """Of a batch's rows for one date, the last to arrive, whole."""
-    return first_per_key(raw, [*BATCH_KEY, "date"], F.desc("seq"))
+    return first_per_key(raw, [*BATCH_KEY, "date"], F.desc("seq"), n_rows=n_rows)
 
 
 def fill_small_batches(raw: DataFrame, backward: bool = True) -> DataFrame:
-    """The fill of :func:`fill_gaps` in one shuffle, for batches known to fit a task."""
-    arrival = Window.partitionBy(*BATCH_KEY).orderBy("seq")
+    """:func:`fill_gaps` in one shuffle, for batches known to fit a task."""
+    arrival = _arrival()
     up_to_here, batch = so_far(arrival), whole(arrival)
     filled = {name: F.last(name, ignorenulls=True).over(up_to_here) for name in BAR_COLUMNS}
     if backward:
@@ -44,11 +62,12 @@ def fill_small_batches(raw: DataFrame, backward: bool = True) -> DataFrame:
             name: F.coalesce(value, F.first(name, ignorenulls=True).over(batch))
             for name, value in filled.items()
         }
-    return nan_to_null(raw, BAR_COLUMNS).withColumns(filled)
+    filled["previous_seq"] = F.lag("seq").over(arrival)
+    return _without_copies(nan_to_null(raw, BAR_COLUMNS).withColumns(filled))
 
 
 def fill_large_batches(raw: DataFrame, backward: bool = True) -> DataFrame:
-    """The fill of :func:`fill_gaps` for batches of any size.
+    """:func:`fill_gaps` for batches of any size.
 
     A batch is cut into blocks of ``seq``. Each block is filled alone, starting from a value that
     is worked out from just the first and last present values of all the blocks.
@@ -80,12 +99,26 @@ def fill_large_batches(raw: DataFrame, backward: bool = True) -> DataFrame:
     return blocked.withColumns(filled).select(raw.columns)
 
 
-def _fill_then(
-    raw: DataFrame, finish: Callable[[DataFrame], DataFrame], backward: bool = True
-) -> DataFrame:
-    """Finish the two kinds of batch apart, so that the small ones are not shuffled again."""
-    is_hot = hot_keys(raw, *BATCH_KEY)
-    if is_hot is None:
-        return finish(fill_small_batches(raw, backward))
-    small = finish(fill_small_batches(raw.where(~is_hot), backward))
-    return small.unionByName(finish(fill_large_batches(raw.where(is_hot), backward)))
+def _arrival() -> WindowSpec:
+    return Window.partitionBy(*BATCH_KEY).orderBy("seq")
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT previous_seq <=> seq").drop("previous_seq")
+
+
+def _one_bar_per_date(filled: DataFrame) -> DataFrame:
+    order = Window.partitionBy(*BATCH_KEY).orderBy("date", "seq")
+    neighbours = {"previous": F.lag("date").over(order), "following": F.lead("date").over(order)}
+    return (
+        filled.withColumns(neighbours)
+        .where("NOT following <=> date")
+        .select(
+            *BATCH_KEY,
+            "date",
+            F.row_number().over(order).cast("bigint").alias("bar_no"),
+            *BAR_COLUMNS,
+            "was_incomplete",
+            F.expr("previous <=> date AS was_repeated"),
+        )
+    )

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom import schemas
+from barloom.functions.numbers import nan_to_null
 from barloom.functions.windows import by_date, whole
-from barloom.operators.indicators import indicator_columns, with_indicators
+from barloom.operators.indicators import indicator_columns, indicator_schema, with_indicators
 from barloom.settings import PERIODS, TEST_SIZE
 
 TARGET = "next_day_up"
 
+# A row's place among its ticker's labelled rows, and their number. With these two stored, a feature
+# table can be split for training without a shuffle.
+PLACE_COLUMNS = ("row_no", "n_rows")
+
 # The models' inputs are the columns that start with one of these. "ma" covers MACD too.
 INPUT_PREFIXES = ("return", "ma", "volatility", "rsi")
 
@@ -21,25 +26,34 @@ ADJUSTMENT_NOISE = 1e-12
 
 def feature_schema(periods: Sequence[int] = PERIODS) -> str:
     """The schema of :func:`derive_features`."""
-    indicators = ", ".join(f"{name} DOUBLE" for name in indicator_columns(periods))
-    return f"{schemas.PRICES}, {indicators}, next_day_return DOUBLE, {TARGET} INT"
+    labels = f"next_day_return DOUBLE, {TARGET} INT, row_no INT, n_rows BIGINT"
+    return f"{schemas.PRICES}, {indicator_schema(periods)}, {labels}"
 
 
 def complete_rows(
     prices: DataFrame, periods: Sequence[int] = PERIODS, tolerance: float = 0.0
 ) -> DataFrame:
     """Bars with their indicators, without the rows that miss any value."""
-    indicators = with_indicators(prices.selectExpr(*schemas.PRICE_COLUMNS), periods, tolerance)
+    bars = nan_to_null(prices.selectExpr(*schemas.PRICE_COLUMNS), schemas.BAR_COLUMNS)
     values = [*schemas.BAR_COLUMNS, *indicator_columns(periods)]
     # Not dropna: planning its single predicate takes time exponential in the computed columns.
-    is_complete = " AND ".join(f"{name} != double('NaN')" for name in values)
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in values)
+    indicators = with_indicators(bars, periods, tolerance)
     return indicators.selectExpr("ticker", "date", *values).where(is_complete)
 
 
 def with_labels(rows: DataFrame) -> DataFrame:
     """Add the next row's daily return and whether it is a rise; null on a ticker's last row."""
-    labelled = rows.withColumn("next_day_return", F.lead("daily_return").over(by_date("ticker")))
-    return labelled.withColumn(TARGET, F.expr("int(next_day_return > 0)"))
+    series = by_date("ticker")
+    next_return = F.lead("daily_return").over(series)
+    return rows.withColumns(
+        {
+            "next_day_return": next_return,
+            TARGET: (next_return > 0).cast("int"),
+            "row_no": F.row_number().over(series),
+            "n_rows": F.count("*").over(whole(series)) - 1,
+        }
+    )
 
 
 def derive_features(
@@ -54,18 +68,14 @@ def input_columns(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name.startswith(INPUT_PREFIXES)]
 
 
-def count_test_rows(n_rows: Column, test_size: float | Column) -> Column:
-    """``test_size`` of the rows, rounded up. The margin keeps 0.07 × 100 from becoming 8."""
-    return F.ceil(n_rows * test_size * (1 - 1e-14))
+def count_training_rows(n_rows: Column, test_size: float | Column) -> Column:
+    """What is left after holding out ``test_size`` of the rows, rounded up."""
+    return n_rows - F.ceil(n_rows * test_size * (1 - 1e-14))  # or 0.07 × 100 would round up to 8
 
 
-def split_by_time(
-    features: DataFrame, test_size: float | Column = TEST_SIZE, keys: Sequence[str] = ("ticker",)
-) -> DataFrame:
-    """Add ``is_test``, which is true for the latest rows of each series."""
-    if not isinstance(test_size, Column) and not 0 < test_size < 1:
+def split_by_time(features: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:
+    """Add ``is_test``, which is true for the latest rows of each ticker."""
+    if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
-    series = by_date(*keys)
-    n_rows = F.count("*").over(whole(series))
-    n_train = n_rows - count_test_rows(n_rows, test_size)
-    return features.withColumn("is_test", F.row_number().over(series) > n_train)
+    n_train = count_training_rows(F.col("n_rows"), test_size)
+    return features.withColumn("is_test", F.col("row_no") > n_train)

@@ -1,32 +1,31 @@
-"""Technical indicators of the close, all as window functions that share one shuffle by ticker.
+"""Technical indicators of the close, all as window functions that share one shuffle and sort.
 
 Periods count bars, not calendar days. A value is null until its window is full, and no value
 depends on a later bar. The single steps expect the output of :func:`with_changes`.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import nan_to_null
+from barloom.functions.windows import by_date, exponential_mean
+from barloom.operators.rolling import with_rolling_totals
 from barloom.settings import PERIODS, TRADING_DAYS_PER_YEAR
 
 FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
 MACD_COLUMNS = ("macd", "macd_signal", "macd_histogram")
 
-_SERIES = "PARTITION BY ticker ORDER BY date"
-
-# A window is put together from at most this many shorter ones.
-_MAX_PIECES = 5
-
-# A weight this much below the newest value's cannot change a double.
-_NEGLIGIBLE_WEIGHT = 1e-30
-_LARGEST_WEIGHT = 1e200
-
-Formulas = dict[str, str]
+# The indicators over the last p bars. Volatility is annualised from the sample standard deviation,
+# and RSI uses simple sums without smoothing.
+_BY_PERIOD = {
+    "return": "try_divide(close, base_{p}) - 1",
+    "ma": "close_sum_{p} / {p}",
+    "ma_deviation": "100 * (try_divide(close, close_sum_{p} / {p}) - 1)",
+    "volatility": "sqrt({year}D / ({p} - 1) * spread_{p})",
+    "rsi": "100 * try_divide(rise_sum_{p}, move_sum_{p})",
+}
 
 
 def period_columns(family: str, periods: Sequence[int] = PERIODS) -> list[str]:
@@ -35,12 +34,16 @@ def period_columns(family: str, periods: Sequence[int] = PERIODS) -> list[str]:
 
 
 def indicator_columns(periods: Sequence[int] = PERIODS) -> list[str]:
-    """All columns that :func:`with_indicators` computes, in table order."""
-    families = ("return", "ma", "ma_deviation", "volatility", "rsi")
-    by_period = [name for family in families for name in period_columns(family, periods)]
+    """All indicators, in table order."""
+    by_period = [name for family in _BY_PERIOD for name in period_columns(family, periods)]
     return ["daily_return", *by_period, *MACD_COLUMNS]
 
 
+def indicator_schema(periods: Sequence[int] = PERIODS) -> str:
+    """The same columns with their type."""
+    return ", ".join(f"{name} DOUBLE" for name in indicator_columns(periods))
+
+
 def with_indicators(
     bars: DataFrame, periods: Sequence[int] = PERIODS, tolerance: float = 0.0
 ) -> DataFrame:
@@ -49,134 +52,53 @@ def with_indicators(
 
 
 def with_changes(bars: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """Add ``bar_no``, and the close's ``change`` and ``daily_return`` since the previous bar.
+    """Add ``daily_return``, and the close's ``rise`` and absolute ``move``, which are 0 if unknown.
 
     Consecutive closes within ``tolerance``, relative, count as equal.
     """
-    previous = "_previous"
+    close, previous = F.col("close"), F.col("previous")
     if tolerance:
-        previous = f"if(abs(close - _previous) <= {tolerance}D * abs(close), close, _previous)"
-    return _add(
-        nan_to_null(bars, ["close"]),
-        {"bar_no": f"row_number() OVER ({_SERIES})", "_previous": _lag("close", 1)},
-        {"change": f"close - {previous}", "daily_return": f"try_divide(close, {previous}) - 1"},
+        is_equal = F.abs(close - previous) <= tolerance * F.abs(close)
+        previous = F.when(is_equal, close).otherwise(previous)
+    return (
+        nan_to_null(bars, ["close"])
+        .withColumn("previous", F.lag("close").over(by_date("ticker")))
+        .withColumn("previous", previous)
+        .selectExpr(
+            "* EXCEPT (previous)",
+            "try_divide(close, previous) - 1 AS daily_return",
+            "greatest(close - previous, 0) AS rise",
+            "greatest(abs(close - previous), 0) AS move",
+        )
     )
 
 
-def with_trailing_indicators(bars: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
-    """Add returns, moving averages and deviations, volatility and RSI for each period.
-
-    Volatility is annualised from the sample standard deviation, and RSI uses simple sums without
-    smoothing. Spark computes only the columns that are selected afterwards.
-    """
-    if not periods or min(periods) < 2 or len(set(periods)) < len(periods):
-        raise ValueError(f"Periods must be distinct and at least 2 bars, not {list(periods)}")
-    steps, indicators = [], {}
-    for p in sorted(periods):
-        pieces = [q for q in periods if p % q == 0 and 1 < p // q <= _MAX_PIECES]
-        steps += _totals_from_pieces(p, max(pieces)) if pieces else _totals_from_bars(p)
-        indicators |= {
-            f"return_{p}d": f"try_divide(close, _base_{p}) - 1",
-            f"ma_{p}d": f"_closes_{p} / {p}",
-            f"ma_deviation_{p}d": f"100 * (try_divide(close, _closes_{p} / {p}) - 1)",
-            f"volatility_{p}d": f"sqrt({TRADING_DAYS_PER_YEAR * p / (p - 1)}D * _variance_{p})",
-            f"rsi_{p}d": f"100 * try_divide(_rises_{p}, _rises_{p} + _falls_{p})",
-        }
-    return _add(bars, *steps, indicators)
-
-
-def _totals_from_bars(p: int) -> list[Formulas]:
-    """The totals of the last ``p`` bars. Aggregates skip nulls, hence the counts."""
-    frame = f"OVER ({_SERIES} ROWS {p - 1} PRECEDING)"
-
-    def if_complete(aggregate: str, name: str) -> str:
-        return f"if(count({name}) {frame} = {p}, {aggregate}({name}) {frame}, NULL)"
-
-    totals = {
-        f"_base_{p}": _lag("close", p),
-        f"_closes_{p}": if_complete("sum", "close"),
-        f"_mean_{p}": if_complete("avg", "daily_return"),
-        f"_variance_{p}": if_complete("var_pop", "daily_return"),
-        f"_rises_{p}": f"if(bar_no >= {p}, sum(greatest(change, 0D)) {frame}, NULL)",
-        f"_falls_{p}": f"sum(greatest(-change, 0D)) {frame}",
-    }
-    return [totals]
-
-
-def _totals_from_pieces(p: int, q: int) -> list[Formulas]:
-    """The same totals, from those of adjacent windows of ``q`` bars.
-
-    Spark adds a sliding frame up anew for every row, so three totals of 20 are far cheaper than
-    60 values. Unlike differences of running sums, they lose no precision after an outlier.
-    """
-    n_pieces = p // q
-    lags, pieces = {f"_base_{p}": _lag("close", p)}, {}
-    for total in ("closes", "mean", "variance", "rises", "falls"):
-        older = {f"_{total}_{p}_{back}": _lag(f"_{total}_{q}", back) for back in range(q, p, q)}
-        pieces[total] = [f"_{total}_{q}", *older]
-        lags |= older
-    sums = {total: " + ".join(names) for total, names in pieces.items()}
-    # The variance of the whole is that within the pieces plus that between their means.
-    between = " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in combinations(pieces["mean"], 2))
-    sums["variance"] = f"({sums['variance']}) / {n_pieces} + ({between}) / {n_pieces**2}"
-    sums["mean"] = f"({sums['mean']}) / {n_pieces}"
-    return [lags, {f"_{total}_{p}": formula for total, formula in sums.items()}]
-
-
 def with_macd(bars: DataFrame) -> DataFrame:
     """Add ``ewm_12``, ``ewm_26``, and the MACD line, signal and histogram."""
-    means = with_exponential_means(bars, "close", {"ewm_12": FAST_SPAN, "ewm_26": SLOW_SPAN})
-    line = means.withColumn("macd", F.expr("ewm_12 - ewm_26"))
-    signal = with_exponential_means(line, "macd", {"macd_signal": SIGNAL_SPAN}, has_gaps=False)
-    return signal.withColumn("macd_histogram", F.expr("macd - macd_signal"))
-
-
-def decay_of(span: int) -> float:
-    """The share of its weight that a value keeps from one bar to the next."""
-    return 1 - 2 / (span + 1)
+    series = by_date("ticker")
+    spans = (FAST_SPAN, SLOW_SPAN)
+    means = {f"ewm_{span}": exponential_mean("close", span).over(series) for span in spans}
+    return (
+        bars.withColumns(means)
+        .withColumn("macd", F.expr(" - ".join(means)))
+        .withColumn("macd_signal", exponential_mean("macd", SIGNAL_SPAN).over(series))
+        .withColumn("macd_histogram", F.expr("macd - macd_signal"))
+    )
 
 
-def with_exponential_means(
-    bars: DataFrame, source: str, spans: Mapping[str, int], has_gaps: bool = True
-) -> DataFrame:
-    """Add adjusted exponential means of ``source``: Σwx / Σw, where w = decay ** bars back.
+def with_trailing_indicators(bars: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
+    """Add the return, moving average and deviation, volatility and RSI of each period.
 
-    With weights that grow instead of decaying, both sums are running sums. Those would overflow,
-    so they restart in every block of bars and add the previous block's totals, scaled down.
-    Blocks are so long that anything older is below double precision.
-    ``has_gaps=False`` saves a pass if ``source`` is never null after its first value.
+    Spark computes only the columns that are selected afterwards.
     """
-    if min(spans.values()) < 2:
-        raise ValueError(f"Spans must be at least 2 bars, not {dict(spans)}")
-    decays = {name: decay_of(span) for name, span in spans.items()}
-    size = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, max(decays.values())))
-    if -size * math.log(min(decays.values())) > math.log(_LARGEST_WEIGHT):
-        raise ValueError(f"Spans {dict(spans)} are too far apart to share one pass")
-
-    in_block = "OVER (PARTITION BY ticker, _block ORDER BY date ROWS UNBOUNDED PRECEDING)"
-    # Ordered by block too, the ticker's window needs no sort of its own.
-    from_start = "PARTITION BY ticker ORDER BY _block, date ROWS BETWEEN UNBOUNDED PRECEDING"
-    blocks, sums, totals, means = {"_block": f"bar_no DIV {size}"}, {}, {}, {}
-    for name, decay in decays.items():
-        weight = f"exp({-math.log(decay)}D * (bar_no % {size}))"
-        terms = {f"_{name}_sum": f"nvl({source}, 0)", f"_{name}_weight": f"nvl2({source}, 1, 0)"}
-        for total, term in terms.items():
-            sums[total] = f"sum({term} * {weight}) {in_block}"
-            at_block_end = f"if(bar_no % {size} = {size - 1}, {total}, NULL)"
-            carried = f"last({at_block_end}, true) OVER ({from_start} AND 1 PRECEDING)"
-            totals[total] = f"{total} + {decay**size}D * nvl({carried}, 0)"
-        means[name] = f"if({source} IS NULL, NULL, try_divide(_{name}_sum, _{name}_weight))"
-        if has_gaps:  # a missing value leaves the mean as it was, however long the gap
-            means[name] = f"last({means[name]}, true) OVER ({from_start} AND CURRENT ROW)"
-    return _add(bars, blocks, sums, totals, means)
-
-
-def _lag(name: str, bars_back: int) -> str:
-    return f"lag({name}, {bars_back}) OVER ({_SERIES})"
-
-
-def _add(bars: DataFrame, *steps: Formulas) -> DataFrame:
-    """Evaluate SQL formulas step by step. Columns that start with ``_`` are dropped at the end."""
-    for formulas in steps:
-        bars = bars.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
-    return bars.drop(*{name for formulas in steps for name in formulas if name.startswith("_")})
+    totals = with_rolling_totals(
+        bars, periods, summed=["close", "daily_return", "rise", "move"], spread="daily_return"
+    )
+    series = by_date("ticker")
+    based = totals.withColumns({f"base_{p}": F.lag("close", p).over(series) for p in periods})
+    indicators = [
+        f"{formula.format(p=p, year=TRADING_DAYS_PER_YEAR)} AS {family}_{p}d"
+        for family, formula in _BY_PERIOD.items()
+        for p in periods
+    ]
+    return based.selectExpr(*bars.columns, *indicators)

@@ -38,10 +38,10 @@ def listing_events(
     pages: DataFrame, first_day: datetime.date, last_day: datetime.date
 ) -> DataFrame:
     """The new listings and delistings that take effect between two days, both included."""
-    listed = notices.new_listings(pages).withColumn("kind", F.lit(notices.NEW_LISTING))
-    delisted = notices.delistings(pages).withColumn("kind", F.lit(notices.DELISTING))
-    events = listed.select(*_EVENT_COLUMNS).union(delisted.select(*_EVENT_COLUMNS))
-    return events.where(F.col("effective_date").between(first_day, last_day))
+    is_due = F.col("effective_date").between(first_day, last_day)
+    listed = notices.new_listings(pages, is_due).withColumn("kind", F.lit(notices.NEW_LISTING))
+    delisted = notices.delistings(pages, is_due).withColumn("kind", F.lit(notices.DELISTING))
+    return listed.selectExpr(*_EVENT_COLUMNS).union(delisted.selectExpr(*_EVENT_COLUMNS))
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

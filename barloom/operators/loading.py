@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import nan_to_null
 from barloom.functions.text import symbol_of, ticker_of
 from barloom.operators.merging import FULL, INCREMENT
-from barloom.operators.skew import hot_keys, sequence_block, with_rows_before
+from barloom.operators.skew import by_group_size, sequence_block, with_rows_before
 from barloom.schemas import BAR_COLUMNS
 
 SKIP = "skip"
@@ -37,8 +37,9 @@ def plan_loads(
 
 
 def fetch_ranges(plan: DataFrame, vendor: DataFrame) -> DataFrame:
-    """The vendor's rows in each planned range, under either spelling of the symbol.
+    """The vendor's rows in each planned range, under either spelling of the symbol, as raw batches.
 
+    ``batch_id`` is the time of the fetch in microseconds, so a later fetch has a higher one, and
     ``seq`` is the vendor's order of serving. Columns that the caller added to the plan stay.
     """
     quotes = nan_to_null(vendor, BAR_COLUMNS).select(
@@ -46,26 +47,38 @@ def fetch_ranges(plan: DataFrame, vendor: DataFrame) -> DataFrame:
     )
     ranges = plan.where(F.col("load_mode") != SKIP).drop("symbol", "latest_date")
     fetched = quotes.join(ranges, "ticker").where("date >= start_date AND date < end_date")
-    return fetched.drop("start_date", "end_date")
+    return fetched.selectExpr(
+        "* EXCEPT (start_date, end_date)",
+        "unix_micros(current_timestamp()) AS batch_id",
+        "convert_timezone('UTC', localtimestamp()) AS fetched_at",
+    )
 
 
 def number_arrivals(batches: DataFrame) -> DataFrame:
     """Renumber ``seq`` from 1 within each ticker of one fetch, keeping its order."""
-    place = F.row_number().over(Window.partitionBy("ticker").orderBy("seq")).cast("bigint")
-    is_hot = hot_keys(batches, "ticker")
-    if is_hot is None:
-        return batches.withColumn("seq", place)
-    hot = batches.where(is_hot).withColumn("n", F.lit(1))
-    ranked = with_rows_before(hot, ["ticker"], "seq", sequence_block(batches, "seq"))
-    numbered = ranked.withColumn("seq", F.col("n_before") + 1).select(batches.columns)
-    return batches.where(~is_hot).withColumn("seq", place).unionByName(numbered)
-
-
-def advance_marks(marks: DataFrame, batches: DataFrame, run_date: datetime.date) -> DataFrame:
-    """All watermarks after ``batches`` have landed. A mark never goes back."""
+
+    def small(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("ticker").orderBy("seq"))
+        return rows.withColumn("seq", place.cast("bigint"))
+
+    def large(rows: DataFrame) -> DataFrame:
+        tally = rows.withColumn("n", F.lit(1))
+        ranked = with_rows_before(tally, ["ticker"], "seq", sequence_block(rows, "seq"))
+        return ranked.withColumn("seq", F.col("n_before") + 1).select(rows.columns)
+
+    return by_group_size(batches, ["ticker"], small, large)
+
+
+def advance_marks(
+    marks: DataFrame, batches: DataFrame, run_date: datetime.date, others: bool = True
+) -> DataFrame:
+    """The watermarks after ``batches`` have landed. A mark never goes back.
+
+    Without ``others``, the tickers that have no batch are left out.
+    """
     landed = batches.groupBy("ticker").agg(F.max("date").alias("landed_date"))
     updated = F.when(F.isnotnull("landed_date"), run_date).otherwise(F.col("last_updated"))
-    return marks.join(landed, "ticker", "full").select(
+    return landed.join(marks, "ticker", "full" if others else "left").select(
         "ticker",
         F.greatest("latest_date", "landed_date").alias("latest_date"),
         updated.alias("last_updated"),

@@ -14,8 +14,9 @@ from barloom.session import materialize
 MOMENTUM_PERIOD = 60
 INDEX_BASE = 100
 
-# A quantile's rank is off by at most 1 / accuracy of the rows.
-_QUANTILE_ACCURACY = 2_500
+# The size of a KLL sketch (Karnin, Lang and Liberty, 2016). A quantile's rank is exact in a smaller
+# group, and otherwise off by under 0.04% of the rows 99 times in 100.
+_SKETCH_SIZE = 8_192
 
 
 def resample(prices: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
@@ -128,7 +129,8 @@ def _returns_by(prices: DataFrame, master: DataFrame, group: str) -> DataFrame:
 
 def _sketch(name: str, percents: Sequence[int]) -> str:
     levels = ", ".join(f"{percent / 100}D" for percent in percents)
-    return f"percentile_approx({name}, array({levels}), {_QUANTILE_ACCURACY}) AS quantiles"
+    sketch = f"kll_sketch_agg_double({name}, {_SKETCH_SIZE})"
+    return f"kll_sketch_get_quantile_double({sketch}, array({levels})) AS quantiles"
 
 
 def _quantile_columns(percents: Sequence[int]) -> list[Column]:

@@ -2,87 +2,117 @@
 
 Applying batches one after another comes down to two rules, so no loop is needed: everything
 before a ticker's last full load is void, and of what remains the newest row of each date wins.
+
+A bar of the history remembers its ``batch_id`` and its ticker's last ``full_load_id``. So batches
+can be merged in any order and any number of times, and apart from the rest of the history.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import nan_to_null
 from barloom.functions.windows import first_per_key, whole
-from barloom.operators.cleaning import fill_large_batches, fill_small_batches
-from barloom.operators.skew import hot_keys
+from barloom.operators.cleaning import fill_gaps, fill_small_batches
+from barloom.operators.skew import by_group_size
 from barloom.schemas import BAR_COLUMNS, PRICE_COLUMNS
+from barloom.session import materialize
 
 FULL, INCREMENT = "full", "incr"
 
+_HISTORY_COLUMNS = (*PRICE_COLUMNS, "batch_id", "full_load_id")
+_BEFORE_ALL_ARRIVALS = -(2**63)
+
+
+def as_history(prices: DataFrame) -> DataFrame:
+    """Plain bars as a history that is older than every batch."""
+    origin = ["bigint(NULL) AS batch_id", "bigint(NULL) AS full_load_id"]
+    return nan_to_null(prices, BAR_COLUMNS).selectExpr(*PRICE_COLUMNS, *origin)
+
+
+def history_of(raw: DataFrame) -> DataFrame:
+    """The history that batches amount to by themselves, each cleaned alone."""
+    return _winners(_arrivals(raw))
+
 
 def merge_batches(history: DataFrame, raw: DataFrame) -> DataFrame:
     """The history after all batches, each cleaned alone and applied by rising ``batch_id``.
 
     A full load replaces its ticker's bars, and any other batch upserts whole rows by date.
-    Merging the same batches again changes nothing.
     """
-    return _candidates(history, raw).where("wins").select(*PRICE_COLUMNS)
+    return _winners(_arrivals(raw).unionByName(_as_offers(history)))
+
+
+def latest_bars(histories: Sequence[DataFrame]) -> DataFrame:
+    """Several histories as one. If two hold the same batch, the later one's copy counts."""
+    offers = [_as_offers(history, place) for place, history in enumerate(histories)]
+    return _winners(reduce(DataFrame.unionByName, offers))
 
 
-def merge_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
-    """The bars that :func:`merge_batches` would insert, update or delete."""
+def merge_changes(prices: DataFrame, raw: DataFrame) -> DataFrame:
+    """The bars that merging batches into plain ``prices`` would insert, update or delete."""
+    offers = _with_verdict(_arrivals(raw).unionByName(_as_offers(as_history(prices))))
     # What is left of a date is its stored bar if that lost, then its new bar if one won.
-    contested = _candidates(history, raw).where("(batch_id IS NULL) != wins")
-    bar = F.struct(*BAR_COLUMNS)
-    same_date = Window.partitionBy("ticker", "date").orderBy("batch_id")
-    pairs = contested.select(
-        "ticker",
-        "date",
-        F.when(F.col("wins"), F.lag(bar).over(same_date)).otherwise(bar).alias("old"),
-        F.when(F.col("wins"), bar).alias("new"),
-        F.lead("wins").over(same_date).isNull().alias("is_last"),
+    contested = offers.where("(batch_id IS NULL) != wins")
+    order = _precedence()
+    paired = contested.withColumns(
+        {f"old_{name}": F.lag(name).over(order) for name in ("date", *BAR_COLUMNS)}
+        | {"next_date": F.lead("date").over(order)}
     )
-    return pairs.where("is_last AND NOT old <=> new").selectExpr(
+    is_restated = " OR ".join(f"NOT old_{name} <=> {name}" for name in BAR_COLUMNS)
+    changes = paired.where("NOT next_date <=> date").selectExpr(
         "ticker",
         "date",
-        """CASE WHEN old IS NULL THEN 'inserted'
-                WHEN new IS NULL THEN 'deleted'
-                ELSE 'updated' END AS change""",
-        "old.close AS old_close",
-        "new.close AS new_close",
+        f"""CASE WHEN NOT wins THEN 'deleted'
+                 WHEN NOT old_date <=> date THEN 'inserted'
+                 WHEN {is_restated} THEN 'updated' END AS change""",
+        "CASE WHEN NOT wins THEN close WHEN old_date = date THEN old_close END AS old_close",
+        "if(wins, close, NULL) AS new_close",
     )
+    return changes.where("change IS NOT NULL")
 
 
-def _full_load_id() -> Column:
-    return F.when(F.col("load_mode") == FULL, F.col("batch_id"))
-
-
-def _candidates(history: DataFrame, raw: DataFrame) -> DataFrame:
-    """Stored bars (null ``batch_id``) and filled raw rows, with ``wins`` for the survivors."""
-    rows = raw.select(*PRICE_COLUMNS, "batch_id", "seq", _full_load_id().alias("full_load_id"))
-    is_hot = hot_keys(rows, "ticker")
-    if is_hot is None:
-        arrivals = fill_small_batches(rows)
-    else:
-        arrivals = fill_small_batches(rows.where(~is_hot))
-        arrivals = arrivals.unionByName(_one_row_per_date(rows.where(is_hot)))
-
-    stored = nan_to_null(history.select(*PRICE_COLUMNS), BAR_COLUMNS)
-    order = Window.partitionBy("ticker").orderBy("date", "batch_id", "seq")
-    return (
-        arrivals.unionByName(stored, allowMissingColumns=True)
-        .withColumns(
-            {
-                "next_date": F.lead("date").over(order),
-                "void_before": F.max("full_load_id").over(whole(order)),
-            }
-        )
-        .withColumn(
-            "wins",
-            F.expr("NOT next_date <=> date AND nvl(batch_id >= void_before, void_before IS NULL)"),
-        )
-    )
+def _as_offers(history: DataFrame, seq: int = _BEFORE_ALL_ARRIVALS) -> DataFrame:
+    return history.selectExpr(*_HISTORY_COLUMNS, f"{seq}L AS seq")
+
+
+def _arrivals(raw: DataFrame) -> DataFrame:
+    """Filled raw rows, of which every ticker has few enough for one task."""
+    full_load_id = f"if(load_mode = '{FULL}', batch_id, NULL) AS full_load_id"
+    rows = raw.selectExpr(*PRICE_COLUMNS, "batch_id", full_load_id, "seq")
+
+    def small(tickers: DataFrame) -> DataFrame:
+        return fill_small_batches(tickers.repartition("ticker"))
+
+    return by_group_size(rows, ["ticker"], small, _one_row_per_date)
 
 
 def _one_row_per_date(rows: DataFrame) -> DataFrame:
     """Shrink hot tickers to their newest row per date, which the calendar bounds."""
-    reloads = rows.groupBy("ticker").agg(F.max("full_load_id").alias("full_load_id"))
+    reloads = materialize(rows.groupBy("ticker").agg(F.max("full_load_id").alias("full_load_id")))
     live = rows.drop("full_load_id").join(reloads, "ticker")
-    filled = fill_large_batches(live.where("nvl(batch_id >= full_load_id, true)"))
+    filled = fill_gaps(live.where("nvl(batch_id >= full_load_id, true)"))
     return first_per_key(filled, ["ticker", "date"], F.desc("batch_id"), F.desc("seq"))
+
+
+def _precedence() -> WindowSpec:
+    return Window.partitionBy("ticker").orderBy("date", "batch_id", "seq")
+
+
+def _with_verdict(offers: DataFrame) -> DataFrame:
+    """Add ``wins``, and give each row its ticker's last ``full_load_id``."""
+    order = _precedence()
+    compared = offers.withColumns(
+        {
+            "next_date": F.lead("date").over(order),
+            "full_load_id": F.max("full_load_id").over(whole(order)),
+        }
+    )
+    wins = "NOT next_date <=> date AND nvl(batch_id >= full_load_id, full_load_id IS NULL)"
+    return compared.withColumn("wins", F.expr(wins))
+
+
+def _winners(offers: DataFrame) -> DataFrame:
+    return _with_verdict(offers).where("wins").selectExpr(*_HISTORY_COLUMNS)

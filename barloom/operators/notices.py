@@ -1,14 +1,23 @@
 """Notices of listings, delistings and splits, extracted from fetched web pages.
 
-Every page is read on its own, so extraction needs no shuffle. ``(page_id, row_pos)`` identifies
-a notice, and a greater pair was published later.
+Every page is read on its own. ``(page_id, row_pos)`` identifies a notice, and a greater pair was
+published later. ``is_due`` is a condition on ``effective_date``, which saves cleaning the text of
+the notices that fail it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import html
-from barloom.functions.text import HYPHEN_DATE, SLASH_DATE, parse_date, parse_ratio, squeeze, without
+from barloom.functions.text import (
+    HYPHEN_DATE,
+    SLASH_DATE,
+    parse_date,
+    parse_ratio,
+    squeeze,
+    without,
+)
+from barloom.session import use_all_cores
 
 NEW_LISTING, DELISTING = "new_listing", "delisting"
 ACTION_KINDS = ("split", "reverse_split")
@@ -24,69 +33,67 @@ FULL_PAGE_RECORDS = 20
 _ACTION_CELLS = 7
 
 
-def new_listings(pages: DataFrame) -> DataFrame:
+def new_listings(pages: DataFrame, is_due: Column | None = None) -> DataFrame:
     """New listings. After two header rows, each record is a pair of table rows."""
-    tables = _of_kind(pages, NEW_LISTING).select(
-        "page_id", html.table_rows("html", first_table_only=True).alias("rows")
-    )
-    following = F.slice("rows", 2, F.size("rows")).alias("next_row")
-    pairs = F.posexplode(F.arrays_zip(F.col("rows").alias("row"), following))
+    rows = html.table_cells("html", first_table_only=True)
     records = (
-        tables.select("page_id", pairs.alias("row_pos", "pair"))
-        .where("row_pos >= 2 AND row_pos % 2 = 0")
-        .withColumn("cells", html.row_cells("pair.row"))
-        .where("size(cells) >= 3")
+        _of_kind(pages, NEW_LISTING)
+        .select("page_id", rows.alias("cells"))
+        .withColumn("next_cells", F.expr("slice(cells, 2, size(cells))"))
+        .selectExpr("page_id", "posexplode(arrays_zip(cells, next_cells)) AS (row_pos, pair)")
+        .select("page_id", "row_pos", "pair.*")
+        .where("row_pos >= 2 AND row_pos % 2 = 0 AND size(cells) >= 3")
     )
     # The listing date is followed by the date of approval.
     listing_date = F.substring_index(_spaced_cell(0), " ", 1)
-    texts = records.select(
+    return _dated(records, listing_date, [SLASH_DATE], is_due).select(
         "page_id",
         "row_pos",
-        listing_date.alias("effective_date"),
+        "effective_date",
         without(_spaced_cell(1), [COMPANY_MARK, INTERVIEW_LINK]).alias("name"),
         _spaced_cell(2).alias("ticker"),
-        html.spaced_text(F.get(html.row_cells("pair.next_row"), 0)).alias("market"),
+        html.spaced_text(F.get("next_cells", 0)).alias("market"),
     )
-    return texts.withColumn("effective_date", parse_date("effective_date", SLASH_DATE))
 
 
-def delistings(pages: DataFrame) -> DataFrame:
+def delistings(pages: DataFrame, is_due: Column | None = None) -> DataFrame:
     """Delistings and their reasons."""
-    texts = _records(_of_kind(pages, DELISTING), min_cells=5, first_table_only=True).select(
+    records = _records(_of_kind(pages, DELISTING), min_cells=5, first_table_only=True)
+    dated = _dated(records, _spaced_cell(0), [SLASH_DATE], is_due)
+    texts = F.col("texts")
+    return dated.withColumn("texts", F.transform("cells", html.spaced_text)).select(
         "page_id",
         "row_pos",
-        _spaced_cell(0).alias("effective_date"),
-        without(_spaced_cell(1), [COMPANY_MARK]).alias("name"),
-        _spaced_cell(2).alias("ticker"),
-        _spaced_cell(3).alias("market"),
-        _spaced_cell(4).alias("reason"),
+        "effective_date",
+        without(texts[1], [COMPANY_MARK]).alias("name"),
+        texts[2].alias("ticker"),
+        texts[3].alias("market"),
+        texts[4].alias("reason"),
     )
-    return texts.withColumn("effective_date", parse_date("effective_date", SLASH_DATE))
 
 
-def action_notices(pages: DataFrame) -> DataFrame:
+def action_notices(pages: DataFrame, is_due: Column | None = None) -> DataFrame:
     """Splits and reverse splits from both feeds. A bad date or ratio is null, and its row stays."""
     records = _records(_of_kind(pages, *ACTION_KINDS), _ACTION_CELLS, first_table_only=False)
-    texts = records.withColumn("cells", F.transform("cells", html.joined_text))
-    cells = F.col("cells")
-    return texts.select(
+    dated = _dated(records, html.joined_text(F.get("cells", 0)), [SLASH_DATE, HYPHEN_DATE], is_due)
+    texts = F.col("texts")
+    notices = dated.withColumn("texts", F.transform("cells", html.joined_text)).select(
         "page_id",
         "row_pos",
         "kind",
-        parse_date(cells[0], SLASH_DATE, HYPHEN_DATE).alias("effective_date"),
-        cells[1].alias("ticker"),
-        cells[2].alias("name"),
-        cells[3].alias("market"),
-        squeeze(F.concat(cells[4], cells[5], cells[6])).alias("ratio_text"),
-    ).withColumn("ratio", parse_ratio("ratio_text"))
+        "effective_date",
+        texts[1].alias("ticker"),
+        texts[2].alias("name"),
+        texts[3].alias("market"),
+        squeeze(F.concat(texts[4], texts[5], texts[6])).alias("ratio_text"),
+    )
+    return notices.withColumn("ratio", parse_ratio("ratio_text"))
 
 
 def count_action_records(pages: DataFrame) -> DataFrame:
     """Each page of the split feeds with ``n_records``, which is 0 for a failed fetch."""
-    rows = html.table_rows(F.coalesce("html", F.lit("")), first_table_only=False)
-    records = F.filter(
-        rows, lambda row, row_pos: (row_pos > 0) & (F.size(html.row_cells(row)) >= _ACTION_CELLS)
-    )
+    rows = html.table_cells(F.coalesce("html", F.lit("")), first_table_only=False)
+    records = F.filter(rows, lambda cells, pos: (pos > 0) & (F.size(cells) >= _ACTION_CELLS))
     return _of_kind(pages, *ACTION_KINDS).select(
         "page_id", "crawl_id", "kind", "page_no", F.size(records).cast("bigint").alias("n_records")
     )
@@ -107,17 +114,23 @@ def apply_paging_rule(counted: DataFrame, max_pages: int = MAX_PAGES) -> DataFra
 
 
 def _of_kind(pages: DataFrame, *kinds: str) -> DataFrame:
-    return pages.where(F.col("kind").isin(*kinds))
+    return use_all_cores(pages.where(F.col("kind").isin(*kinds)), "page_id")
 
 
 def _records(pages: DataFrame, min_cells: int, first_table_only: bool) -> DataFrame:
     """The ``cells`` of each row after the header that is long enough to be a record."""
-    rows = F.posexplode(html.table_rows("html", first_table_only)).alias("row_pos", "row")
-    return (
-        pages.select("page_id", "kind", rows)
-        .withColumn("cells", html.row_cells("row"))
-        .where(f"row_pos > 0 AND size(cells) >= {min_cells}")
+    rows = F.posexplode(html.table_cells("html", first_table_only)).alias("row_pos", "cells")
+    is_record = f"row_pos > 0 AND size(cells) >= {min_cells}"
+    return pages.select("page_id", "kind", rows).where(is_record)
+
+
+def _dated(
+    records: DataFrame, text: Column, spellings: list[str], is_due: Column | None
+) -> DataFrame:
+    dated = records.withColumn("date_text", text).withColumn(
+        "effective_date", parse_date("date_text", *spellings)
     )
+    return dated if is_due is None else dated.where(is_due)
 
 
 def _spaced_cell(index: int) -> Column:

@@ -5,53 +5,46 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import count_missing, nan_to_null
 from barloom.functions.windows import by_date, earlier, so_far
+from barloom.operators.cleaning import drop_copies
 from barloom.schemas import BAR_COLUMNS, BATCH_KEY, RAW_KEY
 
 # A close that is this many times the one before, or this many times less, is a jump.
 JUMP = 2
 
+# The calendar bounds this set. Unlike a distinct count, it shuffles a row per group, not per date.
+_N_DATES = "bigint(size(collect_set(date)))"
+
 # HyperLogLog with 2 ** 14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def batch_defects(raw: DataFrame) -> DataFrame:
-    """One row: how many dates of a batch came with a missing value, and how many came twice."""
-    dates = raw.groupBy(*BATCH_KEY, "date").agg(
-        (F.max(count_missing(BAR_COLUMNS)) > 0).alias("incomplete"),
-        F.expr("min(seq) != max(seq) AS repeated"),
-    )
-    return dates.selectExpr("count_if(incomplete) AS n_incomplete", "count_if(repeated) AS n_repeated")
-
-
 def quality_counts(raw: DataFrame) -> DataFrame:
     """Per ticker: copies, missing cells before and after each fill, and repeated dates.
 
-    No window is needed. A forward fill leaves just the cells before a column's first value in the
-    batch, and a backward fill just the columns that have no value at all.
+    Nothing needs to be filled for this. A forward fill leaves just the cells before a column's
+    first value in the batch, and a backward fill just the columns that have no value at all.
     """
     first_values = raw.groupBy(*BATCH_KEY).agg(
-        *[F.expr(f"min(nvl2(nanvl({name}, NULL), seq, NULL)) AS {name}") for name in BAR_COLUMNS]
+        *[F.expr(f"min(nvl2(nanvl({name}, NULL), seq, NULL)) AS {name}") for name in BAR_COLUMNS],
+        F.count("*").alias("n_landed"),
     )
-    rows = raw.groupBy(*RAW_KEY, "date", count_missing(BAR_COLUMNS).alias("missing")).count()
+    rows = drop_copies(raw.select(*RAW_KEY, "date", count_missing(BAR_COLUMNS).alias("missing")))
     before_first = " + ".join(f"int(nvl(seq < {name}, true))" for name in BAR_COLUMNS)
     never_present = " + ".join(f"int({name} IS NULL)" for name in BAR_COLUMNS)
     counts = {
         "n_rows": "count(*)",
-        "n_copies": "sum(count - 1)",
+        "n_copies": "max(n_landed) - count(*)",
         "n_missing": "sum(missing)",
         "n_missing_after_forward": f"sum({before_first})",
         "n_missing_after_backward": f"sum({never_present})",
-        "n_repeated_dates": "count(*) - 1",
+        "n_repeated_dates": f"count(*) - {_N_DATES}",
     }
-    totals = [F.sum(name).alias(name) for name in counts]
     return (
         rows.join(first_values, list(BATCH_KEY))
-        .groupBy(*BATCH_KEY, "date")
-        .agg(*[F.expr(f"{formula} AS {name}") for name, formula in counts.items()])
         .groupBy(*BATCH_KEY)
-        .agg(*totals)
+        .agg(*[F.expr(f"{formula} AS {name}") for name, formula in counts.items()])
         .groupBy("ticker")
-        .agg(F.count("*").alias("n_batches"), *totals)
+        .agg(F.count("*").alias("n_batches"), *[F.sum(name).alias(name) for name in counts])
     )
 
 
@@ -59,7 +52,7 @@ def batch_inventory(raw: DataFrame) -> DataFrame:
     """The size, date range and missing closes of each batch, by load mode."""
     return raw.groupBy(*BATCH_KEY, "load_mode").agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("date").alias("n_dates"),
+        F.expr(_N_DATES).alias("n_dates"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.sum(count_missing(["close"])).alias("n_missing_close"),

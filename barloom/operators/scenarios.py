@@ -11,6 +11,7 @@ from barloom.functions.numbers import growth
 from barloom.functions.windows import by_date, whole
 from barloom.operators import trading
 from barloom.operators.performance import backtest, measure
+from barloom.session import count_heavy_tasks
 from barloom.settings import CASH
 
 THRESHOLDS = (0.4, 0.45, 0.5, 0.55, 0.6)
@@ -21,6 +22,7 @@ MAX_COMMISSION = 0.02
 COMMISSION_PRECISION = 1e-5
 
 TERMS = ("start_cash", "commission")
+TERMS_PER_LOT = 32
 
 
 def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
@@ -49,12 +51,24 @@ def sweep_costs(
 def backtest_on_terms(scored: DataFrame, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The metrics of each distinct row of ``terms``: a series' keys, start cash and commission.
 
-    Accounts are shuffled apart, since one popular series may be wanted on very many terms.
+    One popular series may be wanted on very many terms. So its terms are dealt into lots of about
+    the same size, and each lot takes one copy of the series to a task of its own.
     """
-    account = [*keys, *TERMS]
+    wanted = terms.select(*keys, *TERMS).distinct()
+    sizes = wanted.groupBy(*keys).agg(F.ceil(F.count("*") / TERMS_PER_LOT).alias("n_lots"))
+    lots = (
+        wanted.join(sizes, list(keys))
+        .groupBy(*keys, F.pmod(F.xxhash64(*TERMS), "n_lots").alias("lot"))
+        .agg(F.collect_list(F.struct(*TERMS)).alias("terms"))
+    )
     positions = trading.with_positions(scored, trading.score_above(), keys)
-    accounts = trading.pack_holdings(positions, keys).join(terms.select(account).distinct(), [*keys])
-    return _measure_accounts(accounts.repartition(*account), account)
+    accounts = (
+        trading.pack_holdings(positions, keys)
+        .join(lots, list(keys))
+        .repartition(count_heavy_tasks(scored.sparkSession), *keys, "lot")
+        .select(*keys, "lot", "holdings", F.inline("terms"))
+    )
+    return _measure_accounts(accounts, [*keys, "lot", *TERMS]).drop("lot")
 
 
 def compare_with_holding(scored: DataFrame) -> DataFrame:

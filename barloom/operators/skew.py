@@ -5,7 +5,7 @@ a single shuffle. Hot groups are cut into bounded pieces, and only a summary of
 between them. Both ways give the same rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,19 @@ def hot_keys(rows: DataFrame, key: str, *within: str) -> Column | None:
     return F.col(key).isin(sorted({row[key] for row in found}))
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``large`` to the rows of hot keys, if there are any, and ``small`` to all others."""
+    is_hot = hot_keys(rows, *keys)
+    if is_hot is None:
+        return small(rows)
+    return small(rows.where(~is_hot)).unionByName(large(rows.where(is_hot)))
+
+
 def with_rows_before(tally: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
     """Rank within groups of any size.
 

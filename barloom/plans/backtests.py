@@ -7,16 +7,16 @@ null metrics, and doesn't affect the others.
 import datetime
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.windows import by_date
 from barloom.models.per_ticker import fit_and_score
 from barloom.operators import loading, requests, trading
 from barloom.operators.features import (
     ADJUSTMENT_NOISE,
-    count_test_rows,
+    count_training_rows,
     derive_features,
     split_by_time,
 )
@@ -25,15 +25,16 @@ from barloom.operators.merging import merge_batches
 from barloom.operators.performance import measure
 from barloom.operators.scenarios import TERMS, backtest_on_terms
 from barloom.plans.daily import run_daily_update
-from barloom.plans.prices import load_few_prices, load_prices
+from barloom.plans.prices import load_prices, reload_prices
 from barloom.plans.research import rebuild_features
 from barloom.schemas import METRIC_COLUMNS
 from barloom.session import materialize
 from barloom.settings import ALL_MARKETS, BacktestSettings
-from barloom.sources.warehouse import Warehouse
+from barloom.warehouse import Warehouse
 
 NO_FEATURES, NO_TRAINING_ROWS = "no_features", "no_training_rows"
 
+_DEFAULTS = BacktestSettings()
 _COUNTS = ("n_bars", "n_train", "n_test")
 
 # Up to this many tickers are also named in the filter on the vendor's files.
@@ -45,13 +46,14 @@ def run_market_backtest(
     vendor: DataFrame,
     run_date: datetime.date,
     market: str = ALL_MARKETS,
-    settings: BacktestSettings = BacktestSettings(),
+    settings: BacktestSettings = _DEFAULTS,
 ) -> DataFrame:
     """Backtest every listed ticker of a market. Fails if the market is unknown or empty."""
     tickers = universes(warehouse.master.read(), market).select("ticker")
     if tickers.isEmpty():
         raise ValueError(f"No company is listed in market {market!r}")
-    prices = load_prices(warehouse, tickers, vendor, run_date, settings.full_load)
+    load = reload_prices if settings.full_load else load_prices
+    prices = load(warehouse, tickers, vendor, run_date)
     return _backtest_loaded(warehouse, tickers, prices, settings).drop("last_date")
 
 
@@ -60,9 +62,9 @@ def run_symbol_backtest(
     vendor: DataFrame,
     run_date: datetime.date,
     symbols: Sequence[str],
-    settings: BacktestSettings = BacktestSettings(),
+    settings: BacktestSettings = _DEFAULTS,
 ) -> DataFrame:
-    """Backtest a few tickers, listed or not, and store their trades and equity curves too.
+    """Backtest a few tickers, listed or not, and leave their trades and equity curves stored too.
 
     The tickers become filters on the scans, and no other ticker's stored rows are rewritten.
     """
@@ -72,9 +74,10 @@ def run_symbol_backtest(
     tickers = listed.where(F.col("ticker").isin(names))
     if len(names) <= _MAX_PUSHED_SYMBOLS:
         prefixes = [F.col("symbol").startswith(name) for name in names]
-        vendor = vendor.where(reduce(Column.__or__, prefixes, F.lit(False)))
-    prices = load_few_prices(warehouse, tickers, vendor, run_date, settings.full_load)
-    return _backtest_loaded(warehouse, tickers, prices, settings, keep_trades=True).drop("last_date")
+        vendor = vendor.where(reduce(or_, prefixes, F.lit(False)))
+    prices = load_prices(warehouse, tickers, vendor, run_date, settings.full_load)
+    results = _backtest_loaded(warehouse, tickers, prices, settings, keep_trades=True)
+    return results.drop("last_date")
 
 
 def run_nightly_research(
@@ -82,13 +85,14 @@ def run_nightly_research(
     pages: DataFrame,
     vendor: DataFrame,
     run_date: datetime.date,
-    settings: BacktestSettings = BacktestSettings(),
+    settings: BacktestSettings = _DEFAULTS,
 ) -> DataFrame:
     """The daily update, then a backtest of the new master on adjusted prices.
 
     If the update fails, this raises before any backtest starts.
     """
-    run_daily_update(warehouse, pages, vendor, run_date).raise_on_failure()
+    report = run_daily_update(warehouse, pages, vendor, run_date, full_load=settings.full_load)
+    report.raise_on_failure()
     tickers, prices = distinct_tickers(warehouse.master.read()), warehouse.adjusted_prices()
     return _backtest_loaded(warehouse, tickers, prices, settings, ADJUSTMENT_NOISE)
 
@@ -106,8 +110,7 @@ def run_requested_backtests(
     series = F.when(is_valid, F.concat_ws(".", "ticker", F.col("full_load").cast("string")))
     entries = requests.request_entries(backlog).withColumn("series", series)
     bars = materialize(_bars_by_series(warehouse, entries, vendor, run_date))
-    row_no = F.row_number().over(by_date("ticker"))
-    features = materialize(derive_features(bars).withColumn("row_no", row_no))
+    features = materialize(derive_features(bars))
 
     by_series = entries.withColumnsRenamed({"ticker": "plain_ticker", "series": "ticker"})
     runs = materialize(_with_counts(by_series, bars, features, F.col("test_size")))
@@ -128,7 +131,7 @@ def run_requested_backtests(
         )
     )
     reports = results.where("error IS NULL").select("request_id", "ticker", *METRIC_COLUMNS)
-    warehouse.request_reports.replace(reports.distinct())
+    warehouse.request_reports.patch(reports.distinct())
     return results
 
 
@@ -154,7 +157,7 @@ def _backtest_loaded(
 
     counts = _with_counts(tickers, bars, features, settings.test_size)
     results = materialize(counts.join(measure(trading.value_bars(holdings)), "ticker", "left"))
-    warehouse.reports.replace_tickers(results.where("error IS NULL").select("ticker", *METRIC_COLUMNS))
+    warehouse.reports.patch(results.where("error IS NULL").select("ticker", *METRIC_COLUMNS))
     return results
 
 
@@ -165,14 +168,14 @@ def _with_counts(
     bar_counts = bars.groupBy("ticker").agg(
         F.count("*").alias("n_bars"), F.max("date").alias("last_date")
     )
-    row_counts = features.groupBy("ticker").agg(F.count("*").alias("n_rows"))
+    row_counts = features.where("row_no = 1").select("ticker", "n_rows")
     n_rows = F.col("n_rows")
-    n_test = count_test_rows(n_rows, test_size)
-    error = F.when(n_rows == 0, NO_FEATURES).when(n_rows == n_test, NO_TRAINING_ROWS)
+    n_train = count_training_rows(n_rows, test_size)
+    error = F.when(n_rows == 0, NO_FEATURES).when(n_train == 0, NO_TRAINING_ROWS)
     return (
         runs.join(bar_counts.join(row_counts, "ticker", "left"), "ticker", "left")
         .fillna(0, ["n_bars", "n_rows"])
-        .withColumns({"n_train": n_rows - n_test, "n_test": n_test, "error": error})
+        .withColumns({"n_train": n_train, "n_test": n_rows - n_train, "error": error})
         .drop("n_rows")
     )
 
@@ -182,8 +185,9 @@ def _bars_by_series(
 ) -> DataFrame:
     """The merged bars of each requested series, under the series' name in place of the ticker."""
     wanted = entries.where("series IS NOT NULL").select("ticker", "full_load", "series").distinct()
-    plan = loading.plan_loads(wanted, warehouse.watermarks.read(), run_date, F.col("full_load"))
-    batches = loading.fetch_ranges(plan, vendor).withColumn("batch_id", F.lit(0))
-    history = warehouse.prices.read().join(wanted, "ticker")
+    marks = warehouse.watermarks.read()
+    plan = materialize(loading.plan_loads(wanted, marks, run_date, F.col("full_load")))
+    history = warehouse.history.read().join(plan.select("ticker", "series"), "ticker")
+    batches = loading.fetch_ranges(plan, vendor)
     renamed = [rows.withColumn("ticker", F.col("series")) for rows in (history, batches)]
     return merge_batches(*renamed)

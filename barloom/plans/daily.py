@@ -5,6 +5,7 @@ Every stage can be repeated, so a run that stopped anywhere is mended by startin
 
 import datetime
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from barloom.operators.actions import APPLIED
 from barloom.operators.listings import distinct_tickers
 from barloom.plans.master import update_master
-from barloom.plans.prices import fetch_batches, merge_into_history, save_watermarks
+from barloom.plans.prices import fetch_batches, patch_history, rewrite_watermarks
 from barloom.plans.splits import apply_actions
-from barloom.sources.warehouse import Warehouse
+from barloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,7 @@ def run_daily_update(
     vendor: DataFrame,
     run_date: datetime.date,
     since: datetime.date | None = None,
+    full_load: bool = False,
     stop_after: str | None = None,
 ) -> DailyReport:
     """Run the three stages. One that fails leaves its flag false, and later ones are skipped.
@@ -61,7 +63,7 @@ def run_daily_update(
         raise ValueError(f"stop_after must be one of {STOP_POINTS}, not {stop_after!r}")
     report = DailyReport()
     try:
-        for stored in _steps(report, warehouse, pages, vendor, run_date, since):
+        for stored in _steps(report, warehouse, pages, vendor, run_date, since, full_load):
             if stored == stop_after:
                 break
     except Exception as error:
@@ -71,7 +73,15 @@ def run_daily_update(
     return report
 
 
-def _steps(report, warehouse, pages, vendor, run_date, since):
+def _steps(
+    report: DailyReport,
+    warehouse: Warehouse,
+    pages: DataFrame,
+    vendor: DataFrame,
+    run_date: datetime.date,
+    since: datetime.date | None,
+    full_load: bool,
+) -> Iterator[str]:
     """Do the work and fill in the report, yielding at each stop point."""
     tickers = distinct_tickers(update_master(warehouse, pages, run_date, since))
     report.listing_update = True
@@ -81,15 +91,15 @@ def _steps(report, warehouse, pages, vendor, run_date, since):
         log.warning("The master is empty, so there is nothing to load or adjust")
         return
 
-    batches = fetch_batches(warehouse, tickers, vendor, run_date)
+    batches = fetch_batches(warehouse, tickers, vendor, run_date, full_load)
     counts = batches.agg(F.count_distinct("ticker"), F.count("*"))
     report.n_loaded, report.n_rows_fetched = counts.first()
     yield "batches"
     if report.n_loaded:
-        merge_into_history(warehouse, batches)
+        patch_history(warehouse, batches)
     yield "prices"
     if report.n_loaded:
-        save_watermarks(warehouse, batches, run_date)
+        rewrite_watermarks(warehouse, batches, run_date)
     report.stock_data_fetch = True
     yield "watermarks"
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from barloom.operators import listings
 from barloom.session import materialize
 from barloom.sources.exchange_list import files_with_bad_header, parse_exchange_lines
-from barloom.sources.warehouse import Warehouse
+from barloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -1,4 +1,4 @@
-"""Jobs that fetch, clean and merge prices.
+"""Jobs that fetch, land, clean and merge prices.
 
 Bars are always stored before their watermarks. A job that dies in between fetches the same days
 again on its next start, and merging them twice changes nothing.
@@ -10,12 +10,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators import loading
-from barloom.operators.cleaning import clean_batches
-from barloom.operators.listings import distinct_tickers
-from barloom.operators.merging import merge_batches
-from barloom.operators.quality import batch_defects
-from barloom.sources.warehouse import Warehouse
+from barloom.operators import cleaning, loading, merging
+from barloom.schemas import RAW_COLUMNS, RAW_KEY
+from barloom.session import materialize
+from barloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,51 +25,64 @@ def fetch_batches(
     run_date: datetime.date,
     full_load: bool = False,
 ) -> DataFrame:
-    """Land the missing bars of the distinct ``tickers`` in the raw layer and return them.
-
-    ``batch_id`` is the time of the fetch in microseconds, so a later fetch has a higher one.
-    """
+    """Land the missing bars of the distinct ``tickers`` in the raw layer and return them."""
     plan = loading.plan_loads(tickers, warehouse.watermarks.read(), run_date, full_load)
-    stamp = {
-        "batch_id": F.expr("unix_micros(current_timestamp())"),
-        "fetched_at": F.expr("convert_timezone('UTC', localtimestamp())"),
-    }
-    return warehouse.raw.append(loading.fetch_ranges(plan, vendor).withColumns(stamp))
+    # Spark knows the size of a stored plan, and doesn't shuffle the vendor's table for a small one.
+    return warehouse.raw.append(loading.fetch_ranges(materialize(plan), vendor))
+
+
+def land_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """Store each row that the raw layer lacks, once, and return those rows."""
+    rows = cleaning.drop_copies(batches.selectExpr(*RAW_COLUMNS))
+    if not warehouse.raw.is_empty():
+        stored = in_batch_range(warehouse.raw.read(), batches)
+        rows = rows.join(stored, list(RAW_KEY), "left_anti")
+    return warehouse.raw.append(rows)
+
+
+def in_batch_range(raw: DataFrame, batches: DataFrame) -> DataFrame:
+    """The raw rows from the first to the last id of ``batches``. The scan skips all other files."""
+    first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return raw.where(F.col("batch_id").between(first, last))
 
 
-def clean_and_warn(raw: DataFrame) -> DataFrame:
-    """Clean raw batches, with a warning for each kind of defect that they have."""
-    defects = batch_defects(raw).first()
-    if defects.n_incomplete:
-        log.warning("%d raw bars came with missing values", defects.n_incomplete)
-    if defects.n_repeated:
-        log.warning("%d dates came more than once within their batch", defects.n_repeated)
-    return clean_batches(raw)
+def store_cleaned(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """Clean and store raw batches, with a warning for each kind of defect that they had."""
+    cleaned = warehouse.cleaned.replace(cleaning.clean_batches(batches))
+    defects = cleaned.agg(F.count_if("was_incomplete"), F.count_if("was_repeated"))
+    n_incomplete, n_repeated = defects.first()
+    if n_incomplete:
+        log.warning("%d bars came with missing values", n_incomplete)
+    if n_repeated:
+        log.warning("%d dates came more than once within their batch", n_repeated)
+    return cleaned
 
 
-def merge_into_history(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """Merge batches into a new version of the whole price table, and return it."""
-    return warehouse.prices.replace(merge_batches(warehouse.prices.read(), batches))
+def patch_history(warehouse: Warehouse, batches: DataFrame) -> None:
+    """Merge batches by writing only their own bars. The stored history is not even read."""
+    warehouse.history.patch(merging.history_of(batches))
 
 
-def merge_into_tickers(warehouse: Warehouse, batches: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Merge the batches of a few ``tickers``, reading and writing only their bars."""
-    history = warehouse.prices.read().join(distinct_tickers(tickers), "ticker", "left_semi")
-    return warehouse.prices.replace_tickers(merge_batches(history, batches))
+def rewrite_history(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """Merge batches that rival the history in size into a new copy of it, and return its bars."""
+    warehouse.history.replace(merging.merge_batches(warehouse.history.read(), batches))
+    return warehouse.prices()
 
 
-def save_watermarks(warehouse: Warehouse, batches: DataFrame, run_date: datetime.date) -> DataFrame:
+def patch_watermarks(warehouse: Warehouse, batches: DataFrame, run_date: datetime.date) -> None:
+    """Move the marks of stored ``batches`` forward, and write just those."""
+    marks = loading.advance_marks(warehouse.watermarks.read(), batches, run_date, others=False)
+    warehouse.watermarks.patch(marks)
+
+
+def rewrite_watermarks(
+    warehouse: Warehouse, batches: DataFrame, run_date: datetime.date
+) -> DataFrame:
     """Move the marks of stored ``batches`` forward, and return all marks as saved."""
     marks = loading.advance_marks(warehouse.watermarks.read(), batches, run_date)
     return warehouse.watermarks.replace(marks)
 
 
-def save_own_watermarks(warehouse: Warehouse, batches: DataFrame, run_date: datetime.date) -> None:
-    """Like :func:`save_watermarks`, but writing only the marks of the batches' tickers."""
-    marks = warehouse.watermarks.read().join(distinct_tickers(batches), "ticker", "left_semi")
-    warehouse.watermarks.replace_tickers(loading.advance_marks(marks, batches, run_date))
-
-
 def load_prices(
     warehouse: Warehouse,
     tickers: DataFrame,
@@ -79,24 +90,19 @@ def load_prices(
     run_date: datetime.date,
     full_load: bool = False,
 ) -> DataFrame:
-    """Fetch, merge and mark a market's worth of tickers. Returns the whole price table."""
+    """Fetch, merge and mark ``tickers``, rewriting nothing that is stored. Returns all bars."""
     batches = fetch_batches(warehouse, tickers, vendor, run_date, full_load)
     if not batches.isEmpty():
-        merge_into_history(warehouse, batches)
-        save_watermarks(warehouse, batches, run_date)
-    return warehouse.prices.read()
+        patch_history(warehouse, batches)
+        patch_watermarks(warehouse, batches, run_date)
+    return warehouse.prices()
 
 
-def load_few_prices(
-    warehouse: Warehouse,
-    tickers: DataFrame,
-    vendor: DataFrame,
-    run_date: datetime.date,
-    full_load: bool = False,
+def reload_prices(
+    warehouse: Warehouse, tickers: DataFrame, vendor: DataFrame, run_date: datetime.date
 ) -> DataFrame:
-    """Like :func:`load_prices`, but rewriting nothing of any other ticker."""
-    batches = fetch_batches(warehouse, tickers, vendor, run_date, full_load)
-    if not batches.isEmpty():
-        merge_into_tickers(warehouse, batches, tickers)
-        save_own_watermarks(warehouse, batches, run_date)
-    return warehouse.prices.read()
+    """Load a market's worth of tickers in full, into a new copy of the history. Returns all bars."""
+    batches = fetch_batches(warehouse, tickers, vendor, run_date, full_load=True)
+    prices = rewrite_history(warehouse, batches)
+    rewrite_watermarks(warehouse, batches, run_date)
+    return prices

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from barloom.models import market_wide, per_ticker
+from barloom.models import per_ticker, pooled
 from barloom.models.evaluation import training_summary
 from barloom.operators import actions
 from barloom.operators.adjustment import adjust_prices
@@ -15,9 +15,9 @@ from barloom.operators.features import ADJUSTMENT_NOISE, TARGET, derive_features
 from barloom.operators.listings import distinct_tickers
 from barloom.operators.merging import merge_batches
 from barloom.operators.notices import action_notices
-from barloom.plans.prices import merge_into_history
+from barloom.plans.prices import rewrite_history
 from barloom.settings import PERIODS
-from barloom.sources.warehouse import Warehouse
+from barloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +34,13 @@ def rebuild_features(
 
     Nothing is written for a ticker without feature rows.
     """
-    return warehouse.features(periods).replace_tickers(derive_features(prices, periods, tolerance))
+    return warehouse.features_of(periods).patch(derive_features(prices, periods, tolerance))
 
 
 def merge_and_rebuild(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge landed batches into the price table, then replace the whole feature table."""
-    prices = merge_into_history(warehouse, batches)
-    features = warehouse.features().replace(derive_features(prices))
+    prices = rewrite_history(warehouse, batches)
+    features = warehouse.features.replace(derive_features(prices))
     _warn_of_lost_tickers(prices, features, "have too few complete bars for features")
     return features
 
@@ -51,21 +51,21 @@ def rebuild_adjusted_features(
     """Replace the feature table with one built on merged prices adjusted for all known splits."""
     notices = actions.usable(action_notices(pages))
     action_log = warehouse.action_log.replace(actions.upsert(warehouse.action_log.read(), notices))
-    adjusted = adjust_prices(merge_batches(warehouse.prices.read(), batches), action_log, run_date)
-    return warehouse.features().replace(derive_features(adjusted, tolerance=ADJUSTMENT_NOISE))
+    adjusted = adjust_prices(merge_batches(warehouse.history.read(), batches), action_log, run_date)
+    return warehouse.features.replace(derive_features(adjusted, tolerance=ADJUSTMENT_NOISE))
 
 
 def train_forests(warehouse: Warehouse, dataset: DataFrame) -> DataFrame:
     """Train and store a forest per ticker, and describe each by scoring with its stored copy."""
     forests = warehouse.forests.replace(per_ticker.fit_forests(dataset))
-    _warn_of_lost_tickers(warehouse.prices.read(), forests, "have too few rows for a model")
+    _warn_of_lost_tickers(warehouse.prices(), forests, "have too few rows for a model")
     scored = per_ticker.score_with(forests, dataset, keep=[TARGET, "is_test"])
     return training_summary(scored, forests)
 
 
 def train_pooled_forest(training: DataFrame, path: str) -> PipelineModel:
     """Train the market-wide forest and save it to a new folder, for ``PipelineModel.load``."""
-    model = market_wide.fit_pooled_forest(training)
+    model = pooled.fit_forest(training)
     model.save(path)
     return model
 

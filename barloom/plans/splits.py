@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from barloom.operators import actions
 from barloom.operators.adjustment import adjust_prices
-from barloom.operators.listings import distinct_tickers
 from barloom.operators.notices import action_notices
 from barloom.session import materialize
-from barloom.sources.versioned import parquet_format
-from barloom.sources.warehouse import Warehouse
+from barloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +22,8 @@ def record_notices(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     Notices with a bad date or ratio go to the table ``rejected_notices``.
     """
     notices = materialize(action_notices(pages).drop("name", "market"))
-    rejected = actions.rejected(notices)
-    rejects = warehouse.table("rejected_notices", parquet_format(rejected.schema.toDDL()))
-    if n_rejected := rejects.replace(rejected).count():
+    rejects = warehouse.rejected_notices
+    if n_rejected := rejects.replace(actions.rejected(notices)).count():
         log.warning("Rejected %d split notices; see %s", n_rejected, rejects.folder.path)
 
     old = warehouse.action_log.read()
@@ -46,13 +43,11 @@ def apply_actions(
     afresh from all of them. Returns how many of this run's actions had each outcome.
     """
     is_due = F.col("effective_date").between(since or run_date, run_date)
-    prices = warehouse.prices.read()
-    known = actions.upsert(warehouse.action_outcomes.read(), action_notices(pages).where(is_due))
-    recorded = warehouse.action_outcomes.replace(actions.with_outcome(known, prices))
-
-    applied = recorded.where(F.col("outcome") == actions.APPLIED)
-    affected = prices.join(distinct_tickers(applied), "ticker", "left_semi")
-    warehouse.adjusted_tickers.replace(adjust_prices(affected, applied, datetime.date.max))
+    notices = action_notices(pages, is_due)
+    known = materialize(actions.upsert(warehouse.action_outcomes.read(), notices))
+    affected = warehouse.prices().join(actions.usable(known), "ticker", "left_semi")
+    adjusted = warehouse.adjusted_tickers.replace(adjust_prices(affected, known, datetime.date.max))
+    recorded = warehouse.action_outcomes.replace(actions.with_outcome(known, adjusted))
 
     outcomes = Counter(dict(recorded.where(is_due).groupBy("outcome").count().collect()))
     for failure in (actions.INVALID_RATIO, actions.NO_BARS):

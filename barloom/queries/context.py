@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import SparkSession
 
 from barloom.session import scratch_folder
-from barloom.sources.warehouse import Warehouse
+from barloom.warehouse import Warehouse
 
 # Queries never read the clock, so their results repeat. These dates are their defaults.
 RUN_DATE = datetime.date(2025, 3, 28)

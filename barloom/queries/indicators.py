@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import features, indicators
+from barloom.operators.features import PLACE_COLUMNS, TARGET
 from barloom.operators.indicators import period_columns
 from barloom.plans import research
 from barloom.queries.context import RUN_DATE, trial_warehouse
@@ -49,21 +50,23 @@ def build_features(
 ) -> DataFrame:
     """The stored feature table: complete bars with 24 indicators and next-day labels."""
     warehouse = trial_warehouse(spark, data_dir)
-    return research.rebuild_features(warehouse, warehouse.prices.read(), periods)
+    return research.rebuild_features(warehouse, warehouse.prices(), periods).drop(*PLACE_COLUMNS)
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after the raw batches are merged into the prices."""
     raw = read_table(spark, data_dir, "raw_prices")
-    return research.merge_and_rebuild(trial_warehouse(spark, data_dir), raw)
+    return research.merge_and_rebuild(trial_warehouse(spark, data_dir), raw).drop(*PLACE_COLUMNS)
 
 
 def split_adjusted_features(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The stored feature table on merged, adjusted prices, where a split is no crash."""
-    raw, pages = read_table(spark, data_dir, "raw_prices"), read_table(spark, data_dir, "notice_pages")
-    return research.rebuild_adjusted_features(trial_warehouse(spark, data_dir), raw, pages, run_date)
+    warehouse = trial_warehouse(spark, data_dir)
+    raw = read_table(spark, data_dir, "raw_prices")
+    pages = read_table(spark, data_dir, "notice_pages")
+    return research.rebuild_adjusted_features(warehouse, raw, pages, run_date).drop(*PLACE_COLUMNS)
 
 
 def chronological_split(
@@ -71,8 +74,8 @@ def chronological_split(
 ) -> DataFrame:
     """The models' data set: 23 inputs, the target, and each ticker's latest rows held out."""
     rows = features.derive_features(read_table(spark, data_dir, "price_history"))
-    dataset = rows.selectExpr("ticker", "date", *features.input_columns(rows), features.TARGET)
-    return features.split_by_time(dataset, test_size)
+    dataset = features.split_by_time(rows, test_size)
+    return dataset.selectExpr("ticker", "date", *features.input_columns(rows), TARGET, "is_test")
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.models import evaluation, market_wide, per_ticker
+from barloom.models import evaluation, logistic, per_ticker, pooled
 from barloom.operators.features import TARGET, complete_rows, derive_features, split_by_time
 from barloom.plans import research
 from barloom.queries.context import trial_warehouse
 from barloom.queries.indicators import chronological_split
-from barloom.schemas import TRADED_PRICES
+from barloom.schemas import BAR_COLUMNS, TRADED_PRICES
 from barloom.session import materialize, scratch_folder
 from barloom.sources.inputs import read_table
 
 
 def train_direction_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a forest per ticker, and describe each stored model."""
-    dataset = materialize(chronological_split(spark, data_dir))
+    dataset = materialize(_dataset(spark, data_dir).drop(*BAR_COLUMNS))
     return research.train_forests(trial_warehouse(spark, data_dir), dataset)
 
 
@@ -33,7 +33,8 @@ def evaluate_direction_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forest traded on its held-out days only, so training rows can't inflate the metrics."""
-    scored = per_ticker.fit_and_score(_dataset(spark, data_dir), ["open", "close"], held_out_only=True)
+    dataset = _dataset(spark, data_dir)
+    scored = per_ticker.fit_and_score(dataset, ["open", "close"], held_out_only=True)
     return evaluation.held_out_backtest(materialize(scored))
 
 
@@ -54,13 +55,13 @@ def pooled_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if training.isEmpty():
         return training.selectExpr("ticker", "date", *keep, "double(NULL) AS prediction")
     model = research.train_pooled_forest(training, f"{scratch_folder(spark)}/pooled_forest")
-    return market_wide.score_pooled(model, dataset, keep)
+    return pooled.score_with(model, dataset, keep)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a market-wide linear model, which show which indicators matter."""
     training = chronological_split(spark, data_dir).where("NOT is_test")
-    return market_wide.logistic_weights(materialize(training))
+    return logistic.fit_weights(materialize(training))
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from barloom.queries.context import RUN_DATE, trial_warehouse
 from barloom.schemas import BAR_COLUMNS, RAW_KEY
 from barloom.sources.inputs import read_table
 from barloom.sources.vendor_files import standardize_extract
-from barloom.sources.warehouse import Warehouse
+from barloom.warehouse import Warehouse
 from barloom.sources.watermark_json import parse_watermark_files
 
 
@@ -35,7 +35,7 @@ def advance_watermarks(spark: SparkSession, data_dir: str, run_date: date = RUN_
     """The saved watermarks after the raw batches, beside the previous ones."""
     warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.watermarks.read().selectExpr("ticker", "latest_date AS previous_date")
-    saved = prices.save_watermarks(warehouse, read_table(spark, data_dir, "raw_prices"), run_date)
+    saved = prices.rewrite_watermarks(warehouse, read_table(spark, data_dir, "raw_prices"), run_date)
     compared = saved.join(before, "ticker", "left")
     return compared.select("ticker", "previous_date", "latest_date", "last_updated")
 
@@ -60,15 +60,15 @@ def fetch_price_batches(
     """The listed tickers' missing bars, as landed in the raw layer before the marks were moved."""
     warehouse, vendor = trial_warehouse(spark, data_dir), read_table(spark, data_dir, "vendor_prices")
     batches = prices.fetch_batches(warehouse, _listed(spark, data_dir), vendor, run_date, full_load)
-    prices.save_watermarks(warehouse, batches, run_date)
+    prices.rewrite_watermarks(warehouse, batches, run_date)
     return loading.number_arrivals(batches.select("ticker", "seq", "load_mode", "date", *BAR_COLUMNS))
 
 
 def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw layer holds, batch by batch, after all raw rows are stored once."""
-    raw_layer = trial_warehouse(spark, data_dir).raw
-    raw_layer.land(read_table(spark, data_dir, "raw_prices"))
-    return quality.batch_inventory(raw_layer.read())
+    warehouse = trial_warehouse(spark, data_dir)
+    prices.land_batches(warehouse, read_table(spark, data_dir, "raw_prices"))
+    return quality.batch_inventory(warehouse.raw.read())
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +83,20 @@ def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last row to arrive for each batch and date, with its gaps left open."""
-    return cleaning.keep_last_arrival(nan_to_null(_raw_bars(spark, data_dir), BAR_COLUMNS))
+    return cleaning.keep_last_arrivals(nan_to_null(_raw_bars(spark, data_dir), BAR_COLUMNS))
 
 
 def clean_price_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw batch with its gaps filled, one bar per date, numbered in date order."""
-    return prices.clean_and_warn(read_table(spark, data_dir, "raw_prices"))
+    raw = read_table(spark, data_dir, "raw_prices")
+    cleaned = prices.store_cleaned(trial_warehouse(spark, data_dir), raw)
+    return cleaned.drop("was_incomplete", "was_repeated")
 
 
 def merge_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after all raw batches: full loads replace, and increments upsert."""
     raw = read_table(spark, data_dir, "raw_prices")
-    return prices.merge_into_history(trial_warehouse(spark, data_dir), raw)
+    return prices.rewrite_history(trial_warehouse(spark, data_dir), raw)
 
 
 def price_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from barloom.queries.common_sql import MARKET_CHOICES, REQUEST_ENTRIES
 from barloom.queries.trading_sql import METRICS, SCORED_METRICS
-from barloom.sources.report_json import METRIC_KEYS
+from barloom.schemas import METRIC_KEYS
 
 _FILES = """
 SELECT regexp_replace(file_name, '_result.json$', '') AS ticker,

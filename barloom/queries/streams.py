@@ -14,8 +14,7 @@ def stream_price_upserts(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The price table after raw batches are merged as they land."""
-    batches = stream_table(spark, data_dir, "raw_prices")
-    return upserts.upsert_prices(trial_warehouse(spark, data_dir), batches, run_date)
+    return upserts.upsert_prices(trial_warehouse(spark, data_dir), data_dir, run_date)
 
 
 def stream_split_adjustments(

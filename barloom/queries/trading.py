@@ -36,7 +36,7 @@ def backtest_scored_bars(
 ) -> DataFrame:
     """The eight performance metrics of each ticker, as saved in its JSON report."""
     metrics = performance.backtest(_scored(spark, data_dir), trading.score_above(), cash, commission)
-    return trial_warehouse(spark, data_dir).reports.replace_tickers(metrics)
+    return trial_warehouse(spark, data_dir).reports.patch(metrics)
 
 
 def macd_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,19 @@ BAR_COLUMNS = (*TRADED_PRICES, "adj_close", "volume")
 PRICE_COLUMNS = ("ticker", "date", *BAR_COLUMNS)
 RAW_COLUMNS = (*PRICE_COLUMNS, "load_mode", "batch_id", "seq", "fetched_at")
 MASTER_COLUMNS = ("effective_date", "ticker", "name", "market", "sector33", "sector17")
-METRIC_COLUMNS = (
-    "return_pct",
-    "max_drawdown_pct",
-    "n_trades",
-    "win_rate_pct",
-    "sharpe",
-    "sortino",
-    "sqn",
-    "calmar",
-)
+
+# The eight metrics of a backtest, and their keys in a JSON report.
+METRIC_KEYS = {
+    "return_pct": "Return",
+    "max_drawdown_pct": "Max Drawdown",
+    "n_trades": "# Trades",
+    "win_rate_pct": "Win Rate",
+    "sharpe": "Sharpe Ratio",
+    "sortino": "Sortino Ratio",
+    "sqn": "SQN",
+    "calmar": "Calmar Ratio",
+}
+METRIC_COLUMNS = tuple(METRIC_KEYS)
 
 # A batch is one fetch of one ticker. Raw rows that agree in RAW_KEY are copies of each other.
 BATCH_KEY = ("ticker", "batch_id")
@@ -23,6 +26,7 @@ ACTION_KEY = ("ticker", "effective_date", "kind")
 
 _BAR = ", ".join(f"{name} DOUBLE" for name in BAR_COLUMNS)
 
+# Input tables
 PRICES = f"ticker STRING, date DATE, {_BAR}"
 RAW_PRICES = f"{PRICES}, load_mode STRING, batch_id BIGINT, seq BIGINT, fetched_at TIMESTAMP_NTZ"
 VENDOR_PRICES = f"quote_id BIGINT, symbol STRING, date DATE, {_BAR}"
@@ -49,6 +53,18 @@ BACKTEST_REQUESTS = (
     "test_size DOUBLE, cash DOUBLE, commission DOUBLE"
 )
 
+# Tables that jobs store
+HISTORY = f"{PRICES}, batch_id BIGINT, full_load_id BIGINT"
+ADJUSTED_PRICES = f"{PRICES}, factor DOUBLE"
+CLEANED_BATCHES = (
+    f"ticker STRING, batch_id BIGINT, date DATE, bar_no BIGINT, {_BAR}, "
+    "was_incomplete BOOLEAN, was_repeated BOOLEAN"
+)
+WATERMARKS = "ticker STRING, latest_date DATE, last_updated DATE"
+LOAD_COUNTS = (
+    "fetch_date DATE, fetch_hour INT, load_mode STRING, "
+    "n_batches BIGINT, n_rows BIGINT, n_missing BIGINT, latest_date DATE"
+)
 LISTING_EVENTS = (
     "ticker STRING, effective_date DATE, kind STRING, name STRING, market STRING, "
     "page_id BIGINT, row_pos INT"
@@ -56,7 +72,8 @@ LISTING_EVENTS = (
 ACTION_LOG = (
     "ticker STRING, effective_date DATE, kind STRING, ratio DOUBLE, page_id BIGINT, row_pos INT"
 )
-ACTION_OUTCOMES = f"{ACTION_LOG}, outcome STRING"
+OUTCOMES = f"{ACTION_LOG}, outcome STRING"
+REJECTS = f"{ACTION_LOG}, ratio_text STRING, fault STRING"
 TRADES = (
     "ticker STRING, trade_id BIGINT, entry_date DATE, exit_date DATE, "
     "entry_price DOUBLE, exit_price DOUBLE, shares BIGINT, pnl DOUBLE"
@@ -65,5 +82,9 @@ EQUITY_CURVES = (
     "ticker STRING, date DATE, shares BIGINT, cash DOUBLE, equity DOUBLE, "
     "return_pct DOUBLE, drawdown_pct DOUBLE"
 )
-FORESTS = "ticker STRING, grove_no INT, n_trees INT, node_inputs BINARY, node_values BINARY"
+REPORTS = (
+    "ticker STRING, return_pct DOUBLE, max_drawdown_pct DOUBLE, n_trades BIGINT, "
+    "win_rate_pct DOUBLE, sharpe DOUBLE, sortino DOUBLE, sqn DOUBLE, calmar DOUBLE"
+)
+FORESTS = "ticker STRING, n_trees INT, node_inputs BINARY, node_values BINARY"
 ORDERS = "ticker STRING, date DATE, order_no BIGINT, side STRING, close DOUBLE"

@@ -5,14 +5,38 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.sources.folders import Folder
+from barloom.sources.folders import Folder, write_plain_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_HEAVY_TASKS_PER_CORE = 2
 
-def build_session(app_name: str = "barloom") -> SparkSession:
-    """A session that leaves master, memory and partition counts to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+def session_builder() -> SparkSession.Builder:
+    """A builder that leaves master, memory and partition counts to ``spark-submit``."""
+    return (
+        SparkSession.builder.appName("barloom")
+        .config("spark.ui.enabled", "false")
+        # Recording the Python line of every expression costs a dozen calls into the JVM each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
+def count_heavy_tasks(spark: SparkSession) -> int:
+    """A number of tasks for work that takes far longer per byte than adaptive execution assumes."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, _HEAVY_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def use_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Spread rows that are costly to parse, if they come from fewer files than there are cores.
+
+    A large table has many files, and is not shuffled.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or len(rows.inputFiles()) >= n_cores:
+        return rows
+    return rows.repartition(n_cores, unique_key)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -34,5 +58,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, as a written table that outlives any executor."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    write_plain_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -55,11 +55,22 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def write_plain_parquet(rows: DataFrame, path: str) -> None:
+    """Parquet for computed doubles. They rarely repeat, so a dictionary only doubles the time."""
+    doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
+    options = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    rows.write.options(**options).parquet(path)
+
+
+def file_name() -> Column:
+    """The name of the file that a row was read from."""
+    # File metadata is percent-encoded, and in it '+' stands for itself.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Small text files as ``(file_name, body)``, one row each. A missing path has no rows."""
     if not Folder(spark, path).exists():
         return no_rows(spark, "file_name STRING, body STRING")
-    # File metadata is percent-encoded, and in it '+' stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     files = spark.read.text(path, wholetext=True)
-    return files.select(name.alias("file_name"), F.col("value").alias("body"))
+    return files.select(file_name().alias("file_name"), F.col("value").alias("body"))

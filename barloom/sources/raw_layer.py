@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom import schemas
-from barloom.sources.folders import Folder, read_parquet_or_empty
-
-_STORED = f"{schemas.RAW_PRICES}, landing BIGINT"
+from barloom.sources.folders import Folder, no_rows
 
 
 class RawLayer:
@@ -17,36 +15,31 @@ class RawLayer:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
+    def is_empty(self) -> bool:
+        """Whether no row has landed yet."""
+        return not self.folder.glob("load_mode=*")
+
     def read(self, ticker: str | None = None, load_mode: str | None = None) -> DataFrame:
         """The stored rows, optionally of one ticker or load mode. A missing folder has none."""
-        rows = self._stored()
+        rows = self._read("load_mode=*")
         if ticker is not None:
             rows = rows.where(F.col("ticker") == ticker)
         if load_mode is not None:
             rows = rows.where(F.col("load_mode") == load_mode)
-        return _raw_rows(rows)
+        return rows
 
     def append(self, batches: DataFrame) -> DataFrame:
-        """Store batches that are known to be new, and return them as read back.
-
-        Empty input writes no data file.
-        """
+        """Store rows, and return them as read back. Empty input writes no data file."""
         landing = time.time_ns()
-        rows = batches.select(*schemas.RAW_COLUMNS, F.lit(landing).alias("landing"))
+        rows = batches.selectExpr(*schemas.RAW_COLUMNS, f"{landing} AS landing")
         rows.write.mode("append").partitionBy("load_mode", "landing").parquet(self.folder.path)
-        return _raw_rows(self._stored().where(F.col("landing") == landing))
-
-    def land(self, batches: DataFrame) -> DataFrame:
-        """Store each row that the layer lacks, once, and return those rows."""
-        key = list(schemas.RAW_KEY)
-        rows = batches.select(*schemas.RAW_COLUMNS).distinct()
-        return self.append(rows.join(self.read().select(key), key, "left_anti"))
-
-    def _stored(self) -> DataFrame:
-        return read_parquet_or_empty(self.folder.spark, self.folder.path, _STORED)
-
-
-def _raw_rows(stored: DataFrame) -> DataFrame:
-    # Empty text in a folder name comes back as null.
-    load_mode = F.coalesce("load_mode", F.lit(""))
-    return stored.withColumn("load_mode", load_mode).select(*schemas.RAW_COLUMNS)
+        return self._read(f"load_mode=*/landing={landing}")
+
+    def _read(self, pattern: str) -> DataFrame:
+        spark, paths = self.folder.spark, self.folder.glob(pattern)
+        if not paths:
+            return no_rows(spark, schemas.RAW_PRICES)
+        reader = spark.read.schema(f"{schemas.RAW_PRICES}, landing BIGINT")
+        stored = reader.option("basePath", self.folder.path).parquet(*paths)
+        # Empty text in a folder name comes back as null.
+        return stored.fillna("", "load_mode").selectExpr(*schemas.RAW_COLUMNS)

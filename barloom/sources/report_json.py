@@ -5,25 +5,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.documents import parse_json_object
 from barloom.functions.numbers import finite
+from barloom.schemas import METRIC_KEYS
 
-# The JSON key of each metric column.
-METRIC_KEYS = {
-    "return_pct": "Return",
-    "max_drawdown_pct": "Max Drawdown",
-    "n_trades": "# Trades",
-    "win_rate_pct": "Win Rate",
-    "sharpe": "Sharpe Ratio",
-    "sortino": "Sortino Ratio",
-    "sqn": "SQN",
-    "calmar": "Calmar Ratio",
-}
 FILE_ENDING = "_result.json"
 
-REPORTS = (
-    "ticker STRING, return_pct DOUBLE, max_drawdown_pct DOUBLE, n_trades BIGINT, "
-    "win_rate_pct DOUBLE, sharpe DOUBLE, sortino DOUBLE, sqn DOUBLE, calmar DOUBLE"
-)
-
 _DOCUMENT = ", ".join(f"`{key}` DOUBLE" for key in METRIC_KEYS.values())
 
 

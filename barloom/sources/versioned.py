@@ -6,7 +6,7 @@ file is there. Nothing is deleted: :meth:`VersionedTable.superseded` lists the f
 retention policy may expire. A table has one writer at a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.sources.folders import Folder, no_rows
 
 _MARKER = "_COMMITTED"
-_WHOLE, _PATCH = "whole", "patch"
+_WHOLE, _PATCH, _FOLDED = "whole", "patch", "folded"
 
-# Each patch costs readers an anti-join, so beyond this many a write folds them into the table.
+# Each patch adds to a reader's plan, so any more than this are folded into one.
 MAX_PATCHES = 4
 
 
@@ -40,64 +40,83 @@ def parquet_format(schema: str, *sort_by: str) -> FileFormat:
     return FileFormat(schema, read, write)
 
 
-def overlay(rows: DataFrame, patch: DataFrame) -> DataFrame:
-    """``rows`` with everything about the tickers in ``patch`` replaced by it."""
-    untouched = rows.join(patch.select("ticker").distinct(), "ticker", "left_anti")
-    return untouched.unionByName(patch).select(rows.columns)
+def overlay(layers: Sequence[DataFrame], key: str = "ticker") -> DataFrame:
+    """For each value of ``key``, the rows of the last layer that has any."""
+    rows, *patches = layers
+    for patch in patches:
+        untouched = rows.join(patch.select(key).distinct(), key, "left_anti")
+        rows = untouched.unionByName(patch).select(rows.columns)
+    return rows
 
 
 class VersionedTable:
-    """A table with a ``ticker`` column. Until its first write it reads as ``initial()``."""
+    """A table that is replaced as a whole, or patched without rewriting the rest.
+
+    Until it is first replaced, it starts from ``initial()``. ``combine`` turns the table and its
+    patches, oldest first, into the current rows; by default a patch replaces its tickers.
+    """
 
     def __init__(
         self,
         folder: Folder,
         file_format: FileFormat,
         initial: Callable[[], DataFrame] | None = None,
+        combine: Callable[[Sequence[DataFrame]], DataFrame] = overlay,
     ) -> None:
         self.folder = folder
         self._format = file_format
         self._initial = initial or (lambda: no_rows(folder.spark, file_format.schema))
+        self._combine = combine
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        versions = self._current()
-        has_whole = versions and versions[0].endswith(_WHOLE)
-        rows = self._read(versions.pop(0)) if has_whole else self._initial()
-        for patch in versions:
-            rows = overlay(rows, self._read(patch))
-        return rows
+        whole, patches = self._current()
+        rows = self._read(whole) if whole else self._initial()
+        return self._combine([rows, *map(self._read, patches)]) if patches else rows
 
     def is_written(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._current())
+        return any(self._current())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         return self._commit(rows, _WHOLE)
 
-    def replace_tickers(self, rows: DataFrame) -> DataFrame:
-        """Replace just the tickers in ``rows``, and return those rows as read back."""
-        written = self._commit(rows, _PATCH)
-        if sum(version.endswith(_PATCH) for version in self._current()) > MAX_PATCHES:
+    def patch(self, rows: DataFrame) -> DataFrame:
+        """Write just ``rows`` on top of the table, and return them as read back."""
+        _, patches = self._current()
+        if len(patches) >= MAX_PATCHES:
+            self._commit(self._combine([self._read(patch) for patch in patches]), _FOLDED)
+        return self._commit(rows, _PATCH)
+
+    def compact(self) -> None:
+        """Rewrite the table with its patches, if it has any, so that readers needn't combine them."""
+        _, patches = self._current()
+        if patches:
             self.replace(self.read())
-        return written
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use."""
-        current = self._current()
-        newest = max(current, default="")
-        unused = [name for name in self._started() if name < newest and name not in current]
+        whole, patches = self._current()
+        in_use = [whole or "", *patches]
+        unused = [name for name in self._started() if name < max(in_use) and name not in in_use]
         return [(self.folder / name).path for name in unused]
 
     def _started(self) -> list[str]:
-        return sorted(path.split("/")[-1] for path in self.folder.glob(f"*-{{{_WHOLE},{_PATCH}}}"))
-
-    def _current(self) -> list[str]:
-        """The last committed whole version, if any, and the patches after it."""
-        committed = sorted(path.split("/")[-2] for path in self.folder.glob(f"*/{_MARKER}"))
-        wholes = [place for place, name in enumerate(committed) if name.endswith(_WHOLE)]
-        return committed[max(wholes, default=0) :]
+        paths = self.folder.glob(f"*-{{{_WHOLE},{_PATCH},{_FOLDED}}}")
+        return sorted(path.split("/")[-1] for path in paths)
+
+    def _current(self) -> tuple[str | None, list[str]]:
+        """The last committed whole version, if any, and the patches on top of it."""
+        whole, patches = None, []
+        for version in sorted(path.split("/")[-2] for path in self.folder.glob(f"*/{_MARKER}")):
+            if version.endswith(_WHOLE):
+                whole, patches = version, []
+            elif version.endswith(_FOLDED):
+                patches = [version]
+            else:
+                patches.append(version)
+        return whole, patches
 
     def _read(self, version: str) -> DataFrame:
         return self._format.read(self.folder.spark, (self.folder / version).path)

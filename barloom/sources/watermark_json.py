@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from barloom.functions.documents import parse_json_object
 from barloom.functions.text import ISO_DATE, parse_date, ticker_of
 
-WATERMARKS = "ticker STRING, latest_date DATE, last_updated DATE"
-
 _DOCUMENT = "last_updated STRING, tickers MAP<STRING, STRING>"
 
 

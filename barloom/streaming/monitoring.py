@@ -1,53 +1,64 @@
-"""Hourly counts of the price feed."""
+"""Hourly counts of the price feed.
+
+A row counts once however late its copy comes, which would put the key of every row into Spark's
+state for good. Instead, the rows seen are kept in files as bit masks, 64 rows of a batch to a word.
+Masks combine by OR, so neither a copy nor a repeated delivery changes them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import count_missing
-from barloom.schemas import BAR_COLUMNS, BATCH_KEY, RAW_KEY
-from barloom.sources.versioned import parquet_format
-from barloom.sources.warehouse import Warehouse
+from barloom.schemas import BAR_COLUMNS, BATCH_KEY
+from barloom.session import materialize
 from barloom.streaming.runner import catch_up
-
-LOAD_COUNTS = (
-    "fetch_date DATE, fetch_hour INT, load_mode STRING, "
-    "n_batches BIGINT, n_rows BIGINT, n_missing BIGINT, latest_date DATE"
-)
+from barloom.warehouse import Warehouse
 
 _SLOT = ("fetch_date", "fetch_hour", "load_mode")
 
+# ``seen`` marks the rows that have come, and each bar column those in which it is missing.
+_MASKS = ("seen", *BAR_COLUMNS)
+
 
 def count_loads(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Keep batches, rows and missing cells per hour and load mode, and return those counts.
 
-    A row counts once however late its copy comes, so the key of every row stays in Spark's state.
-    For a large feed, configure the session with the RocksDB state store.
+    After each delivery, only the days of fetching that it touched are counted again.
     """
-    counts = warehouse.table("load_counts", parquet_format(LOAD_COUNTS))
-    arrivals = batches.select(
-        F.col("fetched_at").cast("date").alias("fetch_date"),
-        F.hour("fetched_at").alias("fetch_hour"),
+    path = (warehouse.root / "rows_seen").path
+    flags = batches.selectExpr(
+        "date(fetched_at) AS fetch_date",
+        "hour(fetched_at) AS fetch_hour",
         "load_mode",
-        *RAW_KEY,
-        "date",
-        count_missing(BAR_COLUMNS).alias("missing"),
+        *BATCH_KEY,
+        "shiftright(seq, 6) AS word",
+        "date AS latest_date",
+        "shiftleft(1L, int(seq & 63)) AS seen",
+        *[f"if(nanvl({name}, NULL) IS NULL, seen, 0) AS {name}" for name in BAR_COLUMNS],
     )
-    # A stream can't count distinct values, so each new batch adds a marker row without a seq.
-    new_rows = arrivals.dropDuplicates(RAW_KEY)
-    new_batches = arrivals.select(*_SLOT, *BATCH_KEY).dropDuplicates()
-    totals = (
-        new_rows.unionByName(new_batches, allowMissingColumns=True)
-        .groupBy(*_SLOT)
-        .agg(
-            F.expr("count_if(seq IS NULL) AS n_batches"),
-            F.count("seq").alias("n_rows"),
-            F.sum("missing").alias("n_missing"),
-            F.max("date").alias("latest_date"),
-        )
+
+    def recount(delivery: DataFrame, _delivery_no: int) -> None:
+        masks = materialize(_combine_masks(delivery))
+        days = masks.agg(F.collect_set("fetch_date")).first()[0]
+        if days:
+            masks.write.mode("append").partitionBy("fetch_date").parquet(path)
+            stored = warehouse.spark.read.schema(masks.schema).parquet(path)
+            touched = stored.where(F.col("fetch_date").isin(days))
+            warehouse.load_counts.patch(_count_by_slot(_combine_masks(touched)))
+
+    catch_up(flags.writeStream.foreachBatch(recount), warehouse, "load_counts")
+    return warehouse.load_counts.read()
+
+
+def _combine_masks(masks: DataFrame) -> DataFrame:
+    return masks.groupBy(*_SLOT, *BATCH_KEY, "word").agg(
+        F.max("latest_date").alias("latest_date"), *[F.bit_or(name).alias(name) for name in _MASKS]
     )
 
-    def publish(so_far: DataFrame, _delivery_no: int) -> None:
-        counts.replace(so_far)
 
-    catch_up(totals.writeStream.outputMode("complete").foreachBatch(publish), warehouse, "load_counts")
-    return counts.read()
+def _count_by_slot(masks: DataFrame) -> DataFrame:
+    return masks.groupBy(*_SLOT).agg(
+        F.count_distinct(*BATCH_KEY).alias("n_batches"),
+        F.sum(F.bit_count("seen")).alias("n_rows"),
+        F.sum(sum(F.bit_count(name) for name in BAR_COLUMNS)).alias("n_missing"),
+        F.max("latest_date").alias("latest_date"),
+    )

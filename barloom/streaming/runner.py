@@ -2,13 +2,14 @@
 
 from pyspark.sql.streaming import DataStreamWriter
 
-from barloom.sources.warehouse import Warehouse
+from barloom.warehouse import Warehouse
 
 
-def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    """Process all that has arrived, then stop. Progress is kept in the warehouse under ``name``.
+def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> bool:
+    """Process all that has arrived, stop, and tell whether there was anything.
 
-    After a failure Spark repeats the unfinished delivery, so every sink must be idempotent.
+    Progress is kept in the warehouse under ``name``. After a failure Spark repeats the unfinished
+    delivery, so every sink must be idempotent.
     """
     checkpoint = warehouse.root / "checkpoints" / name
     query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
@@ -16,3 +17,4 @@ def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+    return any(progress["numInputRows"] for progress in query.recentProgress)

@@ -15,21 +15,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barloom import schemas
 from barloom.functions.numbers import nan_to_null
+from barloom.functions.windows import decay_of
 from barloom.operators import indicators, trading
 from barloom.settings import PERIODS, THRESHOLD
 from barloom.sources.folders import read_parquet_or_empty
-from barloom.sources.versioned import parquet_format
-from barloom.sources.warehouse import Warehouse
+from barloom.warehouse import Warehouse
 from barloom.streaming.runner import catch_up
 
-LATEST_INDICATORS = "ticker STRING, date DATE, n_bars BIGINT, " + ", ".join(
-    f"{name} DOUBLE" for name in indicators.indicator_columns()
-)
-
 # The longest window of returns needs one close more than it has rows.
 _N_CLOSES = max(PERIODS) + 1
 _FAST, _SLOW, _SIGNAL = map(
-    indicators.decay_of, (indicators.FAST_SPAN, indicators.SLOW_SPAN, indicators.SIGNAL_SPAN)
+    decay_of, (indicators.FAST_SPAN, indicators.SLOW_SPAN, indicators.SIGNAL_SPAN)
 )
 _BEFORE_ALL_DAYS = -(2**31)
 
@@ -40,7 +36,6 @@ def track_indicators(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     The state is the last 61 closes and three exponential means. The batch operators compute the
     other indicators from those closes, so both ways share their formulas.
     """
-    latest = warehouse.table("latest_indicators", parquet_format(LATEST_INDICATORS))
     tails = (
         bars.selectExpr("ticker", "unix_date(date) AS day", "close")
         .groupBy("ticker")
@@ -55,10 +50,10 @@ def track_indicators(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     )
 
     def publish(touched: DataFrame, _delivery_no: int) -> None:
-        latest.replace_tickers(_indicators_of_tails(touched))
+        warehouse.latest_indicators.patch(_indicators_of_tails(touched))
 
     catch_up(tails.writeStream.outputMode("update").foreachBatch(publish), warehouse, "indicators")
-    return latest.read()
+    return warehouse.latest_indicators.read()
 
 
 def emit_orders(warehouse: Warehouse, scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -131,7 +126,7 @@ def _indicators_of_tails(tails: DataFrame) -> DataFrame:
         "* EXCEPT (closes)", "size(closes) AS n_closes", "posexplode(closes) AS (date, close)"
     )
     computed = indicators.with_trailing_indicators(indicators.with_changes(closes))
-    newest = computed.where("bar_no = n_closes").withColumns(
+    newest = computed.where("date = n_closes - 1").withColumns(
         {"date": F.date_from_unix_date("day"), "macd_histogram": F.expr("macd - macd_signal")}
     )
     return newest.selectExpr("ticker", "date", "n_bars", *indicators.indicator_columns())

@@ -12,28 +12,35 @@ from pyspark.sql import functions as F
 from barloom import schemas
 from barloom.operators import actions, listings
 from barloom.operators.notices import action_notices
-from barloom.plans.prices import merge_into_tickers, save_own_watermarks
-from barloom.sources.versioned import parquet_format
-from barloom.sources.warehouse import Warehouse
+from barloom.plans.prices import in_batch_range, patch_history, patch_watermarks
+from barloom.session import materialize
+from barloom.sources.inputs import read_table, stream_table
 from barloom.streaming.runner import catch_up
+from barloom.warehouse import Warehouse
 
 
-def upsert_prices(warehouse: Warehouse, batches: DataFrame, run_date: datetime.date) -> DataFrame:
-    """Land and merge a stream of raw rows, and return the price table.
+def upsert_prices(
+    warehouse: Warehouse,
+    data_dir: str,
+    run_date: datetime.date,
+    files_per_delivery: int | None = None,
+) -> DataFrame:
+    """Merge the raw batches that land in an input folder, and return all bars.
 
-    A late batch must not overrule newer ones. So each ticker's batches are replayed from the raw
-    layer, from the oldest one in the delivery on. If all come in order, that is just the delivery.
+    A batch may be spread over several deliveries, but must be cleaned as a whole. So the stream
+    only tells which batches have grown, and all that has landed of those is merged.
     """
+    spark, key = warehouse.spark, list(schemas.BATCH_KEY)
+    arrivals = stream_table(spark, data_dir, "raw_prices", files_per_delivery).select(*key, "date")
 
     def merge(delivery: DataFrame, _delivery_no: int) -> None:
-        warehouse.raw.land(delivery)
-        oldest = delivery.groupBy("ticker").agg(F.min("batch_id").alias("oldest"))
-        replayed = warehouse.raw.read().join(oldest, "ticker").where("batch_id >= oldest")
-        merge_into_tickers(warehouse, replayed, oldest)
-        save_own_watermarks(warehouse, delivery, run_date)
+        grown = materialize(delivery.groupBy(key).agg(F.max("date").alias("date")))
+        landed = in_batch_range(read_table(spark, data_dir, "raw_prices"), grown)
+        patch_history(warehouse, landed.join(grown, key, "left_semi"))
+        patch_watermarks(warehouse, grown, run_date)
 
-    catch_up(batches.writeStream.foreachBatch(merge), warehouse, "prices")
-    return warehouse.prices.read()
+    catch_up(arrivals.writeStream.foreachBatch(merge), warehouse, "prices")
+    return warehouse.prices()
 
 
 def upsert_actions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -55,22 +62,19 @@ def upsert_listings(
     A late notice can change what later ones did. So the stream keeps the master as it first found
     it, and all events from ``first_day`` on, and replays those that are due after each delivery.
     """
-    opening = warehouse.table("opening_master", parquet_format(schemas.MASTER))
-    events = warehouse.table("listing_events", parquet_format(schemas.LISTING_EVENTS))
+    opening, events = warehouse.opening_master, warehouse.listing_events
     if not opening.is_written():
         opening.replace(warehouse.master.read())
-    published = []
 
     def publish() -> None:
         due = events.read().where(F.col("effective_date") <= run_date)
-        published.append(warehouse.master.replace(listings.apply_events(opening.read(), due)))
+        warehouse.master.replace(listings.apply_events(opening.read(), due))
 
     def merge(delivery: DataFrame, _delivery_no: int) -> None:
         arrived = listings.listing_events(delivery, first_day, datetime.date.max)
         events.replace(listings.distinct_events(events.read().unionByName(arrived)))
         publish()
 
-    catch_up(pages.writeStream.foreachBatch(merge), warehouse, "listings")
-    if not published:  # no page came, but announced events may have fallen due
-        publish()
+    if not catch_up(pages.writeStream.foreachBatch(merge), warehouse, "listings"):
+        publish()  # no page came, but announced events may have fallen due
     return warehouse.master.read()

@@ -3,10 +3,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from barloom.operators.skew import MAX_GROUP_ROWS
-from barloom.session import CHECKPOINT_DIR
+from barloom.session import CHECKPOINT_DIR, session_builder
 from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_tables
 
@@ -14,9 +13,9 @@ from tests.support import session_settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
         .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("checkpoints")))

@@ -12,13 +12,12 @@ def is_json_object(body: Column) -> Column:
 
     ``from_json`` keeps what it could read of a cut-off document and ignores trailing text.
     As the first item of a list, the document must end cleanly for the next item to be reached.
+    That item holds the text's hash, so the text cannot imitate it.
     """
-    items = F.from_json(
-        F.concat(F.lit("["), body, F.lit(', {"end": "reached"}]')),
-        "ARRAY<STRUCT<end: STRING>>",
-        _DIALECT,
-    )
-    return body.rlike(r"\A\s*\{") & F.get(items, 1)["end"].eqNullSafe("reached")
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit("["), body, F.lit(', {"end": "'), seal, F.lit('"}]'))
+    items = F.from_json(sealed, "ARRAY<STRUCT<end: STRING>>", _DIALECT)
+    return body.rlike(r"\A\s*\{") & F.get(items, 1)["end"].eqNullSafe(seal)
 
 
 def parse_json_object(body: Column, schema: str) -> Column:

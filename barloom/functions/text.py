@@ -54,7 +54,7 @@ def parse_date(text: Column | str, *spellings: str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """The text without ASCII and full-width spaces."""
-    return F.translate(text, " 　", "")
+    return F.translate(text, " \u3000", "")
 
 
 def parse_ratio(text: Column | str) -> Column:

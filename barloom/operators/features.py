@@ -9,7 +9,7 @@ from barloom import schemas
 from barloom.functions.numbers import nan_to_null
 from barloom.functions.windows import by_date, whole
 from barloom.operators.indicators import indicator_columns, indicator_schema, with_indicators
-from barloom.settings import PERIODS, TEST_SIZE
+from barloom.settings import PERIODS, TEST_SIZE, check_test_size
 
 TARGET = "next_day_up"
 
@@ -75,7 +75,6 @@ def count_training_rows(n_rows: Column, test_size: float | Column) -> Column:
 
 def split_by_time(features: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:
     """Add ``is_test``, which is true for the latest rows of each ticker."""
-    if not 0 < test_size < 1:
-        raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
+    check_test_size(test_size)
     n_train = count_training_rows(F.col("n_rows"), test_size)
     return features.withColumn("is_test", F.col("row_no") > n_train)

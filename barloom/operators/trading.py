@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barloom.functions.arrays import states_before
 from barloom.functions.numbers import growth_pct, present
 from barloom.functions.windows import by_date, so_far
-from barloom.settings import CASH, COMMISSION, THRESHOLD
+from barloom.settings import CASH, COMMISSION, THRESHOLD, check_terms
 
 TICKER = ("ticker",)
 
@@ -126,6 +126,7 @@ def trade(
     with_bars: bool = True,
 ) -> DataFrame:
     """From bars to funded holdings, giving each series its own account on the same terms."""
+    check_terms(cash, commission)
     packed = pack_holdings(with_positions(bars, signal, keys), keys, with_bars)
     terms = {"start_cash": F.lit(float(cash)), "commission": F.lit(float(commission))}
     return fund(packed.withColumns(terms))

@@ -21,6 +21,20 @@ CASH = 1_000_000.0
 COMMISSION = 0.001
 
 
+def check_test_size(test_size: float) -> None:
+    """Raise unless some rows are held out and some are not."""
+    if not 0 < test_size < 1:
+        raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
+
+
+def check_terms(cash: float, commission: float) -> None:
+    """Raise unless an account can trade on these terms."""
+    if not 0 < cash < math.inf:
+        raise ValueError(f"cash must be finite and positive, not {cash}")
+    if not 0 <= commission < 1:
+        raise ValueError(f"commission must be at least 0 and below 1, not {commission}")
+
+
 @dataclass(frozen=True)
 class BacktestSettings:
     """How an end-to-end backtest loads, trains and trades.
@@ -37,11 +51,7 @@ class BacktestSettings:
     held_out_only: bool = False
 
     def __post_init__(self) -> None:
-        if not 0 < self.test_size < 1:
-            raise ValueError(f"test_size must lie between 0 and 1, not {self.test_size}")
-        if not 0 < self.cash < math.inf:
-            raise ValueError(f"cash must be finite and positive, not {self.cash}")
-        if not 0 <= self.commission < 1:
-            raise ValueError(f"commission must be at least 0 and below 1, not {self.commission}")
+        check_test_size(self.test_size)
+        check_terms(self.cash, self.commission)
         if not 0 <= self.threshold <= 1:
             raise ValueError(f"threshold must be a probability, not {self.threshold}")

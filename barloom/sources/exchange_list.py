@@ -14,17 +14,20 @@ FIELDS = {
 }
 
 _N_FIELDS = 1 + max(position for position, _ in FIELDS.values())
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
+
+# RFC 4180 quoting. A line with more fields than maxColumns would fail the job.
+_DIALECT = {"escape": '"', "maxColumns": "1000000"}
 
 
 def _fields(line: Column) -> Column:
     schema = ", ".join(f"_{position} STRING" for position in range(_N_FIELDS))
-    return F.from_csv(line, schema, {"escape": '"'})
+    return F.from_csv(line, schema, _DIALECT)
 
 
 def read_exchange_csv(spark: SparkSession, path: str) -> DataFrame:
     """The six fields of CSV files, found by header name, as text. Fails if one is missing."""
-    files = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    files = spark.read.csv(path, header=True, enforceSchema=False, **_DIALECT)
     return files.select([files[header].alias(name) for name, (_, header) in FIELDS.items()])
 
 

@@ -17,7 +17,7 @@ _DIALECT = {
 }
 
 # Spark reads a quoted empty field as null too, unless null goes by some other name.
-_NULL_STAND_IN = "￿ null ￿"
+_NULL_STAND_IN = "\uffff null \uffff"
 
 
 def write_master_csv(master: DataFrame, path: str) -> None:

@@ -1,28 +1,40 @@
 """Price files whose headers differ from one source to the next.
 
-Header case and order don't matter, and ``Adj Close`` is ``adj_close``. Unknown columns are dropped.
-An absent bar column, NaN, and text that is no number are null.
+Header case and order don't matter, and ``Adj Close`` is ``adj_close``. Unknown columns are dropped,
+and an absent bar column is null, as is NaN.
 """
 
-from collections.abc import Iterable
+import io
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import present
 from barloom.functions.text import ticker_of
-from barloom.schemas import BAR_COLUMNS
+from barloom.schemas import BAR_COLUMNS, PRICES
 from barloom.sources.folders import file_name
 
-EXCHANGE_TIME_ZONE = "Asia/Tokyo"
+_REQUIRED = ("quote_id", "symbol", "date")
 
 
 def standardize_extract(extract: DataFrame) -> DataFrame:
     """Bring one vendor extract to ``quote_id``, ``ticker``, ``date`` and the six bar columns."""
-    quote_id = extract[_header(extract, "quote_id")].try_cast("bigint").alias("quote_id")
-    ticker = ticker_of(extract[_header(extract, "symbol")].cast("string")).alias("ticker")
-    return extract.select(quote_id, ticker, *_dated_bar(extract))
+    headers = {_standard_name(header): header for header in extract.columns}
+    if absent := [name for name in _REQUIRED if name not in headers]:
+        raise ValueError(f"The extract lacks {absent[0]!r}; its headers are {extract.columns}")
+
+    def column(name: str, data_type: str) -> Column:
+        return (F.col(headers[name]) if name in headers else F.lit(None)).try_cast(data_type)
+
+    return extract.select(
+        column("quote_id", "bigint").alias("quote_id"),
+        ticker_of(column("symbol", "string")).alias("ticker"),
+        column("date", "date").alias("date"),
+        *[present(column(name, "double")).alias(name) for name in BAR_COLUMNS],
+    )
 
 
 def standardize_extracts(extracts: Iterable[DataFrame]) -> DataFrame:
@@ -31,27 +43,22 @@ def standardize_extracts(extracts: Iterable[DataFrame]) -> DataFrame:
 
 
 def read_ticker_files(spark: SparkSession, path: str) -> DataFrame:
-    """The bars in a folder of ``<ticker>.parquet`` files, as pandas writes frames indexed by date."""
-    files = spark.read.parquet(path, mergeSchema=True, pathGlobFilter="*.parquet")
-    return files.select(ticker_of(file_name()).alias("ticker"), *_dated_bar(files))
-
+    """The bars in a folder of ``<ticker>.parquet`` files, each a pandas frame indexed by date.
 
-def _headers(table: DataFrame) -> dict[str, str]:
-    return {header.strip().lower().replace(" ", "_"): header for header in table.columns}
+    Spark's own reader rejects their nanosecond dates, and columns whose type varies by file.
+    """
+    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.parquet")
+    named = files.select(ticker_of(file_name()).alias("ticker"), "content")
+    return named.mapInPandas(_decode_frames, PRICES)
 
 
-def _header(table: DataFrame, name: str) -> str:
-    if name not in (headers := _headers(table)):
-        raise ValueError(f"The table lacks {name!r}; its headers are {table.columns}")
-    return headers[name]
+def _standard_name(header: str) -> str:
+    return header.strip().lower().replace(" ", "_")
 
 
-def _dated_bar(table: DataFrame) -> list[Column]:
-    headers, date_header = _headers(table), _header(table, "date")
-    date = table[date_header]
-    if dict(table.dtypes)[date_header] == "timestamp":
-        # Midnight at the exchange is still the day before in most of the world.
-        date = F.convert_timezone(None, F.lit(EXCHANGE_TIME_ZONE), date)
-    values = [table[headers[name]] if name in headers else F.lit(None) for name in BAR_COLUMNS]
-    bar = [present(value.try_cast("double")).alias(name) for name, value in zip(BAR_COLUMNS, values)]
-    return [date.try_cast("date").alias("date"), *bar]
+def _decode_frames(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in chunks:
+        for ticker, content in files.itertuples(index=False):
+            stored = pd.read_parquet(io.BytesIO(content)).rename(columns=_standard_name)
+            bars = stored.reindex(columns=BAR_COLUMNS).astype(float)
+            yield bars.assign(ticker=ticker, date=pd.DatetimeIndex(stored.index).date)

@@ -13,7 +13,7 @@ from tests.support import NAN, bar, batch, day, random_walk
 
 PRIME, STANDARD, GROWTH = "プライム", "スタンダード", "グロース"
 EXCHANGE_HEADER = (
-    "﻿日付,コード,銘柄名,市場・商品区分,33業種コード,33業種区分,"
+    "\ufeff日付,コード,銘柄名,市場・商品区分,33業種コード,33業種区分,"
     "17業種コード,17業種区分,規模コード,規模区分"
 )
 TODAY = "2025/03/28"
@@ -132,12 +132,12 @@ def _notice_pages() -> list[tuple]:
     full = [("2024/1/5", f"9{number:03d}", "1", "2") for number in range(20)]
     messy_listing = (
         f'<TABLE class="x">{HEADER_ROW}<tr><td>a</td><td>b</td><td>c</td></tr>'
-        "<TR><TD>\n2025/3/28　（未定）</TD><td>（株）　A&amp;B&nbsp; <b>&quot;C&quot;</b>\n"
+        "<TR><TD>\n2025/3/28\u3000（未定）</TD><td>（株）\u3000A&amp;B&nbsp; <b>&quot;C&quot;</b>\n"
         "<a href='/v'>代表者インタビュー</a></td><td> 8005 </td></TR><tr><th>x</th></tr>"
         "<tr><td>note</td></tr><tr><td>2025/03/28</td><td>shifted</td><td>8006</td></tr>"
         f"<tr><td>{TODAY}</td><td></td><td>8007</td></tr></TABLE>"
     )
-    messy_split = [" 2025-3-28 ", "130A", "A <b> &amp;lt; </b>&nbsp;B　C", "", "１ ０", "：", "1"]
+    messy_split = [" 2025-3-28 ", "130A", "A <b> &amp;lt; </b>&nbsp;B\u3000C", "", "１ ０", "：", "1"]
     return [
         listing_page(1, (TODAY, "8001", "first"), (TODAY, "0123", "known"), (TODAY, "8002", "gone")),
         listing_page(2, (TODAY, "8001", "second"), ("2025/3/29", "8003", "x"), ("2025/2/30", "8", "")),
@@ -162,7 +162,7 @@ def _notice_pages() -> list[tuple]:
 
 
 def _action_rows() -> list[tuple]:
-    ratios = ["1:2", "１　：　４", "2.5 : 1", "1:0", "0:1", "1:", "-1:2", "1:2:3", "1:.5", "1:2\n", None]
+    ratios = ["1:2", "１\u3000：\u3000４", "2.5 : 1", "1:0", "0:1", "1:", "-1:2", "1:2:3", "1:.5", "1:2\n", None]
     dates = ["2025/02/30", " 2025/1/6", "2025/1-6", "２０２５/1/6", "2025/1/6\n", "20250106", "", None]
     notices = [
         *[("0123", "2024/12/2", "split", ratio) for ratio in ratios],
@@ -252,7 +252,7 @@ def odd_tables() -> dict[str, list]:
         ),
         "listings": [
             *[(listed, "0123", 'A, "B" \\', PRIME, "海運", "運輸")] * 2,
-            (listed, "130A", " two\r\nlines　", GROWTH, "海運", "運輸"),
+            (listed, "130A", " two\r\nlines\u3000", GROWTH, "海運", "運輸"),
             (None, "130A", "", PRIME, None, "情報"),
             (listed, "2061", None, STANDARD, "", ""),
             (listed, "2062", "#", None, None, None),

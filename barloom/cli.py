@@ -89,7 +89,9 @@ def build_master(call: Call) -> Summary:
 def daily_update(call: Call) -> Summary:
     """Update listings, load new prices, and adjust for the day's splits."""
     args, feeds = call.args, (call.table("notice_pages"), call.table("vendor_prices"))
-    report = daily.run_daily_update(call.warehouse, *feeds, args.run_date, args.since, args.full_load)
+    report = daily.run_daily_update(
+        call.warehouse, *feeds, args.run_date, args.since, args.full_load
+    )
     return asdict(report)
 
 

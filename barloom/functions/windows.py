@@ -37,13 +37,13 @@ def decay_of(span: int) -> float:
     return 1 - 2 / (span + 1)
 
 
-def exponential_mean(name: str, span: int) -> Column:
+def exponential_mean(value: Column, span: int) -> Column:
     """A window function: Σwx / Σw over the present values so far, with w = decay ** rows back.
 
     This is the JVM function behind ``ewm().mean()`` of the pandas API on Spark, which
     ``pyspark.sql.functions`` doesn't export. It runs in the same pass as any other window function.
     """
-    return InternalFunction.ewm(F.col(name), 1 - decay_of(span), ignorena=False)
+    return InternalFunction.ewm(value, 1 - decay_of(span), ignorena=False)
 
 
 def first_per_key(

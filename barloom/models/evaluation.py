@@ -48,7 +48,7 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
         "brier": f"avg(pow(prediction - {TARGET}, 2)) FILTER (WHERE is_test)",
         "auc": f"try_divide({up_ranks} - {n_up} * ({n_up} + 1) / 2, {n_up} * {n_down})",
     }
-    return _per_ticker(scored.repartition("ticker").withColumn("mean_rank", mean_rank), figures)
+    return _per_ticker(scored.withColumn("mean_rank", mean_rank), figures)
 
 
 def held_out_backtest(scored: DataFrame) -> DataFrame:
@@ -63,4 +63,5 @@ def held_out_backtest(scored: DataFrame) -> DataFrame:
 
 
 def _per_ticker(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
-    return rows.groupBy("ticker").agg(*[F.expr(f"{sql} AS {name}") for name, sql in figures.items()])
+    aggregates = [F.expr(sql).alias(name) for name, sql in figures.items()]
+    return rows.groupBy("ticker").agg(*aggregates)

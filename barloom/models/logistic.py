@@ -2,7 +2,7 @@
 
 The indicators are strongly correlated, which costs MLlib's solver some fifty passes over the rows.
 With so few inputs Newton's method is cheap, and needs about six. Each pass is one Spark job that
-adds up the gradient and the Hessian over stored blocks of rows.
+adds up the gradient and the Hessian.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +19,7 @@ from barloom.sources.folders import no_rows
 RIDGE_PENALTY = 0.005
 
 _WEIGHTS = "term STRING, input_mean DOUBLE, input_sd DOUBLE, weight DOUBLE"
+_DOUBLE = np.dtype("<f8")
 
 # Convergence is quadratic, so after a step this small the weights are good to about its square.
 _LAST_STEP = 1e-3
@@ -34,10 +35,10 @@ def fit_weights(training: DataFrame) -> DataFrame:
     There are no rows unless both targets occur.
     """
     spark, names = training.sparkSession, input_columns(training)
-    blocks = materialize(training.selectExpr(*names, TARGET).mapInArrow(_pack, "block BINARY"))
+    packed = materialize(training.selectExpr(*names, TARGET).mapInArrow(_pack, "row BINARY"))
     n_inputs = len(names)
 
-    totals = _add_up(blocks, n_inputs, lambda x, y: np.r_[len(y), y.sum(), x.sum(axis=0)])
+    totals = _add_up(packed, n_inputs, lambda x, y: np.r_[len(y), y.sum(), x.sum(axis=0)])
     if not len(totals) or totals[1] in (0, totals[0]):
         return no_rows(spark, _WEIGHTS)
     n_rows, means = totals[0], totals[2:] / totals[0]
@@ -45,13 +46,13 @@ def fit_weights(training: DataFrame) -> DataFrame:
     def deviations(x: np.ndarray, _y: np.ndarray) -> np.ndarray:
         return np.r_[(x - means).sum(axis=0), np.square(x - means).sum(axis=0)]
 
-    drift, squares = _add_up(blocks, n_inputs, deviations).reshape(2, -1)
+    drift, squares = _add_up(packed, n_inputs, deviations).reshape(2, -1)
     spreads = np.sqrt(np.maximum(squares - drift**2 / n_rows, 0) / (n_rows - 1))
     scales = np.divide(1, spreads, out=np.zeros(n_inputs), where=spreads > 0)
     penalty = np.r_[np.full(n_inputs, RIDGE_PENALTY), 0]
 
     def slope_at(weights: np.ndarray) -> _Slope:
-        sums = _add_up(blocks, n_inputs, lambda x, y: _log_loss((x - means) * scales, y, weights))
+        sums = _add_up(packed, n_inputs, lambda x, y: _log_loss((x - means) * scales, y, weights))
         (loss,), gradient, hessian = np.split(sums / n_rows, [1, 1 + len(weights)])
         return (
             loss + penalty @ weights**2,
@@ -69,25 +70,31 @@ def fit_weights(training: DataFrame) -> DataFrame:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as the bytes of one matrix, which later passes read without converting rows."""
+    """Each row as the bytes of its doubles, which pass through the JVM far faster than columns."""
     for batch in batches:
-        matrix = np.array([column.to_numpy() for column in batch.columns], "<f8")
-        yield pa.record_batch({"block": [matrix.tobytes()]})
+        matrix = np.column_stack([column.to_numpy() for column in batch.columns]).astype(_DOUBLE)
+        row_type = pa.binary(matrix.strides[0])
+        rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
+        yield pa.record_batch({"row": rows.cast(pa.binary())})
+
+
+def _unpack(batch: pa.RecordBatch, n_columns: int) -> np.ndarray:
+    rows = batch["row"].cast(pa.binary(n_columns * _DOUBLE.itemsize))
+    return np.frombuffer(rows.buffers()[1], _DOUBLE, len(rows) * n_columns).reshape(-1, n_columns)
 
 
 def _add_up(
-    blocks: DataFrame, n_inputs: int, summarise: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    packed: DataFrame, n_inputs: int, summarise: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """The sum over all blocks of a short vector, computed from a block's inputs and targets."""
+    """Summarise each batch's inputs and targets in a short vector, and add those up."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = (block.as_buffer() for batch in batches for block in batch["block"])
-        matrices = (np.frombuffer(block, "<f8").reshape(n_inputs + 1, -1) for block in stored)
-        total = sum(summarise(matrix[:-1].T, matrix[-1]) for matrix in matrices)
+        matrices = (_unpack(batch, n_inputs + 1) for batch in batches)
+        total = sum(summarise(matrix[:, :-1], matrix[:, -1]) for matrix in matrices)
         if np.ndim(total):
             yield pa.record_batch({"cell": np.arange(len(total)), "value": total})
 
-    cells = blocks.mapInArrow(per_task, "cell BIGINT, value DOUBLE").groupBy("cell").sum("value")
+    cells = packed.mapInArrow(per_task, "cell BIGINT, value DOUBLE").groupBy("cell").sum("value")
     return np.array([value for _, value in sorted(cells.collect())])
 
 

@@ -97,7 +97,8 @@ def score_with(forests: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) ->
 
 def predict_latest(complete: DataFrame) -> DataFrame:
     """Train on all of a ticker's labelled rows and score its last one, which has no label yet."""
-    dataset = with_labels(complete).selectExpr("*", "n_rows AS n_train", "row_no > n_rows AS is_test")
+    labelled = with_labels(complete)
+    dataset = labelled.selectExpr("*", "n_rows AS n_train", "row_no > n_rows AS is_test")
     scored = fit_and_score(dataset, keep=["close", "n_train"], held_out_only=True)
     return scored.withColumn("signal", F.col("prediction") > THRESHOLD)
 

@@ -12,21 +12,29 @@ from pyspark.sql import functions as F
 from barloom.operators.features import TARGET, input_columns
 from barloom.settings import N_TREES, SEED
 
-MAX_DEPTH = 6
+# MLlib's default. Each further level is another, slower pass over all rows.
+MAX_DEPTH = 5
+
+_ROWS_PER_TASK = 500_000
 
 
 def fit_forest(training: DataFrame, max_depth: int = MAX_DEPTH) -> PipelineModel:
     """Train on all tickers' rows. The ticker is no input, so the model can score any of them.
 
-    MLlib passes over its input several times, so give it stored rows.
+    The rows are read twice, so give it stored ones.
     """
+    # MLlib draws its samples by position. In a fixed order, the seed gives the same forest again.
+    n_cores = training.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * (1 + training.count() // (n_cores * _ROWS_PER_TASK))
+    rows = training.repartition(n_tasks, "ticker").sortWithinPartitions("ticker", "date")
+
     assembler = VectorAssembler(inputCols=input_columns(training), outputCol="features")
     forest = RandomForestClassifier(
         labelCol=TARGET, predictionCol="", numTrees=N_TREES, maxDepth=max_depth, seed=SEED
     )
     # Declaring both classes saves a pass, and keeps two probabilities if only one class occurs.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return Pipeline(stages=[assembler, forest]).fit(training.withMetadata(TARGET, two_classes))
+    return Pipeline(stages=[assembler, forest]).fit(rows.withMetadata(TARGET, two_classes))
 
 
 def score_with(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -139,7 +139,7 @@ def _choose_cuts(
 def _best_cuts(
     ranks: np.ndarray, samples: _Samples, tallies: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
-    """Each node's best Gini cut: its input, the ranks on both sides, and the tallies on its left."""
+    """Each node's best Gini cut: its input, the ranks beside it, and the tallies on its left."""
     sizes, n_draws, n_rises = tallies
     n_rows, n_nodes = ranks.shape[1], len(sizes)
 

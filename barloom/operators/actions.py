@@ -4,6 +4,8 @@ A ratio is the price multiplier for earlier bars. An entry remembers the notice
 ``(page_id, row_pos)``, so notices can be merged in any order and any number of times.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +64,11 @@ def log_from_recorded(action_rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert(log: DataFrame, notices: DataFrame) -> DataFrame:
-    """The log with the notices merged in. The latest notice with a usable ratio wins."""
-    entries = log.select(*LOG_COLUMNS).union(notices.select(*LOG_COLUMNS))
-    has_ratio = F.expr("nvl(ratio, 0) > 0")
-    return first_per_key(entries, ACTION_KEY, has_ratio.desc(), F.desc("page_id"), F.desc("row_pos"))
+def upsert(*sources: DataFrame) -> DataFrame:
+    """Logs and notices merged into one log. The latest notice with a usable ratio wins."""
+    entries = reduce(DataFrame.union, [source.selectExpr(*LOG_COLUMNS) for source in sources])
+    precedence = F.expr("nvl(ratio, 0) > 0").desc(), F.desc("page_id"), F.desc("row_pos")
+    return first_per_key(entries, ACTION_KEY, *precedence)
 
 
 def log_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Technical indicators of the close, all as window functions that share one shuffle and sort.
 
 Periods count bars, not calendar days. A value is null until its window is full, and no value
-depends on a later bar. The single steps expect the output of :func:`with_changes`.
+depends on a later bar.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import nan_to_null
+from barloom.functions.numbers import nan_to_null, present
 from barloom.functions.windows import by_date, exponential_mean
 from barloom.operators.rolling import with_rolling_totals
 from barloom.settings import PERIODS, TRADING_DAYS_PER_YEAR
@@ -77,11 +77,11 @@ def with_macd(bars: DataFrame) -> DataFrame:
     """Add ``ewm_12``, ``ewm_26``, and the MACD line, signal and histogram."""
     series = by_date("ticker")
     spans = (FAST_SPAN, SLOW_SPAN)
-    means = {f"ewm_{span}": exponential_mean("close", span).over(series) for span in spans}
+    means = {f"ewm_{span}": exponential_mean(present("close"), span).over(series) for span in spans}
     return (
         bars.withColumns(means)
         .withColumn("macd", F.expr(" - ".join(means)))
-        .withColumn("macd_signal", exponential_mean("macd", SIGNAL_SPAN).over(series))
+        .withColumn("macd_signal", exponential_mean(F.col("macd"), SIGNAL_SPAN).over(series))
         .withColumn("macd_histogram", F.expr("macd - macd_signal"))
     )
 
@@ -89,7 +89,7 @@ def with_macd(bars: DataFrame) -> DataFrame:
 def with_trailing_indicators(bars: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """Add the return, moving average and deviation, volatility and RSI of each period.
 
-    Spark computes only the columns that are selected afterwards.
+    ``bars`` come from :func:`with_changes`. Spark computes only the columns that are used.
     """
     totals = with_rolling_totals(
         bars, periods, summed=["close", "daily_return", "rise", "move"], spread="daily_return"

@@ -101,7 +101,7 @@ def load_prices(
 def reload_prices(
     warehouse: Warehouse, tickers: DataFrame, vendor: DataFrame, run_date: datetime.date
 ) -> DataFrame:
-    """Load a market's worth of tickers in full, into a new copy of the history. Returns all bars."""
+    """Load a whole market in full, into a new copy of the history. Returns all bars."""
     batches = fetch_batches(warehouse, tickers, vendor, run_date, full_load=True)
     prices = rewrite_history(warehouse, batches)
     rewrite_watermarks(warehouse, batches, run_date)

@@ -17,12 +17,11 @@ from barloom.operators.merging import merge_batches
 from barloom.operators.notices import action_notices
 from barloom.plans.prices import rewrite_history
 from barloom.settings import PERIODS
+from barloom.sources.versioned import VersionedTable
 from barloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_NAMED_IN_WARNING = 20
-
 
 def rebuild_features(
     warehouse: Warehouse,
@@ -41,7 +40,7 @@ def merge_and_rebuild(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge landed batches into the price table, then replace the whole feature table."""
     prices = rewrite_history(warehouse, batches)
     features = warehouse.features.replace(derive_features(prices))
-    _warn_of_lost_tickers(prices, features, "have too few complete bars for features")
+    _report_left_out(prices, features, warehouse.without_features)
     return features
 
 
@@ -58,7 +57,7 @@ def rebuild_adjusted_features(
 def train_forests(warehouse: Warehouse, dataset: DataFrame) -> DataFrame:
     """Train and store a forest per ticker, and describe each by scoring with its stored copy."""
     forests = warehouse.forests.replace(per_ticker.fit_forests(dataset))
-    _warn_of_lost_tickers(warehouse.prices(), forests, "have too few rows for a model")
+    _report_left_out(warehouse.prices(), forests, warehouse.without_forest)
     scored = per_ticker.score_with(forests, dataset, keep=[TARGET, "is_test"])
     return training_summary(scored, forests)
 
@@ -70,9 +69,7 @@ def train_pooled_forest(training: DataFrame, path: str) -> PipelineModel:
     return model
 
 
-def _warn_of_lost_tickers(before: DataFrame, after: DataFrame, problem: str) -> None:
-    lost = distinct_tickers(before).join(distinct_tickers(after), "ticker", "left_anti")
-    names = [row.ticker for row in lost.orderBy("ticker").take(_NAMED_IN_WARNING)]
-    if names:
-        total = len(names) if len(names) < _NAMED_IN_WARNING else lost.count()
-        log.warning("%d tickers %s, among them %s", total, problem, ", ".join(names))
+def _report_left_out(before: DataFrame, after: DataFrame, report: VersionedTable) -> None:
+    left_out = distinct_tickers(before).join(distinct_tickers(after), "ticker", "left_anti")
+    if n_tickers := report.replace(left_out).count():
+        log.warning("%d tickers have too few complete bars; see %s", n_tickers, report.folder.path)

@@ -20,8 +20,9 @@ def backtest_ticker(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     """The on-demand backtest of the ticker that users ask for most."""
     ticker = most_requested(read_table(spark, data_dir, "backtest_requests"))
     symbols = [] if ticker is None else [ticker]
+    warehouse = trial_warehouse(spark, data_dir)
     vendor = read_table(spark, data_dir, "vendor_prices")
-    return backtests.run_symbol_backtest(trial_warehouse(spark, data_dir), vendor, run_date, symbols)
+    return backtests.run_symbol_backtest(warehouse, vendor, run_date, symbols)
 
 
 def backtest_tickers(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -36,7 +36,7 @@ def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential means of the close, and the MACD line, signal and histogram."""
-    lines = indicators.with_macd(_changes(spark, data_dir))
+    lines = indicators.with_macd(read_table(spark, data_dir, "price_history"))
     return lines.select("ticker", "date", "ewm_12", "ewm_26", *indicators.MACD_COLUMNS)
 
 
@@ -78,10 +78,6 @@ def chronological_split(
     return dataset.selectExpr("ticker", "date", *features.input_columns(rows), TARGET, "is_test")
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.with_changes(read_table(spark, data_dir, "price_history"))
-
-
 def _trailing(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    computed = indicators.with_trailing_indicators(_changes(spark, data_dir))
-    return computed.select("ticker", "date", *names)
+    changes = indicators.with_changes(read_table(spark, data_dir, "price_history"))
+    return indicators.with_trailing_indicators(changes).select("ticker", "date", *names)

@@ -44,7 +44,8 @@ def with_indicators(bars: str, tolerance: float = 0.0) -> str:
         SELECT *, lag(close) OVER w AS earlier,
                if(abs(close - earlier) <= {tolerance} * abs(earlier), close, earlier) AS base,
                close / nullif(base, 0) - 1 AS daily_return, coalesce(close - base, 0) AS difference,
-               {_exponential_mean("close", 12)} AS ewm_12, {_exponential_mean("close", 26)} AS ewm_26
+               {_exponential_mean("close", 12)} AS ewm_12,
+               {_exponential_mean("close", 26)} AS ewm_26
         FROM ({bars}) {_BY_DATE}),
     windowed AS (
         SELECT *, {_TRAILING}, {_exponential_mean("macd", 9)} AS macd_signal
@@ -54,14 +55,16 @@ def with_indicators(bars: str, tolerance: float = 0.0) -> str:
 
 def _complete(bars: str, tolerance: float = 0.0) -> str:
     return f"""
-    FROM (SELECT ticker, date, {BAR}, daily_return, {INPUTS} FROM ({with_indicators(bars, tolerance)}))
+    FROM (SELECT ticker, date, {BAR}, daily_return, {INPUTS}
+          FROM ({with_indicators(bars, tolerance)}))
     WHERE COLUMNS(*) IS NOT NULL"""
 
 
 def features_of(bars: str, tolerance: float = 0.0) -> str:
     """The complete rows of some bars, labelled."""
     return f"""
-    SELECT *, lead(daily_return) OVER w AS next_day_return, (next_day_return > 0)::INT AS next_day_up
+    SELECT *, lead(daily_return) OVER w AS next_day_return,
+           (next_day_return > 0)::INT AS next_day_up
     FROM ({_complete(bars, tolerance)}) {_BY_DATE} QUALIFY next_day_return IS NOT NULL"""
 
 

@@ -63,13 +63,15 @@ FROM vendor_prices GROUP BY symbol"""
 def _texts(kind: str) -> str:
     text = decoded("regexp_replace(x, '<[^>]*>', '', 'g')")
     return f"""
-    SELECT page_id, row_pos, [trim(regexp_replace({text}, '{SPACE}+', ' ', 'g')) FOR x IN cells] AS c
+    SELECT page_id, row_pos,
+           [trim(regexp_replace({text}, '{SPACE}+', ' ', 'g')) FOR x IN cells] AS c
     FROM ({table_rows(repr(kind), "1:1")})"""
 
 
 NEW_LISTINGS = f"""
 WITH texts AS ({_texts("new_listing")})
-SELECT a.page_id, a.row_pos, {date_of("split_part(a.c[1], ' ', 1)", *_SLASH_DATE)} AS effective_date,
+SELECT a.page_id, a.row_pos,
+       {date_of("split_part(a.c[1], ' ', 1)", *_SLASH_DATE)} AS effective_date,
        trim(replace(replace(a.c[2], '（株）', ''), '代表者インタビュー', '')) AS name,
        a.c[3] AS ticker, b.c[1] AS market
 FROM texts a LEFT JOIN texts b ON b.page_id = a.page_id AND b.row_pos = a.row_pos + 1
@@ -105,7 +107,8 @@ def _replayed(events: str, first_day: str) -> str:
              WHERE kind = 'new_listing' AND effective_date = (SELECT min(day) FROM masters)
              QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY page_id, row_pos) = 1)) m
         WHERE day <= {TODAY} AND NOT EXISTS (
-            FROM events e WHERE kind = 'delisting' AND e.effective_date = day AND e.ticker = m.ticker))
+            FROM events e
+            WHERE kind = 'delisting' AND e.effective_date = day AND e.ticker = m.ticker))
     SELECT {_MASTER} FROM masters WHERE day = {TODAY} + 1 AND ticker IS NOT NULL"""
 
 

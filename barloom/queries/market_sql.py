@@ -28,7 +28,8 @@ def _returns_by(group: str) -> str:
 
 
 MOMENTUM_RANKS = f"""
-SELECT date, ticker, r AS return_60d, rank() OVER (PARTITION BY date ORDER BY r DESC) AS factor_rank,
+SELECT date, ticker, r AS return_60d,
+       rank() OVER (PARTITION BY date ORDER BY r DESC) AS factor_rank,
        count(*) OVER (PARTITION BY date) AS n_ranked,
        (floor(5 * (factor_rank - 1) / n_ranked) + 1)::INT AS quintile
 FROM ({_returns(60)})"""

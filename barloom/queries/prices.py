@@ -16,8 +16,8 @@ from barloom.queries.context import RUN_DATE, trial_warehouse
 from barloom.schemas import BAR_COLUMNS, RAW_KEY
 from barloom.sources.inputs import read_table
 from barloom.sources.vendor_files import standardize_extract
-from barloom.warehouse import Warehouse
 from barloom.sources.watermark_json import parse_watermark_files
+from barloom.warehouse import Warehouse
 
 
 def read_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def advance_watermarks(spark: SparkSession, data_dir: str, run_date: date = RUN_
     """The saved watermarks after the raw batches, beside the previous ones."""
     warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.watermarks.read().selectExpr("ticker", "latest_date AS previous_date")
-    saved = prices.rewrite_watermarks(warehouse, read_table(spark, data_dir, "raw_prices"), run_date)
-    compared = saved.join(before, "ticker", "left")
+    raw = read_table(spark, data_dir, "raw_prices")
+    compared = prices.rewrite_watermarks(warehouse, raw, run_date).join(before, "ticker", "left")
     return compared.select("ticker", "previous_date", "latest_date", "last_updated")
 
 
@@ -58,10 +58,12 @@ def fetch_price_batches(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, full_load: bool = False
 ) -> DataFrame:
     """The listed tickers' missing bars, as landed in the raw layer before the marks were moved."""
-    warehouse, vendor = trial_warehouse(spark, data_dir), read_table(spark, data_dir, "vendor_prices")
+    warehouse = trial_warehouse(spark, data_dir)
+    vendor = read_table(spark, data_dir, "vendor_prices")
     batches = prices.fetch_batches(warehouse, _listed(spark, data_dir), vendor, run_date, full_load)
     prices.rewrite_watermarks(warehouse, batches, run_date)
-    return loading.number_arrivals(batches.select("ticker", "seq", "load_mode", "date", *BAR_COLUMNS))
+    landed = batches.select("ticker", "seq", "load_mode", "date", *BAR_COLUMNS)
+    return loading.number_arrivals(landed)
 
 
 def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +109,9 @@ def price_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_price_reload(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The stored history after reloading every listed ticker from the vendor."""
-    warehouse, vendor = trial_warehouse(spark, data_dir), read_table(spark, data_dir, "vendor_prices")
-    return prices.load_prices(warehouse, _listed(spark, data_dir), vendor, run_date, full_load=True)
+    warehouse = trial_warehouse(spark, data_dir)
+    vendor = read_table(spark, data_dir, "vendor_prices")
+    return prices.reload_prices(warehouse, _listed(spark, data_dir), vendor, run_date)
 
 
 def read_requested_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from barloom.queries.splits_sql import RECORDED_LOG
 
 
 def _missing_cells(rows: str, name: str) -> str:
-    return f"SELECT ticker, sum(6 - list_count([{BAR}]))::BIGINT AS {name} FROM ({rows}) GROUP BY ALL"
+    return f"""
+    SELECT ticker, sum(6 - list_count([{BAR}]))::BIGINT AS {name} FROM ({rows}) GROUP BY ALL"""
 
 
 QUALITY_COUNTS = f"""

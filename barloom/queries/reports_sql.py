@@ -34,12 +34,13 @@ FROM ({REQUEST_ENTRIES}) r LEFT JOIN ({_FILES}) f ON f.ticker = r.ticker"""
 
 LONG_METRICS = f"""
 SELECT ticker, metric, {_number("metric")} AS value, metric != '# Trades' AS charted
-FROM (SELECT *, unnest({list(METRIC_KEYS.values())}) AS metric FROM ({_FILES})) WHERE doc IS NOT NULL"""
+FROM (SELECT *, unnest({list(METRIC_KEYS.values())}) AS metric FROM ({_FILES}))
+WHERE doc IS NOT NULL"""
 
 HEADLINE_METRICS = f"""
-SELECT ticker, coalesce(return_pct, 0) AS return_pct, coalesce(max_drawdown_pct, 0) AS max_drawdown_pct,
-       coalesce(n_trades, 0) AS n_trades, coalesce(win_rate_pct, 0) AS win_rate_pct,
-       coalesce(sharpe, 0) AS sharpe
+SELECT ticker, coalesce(return_pct, 0) AS return_pct,
+       coalesce(max_drawdown_pct, 0) AS max_drawdown_pct, coalesce(n_trades, 0) AS n_trades,
+       coalesce(win_rate_pct, 0) AS win_rate_pct, coalesce(sharpe, 0) AS sharpe
 FROM ({_REPORTS})"""
 
 MARKET_SUMMARY = f"""

@@ -51,7 +51,8 @@ def adjust_splits_by_name(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The vendor's table adjusted by column names alone, which scales ``adj_close`` too."""
-    vendor, log = read_table(spark, data_dir, "vendor_prices"), filter_valid_actions(spark, data_dir)
+    vendor = read_table(spark, data_dir, "vendor_prices")
+    log = filter_valid_actions(spark, data_dir)
     return adjustment.adjust_by_name(vendor, ticker_of("symbol"), log, run_date)
 
 

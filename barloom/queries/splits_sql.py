@@ -17,7 +17,8 @@ _KINDS = "'split', 'reverse_split'"
 def _ratio(text: str) -> str:
     plain = f"translate({text}, '０１２３４５６７８９： 　', '0123456789:')"
     old, new = (f"try_cast(split_part({plain}, ':', {side}) AS DOUBLE)" for side in (1, 2))
-    return rf"if(regexp_full_match({plain}, '\d+(\.\d+)?:\d+(\.\d+)?'), {old} / nullif({new}, 0), NULL)"
+    is_ratio = rf"regexp_full_match({plain}, '\d+(\.\d+)?:\d+(\.\d+)?')"
+    return f"if({is_ratio}, {old} / nullif({new}, 0), NULL)"
 
 
 ACTION_NOTICES = f"""
@@ -52,7 +53,8 @@ SELECT *, CASE
     WHEN effective_date IS NULL THEN 'bad_date'
     WHEN ratio IS NULL OR ratio = 0 THEN 'bad_ratio'
     WHEN EXISTS (FROM parsed l WHERE l.ticker = p.ticker AND l.effective_date = p.effective_date
-                 AND l.kind = p.kind AND l.ratio > 0 AND l.action_id > p.action_id) THEN 'superseded'
+                 AND l.kind = p.kind AND l.ratio > 0 AND l.action_id > p.action_id)
+        THEN 'superseded'
     ELSE 'valid' END AS status
 FROM parsed p"""
 
@@ -95,7 +97,8 @@ ADJUSTED_HISTORY = adjusted(HISTORY, RECORDED_LOG)
 HISTORY_ADJUSTED_FOR_THE_DAY = adjusted(HISTORY, ACTIONS_OF_THE_DAY)
 
 _QUOTES = f"""
-SELECT quote_id, symbol, split_part(symbol, '.', 1) AS ticker, date, {PRESENT_BAR} FROM vendor_prices"""
+SELECT quote_id, symbol, split_part(symbol, '.', 1) AS ticker, date, {PRESENT_BAR}
+FROM vendor_prices"""
 
 ADJUSTED_QUOTES = f"""
 SELECT quote_id, symbol, date, open, high, low, close, adj_close * factor AS adj_close, volume

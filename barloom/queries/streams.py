@@ -22,7 +22,8 @@ def stream_split_adjustments(
 ) -> DataFrame:
     """Each ticker's adjustment factors, from an action log kept current as pages arrive."""
     pages = stream_table(spark, data_dir, "notice_pages")
-    return factor_intervals(upserts.upsert_actions(trial_warehouse(spark, data_dir), pages), run_date)
+    log = upserts.upsert_actions(trial_warehouse(spark, data_dir), pages)
+    return factor_intervals(log, run_date)
 
 
 def stream_listing_updates(

@@ -15,9 +15,8 @@ _MIN_HISTOGRAM = 1e-6
 def signal_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tradable bar's signal, and the order and position that the previous signal caused."""
     positions = trading.with_positions(_scored(spark, data_dir), trading.score_above())
-    return positions.selectExpr(
-        "ticker", "date", "signal", "position", "side", "if(position = 1, n_buys, NULL) AS holding_no"
-    )
+    holding_no = "if(position = 1, n_buys, NULL) AS holding_no"
+    return positions.selectExpr("ticker", "date", "signal", "position", "side", holding_no)
 
 
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +34,14 @@ def backtest_scored_bars(
     spark: SparkSession, data_dir: str, cash: float = CASH, commission: float = COMMISSION
 ) -> DataFrame:
     """The eight performance metrics of each ticker, as saved in its JSON report."""
-    metrics = performance.backtest(_scored(spark, data_dir), trading.score_above(), cash, commission)
+    scored = _scored(spark, data_dir)
+    metrics = performance.backtest(scored, trading.score_above(), cash, commission)
     return trial_warehouse(spark, data_dir).reports.patch(metrics)
 
 
 def macd_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight metrics of a rule without a model: hold while MACD is above its signal line."""
-    bars = indicators.with_macd(indicators.with_changes(read_table(spark, data_dir, "price_history")))
+    bars = indicators.with_macd(read_table(spark, data_dir, "price_history"))
     return performance.backtest(bars, F.col("macd_histogram") > _MIN_HISTOGRAM)
 
 

@@ -31,7 +31,8 @@ def _accounts(terms: str = _grid(), bars: str = "FROM scored_bars") -> str:
     positions AS (
         SELECT *, coalesce(lag(prediction > threshold) OVER w, false) AS held,
                held != coalesce(lag(prediction > threshold, 2) OVER w, false) AS is_fill
-        FROM bars JOIN ({terms}) USING (ticker) WINDOW w AS (PARTITION BY {_ACCOUNT} ORDER BY date)),
+        FROM bars JOIN ({terms}) USING (ticker)
+        WINDOW w AS (PARTITION BY {_ACCOUNT} ORDER BY date)),
     numbered AS MATERIALIZED (
         SELECT *, count(*) FILTER (is_fill) OVER (PARTITION BY {_ACCOUNT} ORDER BY date) AS fill_no
         FROM positions),
@@ -60,7 +61,8 @@ def _accounts(terms: str = _grid(), bars: str = "FROM scored_bars") -> str:
                min(drawdown_pct) AS max_drawdown_pct, count(pnl) AS n_trades,
                100 * count(*) FILTER (pnl > 1e-6) / nullif(count(pnl), 0) AS win_rate_pct,
                sqrt(252) * avg(r) / nullif(stddev_samp(r), 0) AS sharpe,
-               sqrt(252) * avg(r) / nullif(sqrt(sum(r * r) FILTER (r < 0) / count(r)), 0) AS sortino,
+               sqrt(252) * avg(r)
+                   / nullif(sqrt(sum(r * r) FILTER (r < 0) / count(r)), 0) AS sortino,
                sqrt(count(pnl)) * avg(pnl) / nullif(stddev_samp(pnl), 0) AS sqn,
                (pow(last(equity ORDER BY date) / start_cash, 252 / nullif(count(r), 0)) - 1)
                    / nullif(abs(min(drawdown_pct) / 100), 0) AS calmar
@@ -120,7 +122,8 @@ WHERE {_VALID}"""
 
 REPLAYED_REQUESTS = f"""{_accounts(_REQUESTED_TERMS)}
 SELECT DISTINCT request_id, ticker,
-       CASE WHEN NOT ({_VALID}) THEN 'bad_request' WHEN n_trades IS NULL THEN 'no_data' END AS error,
+       CASE WHEN NOT ({_VALID}) THEN 'bad_request'
+            WHEN n_trades IS NULL THEN 'no_data' END AS error,
        {METRICS}
 FROM ({REQUEST_ENTRIES}) LEFT JOIN metrics USING (ticker, start_cash, commission)"""
 
@@ -143,13 +146,14 @@ SELECT ticker, calendar_year, count(*) AS n_bars,
        100 * (last(equity / base ORDER BY date) - 1) AS return_pct,
        min(100 * (equity / greatest(base, peak) - 1)) AS max_drawdown_pct,
        100 * count(*) FILTER (shares > 0) / count(*) AS exposure_pct
-FROM (SELECT *, max(equity) OVER (PARTITION BY ticker, calendar_year ORDER BY date) AS peak FROM based)
+FROM (SELECT *, max(equity) OVER (PARTITION BY ticker, calendar_year ORDER BY date) AS peak
+      FROM based)
 GROUP BY ALL"""
 
 CALIBRATION = f"""
-SELECT len([edge FOR edge IN range(1, 10) IF prediction > edge / 10])::INT AS band, count(*) AS n_bars,
-       avg(prediction) AS mean_prediction, avg((next_close > close)::INT) AS up_share,
-       avg(next_close / close - 1) AS mean_next_return
+SELECT len([edge FOR edge IN range(1, 10) IF prediction > edge / 10])::INT AS band,
+       count(*) AS n_bars, avg(prediction) AS mean_prediction,
+       avg((next_close > close)::INT) AS up_share, avg(next_close / close - 1) AS mean_next_return
 FROM (SELECT *, lead(close) OVER (PARTITION BY ticker ORDER BY date) AS next_close
       FROM ({TRADABLE_BARS}))
 WHERE next_close IS NOT NULL AND prediction BETWEEN 0 AND 1 GROUP BY band"""

@@ -19,6 +19,10 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         # Recording the Python line of every expression costs a dozen calls into the JVM each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One job generates more than the 100 classes that Spark keeps compiled by default.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        # Beyond this many rows each window takes a page of memory. A daily series stays below it.
+        .config("spark.sql.windowExec.buffer.in.memory.threshold", "32768")
     )
 
 

@@ -1 +1 @@
-"""Readers and writers: input tables, file formats and the warehouse that jobs keep their state in."""
+"""Readers and writers: input tables, file formats, and tables that can be updated safely."""

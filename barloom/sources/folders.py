@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A writer holds a whole row group in memory that Spark doesn't manage, and cannot spill it.
+_ROW_GROUP_BYTES = 32 * 2**20
+
 
 class Folder:
     """A path on any file system that the session's Hadoop configuration knows."""
@@ -56,10 +59,10 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
 
 
 def write_plain_parquet(rows: DataFrame, path: str) -> None:
-    """Parquet for computed doubles. They rarely repeat, so a dictionary only doubles the time."""
-    doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-    options = {f"parquet.enable.dictionary#{name}": False for name in doubles}
-    rows.write.options(**options).parquet(path)
+    """Parquet for computed values. They rarely repeat, so a dictionary only doubles the time."""
+    computed = [name for name, data_type in rows.dtypes if data_type in ("double", "binary")]
+    options = {f"parquet.enable.dictionary#{name}": False for name in computed}
+    rows.write.options(**options).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
 
 
 def file_name() -> Column:

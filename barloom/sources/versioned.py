@@ -42,10 +42,11 @@ def parquet_format(schema: str, *sort_by: str) -> FileFormat:
 
 def overlay(layers: Sequence[DataFrame], key: str = "ticker") -> DataFrame:
     """For each value of ``key``, the rows of the last layer that has any."""
-    rows, *patches = layers
-    for patch in patches:
-        untouched = rows.join(patch.select(key).distinct(), key, "left_anti")
-        rows = untouched.unionByName(patch).select(rows.columns)
+    *older, rows = layers
+    replaced = rows.select(key)
+    for layer in reversed(older):
+        untouched = layer.join(replaced.distinct(), key, "left_anti").select(layer.columns)
+        rows, replaced = untouched.unionByName(rows), replaced.union(layer.select(key))
     return rows
 
 
@@ -90,7 +91,7 @@ class VersionedTable:
         return self._commit(rows, _PATCH)
 
     def compact(self) -> None:
-        """Rewrite the table with its patches, if it has any, so that readers needn't combine them."""
+        """Rewrite the table with any patches, so that readers needn't combine them."""
         _, patches = self._current()
         if patches:
             self.replace(self.read())

@@ -47,8 +47,7 @@ def upsert_actions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Merge the split notices in a stream of pages into the action log, and return the log."""
 
     def merge(delivery: DataFrame, _delivery_no: int) -> None:
-        notices = actions.usable(action_notices(delivery))
-        warehouse.action_log.replace(actions.upsert(warehouse.action_log.read(), notices))
+        warehouse.action_log.patch(actions.upsert(actions.usable(action_notices(delivery))))
 
     catch_up(pages.writeStream.foreachBatch(merge), warehouse, "actions")
     return warehouse.action_log.read()

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import schemas
-from barloom.operators import merging
-from barloom.operators.actions import log_from_recorded
+from barloom.operators import actions, merging
 from barloom.operators.features import feature_schema
 from barloom.operators.indicators import indicator_schema
 from barloom.settings import PERIODS
@@ -75,7 +74,8 @@ class Warehouse:
         self.action_log = self._table(
             "action_log",
             parquet_format(schemas.ACTION_LOG),
-            self._seed("action_rows", log_from_recorded),
+            self._seed("action_rows", actions.log_from_recorded),
+            lambda logs: actions.upsert(*logs),
         )
         self.rejected_notices = self._table("rejected_notices", parquet_format(schemas.REJECTS))
         self.action_outcomes = self._table("action_outcomes", parquet_format(schemas.OUTCOMES))
@@ -88,6 +88,8 @@ class Warehouse:
             parquet_format(f"ticker STRING, date DATE, n_bars BIGINT, {indicator_schema()}"),
         )
         self.forests = self._table("forests", parquet_format(schemas.FORESTS))
+        self.without_features = self._table("without_features", parquet_format("ticker STRING"))
+        self.without_forest = self._table("without_forest", parquet_format("ticker STRING"))
         self.trades = self._table("trades", parquet_format(schemas.TRADES))
         self.equity_curves = self._table("equity_curves", _daily(schemas.EQUITY_CURVES))
         self.reports = self._table(

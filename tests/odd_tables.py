@@ -86,7 +86,10 @@ def _price_history() -> list[dict]:
         *random_walk("2063", 63, seed=5),
         *[bar("FLAT", offset, 50.0) for offset in range(-90, -10)],
         *[bar("VOID", offset, None, volume=None) for offset in range(-25, -20)],
-        *[bar("7001", offset, close) for offset, close in [(-40, 400), (-30, 200), (-20, 100), (0, 9)]],
+        *[
+            bar("7001", offset, close)
+            for offset, close in [(-40, 400), (-30, 200), (-20, 100), (0, 9)]
+        ],
         bar("7002", -18, -5.0),
         bar("", -18, 1.0),
     ]
@@ -95,7 +98,9 @@ def _price_history() -> list[dict]:
 def _raw_prices() -> list[dict]:
     mixed = batch("MIX", 9, "incr", (-3, 5), (-2, 6))
     mixed[1]["load_mode"] = "full"
-    gaps = batch("0123", 3, "incr", (-15, None), (-17, 10), (-16, 20), (-14, NAN), (-16, 21), (-60, 0))
+    gaps = batch(
+        "0123", 3, "incr", (-15, None), (-17, 10), (-16, 20), (-14, NAN), (-16, 21), (-60, 0)
+    )
     return [
         *gaps,
         *gaps[1:3] * 3,
@@ -139,16 +144,28 @@ def _notice_pages() -> list[tuple]:
     )
     messy_split = [" 2025-3-28 ", "130A", "A <b> &amp;lt; </b>&nbsp;B\u3000C", "", "１ ０", "：", "1"]
     return [
-        listing_page(1, (TODAY, "8001", "first"), (TODAY, "0123", "known"), (TODAY, "8002", "gone")),
-        listing_page(2, (TODAY, "8001", "second"), ("2025/3/29", "8003", "x"), ("2025/2/30", "8", "")),
+        listing_page(
+            1, (TODAY, "8001", "first"), (TODAY, "0123", "known"), (TODAY, "8002", "gone")
+        ),
+        listing_page(
+            2, (TODAY, "8001", "second"), ("2025/3/29", "8003", "x"), ("2025/2/30", "8", "")
+        ),
         listing_page(3, ("2025/3/20", "2061", "again"), ("2025/3/13", "8001", "earlier")),
         listing_page(4, ("2025/3/12", "8004", "brief"), ("2025/3/11", "8008", "too early")),
         page(5, "new_listing", messy_listing + html_table([TODAY, "other table", "8009"])),
-        delisting_page(6, (TODAY, "8002"), (TODAY, "7002"), (TODAY, "none"), ("2025-03-28", "130A")),
+        delisting_page(
+            6, (TODAY, "8002"), (TODAY, "7002"), (TODAY, "none"), ("2025-03-28", "130A")
+        ),
         delisting_page(7, ("2025/3/14", "2061"), ("2025/3/15", "8004"), (TODAY + " 予定", "0123")),
-        page(8, "delisting", html_table([TODAY, "short", "2062"], [TODAY, "", "", "", "", "extra"])),
-        split_page(9, (TODAY, "0123", "1", "3"), (TODAY, "7001", "1", "2"), (TODAY, "none", "1", "2")),
-        split_page(10, (TODAY, "0123", "1", "2"), (TODAY, "0123", "0", "1"), (TODAY, "2062", "1", "0")),
+        page(
+            8, "delisting", html_table([TODAY, "short", "2062"], [TODAY, "", "", "", "", "extra"])
+        ),
+        split_page(
+            9, (TODAY, "0123", "1", "3"), (TODAY, "7001", "1", "2"), (TODAY, "none", "1", "2")
+        ),
+        split_page(
+            10, (TODAY, "0123", "1", "2"), (TODAY, "0123", "0", "1"), (TODAY, "2062", "1", "0")
+        ),
         split_page(11, (TODAY, "0123", "1.5", "1"), ("未定", "0123", "2", "1"), kind="reverse_split"),
         split_page(12, ("2025/2/26", "7001", "1", "2"), ("2024/12/2", "130A", "1", "3")),
         page(13, "split", html_table(["note"]) + html_table(messy_split, n_headers=0)),
@@ -162,7 +179,8 @@ def _notice_pages() -> list[tuple]:
 
 
 def _action_rows() -> list[tuple]:
-    ratios = ["1:2", "１\u3000：\u3000４", "2.5 : 1", "1:0", "0:1", "1:", "-1:2", "1:2:3", "1:.5", "1:2\n", None]
+    ratios = ["1:2", "１\u3000：\u3000４", "2.5 : 1"]
+    ratios += ["1:0", "0:1", "1:", "-1:2", "1:2:3", "1:.5", "1:2\n", None]
     dates = ["2025/02/30", " 2025/1/6", "2025/1-6", "２０２５/1/6", "2025/1/6\n", "20250106", "", None]
     notices = [
         *[("0123", "2024/12/2", "split", ratio) for ratio in ratios],
@@ -182,12 +200,15 @@ def _action_rows() -> list[tuple]:
 
 def _watermark_files() -> list[tuple]:
     marks = {"0123.T": "2025-03-10", "130A": "2025-03-27", "2061.T": "2025-03-26", "2062": None}
-    older = {"0123": "2025-03-01", "2063": "2025-3-10", "FLAT": "2025-02-30", "old.x.y": "2020-01-06"}
+    older = {"0123": "2025-03-01", "2063": "2025-3-10", "FLAT": "2025-02-30"}
+    older["old.x.y"] = "2020-01-06"
     late = json.dumps({"last_updated": "2025-03-27", "tickers": {"0123": "2025-03-25"}})
     bodies = [
         json.dumps({"last_updated": "2025-03-11", "tickers": marks}, indent=2),
         json.dumps({"tickers": older | {"7001": 20250310}, "last_updated": "2025-03-12", "x": [1]}),
-        json.dumps({"last_updated": "soon", "tickers": {"7001": "2025-04-01", " 7001": "2025-01-06"}}),
+        json.dumps(
+            {"last_updated": "soon", "tickers": {"7001": "2025-04-01", " 7001": "2025-01-06"}}
+        ),
         *[late[:-1], late + " x", late + late, f"[{late}]", late.replace('"', "'")],
         *["", "null", "{}", '{"tickers": null}', '{"tickers": ["0123"]}'],
     ]
@@ -195,10 +216,13 @@ def _watermark_files() -> list[tuple]:
 
 
 def _saved_reports() -> list[tuple]:
-    whole = {"Return": 4.5, "Max Drawdown": -2, "# Trades": 3, "Win Rate": 50.0, "Sharpe Ratio": 1.5}
+    whole = {"Return": 4.5, "Max Drawdown": -2, "# Trades": 3}
+    whole |= {"Win Rate": 50.0, "Sharpe Ratio": 1.5}
     bodies = {
         "0123": json.dumps(whole, indent=2),
-        "130A": json.dumps(whole | {"Return": -1, "SQN": NAN, "Sortino Ratio": -math.inf, "メモ": [1]}),
+        "130A": json.dumps(
+            whole | {"Return": -1, "SQN": NAN, "Sortino Ratio": -math.inf, "メモ": [1]}
+        ),
         "2061": json.dumps({"Return": "7.5", "SQN": {"a": 1}, "Win Rate": True, "Sharpe Ratio": 2}),
         "2062": json.dumps(whole)[:-1],
         "2063": json.dumps({"return": 1, "Sharpe Ratio": math.inf, "# Trades": 4.0, "SQN": None}),
@@ -256,7 +280,10 @@ def odd_tables() -> dict[str, list]:
             (None, "130A", "", PRIME, None, "情報"),
             (listed, "2061", None, STANDARD, "", ""),
             (listed, "2062", "#", None, None, None),
-            *[(listed, ticker, ticker, "地方", "a", "情報") for ticker in ("2063", "7001", "7002", "FLAT")],
+            *[
+                (listed, ticker, ticker, "地方", "a", "情報")
+                for ticker in ("2063", "7001", "7002", "FLAT")
+            ],
             (listed, "１２３", "wide", PRIME, None, None),
         ],
         "backtest_requests": [

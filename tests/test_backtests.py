@@ -78,14 +78,18 @@ def test_a_request_gets_what_its_settings_would_get_alone(spark, odd_dir, vendor
     answers = backtests.backtest_tickers(spark, odd_dir)
     entries = f"FROM ({REQUEST_ENTRIES}) WHERE request_id = 1"
     counts = counts_of(entries, prices_sql.merged(prices_sql.fetched(entries)), test_size=0.2)
-    expected = run_sql(f"SELECT symbol, c.* FROM ({counts}) c JOIN ({entries}) USING (ticker)", odd_dir)
+    expected = run_sql(
+        f"SELECT symbol, c.* FROM ({counts}) c JOIN ({entries}) USING (ticker)", odd_dir
+    )
     assert_same_rows(answers.where("request_id = 1").select("symbol", *COUNTS), expected)
     rejected = rows_of(answers.where("request_id >= 5"), "error", "n_bars", "n_trades")
     assert rejected == [("bad_request", None, None)] * 8
 
     settings = BacktestSettings(full_load=True, test_size=0.2, commission=0.02)
     symbols = ["0123", "8001.T", "2063", "7002"]
-    alone = run_symbol_backtest(Warehouse(spark, tmp_path, odd_dir), vendor, day(0), symbols, settings)
+    alone = run_symbol_backtest(
+        Warehouse(spark, tmp_path, odd_dir), vendor, day(0), symbols, settings
+    )
     assert_same_rows(answers.where("request_id = 4").select(*RESULT), alone)
 
 

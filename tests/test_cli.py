@@ -59,7 +59,9 @@ def test_files_per_ticker_are_imported(spark, run, tmp_path, zone):
     pd.DataFrame({"Close": 1.5, "Volume": 7}, dates).to_parquet(tmp_path / "prices/0123.parquet")
     pd.DataFrame({"Adj Close": 2.5}, dates).to_parquet(tmp_path / "prices/130A.parquet")
     (tmp_path / "master.csv").write_text(",".join(HEADER) + "\n2025-03-28,0123,a,b,c,d\n")
-    (tmp_path / "marks.json").write_text(json.dumps({"tickers": {"0123.T": "2025-03-28"}}, indent=2))
+    (tmp_path / "marks.json").write_text(
+        json.dumps({"tickers": {"0123.T": "2025-03-28"}}, indent=2)
+    )
     (tmp_path / "0123_result.json").write_text(json.dumps({"Return": 4.5}, indent=2))
 
     counts = run(

@@ -90,5 +90,5 @@ def test_a_failed_stage_skips_the_later_ones(warehouse, feeds):
 
     with pytest.raises(RuntimeError, match="vendor is down"):
         run_nightly_research(warehouse, pages, broken, day(0))
-    untouched = [warehouse.history, warehouse.watermarks, warehouse.action_outcomes, warehouse.reports]
-    assert not any(table.is_written() for table in untouched)
+    for table in ("history", "watermarks", "action_outcomes", "reports"):
+        assert not getattr(warehouse, table).is_written()

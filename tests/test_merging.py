@@ -64,7 +64,9 @@ def test_a_late_batch_stays_void_through_folding_and_compaction(spark, tmp_path)
     warehouse = Warehouse(spark, tmp_path)
     prices.patch_history(warehouse, raw_frame(spark, batch("A", 10, "full", (0, 1))))
     for batch_id in range(11, 16):
-        prices.patch_history(warehouse, raw_frame(spark, batch("A", batch_id, "incr", (0, batch_id))))
+        prices.patch_history(
+            warehouse, raw_frame(spark, batch("A", batch_id, "incr", (0, batch_id)))
+        )
     warehouse.compact()
     prices.patch_history(warehouse, raw_frame(spark, batch("A", 9, "incr", (-1, 2), (0, 2))))
     assert rows_of(warehouse.prices(), "date", "close") == [(day(0), 15)]

@@ -1,7 +1,5 @@
 """Models have no exact statement, so these tests check their laws and held-out accuracy."""
 
-import logging
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -41,7 +39,7 @@ def scored(spark, market_dir, expected) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def prices(spark):
-    """A history long enough to be shared out, a short one, two too short, and one that only rises."""
+    """A history long enough to be shared out, three short ones, and one that only rises."""
     sizes = {"LONG": 1_700, "SHORT": 150, "ONE_ROW": 62, "NO_ROWS": 61}
     walks = [row for name, n in sizes.items() for row in random_walk(name, n, n, momentum=0.5)]
     rising = [bar("RISING", offset, 1_000.0 + offset) for offset in range(-90, 0)]
@@ -76,12 +74,12 @@ def test_scores_ignore_test_targets_other_tickers_and_partitioning(dataset, monk
     assert rows_of(per_ticker.fit_and_score(alone, keep=[])) == sorted(wanted)
 
 
-def test_stored_forests_score_like_fresh_ones(spark, prices, dataset, tmp_path, caplog):
+def test_stored_forests_score_like_fresh_ones(spark, prices, dataset, tmp_path):
     prices.write.parquet(f"{tmp_path}/in/price_history.parquet")
-    with caplog.at_level(logging.WARNING, "barloom"):
-        research.train_forests(Warehouse(spark, tmp_path / "out", f"{tmp_path}/in"), dataset)
-    assert "NO_ROWS, ONE_ROW" in caplog.text
-    stored = Warehouse(spark, tmp_path / "out").forests.read()
+    research.train_forests(Warehouse(spark, tmp_path / "out", f"{tmp_path}/in"), dataset)
+    reopened = Warehouse(spark, tmp_path / "out")
+    assert rows_of(reopened.without_forest.read()) == [("NO_ROWS",), ("ONE_ROW",)]
+    stored = reopened.forests.read()
     fresh = per_ticker.fit_and_score(dataset, keep=[])
     assert rows_of(per_ticker.score_with(stored, dataset)) == rows_of(fresh)
 
@@ -164,6 +162,12 @@ def test_the_pooled_forest_scores_every_row_and_beats_chance(spark, market_dir,
     assert 0.66 < area_under_curve(test.prediction, test[TARGET]) < 0.85
 
 
+def test_the_pooled_forest_ignores_the_order_of_its_rows(dataset):
+    forests = [pooled.fit_forest(rows, max_depth=2) for rows in (dataset, dataset.repartition(3))]
+    first, second = (rows_of(pooled.score_with(model, dataset)) for model in forests)
+    assert first == second
+
+
 def test_a_saved_pooled_forest_of_one_class_scores_other_tickers(dataset, tmp_path):
     falling = dataset.where("ticker = 'SHORT'").withColumn(TARGET, F.lit(0))
     research.train_pooled_forest(falling, f"{tmp_path}/model")
@@ -178,7 +182,8 @@ def distance_from_optimum(weights: pd.DataFrame, training: pd.DataFrame) -> floa
     np.testing.assert_allclose(terms.input_mean[inputs.columns], inputs.mean())
     np.testing.assert_allclose(terms.input_sd[inputs.columns], inputs.std(), atol=1e-12)
     z = ((inputs - inputs.mean()) / inputs.std()).loc[:, inputs.nunique() > 1]
-    error = 1 / (1 + np.exp(-z @ terms.weight[z.columns] - terms.weight.intercept)) - training[TARGET]
+    margin = z @ terms.weight[z.columns] + terms.weight.intercept
+    error = 1 / (1 + np.exp(-margin)) - training[TARGET]
     gradient = [*(z.T @ error / len(z) + 0.01 * terms.weight[z.columns]), error.mean()]
     return np.linalg.norm(gradient) / 0.01
 

@@ -56,4 +56,5 @@ def test_listings_are_added_before_delistings_are_removed(spark):
     events = listings.listing_events(frame(spark, pages, schemas.NOTICE_PAGES), day(0), day(0))
     expected = [(day(-9), "B", "old", None, "x", "y"), (day(0), "C", "new", GROWTH, None, None)]
     assert rows_of(listings.apply_events(master, events)) == expected
-    assert rows_of(listings.apply_events(frame(spark, expected, schemas.MASTER), events)) == expected
+    updated = frame(spark, expected, schemas.MASTER)
+    assert rows_of(listings.apply_events(updated, events)) == expected

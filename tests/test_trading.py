@@ -39,7 +39,9 @@ def test_a_worked_example(spark):
 
 def test_thousands_of_trades_agree_with_a_loop_over_the_bars(spark):
     bars = scored_walk("A", 20_000)
-    holdings = trading.trade(frame(spark, bars, schemas.SCORED_BARS), trading.score_above(), 1e6, 1e-4)
+    holdings = trading.trade(
+        frame(spark, bars, schemas.SCORED_BARS), trading.score_above(), 1e6, 1e-4
+    )
     found = [equity for _, equity in rows_of(trading.value_bars(holdings), "date", "equity")]
     np.testing.assert_allclose(found, brute_force.equities(bars, 1e6, 1e-4), rtol=1e-9)
 

@@ -152,8 +152,7 @@ def _backtest_loaded(
     holdings = trading.trade(scored, signal, settings.cash, settings.commission)
     if keep_trades:
         holdings = materialize(holdings)
-        warehouse.trades.replace(trading.ledger(holdings))
-        warehouse.equity_curves.replace(trading.equity_curve(trading.value_bars(holdings)))
+        _store_accounts(warehouse, holdings)
 
     counts = _with_counts(tickers, bars, features, settings.test_size)
     results = materialize(counts.join(measure(trading.value_bars(holdings)), "ticker", "left"))
@@ -161,6 +160,13 @@ def _backtest_loaded(
     return results
 
 
+def _store_accounts(warehouse: Warehouse, holdings: DataFrame) -> None:
+    """A ticker that never bought gets one trade of nulls, which replaces those of earlier runs."""
+    trades = distinct_tickers(holdings).join(trading.ledger(holdings), "ticker", "left")
+    warehouse.trades.patch(trades)
+    warehouse.equity_curves.patch(trading.equity_curve(trading.value_bars(holdings)))
+
+
 def _with_counts(
     runs: DataFrame, bars: DataFrame, features: DataFrame, test_size: float | Column
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.sources.folders import Folder, write_plain_parquet
+from barloom.sources.folders import Folder, plain_parquet_options
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -62,5 +62,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, as a written table that outlives any executor."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    write_plain_parquet(rows, path)
+    rows.write.options(**plain_parquet_options(rows)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

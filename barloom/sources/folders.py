@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        file_system, path = self._locate(self.path)
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is there. The path may be a glob pattern."""
         return bool(self.glob(""))
@@ -58,11 +63,11 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def write_plain_parquet(rows: DataFrame, path: str) -> None:
-    """Parquet for computed values. They rarely repeat, so a dictionary only doubles the time."""
+def plain_parquet_options(rows: DataFrame) -> dict[str, object]:
+    """For writing computed values. They rarely repeat, so a dictionary only doubles the time."""
     computed = [name for name, data_type in rows.dtypes if data_type in ("double", "binary")]
     options = {f"parquet.enable.dictionary#{name}": False for name in computed}
-    rows.write.options(**options).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return options | {"parquet.block.size": _ROW_GROUP_BYTES}
 
 
 def file_name() -> Column:

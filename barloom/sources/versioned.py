@@ -28,14 +28,14 @@ class FileFormat(NamedTuple):
     write: Callable[[DataFrame, str], None]
 
 
-def parquet_format(schema: str, *sort_by: str) -> FileFormat:
-    """Parquet files, each sorted so that a filter on the ticker skips most of it."""
+def parquet_format(schema: str) -> FileFormat:
+    """Parquet files, read with a declared schema."""
 
     def read(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
     def write(rows: DataFrame, path: str) -> None:
-        (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(path)
+        rows.write.parquet(path)
 
     return FileFormat(schema, read, write)
 

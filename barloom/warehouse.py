@@ -12,9 +12,10 @@ from barloom.operators.features import feature_schema
 from barloom.operators.indicators import indicator_schema
 from barloom.settings import PERIODS
 from barloom.sources import master_csv, report_json, watermark_json
-from barloom.sources.folders import Folder, write_plain_parquet
+from barloom.sources.folders import Folder
 from barloom.sources.inputs import read_table
 from barloom.sources.raw_layer import RawLayer
+from barloom.sources.series import series_format
 from barloom.sources.versioned import FileFormat, VersionedTable, overlay, parquet_format
 
 _MASTER_CSV = FileFormat(
@@ -55,7 +56,7 @@ class Warehouse:
         self.cleaned = self._table("cleaned", parquet_format(schemas.CLEANED_BATCHES))
         self.history = self._table(
             "history",
-            _daily(schemas.HISTORY),
+            series_format(schemas.HISTORY),
             self._seed("price_history", merging.as_history),
             merging.latest_bars,
         )
@@ -79,7 +80,7 @@ class Warehouse:
         )
         self.rejected_notices = self._table("rejected_notices", parquet_format(schemas.REJECTS))
         self.action_outcomes = self._table("action_outcomes", parquet_format(schemas.OUTCOMES))
-        self.adjusted_tickers = self._table("adjusted", _daily(schemas.ADJUSTED_PRICES))
+        self.adjusted_tickers = self._table("adjusted", series_format(schemas.ADJUSTED_PRICES))
 
         # Research
         self.features = self.features_of(PERIODS)
@@ -91,7 +92,7 @@ class Warehouse:
         self.without_features = self._table("without_features", parquet_format("ticker STRING"))
         self.without_forest = self._table("without_forest", parquet_format("ticker STRING"))
         self.trades = self._table("trades", parquet_format(schemas.TRADES))
-        self.equity_curves = self._table("equity_curves", _daily(schemas.EQUITY_CURVES))
+        self.equity_curves = self._table("equity_curves", series_format(schemas.EQUITY_CURVES))
         self.reports = self._table(
             "reports", _REPORT_JSON, self._seed("saved_reports", report_json.readable_reports)
         )
@@ -102,9 +103,7 @@ class Warehouse:
     def features_of(self, periods: Sequence[int]) -> VersionedTable:
         """A feature table. Its columns depend on the periods, so each choice has its own."""
         name = "features_" + "_".join(map(str, periods))
-        # Feature rows leave their windows sorted by ticker and date already.
-        file_format = parquet_format(feature_schema(periods))._replace(write=write_plain_parquet)
-        return self._table(name, file_format)
+        return self._table(name, series_format(feature_schema(periods), is_computed=True))
 
     def prices(self) -> DataFrame:
         """All bars as traded."""
@@ -140,7 +139,3 @@ class Warehouse:
         if self._seed_dir is None:
             return None
         return lambda: convert(read_table(self.spark, self._seed_dir, name))
-
-
-def _daily(schema: str) -> FileFormat:
-    return parquet_format(schema, "ticker", "date")

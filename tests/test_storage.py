@@ -9,16 +9,32 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barloom import schemas
+from barloom.operators.features import derive_features
 from barloom.plans.master import rebuild_master
-from barloom.plans.prices import land_batches
+from barloom.plans.prices import land_batches, patch_history, rewrite_history
+from barloom.plans.splits import apply_actions
+from barloom.queries.prices_sql import MERGED_HISTORY
+from barloom.queries.splits_sql import ACTIONS_OF_THE_DAY, adjusted
 from barloom.session import CHECKPOINT_DIR, materialize, scratch_folder
 from barloom.sources import master_csv, versioned
 from barloom.sources.exchange_list import parse_exchange_lines
 from barloom.sources.folders import Folder
+from barloom.sources.inputs import read_table
+from barloom.sources.series import BUCKETS
 from barloom.sources.vendor_files import standardize_extract
 from barloom.warehouse import Warehouse
 from tests.odd_tables import EXCHANGE_HEADER
-from tests.support import NAN, batch, day, frame, plan_of, rows_of
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    batch,
+    day,
+    frame,
+    plan_of,
+    rows_of,
+    run_sql,
+    session_settings,
+)
 
 NOTES = "ticker STRING, note INT"
 
@@ -65,6 +81,31 @@ def test_patches_are_folded_without_rewriting_the_table(spark, table, tmp_path):
     assert len(list(tmp_path.iterdir())) - len(table.superseded()) == 1
 
 
+def test_bucketed_prices_reach_their_features_without_a_shuffle(spark, odd_dir, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "it's here", odd_dir)
+    raw = read_table(spark, odd_dir, "raw_prices")
+    with session_settings(spark, {BUCKETS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rewrite_history(warehouse, raw.where("batch_id % 2 = 0"))
+        patch_history(warehouse, raw.where("batch_id % 2 != 0"))
+        apply_actions(warehouse, read_table(spark, odd_dir, "notice_pages"), day(0))
+        assert "Exchange" not in plan_of(derive_features(warehouse.adjusted_prices()))
+        expected = run_sql(adjusted(MERGED_HISTORY, ACTIONS_OF_THE_DAY), odd_dir)
+        assert_same_rows(warehouse.adjusted_prices(), expected)
+    assert not spark.catalog.listTables()
+
+    with session_settings(spark, {BUCKETS: "3"}):
+        patch_history(warehouse, raw)
+    assert_same_rows(warehouse.adjusted_prices(), expected)
+
+
+def test_a_union_of_bucketed_tables_keeps_each_ticker_together(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).equity_curves
+    rows = frame(spark, [(ticker, day(0)) for ticker in "ABCD"], schemas.EQUITY_CURVES)
+    with session_settings(spark, {BUCKETS: "8"}):
+        both = table.replace(rows).union(table.replace(table.read()))
+    assert rows_of(both.groupBy("ticker").count()) == [(ticker, 2) for ticker in "ABCD"]
+
+
 def test_the_raw_layer_keeps_each_row_once_under_its_mode(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     first, second = batch("0123", 1, "full", (0, 1), (1, 2)), batch("0123", 2, "incr", (2, 3))

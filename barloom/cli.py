@@ -9,7 +9,7 @@ import datetime
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ _OPTIONS = {
     "--threshold": {"type": float, "default": _DEFAULTS.threshold, "help": "buy above this score"},
     "--held-out-only": {"action": "store_true", "help": "don't trade the training rows"},
 }
-_BACKTEST_OPTIONS = ["--run-date", *(f"--{f.name.replace('_', '-')}" for f in fields(_DEFAULTS))]
+_BACKTEST_OPTIONS = ["--run-date", *(f"--{name.replace('_', '-')}" for name in asdict(_DEFAULTS))]
 
 
 @dataclass(frozen=True)
@@ -57,17 +57,17 @@ class Call:
     """One call of the command line."""
 
     args: argparse.Namespace
+    settings: BacktestSettings
     warehouse: Warehouse
 
     def table(self, name: str) -> DataFrame:
+        """An input table."""
         return read_table(self.warehouse.spark, self.args.input, name)
 
     def stream(self, name: str) -> DataFrame:
+        """An input table as a stream of its files."""
         return stream_table(self.warehouse.spark, self.args.input, name)
 
-    def settings(self) -> BacktestSettings:
-        return BacktestSettings(**{f.name: getattr(self.args, f.name) for f in fields(_DEFAULTS)})
-
 
 def import_files(call: Call) -> Summary:
     """Take over state that is kept as one small file per ticker."""
@@ -130,7 +130,7 @@ def backtest(call: Call) -> Summary:
     """Backtest the given tickers, and store their trades and equity curves as well."""
     args, vendor = call.args, call.table("vendor_prices")
     results = backtests.run_symbol_backtest(
-        call.warehouse, vendor, args.run_date, args.symbols, call.settings()
+        call.warehouse, vendor, args.run_date, args.symbols, call.settings
     )
     return {row.ticker: row.asDict() for row in results.collect()}
 
@@ -139,7 +139,7 @@ def backtest_market(call: Call) -> Summary:
     """Backtest every listed ticker of a market."""
     args, vendor = call.args, call.table("vendor_prices")
     results = backtests.run_market_backtest(
-        call.warehouse, vendor, args.run_date, args.market, call.settings()
+        call.warehouse, vendor, args.run_date, args.market, call.settings
     )
     return _tally(results, "error")
 
@@ -154,7 +154,7 @@ def backtest_requests(call: Call) -> Summary:
 def nightly(call: Call) -> Summary:
     """Run the daily update, then backtest the market on the adjusted prices."""
     feeds, run_date = (call.table("notice_pages"), call.table("vendor_prices")), call.args.run_date
-    results = backtests.run_nightly_research(call.warehouse, *feeds, run_date, call.settings())
+    results = backtests.run_nightly_research(call.warehouse, *feeds, run_date, call.settings)
     return _tally(results, "error")
 
 
@@ -227,10 +227,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        given = {name: getattr(args, name) for name in asdict(_DEFAULTS) if name in args}
+        settings = BacktestSettings(**given)
+    except ValueError as error:
+        parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     warehouse = Warehouse(session_builder().getOrCreate(), args.warehouse, seed_dir=args.input)
-    summary = args.job(Call(args, warehouse))
+    summary = args.job(Call(args, settings, warehouse))
     print(json.dumps(summary, ensure_ascii=False, default=str))
     return 0 if summary.get("overall_success", True) else 1
 

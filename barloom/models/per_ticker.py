@@ -26,8 +26,8 @@ WALK_FORWARD_MIN_ROWS = 60
 # A series gets one more group for every so many rows.
 ROWS_PER_SHARE = 1_500
 
-# How the two node arrays of a grove are stored: little-endian 16-bit integers and doubles.
-_INPUT_TYPE, _VALUE_TYPE = "<i2", "<f8"
+# How the two node arrays of a grove are stored: little-endian 16-bit integers and 32-bit floats.
+_INPUT_TYPE, _VALUE_TYPE = "<i2", "<f4"
 
 
 def fit_and_score(
@@ -140,9 +140,9 @@ def walk_forward(
 
 
 def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Just what a task needs, with the inputs as one array that reshapes into a matrix."""
+    """Just what a task needs. Trees only compare inputs, for which single precision is plenty."""
     labels = [name for name in (TARGET, "is_test", "n_rows") if name in rows.columns]
-    inputs = f"array({', '.join(input_columns(rows))}) AS inputs"
+    inputs = f"array({', '.join(f'float({name})' for name in input_columns(rows))}) AS inputs"
     return rows.selectExpr(*dict.fromkeys([*columns, *labels]), inputs)
 
 

@@ -40,7 +40,7 @@ class _Samples(NamedTuple):
 def grow_forest(
     x: np.ndarray, y: np.ndarray, n_trees: int, seed: int, share: int = 0, n_shares: int = 1
 ) -> Iterator[Grove]:
-    """Fit one share of a forest to inputs ``x`` and 0/1 targets ``y``.
+    """Fit one share of a forest to single-precision inputs ``x`` and 0/1 targets ``y``.
 
     Every grove has its own random numbers, so the forest is the same however it is shared out.
     """
@@ -63,7 +63,7 @@ def count_votes(grove: Grove, x: np.ndarray) -> np.ndarray:
     threshold = np.where(is_leaf, np.inf, grove.values)
     column_start, cells = np.maximum(grove.inputs, 0, dtype=np.intp) * len(x), x.ravel("F")
 
-    votes = np.zeros(len(x))
+    votes = np.zeros(len(x))  # in doubles, the shares add up exactly in whatever order
     node, row = np.indices((grove.n_trees, len(x))).reshape(2, -1)
     while len(node):
         for _ in range(_STEPS_PER_SWEEP):
@@ -89,8 +89,7 @@ def _grow_grove(
     while tallies.size:
         _, n_draws, n_rises = tallies
         inputs.append(np.full(len(n_draws), LEAF, np.int16))
-        # Shares of single precision add up exactly in doubles, in whatever order.
-        values.append((n_rises / n_draws).astype(np.float32).astype(float))
+        values.append((n_rises / n_draws).astype(np.float32))
         is_mixed = (n_rises > 0) & (n_rises < n_draws)
         if not is_mixed.any():
             break
@@ -119,7 +118,7 @@ def _within(samples: _Samples, is_kept: np.ndarray) -> _Samples:
 
 
 def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    middle = (below + above) / 2
+    middle = below + (above - below) / 2
     return np.where(middle < above, middle, below)
 
 
@@ -127,34 +126,31 @@ def _choose_cuts(
     ranks: np.ndarray, samples: _Samples, tallies: np.ndarray, rng: Generator
 ) -> np.ndarray:
     """Cut each node on one of a random square root of the inputs, or if those are flat, on any."""
-    shuffled = rng.random((tallies.shape[1], len(ranks)), np.float32).argsort().T
-    cuts = _best_cuts(ranks, samples, tallies, shuffled[: isqrt(len(ranks))])
+    n_inputs, n_nodes = len(ranks), tallies.shape[1]
+    candidates = _draw_inputs(n_inputs, isqrt(n_inputs), n_nodes, rng)
+    cuts = _best_cuts(ranks, samples, tallies, candidates)
     is_stuck = cuts[1] == cuts[2]
     if is_stuck.any():
+        everything = _draw_inputs(n_inputs, n_inputs, is_stuck.sum(), rng)
         stuck = _within(samples, is_stuck)
-        cuts[:, is_stuck] = _best_cuts(ranks, stuck, tallies[:, is_stuck], shuffled[:, is_stuck])
+        cuts[:, is_stuck] = _best_cuts(ranks, stuck, tallies[:, is_stuck], everything)
     return cuts
 
 
+def _draw_inputs(n_inputs: int, n_drawn: int, n_nodes: int, rng: Generator) -> np.ndarray:
+    """A column of distinct inputs for each node. One shuffle of the inputs serves several nodes."""
+    per_shuffle = n_inputs // n_drawn
+    shuffles = rng.random((n_nodes // per_shuffle + 1, n_inputs), np.float32).argsort()
+    return shuffles[:, : per_shuffle * n_drawn].reshape(-1, n_drawn)[:n_nodes].T
+
+
 def _best_cuts(
     ranks: np.ndarray, samples: _Samples, tallies: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
     """Each node's best Gini cut: its input, the ranks beside it, and the tallies on its left."""
     sizes, n_draws, n_rises = tallies
-    n_rows, n_nodes = ranks.shape[1], len(sizes)
-
-    # One sort of packed integers orders the samples by node and, within it, by each candidate.
-    code_bits, rank_bits = int(samples.code.max()).bit_length(), n_rows.bit_length()
-    key_type = np.int32 if n_nodes.bit_length() + rank_bits + code_bits < 32 else np.int64
-    cells = (candidates * n_rows).take(samples.node, axis=1)
-    cells += samples.row
-    keys = np.left_shift(ranks.take(cells), code_bits, dtype=key_type)
-    keys |= samples.node.astype(key_type) << (rank_bits + code_bits) | samples.code
-    keys.sort()
-    code = keys.astype(np.int32, copy=False) & ((1 << code_bits) - 1)
-    keys >>= code_bits
-
     starts, draws_before, rises_before = tallies.cumsum(axis=1, dtype=np.int32) - tallies
+    rank, code = _sort_by_candidates(ranks, samples, candidates)
     draws = code >> 1
     left_draws = draws.cumsum(axis=1, dtype=np.int32) - draws_before.repeat(sizes)
     left_rises = (draws * (code & 1)).cumsum(axis=1, dtype=np.int32) - rises_before.repeat(sizes)
@@ -166,13 +162,32 @@ def _best_cuts(
     gain *= gain
     left *= n_draws.astype(np.float32).repeat(sizes) - left
     gain /= np.maximum(left, 1, out=left)
-    gain[:, :-1][keys[:, 1:] == keys[:, :-1]] = -1
+    gain[:, :-1][rank[:, 1:] == rank[:, :-1]] = -1  # equal values cannot be parted
 
     best_here = gain.max(axis=0)
-    best_here[starts + sizes - 1] = -2
+    best_here[starts + sizes - 1] = -2  # nor can a node be cut after its last sample
     peaks = np.flatnonzero(best_here == np.maximum.reduceat(best_here, starts).repeat(sizes))
     at = peaks[peaks.searchsorted(starts)]
-    winner = gain[:, at].argmax(axis=0)
-    below, above = keys[winner, [at, at + 1]] & ((1 << rank_bits) - 1)
-    left_tallies = at - starts + 1, left_draws[winner, at], left_rises[winner, at]
-    return np.array([candidates[winner, np.arange(n_nodes)], below, above, *left_tallies])
+    winner = gain.take(at, axis=1).argmax(axis=0)
+    cell = winner * len(best_here) + at
+    tested = candidates[winner, np.arange(len(sizes))]
+    left_tallies = at - starts + 1, left_draws.take(cell), left_rises.take(cell)
+    return np.array([tested, rank.take(cell), rank.take(cell + 1), *left_tallies], np.int32)
+
+
+def _sort_by_candidates(
+    ranks: np.ndarray, samples: _Samples, candidates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The samples' ranks and codes by node and rank, in one row for each candidate input.
+
+    Node, rank and code are packed into one integer, since sorting is far faster than ``argsort``.
+    """
+    n_rows, n_nodes = ranks.shape[1], candidates.shape[1]
+    code_bits, rank_bits = int(samples.code.max()).bit_length(), n_rows.bit_length()
+    key_type = np.int32 if n_nodes.bit_length() + rank_bits + code_bits < 32 else np.int64
+    cells = (candidates * n_rows).take(samples.node, axis=1)
+    cells += samples.row
+    keys = np.left_shift(ranks.take(cells), code_bits, dtype=key_type)
+    keys |= samples.node.astype(key_type) << (rank_bits + code_bits) | samples.code
+    keys.sort()
+    return keys >> code_bits & ((1 << rank_bits) - 1), keys & ((1 << code_bits) - 1)

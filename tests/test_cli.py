@@ -29,6 +29,12 @@ def test_an_empty_master_fails_the_daily_update(run, empty_dir):
     assert report["listing_update"] and not report["stock_data_fetch"]
 
 
+def test_impossible_settings_are_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("backtest", "0123", "--cash", "-5", *TODAY)
+    assert "cash must be finite and positive" in capsys.readouterr().err
+
+
 def test_a_market_backtest_and_its_stored_results(run):
     assert run("backtest-market", "--market", GROWTH, "--cash", "1", *TODAY) == {"ok": 1}
     reports = run("results", "130A.T", "unknown")

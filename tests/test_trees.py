@@ -15,7 +15,7 @@ def predict(x, y, wanted, n_shares=1):
 
 def noisy_rows(n_rows: int, n_inputs: int, seed: int = 0):
     rng = np.random.default_rng(seed)
-    x = rng.normal(size=(n_rows, n_inputs)).round(1)
+    x = rng.normal(size=(n_rows, n_inputs)).round(1).astype(np.float32)
     return x, (x[:, 0] + rng.normal(size=n_rows) > 0).astype(np.int32)
 
 
@@ -57,13 +57,13 @@ def test_sharing_out_changes_no_prediction():
 
 
 def test_the_one_useful_input_is_found_among_flat_ones():
-    x, y = np.zeros((40, 23)), np.arange(40, dtype=np.int32) // 20
-    x[:, 17] = np.where(y, np.nextafter(1.0, 2), 1.0)
+    x, y = np.zeros((40, 23), np.float32), np.arange(40, dtype=np.int32) // 20
+    x[:, 17] = np.where(y, np.nextafter(np.float32(1), 2), 1.0)
     assert np.array_equal(predict(x, y, x), y)
 
 
 def test_equal_rows_with_differing_targets_get_their_share_of_rises():
-    x, y = np.ones((40, 23)), (np.arange(40) < 10).astype(np.int32)
+    x, y = np.ones((40, 23), np.float32), (np.arange(40) < 10).astype(np.int32)
     assert predict(x, y, x[:1]) == pytest.approx(0.25, abs=0.03)
 
 

@@ -175,8 +175,10 @@ def stream(call: Call) -> Summary:
         case "actions":
             stored = upserts.upsert_actions(warehouse, call.stream("notice_pages"))
         case "listings":
-            pages, first_day = call.stream("notice_pages"), args.since or args.run_date
-            stored = upserts.upsert_listings(warehouse, pages, first_day, args.run_date)
+            if args.since is None:
+                raise SystemExit("The listings stream needs --since, the first day that it covers")
+            pages = call.stream("notice_pages")
+            stored = upserts.upsert_listings(warehouse, pages, args.since, args.run_date)
         case "indicators":
             stored = signals.track_indicators(warehouse, call.stream("price_history"))
         case "orders":

@@ -1,7 +1,7 @@
 """What-if studies on scored bars: other thresholds, costs and rules, without training again."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import growth
 from barloom.functions.windows import by_date, whole
 from barloom.operators import trading
-from barloom.operators.performance import backtest, measure
+from barloom.operators.performance import measure
 from barloom.session import count_heavy_tasks
 from barloom.settings import CASH
 
@@ -25,10 +25,17 @@ TERMS = ("start_cash", "commission")
 TERMS_PER_LOT = 32
 
 
+def compare_rules(bars: DataFrame, name: str, signals: Mapping[str | float, Column]) -> DataFrame:
+    """The metrics of each ticker under each signal, whose label is in the column ``name``."""
+    keys = ["ticker", name]
+    packed = trading.pack_holdings(trading.with_positions_by_rule(bars, name, signals), keys)
+    return _measure_accounts(trading.with_terms(packed), keys)
+
+
 def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """The metrics of each ticker at each threshold."""
-    runs = _once_per(scored, "threshold", thresholds)
-    return backtest(runs, trading.score_above(F.col("threshold")), keys=["ticker", "threshold"])
+    signals = {float(threshold): trading.score_above(threshold) for threshold in thresholds}
+    return compare_rules(scored, "threshold", signals)
 
 
 def sweep_costs(
@@ -73,15 +80,14 @@ def backtest_on_terms(scored: DataFrame, terms: DataFrame, keys: Sequence[str])
 
 def compare_with_holding(scored: DataFrame) -> DataFrame:
     """The strategy's return and drawdown beside those of buying at once and never selling."""
-    runs = _once_per(scored, "rule", ["strategy", "hold"])
-    signal = (F.col("rule") == "hold") | trading.score_above()
+    signals = {"strategy": trading.score_above(), "hold": F.lit(True)}
     figures = [
         F.expr(f"max(if(rule = '{rule}', {metric}, NULL)) AS {rule}_{name}")
-        for rule in ("strategy", "hold")
+        for rule in signals
         for metric, name in (("return_pct", "return_pct"), ("max_drawdown_pct", "drawdown_pct"))
     ]
     return (
-        backtest(runs, signal, keys=["ticker", "rule"])
+        compare_rules(scored, "rule", signals)
         .groupBy("ticker")
         .agg(*figures)
         .withColumn("excess_pct", F.expr("strategy_return_pct - hold_return_pct"))
@@ -137,11 +143,5 @@ def calibration(scored: DataFrame) -> DataFrame:
     )
 
 
-def _once_per(scored: DataFrame, name: str, values: Sequence) -> DataFrame:
-    """A copy of each bar per value, made after the shuffle so that the copies never travel."""
-    bars = scored.select("ticker", "date", "open", "close", "prediction").repartition("ticker")
-    return bars.withColumn(name, F.explode(F.lit(list(dict.fromkeys(values)))))
-
-
 def _measure_accounts(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measure(trading.value_bars(trading.fund(accounts), keys), keys)

@@ -11,26 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.windows import so_far, whole
+from barloom.session import max_group_rows
 
-MAX_GROUP_ROWS = "spark.barloom.maxGroupRows"
-
-_DEFAULT_MAX_GROUP_ROWS = 250_000
 _MAX_LISTED_KEYS = 1_000
 _BANDS_PER_DOUBLING = 1_024
 
 
-def max_group_rows(rows: DataFrame) -> int:
-    """How many rows one window partition may hold, from the session's settings."""
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-
-
 def hot_keys(rows: DataFrame, key: str, *within: str) -> Column | None:
     """A filter for the values of ``key`` that own an oversized group; None if there are none.
 
     Groups are by ``key`` and ``within``. This runs a job over those columns alone. With too many
     hot keys to list, the filter accepts every row.
     """
-    oversized = rows.groupBy(key, *within).count().where(F.col("count") > max_group_rows(rows))
+    sizes = rows.groupBy(key, *within).count()
+    oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
     found = oversized.orderBy(F.desc("count")).select(key).take(_MAX_LISTED_KEYS + 1)
     if not found:
         return None
@@ -88,4 +82,4 @@ def magnitude_band(value: Column) -> Column:
 
 def sequence_block(rows: DataFrame, name: str) -> Column:
     """Bands for an integer column, each holding a bounded number of its distinct values."""
-    return F.expr(f"{name} DIV {max(1, max_group_rows(rows) // 4)}")
+    return F.expr(f"{name} DIV {max(1, max_group_rows(rows.sparkSession) // 4)}")

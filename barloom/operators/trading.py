@@ -8,7 +8,7 @@ The steps are ``with_positions`` → ``pack_holdings`` → ``fund`` → ``ledger
 ``keys`` name one series or account: the ticker, and any setting that varies between runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,14 +42,37 @@ def with_positions(bars: DataFrame, signal: Column, keys: Sequence[str] = TICKER
 
     ``signal`` is any true-or-false expression, and null counts as false.
     """
+    signalled = tradable(bars.withColumn("signal", F.coalesce(signal, F.lit(False))))
+    return signalled.select("*", *_position_columns("signal", keys))
+
+
+def with_positions_by_rule(
+    bars: DataFrame, name: str, signals: Mapping[str | float, Column]
+) -> DataFrame:
+    """Each tradable bar once per signal, with that signal's label in the column ``name``.
+
+    All signals share one sort and the same windows. The bars are copied only afterwards.
+    """
+    flags = {
+        f"signal_{no}": F.coalesce(signal, F.lit(False))
+        for no, signal in enumerate(signals.values())
+    }
+    rules = [
+        F.struct(F.lit(label).alias(name), *_position_columns(flag, TICKER))
+        for label, flag in zip(signals, flags)
+    ]
+    side_by_side = tradable(bars.withColumns(flags)).withColumn("rules", F.array(rules))
+    return side_by_side.select(*bars.columns, F.inline("rules"))
+
+
+def _position_columns(signal: str, keys: Sequence[str]) -> list[Column]:
     series = by_date(*keys)
-    held, was_held = (F.lag("signal", bars_back, False).over(series) for bars_back in (1, 2))
-    side = F.when(held > was_held, "buy").when(held < was_held, "sell")
-    return (
-        tradable(bars.withColumn("signal", F.coalesce(signal, F.lit(False))))
-        .withColumns({"position": held.cast("int"), "side": side})
-        .withColumn("n_buys", F.count(F.when(F.col("side") == "buy", 1)).over(so_far(series)))
-    )
+    held, was_held = (F.lag(signal, bars_back, False).over(series) for bars_back in (1, 2))
+    return [
+        held.cast("int").alias("position"),
+        F.when(held > was_held, "buy").when(held < was_held, "sell").alias("side"),
+        F.sum((held > was_held).cast("int")).over(so_far(series)).alias("n_buys"),
+    ]
 
 
 def pack_holdings(
@@ -88,6 +111,13 @@ def wealth_after(cash: Column, holding: Column, commission: Column, unsold_at: C
     return F.coalesce(cash - shares * unit_cost + shares * unit_yield, cash)
 
 
+def with_terms(packed: DataFrame, cash: float = CASH, commission: float = COMMISSION) -> DataFrame:
+    """Give each series an account of its own, all on the same terms."""
+    check_terms(cash, commission)
+    terms = {"start_cash": F.lit(float(cash)), "commission": F.lit(float(commission))}
+    return packed.withColumns(terms)
+
+
 def fund(accounts: DataFrame) -> DataFrame:
     """Size the packed holdings of each account, given its ``start_cash`` and ``commission``.
 
@@ -125,11 +155,9 @@ def trade(
     keys: Sequence[str] = TICKER,
     with_bars: bool = True,
 ) -> DataFrame:
-    """From bars to funded holdings, giving each series its own account on the same terms."""
-    check_terms(cash, commission)
+    """All steps from bars to funded holdings."""
     packed = pack_holdings(with_positions(bars, signal, keys), keys, with_bars)
-    terms = {"start_cash": F.lit(float(cash)), "commission": F.lit(float(commission))}
-    return fund(packed.withColumns(terms))
+    return fund(with_terms(packed, cash, commission))
 
 
 def ledger(holdings: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:

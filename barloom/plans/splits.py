@@ -45,7 +45,7 @@ def apply_actions(
     is_due = F.col("effective_date").between(since or run_date, run_date)
     notices = action_notices(pages, is_due)
     known = materialize(actions.upsert(warehouse.action_outcomes.read(), notices))
-    affected = warehouse.prices().join(actions.usable(known), "ticker", "left_semi")
+    affected = warehouse.prices(actions.usable(known))
     adjusted = warehouse.adjusted_tickers.replace(adjust_prices(affected, known, datetime.date.max))
     recorded = warehouse.action_outcomes.replace(actions.with_outcome(known, adjusted))
 

@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and scratch space for any session."""
+"""What the library needs from a Spark session: a few settings, task counts and scratch space."""
 
 import tempfile
 import uuid
@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.sources.folders import Folder, plain_parquet_options
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_GROUP_ROWS = "spark.barloom.maxGroupRows"
+WINDOW_BUFFER_ROWS = "spark.sql.windowExec.buffer.in.memory.threshold"
 
+_DEFAULT_MAX_GROUP_ROWS = 250_000
 _HEAVY_TASKS_PER_CORE = 2
 
 
@@ -21,11 +24,24 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # One job generates more than the 100 classes that Spark keeps compiled by default.
         .config("spark.sql.codegen.cache.maxEntries", "1000")
-        # Beyond this many rows each window takes a page of memory. A daily series stays below it.
-        .config("spark.sql.windowExec.buffer.in.memory.threshold", "32768")
     )
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """How many rows a group may hold before it is cut into pieces."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+def widen_window_buffers(spark: SparkSession) -> None:
+    """Let a window's plain buffer hold any group, unless the session has a setting of its own.
+
+    By default a window asks for managed memory from its 4,097th row on. If the sort or shuffle that
+    it feeds has just taken all of that, the task fails, because neither spills for another's sake.
+    """
+    if spark.conf.get(WINDOW_BUFFER_ROWS, None) is None:
+        spark.conf.set(WINDOW_BUFFER_ROWS, 2 * max(max_group_rows(spark), _DEFAULT_MAX_GROUP_ROWS))
+
+
 def count_heavy_tasks(spark: SparkSession) -> int:
     """A number of tasks for work that takes far longer per byte than adaptive execution assumes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schemas
+from barloom.session import widen_window_buffers
 from barloom.sources.folders import read_parquet_or_empty
 
 # What arrives from outside. A job that needs one of these fails without it.
@@ -26,7 +27,8 @@ STATE = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
+    """One input table, with its declared schema. This also readies the session to work on it."""
+    widen_window_buffers(spark)
     path = f"{data_dir}/{name}.parquet"
     if name in STATE:
         return read_parquet_or_empty(spark, path, STATE[name])

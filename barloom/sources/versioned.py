@@ -69,11 +69,15 @@ class VersionedTable:
         self._initial = initial or (lambda: no_rows(folder.spark, file_format.schema))
         self._combine = combine
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
+    def read(self, tickers: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of some ``tickers``. Later writes do not change the result."""
         whole, patches = self._current()
-        rows = self._read(whole) if whole else self._initial()
-        return self._combine([rows, *map(self._read, patches)]) if patches else rows
+        layers = [self._read(whole) if whole else self._initial(), *map(self._read, patches)]
+        if tickers is not None:  # joined first, so that the other tickers' rows are not combined
+            layers = [
+                rows.join(tickers, "ticker", "left_semi").select(rows.columns) for rows in layers
+            ]
+        return self._combine(layers) if patches else layers[0]
 
     def is_written(self) -> bool:
         """Whether any write has been committed."""

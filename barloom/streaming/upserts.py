@@ -60,6 +60,7 @@ def upsert_listings(
 
     A late notice can change what later ones did. So the stream keeps the master as it first found
     it, and all events from ``first_day`` on, and replays those that are due after each delivery.
+    Give it the same ``first_day`` at every start, and let no other job write the master.
     """
     opening, events = warehouse.opening_master, warehouse.listing_events
     if not opening.is_written():

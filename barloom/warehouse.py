@@ -10,6 +10,7 @@ from barloom import schemas
 from barloom.operators import actions, merging
 from barloom.operators.features import feature_schema
 from barloom.operators.indicators import indicator_schema
+from barloom.session import widen_window_buffers
 from barloom.settings import PERIODS
 from barloom.sources import master_csv, report_json, watermark_json
 from barloom.sources.folders import Folder
@@ -41,6 +42,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
+        widen_window_buffers(spark)
         self.spark = spark
         self.root = Folder(spark, root)
         self._seed_dir = seed_dir
@@ -105,9 +107,9 @@ class Warehouse:
         name = "features_" + "_".join(map(str, periods))
         return self._table(name, series_format(feature_schema(periods), is_computed=True))
 
-    def prices(self) -> DataFrame:
-        """All bars as traded."""
-        return self.history.read().select(*schemas.PRICE_COLUMNS)
+    def prices(self, tickers: DataFrame | None = None) -> DataFrame:
+        """All bars as traded, or those of some ``tickers``."""
+        return self.history.read(tickers).select(*schemas.PRICE_COLUMNS)
 
     def adjusted_prices(self) -> DataFrame:
         """All bars with their ``factor``, as of the last run that applied actions.

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from barloom.operators.skew import MAX_GROUP_ROWS
-from barloom.session import CHECKPOINT_DIR, session_builder
+from barloom.session import CHECKPOINT_DIR, MAX_GROUP_ROWS, session_builder
 from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_tables
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from barloom.operators import cleaning, skew
 from barloom.queries import market, market_sql, prices, prices_sql, quality, quality_sql
 from barloom.schemas import BAR_COLUMNS
+from barloom.session import MAX_GROUP_ROWS, WINDOW_BUFFER_ROWS, max_group_rows
+from barloom.sources.inputs import read_table
 from tests.support import assert_same_rows, run_sql, session_settings
 
 STATEMENTS = [
@@ -32,10 +34,19 @@ def test_with_too_many_hot_keys_to_list_every_row_counts_as_hot(spark, all_group
     assert skew.hot_keys(rows.distinct(), "ticker") is None
 
 
+def test_window_buffers_hold_any_ordinary_group_unless_the_user_chose_otherwise(spark, odd_dir):
+    with session_settings(spark, {WINDOW_BUFFER_ROWS: "100"}):
+        read_table(spark, odd_dir, "price_history")
+        assert spark.conf.get(WINDOW_BUFFER_ROWS) == "100"
+        spark.conf.unset(WINDOW_BUFFER_ROWS)
+        read_table(spark, odd_dir, "price_history")
+        assert int(spark.conf.get(WINDOW_BUFFER_ROWS)) > max_group_rows(spark)
+
+
 def test_one_huge_batch_is_filled_by_many_tasks(spark):
     values = [f"if(id % 7000 = 5000, double(id), NULL) AS {name}" for name in BAR_COLUMNS]
     raw = spark.range(40_000).selectExpr("'A' AS ticker", "1L AS batch_id", "id AS seq", *values)
-    few_rows = {skew.MAX_GROUP_ROWS: "1000", "spark.sql.adaptive.enabled": "false"}
+    few_rows = {MAX_GROUP_ROWS: "1000", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, few_rows):
         tasks = cleaning.fill_gaps(raw).groupBy(F.spark_partition_id())
         is_right = F.expr("close = 5000 + 7000 * (greatest(seq - 5000, 0) DIV 7000)")

@@ -35,6 +35,7 @@ _OPTIONS = {
     "stream": {"choices": _STREAMS},
     "--run-date": _DATE | {"required": True, "help": "the day to run for"},
     "--since": _DATE | {"help": "the first day whose notices have not been applied"},
+    "--move-marks": _DATE | {"help": "also advance the watermarks, as of this day"},
     "--csv": {"help": "read this CSV file instead of the table of its lines"},
     "--master-csv": {"help": "a listing master as CSV"},
     "--watermark-json": {"help": "a file or folder of watermark documents"},
@@ -103,8 +104,11 @@ def reload_prices(call: Call) -> Summary:
 
 def merge_prices(call: Call) -> Summary:
     """Keep the input folder's raw batches in the raw layer, and merge them into the history."""
-    prices.land_batches(call.warehouse, call.table("raw_prices"))
-    return _size(prices.rewrite_history(call.warehouse, call.table("raw_prices")))
+    landed = prices.land_batches(call.warehouse, call.table("raw_prices"))
+    merged = prices.rewrite_history(call.warehouse, landed)
+    if call.args.move_marks:
+        prices.rewrite_watermarks(call.warehouse, landed, call.args.move_marks)
+    return _size(merged)
 
 
 def record_actions(call: Call) -> Summary:
@@ -198,7 +202,7 @@ _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     build_master: ["--csv"],
     daily_update: ["--run-date", "--since", "--full-load"],
     reload_prices: ["--run-date"],
-    merge_prices: [],
+    merge_prices: ["--move-marks"],
     record_actions: [],
     build_features: ["--periods"],
     train_models: ["--test-size"],

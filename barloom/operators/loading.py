@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import nan_to_null
 from barloom.functions.text import symbol_of, ticker_of
+from barloom.functions.windows import whole
 from barloom.operators.merging import FULL, INCREMENT
-from barloom.operators.skew import by_group_size, sequence_block, with_rows_before
+from barloom.operators.skew import by_group_size, look_up, sequence_block, with_rows_before
 from barloom.schemas import BAR_COLUMNS
 
 SKIP = "skip"
@@ -37,9 +38,8 @@ def plan_loads(
 
 
 def fetch_ranges(plan: DataFrame, vendor: DataFrame) -> DataFrame:
-    """The vendor's rows in each planned range, under either spelling of the symbol, as raw batches.
+    """The vendor's rows in each planned range, under either spelling of the symbol.
 
-    ``batch_id`` is the time of the fetch in microseconds, so a later fetch has a higher one, and
     ``seq`` is the vendor's order of serving. Columns that the caller added to the plan stay.
     """
     quotes = nan_to_null(vendor, BAR_COLUMNS).select(
@@ -48,25 +48,31 @@ def fetch_ranges(plan: DataFrame, vendor: DataFrame) -> DataFrame:
     ranges = plan.where(F.col("load_mode") != SKIP).drop("symbol", "latest_date")
     fetched = quotes.join(ranges, "ticker").where("date >= start_date AND date < end_date")
     return fetched.selectExpr(
-        "* EXCEPT (start_date, end_date)",
-        "unix_micros(current_timestamp()) AS batch_id",
-        "convert_timezone('UTC', localtimestamp()) AS fetched_at",
+        "* EXCEPT (start_date, end_date)", "CAST(end_date AS TIMESTAMP_NTZ) AS fetched_at"
     )
 
 
-def number_arrivals(batches: DataFrame) -> DataFrame:
-    """Renumber ``seq`` from 1 within each ticker of one fetch, keeping its order."""
+def as_batches(fetched: DataFrame) -> DataFrame:
+    """Make a raw batch of each ticker's fetched rows, with ``seq`` renumbered from 1.
+
+    ``batch_id`` is a checksum of the rows. So a fetch that is repeated gives the same batch again,
+    and one that finds anything changed gives a new batch.
+    """
+    checksum = F.bit_xor(F.xxhash64(*fetched.columns))
 
     def small(rows: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("ticker").orderBy("seq"))
-        return rows.withColumn("seq", place.cast("bigint"))
+        served = Window.partitionBy("ticker").orderBy("seq")
+        place = F.row_number().over(served).cast("bigint")
+        return rows.withColumns({"seq": place, "batch_id": checksum.over(whole(served))})
 
     def large(rows: DataFrame) -> DataFrame:
         tally = rows.withColumn("n", F.lit(1))
         ranked = with_rows_before(tally, ["ticker"], "seq", sequence_block(rows, "seq"))
-        return ranked.withColumn("seq", F.col("n_before") + 1).select(rows.columns)
+        numbered = ranked.withColumn("seq", F.col("n_before") + 1).select(rows.columns)
+        ids = rows.groupBy("ticker").agg(checksum.alias("batch_id"))
+        return look_up(numbered, ids, ["ticker"], spread_by="seq")
 
-    return by_group_size(batches, ["ticker"], small, large)
+    return by_group_size(fetched, ["ticker"], small, large)
 
 
 def advance_marks(

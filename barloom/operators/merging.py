@@ -3,8 +3,9 @@
 Applying batches one after another comes down to two rules, so no loop is needed: everything
 before a ticker's last full load is void, and of what remains the newest row of each date wins.
 
-A bar of the history remembers its ``batch_id`` and its ticker's last ``full_load_id``. So batches
-can be merged in any order and any number of times, and apart from the rest of the history.
+Batches rank by the ``epoch`` that the raw layer gave them, and within it by ``batch_id``. A bar of
+the history remembers its batch's rank, and as ``full_load`` that of its ticker's last full load. So
+batches can be merged in any order and any number of times, and apart from the rest of the history.
 """
 
 from collections.abc import Sequence
@@ -22,14 +23,25 @@ from barloom.session import materialize
 
 FULL, INCREMENT = "full", "incr"
 
-_HISTORY_COLUMNS = (*PRICE_COLUMNS, "batch_id", "full_load_id")
+_HISTORY_COLUMNS = (*PRICE_COLUMNS, "epoch", "batch_id", "full_load")
+_RANK = "struct(epoch, batch_id)"
+_BEFORE_ALL_EPOCHS = 0
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
 
 def as_history(prices: DataFrame) -> DataFrame:
     """Plain bars as a history that is older than every batch."""
-    origin = ["bigint(NULL) AS batch_id", "bigint(NULL) AS full_load_id"]
-    return nan_to_null(prices, BAR_COLUMNS).selectExpr(*PRICE_COLUMNS, *origin)
+    return nan_to_null(prices, BAR_COLUMNS).selectExpr(
+        *PRICE_COLUMNS,
+        f"{_BEFORE_ALL_EPOCHS} AS epoch",
+        "0L AS batch_id",
+        "CAST(NULL AS STRUCT<epoch INT, batch_id BIGINT>) AS full_load",
+    )
+
+
+def in_epoch(raw: DataFrame, epoch: int = _BEFORE_ALL_EPOCHS + 1) -> DataFrame:
+    """Give batches an ``epoch``, unless they have one."""
+    return raw if "epoch" in raw.columns else raw.withColumn("epoch", F.lit(epoch))
 
 
 def history_of(raw: DataFrame) -> DataFrame:
@@ -38,7 +50,7 @@ def history_of(raw: DataFrame) -> DataFrame:
 
 
 def merge_batches(history: DataFrame, raw: DataFrame) -> DataFrame:
-    """The history after all batches, each cleaned alone and applied by rising ``batch_id``.
+    """The history after all batches, each cleaned alone and applied by rising rank.
 
     A full load replaces its ticker's bars, and any other batch upserts whole rows by date.
     """
@@ -46,16 +58,35 @@ def merge_batches(history: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def latest_bars(histories: Sequence[DataFrame]) -> DataFrame:
-    """Several histories as one. If two hold the same batch, the later one's copy counts."""
-    offers = [_as_offers(history, place) for place, history in enumerate(histories)]
-    return _winners(reduce(DataFrame.unionByName, offers))
+    """A history and its patches as one. If two hold the same batch, the later one's copy counts.
+
+    Only bars that a patch can affect are sorted in with it: those among its dates, and all of a
+    ticker if a full load on either side may void the other. The rest pass straight through.
+    """
+    stored, *patches = histories
+    offers = [_as_offers(patch, place) for place, patch in enumerate(patches)]
+    recent = reduce(DataFrame.unionByName, offers)
+    reach = recent.groupBy(F.col("ticker").alias("patched")).agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.min("epoch").alias("least_epoch"),
+        F.min("batch_id").alias("least_id"),
+        F.bool_or(F.isnotnull("full_load")).alias("is_reloaded"),
+    )
+    is_affected = F.expr(
+        """ticker = patched AND (date BETWEEN first_date AND last_date OR is_reloaded
+           OR full_load > struct(least_epoch AS epoch, least_id AS batch_id))"""
+    )
+    affected = _as_offers(stored.join(reach, is_affected, "left_semi"))
+    untouched = stored.join(reach, is_affected, "left_anti")
+    return untouched.unionByName(_winners(affected.unionByName(recent)))
 
 
 def merge_changes(prices: DataFrame, raw: DataFrame) -> DataFrame:
     """The bars that merging batches into plain ``prices`` would insert, update or delete."""
     offers = _with_verdict(_arrivals(raw).unionByName(_as_offers(as_history(prices))))
     # What is left of a date is its stored bar if that lost, then its new bar if one won.
-    contested = offers.where("(batch_id IS NULL) != wins")
+    contested = offers.where(f"(epoch = {_BEFORE_ALL_EPOCHS}) != wins")
     order = _precedence()
     paired = contested.withColumns(
         {f"old_{name}": F.lag(name).over(order) for name in ("date", *BAR_COLUMNS)}
@@ -80,8 +111,8 @@ def _as_offers(history: DataFrame, seq: int = _BEFORE_ALL_ARRIVALS) -> DataFrame
 
 def _arrivals(raw: DataFrame) -> DataFrame:
     """Filled raw rows, of which every ticker has few enough for one task."""
-    full_load_id = f"if(load_mode = '{FULL}', batch_id, NULL) AS full_load_id"
-    rows = raw.selectExpr(*PRICE_COLUMNS, "batch_id", full_load_id, "seq")
+    full_load = f"if(load_mode = '{FULL}', {_RANK}, NULL) AS full_load"
+    rows = in_epoch(raw).selectExpr(*PRICE_COLUMNS, "epoch", "batch_id", full_load, "seq")
 
     def small(tickers: DataFrame) -> DataFrame:
         return fill_small_batches(tickers.repartition("ticker"))
@@ -91,26 +122,26 @@ def _arrivals(raw: DataFrame) -> DataFrame:
 
 def _one_row_per_date(rows: DataFrame) -> DataFrame:
     """Shrink hot tickers to their newest row per date, which the calendar bounds."""
-    reloads = materialize(rows.groupBy("ticker").agg(F.max("full_load_id").alias("full_load_id")))
-    live = rows.drop("full_load_id").join(reloads, "ticker")
-    filled = fill_gaps(live.where("nvl(batch_id >= full_load_id, true)"))
-    return first_per_key(filled, ["ticker", "date"], F.desc("batch_id"), F.desc("seq"))
+    reloads = materialize(rows.groupBy("ticker").agg(F.max("full_load").alias("full_load")))
+    live = rows.drop("full_load").join(reloads, "ticker")
+    filled = fill_gaps(live.where(f"nvl({_RANK} >= full_load, true)"))
+    return first_per_key(filled, ["ticker", "date"], *map(F.desc, ("epoch", "batch_id", "seq")))
 
 
 def _precedence() -> WindowSpec:
-    return Window.partitionBy("ticker").orderBy("date", "batch_id", "seq")
+    return Window.partitionBy("ticker").orderBy("date", "epoch", "batch_id", "seq")
 
 
 def _with_verdict(offers: DataFrame) -> DataFrame:
-    """Add ``wins``, and give each row its ticker's last ``full_load_id``."""
+    """Add ``wins``, and give each row its ticker's last ``full_load``."""
     order = _precedence()
     compared = offers.withColumns(
         {
             "next_date": F.lead("date").over(order),
-            "full_load_id": F.max("full_load_id").over(whole(order)),
+            "full_load": F.max("full_load").over(whole(order)),
         }
     )
-    wins = "NOT next_date <=> date AND nvl(batch_id >= full_load_id, full_load_id IS NULL)"
+    wins = f"NOT next_date <=> date AND nvl({_RANK} >= full_load, true)"
     return compared.withColumn("wins", F.expr(wins))
 
 

@@ -21,7 +21,7 @@ from barloom.operators.features import (
     split_by_time,
 )
 from barloom.operators.listings import distinct_tickers, universes
-from barloom.operators.merging import merge_batches
+from barloom.operators.merging import in_epoch, merge_batches
 from barloom.operators.performance import measure
 from barloom.operators.scenarios import TERMS, backtest_on_terms
 from barloom.plans.daily import run_daily_update
@@ -194,6 +194,7 @@ def _bars_by_series(
     marks = warehouse.watermarks.read()
     plan = materialize(loading.plan_loads(wanted, marks, run_date, F.col("full_load")))
     history = warehouse.history.read().join(plan.select("ticker", "series"), "ticker")
-    batches = loading.fetch_ranges(plan, vendor)
+    fetched = loading.fetch_ranges(plan, vendor).withColumn("batch_id", F.lit(0).cast("bigint"))
+    batches = in_epoch(fetched, warehouse.raw.delivery_epoch() + 1)
     renamed = [rows.withColumn("ticker", F.col("series")) for rows in (history, batches)]
     return merge_batches(*renamed)

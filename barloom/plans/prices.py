@@ -1,17 +1,16 @@
 """Jobs that fetch, land, clean and merge prices.
 
 Bars are always stored before their watermarks. A job that dies in between fetches the same days
-again on its next start, and merging them twice changes nothing.
+again on its next start, and neither landing nor merging them twice changes anything.
 """
 
 import datetime
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.operators import cleaning, loading, merging
-from barloom.schemas import RAW_COLUMNS, RAW_KEY
+from barloom.schemas import RAW_COLUMNS
 from barloom.session import materialize
 from barloom.warehouse import Warehouse
 
@@ -28,22 +27,25 @@ def fetch_batches(
     """Land the missing bars of the distinct ``tickers`` in the raw layer and return them."""
     plan = loading.plan_loads(tickers, warehouse.watermarks.read(), run_date, full_load)
     # Spark knows the size of a stored plan, and doesn't shuffle the vendor's table for a small one.
-    return warehouse.raw.append(loading.fetch_ranges(materialize(plan), vendor))
+    fetched = loading.fetch_ranges(materialize(plan), vendor)
+    return warehouse.raw.add_fetch(loading.as_batches(fetched), run_date)
 
 
 def land_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """Store each row that the raw layer lacks, once, and return those rows."""
-    rows = cleaning.drop_copies(batches.selectExpr(*RAW_COLUMNS))
-    if not warehouse.raw.is_empty():
-        stored = in_batch_range(warehouse.raw.read(), batches)
-        rows = rows.join(stored, list(RAW_KEY), "left_anti")
-    return warehouse.raw.append(rows)
+    """Store each row that the raw layer lacks, once, and return all it holds of these batches."""
+    rows = batches.selectExpr(*RAW_COLUMNS)
+    return warehouse.raw.add_delivery(cleaning.drop_copies(rows), batches)
 
 
-def in_batch_range(raw: DataFrame, batches: DataFrame) -> DataFrame:
-    """The raw rows from the first to the last id of ``batches``. The scan skips all other files."""
-    first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
-    return raw.where(F.col("batch_id").between(first, last))
+def merge_delivery(warehouse: Warehouse, batches: DataFrame, run_date: datetime.date) -> None:
+    """Land, merge and mark delivered batches, rewriting nothing that is stored.
+
+    A batch may come in several deliveries, but must be cleaned as a whole. So all that has landed
+    of it is merged again.
+    """
+    landed = land_batches(warehouse, batches)
+    patch_history(warehouse, landed)
+    patch_watermarks(warehouse, landed, run_date)
 
 
 def store_cleaned(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -60,12 +62,13 @@ def store_cleaned(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 
 def patch_history(warehouse: Warehouse, batches: DataFrame) -> None:
     """Merge batches by writing only their own bars. The stored history is not even read."""
-    warehouse.history.patch(merging.history_of(batches))
+    warehouse.history.patch(merging.history_of(_ranked(warehouse, batches)))
 
 
 def rewrite_history(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge batches that rival the history in size into a new copy of it, and return its bars."""
-    warehouse.history.replace(merging.merge_batches(warehouse.history.read(), batches))
+    merged = merging.merge_batches(warehouse.history.read(), _ranked(warehouse, batches))
+    warehouse.history.replace(merged)
     return warehouse.prices()
 
 
@@ -106,3 +109,8 @@ def reload_prices(
     prices = rewrite_history(warehouse, batches)
     rewrite_watermarks(warehouse, batches, run_date)
     return prices
+
+
+def _ranked(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """Batches that did not come through the raw layer rank as if they were delivered now."""
+    return merging.in_epoch(batches, warehouse.raw.delivery_epoch())

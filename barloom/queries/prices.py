@@ -62,8 +62,7 @@ def fetch_price_batches(
     vendor = read_table(spark, data_dir, "vendor_prices")
     batches = prices.fetch_batches(warehouse, _listed(spark, data_dir), vendor, run_date, full_load)
     prices.rewrite_watermarks(warehouse, batches, run_date)
-    landed = batches.select("ticker", "seq", "load_mode", "date", *BAR_COLUMNS)
-    return loading.number_arrivals(landed)
+    return batches.select("ticker", "seq", "load_mode", "date", *BAR_COLUMNS)
 
 
 def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ BACKTEST_REQUESTS = (
 )
 
 # Tables that jobs store
-HISTORY = f"{PRICES}, batch_id BIGINT, full_load_id BIGINT"
+HISTORY = f"{PRICES}, epoch INT, batch_id BIGINT, full_load STRUCT<epoch INT, batch_id BIGINT>"
 ADJUSTED_PRICES = f"{PRICES}, factor DOUBLE"
 CLEANED_BATCHES = (
     f"ticker STRING, batch_id BIGINT, date DATE, bar_no BIGINT, {_BAR}, "

@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +17,9 @@ WINDOW_BUFFER_ROWS = "spark.sql.windowExec.buffer.in.memory.threshold"
 
 _DEFAULT_MAX_GROUP_ROWS = 250_000
 _HEAVY_TASKS_PER_CORE = 2
+_SMALL_BYTES_PER_CORE = 32 * 2**20
+
+_passing: ContextVar[ExitStack | None] = ContextVar("passing_scratch", default=None)
 
 
 def session_builder() -> SparkSession.Builder:
@@ -49,14 +56,16 @@ def count_heavy_tasks(spark: SparkSession) -> int:
 
 
 def use_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Spread rows that are costly to parse, if they come from fewer files than there are cores.
+    """Spread rows that are costly to parse, if their files are too few and small for every core.
 
-    A large table has many files, and is not shuffled.
+    A large table is split by its scan, and is not shuffled.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= n_cores:
+    if rows.isStreaming or len(files := rows.inputFiles()) >= n_cores:
         return rows
-    return rows.repartition(n_cores, unique_key)
+    n_bytes = sum(Folder(rows.sparkSession, unquote(file)).n_bytes() for file in files)
+    is_small = n_bytes < n_cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(n_cores, unique_key) if is_small else rows
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -70,10 +79,20 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         parent = tempfile.gettempdir()
     folder = Folder(spark, parent) / f"barloom-{uuid.uuid4().hex}"
-    folder.create_until_exit()
+    remove = folder.create_until_exit()
+    if (removals := _passing.get()) is not None:
+        removals.callback(remove)
     return folder.path
 
 
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, when it ends."""
+    with ExitStack() as removals:
+        removals.callback(_passing.reset, _passing.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, as a written table that outlives any executor."""
     spark = rows.sparkSession

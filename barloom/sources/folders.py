@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A writer holds a whole row group in memory that Spark doesn't manage, and cannot spill it.
@@ -38,14 +40,28 @@ class Folder:
         file_system, path = self._locate(f"{self.path}/{name}")
         file_system.create(path, False).close()
 
-    def create_until_exit(self) -> None:
-        """Make a new folder, which is removed again when the application ends."""
+    def n_bytes(self) -> int:
+        """The size of a file, or of all files in a folder."""
+        file_system, path = self._locate(self.path)
+        return file_system.getContentSummary(path).getLength()
+
+    def create_until_exit(self) -> Callable[[], None]:
+        """Make a new folder, which is removed again when the application ends.
+
+        The function that is returned removes it sooner.
+        """
         file_system, path = self._locate(self.path)
         if file_system.exists(path):
             raise FileExistsError(self.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+        def remove() -> None:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+        return remove
+
     def _locate(self, location: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

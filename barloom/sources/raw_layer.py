@@ -1,6 +1,12 @@
-"""The raw layer: every fetched batch as it came, appended and never changed."""
+"""The raw layer: every batch as it came, each row stored once and never changed.
 
-import time
+Batches come from two sources whose ids have nothing to do with each other: a feed that delivers
+them, and our own fetches from the vendor. So each batch gets an ``epoch`` when it first lands.
+Every fetch has an epoch of its own, and the deliveries between two fetches share one. A later
+epoch outranks an earlier one, and only within an epoch does ``batch_id`` decide.
+"""
+
+import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,38 +14,86 @@ from pyspark.sql import functions as F
 from barloom import schemas
 from barloom.sources.folders import Folder, no_rows
 
+_STORED = f"{schemas.RAW_PRICES}, epoch INT"
+_INDEX = "ticker STRING, batch_id BIGINT, landing STRING"
+_FETCH, _DELIVERY = "fetch", "delivery"
+_KEY = list(schemas.BATCH_KEY)
+
 
 class RawLayer:
-    """Parquet under ``load_mode=<mode>/landing=<time>``, so no batch overwrites another."""
+    """Parquet under ``load_mode=<mode>/landing=<name>``, so no batch overwrites another.
 
-    def __init__(self, folder: Folder) -> None:
-        self.folder = folder
+    ``records`` is a folder for a marker per landing, and for the list of each delivery's batches.
+    """
 
-    def is_empty(self) -> bool:
-        """Whether no row has landed yet."""
-        return not self.folder.glob("load_mode=*")
+    def __init__(self, folder: Folder, records: Folder) -> None:
+        self.folder = folder
+        self._markers, self._index = records / "landings", records / "batches"
 
     def read(self, ticker: str | None = None, load_mode: str | None = None) -> DataFrame:
         """The stored rows, optionally of one ticker or load mode. A missing folder has none."""
-        rows = self._read("load_mode=*")
+        rows = self._read(self._paths("*"))
         if ticker is not None:
             rows = rows.where(F.col("ticker") == ticker)
         if load_mode is not None:
             rows = rows.where(F.col("load_mode") == load_mode)
         return rows
 
-    def append(self, batches: DataFrame) -> DataFrame:
-        """Store rows, and return them as read back. Empty input writes no data file."""
-        landing = time.time_ns()
-        rows = batches.selectExpr(*schemas.RAW_COLUMNS, f"{landing} AS landing")
-        rows.write.mode("append").partitionBy("load_mode", "landing").parquet(self.folder.path)
-        return self._read(f"load_mode=*/landing={landing}")
+    def delivery_epoch(self) -> int:
+        """The epoch of a batch that is delivered now."""
+        return 2 * self._last_landing(_FETCH) + 1
+
+    def add_fetch(self, rows: DataFrame, run_date: datetime.date) -> DataFrame:
+        """Store fetched batches, unless a fetch of the same date has, and return them as stored."""
+        earlier = self._paths(f"*-{_FETCH}-{run_date}")
+        landing = self._new_landing(f"{_FETCH}-{run_date}")
+        return self._add(rows, rows, landing, self.delivery_epoch() - 1, earlier)
+
+    def add_delivery(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        """Store those of the distinct ``rows`` that are new, and return their ``batches`` whole.
+
+        Of the stored rows, only the landings that hold part of these batches are read.
+        """
+        is_first, landing = not self._last_landing(_DELIVERY), self._new_landing(_DELIVERY)
+        # Listed before they are stored: a listed batch without rows does no harm.
+        listing = (self._index / f"landing={landing}").path
+        batches.select(_KEY).distinct().write.parquet(listing)
+        reader = self.folder.spark.read.schema(_INDEX)
+        listed, earlier = reader.parquet(listing), []
+        if not is_first:
+            first, last = listed.agg(F.min("batch_id"), F.max("batch_id")).first()
+            index = reader.parquet(self._index.path).where(F.col("batch_id").between(first, last))
+            [names] = index.join(listed, _KEY, "left_semi").agg(F.collect_set("landing")).first()
+            earlier = [path for name in names for path in self._paths(name)]
+        return self._add(rows, listed, landing, self.delivery_epoch(), earlier)
+
+    def _add(
+        self, rows: DataFrame, batches: DataFrame, landing: str, epoch: int, earlier: list[str]
+    ) -> DataFrame:
+        known = self._read(earlier).join(batches.select(_KEY), _KEY, "left_semi")
+        epochs = known.groupBy(_KEY).agg(F.min("epoch").alias("epoch"))
+        new = rows.join(known, list(schemas.RAW_KEY), "left_anti").join(epochs, _KEY, "left")
+        labels = f"nvl(epoch, {epoch}) AS epoch", f"'{landing}' AS landing"
+        writer = new.selectExpr(*schemas.RAW_COLUMNS, *labels).write.mode("append")
+        writer.partitionBy("load_mode", "landing").parquet(self.folder.path)
+        return self._read(self._paths(landing)).unionByName(known)
+
+    def _last_landing(self, kind: str = "") -> int:
+        names = (path.split("/")[-1] for path in self._markers.glob(f"*-{kind}*"))
+        return max((int(name.split("-")[0]) for name in names), default=0)
+
+    def _new_landing(self, kind: str) -> str:
+        name = f"{self._last_landing() + 1:08d}-{kind}"
+        self._markers.touch(name)
+        return name
+
+    def _paths(self, landing: str) -> list[str]:
+        return self.folder.glob(f"load_mode=*/landing={landing}")
 
-    def _read(self, pattern: str) -> DataFrame:
-        spark, paths = self.folder.spark, self.folder.glob(pattern)
+    def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return no_rows(spark, schemas.RAW_PRICES)
-        reader = spark.read.schema(f"{schemas.RAW_PRICES}, landing BIGINT")
+            return no_rows(self.folder.spark, _STORED)
+        reader = self.folder.spark.read.schema(f"{_STORED}, landing STRING")
         stored = reader.option("basePath", self.folder.path).parquet(*paths)
         # Empty text in a folder name comes back as null.
-        return stored.fillna("", "load_mode").selectExpr(*schemas.RAW_COLUMNS)
+        return stored.fillna("", "load_mode").selectExpr(*schemas.RAW_COLUMNS, "epoch")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.schemas import BAR_COLUMNS, BATCH_KEY
-from barloom.session import materialize
+from barloom.session import materialize, passing_scratch
 from barloom.streaming.runner import catch_up
 from barloom.warehouse import Warehouse
 
@@ -36,6 +36,7 @@ def count_loads(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
         *[f"if(nanvl({name}, NULL) IS NULL, seen, 0) AS {name}" for name in BAR_COLUMNS],
     )
 
+    @passing_scratch()
     def recount(delivery: DataFrame, _delivery_no: int) -> None:
         masks = materialize(_combine_masks(delivery))
         days = masks.agg(F.collect_set("fetch_date")).first()[0]

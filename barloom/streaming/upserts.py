@@ -9,12 +9,11 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom import schemas
 from barloom.operators import actions, listings
 from barloom.operators.notices import action_notices
-from barloom.plans.prices import in_batch_range, patch_history, patch_watermarks
-from barloom.session import materialize
-from barloom.sources.inputs import read_table, stream_table
+from barloom.plans.prices import merge_delivery
+from barloom.session import passing_scratch
+from barloom.sources.inputs import stream_table
 from barloom.streaming.runner import catch_up
 from barloom.warehouse import Warehouse
 
@@ -27,17 +26,13 @@ def upsert_prices(
 ) -> DataFrame:
     """Merge the raw batches that land in an input folder, and return all bars.
 
-    A batch may be spread over several deliveries, but must be cleaned as a whole. So the stream
-    only tells which batches have grown, and all that has landed of those is merged.
+    A delivery costs what it brings: neither earlier files nor the history are read again.
     """
-    spark, key = warehouse.spark, list(schemas.BATCH_KEY)
-    arrivals = stream_table(spark, data_dir, "raw_prices", files_per_delivery).select(*key, "date")
+    arrivals = stream_table(warehouse.spark, data_dir, "raw_prices", files_per_delivery)
 
     def merge(delivery: DataFrame, _delivery_no: int) -> None:
-        grown = materialize(delivery.groupBy(key).agg(F.max("date").alias("date")))
-        landed = in_batch_range(read_table(spark, data_dir, "raw_prices"), grown)
-        patch_history(warehouse, landed.join(grown, key, "left_semi"))
-        patch_watermarks(warehouse, grown, run_date)
+        with passing_scratch():
+            merge_delivery(warehouse, delivery, run_date)
 
     catch_up(arrivals.writeStream.foreachBatch(merge), warehouse, "prices")
     return warehouse.prices()

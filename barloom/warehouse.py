@@ -54,7 +54,7 @@ class Warehouse:
         self.listing_events = self._table("listing_events", parquet_format(schemas.LISTING_EVENTS))
 
         # Prices
-        self.raw = RawLayer(self.root / "raw")
+        self.raw = RawLayer(self.root / "raw", self.root / "raw_records")
         self.cleaned = self._table("cleaned", parquet_format(schemas.CLEANED_BATCHES))
         self.history = self._table(
             "history",

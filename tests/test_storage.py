@@ -112,8 +112,10 @@ def test_the_raw_layer_keeps_each_row_once_under_its_mode(spark, tmp_path):
     assert land_batches(warehouse, frame(spark, [], schemas.RAW_PRICES)).isEmpty()
     assert warehouse.raw.read().isEmpty() and not list(tmp_path.rglob("*.parquet"))
 
-    for rows, n_new in [(first[:1] * 2, 1), (first + second, 2), (second, 0), ([], 0)]:
-        assert land_batches(warehouse, frame(spark, rows, schemas.RAW_PRICES)).count() == n_new
+    deliveries = [(first[:1] * 2, 1, 1), (first[1:] + second, 3, 3), (second, 1, 3), ([], 0, 3)]
+    for rows, n_in_batches, n_stored in deliveries:
+        landed = land_batches(warehouse, frame(spark, rows, schemas.RAW_PRICES))
+        assert (landed.count(), warehouse.raw.read().count()) == (n_in_batches, n_stored)
     increments = warehouse.raw.read("0123", "incr")
     assert rows_of(increments, "ticker", "close") == [("0123", 3)]
     assert "PartitionFilters: []" not in plan_of(increments)

@@ -1,19 +1,21 @@
 """The action log: splits and reverse splits, each known once per ticker, date and kind.
 
 A ratio is the price multiplier for earlier bars. An entry remembers the notice it came from as
-``(page_id, row_pos)``, so notices can be merged in any order and any number of times.
+``(page_id, row_pos)``, so notices can be merged in any order and any number of times. Its
+``applied_by`` names the job that applied it to the prices, and is null until one has.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import HYPHEN_DATE, SLASH_DATE, parse_date, parse_ratio
-from barloom.functions.windows import first_per_key
+from barloom.functions.windows import so_far
 from barloom.schemas import ACTION_KEY
 
-LOG_COLUMNS = (*ACTION_KEY, "ratio", "page_id", "row_pos")
+NOTICE_COLUMNS = (*ACTION_KEY, "ratio", "page_id", "row_pos")
+DAILY, CAUGHT_UP = "daily", "caught_up"
 APPLIED, INVALID_RATIO, NO_BARS = "applied", "invalid_ratio", "no_bars"
 
 # A ratio of 0 would wipe out all prices, so it is as bad as none.
@@ -60,15 +62,34 @@ def log_from_recorded(action_rows: DataFrame) -> DataFrame:
         usable(parse_recorded(action_rows))
         .groupBy(*ACTION_KEY)
         .agg(F.max_by("ratio", "action_id").alias("ratio"))
-        .selectExpr("*", "bigint(NULL) AS page_id", "int(NULL) AS row_pos")
+        .selectExpr(
+            "*", "bigint(NULL) AS page_id", "int(NULL) AS row_pos", "string(NULL) AS applied_by"
+        )
     )
 
 
 def upsert(*sources: DataFrame) -> DataFrame:
-    """Logs and notices merged into one log. The latest notice with a usable ratio wins."""
-    entries = reduce(DataFrame.union, [source.selectExpr(*LOG_COLUMNS) for source in sources])
-    precedence = F.expr("nvl(ratio, 0) > 0").desc(), F.desc("page_id"), F.desc("row_pos")
-    return first_per_key(entries, ACTION_KEY, *precedence)
+    """Logs and notices merged into one log.
+
+    The latest notice with a usable ratio wins, and an action that was applied stays applied.
+    """
+
+    def as_entries(source: DataFrame) -> DataFrame:
+        applied_by = "applied_by" if "applied_by" in source.columns else "string(NULL)"
+        return source.selectExpr(*NOTICE_COLUMNS, f"{applied_by} AS applied_by")
+
+    best = F.expr("max(struct(nvl(ratio, 0) > 0, page_id, row_pos, ratio)) AS best")
+    return (
+        reduce(DataFrame.union, map(as_entries, sources))
+        .groupBy(*ACTION_KEY)
+        .agg(best, F.max("applied_by").alias("applied_by"))
+        .select(*ACTION_KEY, "best.ratio", "best.page_id", "best.row_pos", "applied_by")
+    )
+
+
+def as_applied(entries: DataFrame, job: str) -> DataFrame:
+    """The same actions as log entries that ``job`` has applied."""
+    return entries.select(*NOTICE_COLUMNS, F.lit(job).alias("applied_by"))
 
 
 def log_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -88,6 +109,34 @@ def with_outcome(log: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``outcome``: an action fails if its ratio is invalid or its ticker has no bars."""
     priced = prices.select("ticker").distinct().withColumn("outcome", F.lit(APPLIED))
     outcome = F.when(F.col("ratio") > 0, F.coalesce("outcome", F.lit(NO_BARS)))
-    return log.join(priced, "ticker", "left").withColumn(
-        "outcome", outcome.otherwise(INVALID_RATIO)
+    return log.join(priced, "ticker", "left").select(
+        *NOTICE_COLUMNS, outcome.otherwise(INVALID_RATIO).alias("outcome")
+    )
+
+
+def effects(log: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each action's ``status``, its number of earlier bars, and the closes on either side of it.
+
+    Actions are sorted in among the bars, ahead of their day's bar, so no range is joined.
+    """
+    bars = prices.selectExpr("ticker", "date AS effective_date", "struct(close) AS bar")
+    timeline = log.unionByName(bars, allowMissingColumns=True)
+    order, series = [F.col("effective_date"), F.isnotnull("bar")], Window.partitionBy("ticker")
+    before, after = so_far(series.orderBy(order)), so_far(series.orderBy(*map(F.desc, order)))
+    neighbours = timeline.withColumns(
+        {
+            "n_bars_before": F.count("bar").over(before),
+            "last_bar": F.last("bar", ignorenulls=True).over(before),
+            "next_bar": F.last("bar", ignorenulls=True).over(after),
+        }
+    )
+    return neighbours.where("bar IS NULL").selectExpr(
+        *ACTION_KEY,
+        "ratio",
+        f"""CASE WHEN applied_by IS NULL THEN 'pending'
+                 WHEN last_bar IS NULL AND next_bar IS NULL THEN '{NO_BARS}'
+                 ELSE applied_by END AS status""",
+        "n_bars_before",
+        "last_bar.close AS close_before",
+        "next_bar.close AS close_after",
     )

@@ -53,6 +53,20 @@ def adjust_prices(prices: DataFrame, log: DataFrame, as_of: datetime.date) -> Da
     return _scale(factored, TRADED_PRICES, ["volume"]).withColumnRenamed("_factor", "factor")
 
 
+def apply_factors(bars: DataFrame, factors: DataFrame) -> DataFrame:
+    """Adjust daily bars by stored intervals, each from ``from_date`` until its ``date``.
+
+    Adds ``factor``, and ``is_adjusted`` for the bars that any action comes after. The calendar
+    bounds both sides, so they are joined on the ticker alone, which keeps any bucketing.
+    """
+    ranges = factors.selectExpr("ticker AS _ticker", "from_date", "date AS _until", "factor")
+    covers = F.expr("ticker = _ticker AND date < _until AND nvl(date >= from_date, true)")
+    factored = bars.join(ranges, covers, "left").selectExpr(
+        *bars.columns, "nvl(factor, 1D) AS _factor", "factor IS NOT NULL AS is_adjusted"
+    )
+    return _scale(factored, TRADED_PRICES, ["volume"]).withColumnRenamed("_factor", "factor")
+
+
 def adjust_by_name(
     table: DataFrame, ticker: Column, log: DataFrame, as_of: datetime.date
 ) -> DataFrame:

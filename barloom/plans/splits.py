@@ -1,4 +1,9 @@
-"""Jobs that record split notices and adjust prices for them."""
+"""Jobs that record split notices and adjust prices for them.
+
+All actions live in one log, which says of each whether it has been applied. Applying actions
+stores their tickers' factors anew, and the warehouse joins those to the bars on every read. So no
+bar is rewritten, none is adjusted twice, and bars that are loaded later are covered as well.
+"""
 
 import datetime
 import logging
@@ -8,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators import actions
-from barloom.operators.adjustment import adjust_prices
+from barloom.operators.adjustment import factor_intervals
 from barloom.operators.notices import action_notices
 from barloom.session import materialize
 from barloom.warehouse import Warehouse
@@ -37,20 +42,42 @@ def apply_actions(
     run_date: datetime.date,
     since: datetime.date | None = None,
 ) -> Counter[str]:
-    """Adjust prices for the actions of the run date, or of all days from ``since`` to it.
+    """Log and apply what the pages announce for the run date, or for all days from ``since``.
 
-    The actions join those of earlier runs in ``action_outcomes``, and the adjusted bars are derived
-    afresh from all of them. Returns how many of this run's actions had each outcome.
+    The table ``action_outcomes`` reports on each of these actions. Returns how many had each
+    outcome.
     """
     is_due = F.col("effective_date").between(since or run_date, run_date)
-    notices = action_notices(pages, is_due)
-    known = materialize(actions.upsert(warehouse.action_outcomes.read(), notices))
-    affected = warehouse.prices(actions.usable(known))
-    adjusted = warehouse.adjusted_tickers.replace(adjust_prices(affected, known, datetime.date.max))
-    recorded = warehouse.action_outcomes.replace(actions.with_outcome(known, adjusted))
+    announced = actions.upsert(action_notices(pages, is_due))
+    judged = actions.with_outcome(announced, warehouse.priced_tickers())
+    reported = warehouse.action_outcomes.replace(judged)
 
-    outcomes = Counter(dict(recorded.where(is_due).groupBy("outcome").count().collect()))
+    outcomes = Counter(dict(reported.groupBy("outcome").count().collect()))
+    if outcomes.total() > outcomes[actions.INVALID_RATIO]:
+        applied = actions.as_applied(actions.usable(reported), actions.DAILY)
+        _store_factors(warehouse, warehouse.action_log.patch(applied))
     for failure in (actions.INVALID_RATIO, actions.NO_BARS):
         if outcomes[failure]:
-            log.warning("%d actions were not applied: %s", outcomes[failure], failure)
+            log.warning("%d actions changed no price: %s", outcomes[failure], failure)
     return outcomes
+
+
+def apply_due(warehouse: Warehouse, due_by: datetime.date) -> int:
+    """Apply every logged action up to a date that no job has applied, and return their number.
+
+    All factors are worked out again, which also brings in ratios that were corrected since.
+    """
+    due = warehouse.action_log.read().where(F.col("effective_date") <= due_by)
+    missed = actions.as_applied(due.where("applied_by IS NULL"), actions.CAUGHT_UP)
+    n_applied = warehouse.action_log.patch(missed).count()
+    _store_factors(warehouse)
+    return n_applied
+
+
+def _store_factors(warehouse: Warehouse, tickers: DataFrame | None = None) -> None:
+    """Derive the factors of some tickers, or of all, from their applied actions."""
+    applied = warehouse.action_log.read(tickers).where("applied_by IS NOT NULL")
+    intervals = factor_intervals(applied, datetime.date.max)
+    factors = intervals.selectExpr("ticker", "effective_date AS date", "from_date", "factor")
+    store = warehouse.split_factors.replace if tickers is None else warehouse.split_factors.patch
+    store(factors)

@@ -4,7 +4,7 @@ That SQL states each result in the most literal way, with loops and joins where
 closed forms, and it shares no logic with that code. It is meant for small tables.
 """
 
-from barloom.queries.context import RUN_DATE
+from barloom.queries.context import NEXT_RUN_DATE, RUN_DATE
 from barloom.schemas import BAR_COLUMNS
 
 
@@ -14,6 +14,7 @@ def present(name: str) -> str:
 
 
 TODAY = f"DATE '{RUN_DATE}'"
+NEXT_DAY = f"DATE '{NEXT_RUN_DATE}'"
 BAR = ", ".join(BAR_COLUMNS)
 PRESENT_BAR = ", ".join(f"{present(name)} AS {name}" for name in BAR_COLUMNS)
 HISTORY = f"SELECT ticker, date, {PRESENT_BAR} FROM price_history"

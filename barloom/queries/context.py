@@ -9,6 +9,7 @@ from barloom.warehouse import Warehouse
 
 # Queries never read the clock, so their results repeat. These dates are their defaults.
 RUN_DATE = datetime.date(2025, 3, 28)
+NEXT_RUN_DATE = datetime.date(2025, 3, 31)
 FIRST_MISSED_DAY = datetime.date(2025, 3, 12)
 
 

@@ -12,7 +12,7 @@ from barloom.operators.listings import distinct_tickers
 from barloom.operators.requests import only_requested
 from barloom.plans import prices
 from barloom.plans.daily import DailyReport, run_daily_update
-from barloom.queries.context import RUN_DATE, trial_warehouse
+from barloom.queries.context import NEXT_RUN_DATE, RUN_DATE, trial_warehouse
 from barloom.schemas import BAR_COLUMNS, RAW_KEY
 from barloom.sources.inputs import read_table
 from barloom.sources.vendor_files import standardize_extract
@@ -123,7 +123,7 @@ def daily_update(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     """The adjusted history after the daily job: listings, new prices, and the day's splits."""
     warehouse = trial_warehouse(spark, data_dir)
     _run_daily(warehouse, data_dir, run_date).raise_on_failure()
-    return warehouse.adjusted_prices().drop("factor")
+    return warehouse.adjusted_prices().drop("factor", "is_adjusted")
 
 
 def daily_update_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -149,6 +149,21 @@ def daily_update_restart(
     return quality.history_inventory(reopened.adjusted_prices()).join(marks, "ticker", "left")
 
 
+def daily_update_next_day(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, next_date: date = NEXT_RUN_DATE
+) -> DataFrame:
+    """The adjusted history after two daily jobs, with corrections delivered between them.
+
+    Later jobs' bars win, and the splits of both days compound on old and new bars alike.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    _run_daily(warehouse, data_dir, run_date).raise_on_failure()
+    prices.merge_delivery(warehouse, read_table(spark, data_dir, "next_raw_prices"), run_date)
+    feeds = [read_table(spark, data_dir, f"next_{x}") for x in ("notice_pages", "vendor_prices")]
+    run_daily_update(warehouse, *feeds, next_date).raise_on_failure()
+    return warehouse.adjusted_prices().drop("is_adjusted")
+
+
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_tickers(read_table(spark, data_dir, "listings"))
 

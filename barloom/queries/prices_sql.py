@@ -3,6 +3,7 @@
 from barloom.queries.common_sql import (
     BAR,
     HISTORY,
+    NEXT_DAY,
     PRESENT_BAR,
     REQUEST_ENTRIES,
     TODAY,
@@ -10,7 +11,7 @@ from barloom.queries.common_sql import (
     symbol_of,
 )
 from barloom.queries.listings_sql import UPDATED_MASTER
-from barloom.queries.splits_sql import ACTION_NOTICES, ACTIONS_OF_THE_DAY, adjusted
+from barloom.queries.splits_sql import ACTION_NOTICES, ACTIONS_OF_THE_DAY, MERGED_LOG, adjusted
 from barloom.schemas import BAR_COLUMNS
 
 _ISO_DATE = (r"\d{4}-\d\d-\d\d", "%Y-%m-%d")
@@ -36,7 +37,7 @@ STANDARD_QUOTES = f"""
 SELECT quote_id, split_part(symbol, '.', 1) AS ticker, date, {PRESENT_BAR} FROM vendor_prices"""
 
 
-def load_plan(master: str, full_load: bool = False) -> str:
+def load_plan(master: str, full_load: bool = False, marks: str = WATERMARKS) -> str:
     """The range to fetch for each ticker of a master."""
     return f"""
     SELECT ticker, {symbol_of("ticker")} AS symbol, latest_date,
@@ -44,15 +45,15 @@ def load_plan(master: str, full_load: bool = False) -> str:
                 WHEN latest_date + 1 >= {TODAY} THEN 'skip' ELSE 'incr' END AS load_mode,
            if(load_mode = 'full', DATE '1970-01-01', latest_date + 1) AS start_date,
            {TODAY} AS end_date
-    FROM (SELECT DISTINCT ticker FROM ({master})) LEFT JOIN ({WATERMARKS}) USING (ticker)"""
+    FROM (SELECT DISTINCT ticker FROM ({master})) LEFT JOIN ({marks}) USING (ticker)"""
 
 
-def fetched(master: str, full_load: bool = False) -> str:
+def fetched(master: str, full_load: bool = False, marks: str = WATERMARKS) -> str:
     """One batch for each ticker of a master."""
     return f"""
     SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY quote_id) AS seq, load_mode,
            date, {BAR}, 0 AS batch_id
-    FROM ({STANDARD_QUOTES}) JOIN ({load_plan(master, full_load)}) USING (ticker)
+    FROM ({STANDARD_QUOTES}) JOIN ({load_plan(master, full_load, marks)}) USING (ticker)
     WHERE date >= start_date AND date < end_date"""
 
 
@@ -71,13 +72,13 @@ def _cleaned(rows: str) -> str:
     return _last_of_date(_filled(_filled(rows, "ASC"), "DESC"))
 
 
-def merged(batches: str) -> str:
+def merged(batches: str, history: str = HISTORY) -> str:
     """The history after the batches: rows that no later full load or equal date has replaced."""
     return f"""
     WITH batches AS MATERIALIZED ({batches}),
     offered AS (
         SELECT ticker, date, {BAR}, batch_id::HUGEINT AS batch_id FROM ({_cleaned("FROM batches")})
-        UNION ALL SELECT *, -1e30::HUGEINT FROM ({HISTORY})),
+        UNION ALL SELECT *, -1e30::HUGEINT FROM ({history})),
     full_loads AS (SELECT DISTINCT ticker, batch_id FROM batches WHERE load_mode = 'full')
     SELECT ticker, date, {BAR} FROM offered o
     ANTI JOIN full_loads f ON f.ticker = o.ticker AND f.batch_id > o.batch_id
@@ -144,3 +145,41 @@ WITH marks AS (
 SELECT ticker, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date,
        sum(close) AS close_sum, sum(volume) AS volume_sum, latest_date
 FROM ({DAILY_HISTORY}) LEFT JOIN marks USING (ticker) GROUP BY ALL"""
+
+ACTION_EFFECTS = f"""
+WITH bars AS MATERIALIZED ({adjusted(merged(_DAILY_BATCHES), MERGED_LOG)}),
+daily AS (SELECT ticker, effective_date, kind, true AS is_daily FROM ({ACTIONS_OF_THE_DAY}))
+SELECT ticker, effective_date, kind, ratio,
+       CASE WHEN effective_date > {TODAY} THEN 'pending' WHEN count(date) = 0 THEN 'no_bars'
+            WHEN bool_or(is_daily) THEN 'daily' ELSE 'caught_up' END AS status,
+       count(*) FILTER (date < effective_date) AS n_bars_before,
+       last(close ORDER BY date) FILTER (date < effective_date) AS close_before,
+       first(close ORDER BY date) FILTER (date >= effective_date) AS close_after
+FROM ({MERGED_LOG}) LEFT JOIN daily USING (ticker, effective_date, kind)
+LEFT JOIN bars USING (ticker) GROUP BY ticker, effective_date, kind, ratio"""
+
+
+def _on_the_next_day(sql: str) -> str:
+    """The same statement with the feeds and the date of the next run."""
+    for feed in ("raw_prices", "vendor_prices", "notice_pages"):
+        sql = sql.replace(feed, f"next_{feed}")
+    return sql.replace(TODAY, NEXT_DAY)
+
+
+_CORRECTIONS = f"""
+SELECT DISTINCT ticker, batch_id, seq, load_mode, date, {PRESENT_BAR} FROM next_raw_prices"""
+
+_SECOND_MASTER = f"WITH listings AS (FROM first_master) FROM ({UPDATED_MASTER})"
+_SECOND_BATCHES = _on_the_next_day(fetched(_SECOND_MASTER, marks="FROM weekend_marks"))
+_ACTIONS_OF_BOTH_DAYS = f"{ACTIONS_OF_THE_DAY} UNION ALL {_on_the_next_day(ACTIONS_OF_THE_DAY)}"
+
+HISTORY_AFTER_TWO_DAYS = f"""
+WITH first_master AS MATERIALIZED ({UPDATED_MASTER}),
+first_batches AS MATERIALIZED ({fetched("FROM first_master")}),
+weekend_bars AS MATERIALIZED ({merged(_CORRECTIONS, merged("FROM first_batches"))}),
+weekend_marks AS MATERIALIZED (
+    SELECT ticker, max(latest_date) AS latest_date
+    FROM (SELECT ticker, latest_date FROM ({WATERMARKS})
+          UNION ALL SELECT ticker, date FROM first_batches
+          UNION ALL SELECT ticker, date FROM next_raw_prices) GROUP BY ALL)
+FROM ({adjusted(merged(_SECOND_BATCHES, "FROM weekend_bars"), _ACTIONS_OF_BOTH_DAYS, NEXT_DAY)})"""

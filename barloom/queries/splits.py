@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.text import ticker_of
 from barloom.operators import actions, adjustment, notices
-from barloom.plans.splits import apply_actions, record_notices
+from barloom.plans.daily import run_daily_update
+from barloom.plans.splits import apply_actions, apply_due, record_notices
 from barloom.queries.context import RUN_DATE, trial_warehouse
 from barloom.schemas import ACTION_KEY
 from barloom.session import materialize
@@ -62,4 +63,18 @@ def apply_daily_actions(
     """The stored bars, adjusted for just the splits that the pages announce for the run date."""
     warehouse = trial_warehouse(spark, data_dir)
     apply_actions(warehouse, read_table(spark, data_dir, "notice_pages"), run_date, since)
-    return warehouse.adjusted_prices()
+    return warehouse.adjusted_prices().drop("is_adjusted")
+
+
+def apply_due_actions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The action log and the closes around each action, once missed splits have been caught up.
+
+    The daily job applies only its own day's notices. A second job applies all others that are due.
+    """
+    warehouse, pages = trial_warehouse(spark, data_dir), read_table(spark, data_dir, "notice_pages")
+    vendor = read_table(spark, data_dir, "vendor_prices")
+    run_daily_update(warehouse, pages, vendor, run_date).raise_on_failure()
+    record_notices(warehouse, pages)
+    apply_due(warehouse, run_date)
+    log = warehouse.action_log.read()
+    return actions.effects(log, warehouse.adjusted_prices(log.select("ticker")))

@@ -81,7 +81,7 @@ FROM (SELECT ticker, effective_date, product(ratio) AS day_ratio
 WINDOW w AS (PARTITION BY ticker ORDER BY effective_date)"""
 
 
-def adjusted(bars: str, log: str) -> str:
+def adjusted(bars: str, log: str, as_of: str = TODAY) -> str:
     """Bars scaled by the product of their ticker's later ratios, which is added as ``factor``."""
     return f"""
     WITH actions AS MATERIALIZED ({log})
@@ -89,7 +89,7 @@ def adjusted(bars: str, log: str) -> str:
                       close * factor AS close, volume / factor AS volume)
     FROM (SELECT *, coalesce((
               SELECT product(ratio) FROM actions a WHERE a.ticker = b.ticker
-              AND a.effective_date > b.date AND a.effective_date <= {TODAY}), 1) AS factor
+              AND a.effective_date > b.date AND a.effective_date <= {as_of}), 1) AS factor
           FROM ({bars}) b)"""
 
 

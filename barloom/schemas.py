@@ -55,7 +55,7 @@ BACKTEST_REQUESTS = (
 
 # Tables that jobs store
 HISTORY = f"{PRICES}, epoch INT, batch_id BIGINT, full_load STRUCT<epoch INT, batch_id BIGINT>"
-ADJUSTED_PRICES = f"{PRICES}, factor DOUBLE"
+SPLIT_FACTORS = "ticker STRING, date DATE, from_date DATE, factor DOUBLE"
 CLEANED_BATCHES = (
     f"ticker STRING, batch_id BIGINT, date DATE, bar_no BIGINT, {_BAR}, "
     "was_incomplete BOOLEAN, was_repeated BOOLEAN"
@@ -69,11 +69,12 @@ LISTING_EVENTS = (
     "ticker STRING, effective_date DATE, kind STRING, name STRING, market STRING, "
     "page_id BIGINT, row_pos INT"
 )
-ACTION_LOG = (
+_NOTICE = (
     "ticker STRING, effective_date DATE, kind STRING, ratio DOUBLE, page_id BIGINT, row_pos INT"
 )
-OUTCOMES = f"{ACTION_LOG}, outcome STRING"
-REJECTS = f"{ACTION_LOG}, ratio_text STRING, fault STRING"
+ACTION_LOG = f"{_NOTICE}, applied_by STRING"
+OUTCOMES = f"{_NOTICE}, outcome STRING"
+REJECTS = f"{_NOTICE}, ratio_text STRING, fault STRING"
 TRADES = (
     "ticker STRING, trade_id BIGINT, entry_date DATE, exit_date DATE, "
     "entry_price DOUBLE, exit_price DOUBLE, shares BIGINT, pnl DOUBLE"

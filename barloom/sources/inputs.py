@@ -14,6 +14,9 @@ FEEDS = {
     "exchange_lines": schemas.EXCHANGE_LINES,
     "notice_pages": schemas.NOTICE_PAGES,
     "backtest_requests": schemas.BACKTEST_REQUESTS,
+    "next_raw_prices": schemas.RAW_PRICES,
+    "next_vendor_prices": schemas.VENDOR_PRICES,
+    "next_notice_pages": schemas.NOTICE_PAGES,
 }
 
 # What earlier runs left behind. A first run has none of it, so a missing table is empty.

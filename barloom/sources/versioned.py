@@ -71,13 +71,17 @@ class VersionedTable:
 
     def read(self, tickers: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of some ``tickers``. Later writes do not change the result."""
-        whole, patches = self._current()
-        layers = [self._read(whole) if whole else self._initial(), *map(self._read, patches)]
+        layers = self.layers()
         if tickers is not None:  # joined first, so that the other tickers' rows are not combined
             layers = [
                 rows.join(tickers, "ticker", "left_semi").select(rows.columns) for rows in layers
             ]
-        return self._combine(layers) if patches else layers[0]
+        return self._combine(layers) if len(layers) > 1 else layers[0]
+
+    def layers(self) -> list[DataFrame]:
+        """The table and each of its patches, oldest first and not yet combined."""
+        whole, patches = self._current()
+        return [self._read(whole) if whole else self._initial(), *map(self._read, patches)]
 
     def is_written(self) -> bool:
         """Whether any write has been committed."""

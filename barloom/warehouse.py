@@ -1,13 +1,13 @@
 """The tables that jobs keep between runs, all under one root folder."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.operators import actions, merging
+from barloom.operators.adjustment import apply_factors
 from barloom.operators.features import feature_schema
 from barloom.operators.indicators import indicator_schema
 from barloom.session import widen_window_buffers
@@ -82,7 +82,7 @@ class Warehouse:
         )
         self.rejected_notices = self._table("rejected_notices", parquet_format(schemas.REJECTS))
         self.action_outcomes = self._table("action_outcomes", parquet_format(schemas.OUTCOMES))
-        self.adjusted_tickers = self._table("adjusted", series_format(schemas.ADJUSTED_PRICES))
+        self.split_factors = self._table("split_factors", series_format(schemas.SPLIT_FACTORS))
 
         # Research
         self.features = self.features_of(PERIODS)
@@ -111,13 +111,14 @@ class Warehouse:
         """All bars as traded, or those of some ``tickers``."""
         return self.history.read(tickers).select(*schemas.PRICE_COLUMNS)
 
-    def adjusted_prices(self) -> DataFrame:
-        """All bars with their ``factor``, as of the last run that applied actions.
+    def adjusted_prices(self, tickers: DataFrame | None = None) -> DataFrame:
+        """The same bars, adjusted for all applied actions, with ``factor`` and ``is_adjusted``."""
+        return apply_factors(self.prices(tickers), self.split_factors.read())
 
-        Only tickers with an action are stored a second time.
-        """
-        unadjusted = self.prices().withColumn("factor", F.lit(1.0))
-        return overlay([unadjusted, self.adjusted_tickers.read()])
+    def priced_tickers(self) -> DataFrame:
+        """The tickers with bars. No patch takes all of a ticker's away, so none is merged here."""
+        tickers = (layer.select("ticker") for layer in self.history.layers())
+        return reduce(DataFrame.union, tickers).distinct()
 
     def compact(self) -> list[str]:
         """Rewrite every table that has patches, and return the folders that are no longer used."""

@@ -2,12 +2,14 @@
 
 import pytest
 
-from barloom.plans import daily
+from barloom import schemas
+from barloom.plans import daily, prices, splits
 from barloom.plans.backtests import run_nightly_research
+from barloom.queries.prices import daily_update_next_day
 from barloom.sources.inputs import read_table
 from barloom.warehouse import Warehouse
 from tests.odd_tables import PRIME, TODAY, delisting_page, listing_page, quotes, split_page
-from tests.support import bar, day, rows_of, write_tables
+from tests.support import bar, batch, day, frame, rows_of, write_tables
 
 # A splits today and again tomorrow, B is delisted today, and C is listed today.
 ADJUSTED = [("A", day(-3), 50), ("A", day(-1), 52), ("B", day(-3), 7), ("C", day(-2), 30)]
@@ -16,7 +18,7 @@ MARKS = [("A", day(-1)), ("C", day(-2))]
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
-    splits = [(TODAY, "A", "1", "2"), (TODAY, "C", "1", "0"), (TODAY, "Z", "1", "2")]
+    notices = [(TODAY, "A", "1", "2"), (TODAY, "C", "1", "0"), (TODAY, "Z", "1", "2")]
     return write_tables(
         tmp_path_factory.mktemp("daily"),
         listings=[(day(-99), ticker, ticker, PRIME) for ticker in "AB"],
@@ -30,7 +32,13 @@ def data_dir(spark, tmp_path_factory):
         notice_pages=[
             listing_page(1, (TODAY, "C", "new")),
             delisting_page(2, (TODAY, "B")),
-            split_page(3, *splits, ("2025/3/29", "A", "1", "4")),
+            split_page(3, *notices, ("2025/3/29", "A", "1", "4")),
+        ],
+        next_raw_prices=batch("A", -1, "incr", (-1, 108.0)) + batch("C", 9, "incr", (-1, 31.0)),
+        next_vendor_prices=quotes(bar("A", 0, 56.0), bar("C", -1, 99.0), bar("Z", -5, 10.0)),
+        next_notice_pages=[
+            listing_page(1, ("2025/3/31", "Z", "moved in")),
+            split_page(2, ("2025/3/31", "A", "1", "4"), (TODAY, "A", "1", "9")),
         ],
     )
 
@@ -70,6 +78,34 @@ def test_starting_again_mends_a_run_that_stopped_anywhere(warehouse, feeds, stop
 
     assert daily.run_daily_update(warehouse, *feeds, day(0)).overall_success
     assert closes_and_marks(warehouse) == (ADJUSTED, MARKS)
+    assert rows_of(warehouse.raw.read(), "ticker", "seq", "close") == [("A", 1, 104), ("C", 1, 30)]
+
+
+def test_two_days_with_corrections_between_them(spark, data_dir):
+    assert rows_of(daily_update_next_day(spark, data_dir), "ticker", "date", "close", "factor") == [
+        ("A", day(-3), 12.5, 0.125),
+        ("A", day(-1), 13.5, 0.125),
+        ("A", day(0), 14, 0.25),
+        ("B", day(-3), 7, 1),
+        ("C", day(-2), 30, 1),
+        ("C", day(-1), 31, 1),
+        ("Z", day(-5), 5, 0.5),
+    ]
+
+
+def test_daily_and_recorded_actions_share_one_log_and_cover_later_bars(spark, warehouse, feeds):
+    missed = [split_page(9, ("2025/3/27", "A", "1", "5"))]
+    for _ in range(2):
+        splits.apply_actions(warehouse, feeds[0], day(0))
+        splits.record_notices(warehouse, feeds[0].union(frame(spark, missed, schemas.NOTICE_PAGES)))
+        splits.apply_due(warehouse, day(0))
+    log = rows_of(warehouse.action_log.read().where("ticker = 'A'"), "effective_date", "applied_by")
+    assert log == [(day(-1), "caught_up"), (day(0), "daily"), (day(1), None)]
+
+    later = batch("A", 1, "incr", (-1, 20.0), (0, 11.0))
+    prices.merge_delivery(warehouse, frame(spark, later, schemas.RAW_PRICES), day(1))
+    adjusted = rows_of(warehouse.adjusted_prices().where("ticker = 'A'"), "date", "close")
+    assert adjusted == [(day(-3), 10), (day(-1), 10), (day(0), 11)]
 
 
 @pytest.mark.parametrize("is_day_missed", [False, True])

@@ -90,12 +90,12 @@ def test_bucketed_prices_reach_their_features_without_a_shuffle(spark, odd_dir,
         apply_actions(warehouse, read_table(spark, odd_dir, "notice_pages"), day(0))
         assert "Exchange" not in plan_of(derive_features(warehouse.adjusted_prices()))
         expected = run_sql(adjusted(MERGED_HISTORY, ACTIONS_OF_THE_DAY), odd_dir)
-        assert_same_rows(warehouse.adjusted_prices(), expected)
+        assert_same_rows(warehouse.adjusted_prices().drop("is_adjusted"), expected)
     assert not spark.catalog.listTables()
 
     with session_settings(spark, {BUCKETS: "3"}):
         patch_history(warehouse, raw)
-    assert_same_rows(warehouse.adjusted_prices(), expected)
+    assert_same_rows(warehouse.adjusted_prices().drop("is_adjusted"), expected)
 
 
 def test_a_union_of_bucketed_tables_keeps_each_ticker_together(spark, tmp_path):

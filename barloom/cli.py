@@ -116,10 +116,15 @@ def record_actions(call: Call) -> Summary:
     return _tally(splits.record_notices(call.warehouse, call.table("notice_pages")), "change")
 
 
+def apply_actions(call: Call) -> Summary:
+    """Adjust prices for every logged action up to the run date that has not been applied."""
+    return {"n_applied": splits.apply_due(call.warehouse, call.args.run_date)}
+
+
 def build_features(call: Call) -> Summary:
-    """Build indicators and labels from the stored prices."""
-    warehouse = call.warehouse
-    return _size(research.rebuild_features(warehouse, warehouse.prices(), call.args.periods))
+    """Build indicators and labels from the stored prices, adjusted for the applied splits."""
+    bars = call.warehouse.adjusted_prices()
+    return _size(research.rebuild_features(call.warehouse, bars, call.args.periods))
 
 
 def train_models(call: Call) -> Summary:
@@ -204,6 +209,7 @@ _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     reload_prices: ["--run-date"],
     merge_prices: ["--move-marks"],
     record_actions: [],
+    apply_actions: ["--run-date"],
     build_features: ["--periods"],
     train_models: ["--test-size"],
     backtest: ["symbols", *_BACKTEST_OPTIONS],

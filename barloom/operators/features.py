@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.functions.numbers import nan_to_null
-from barloom.functions.windows import by_date, whole
+from barloom.functions.windows import by_date, so_far, whole
 from barloom.operators.indicators import indicator_columns, indicator_schema, with_indicators
 from barloom.settings import PERIODS, TEST_SIZE, check_test_size
 
@@ -33,8 +33,18 @@ def feature_schema(periods: Sequence[int] = PERIODS) -> str:
 def complete_rows(
     prices: DataFrame, periods: Sequence[int] = PERIODS, tolerance: float = 0.0
 ) -> DataFrame:
-    """Bars with their indicators, without the rows that miss any value."""
-    bars = nan_to_null(prices.selectExpr(*schemas.PRICE_COLUMNS), schemas.BAR_COLUMNS)
+    """Bars with their indicators, without the rows that miss any value.
+
+    Closes within ``tolerance``, relative, count as equal. If bars say whether they ``is_adjusted``,
+    a ticker with such a bar gets ``ADJUSTMENT_NOISE`` instead.
+    """
+    bars = prices.selectExpr(*schemas.PRICE_COLUMNS)
+    if "is_adjusted" in prices.columns:
+        # A ticker's adjusted bars are its earliest.
+        has_split = F.bool_or("is_adjusted").over(so_far(by_date("ticker")))
+        by_ticker = F.when(has_split, ADJUSTMENT_NOISE).otherwise(tolerance).alias("tolerance")
+        bars, tolerance = prices.select(*schemas.PRICE_COLUMNS, by_ticker), F.col("tolerance")
+    bars = nan_to_null(bars, schemas.BAR_COLUMNS)
     values = [*schemas.BAR_COLUMNS, *indicator_columns(periods)]
     # Not dropna: planning its single predicate takes time exponential in the computed columns.
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in values)

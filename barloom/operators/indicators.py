@@ -45,19 +45,19 @@ def indicator_schema(periods: Sequence[int] = PERIODS) -> str:
 
 
 def with_indicators(
-    bars: DataFrame, periods: Sequence[int] = PERIODS, tolerance: float = 0.0
+    bars: DataFrame, periods: Sequence[int] = PERIODS, tolerance: float | Column = 0.0
 ) -> DataFrame:
     """Add every indicator to plain bars."""
     return with_trailing_indicators(with_macd(with_changes(bars, tolerance)), periods)
 
 
-def with_changes(bars: DataFrame, tolerance: float = 0.0) -> DataFrame:
+def with_changes(bars: DataFrame, tolerance: float | Column = 0.0) -> DataFrame:
     """Add ``daily_return``, and the close's ``rise`` and absolute ``move``, which are 0 if unknown.
 
     Consecutive closes within ``tolerance``, relative, count as equal.
     """
     close, previous = F.col("close"), F.col("previous")
-    if tolerance:
+    if isinstance(tolerance, Column) or tolerance:
         is_equal = F.abs(close - previous) <= tolerance * F.abs(close)
         previous = F.when(is_equal, close).otherwise(previous)
     return (

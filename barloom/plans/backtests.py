@@ -1,7 +1,8 @@
 """End-to-end backtests: load prices, build features, train, score, trade and report.
 
 Every ticker has its own forest and its own cash. One that cannot be run gets an ``error`` and
-null metrics, and doesn't affect the others.
+null metrics, and doesn't affect the others. Prices are adjusted for the splits that have been
+applied in the warehouse, so none of those trades as a crash.
 """
 
 import datetime
@@ -14,12 +15,8 @@ from pyspark.sql import functions as F
 
 from barloom.models.per_ticker import fit_and_score
 from barloom.operators import loading, requests, trading
-from barloom.operators.features import (
-    ADJUSTMENT_NOISE,
-    count_training_rows,
-    derive_features,
-    split_by_time,
-)
+from barloom.operators.adjustment import apply_factors
+from barloom.operators.features import count_training_rows, derive_features, split_by_time
 from barloom.operators.listings import distinct_tickers, universes
 from barloom.operators.merging import in_epoch, merge_batches
 from barloom.operators.performance import measure
@@ -27,7 +24,7 @@ from barloom.operators.scenarios import TERMS, backtest_on_terms
 from barloom.plans.daily import run_daily_update
 from barloom.plans.prices import load_prices, reload_prices
 from barloom.plans.research import rebuild_features
-from barloom.schemas import METRIC_COLUMNS
+from barloom.schemas import METRIC_COLUMNS, PRICE_COLUMNS
 from barloom.session import materialize
 from barloom.settings import ALL_MARKETS, BacktestSettings
 from barloom.warehouse import Warehouse
@@ -36,6 +33,7 @@ NO_FEATURES, NO_TRAINING_ROWS = "no_features", "no_training_rows"
 
 _DEFAULTS = BacktestSettings()
 _COUNTS = ("n_bars", "n_train", "n_test")
+_RESULT = ("ticker", *_COUNTS, "error", *METRIC_COLUMNS)
 
 # Up to this many tickers are also named in the filter on the vendor's files.
 _MAX_PUSHED_SYMBOLS = 32
@@ -47,14 +45,18 @@ def run_market_backtest(
     run_date: datetime.date,
     market: str = ALL_MARKETS,
     settings: BacktestSettings = _DEFAULTS,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Backtest every listed ticker of a market. Fails if the market is unknown or empty."""
+    """Backtest every listed ticker of a market. Fails if the market is unknown or empty.
+
+    ``also`` may ask for each ticker's ``last_date``, and for ``n_adjusted``, its adjusted bars.
+    """
     tickers = universes(warehouse.master.read(), market).select("ticker")
     if tickers.isEmpty():
         raise ValueError(f"No company is listed in market {market!r}")
     load = reload_prices if settings.full_load else load_prices
-    prices = load(warehouse, tickers, vendor, run_date)
-    return _backtest_loaded(warehouse, tickers, prices, settings).drop("last_date")
+    load(warehouse, tickers, vendor, run_date)
+    return _backtest_stored(warehouse, tickers, settings).select(*_RESULT, *also)
 
 
 def run_symbol_backtest(
@@ -75,9 +77,8 @@ def run_symbol_backtest(
     if len(names) <= _MAX_PUSHED_SYMBOLS:
         prefixes = [F.col("symbol").startswith(name) for name in names]
         vendor = vendor.where(reduce(or_, prefixes, F.lit(False)))
-    prices = load_prices(warehouse, tickers, vendor, run_date, settings.full_load)
-    results = _backtest_loaded(warehouse, tickers, prices, settings, keep_trades=True)
-    return results.drop("last_date")
+    load_prices(warehouse, tickers, vendor, run_date, settings.full_load)
+    return _backtest_stored(warehouse, tickers, settings, keep_trades=True).select(*_RESULT)
 
 
 def run_nightly_research(
@@ -93,8 +94,8 @@ def run_nightly_research(
     """
     report = run_daily_update(warehouse, pages, vendor, run_date, full_load=settings.full_load)
     report.raise_on_failure()
-    tickers, prices = distinct_tickers(warehouse.master.read()), warehouse.adjusted_prices()
-    return _backtest_loaded(warehouse, tickers, prices, settings, ADJUSTMENT_NOISE)
+    tickers = distinct_tickers(warehouse.master.read())
+    return _backtest_stored(warehouse, tickers, settings).drop("n_adjusted")
 
 
 def run_requested_backtests(
@@ -135,17 +136,12 @@ def run_requested_backtests(
     return results
 
 
-def _backtest_loaded(
-    warehouse: Warehouse,
-    tickers: DataFrame,
-    prices: DataFrame,
-    settings: BacktestSettings,
-    tolerance: float = 0.0,
-    keep_trades: bool = False,
+def _backtest_stored(
+    warehouse: Warehouse, tickers: DataFrame, settings: BacktestSettings, keep_trades: bool = False
 ) -> DataFrame:
     """From stored prices to stored features and reports, with a result row per ticker."""
-    bars = prices.join(tickers, "ticker", "left_semi")
-    features = rebuild_features(warehouse, bars, tolerance=tolerance)
+    bars = warehouse.adjusted_prices(tickers)
+    features = rebuild_features(warehouse, bars)
     dataset = split_by_time(features, settings.test_size)
     scored = fit_and_score(dataset, ["open", "close"], held_out_only=settings.held_out_only)
     signal = trading.score_above(settings.threshold)
@@ -170,9 +166,14 @@ def _store_accounts(warehouse: Warehouse, holdings: DataFrame) -> None:
 def _with_counts(
     runs: DataFrame, bars: DataFrame, features: DataFrame, test_size: float | Column
 ) -> DataFrame:
-    """Add each run's ``n_bars``, ``last_date``, ``n_train``, ``n_test`` and ``error``."""
+    """Add each run's counts of bars and rows, its ``last_date`` and its ``error``.
+
+    This reads only the keys of the bars, and shuffles only their counts.
+    """
     bar_counts = bars.groupBy("ticker").agg(
-        F.count("*").alias("n_bars"), F.max("date").alias("last_date")
+        F.count("*").alias("n_bars"),
+        F.count_if("is_adjusted").alias("n_adjusted"),
+        F.max("date").alias("last_date"),
     )
     row_counts = features.where("row_no = 1").select("ticker", "n_rows")
     n_rows = F.col("n_rows")
@@ -180,7 +181,7 @@ def _with_counts(
     error = F.when(n_rows == 0, NO_FEATURES).when(n_train == 0, NO_TRAINING_ROWS)
     return (
         runs.join(bar_counts.join(row_counts, "ticker", "left"), "ticker", "left")
-        .fillna(0, ["n_bars", "n_rows"])
+        .fillna(0, ["n_bars", "n_adjusted", "n_rows"])
         .withColumns({"n_train": n_train, "n_test": n_rows - n_train, "error": error})
         .drop("n_rows")
     )
@@ -189,12 +190,17 @@ def _with_counts(
 def _bars_by_series(
     warehouse: Warehouse, entries: DataFrame, vendor: DataFrame, run_date: datetime.date
 ) -> DataFrame:
-    """The merged bars of each requested series, under the series' name in place of the ticker."""
+    """The adjusted bars of each requested series, with the series' name as their ticker."""
     wanted = entries.where("series IS NOT NULL").select("ticker", "full_load", "series").distinct()
     marks = warehouse.watermarks.read()
     plan = materialize(loading.plan_loads(wanted, marks, run_date, F.col("full_load")))
-    history = warehouse.history.read().join(plan.select("ticker", "series"), "ticker")
+    history, factors = (
+        table.read().join(plan.select("ticker", "series"), "ticker")
+        for table in (warehouse.history, warehouse.split_factors)
+    )
     fetched = loading.fetch_ranges(plan, vendor).withColumn("batch_id", F.lit(0).cast("bigint"))
     batches = in_epoch(fetched, warehouse.raw.delivery_epoch() + 1)
-    renamed = [rows.withColumn("ticker", F.col("series")) for rows in (history, batches)]
-    return merge_batches(*renamed)
+    history, batches, factors = (
+        rows.withColumn("ticker", F.col("series")) for rows in (history, batches, factors)
+    )
+    return apply_factors(merge_batches(history, batches).select(*PRICE_COLUMNS), factors)

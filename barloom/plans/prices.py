@@ -92,13 +92,12 @@ def load_prices(
     vendor: DataFrame,
     run_date: datetime.date,
     full_load: bool = False,
-) -> DataFrame:
-    """Fetch, merge and mark ``tickers``, rewriting nothing that is stored. Returns all bars."""
+) -> None:
+    """Fetch, merge and mark ``tickers``, rewriting nothing that is stored."""
     batches = fetch_batches(warehouse, tickers, vendor, run_date, full_load)
     if not batches.isEmpty():
         patch_history(warehouse, batches)
         patch_watermarks(warehouse, batches, run_date)
-    return warehouse.prices()
 
 
 def reload_prices(

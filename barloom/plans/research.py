@@ -39,7 +39,7 @@ def rebuild_features(
 def merge_and_rebuild(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge landed batches into the price table, then replace the whole feature table."""
     prices = rewrite_history(warehouse, batches)
-    features = warehouse.features.replace(derive_features(prices))
+    features = warehouse.features.replace(derive_features(warehouse.adjusted_prices()))
     _report_left_out(prices, features, warehouse.without_features)
     return features
 

@@ -3,10 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.operators.requests import most_requested
-from barloom.plans import backtests
+from barloom.plans import backtests, splits
 from barloom.queries.context import RUN_DATE, trial_warehouse
+from barloom.schemas import METRIC_COLUMNS
 from barloom.sources.inputs import read_table
 
 
@@ -16,6 +18,29 @@ def backtest_market(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return backtests.run_market_backtest(trial_warehouse(spark, data_dir), vendor, run_date)
 
 
+def backtest_after_splits(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The market backtest on a warehouse in which an earlier job applied all due splits.
+
+    Each ticker's first and last close and its worst day show that no split traded as a crash.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    splits.record_notices(warehouse, read_table(spark, data_dir, "notice_pages"))
+    splits.apply_due(warehouse, run_date)
+    vendor = read_table(spark, data_dir, "vendor_prices")
+    results = backtests.run_market_backtest(warehouse, vendor, run_date, also=["n_adjusted"])
+    features = warehouse.features.read().groupBy("ticker")
+    closes = features.agg(
+        F.min_by("close", "date").alias("first_close"),
+        F.max_by("close", "date").alias("last_close"),
+        (100 * F.min("daily_return")).alias("worst_day_pct"),
+    )
+    counts = ("n_bars", "n_adjusted", "n_train", "n_test")
+    joined = results.join(closes, "ticker", "left")
+    return joined.select("ticker", *counts, *closes.columns[1:], "error", *METRIC_COLUMNS)
+
+
 def backtest_ticker(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The on-demand backtest of the ticker that users ask for most."""
     ticker = most_requested(read_table(spark, data_dir, "backtest_requests"))

@@ -6,14 +6,35 @@ import pytest
 from barloom import schemas
 from barloom.models.per_ticker import fit_and_score
 from barloom.operators.features import derive_features, split_by_time
-from barloom.plans.backtests import run_market_backtest, run_symbol_backtest
-from barloom.queries import backtests, indicators_sql, listings_sql, prices_sql, trading_sql
+from barloom.plans.backtests import (
+    run_market_backtest,
+    run_requested_backtests,
+    run_symbol_backtest,
+)
+from barloom.plans.daily import run_daily_update
+from barloom.queries import (
+    backtests,
+    indicators_sql,
+    listings_sql,
+    prices_sql,
+    splits_sql,
+    trading_sql,
+)
 from barloom.queries.common_sql import REQUEST_ENTRIES
 from barloom.settings import BacktestSettings
 from barloom.sources.inputs import read_table
 from barloom.warehouse import Warehouse
-from tests.odd_tables import GROWTH
-from tests.support import NAN, assert_same_rows, day, rows_of, run_sql
+from tests.odd_tables import GROWTH, TODAY, quotes, request, split_page
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    bar,
+    day,
+    random_walk,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 LOADED = prices_sql.merged(prices_sql.fetched("FROM listings"))
 COUNTS = ("ticker", "n_bars", "n_train", "n_test", "error")
@@ -74,6 +95,53 @@ def test_the_nightly_run_differs_only_where_the_day_changed_something(
     assert len(rows) > 50 and set(rows) <= set(rows_of(market_results))
 
 
+def test_after_splits_only_the_adjusted_tickers_differ(spark, market_dir, market_results):
+    bars = splits_sql.adjusted(LOADED, splits_sql.MERGED_LOG)
+    sql = f"""
+    WITH adjusted_bars AS MATERIALIZED ({bars}),
+    last_actions AS (SELECT ticker, max(effective_date) AS last_action FROM ({splits_sql.MERGED_LOG})
+                     WHERE effective_date <= DATE '{day(0)}' GROUP BY ALL)
+    SELECT ticker, n_bars, coalesce(n, 0) AS n_adjusted, n_train, n_test, first_close, last_close,
+           worst_day_pct, error
+    FROM ({counts_of("FROM listings", "FROM adjusted_bars", tolerance=1e-12)})
+    LEFT JOIN (SELECT ticker, count(*) AS n FROM adjusted_bars JOIN last_actions USING (ticker)
+               WHERE date < last_action GROUP BY ALL) USING (ticker)
+    LEFT JOIN (SELECT ticker, min_by(close, date) AS first_close, max_by(close, date) AS last_close,
+                      100 * min(daily_return) AS worst_day_pct
+               FROM ({indicators_sql.features_of("FROM adjusted_bars", 1e-12)}) GROUP BY ALL)
+        USING (ticker)"""
+    found = backtests.backtest_after_splits(spark, market_dir).toArrow()
+    assert_same_rows(found.drop_columns(schemas.METRIC_COLUMNS), run_sql(sql, market_dir))
+    untouched = rows_of(found.filter(pc.field("n_adjusted") == 0), *RESULT)
+    assert 0 < len(untouched) < len(found) and set(untouched) <= set(rows_of(market_results))
+
+
+def test_later_backtests_see_the_split_and_other_tickers_keep_their_tiny_moves(spark, tmp_path):
+    split = random_walk("A", 100, seed=1, last_day=-1)
+    creeping = [bar("B", offset, 1 + 2e-13 * (offset % 3)) for offset in range(-80, 0)]
+    data_dir = write_tables(
+        tmp_path,
+        listings=[(day(-99), ticker) for ticker in "AB"],
+        price_history=split + creeping,
+        watermark_files=[(1, '{"tickers": {"A": "2025-03-27"}}')],
+        vendor_prices=quotes(*(bar("A", n, split[-1]["close"] / 2 + n) for n in range(4))),
+        notice_pages=[split_page(1, (TODAY, "A", "1", "2"))],
+        backtest_requests=[request(1, ["A", "B"], test_size=0.3)],
+    )
+    warehouse = Warehouse(spark, tmp_path / "state", data_dir)
+    pages, vendor, backlog = (
+        read_table(spark, data_dir, name)
+        for name in ("notice_pages", "vendor_prices", "backtest_requests")
+    )
+    run_daily_update(warehouse, pages, vendor, day(0)).raise_on_failure()
+    requested = run_requested_backtests(warehouse, backlog, vendor, day(4))
+    results = run_symbol_backtest(warehouse, vendor, day(4), ["A", "B"])
+
+    assert rows_of(results, *COUNTS) == [("A", 104, 30, 13, None), ("B", 80, 13, 6, None)]
+    assert min(rows_of(warehouse.features.read(), "daily_return")) > (-0.1,)
+    assert_same_rows(requested.select(*RESULT), results)
+
+
 def test_a_request_gets_what_its_settings_would_get_alone(spark, odd_dir, vendor, tmp_path):
     answers = backtests.backtest_tickers(spark, odd_dir)
     entries = f"FROM ({REQUEST_ENTRIES}) WHERE request_id = 1"

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import count_missing, nan_to_null
 from barloom.functions.windows import by_date, earlier, so_far
-from barloom.operators.cleaning import drop_copies
-from barloom.schemas import BAR_COLUMNS, BATCH_KEY, RAW_KEY
+from barloom.operators.skew import block_size, sequence_block
+from barloom.schemas import BAR_COLUMNS, BATCH_KEY
 
 # A close that is this many times the one before, or this many times less, is a jump.
 JUMP = 2
@@ -23,24 +23,41 @@ def quality_counts(raw: DataFrame) -> DataFrame:
 
     Nothing needs to be filled for this. A forward fill leaves just the cells before a column's
     first value in the batch, and a backward fill just the columns that have no value at all.
+
+    A batch may be of any size. So it is counted in blocks of ``seq``, in one scan, and only the
+    blocks' summaries meet.
     """
-    first_values = raw.groupBy(*BATCH_KEY).agg(
-        *[F.expr(f"min(nvl2(nanvl({name}, NULL), seq, NULL)) AS {name}") for name in BAR_COLUMNS],
+    n_bits = len(BAR_COLUMNS)
+    gaps = sum(count_missing([name]) * 2**bit for bit, name in enumerate(BAR_COLUMNS))
+    # A row is one number: its place in its block, above a bit per missing value. Copies coincide.
+    row = F.col("seq") % block_size(raw) * 2**n_bits + gaps
+    blocks = raw.groupBy(*BATCH_KEY, sequence_block(raw, "seq").alias("block")).agg(
+        F.sort_array(F.collect_set(row)).alias("rows"),
+        F.sort_array(F.collect_set("date")).alias("dates"),
         F.count("*").alias("n_landed"),
     )
-    rows = drop_copies(raw.select(*RAW_KEY, "date", count_missing(BAR_COLUMNS).alias("missing")))
-    before_first = " + ".join(f"int(nvl(seq < {name}, true))" for name in BAR_COLUMNS)
-    never_present = " + ".join(f"int({name} IS NULL)" for name in BAR_COLUMNS)
+    summaries = blocks.selectExpr(
+        "* EXCEPT (rows)",
+        "size(rows) AS n_rows",
+        f"aggregate(rows, 0, (n, row) -> n + bit_count(row & {2**n_bits - 1})) AS n_missing",
+        *[
+            f"nullif(array_position(transform(rows, row -> bit_get(row, {bit})), 0Y), 0) AS {name}"
+            for bit, name in enumerate(BAR_COLUMNS)
+        ],
+    )
+    n_before = F.sum("n_rows").over(earlier(Window.partitionBy(*BATCH_KEY).orderBy("block")))
+    n_leading = [f"nvl(min(nvl(n_before, 0) + {name} - 1), sum(n_rows))" for name in BAR_COLUMNS]
+    n_empty_columns = " + ".join(f"int(count({name}) = 0)" for name in BAR_COLUMNS)
     counts = {
-        "n_rows": "count(*)",
-        "n_copies": "max(n_landed) - count(*)",
-        "n_missing": "sum(missing)",
-        "n_missing_after_forward": f"sum({before_first})",
-        "n_missing_after_backward": f"sum({never_present})",
-        "n_repeated_dates": f"count(*) - {_N_DATES}",
+        "n_rows": "sum(n_rows)",
+        "n_copies": "sum(n_landed - n_rows)",
+        "n_missing": "sum(n_missing)",
+        "n_missing_after_forward": " + ".join(n_leading),
+        "n_missing_after_backward": f"sum(n_rows) * ({n_empty_columns})",
+        "n_repeated_dates": "sum(n_rows) - size(array_distinct(flatten(collect_set(dates))))",
     }
     return (
-        rows.join(first_values, list(BATCH_KEY))
+        summaries.withColumn("n_before", n_before)
         .groupBy(*BATCH_KEY)
         .agg(*[F.expr(f"{formula} AS {name}") for name, formula in counts.items()])
         .groupBy("ticker")

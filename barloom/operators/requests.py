@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.text import ticker_of
 from barloom.operators.scenarios import TERMS, backtest_on_terms
+from barloom.operators.skew import look_up
 from barloom.schemas import METRIC_COLUMNS
 from barloom.settings import CASH, COMMISSION
 
@@ -51,26 +52,24 @@ def most_requested(requests: DataFrame) -> str | None:
 
 def look_up_reports(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """Each requested symbol with its stored metrics and a status: ok, unreadable or not_found."""
-    return (
-        request_entries(requests)
-        .join(reports, "ticker", "left")
-        .selectExpr(
-            "request_id",
-            "symbol",
-            """CASE WHEN readable THEN 'ok'
-                    WHEN NOT readable THEN 'unreadable'
-                    ELSE 'not_found' END AS status""",
-            *METRIC_COLUMNS,
-        )
+    return with_reports(request_entries(requests), reports).select(
+        "request_id", "symbol", "status", *METRIC_COLUMNS
     )
 
 
+def with_reports(entries: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add to requested symbols their ticker's report, and its ``status``."""
+    status = "CASE WHEN readable THEN 'ok' WHEN NOT readable THEN 'unreadable' ELSE 'not_found' END"
+    found = look_up(entries, reports, ["ticker"], spread_by="request_id")
+    return found.withColumn("status", F.expr(status))
+
+
 def replay(requests: DataFrame, scored: DataFrame) -> DataFrame:
     """Answer requests from existing scores. Equal tickers and terms are traded only once."""
     entries = request_tickers(requests)
     bars = only_requested(scored, requests)
     results = backtest_on_terms(bars, entries.where(VALID_TERMS), ["ticker"])
-    return entries.join(results, ["ticker", *TERMS], "left").selectExpr(
+    return look_up(entries, results, ["ticker", *TERMS], spread_by="request_id").selectExpr(
         "request_id",
         "ticker",
         f"""CASE WHEN NOT ({VALID_TERMS}) THEN '{BAD_REQUEST}'

@@ -92,6 +92,11 @@ def magnitude_band(value: Column) -> Column:
     return F.when(value > 0, steps).when(value < 0, -steps).otherwise(0)
 
 
+def block_size(rows: DataFrame) -> int:
+    """How many consecutive values of a sequence number make one block."""
+    return max(1, max_group_rows(rows.sparkSession) // 4)
+
+
 def sequence_block(rows: DataFrame, name: str) -> Column:
     """Bands for an integer column, each holding a bounded number of its distinct values."""
-    return F.expr(f"{name} DIV {max(1, max_group_rows(rows.sparkSession) // 4)}")
+    return F.expr(f"{name} DIV {block_size(rows)}")

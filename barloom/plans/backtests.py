@@ -20,7 +20,9 @@ from barloom.operators.features import count_training_rows, derive_features, spl
 from barloom.operators.listings import distinct_tickers, universes
 from barloom.operators.merging import in_epoch, merge_batches
 from barloom.operators.performance import measure
+from barloom.operators.requests import BAD_REQUEST
 from barloom.operators.scenarios import TERMS, backtest_on_terms
+from barloom.operators.skew import look_up
 from barloom.plans.daily import run_daily_update
 from barloom.plans.prices import load_prices, reload_prices
 from barloom.plans.research import rebuild_features
@@ -107,30 +109,27 @@ def run_requested_backtests(
     training rows, and an account per cash and commission. Only the reports are stored.
     """
     is_valid = F.expr(f"{requests.VALID_TERMS} AND {requests.VALID_TEST_SIZE}")
+    entries, request_key = requests.request_entries(backlog), ["request_id", "symbol", "ticker"]
+    refused = entries.where(~is_valid).select(*request_key, F.lit(BAD_REQUEST).alias("error"))
     # A ticker has one series per load mode. No ticker holds a dot, so the names can't collide.
-    series = F.when(is_valid, F.concat_ws(".", "ticker", F.col("full_load").cast("string")))
-    entries = requests.request_entries(backlog).withColumn("series", series)
-    bars = materialize(_bars_by_series(warehouse, entries, vendor, run_date))
+    series = F.concat_ws(".", "ticker", F.col("full_load").cast("string"))
+    accepted, run_key = entries.where(is_valid).withColumn("series", series), ["test_size", *TERMS]
+    bars = materialize(_bars_by_series(warehouse, accepted, vendor, run_date))
     features = materialize(derive_features(bars))
 
-    by_series = entries.withColumnsRenamed({"ticker": "plain_ticker", "series": "ticker"})
-    runs = materialize(_with_counts(by_series, bars, features, F.col("test_size")))
+    distinct_runs = accepted.select(F.col("series").alias("ticker"), *run_key).distinct()
+    runs = materialize(_with_counts(distinct_runs, bars, features, F.col("test_size")))
     feasible, model_key = runs.where("error IS NULL"), ["ticker", "n_train"]
     dataset = features.join(feasible.select(model_key).distinct(), "ticker")
     dataset = dataset.withColumn("is_test", F.expr("row_no > n_train"))
     scored = fit_and_score(dataset, ["open", "close"], model_key)
     metrics = backtest_on_terms(scored, feasible, model_key)
 
-    results = materialize(
-        runs.join(metrics, [*model_key, *TERMS], "left").select(
-            "request_id",
-            "symbol",
-            F.col("plain_ticker").alias("ticker"),
-            *[F.when(is_valid, F.col(name)).alias(name) for name in _COUNTS],
-            F.when(is_valid, F.col("error")).otherwise(requests.BAD_REQUEST).alias("error"),
-            *METRIC_COLUMNS,
-        )
-    )
+    outcomes = runs.join(metrics, [*model_key, *TERMS], "left")
+    outcomes = outcomes.withColumnRenamed("ticker", "series")
+    answered = look_up(accepted, outcomes, ["series", *run_key], spread_by="request_id")
+    answered = answered.select(*request_key, *_RESULT[1:])
+    results = materialize(answered.unionByName(refused, allowMissingColumns=True))
     reports = results.where("error IS NULL").select("request_id", "ticker", *METRIC_COLUMNS)
     warehouse.request_reports.patch(reports.distinct())
     return results
@@ -191,7 +190,7 @@ def _bars_by_series(
     warehouse: Warehouse, entries: DataFrame, vendor: DataFrame, run_date: datetime.date
 ) -> DataFrame:
     """The adjusted bars of each requested series, with the series' name as their ticker."""
-    wanted = entries.where("series IS NOT NULL").select("ticker", "full_load", "series").distinct()
+    wanted = entries.select("ticker", "full_load", "series").distinct()
     marks = warehouse.watermarks.read()
     plan = materialize(loading.plan_loads(wanted, marks, run_date, F.col("full_load")))
     history, factors = (

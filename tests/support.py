@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -124,3 +125,25 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def shuffle_reads(spark: SparkSession):
+    """Run without broadcasts or adaptive plans, and list the most rows that a task of each stage
+    read from shuffles. The list is filled when the block ends."""
+    context, group, largest = spark.sparkContext, uuid.uuid4().hex, []
+    no_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, no_help):
+            yield largest
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = store.taskList(stage, 0, 1_000)
+        metrics = [tasks.apply(no).taskMetrics().get() for no in range(tasks.size())]
+        largest.append(max((x.shuffleReadMetrics().recordsRead() for x in metrics), default=0))

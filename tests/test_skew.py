@@ -4,11 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators import cleaning, skew
+from barloom.operators.quality import quality_counts
+from barloom.plans.backtests import run_requested_backtests
 from barloom.queries import market, market_sql, prices, prices_sql, quality, quality_sql
-from barloom.schemas import BAR_COLUMNS
+from barloom.queries.context import RUN_DATE
+from barloom.schemas import BACKTEST_REQUESTS, BAR_COLUMNS
 from barloom.session import MAX_GROUP_ROWS, WINDOW_BUFFER_ROWS, max_group_rows
 from barloom.sources.inputs import read_table
-from tests.support import assert_same_rows, run_sql, session_settings
+from barloom.warehouse import Warehouse
+from tests.odd_tables import request
+from tests.support import assert_same_rows, frame, rows_of, run_sql, session_settings, shuffle_reads
 
 STATEMENTS = [
     (prices.fetch_price_batches, prices_sql.FETCHED_BATCHES),
@@ -53,3 +58,24 @@ def test_one_huge_batch_is_filled_by_many_tasks(spark):
         sizes = [row.n for row in tasks.agg(F.count_if(is_right).alias("n")).collect()]
     assert sum(sizes) == 40_000
     assert max(sizes) < 10_000
+
+
+def test_one_huge_batch_is_counted_by_many_tasks(spark):
+    values = [f"if(id < 7000, NULL, 1D) AS {name}" for name in BAR_COLUMNS]
+    key = "'A' AS ticker", "1L AS batch_id", "id - 900 AS seq"
+    raw = spark.range(40_000).selectExpr(*key, "date_from_unix_date(int(id % 50)) AS date", *values)
+    with session_settings(spark, {MAX_GROUP_ROWS: "1000"}), shuffle_reads(spark) as largest:
+        counts = rows_of(quality_counts(raw.union(raw.where("seq < 0"))))
+    assert counts == [("A", 1, 40_000, 900, 42_000, 42_000, 0, 39_950)]
+    assert 0 < max(largest) < 1_000
+
+
+def test_neither_bad_requests_nor_a_popular_ticker_land_in_one_task(spark, odd_dir, tmp_path):
+    rows = [request(no, ["0123"], cash=-1.0 if no % 3 else None) for no in range(24_000)]
+    backlog = frame(spark, rows, BACKTEST_REQUESTS)
+    vendor = read_table(spark, odd_dir, "vendor_prices")
+    warehouse = Warehouse(spark, tmp_path, odd_dir)
+    with shuffle_reads(spark) as largest:
+        results = run_requested_backtests(warehouse, backlog, vendor, RUN_DATE)
+    assert rows_of(results.groupBy("error").count()) == [("bad_request", 16_000), (None, 8_000)]
+    assert 0 < max(largest) < 5_000

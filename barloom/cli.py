@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barloom.operators.features import split_by_time
 from barloom.operators.listings import distinct_tickers, master_from_exchange
 from barloom.plans import backtests, daily, master, migration, prices, research, splits
+from barloom.plans.results import look_up_requests, publish_latest
 from barloom.session import session_builder
 from barloom.settings import ALL_MARKETS, MARKET_CHOICES, PERIODS, BacktestSettings
 from barloom.sources.exchange_list import read_exchange_csv
@@ -32,6 +33,7 @@ _STREAMS = ("prices", "actions", "listings", "indicators", "orders", "load-count
 
 _OPTIONS = {
     "symbols": {"nargs": "+", "help": "tickers, with or without the exchange suffix"},
+    "request_ids": {"type": int, "nargs": "+", "help": "ids of requests that have been run"},
     "stream": {"choices": _STREAMS},
     "--run-date": _DATE | {"required": True, "help": "the day to run for"},
     "--since": _DATE | {"help": "the first day whose notices have not been applied"},
@@ -154,10 +156,11 @@ def backtest_market(call: Call) -> Summary:
 
 
 def backtest_requests(call: Call) -> Summary:
-    """Run the input folder's backtest requests, each with its own settings."""
+    """Run the input folder's backtest requests, and publish each ticker's latest success."""
     feeds = call.table("backtest_requests"), call.table("vendor_prices")
     results = backtests.run_requested_backtests(call.warehouse, *feeds, call.args.run_date)
-    return _tally(results, "error")
+    n_published = publish_latest(call.warehouse, results.where("error IS NULL"))
+    return _tally(results, "error") | {"n_published": n_published}
 
 
 def nightly(call: Call) -> Summary:
@@ -175,6 +178,14 @@ def results(call: Call) -> Summary:
     return {symbol: found.get(ticker) for symbol, ticker in tickers.items()}
 
 
+def request_results(call: Call) -> Summary:
+    """Show how each symbol of the given requests went, beside its ticker's current report."""
+    summary = {str(request_id): {} for request_id in call.args.request_ids}
+    for row in look_up_requests(call.warehouse, call.args.request_ids).collect():
+        summary[str(row.request_id)][row.symbol] = row.asDict()
+    return summary
+
+
 def stream(call: Call) -> Summary:
     """Work off the files that have landed in the input folder since this stream last ran."""
     warehouse, args = call.warehouse, call.args
@@ -217,6 +228,7 @@ _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     backtest_requests: ["--run-date"],
     nightly: _BACKTEST_OPTIONS,
     results: ["symbols"],
+    request_results: ["request_ids"],
     stream: ["stream", "--run-date", "--since", "--threshold"],
     compact: [],
 }

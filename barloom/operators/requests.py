@@ -23,6 +23,7 @@ def request_entries(requests: DataFrame) -> DataFrame:
     """One row per request and distinct symbol, with its ticker and the defaults filled in."""
     entries = requests.selectExpr(
         "request_id",
+        "submitted_at",
         "explode(array_distinct(symbols)) AS symbol",
         "nvl(full_load, false) AS full_load",
         f"nvl(test_size, {REQUEST_TEST_SIZE}D) AS test_size",

@@ -26,6 +26,7 @@ from barloom.operators.skew import look_up
 from barloom.plans.daily import run_daily_update
 from barloom.plans.prices import load_prices, reload_prices
 from barloom.plans.research import rebuild_features
+from barloom.plans.results import store_outcomes
 from barloom.schemas import METRIC_COLUMNS, PRICE_COLUMNS
 from barloom.session import materialize
 from barloom.settings import ALL_MARKETS, BacktestSettings
@@ -106,10 +107,11 @@ def run_requested_backtests(
     """Run a table of requests, each with its own settings and from the same stored state.
 
     Shared work is done once: bars and features per ticker and load mode, a forest per number of
-    training rows, and an account per cash and commission. Only the reports are stored.
+    training rows, and an account per cash and commission. Only the outcomes are stored.
     """
     is_valid = F.expr(f"{requests.VALID_TERMS} AND {requests.VALID_TEST_SIZE}")
-    entries, request_key = requests.request_entries(backlog), ["request_id", "symbol", "ticker"]
+    entries = requests.request_entries(backlog)
+    request_key = ["request_id", "submitted_at", "symbol", "ticker"]
     refused = entries.where(~is_valid).select(*request_key, F.lit(BAD_REQUEST).alias("error"))
     # A ticker has one series per load mode. No ticker holds a dot, so the names can't collide.
     series = F.concat_ws(".", "ticker", F.col("full_load").cast("string"))
@@ -130,9 +132,8 @@ def run_requested_backtests(
     answered = look_up(accepted, outcomes, ["series", *run_key], spread_by="request_id")
     answered = answered.select(*request_key, *_RESULT[1:])
     results = materialize(answered.unionByName(refused, allowMissingColumns=True))
-    reports = results.where("error IS NULL").select("request_id", "ticker", *METRIC_COLUMNS)
-    warehouse.request_reports.patch(reports.distinct())
-    return results
+    store_outcomes(warehouse, results)
+    return results.drop("submitted_at")
 
 
 def _backtest_stored(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.requests import most_requested
 from barloom.plans import backtests, splits
+from barloom.plans.results import look_up_requests, publish_latest
 from barloom.queries.context import RUN_DATE, trial_warehouse
 from barloom.schemas import METRIC_COLUMNS
 from barloom.sources.inputs import read_table
@@ -58,6 +59,18 @@ def backtest_tickers(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return backtests.run_requested_backtests(warehouse, backlog, vendor, run_date)
 
 
+def publish_request_results(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every requested symbol's own run, and its ticker's report after the latest were published."""
+    warehouse = trial_warehouse(spark, data_dir)
+    backlog = read_table(spark, data_dir, "backtest_requests")
+    vendor = read_table(spark, data_dir, "vendor_prices")
+    results = backtests.run_requested_backtests(warehouse, backlog, vendor, run_date)
+    publish_latest(warehouse, results.where("error IS NULL"))
+    return look_up_requests(warehouse)
+
+
 def nightly_research_run(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

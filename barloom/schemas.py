@@ -87,5 +87,8 @@ REPORTS = (
     "ticker STRING, return_pct DOUBLE, max_drawdown_pct DOUBLE, n_trades BIGINT, "
     "win_rate_pct DOUBLE, sharpe DOUBLE, sortino DOUBLE, sqn DOUBLE, calmar DOUBLE"
 )
+REQUEST_OUTCOMES = (
+    "request_id BIGINT, ticker STRING, symbol STRING, submitted_at TIMESTAMP_NTZ, error STRING"
+)
 FORESTS = "ticker STRING, n_trees INT, node_inputs BINARY, node_values BINARY"
 ORDERS = "ticker STRING, date DATE, order_no BIGINT, side STRING, close DOUBLE"

@@ -39,12 +39,17 @@ def readable_reports(files: DataFrame) -> DataFrame:
     return parse_report_files(files).where("readable").drop("readable")
 
 
+def unreadable_reports(files: DataFrame) -> DataFrame:
+    """The ``ticker`` of each report file that is not."""
+    return parse_report_files(files).where("NOT readable").select("ticker")
+
+
 def write_reports(reports: DataFrame, path: str) -> None:
     """Write JSON lines: a file per ticker would overwhelm the file system."""
     reports.withColumnsRenamed(METRIC_KEYS).write.json(path, ignoreNullFields=False)
 
 
-def read_reports(spark: SparkSession, path: str, labels: str = "ticker STRING") -> DataFrame:
-    """Read what :func:`write_reports` wrote. ``labels`` declares the columns that name a run."""
-    documents = spark.read.schema(f"{labels}, {_DOCUMENT}").json(path)
-    return documents.select(*documents.columns[: -len(METRIC_KEYS)], *_metrics())
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_reports` wrote. ``request_id`` is null if no request asked for it."""
+    documents = spark.read.schema(f"ticker STRING, {_DOCUMENT}, request_id BIGINT").json(path)
+    return documents.select("ticker", *_metrics(), "request_id")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.operators import actions, merging
@@ -27,12 +28,10 @@ _MASTER_CSV = FileFormat(
 _WATERMARK_JSON = FileFormat(
     schemas.WATERMARKS, watermark_json.read_saved_watermarks, watermark_json.write_watermarks
 )
-_REPORT_JSON = FileFormat(schemas.REPORTS, report_json.read_reports, report_json.write_reports)
-_REQUEST_REPORT_JSON = FileFormat(
-    f"request_id BIGINT, {schemas.REPORTS}",
-    partial(report_json.read_reports, labels="request_id BIGINT, ticker STRING"),
-    report_json.write_reports,
+_REPORT_JSON = FileFormat(
+    f"{schemas.REPORTS}, request_id BIGINT", report_json.read_reports, report_json.write_reports
 )
+_TICKERS = parquet_format("ticker STRING")
 
 
 class Warehouse:
@@ -91,15 +90,24 @@ class Warehouse:
             parquet_format(f"ticker STRING, date DATE, n_bars BIGINT, {indicator_schema()}"),
         )
         self.forests = self._table("forests", parquet_format(schemas.FORESTS))
-        self.without_features = self._table("without_features", parquet_format("ticker STRING"))
-        self.without_forest = self._table("without_forest", parquet_format("ticker STRING"))
+        self.without_features = self._table("without_features", _TICKERS)
+        self.without_forest = self._table("without_forest", _TICKERS)
         self.trades = self._table("trades", parquet_format(schemas.TRADES))
         self.equity_curves = self._table("equity_curves", series_format(schemas.EQUITY_CURVES))
+
+        # Results
         self.reports = self._table(
-            "reports", _REPORT_JSON, self._seed("saved_reports", report_json.readable_reports)
+            "reports", _REPORT_JSON, self._seed("saved_reports", _unrequested_reports)
+        )
+        self.unreadable_reports = self._table(
+            "unreadable_reports",
+            _TICKERS,
+            self._seed("saved_reports", report_json.unreadable_reports),
         )
-        self.request_reports = self._table(
-            "request_reports", _REQUEST_REPORT_JSON, combine=partial(overlay, key="request_id")
+        by_request = partial(overlay, key="request_id")
+        self.request_reports = self._table("request_reports", _REPORT_JSON, combine=by_request)
+        self.request_outcomes = self._table(
+            "request_outcomes", parquet_format(schemas.REQUEST_OUTCOMES), combine=by_request
         )
 
     def features_of(self, periods: Sequence[int]) -> VersionedTable:
@@ -142,3 +150,7 @@ class Warehouse:
         if self._seed_dir is None:
             return None
         return lambda: convert(read_table(self.spark, self._seed_dir, name))
+
+
+def _unrequested_reports(files: DataFrame) -> DataFrame:
+    return report_json.readable_reports(files).withColumn("request_id", F.lit(None).cast("bigint"))

@@ -17,6 +17,7 @@ from barloom.queries import (
     indicators_sql,
     listings_sql,
     prices_sql,
+    reports_sql,
     splits_sql,
     trading_sql,
 )
@@ -161,6 +162,22 @@ def test_a_request_gets_what_its_settings_would_get_alone(spark, odd_dir, vendor
     assert_same_rows(answers.where("request_id = 4").select(*RESULT), alone)
 
 
+def test_the_latest_successful_request_of_each_ticker_is_published(spark, odd_dir):
+    metrics = (f"if(p.ticker IS NULL, l.{x}, p.{x}) AS {x}" for x in schemas.METRIC_COLUMNS)
+    sql = f"""
+    WITH published AS (
+        FROM runs JOIN backtest_requests USING (request_id) WHERE error IS NULL QUALIFY 1 =
+        row_number() OVER (PARTITION BY ticker ORDER BY submitted_at DESC, request_id DESC))
+    SELECT l.request_id, l.symbol, r.error AS run_error, r.return_pct AS run_return_pct,
+           if(p.ticker IS NULL, status, 'published') AS status, p.request_id AS report_request_id,
+           {", ".join(metrics)}
+    FROM ({reports_sql.LOOKED_UP_RESULTS}) l JOIN runs r USING (request_id, symbol)
+    LEFT JOIN published p ON p.ticker = r.ticker"""
+    expected = run_sql(sql, odd_dir, runs=backtests.backtest_tickers(spark, odd_dir).toArrow())
+    assert set(expected["status"].to_pylist()) == {"published", "ok", "unreadable", "not_found"}
+    assert_same_rows(backtests.publish_request_results(spark, odd_dir), expected)
+
+
 def test_an_on_demand_backtest_stores_only_its_own_ticker(spark, odd_dir, vendor, tmp_path):
     warehouse = Warehouse(spark, tmp_path, odd_dir)
     others = rows_of(warehouse.reports.read().where("ticker != '0123'"))
@@ -172,7 +189,7 @@ def test_an_on_demand_backtest_stores_only_its_own_ticker(spark, odd_dir, vendor
     for table in ("history", "features_*", "trades"):
         assert set(rows_of(spark.read.parquet(f"{tmp_path}/{table}/*"), "ticker")) == {("0123",)}
     report = tuple(success[name] for name in ("ticker", *schemas.METRIC_COLUMNS))
-    assert rows_of(warehouse.reports.read()) == [report, *others]
+    assert rows_of(warehouse.reports.read()) == [(*report, None), *others]
     curve = rows_of(warehouse.equity_curves.read(), "date", "return_pct")
     assert (len(curve), curve[-1][1]) == (success.n_test, success.return_pct)
 

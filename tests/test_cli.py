@@ -8,8 +8,8 @@ import pytest
 from barloom import cli
 from barloom.sources.master_csv import HEADER
 from barloom.warehouse import Warehouse
-from tests.odd_tables import EXCHANGE_HEADER, GROWTH, PRIME
-from tests.support import day, rows_of
+from tests.odd_tables import EXCHANGE_HEADER, GROWTH, PRIME, odd_tables, request
+from tests.support import day, rows_of, write_tables
 
 TODAY = ("--run-date", "2025-03-28")
 
@@ -43,6 +43,20 @@ def test_a_market_backtest_and_its_stored_results(run):
     assert run("results", "130A.T", "unknown") == reports
 
 
+def test_requested_results_are_found_by_ticker_and_by_request(run, tmp_path):
+    newer, older = request(2, ["0123.T", "nobody"], cash=1.0), request(1, ["0123"])
+    for name, row in (("newer", newer), ("older", older)):
+        (tmp_path / name).mkdir()
+        data_dir = write_tables(tmp_path / name, **odd_tables() | {"backtest_requests": [row]})
+        assert run("backtest-requests", *TODAY, data_dir=data_dir)["n_published"] == 1
+
+    report = run("results", "0123")["0123"]
+    assert (report["request_id"], report["n_trades"]) == (2, 0)
+    first, second, unknown = run("request-results", 1, 2, 3).values()
+    assert first["0123"]["run_return_pct"] > first["0123"]["return_pct"] == 0
+    assert (second["nobody"]["run_error"], unknown) == ("no_features", {})
+
+
 def test_from_raw_batches_to_stored_models(run):
     assert run("merge-prices") == run("stream", "prices", *TODAY)
     assert run("build-features")["n_rows"] > 100

@@ -137,6 +137,12 @@ def train_models(call: Call) -> Summary:
     return summary.first().asDict()
 
 
+def score_bars(call: Call) -> Summary:
+    """Score the bars that came after each stored forest's training, without training again."""
+    scores = research.score_later_bars(call.warehouse)
+    return _size(scores) | {"n_without_forest": call.warehouse.without_forest.read().count()}
+
+
 def backtest(call: Call) -> Summary:
     """Backtest the given tickers, and store their trades and equity curves as well."""
     args, vendor = call.args, call.table("vendor_prices")
@@ -223,6 +229,7 @@ _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     apply_actions: ["--run-date"],
     build_features: ["--periods"],
     train_models: ["--test-size"],
+    score_bars: [],
     backtest: ["symbols", *_BACKTEST_OPTIONS],
     backtest_market: ["--market", *_BACKTEST_OPTIONS],
     backtest_requests: ["--run-date"],

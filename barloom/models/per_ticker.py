@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -65,6 +66,7 @@ def fit_forests(dataset: DataFrame, n_trees: int = N_TREES, seed: int = SEED) ->
         return pa.table(
             {
                 "ticker": pa.repeat(rows["ticker"][0], len(groves)),
+                "train_end": pa.repeat(pc.max(rows["date"]), len(groves)),
                 "n_trees": pa.array([grove.n_trees for grove in groves], pa.int32()),
                 "node_inputs": pa.array(inputs, pa.binary()),
                 "node_values": pa.array(values, pa.binary()),
@@ -95,6 +97,17 @@ def score_with(forests: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) ->
     return votes.selectExpr(*columns, "votes / n_trees AS prediction")
 
 
+def score_after_training(forests: DataFrame, complete: DataFrame) -> DataFrame:
+    """Score the complete rows that came after each stored forest's ``train_end``.
+
+    A ticker's last row is among them, with a null target.
+    """
+    ends = forests.groupBy("ticker").agg(F.max("train_end").alias("train_end"))
+    later = with_labels(complete).join(ends, "ticker").where("date > train_end")
+    scored = score_with(forests, later, keep=["close", "train_end", TARGET])
+    return scored.withColumn("signal", F.col("prediction") > THRESHOLD)
+
+
 def predict_latest(complete: DataFrame) -> DataFrame:
     """Train on all of a ticker's labelled rows and score its last one, which has no label yet."""
     labelled = with_labels(complete)

@@ -11,7 +11,7 @@ from barloom.models import per_ticker, pooled
 from barloom.models.evaluation import training_summary
 from barloom.operators import actions
 from barloom.operators.adjustment import adjust_prices
-from barloom.operators.features import ADJUSTMENT_NOISE, TARGET, derive_features
+from barloom.operators.features import ADJUSTMENT_NOISE, TARGET, complete_rows, derive_features
 from barloom.operators.listings import distinct_tickers
 from barloom.operators.merging import merge_batches
 from barloom.operators.notices import action_notices
@@ -40,7 +40,7 @@ def merge_and_rebuild(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge landed batches into the price table, then replace the whole feature table."""
     prices = rewrite_history(warehouse, batches)
     features = warehouse.features.replace(derive_features(warehouse.adjusted_prices()))
-    _report_left_out(prices, features, warehouse.without_features)
+    _report_left_out(prices, features, warehouse.without_features, "feature row")
     return features
 
 
@@ -57,11 +57,19 @@ def rebuild_adjusted_features(
 def train_forests(warehouse: Warehouse, dataset: DataFrame) -> DataFrame:
     """Train and store a forest per ticker, and describe each by scoring with its stored copy."""
     forests = warehouse.forests.replace(per_ticker.fit_forests(dataset))
-    _report_left_out(warehouse.prices(), forests, warehouse.without_forest)
+    _report_left_out(warehouse.priced_tickers(), forests, warehouse.without_forest, "forest")
     scored = per_ticker.score_with(forests, dataset, keep=[TARGET, "is_test"])
     return training_summary(scored, forests)
 
 
+def score_later_bars(warehouse: Warehouse) -> DataFrame:
+    """Replace the table ``scores`` with the stored forests' scores of all bars since training."""
+    forests = warehouse.forests.read()
+    _report_left_out(warehouse.priced_tickers(), forests, warehouse.without_forest, "forest")
+    complete = complete_rows(warehouse.adjusted_prices(distinct_tickers(forests)))
+    return warehouse.scores.replace(per_ticker.score_after_training(forests, complete))
+
+
 def train_pooled_forest(training: DataFrame, path: str) -> PipelineModel:
     """Train the market-wide forest and save it to a new folder, for ``PipelineModel.load``."""
     model = pooled.fit_forest(training)
@@ -69,7 +77,10 @@ def train_pooled_forest(training: DataFrame, path: str) -> PipelineModel:
     return model
 
 
-def _report_left_out(before: DataFrame, after: DataFrame, report: VersionedTable) -> None:
+def _report_left_out(
+    before: DataFrame, after: DataFrame, report: VersionedTable, lacking: str
+) -> None:
     left_out = distinct_tickers(before).join(distinct_tickers(after), "ticker", "left_anti")
     if n_tickers := report.replace(left_out).count():
-        log.warning("%d tickers have too few complete bars; see %s", n_tickers, report.folder.path)
+        path = report.folder.path
+        log.warning("%d tickers have bars but no %s; see %s", n_tickers, lacking, path)

@@ -53,7 +53,8 @@ def with_indicators(bars: str, tolerance: float = 0.0) -> str:
     SELECT *, macd - macd_signal AS macd_histogram FROM windowed"""
 
 
-def _complete(bars: str, tolerance: float = 0.0) -> str:
+def complete_rows_of(bars: str, tolerance: float = 0.0) -> str:
+    """The bars that have every value and indicator."""
     return f"""
     FROM (SELECT ticker, date, {BAR}, daily_return, {INPUTS}
           FROM ({with_indicators(bars, tolerance)}))
@@ -65,7 +66,7 @@ def features_of(bars: str, tolerance: float = 0.0) -> str:
     return f"""
     SELECT *, lead(daily_return) OVER w AS next_day_return,
            (next_day_return > 0)::INT AS next_day_up
-    FROM ({_complete(bars, tolerance)}) {_BY_DATE} QUALIFY next_day_return IS NOT NULL"""
+    FROM ({complete_rows_of(bars, tolerance)}) {_BY_DATE} QUALIFY next_day_return IS NOT NULL"""
 
 
 INDICATORS = with_indicators(HISTORY)
@@ -75,7 +76,7 @@ VOLATILITY = f"SELECT ticker, date, {_VOLATILITIES} FROM ({INDICATORS})"
 RELATIVE_STRENGTH = f"SELECT ticker, date, {_STRENGTHS} FROM ({INDICATORS})"
 MACD_LINES = f"SELECT ticker, date, ewm_12, ewm_26, {_MACD} FROM ({INDICATORS})"
 
-COMPLETE_ROWS = _complete(HISTORY)
+COMPLETE_ROWS = complete_rows_of(HISTORY)
 FEATURES = features_of(HISTORY)
 MERGED_FEATURES = features_of(MERGED_HISTORY)
 ADJUSTED_FEATURES = features_of(adjusted(MERGED_HISTORY, MERGED_LOG), tolerance=1e-12)

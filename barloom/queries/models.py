@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.models import evaluation, logistic, per_ticker, pooled
 from barloom.operators.features import TARGET, complete_rows, derive_features, split_by_time
 from barloom.plans import research
+from barloom.plans.prices import rewrite_history
 from barloom.queries.context import trial_warehouse
 from barloom.queries.indicators import chronological_split
 from barloom.schemas import BAR_COLUMNS, TRADED_PRICES
@@ -43,6 +44,21 @@ def predict_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_ticker.predict_latest(complete_rows(read_table(spark, data_dir, "price_history")))
 
 
+def score_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored forests' scores of the bars after their training, once raw batches have been merged.
+
+    ``is_new`` marks the bars that the merge brought.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    known = warehouse.prices().selectExpr("ticker", "date", "false AS is_new")
+    warehouse.forests.replace(per_ticker.fit_forests(_dataset(spark, data_dir)))
+    rewrite_history(warehouse, read_table(spark, data_dir, "raw_prices"))
+    scores = research.score_later_bars(warehouse).join(known, ["ticker", "date"], "left")
+    return scores.fillna(True, "is_new").select(
+        "ticker", "date", "close", "train_end", "is_new", TARGET, "prediction", "signal"
+    )
+
+
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample scores from forests retrained every year on the four years before."""
     return per_ticker.walk_forward(derive_features(read_table(spark, data_dir, "price_history")))

@@ -90,5 +90,9 @@ REPORTS = (
 REQUEST_OUTCOMES = (
     "request_id BIGINT, ticker STRING, symbol STRING, submitted_at TIMESTAMP_NTZ, error STRING"
 )
-FORESTS = "ticker STRING, n_trees INT, node_inputs BINARY, node_values BINARY"
+FORESTS = "ticker STRING, train_end DATE, n_trees INT, node_inputs BINARY, node_values BINARY"
+SCORES = (
+    "ticker STRING, date DATE, close DOUBLE, train_end DATE, next_day_up INT, "
+    "prediction DOUBLE, signal BOOLEAN"
+)
 ORDERS = "ticker STRING, date DATE, order_no BIGINT, side STRING, close DOUBLE"

@@ -90,6 +90,7 @@ class Warehouse:
             parquet_format(f"ticker STRING, date DATE, n_bars BIGINT, {indicator_schema()}"),
         )
         self.forests = self._table("forests", parquet_format(schemas.FORESTS))
+        self.scores = self._table("scores", series_format(schemas.SCORES))
         self.without_features = self._table("without_features", _TICKERS)
         self.without_forest = self._table("without_forest", _TICKERS)
         self.trades = self._table("trades", parquet_format(schemas.TRADES))

@@ -57,10 +57,12 @@ def test_requested_results_are_found_by_ticker_and_by_request(run, tmp_path):
     assert (second["nobody"]["run_error"], unknown) == ("no_features", {})
 
 
-def test_from_raw_batches_to_stored_models(run):
+def test_from_raw_batches_to_stored_models_and_their_scores(run):
     assert run("merge-prices") == run("stream", "prices", *TODAY)
     assert run("build-features")["n_rows"] > 100
     assert run("train-models")["n_models"] == 3
+    assert run("score-bars") == (summary := run("score-bars"))
+    assert summary["n_rows"] > 30 and summary["n_without_forest"] > 0
 
 
 def test_the_master_is_built_from_a_csv_file_by_header_name(spark, run, tmp_path):

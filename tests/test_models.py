@@ -11,7 +11,7 @@ from barloom import schemas
 from barloom.models import logistic, per_ticker, pooled
 from barloom.operators.features import TARGET, complete_rows, derive_features, split_by_time
 from barloom.plans import research
-from barloom.queries import indicators_sql, models, trading_sql
+from barloom.queries import indicators_sql, models, prices_sql, trading_sql
 from barloom.session import materialize
 from barloom.warehouse import Warehouse
 from tests.brute_force import area_under_curve
@@ -131,6 +131,37 @@ def test_the_newest_complete_bar_is_predicted_from_all_earlier_rows(prices):
     assert found.signal.equals(found.prediction > 0.5)
 
 
+def test_tomorrow_is_predicted_for_every_ticker_with_a_labelled_row(spark, market_dir):
+    sql = f"""
+        SELECT ticker, max(date) AS date, max_by(close, date) AS close, count(*) - 1 AS n_train
+        FROM ({indicators_sql.COMPLETE_ROWS}) GROUP BY ALL HAVING count(*) > 1"""
+    found = models.predict_next_day(spark, market_dir).toArrow()
+    assert_same_rows(found.drop_columns(["prediction", "signal"]), run_sql(sql, market_dir))
+    assert all(0 <= p <= 1 and signal == (p > 0.5) for *_, p, signal in rows_of(found))
+
+
+def test_stored_forests_score_the_bars_after_their_training(spark, market_dir, scored):
+    sql = f"""
+        WITH complete AS ({indicators_sql.complete_rows_of(prices_sql.MERGED_HISTORY)}),
+        ends AS (SELECT ticker, max(date) AS train_end FROM scored WHERE NOT is_test GROUP BY ALL)
+        SELECT ticker, date, c.close, train_end, h.date IS NULL AS is_new,
+               (lead(daily_return) OVER (PARTITION BY ticker ORDER BY date) > 0)::INT AS {TARGET}
+        FROM complete c JOIN ends USING (ticker) LEFT JOIN price_history h USING (ticker, date)
+        WHERE date > train_end"""
+    found = models.score_new_bars(spark, market_dir).toArrow()
+    expected = run_sql(sql, market_dir, scored=scored)
+    assert_same_rows(found.drop_columns(["prediction", "signal"]), expected)
+    labelled = found.drop_null()
+    assert 0.53 < area_under_curve(labelled["prediction"], labelled[TARGET]) < 0.85
+
+    unchanged = f"""
+        SELECT f.prediction AS later, s.prediction FROM found f JOIN scored s USING (ticker, date)
+        ANTI JOIN ({prices_sql.MERGE_CHANGES}) m ON m.ticker = f.ticker AND m.date <= f.date"""
+    pairs = run_sql(unchanged, market_dir, found=found, scored=scored)
+    assert len(pairs) > 100
+    np.testing.assert_allclose(pairs["later"], pairs["prediction"])
+
+
 def test_walking_forward_trains_only_on_earlier_years(spark, market_dir, expected):
     sql = f"""
         SELECT a.ticker, a.date, least(count(*), 1008) AS n_train, max(b.date) AS train_end,

@@ -12,22 +12,21 @@ from pyspark.sql import functions as F
 from barloom.operators.features import TARGET, input_columns
 from barloom.settings import N_TREES, SEED
 
-# MLlib's default. Each further level is another, slower pass over all rows.
-MAX_DEPTH = 5
+# Each further level is another, slower pass over all rows.
+MAX_DEPTH = 6
+N_PARTITIONS = 16
 
-_ROWS_PER_TASK = 500_000
 
-
-def fit_forest(training: DataFrame, max_depth: int = MAX_DEPTH) -> PipelineModel:
+def fit_forest(
+    training: DataFrame, max_depth: int = MAX_DEPTH, n_partitions: int = N_PARTITIONS
+) -> PipelineModel:
     """Train on all tickers' rows. The ticker is no input, so the model can score any of them.
 
-    The rows are read twice, so give it stored ones.
+    MLlib draws its samples by partition and position. So ``n_partitions`` is part of the model,
+    like its seed, and the same settings give the same forest on any cluster. Raise it for a large
+    market, to about one for every million rows.
     """
-    # MLlib draws its samples by position. In a fixed order, the seed gives the same forest again.
-    n_cores = training.sparkSession.sparkContext.defaultParallelism
-    n_tasks = n_cores * (1 + training.count() // (n_cores * _ROWS_PER_TASK))
-    rows = training.repartition(n_tasks, "ticker").sortWithinPartitions("ticker", "date")
-
+    rows = training.repartition(n_partitions, "ticker").sortWithinPartitions("ticker", "date")
     assembler = VectorAssembler(inputCols=input_columns(training), outputCol="features")
     forest = RandomForestClassifier(
         labelCol=TARGET, predictionCol="", numTrees=N_TREES, maxDepth=max_depth, seed=SEED

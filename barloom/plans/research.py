@@ -70,9 +70,14 @@ def score_later_bars(warehouse: Warehouse) -> DataFrame:
     return warehouse.scores.replace(per_ticker.score_after_training(forests, complete))
 
 
-def train_pooled_forest(training: DataFrame, path: str) -> PipelineModel:
+def train_pooled_forest(
+    training: DataFrame,
+    path: str,
+    max_depth: int = pooled.MAX_DEPTH,
+    n_partitions: int = pooled.N_PARTITIONS,
+) -> PipelineModel:
     """Train the market-wide forest and save it to a new folder, for ``PipelineModel.load``."""
-    model = pooled.fit_forest(training)
+    model = pooled.fit_forest(training, max_depth, n_partitions)
     model.save(path)
     return model
 

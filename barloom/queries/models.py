@@ -64,13 +64,19 @@ def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_ticker.walk_forward(derive_features(read_table(spark, data_dir, "price_history")))
 
 
-def pooled_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_direction_model(
+    spark: SparkSession,
+    data_dir: str,
+    max_depth: int = pooled.MAX_DEPTH,
+    n_partitions: int = pooled.N_PARTITIONS,
+) -> DataFrame:
     """Every row scored by one stored forest that learned from all tickers' training rows."""
     dataset, keep = materialize(chronological_split(spark, data_dir)), ["is_test", TARGET]
     training = dataset.where("NOT is_test")
     if training.isEmpty():
         return training.selectExpr("ticker", "date", *keep, "double(NULL) AS prediction")
-    model = research.train_pooled_forest(training, f"{scratch_folder(spark)}/pooled_forest")
+    path = f"{scratch_folder(spark)}/pooled_forest"
+    model = research.train_pooled_forest(training, path, max_depth, n_partitions)
     return pooled.score_with(model, dataset, keep)
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -193,10 +194,12 @@ def test_the_pooled_forest_scores_every_row_and_beats_chance(spark, market_dir,
     assert 0.66 < area_under_curve(test.prediction, test[TARGET]) < 0.85
 
 
-def test_the_pooled_forest_ignores_the_order_of_its_rows(dataset):
-    forests = [pooled.fit_forest(rows, max_depth=2) for rows in (dataset, dataset.repartition(3))]
-    first, second = (rows_of(pooled.score_with(model, dataset)) for model in forests)
-    assert first == second
+def test_the_pooled_forest_ignores_the_order_of_its_rows_and_the_cluster(dataset, monkeypatch):
+    scores = []
+    for n_cores, rows in [(4, dataset), (7, dataset.repartition(3))]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        scores.append(rows_of(pooled.score_with(pooled.fit_forest(rows, max_depth=2), dataset)))
+    assert scores[0] == scores[1]
 
 
 def test_a_saved_pooled_forest_of_one_class_scores_other_tickers(dataset, tmp_path):

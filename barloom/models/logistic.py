@@ -1,124 +1,51 @@
-"""A ridge logistic regression for the whole market, as a baseline for the forests.
+"""A ridge logistic regression for the whole market, as a baseline for the forests."""
 
-The indicators are strongly correlated, which costs MLlib's solver some fifty passes over the rows.
-With so few inputs Newton's method is cheap, and needs about six. Each pass is one Spark job that
-adds up the gradient and the Hessian.
-"""
-
-from collections.abc import Callable, Iterator
-
-import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.operators.features import TARGET, input_columns
-from barloom.session import materialize
 from barloom.sources.folders import no_rows
 
 # The objective is the mean log loss plus this times the sum of the squared input weights.
 RIDGE_PENALTY = 0.005
 
 _WEIGHTS = "term STRING, input_mean DOUBLE, input_sd DOUBLE, weight DOUBLE"
-_DOUBLE = np.dtype("<f8")
-
-# Convergence is quadratic, so after a step this small the weights are good to about its square.
-_LAST_STEP = 1e-3
-_MAX_PASSES = 100
 
-# An objective's value, gradient and Hessian.
-_Slope = tuple[float, np.ndarray, np.ndarray]
+# The indicators are strongly correlated, so MLlib's default tolerance stops short of the optimum.
+_TOLERANCE = 1e-9
+_MAX_PASSES = 500
 
 
 def fit_weights(training: DataFrame) -> DataFrame:
     """The weight per standard deviation of each input, and the intercept.
 
-    There are no rows unless both targets occur.
+    There are no rows unless both targets occur. The rows are read thrice, so give it stored ones.
     """
     spark, names = training.sparkSession, input_columns(training)
-    packed = materialize(training.selectExpr(*names, TARGET).mapInArrow(_pack, "row BINARY"))
-    n_inputs = len(names)
-
-    totals = _add_up(packed, n_inputs, lambda x, y: np.r_[len(y), y.sum(), x.sum(axis=0)])
-    if not len(totals) or totals[1] in (0, totals[0]):
+    up_share, means, spreads = training.agg(
+        F.avg(TARGET), F.array(*map(F.avg, names)), F.array(*map(F.stddev_samp, names))
+    ).first()
+    if up_share in (None, 0, 1):
         return no_rows(spark, _WEIGHTS)
-    n_rows, means = totals[0], totals[2:] / totals[0]
-
-    def deviations(x: np.ndarray, _y: np.ndarray) -> np.ndarray:
-        return np.r_[(x - means).sum(axis=0), np.square(x - means).sum(axis=0)]
-
-    drift, squares = _add_up(packed, n_inputs, deviations).reshape(2, -1)
-    spreads = np.sqrt(np.maximum(squares - drift**2 / n_rows, 0) / (n_rows - 1))
-    scales = np.divide(1, spreads, out=np.zeros(n_inputs), where=spreads > 0)
-    penalty = np.r_[np.full(n_inputs, RIDGE_PENALTY), 0]
-
-    def slope_at(weights: np.ndarray) -> _Slope:
-        sums = _add_up(packed, n_inputs, lambda x, y: _log_loss((x - means) * scales, y, weights))
-        (loss,), gradient, hessian = np.split(sums / n_rows, [1, 1 + len(weights)])
-        return (
-            loss + penalty @ weights**2,
-            gradient + 2 * penalty * weights,
-            hessian.reshape(len(weights), -1) + np.diag(2 * penalty),
-        )
 
+    standardised = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, mean, spread in zip(names, means, spreads)
+    ]
+    model = LogisticRegression(
+        labelCol=TARGET,
+        regParam=2 * RIDGE_PENALTY,
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=_MAX_PASSES,
+    ).fit(training.select(TARGET, array_to_vector(F.array(standardised)).alias("features")))
     terms = {
         "term": [*names, "intercept"],
         "input_mean": [*means, None],
         "input_sd": [*spreads, None],
-        "weight": _minimise(slope_at, n_inputs + 1),
+        "weight": [*model.coefficients.toArray(), model.intercept],
     }
     return spark.createDataFrame(pa.table(terms), _WEIGHTS)
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row as the bytes of its doubles, which pass through the JVM far faster than columns."""
-    for batch in batches:
-        matrix = np.column_stack([column.to_numpy() for column in batch.columns]).astype(_DOUBLE)
-        row_type = pa.binary(matrix.strides[0])
-        rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
-        yield pa.record_batch({"row": rows.cast(pa.binary())})
-
-
-def _unpack(batch: pa.RecordBatch, n_columns: int) -> np.ndarray:
-    rows = batch["row"].cast(pa.binary(n_columns * _DOUBLE.itemsize))
-    return np.frombuffer(rows.buffers()[1], _DOUBLE, len(rows) * n_columns).reshape(-1, n_columns)
-
-
-def _add_up(
-    packed: DataFrame, n_inputs: int, summarise: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """Summarise each batch's inputs and targets in a short vector, and add those up."""
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (_unpack(batch, n_inputs + 1) for batch in batches)
-        total = sum(summarise(matrix[:, :-1], matrix[:, -1]) for matrix in matrices)
-        if np.ndim(total):
-            yield pa.record_batch({"cell": np.arange(len(total)), "value": total})
-
-    cells = packed.mapInArrow(per_task, "cell BIGINT, value DOUBLE").groupBy("cell").sum("value")
-    return np.array([value for _, value in sorted(cells.collect())])
-
-
-def _log_loss(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The rows' summed loss, its gradient and its Hessian. The last weight is the intercept."""
-    design = np.vstack([x.T, np.ones(len(y))])
-    margin = weights @ design
-    loss_if_down = np.logaddexp(0, margin)
-    chance = np.exp(margin - loss_if_down)
-    hessian = (design * (chance * (1 - chance))) @ design.T
-    return np.r_[np.sum(loss_if_down - y * margin), design @ (chance - y), hessian.ravel()]
-
-
-def _minimise(slope_at: Callable[[np.ndarray], _Slope], size: int) -> np.ndarray:
-    """Take Newton steps from zero, and halve any that overshoots."""
-    weights = step = np.zeros(size)
-    lowest_loss = np.inf
-    for _ in range(_MAX_PASSES):
-        loss, gradient, hessian = slope_at(weights + step)
-        if loss > lowest_loss:
-            step = step / 2
-        else:
-            weights, lowest_loss = weights + step, loss
-            step = np.linalg.solve(hessian, -gradient)
-        if np.abs(step).max() < _LAST_STEP:
-            return weights + step
-    raise RuntimeError(f"The regression did not converge in {_MAX_PASSES} passes")

@@ -5,6 +5,8 @@ a sale closes the position, and both pay commission. Positions follow from the s
 they are a window. Only cash depends on the path, and it is folded over trades, not over bars.
 
 The steps are ``with_positions`` → ``pack_holdings`` → ``fund`` → ``ledger`` or ``value_bars``.
+Shares are counted as doubles. Only the published ``shares`` column is a BIGINT: it is null for a
+count beyond that type, about 9.2e18, while cash, equity, profit and every metric stay right.
 ``keys`` name one series or account: the ticker, and any setting that varies between runs.
 """
 

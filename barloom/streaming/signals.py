@@ -1,14 +1,18 @@
 """Streams with a small state per ticker: the newest indicators, and trade orders.
 
 Deliveries must bring each ticker's bars oldest first, in any order within one delivery. A bar that
-is no newer than the ticker's last is ignored, so sending bars again does no harm.
+is no newer than the ticker's last is ignored, so sending bars again does no harm. Each run warns of
+how many it ignored, because a correction among them has not taken effect.
 """
 
+import logging
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,6 +26,8 @@ from barloom.sources.folders import read_parquet_or_empty
 from barloom.streaming.runner import catch_up
 from barloom.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The longest window of returns needs one close more than it has rows.
 _N_CLOSES = max(PERIODS) + 1
 _FAST, _SLOW, _SIGNAL = map(
@@ -36,11 +42,12 @@ def track_indicators(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     The state is the last 61 closes and three exponential means. The batch operators compute the
     other indicators from those closes, so both ways share their formulas.
     """
+    ignored = warehouse.spark.sparkContext.accumulator(0)
     tails = (
         bars.selectExpr("ticker", "unix_date(date) AS day", "close")
         .groupBy("ticker")
         .applyInPandasWithState(
-            _advance_tail,
+            partial(_advance_tail, ignored),
             "ticker STRING, day INT, n_bars BIGINT, closes ARRAY<DOUBLE>, "
             "macd DOUBLE, macd_signal DOUBLE",
             "day INT, n_bars BIGINT, closes ARRAY<DOUBLE>, means ARRAY<ARRAY<DOUBLE>>",
@@ -53,6 +60,7 @@ def track_indicators(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
         warehouse.latest_indicators.patch(_indicators_of_tails(touched))
 
     catch_up(tails.writeStream.outputMode("update").foreachBatch(publish), warehouse, "indicators")
+    _warn_of(ignored)
     return warehouse.latest_indicators.read()
 
 
@@ -63,12 +71,13 @@ def emit_orders(warehouse: Warehouse, scored: DataFrame, threshold: float = THRE
     """
     path = (warehouse.root / "orders").path
     is_long = F.coalesce(trading.score_above(threshold), F.lit(False)).alias("is_long")
+    ignored = warehouse.spark.sparkContext.accumulator(0)
     crossings = (
         trading.tradable(scored)
         .select("ticker", F.unix_date("date").alias("day"), "close", is_long)
         .groupBy("ticker")
         .applyInPandasWithState(
-            _find_crossings,
+            partial(_find_crossings, ignored),
             "ticker STRING, day INT, order_no BIGINT, close DOUBLE",
             "day INT, n_orders BIGINT",
             "append",
@@ -83,15 +92,25 @@ def emit_orders(warehouse: Warehouse, scored: DataFrame, threshold: float = THRE
         "close",
     )
     catch_up(orders.writeStream.format("parquet").option("path", path), warehouse, "orders")
+    _warn_of(ignored)
     return read_parquet_or_empty(warehouse.spark, path, schemas.ORDERS)
 
 
-def _new_bars(chunks: Iterator[pd.DataFrame], last_day: int, *names: str) -> list[np.ndarray]:
+def _warn_of(ignored: Accumulator) -> None:
+    if ignored.value:
+        log.warning("Ignored %d bars that were no newer than their ticker's last", ignored.value)
+
+
+def _new_bars(
+    chunks: Iterator[pd.DataFrame], last_day: int, ignored: Accumulator, *names: str
+) -> list[np.ndarray]:
     """The days after ``last_day`` in order, each once, and the named columns on those days."""
     frames = list(chunks)
     columns = [np.concatenate([frame[name].values for frame in frames]) for name in ("day", *names)]
     days, first = np.unique(columns[0], return_index=True)
-    return [column[first[days > last_day]] for column in columns]
+    new = first[days > last_day]
+    ignored.add(len(columns[0]) - len(new))
+    return [column[new] for column in columns]
 
 
 def _absorb(running: list[float], value: float, decay: float) -> list[float]:
@@ -104,11 +123,11 @@ def _absorb(running: list[float], value: float, decay: float) -> list[float]:
 
 
 def _advance_tail(
-    key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
+    ignored: Accumulator, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     nothing_seen = (_BEFORE_ALL_DAYS, 0, [], [[math.nan, 0.0]] * 3)
     day, n_bars, tail, (fast, slow, signal) = state.get if state.exists else nothing_seen
-    days, closes = _new_bars(chunks, day, "close")
+    days, closes = _new_bars(chunks, day, ignored, "close")
     if not len(days):
         return
     for close in closes.tolist():
@@ -133,10 +152,10 @@ def _indicators_of_tails(tails: DataFrame) -> DataFrame:
 
 
 def _find_crossings(
-    key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
+    ignored: Accumulator, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     day, n_orders = state.get if state.exists else (_BEFORE_ALL_DAYS, 0)
-    days, closes, is_long = _new_bars(chunks, day, "close", "is_long")
+    days, closes, is_long = _new_bars(chunks, day, ignored, "close", "is_long")
     if not len(days):
         return
     crossed = np.diff(is_long, prepend=n_orders % 2 == 1)

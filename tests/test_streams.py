@@ -71,14 +71,16 @@ def test_listings_that_were_announced_ahead_fall_due(spark, deliver, odd_dir, tm
     assert_same_rows(master, run_sql(listings_sql.CAUGHT_UP_MASTER, odd_dir))
 
 
-def test_latest_indicators(deliver, odd_dir):
+def test_latest_indicators(deliver, odd_dir, caplog):
     latest = deliver("price_history", signals.track_indicators, is_ordered=True)
     assert_same_rows(latest, run_sql(streams_sql.LATEST_INDICATORS, odd_dir))
+    assert f"Ignored {len(odd_tables()['price_history']) // 2} bars" in caplog.text
 
 
-def test_orders(deliver, odd_dir):
+def test_orders(deliver, odd_dir, caplog):
     orders = deliver("scored_bars", signals.emit_orders, is_ordered=True)
     assert_same_rows(orders, run_sql(streams_sql.ORDERS, odd_dir))
+    assert caplog.text.count("Ignored") == 1
 
 
 def test_load_counts(deliver, odd_dir):

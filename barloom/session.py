@@ -31,6 +31,9 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # One job generates more than the 100 classes that Spark keeps compiled by default.
         .config("spark.sql.codegen.cache.maxEntries", "1000")
+        # By default a window asks for managed memory from its 4,097th row on. If the sort that it
+        # feeds has just taken all of that, the task fails, as neither spills for the other's sake.
+        .config(WINDOW_BUFFER_ROWS, 2 * _DEFAULT_MAX_GROUP_ROWS)
     )
 
 
@@ -39,16 +42,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
-def widen_window_buffers(spark: SparkSession) -> None:
-    """Let a window's plain buffer hold any group, unless the session has a setting of its own.
-
-    By default a window asks for managed memory from its 4,097th row on. If the sort or shuffle that
-    it feeds has just taken all of that, the task fails, because neither spills for another's sake.
-    """
-    if spark.conf.get(WINDOW_BUFFER_ROWS, None) is None:
-        spark.conf.set(WINDOW_BUFFER_ROWS, 2 * max(max_group_rows(spark), _DEFAULT_MAX_GROUP_ROWS))
-
-
 def count_heavy_tasks(spark: SparkSession) -> int:
     """A number of tasks for work that takes far longer per byte than adaptive execution assumes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,6 @@ from barloom.operators import actions, merging
 from barloom.operators.adjustment import apply_factors
 from barloom.operators.features import feature_schema
 from barloom.operators.indicators import indicator_schema
-from barloom.session import widen_window_buffers
 from barloom.settings import PERIODS
 from barloom.sources import master_csv, report_json, watermark_json
 from barloom.sources.folders import Folder
@@ -41,7 +40,6 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
-        widen_window_buffers(spark)
         self.spark = spark
         self.root = Folder(spark, root)
         self._seed_dir = seed_dir

@@ -39,13 +39,14 @@ def test_with_too_many_hot_keys_to_list_every_row_counts_as_hot(spark, all_group
     assert skew.hot_keys(rows.distinct(), "ticker") is None
 
 
-def test_window_buffers_hold_any_ordinary_group_unless_the_user_chose_otherwise(spark, odd_dir):
+def test_only_our_own_sessions_get_wider_window_buffers(spark, odd_dir, tmp_path):
+    assert int(spark.conf.get(WINDOW_BUFFER_ROWS)) > max_group_rows(spark)
     with session_settings(spark, {WINDOW_BUFFER_ROWS: "100"}):
-        read_table(spark, odd_dir, "price_history")
-        assert spark.conf.get(WINDOW_BUFFER_ROWS) == "100"
         spark.conf.unset(WINDOW_BUFFER_ROWS)
+        before = spark.conf.getAll
         read_table(spark, odd_dir, "price_history")
-        assert int(spark.conf.get(WINDOW_BUFFER_ROWS)) > max_group_rows(spark)
+        Warehouse(spark, tmp_path, odd_dir).adjusted_prices()
+        assert spark.conf.getAll == before
 
 
 def test_one_huge_batch_is_filled_by_many_tasks(spark):

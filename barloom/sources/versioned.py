@@ -54,7 +54,8 @@ class VersionedTable:
     """A table that is replaced as a whole, or patched without rewriting the rest.
 
     Until it is first replaced, it starts from ``initial()``. ``combine`` turns the table and its
-    patches, oldest first, into the current rows; by default a patch replaces its tickers.
+    patches, oldest first, into the current rows; by default a patch replaces its tickers. A row
+    whose column ``required`` is null only serves to replace others, and is never read back.
     """
 
     def __init__(
@@ -63,8 +64,10 @@ class VersionedTable:
         file_format: FileFormat,
         initial: Callable[[], DataFrame] | None = None,
         combine: Callable[[Sequence[DataFrame]], DataFrame] = overlay,
+        required: str | None = None,
     ) -> None:
         self.folder = folder
+        self._required = required
         self._format = file_format
         self._initial = initial or (lambda: no_rows(folder.spark, file_format.schema))
         self._combine = combine
@@ -76,7 +79,8 @@ class VersionedTable:
             layers = [
                 rows.join(tickers, "ticker", "left_semi").select(rows.columns) for rows in layers
             ]
-        return self._combine(layers) if len(layers) > 1 else layers[0]
+        rows = self._combine(layers) if len(layers) > 1 else layers[0]
+        return rows.dropna(subset=self._required) if self._required else rows
 
     def layers(self) -> list[DataFrame]:
         """The table and each of its patches, oldest first and not yet combined."""

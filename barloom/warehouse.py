@@ -91,7 +91,7 @@ class Warehouse:
         self.scores = self._table("scores", series_format(schemas.SCORES))
         self.without_features = self._table("without_features", _TICKERS)
         self.without_forest = self._table("without_forest", _TICKERS)
-        self.trades = self._table("trades", parquet_format(schemas.TRADES))
+        self.trades = self._table("trades", parquet_format(schemas.TRADES), required="trade_id")
         self.equity_curves = self._table("equity_curves", series_format(schemas.EQUITY_CURVES))
 
         # Results
@@ -139,9 +139,11 @@ class Warehouse:
         file_format: FileFormat,
         initial: Callable[[], DataFrame] | None = None,
         combine: Callable[[Sequence[DataFrame]], DataFrame] = overlay,
+        required: str | None = None,
     ) -> VersionedTable:
-        self._tables[name] = VersionedTable(self.root / name, file_format, initial, combine)
-        return self._tables[name]
+        table = VersionedTable(self.root / name, file_format, initial, combine, required)
+        self._tables[name] = table
+        return table
 
     def _seed(
         self, name: str, convert: Callable[[DataFrame], DataFrame] = lambda rows: rows

@@ -193,6 +193,9 @@ def test_an_on_demand_backtest_stores_only_its_own_ticker(spark, odd_dir, vendor
     curve = rows_of(warehouse.equity_curves.read(), "date", "return_pct")
     assert (len(curve), curve[-1][1]) == (success.n_test, success.return_pct)
 
+    run_symbol_backtest(warehouse, vendor, day(0), ["0123"], BacktestSettings(cash=1))
+    assert warehouse.trades.read().isEmpty()
+
 
 def test_an_unknown_or_empty_market_is_an_error(spark, vendor, tmp_path):
     for market, message in [("NYSE", "Unknown market"), (GROWTH, "No company")]:

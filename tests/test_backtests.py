@@ -100,8 +100,9 @@ def test_after_splits_only_the_adjusted_tickers_differ(spark, market_dir, market
     bars = splits_sql.adjusted(LOADED, splits_sql.MERGED_LOG)
     sql = f"""
     WITH adjusted_bars AS MATERIALIZED ({bars}),
-    last_actions AS (SELECT ticker, max(effective_date) AS last_action FROM ({splits_sql.MERGED_LOG})
-                     WHERE effective_date <= DATE '{day(0)}' GROUP BY ALL)
+    last_actions AS (
+        SELECT ticker, max(effective_date) AS last_action FROM ({splits_sql.MERGED_LOG})
+        WHERE effective_date <= DATE '{day(0)}' GROUP BY ALL)
     SELECT ticker, n_bars, coalesce(n, 0) AS n_adjusted, n_train, n_test, first_close, last_close,
            worst_day_pct, error
     FROM ({counts_of("FROM listings", "FROM adjusted_bars", tolerance=1e-12)})

@@ -96,9 +96,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     its stretches. Passages of one document may overlap."""
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     links = _link_to_first_windows(_windows(rows, search))
-    per_document = links.groupBy("doc_id").agg(
-        F.collect_set(F.struct("source_id", "shift", "first", "last")).alias("links")
-    )
+    per_document = links.groupBy("doc_id").agg(F.collect_set("link").alias("links"))
     joined = with_computed(
         per_document, "links", lambda x: _join_intervals(x, search), _CANDIDATES, _LINKS_AT_ONCE
     )
@@ -172,7 +170,7 @@ def _windows(rows: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _link_to_first_windows(windows: DataFrame) -> DataFrame:
-    """Every window but the first of its signature, with that one's ``source_id`` and ``shift``.
+    """A ``link`` from every window but the first of its signature to that one.
 
     All windows are shuffled only once. A signature gathers one window per slice of texts, however
     common it is. Followers are salted past that, and then ask their leaders.
@@ -186,9 +184,8 @@ def _link_to_first_windows(windows: DataFrame) -> DataFrame:
     leaders = shared.where(F.col("role") == _LEADER).select("signature", "origin").distinct()
     followers = shared.where(is_follower).drop("origin").join(leaders, "signature")
     linked = shared.where(~is_follower).unionByName(followers).where(F.col("origin") != place)
-    return linked.selectExpr(
-        "doc_id", "origin.doc_id AS source_id", "origin.centre - centre AS shift", "first", "last"
-    )
+    link = "origin.doc_id AS source_id, origin.centre - centre AS shift, first, last, signature"
+    return linked.selectExpr("doc_id", f"struct({link}) AS link")
 
 
 def _join_intervals(links: pa.ListArray, search: PassageSearch) -> list[pa.Array]:
@@ -196,7 +193,7 @@ def _join_intervals(links: pa.ListArray, search: PassageSearch) -> list[pa.Array
     the depth of an overlap counts functions."""
     owners = np.repeat(np.arange(len(links)), pc.list_value_length(links).to_numpy())
     table = np.stack([owners, *(column.to_numpy() for column in links.flatten().flatten())])
-    owners, sources, shifts, firsts, lasts = table[:, np.lexsort(table[2::-1])]
+    owners, sources, shifts, firsts, lasts, _ = table[:, np.lexsort(table[2::-1])]
 
     by_source = Intervals(np.cumsum(starts_of_runs(owners, sources)), firsts, lasts)
     agreed = clip_to(by_source, covered(by_source, search.min_hashes))

@@ -98,7 +98,8 @@ def test_any_ids_decode_as_in_the_library(spark, codec, library):
 def test_null_ids_repeated_rows_and_clashing_columns(spark, codec):
     docs = corpus.with_clashes(documents(spark, corpus.unruly_documents()))
     result = bpe.decode_ids(bpe.encode_texts(docs, codec), codec)
-    assert rows_of(result, "doc_id", "decoded") == rows_of(docs.fillna("", "text"), "doc_id", "text")
+    texts = rows_of(docs.fillna("", "text"), "doc_id", "text")
+    assert rows_of(result, "doc_id", "decoded") == texts
     corpus.assert_clashes_survive(result, "ids", "decoded")
 
 

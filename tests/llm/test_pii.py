@@ -78,7 +78,7 @@ def test_look_alikes_are_left_alone(text):
 
 
 def test_neighbouring_identifiers_are_all_found():
-    values = ["4668350087416800", "+1 (428) 555-5743", "9914969043960559", "10.1.2.3", "a@b.example"]
+    values = ["4668350087416800", "+1 (428) 555-5743", "9914969043960559", "10.1.2.3", "a@b.test"]
     for text in (" ".join(values), " ".join(values[::-1]), ".\n".join(values)):
         assert not any(value in rewritten(text) for value in values)
 

@@ -50,7 +50,8 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
         ids = [n for file in files for n in pq.ParquetFile(file).read()["doc_id"].to_pylist()]
         assert len(files) > 1
-        assert ids == FeistelPermutation(100, 5).row_numbers(3 * np.arange(n_slots) + shard).tolist()
+        positions = 3 * np.arange(n_slots) + shard
+        assert ids == FeistelPermutation(100, 5).row_numbers(positions).tolist()
 
 
 def test_a_huge_run_of_equal_rows_is_numbered_by_many_tasks(spark):

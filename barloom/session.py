@@ -86,9 +86,12 @@ def passing_scratch() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for several readers, as a written table that outlives any executor."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once for several readers, as a written table that outlives any executor.
+
+    It goes to a new scratch folder, unless the caller has made a ``folder`` for it.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.options(**plain_parquet_options(rows)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

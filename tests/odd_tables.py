@@ -289,7 +289,7 @@ def odd_tables() -> dict[str, list]:
         "backtest_requests": [
             request(1, ["0123", "0123.T", "0123", None, " 0123", "", "130A", "2062"]),
             request(2, []),
-            request(3, ["0123", "DEAR", "VOID"], cash=900.0, commission=0.0, test_size=0.5),
+            request(3, ["0123", "DEAR", "VOID", "FLAT"], cash=900.0, commission=0.0, test_size=0.5),
             request(4, ["0123", "8001.T", "2063", "7002"], full_load=True, commission=0.02),
             request(5, ["0123"], test_size=30.0),
             request(6, ["0123"], test_size=NAN),

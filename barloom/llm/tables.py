@@ -13,7 +13,7 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def save_step(rows: DataFrame) -> DataFrame:
+def save_step(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and give back the shuffle space that it took.
 
     Spark would hold those files until its next garbage collection, so that a job of many steps
@@ -23,7 +23,7 @@ def save_step(rows: DataFrame) -> DataFrame:
     before = conf.get(_FREE_SHUFFLE_FILES, None)
     conf.set(_FREE_SHUFFLE_FILES, True)
     try:
-        return materialize(rows)
+        return materialize(rows, folder)
     finally:
         if before is None:
             conf.unset(_FREE_SHUFFLE_FILES)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm import host_rules, mixing, near_duplicates, pii, queries
 from barloom.llm.tables import save_step
-from barloom.session import session_builder
+from barloom.session import passing_scratch, scratch_folder, session_builder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_corpus_table(spark, sf_dir)
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        docs = save_step(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with passing_scratch():
+            docs = save_step(stage(spark, docs, sf_dir), folder)
     return last(spark, docs, sf_dir)
 
 

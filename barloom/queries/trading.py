@@ -36,7 +36,7 @@ def backtest_scored_bars(
     """The eight performance metrics of each ticker, as saved in its JSON report."""
     scored = _scored(spark, data_dir)
     metrics = performance.backtest(scored, trading.score_above(), cash, commission)
-    return trial_warehouse(spark, data_dir).reports.patch(metrics)
+    return trial_warehouse(spark, data_dir).reports.patch(metrics).drop("request_id")
 
 
 def macd_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

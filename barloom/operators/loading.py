@@ -83,7 +83,9 @@ def advance_marks(
     Without ``others``, the tickers that have no batch are left out.
     """
     landed = batches.groupBy("ticker").agg(F.max("date").alias("landed_date"))
-    updated = F.when(F.isnotnull("landed_date"), run_date).otherwise(F.col("last_updated"))
+    updated = F.when(F.isnotnull("landed_date"), run_date)
+    if others:
+        updated = updated.otherwise(F.col("last_updated"))
     return landed.join(marks, "ticker", "full" if others else "left").select(
         "ticker",
         F.greatest("latest_date", "landed_date").alias("latest_date"),

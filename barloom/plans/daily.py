@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barloom.operators.actions import APPLIED
 from barloom.operators.listings import distinct_tickers
 from barloom.plans.master import update_master
-from barloom.plans.prices import fetch_batches, patch_history, rewrite_watermarks
+from barloom.plans.prices import fetch_batches, patch_history, plan_fetch, rewrite_watermarks
 from barloom.plans.splits import apply_actions
 from barloom.warehouse import Warehouse
 
@@ -91,7 +91,8 @@ def _steps(
         log.warning("The master is empty, so there is nothing to load or adjust")
         return
 
-    batches = fetch_batches(warehouse, tickers, vendor, run_date, full_load)
+    plan = plan_fetch(warehouse, tickers, run_date, full_load)
+    batches = fetch_batches(warehouse, plan, vendor, run_date)
     counts = batches.agg(F.count_distinct("ticker"), F.count("*"))
     report.n_loaded, report.n_rows_fetched = counts.first()
     yield "batches"

@@ -18,18 +18,20 @@ from barloom.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def fetch_batches(
-    warehouse: Warehouse,
-    tickers: DataFrame,
-    vendor: DataFrame,
-    run_date: datetime.date,
-    full_load: bool = False,
+def plan_fetch(
+    warehouse: Warehouse, tickers: DataFrame, run_date: datetime.date, full_load: bool = False
 ) -> DataFrame:
-    """Land the missing bars of the distinct ``tickers`` in the raw layer and return them."""
+    """The watermark and the missing range of each of the distinct ``tickers``."""
     plan = loading.plan_loads(tickers, warehouse.watermarks.read(), run_date, full_load)
     # Spark knows the size of a stored plan, and doesn't shuffle the vendor's table for a small one.
-    fetched = loading.fetch_ranges(materialize(plan), vendor)
-    return warehouse.raw.add_fetch(loading.as_batches(fetched), run_date)
+    return materialize(plan)
+
+
+def fetch_batches(
+    warehouse: Warehouse, plan: DataFrame, vendor: DataFrame, run_date: datetime.date
+) -> DataFrame:
+    """Land the bars that ``plan`` asks for in the raw layer, and return them."""
+    return warehouse.raw.add_fetch(loading.as_batches(loading.fetch_ranges(plan, vendor)), run_date)
 
 
 def land_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def merge_delivery(warehouse: Warehouse, batches: DataFrame, run_date: datetime.
     """
     landed = land_batches(warehouse, batches)
     patch_history(warehouse, landed)
-    patch_watermarks(warehouse, landed, run_date)
+    patch_watermarks(warehouse, warehouse.watermarks.read(), landed, run_date)
 
 
 def store_cleaned(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -73,10 +75,11 @@ def rewrite_history(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return warehouse.prices()
 
 
-def patch_watermarks(warehouse: Warehouse, batches: DataFrame, run_date: datetime.date) -> None:
-    """Move the marks of stored ``batches`` forward, and write just those."""
-    marks = loading.advance_marks(warehouse.watermarks.read(), batches, run_date, others=False)
-    warehouse.watermarks.patch(marks)
+def patch_watermarks(
+    warehouse: Warehouse, marks: DataFrame, batches: DataFrame, run_date: datetime.date
+) -> None:
+    """Move the ``marks`` of stored ``batches`` forward, and write just those."""
+    warehouse.watermarks.patch(loading.advance_marks(marks, batches, run_date, others=False))
 
 
 def rewrite_watermarks(
@@ -95,17 +98,19 @@ def load_prices(
     full_load: bool = False,
 ) -> None:
     """Fetch, merge and mark ``tickers``, rewriting nothing that is stored."""
-    batches = fetch_batches(warehouse, tickers, vendor, run_date, full_load)
+    plan = plan_fetch(warehouse, tickers, run_date, full_load)
+    batches = fetch_batches(warehouse, plan, vendor, run_date)
     if not batches.isEmpty():
         patch_history(warehouse, batches)
-        patch_watermarks(warehouse, batches, run_date)
+        patch_watermarks(warehouse, plan, batches, run_date)
 
 
 def reload_prices(
     warehouse: Warehouse, tickers: DataFrame, vendor: DataFrame, run_date: datetime.date
 ) -> DataFrame:
     """Load a whole market in full, into a new copy of the history. Returns all bars."""
-    batches = fetch_batches(warehouse, tickers, vendor, run_date, full_load=True)
+    plan = plan_fetch(warehouse, tickers, run_date, full_load=True)
+    batches = fetch_batches(warehouse, plan, vendor, run_date)
     prices = rewrite_history(warehouse, batches)
     rewrite_watermarks(warehouse, batches, run_date)
     return prices

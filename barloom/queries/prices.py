@@ -60,7 +60,8 @@ def fetch_price_batches(
     """The listed tickers' missing bars, as landed in the raw layer before the marks were moved."""
     warehouse = trial_warehouse(spark, data_dir)
     vendor = read_table(spark, data_dir, "vendor_prices")
-    batches = prices.fetch_batches(warehouse, _listed(spark, data_dir), vendor, run_date, full_load)
+    plan = prices.plan_fetch(warehouse, _listed(spark, data_dir), run_date, full_load)
+    batches = prices.fetch_batches(warehouse, plan, vendor, run_date)
     prices.rewrite_watermarks(warehouse, batches, run_date)
     return batches.select("ticker", "seq", "load_mode", "date", *BAR_COLUMNS)
 

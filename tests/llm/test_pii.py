@@ -133,7 +133,10 @@ def test_just_the_documents_with_personal_data_change(spark, corpus_dir):
     result = queries.pseudonymized_texts(spark, corpus_dir)
     assert "Exchange" not in plan_of(result)
     found, rows = by_id(result), corpus.read_rows(corpus_dir)
-    private = r"[\w.]{1,40}@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b|\"\w{40}\""
+    private = (
+        r"[\w.]{1,40}@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b"
+        r'|"\w{40}"|AKIA\w{16}|(?i:password)=\w+'
+    )
     assert len(found) == len(rows)
     for row in rows:
         new, values = found[row["doc_id"]], re.findall(private, row["text"] or "")

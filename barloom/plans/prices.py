@@ -65,12 +65,12 @@ def store_cleaned(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 
 def patch_history(warehouse: Warehouse, batches: DataFrame) -> None:
     """Merge batches by writing only their own bars. The stored history is not even read."""
-    warehouse.history.patch(merging.history_of(_ranked(warehouse, batches)))
+    warehouse.history.patch(merging.history_of(as_delivered(warehouse, batches)))
 
 
 def rewrite_history(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge batches that rival the history in size into a new copy of it, and return its bars."""
-    merged = merging.merge_batches(warehouse.history.read(), _ranked(warehouse, batches))
+    merged = merging.merge_batches(warehouse.history.read(), as_delivered(warehouse, batches))
     warehouse.history.replace(merged)
     return warehouse.prices()
 
@@ -116,6 +116,6 @@ def reload_prices(
     return prices
 
 
-def _ranked(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+def as_delivered(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Batches that did not come through the raw layer rank as if they were delivered now."""
     return merging.in_epoch(batches, warehouse.raw.delivery_epoch())

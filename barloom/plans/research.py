@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 
 from barloom.models import per_ticker, pooled
 from barloom.models.evaluation import training_summary
-from barloom.operators import actions
-from barloom.operators.adjustment import adjust_prices
+from barloom.operators.adjustment import apply_factors
 from barloom.operators.features import ADJUSTMENT_NOISE, TARGET, complete_rows, derive_features
 from barloom.operators.listings import distinct_tickers
 from barloom.operators.merging import merge_batches
-from barloom.operators.notices import action_notices
-from barloom.plans.prices import rewrite_history
+from barloom.plans.prices import as_delivered, rewrite_history
+from barloom.plans.splits import apply_due, record_notices
 from barloom.settings import PERIODS
 from barloom.sources.versioned import VersionedTable
 from barloom.warehouse import Warehouse
@@ -47,10 +46,11 @@ def merge_and_rebuild(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 def rebuild_adjusted_features(
     warehouse: Warehouse, batches: DataFrame, pages: DataFrame, run_date: datetime.date
 ) -> DataFrame:
-    """Replace the feature table with one built on merged prices adjusted for all known splits."""
-    notices = actions.usable(action_notices(pages))
-    action_log = warehouse.action_log.replace(actions.upsert(warehouse.action_log.read(), notices))
-    adjusted = adjust_prices(merge_batches(warehouse.history.read(), batches), action_log, run_date)
+    """Record and apply all due splits, then replace the feature table, built on merged prices."""
+    record_notices(warehouse, pages)
+    apply_due(warehouse, run_date)
+    merged = merge_batches(warehouse.history.read(), as_delivered(warehouse, batches))
+    adjusted = apply_factors(merged, warehouse.split_factors.read()).drop("is_adjusted")
     return warehouse.features.replace(derive_features(adjusted, tolerance=ADJUSTMENT_NOISE))
 
 

@@ -96,39 +96,27 @@ def search(
     crowded cell into several, and a task ranks one block for one group of the queries that visit
     it. Neither has much more than ``max_rows_per_task`` rows.
     """
-    quantizer, sizes = index.quantizer, index.cell_sizes
-    spark, n_dimensions = queries.sparkSession, quantizer.n_dimensions
+    n_dimensions, fields = index.quantizer.n_dimensions, arrow_schema(_MATCHES)
     n_candidates = max(n_candidates or calibrate(index, queries, k), k + 1)
-    queries = _usable_queries(index, queries)
-    n_groups = max(math.ceil(queries.count() / max_rows_per_task), 1)
-    n_tasks = count_heavy_tasks(spark)
-    block_rows = min(max_rows_per_task, int(sizes.sum()) // n_tasks + 1)
-    starts, fields = offsets_of(sizes), arrow_schema(_MATCHES)
-
-    def plan_probes(embeddings: pa.Array) -> list[pa.Array]:
-        distances, counts = quantizer.distances(embeddings), sizes.tolist()
-        visits = [_visit(*own, counts, n_candidates) for own in zip(*distances)]
-        return [_by_block(visits, starts, block_rows)]
+    n_tasks = count_heavy_tasks(queries.sparkSession)
+    block_rows = min(max_rows_per_task, int(index.cell_sizes.sum()) // n_tasks + 1)
+    probes = save_step(_plan_probes(index, queries, n_candidates, block_rows))
 
-    def rank_block(probes: pa.Table, entries: pa.Table) -> pa.Table:
-        matches = _rerank(probes, entries, n_dimensions, k)
+    def rank_block(some_probes: pa.Table, entries: pa.Table) -> pa.Table:
+        matches = _rerank(some_probes, entries, n_dimensions, k)
         return pa.Table.from_batches([record_batch(matches, fields)])
 
-    spread = one_per_id(queries.repartition(n_tasks, "vec_id"), "vec_id", "embedding")
-    probes = with_computed(
-        spread, "embedding", plan_probes, _PROBES, _QUERIES_AT_ONCE * n_dimensions
+    # A block is copied once per group of its own visitors, and not at all if it has none.
+    n_groups = F.ceil(F.count("*") / max_rows_per_task).alias("n_groups")
+    demand = save_step(probes.groupBy("block").agg(n_groups))
+    askers = probes.join(demand, "block").selectExpr(
+        *probes.columns, "pmod(xxhash64(vec_id), n_groups) AS group"
     )
-    group = F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).cast("int").alias("group")
-    probes = probes.select("vec_id", "embedding", group, F.inline("probes"))
-
-    filled = [{"cell": at, "start": starts[at], "size": sizes[at]} for at in np.flatnonzero(sizes)]
-    cells = small_table(spark, filled, "cell INT, start LONG, size LONG")
-    block = F.expr(f"(start + pmod(xxhash64(vec_id), size)) div {block_rows}").alias("block")
-    every_group = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("group")
-    entries = index.entries.join(F.broadcast(cells), "cell").select(
-        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "cell", block, every_group
+    blocks = _in_blocks(index, block_rows)
+    entries = blocks.join(demand, "block").selectExpr(
+        *blocks.columns, "explode(sequence(0L, n_groups - 1)) AS group"
     )
-    tiles = probes.groupBy("block", "group").cogroup(entries.groupBy("block", "group"))
+    tiles = askers.groupBy("block", "group").cogroup(entries.groupBy("block", "group"))
     return _ranked(tiles.applyInArrow(rank_block, _MATCHES), k)
 
 
@@ -169,6 +157,38 @@ def measure_recall(
     return compared.agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
 
+def _in_blocks(index: MultiIndex, block_rows: int) -> DataFrame:
+    """Line the entries up by cell, at random within it, and cut that line into blocks."""
+    sizes, starts = index.cell_sizes, offsets_of(index.cell_sizes)
+    filled = [{"cell": at, "start": starts[at], "size": sizes[at]} for at in np.flatnonzero(sizes)]
+    cells = small_table(index.entries.sparkSession, filled, "cell INT, start LONG, size LONG")
+    return index.entries.join(F.broadcast(cells), "cell").selectExpr(
+        "vec_id AS id",
+        "embedding AS vector",
+        "cell",
+        f"(start + pmod(xxhash64(cell, vec_id), size)) div {block_rows} AS block",
+    )
+
+
+def _plan_probes(
+    index: MultiIndex, queries: DataFrame, n_candidates: int, block_rows: int
+) -> DataFrame:
+    """Each query once for every ``block`` that it visits, with its ``cells`` there."""
+    quantizer, sizes = index.quantizer, index.cell_sizes
+
+    def probes_of(embeddings: pa.Array) -> list[pa.Array]:
+        distances, counts = quantizer.distances(embeddings), sizes.tolist()
+        visits = [_visit(*own, counts, n_candidates) for own in zip(*distances)]
+        return [_by_block(visits, offsets_of(sizes), block_rows)]
+
+    n_tasks = count_heavy_tasks(queries.sparkSession)
+    spread = _usable_queries(index, queries).repartition(n_tasks, "vec_id")
+    distinct = one_per_id(spread, "vec_id", "embedding")
+    slice_size = _QUERIES_AT_ONCE * quantizer.n_dimensions
+    planned = with_computed(distinct, "embedding", probes_of, _PROBES, slice_size)
+    return planned.select("vec_id", "embedding", F.inline("probes"))
+
+
 def _visit(first: np.ndarray, second: np.ndarray, sizes: list[int], n_wanted: int) -> list[int]:
     """The nearest filled cells, whole, until they hold ``n_wanted`` entries."""
     cells = []

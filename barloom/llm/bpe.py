@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from barloom.llm.batches import list_array, offsets_of, starts_of_runs, with_computed
 from barloom.llm.token_automaton import TokenAutomaton
-from barloom.llm.words import Ragged, number_pieces, utf8_bytes
+from barloom.llm.words import LATIN_LETTERS, Ragged, by_pattern, number_pieces, utf8_bytes
 
 # How byte-level tokenizers split a text into words, by letters and numbers.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
@@ -57,10 +57,9 @@ class BpeCodec:
         self.added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        stretches, distinct_stretches = _cut_before_spaces(texts)
-        split = [self._split(stretch) for stretch in distinct_stretches.to_pylist()]
-        words, distinct_words = number_pieces(pa.array(split, pa.list_(pa.string())))
-        ids = stretches.expand(words.expand(self._encode_words(distinct_words)))
+        stretches, distinct = _cut_at_plain_borders(texts)
+        one_word = f"^ ?{LATIN_LETTERS}$"
+        ids = stretches.expand(by_pattern(distinct, one_word, self._walk, self._split_and_walk))
         return list_array(ids.offsets, ids.values)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -78,14 +77,17 @@ class BpeCodec:
             words += [part] if part in self.added else self.word_pattern.findall(part)
         return words
 
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        """Each word's path through the automaton, or its own id if it is an added token."""
-        paths = self.automaton.encode(utf8_bytes(words))
-        ids = np.append(paths.values, np.array(list(self.added.values()), np.int32))
-        offsets = np.append(paths.offsets, np.arange(len(paths.values), len(ids)) + 1)
-        added = pc.index_in(words, pa.array(list(self.added), pa.string()))
-        chosen = pc.coalesce(pc.add(added, len(words)), pa.array(np.arange(len(words))))
-        return Ragged(ids, offsets).take(chosen.to_numpy())
+    def _walk(self, words: pa.Array) -> Ragged:
+        return self.automaton.encode(utf8_bytes(words))
+
+    def _split_and_walk(self, texts: pa.Array) -> Ragged:
+        """The paths of each text's words, or a word's own id if it is an added token."""
+        split = pa.array([self._split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        words, distinct = number_pieces(split)
+        added = pc.index_in(distinct, pa.array(list(self.added), pa.string()))
+        added_ids = Ragged(np.int32(list(self.added.values())), np.arange(len(self.added) + 1))
+        chosen = pc.coalesce(pc.add(added, len(distinct)), pa.array(np.arange(len(distinct))))
+        return words.expand(self._walk(distinct).then(added_ids).take(chosen))
 
 
 @functools.lru_cache(maxsize=2)
@@ -115,11 +117,19 @@ def encode_and_decode(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     return with_computed(docs, "text", there_and_back, schema, _SLICE_BYTES)
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[Ragged, pa.Array]:
-    """Cut where a space follows a visible ASCII character, as a word always begins there."""
+def _cut_at_plain_borders(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """Cut where a word is sure to begin, so that most of a text never needs the split pattern.
+
+    That is at a space behind a visible Latin character, and at a stop or comma behind A to Z.
+    """
     data, offsets = utf8_bytes(texts)
+    before, here = data[:-1], data[1:]
+    is_visible = (before > ord(" ")) & (before <= ord("~"))
+    is_visible[1:] |= before[:-1] == "é".encode()[0]
+    is_letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    is_cut[1:-1] = is_visible & (here == ord(" "))
+    is_cut[1:-1] |= is_letter & ((here == ord(".")) | (here == ord(",")))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -147,7 +157,8 @@ def _check_supported(description: dict) -> None:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     fussy_tokens = any(
-        token["single_word"] or token["lstrip"] or token["rstrip"] or " " in token["content"]
+        any(token[option] for option in ("single_word", "lstrip", "rstrip"))
+        or not regex.fullmatch(r"[<\[][^ .,]+", token["content"])
         for token in description["added_tokens"]
     )
     if (

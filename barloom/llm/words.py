@@ -3,6 +3,7 @@
 A word is a run of characters other than the space and U+0009 to U+000D. A null text has none.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ import xxhash
 from barloom.llm.batches import offsets_of, ranges, starts_of_runs
 
 WORD = r"[^\x20\x09-\x0D]+"
+LATIN_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -49,6 +51,11 @@ class Ragged(NamedTuple):
         is_new[self.offsets[:-1][self.lengths() > 0]] = True
         return Ragged(values[is_new], offsets_of(is_new)[self.offsets])
 
+    def then(self, more: "Ragged") -> "Ragged":
+        """These sequences, followed by ``more``."""
+        offsets = np.append(self.offsets, more.offsets[1:] + self.offsets[-1])
+        return Ragged(np.concatenate([self.values, more.values]), offsets)
+
     def take(self, texts: np.ndarray) -> "Ragged":
         """The sequences with these numbers, in this order."""
         taken = pa.LargeListArray.from_arrays(self.offsets, self.values).take(texts)
@@ -88,6 +95,19 @@ def number_pieces(pieces: pa.ListArray, wanted: pa.Array | None = None) -> tuple
     return Ragged(encoded.indices.to_numpy(), offsets), encoded.dictionary
 
 
+def by_pattern(
+    strings: pa.Array,
+    pattern: str,
+    of_matches: Callable[[pa.Array], Ragged],
+    of_others: Callable[[pa.Array], Ragged],
+) -> Ragged:
+    """A sequence for each string, from one function if it matches and otherwise from another."""
+    matches = pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)
+    matches_first = of_matches(strings.filter(matches)).then(of_others(strings.filter(~matches)))
+    places = np.where(matches, np.cumsum(matches), matches.sum() + np.cumsum(~matches)) - 1
+    return matches_first.take(places)
+
+
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Each text's words as indexes into a vocabulary, and that vocabulary."""
     return number_pieces(pc.ascii_split_whitespace(texts.fill_null("")))

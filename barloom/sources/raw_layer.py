@@ -54,6 +54,8 @@ class RawLayer:
 
         Of the stored rows, only the landings that hold part of these batches are read.
         """
+        if batches.isEmpty():
+            return self._read([])
         is_first, landing = not self._last_landing(_DELIVERY), self._new_landing(_DELIVERY)
         # Listed before they are stored: a listed batch without rows does no harm.
         listing = (self._index / f"landing={landing}").path

@@ -81,7 +81,7 @@ def run_symbol_backtest(
         prefixes = [F.col("symbol").startswith(name) for name in names]
         vendor = vendor.where(reduce(or_, prefixes, F.lit(False)))
     load_prices(warehouse, tickers, vendor, run_date, settings.full_load)
-    return _backtest_stored(warehouse, tickers, settings, keep_trades=True).select(*_RESULT)
+    return _backtest_stored(warehouse, tickers, settings, are_few=True).select(*_RESULT)
 
 
 def run_nightly_research(
@@ -137,16 +137,21 @@ def run_requested_backtests(
 
 
 def _backtest_stored(
-    warehouse: Warehouse, tickers: DataFrame, settings: BacktestSettings, keep_trades: bool = False
+    warehouse: Warehouse, tickers: DataFrame, settings: BacktestSettings, are_few: bool = False
 ) -> DataFrame:
-    """From stored prices to stored features and reports, with a result row per ticker."""
+    """From stored prices to stored features and reports, with a result row per ticker.
+
+    If the tickers ``are_few``, their bars are copied out once and their accounts are stored too.
+    """
     bars = warehouse.adjusted_prices(tickers)
+    if are_few:
+        bars = materialize(bars)
     features = rebuild_features(warehouse, bars)
     dataset = split_by_time(features, settings.test_size)
     scored = fit_and_score(dataset, ["open", "close"], held_out_only=settings.held_out_only)
     signal = trading.score_above(settings.threshold)
     holdings = trading.trade(scored, signal, settings.cash, settings.commission)
-    if keep_trades:
+    if are_few:
         holdings = materialize(holdings)
         _store_accounts(warehouse, holdings)
 

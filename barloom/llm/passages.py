@@ -20,17 +20,19 @@ hash; rows with another text are left alone. Result columns replace any of the s
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import (
     arrow_schema,
     list_array,
+    offsets_of,
+    ranges,
     record_batch,
     slices,
     starts_of_runs,
@@ -65,6 +67,7 @@ _CUT_TEXT = "text STRING, n_removed_words LONG"
 _ALONE, _LEADER, _FOLLOWER = 0, 1, 2
 _SLICE_BYTES = 3 * 2**20
 _LINKS_AT_ONCE = 2**18
+_PAIRS_AT_ONCE = 2**11
 _BLOCK_WORDS = 128
 
 
@@ -100,7 +103,9 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     joined = with_computed(
         per_document, "links", lambda x: _join_intervals(x, search), _CANDIDATES, _LINKS_AT_ONCE
     )
-    open_cases = save_step(joined.drop("links").where("size(candidates) + size(suspects) > 0"))
+    elsewhere = F.filter("candidates", lambda candidate: candidate["source_id"] != F.col("doc_id"))
+    cases = joined.select("doc_id", elsewhere.alias("candidates"), "suspects")
+    open_cases = save_step(cases.where("size(candidates) + size(suspects) > 0"))
 
     texts = one_per_id(rows, "doc_id", F.xxhash64("text"))
     evidence = open_cases.join(_source_blocks(open_cases, texts, search), "doc_id", "left")
@@ -219,8 +224,7 @@ def _join_intervals(links: pa.ListArray, search: PassageSearch) -> list[pa.Array
 def _source_blocks(open_cases: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     """For each document, the ``blocks`` of hashed source words that its candidates point at.
 
-    A source is split into words once, however many documents ask for it. A document is not its
-    own source, so repeats within it find no words to be verified on.
+    A source is split into words once, however many documents ask for it.
     """
     fields = arrow_schema(_BLOCK)
 
@@ -238,7 +242,7 @@ def _source_blocks(open_cases: DataFrame, texts: DataFrame, search: PassageSearc
     first_block = f"greatest(first + shift, 0) div {_BLOCK_WORDS}"
     last_block = f"(last + shift + {search.min_words - 1}) div {_BLOCK_WORDS}"
     blocks = F.explode(F.expr(f"sequence(int({first_block}), int({last_block}))")).alias("block")
-    candidates = open_cases.select("doc_id", F.inline("candidates")).where("source_id != doc_id")
+    candidates = open_cases.select("doc_id", F.inline("candidates"))
     wanted = candidates.select("doc_id", "source_id", blocks).distinct()
     per_source = wanted.groupBy("source_id").agg(F.collect_set("block")).toDF("doc_id", "blocks")
     contents = per_source.join(texts, "doc_id").mapInArrow(cut_blocks, _BLOCK)
@@ -250,33 +254,42 @@ def _verify(evidence: DataFrame, search: PassageSearch) -> DataFrame:
     """Each document's verified passages, and a digest of every suspect stretch that is left."""
     fields = arrow_schema(_VERDICT)
 
-    def judge(case: dict, words: np.ndarray) -> tuple:
-        blocks = {(x["source_id"], x["block"]): x["words"] for x in case["blocks"] or ()}
-        is_open = np.zeros(max(len(words) - search.min_words + 1, 0), bool)
+    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                yield record_batch(_judge(batch[part], search), fields)
+
+    return evidence.withColumn("variant", F.xxhash64("text")).mapInArrow(judge_all, _VERDICT)
+
+
+def _judge(evidence: pa.RecordBatch, search: PassageSearch) -> list:
+    """The columns of ``_VERDICT``."""
+    words, claims, pairs = hash_words(evidence["text"]), [], []
+    is_open = Ragged(np.zeros(len(words.values), bool), words.offsets)
+    for row, case in enumerate(evidence.select(["suspects", "candidates", "blocks"]).to_pylist()):
+        own_words, own_starts = words.of(row), is_open.of(row)[: 1 - search.min_words]
         for suspect in case["suspects"]:
-            is_open[suspect["first"] : suspect["last"] + 1] = True
-        passages = []
+            own_starts[suspect["first"] : suspect["last"] + 1] = True
+        blocks = {(x["source_id"], x["block"]): x["words"] for x in case["blocks"] or ()}
         for candidate in case["candidates"]:
             source, shift = candidate["source_id"], candidate["shift"]
             first, stop = max(candidate["first"], -shift), candidate["last"] + search.min_words
-            theirs = _read_words(blocks, source, first + shift, stop + shift)
-            for low, high, start, end, least in _compare(words[first:stop], theirs, search):
-                is_open[first + low : first + high] = False
-                passages.append((first + start, first + end, source, first + start + shift, least))
-        starts = np.flatnonzero(is_open).astype(np.int32)
-        stretches = (words[start : start + search.min_words] for start in starts)
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, stretches), np.uint64).view(np.int64)
-        return case["doc_id"], case["variant"], passages, starts, digests
+            theirs = _read_words(blocks, source, first + shift, min(stop, len(own_words)) + shift)
+            claims.append((row, first, source, shift))
+            pairs.append((own_words[first : first + len(theirs)], theirs))
 
-    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words = hash_words(batch["text"][part])
-                cases = batch[part].drop_columns("text").to_pylist()
-                rows = [judge(case, words.of(at)) for at, case in enumerate(cases)]
-                yield record_batch(list(zip(*rows)), fields)
+    passages = [[] for _ in range(len(evidence))]
+    for pair, low, high, start, end, least in _compare(pairs, search):
+        row, first, source, shift = claims[pair]
+        is_open.of(row)[first + low : first + high] = False
+        passages[row].append((first + start, first + end, source, first + start + shift, least))
 
-    return evidence.withColumn("variant", F.xxhash64("text")).mapInArrow(judge_all, _VERDICT)
+    places = np.flatnonzero(is_open.values)
+    offsets = np.searchsorted(places, words.offsets)
+    starts = places - np.repeat(words.offsets[:-1], np.diff(offsets))
+    digests = hash_runs(words.values, search.min_words)[places].view(np.int64)
+    lists = [list_array(offsets, values) for values in (starts, digests)]
+    return [evidence["doc_id"], evidence["variant"], passages, *lists]
 
 
 def _read_words(blocks: dict, source_id: int, start: int, stop: int) -> np.ndarray:
@@ -285,24 +298,38 @@ def _read_words(blocks: dict, source_id: int, start: int, stop: int) -> np.ndarr
     return words[start % _BLOCK_WORDS :][: max(stop - start, 0)]
 
 
-def _compare(ours: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> Iterator[tuple]:
-    """The runs of similar stretches in two aligned sequences of words: the range of their starts,
-    the range of their words, and their least similarity."""
-    n_words = min(len(ours), len(theirs))
-    if n_words < search.min_words:
-        return
-    if np.array_equal(ours[:n_words], theirs[:n_words]):
-        yield 0, n_words - search.min_words + 1, 0, n_words, 1.0
-        return
-    a, b = (hash_runs(words[:n_words], search.shingle_words) for words in (ours, theirs))
-    similarities = sliding_jaccard(a, b, search.width)
-    borders = np.flatnonzero(np.diff(similarities >= search.threshold, prepend=False, append=False))
-    for low, high in borders.reshape(-1, 2).tolist():
+def _compare(pairs: list[tuple[np.ndarray, np.ndarray]], search: PassageSearch) -> Iterator[tuple]:
+    """The runs of similar stretches in pairs of aligned words: the number of the pair, the range
+    of the stretches' starts, the range of their words, and their least similarity."""
+    unequal = []
+    for pair, (ours, theirs) in enumerate(pairs):
+        if len(ours) < search.min_words:
+            continue
+        if ours.tobytes() == theirs.tobytes():
+            yield pair, 0, len(ours) - search.min_words + 1, 0, len(ours), 1.0
+        else:
+            unequal.append(pair)
+    for some in batched(unequal, _PAIRS_AT_ONCE):
+        for at, *run in _compare_shingles([pairs[pair] for pair in some], search):
+            yield some[at], *run
+
+
+def _compare_shingles(pairs: list[tuple], search: PassageSearch) -> Iterator[tuple]:
+    """The same, with the pairs laid end to end. Stretches that run into the next don't count."""
+    ours, theirs = zip(*pairs)
+    a, b = (hash_runs(np.concatenate(side), search.shingle_words) for side in (ours, theirs))
+    origins = offsets_of([len(words) for words in ours])
+    within = ranges(origins[:-1], np.diff(origins) - search.min_words + 1)
+    similarities = np.zeros(len(a))
+    similarities[within] = sliding_jaccard(a, b, search.width)[within]
+    runs = np.flatnonzero(np.diff(similarities >= search.threshold, prepend=False)).reshape(-1, 2)
+    for at, (low, high) in zip(np.searchsorted(origins, runs[:, 0], "right") - 1, runs.tolist()):
         # A similar stretch may hang over the ends of what was copied. Those words are spared.
         span = slice(low, high + search.width - 1)
         known = set(b[span].tolist())
-        common = [at for at, shingle in enumerate(a[span].tolist(), low) if shingle in known]
-        yield low, high, common[0], common[-1] + search.shingle_words, similarities[low:high].min()
+        common = [place for place, shingle in enumerate(a[span].tolist(), low) if shingle in known]
+        bounds = np.array([low, high, common[0], common[-1] + search.shingle_words]) - origins[at]
+        yield at, *bounds.tolist(), similarities[low:high].min()
 
 
 def _exact_repeats(verdicts: DataFrame, search: PassageSearch) -> DataFrame:

@@ -30,8 +30,6 @@ from barloom.llm.words import LATIN_LETTERS, Ragged, by_pattern, number_pieces,
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 # Their files spell these bytes as themselves, and the others as the code points from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-# A larger slice has more repeated words, each of which is encoded once.
-_SLICE_BYTES = 3 * 2**20
 
 
 class BpeCodec:
@@ -97,8 +95,7 @@ def load_codec(tokenizer_file: str) -> BpeCodec:
 
 def encode_texts(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """Add the ``ids`` of each ``text``."""
-    schema = "ids ARRAY<INT>"
-    return with_computed(docs, "text", lambda texts: [codec.encode(texts)], schema, _SLICE_BYTES)
+    return with_computed(docs, "text", lambda texts: [codec.encode(texts)], "ids ARRAY<INT>")
 
 
 def decode_ids(rows: DataFrame, codec: BpeCodec) -> DataFrame:
@@ -113,8 +110,7 @@ def encode_and_decode(docs: DataFrame, codec: BpeCodec) -> DataFrame:
         ids = codec.encode(texts)
         return [ids, codec.decode(ids)]
 
-    schema = "ids ARRAY<INT>, decoded STRING"
-    return with_computed(docs, "text", there_and_back, schema, _SLICE_BYTES)
+    return with_computed(docs, "text", there_and_back, "ids ARRAY<INT>, decoded STRING")
 
 
 def _cut_at_plain_borders(texts: pa.Array) -> tuple[Ragged, pa.Array]:

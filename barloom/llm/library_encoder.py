@@ -5,10 +5,10 @@ import json
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from barloom.llm.batches import offsets_of, slices
-from barloom.llm.words import Ragged, split_words
+from barloom.llm.words import LATIN_LETTERS, Ragged, by_pattern, split_words
 
 # The steps of the word-end tokenizers that fold case and drop white space.
 _NORMALIZERS = [
@@ -22,8 +22,8 @@ _SPLITTER = {
     "behavior": "Removed",
     "invert": True,
 }
-_PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _WORDS_PER_CALL = 200
+_MAX_KNOWN_WORDS = 1_000_000
 # The library needs some hundred bytes of memory for each byte that it encodes at once.
 _BYTES_PER_CALL = 2**15
 
@@ -40,39 +40,53 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.ends_word = _word_ends(json.loads(tokenizer_json))
+        self._forget()
+        if self.ends_word is not None:
+            # Latin letters in lower case need neither the normalizers nor the split pattern.
+            steps = [pre_tokenizers.WhitespaceSplit(), self.tokenizer.pre_tokenizer[1]]
+            self._bare = Tokenizer(self.tokenizer.model)
+            self._bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self.ends_word is None:
             return self._encode_each(texts.fill_null(""))
         words, spellings = split_words(texts)
         # "Word", "word," and "word." need only one encoding of "word" between them.
-        parted = pc.ascii_lower(spellings)
+        parted = pc.utf8_lower(spellings)
         for mark in ".,":
             parted = pc.replace_substring(parted, mark, f" {mark}")
-        is_plain = pc.match_substring_regex(spellings, f"^{_PLAIN_WORD}[.,]?$")
+        is_plain = pc.match_substring_regex(spellings, f"^{LATIN_LETTERS}[.,]?$")
         parts, distinct = split_words(pc.if_else(is_plain, parted, spellings))
-        return words.expand(parts.expand(self._encode_words(distinct)))
+        return words.expand(parts.expand(self._recall(distinct)))
 
-    def _encode_words(self, words: pa.Array) -> Ragged:
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = Ragged(np.empty(0, np.uint32), offsets_of([]))
+
+    def _recall(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words. Only those that no recent call has brought are encoded."""
+        if len(self._known_words) > _MAX_KNOWN_WORDS:
+            self._forget()
+        n_known = len(self._known_words)
+        together = pa.concat_arrays([self._known_words, words.cast(pa.string())])
+        numbered = together.dictionary_encode()
+        self._known_words, new_words = numbered.dictionary, numbered.dictionary[n_known:]
+        new_ids = by_pattern(new_words, f"^{LATIN_LETTERS}$", self._encode_plain, self._encode_each)
+        self._known_ids = self._known_ids.then(new_ids)
+        return self._known_ids.take(numbered.indices[n_known:])
+
+    def _encode_plain(self, words: pa.Array) -> Ragged:
         """Words of letters alone go in as long texts, and their ids are parted at the word ends."""
-        is_plain = pc.match_substring_regex(words, f"^{_PLAIN_WORD}$")
-        plain = words.filter(is_plain).to_numpy(zero_copy_only=False)
-        firsts = range(0, len(plain), _WORDS_PER_CALL)
+        plain, firsts = words.to_numpy(zero_copy_only=False), range(0, len(words), _WORDS_PER_CALL)
         joined = pa.array([" ".join(plain[i : i + _WORDS_PER_CALL]) for i in firsts], pa.string())
-        ids = self._encode_each(joined).values
-        others = self._encode_each(words.filter(pc.invert(is_plain)))
-
-        ends = [[0], np.flatnonzero(self.ends_word[ids]) + 1, others.offsets[1:] + len(ids)]
-        plain_first = Ragged(np.concatenate([ids, others.values]), np.concatenate(ends))
-        flags = is_plain.to_numpy(zero_copy_only=False)
-        places = np.where(flags, np.cumsum(flags), len(plain) + np.cumsum(~flags)) - 1
-        return plain_first.take(places)
+        ids = self._encode_each(joined, self._bare).values
+        return Ragged(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
 
-    def _encode_each(self, texts: pa.Array) -> Ragged:
-        ids, lengths = [np.empty(0, np.uint32)], []
+    def _encode_each(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> Ragged:
+        tokenizer, ids, lengths = tokenizer or self.tokenizer, [np.empty(0, np.uint32)], []
         for part in slices(texts, _BYTES_PER_CALL):
             batch = texts[part].to_pylist()
-            for encoding in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+            for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 ids.append(np.array(encoding.ids, np.uint32))
                 lengths.append(len(encoding))
         return Ragged(np.concatenate(ids), offsets_of(lengths))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def ids_of(name: str, texts: list[str | None], end_id: int) -> list[np.ndarray]:
 
 @settings(max_examples=80, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(_TEXTS, min_size=1, max_size=20))
+@example(texts=[f"{chr(code)}a{chr(code)}," for code in range(0x180)])
 def test_encoding_word_by_word_changes_no_id(encoder, texts):
     assert encoder.ends_word is not None
     found = encoder.encode(pa.array(texts))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.hubs import find_hubs, join_spread
 from barloom.llm.tables import save_step
 
 
@@ -15,9 +16,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     edges = save_step(_downwards(links.toDF("node", "parent")).distinct())
     while not _are_stars(edges):
-        # Stored, so that adaptive execution is free to split a hub's side of the joins.
+        hubs = find_hubs(edges, *edges.columns)
         lowest = save_step(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
-        joined = edges.join(lowest, "node").join(lowest.toDF("parent", "above"), "parent", "left")
+        joined = join_spread(edges, lowest, ["node"], hubs, ["parent"])
+        above = lowest.toDF("parent", "above")
+        joined = join_spread(joined, above, ["parent"], hubs, ["node"], "left")
         is_lowest = F.col("parent") == F.col("lowest")
         stepped = joined.select(
             F.when(is_lowest, F.col("node")).otherwise(F.col("lowest")).alias("node"),
@@ -27,10 +30,19 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
-def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def relabel(
+    rows: DataFrame, column: str, roots: DataFrame, hubs: DataFrame | None = None
+) -> DataFrame:
     """Replace the ids in ``column`` with their roots, where they have one."""
-    joined = rows.join(roots.toDF(column, "root"), column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+    joined = join_spread(rows, roots.toDF(column, "label"), [column], hubs, rows.columns, "left")
+    return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
+
+
+def chain_roots(lower: DataFrame, upper: DataFrame) -> DataFrame:
+    """``node`` and ``root`` after two rounds of merging, where ``upper`` merges what ``lower``
+    left as roots."""
+    lower = lower.toDF("node", "root")
+    return relabel(lower, "root", upper, find_hubs(lower, "root")).union(upper)
 
 
 def _downwards(edges: DataFrame) -> DataFrame:

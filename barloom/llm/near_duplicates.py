@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from barloom.llm import hyperminhash
 from barloom.llm.batches import binary_as_rows, list_array, rows_as_binary, slices, with_computed
-from barloom.llm.components import relabel, smallest_reachable
+from barloom.llm.components import chain_roots, relabel, smallest_reachable
+from barloom.llm.hubs import find_hubs, join_spread
 from barloom.llm.tables import columns_except, one_per_id, save_step, with_group_totals
 from barloom.llm.words import Ragged, hash_shingles, hash_words
 
@@ -73,14 +74,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     wanted_texts = one_per_id(texts.join(weights, "doc_id"), "doc_id", F.xxhash64("text"))
     involved = save_step(wanted_texts.join(sketches.drop("variant", "fingerprint"), "doc_id"))
 
-    groups = smallest_reachable(_confirm(_with_leaders(members), involved, similarity))
+    links, _ = _confirm(_with_leaders(members), involved, similarity)
+    groups = smallest_reachable(links)
     pairs = _across_groups(members, groups, involved, similarity)
-    links = _confirm(pairs, involved, similarity)
-    mergers = smallest_reachable(relabel(relabel(links, "a", groups), "b", groups))
+    links, hubs = _confirm(pairs, involved, similarity)
+    mergers = smallest_reachable(relabel(relabel(links, "a", groups, hubs), "b", groups, hubs))
 
-    result = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    for roots in (copies, groups, mergers):
-        result = relabel(result, "component_id", roots)
+    alone = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    result = relabel(alone, "component_id", chain_roots(copies, chain_roots(groups, mergers)))
     without_id = all_sketches.where("doc_id IS NULL").select("doc_id", "n_shingles", "doc_id")
     return result.union(without_id).withColumn("kept", F.expr("doc_id <=> component_id"))
 
@@ -148,8 +149,10 @@ def _across_groups(
     is_small = F.col("size") <= similarity.small_bucket
     small = mixed.where(is_small).select("bucket", "doc_id", "group")
     neighbours = small.toDF("bucket", "a", "low").join(small.toDF("bucket", "b", "high"), "bucket")
-    crowd = mixed.where(~is_small).select("doc_id", "group").distinct().join(involved, "doc_id")
     direct = neighbours.where("low < high").select("a", "b")
+    if mixed.where(~is_small).isEmpty():
+        return direct
+    crowd = mixed.where(~is_small).select("doc_id", "group").distinct().join(involved, "doc_id")
     return direct.union(_by_rare_shingles(crowd, similarity))
 
 
@@ -204,14 +207,22 @@ def _by_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.selectExpr("a.doc_id AS a", "b.doc_id AS b")
 
 
-def _confirm(pairs: DataFrame, involved: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are links. ``b`` may be one document in very many, so it is joined last: its
-    text is not shuffled per pair, and adaptive execution splits its share of the join."""
+def _confirm(
+    pairs: DataFrame, involved: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs that are links, and the hubs among their ends.
+
+    ``b`` may be one document in very many, so it is joined last: its text is shuffled once for each
+    piece of its pairs, not for each pair.
+    """
     threshold = similarity.threshold_pct / 100
+    pairs = save_step(pairs.distinct())
+    hubs = find_hubs(pairs, "a", "b")
 
     def with_both(rows: DataFrame, value: Column) -> DataFrame:
         for side in ("a", "b"):
-            rows = rows.join(involved.select("doc_id", value).toDF(side, f"{side}_value"), side)
+            values = involved.select("doc_id", value).toDF(side, f"{side}_value")
+            rows = join_spread(rows, values, [side], hubs, ["a", "b"])
         return rows.select("a", "b", "a_value", "b_value")
 
     def by_estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,9 +242,9 @@ def _confirm(pairs: DataFrame, involved: DataFrame, similarity: Similarity) -> D
                 is_link = _are_similar(some["a_value"], some["b_value"], similarity)
                 yield some.select(["a", "b"]).filter(is_link)
 
-    sketched = with_both(pairs.distinct(), F.struct("registers", "n_shingles"))
+    sketched = with_both(pairs, F.struct("registers", "n_shingles"))
     likely = sketched.mapInArrow(by_estimate, _PAIR)
-    return with_both(likely, F.col("text")).mapInArrow(by_sets, _PAIR)
+    return with_both(likely, F.col("text")).mapInArrow(by_sets, _PAIR), hubs
 
 
 def _are_similar(left: pa.Array, right: pa.Array, similarity: Similarity) -> list[bool]:

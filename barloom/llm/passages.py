@@ -45,6 +45,7 @@ from barloom.llm.compact_windows import (
     covered,
     sliding_jaccard,
 )
+from barloom.llm.hubs import find_hubs, join_spread
 from barloom.llm.tables import columns_except, one_per_id, save_step, unused_name, with_group_totals
 from barloom.llm.words import WORD, Ragged, hash_runs, hash_shingles, hash_words, scramble
 
@@ -187,7 +188,9 @@ def _link_to_first_windows(windows: DataFrame) -> DataFrame:
     shared = save_step(placed.where((F.col("role") != _ALONE) | (F.col("origin") != place)))
 
     leaders = shared.where(F.col("role") == _LEADER).select("signature", "origin").distinct()
-    followers = shared.where(is_follower).drop("origin").join(leaders, "signature")
+    asking = shared.where(is_follower).drop("origin")
+    hubs = find_hubs(asking, "signature")
+    followers = join_spread(asking, leaders, ["signature"], hubs, ["doc_id"])
     linked = shared.where(~is_follower).unionByName(followers).where(F.col("origin") != place)
     link = "origin.doc_id AS source_id, origin.centre - centre AS shift, first, last, signature"
     return linked.selectExpr("doc_id", f"struct({link}) AS link")
@@ -246,8 +249,9 @@ def _source_blocks(open_cases: DataFrame, texts: DataFrame, search: PassageSearc
     wanted = candidates.select("doc_id", "source_id", blocks).distinct()
     per_source = wanted.groupBy("source_id").agg(F.collect_set("block")).toDF("doc_id", "blocks")
     contents = per_source.join(texts, "doc_id").mapInArrow(cut_blocks, _BLOCK)
-    delivered = wanted.join(contents, ["source_id", "block"]).groupBy("doc_id")
-    return delivered.agg(F.collect_list(F.struct(*fields.names)).alias("blocks"))
+    hubs = find_hubs(candidates, "source_id")
+    delivered = join_spread(wanted, contents, ["source_id", "block"], hubs, ["doc_id"])
+    return delivered.groupBy("doc_id").agg(F.collect_list(F.struct(*fields.names)).alias("blocks"))
 
 
 def _verify(evidence: DataFrame, search: PassageSearch) -> DataFrame:

@@ -19,7 +19,7 @@ EMBEDDINGS = "vec_id LONG, embedding ARRAY<FLOAT>, label INT"
 CLASHING_NAMES = (
     "a b block content copies decoded document draw found group host ids kept label local margins "
     "n_entities n_words origin others passages place quota root row_number salt Shard size slot "
-    "target variant verdict weight odd.`name"
+    "hub piece source_key target variant verdict weight odd.`name"
 ).split()
 
 # Deliberately awkward texts, made up for the tests.

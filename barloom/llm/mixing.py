@@ -3,108 +3,124 @@
 Every document draws a fixed 60-bit hash. A source is taken whole as often as its target allows,
 and once more up to a threshold on that hash. The threshold comes from a histogram of words by
 hash bucket, of which only the bucket that straddles the budget is split again. No document is
-sorted or shuffled, and the mix for a smaller budget is contained in that for any larger one.
+sorted by its draw, and the mix for a smaller budget is contained in that for any larger one.
+
+Quotas stay in a table, so there may be any number of sources. Documents are shuffled only if
+that table is too large to broadcast, and a large source is then spread over many tasks.
 
 A null text has size 0, and the null source is a source like any other. Rows with one ``doc_id``
-share their draw, and rows without one draw by their text. Result columns replace any of the
-same name.
+share their draw, and rows without one draw by their text. An empty table gives an empty mix.
+Result columns replace any of the same name.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import small_table
+from barloom.llm.hubs import find_hubs, join_spread
+from barloom.llm.sharding import number_rows
 from barloom.llm.tables import columns_except, save_step, unused_name
 from barloom.llm.words import WORD
 
-# A mixture names a weight for each source. This bounds what is collected and broadcast.
-MAX_SOURCES = 200_000
+MAX_BROADCAST_QUOTAS = 200_000
 
 _HASH_BITS = 60
 _BUCKET_BITS = 10
+# Sums of decimals don't depend on the order of the rows, as those of doubles do.
+_WEIGHT_TYPE = "decimal(38, 18)"
 
-Source = str | None
-Weights = Mapping[Source, float]
-
-
-@dataclass
-class Quota:
-    """What one budget takes of one source: ``epochs`` times all, and the draws below
-    ``threshold`` once more."""
-
-    budget: float
-    source: Source
-    source_size: int
-    target: float
-    epochs: int
-    threshold: int = 0
+# Either a weight by source, or a function that adds ``weight`` to a table of ``source`` and
+# ``source_size``.
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class MixPlan:
-    quotas: list[Quota]
+    """``quotas`` has a row per ``budget`` and ``source``, with its ``source_size`` and ``target``.
+    All of the source is taken ``epochs`` times, and the draws below ``threshold`` once more."""
+
+    quotas: DataFrame
     budgets: tuple[float, ...]
     seed: int
+    is_broadcast: bool
+    hubs: DataFrame | None
+
 
+def repeating_weights(*pattern: float) -> Callable[[DataFrame], DataFrame]:
+    """Deal the weights of ``pattern`` out to the sources in code point order, null last."""
 
-def repeating_weights(*pattern: float) -> Callable[[Sequence[Source]], Weights]:
-    """Deal the weights of ``pattern`` out to the sources in turn."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
+    def weigh(sources: DataFrame) -> DataFrame:
+        numbered, _ = number_rows(sources, "source")
+        turn = (F.col("row_number") % len(pattern)).cast("int")
+        return numbered.withColumn("weight", F.lit(list(pattern))[turn])
+
+    return weigh
 
 
 def plan_mix(
     docs: DataFrame,
-    weights: Weights | Callable[[Sequence[Source]], Weights],
+    weights: Weights,
     budgets: Sequence[float] = (1.0,),
     max_epochs: int = 3,
     seed: int = 0,
 ) -> MixPlan:
     """Find every source's threshold for each budget, given as a share of all words.
 
-    ``weights`` may be a function of the sources in code point order, null last. A source without
-    a weight is left out. Each source ends within half a document of its target.
+    A source without a weight is left out. Each source ends within half a document of its target.
     """
+    budgets = tuple(dict.fromkeys(map(float, budgets)))
+    if not budgets or min(budgets) < 0:
+        raise ValueError("There must be budgets, and none of them negative")
     sized = save_step(docs.select("source", _draw(seed).alias("draw"), _size().alias("size")))
-    totals = sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"A mixture has at most {MAX_SOURCES} sources; group them first")
-    sizes = dict(sorted(totals, key=lambda row: (row.source is None, row.source)))
-    chosen = weights(list(sizes)) if callable(weights) else weights
-
-    quotas, missing = [], {}
-    for budget in budgets:
-        words = Fraction(budget) * sum(sizes.values())
-        for source, target in share_out(words, sizes, chosen, max_epochs).items():
-            epochs, rest = divmod(target, sizes[source] or 1)
-            if rest:
-                missing[len(quotas)] = float(rest)
-            quotas.append(Quota(budget, source, sizes[source], float(target), epochs))
+    sources = _weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
+    n_sources, n_words, lightest = sources.agg(
+        F.count("*"), F.sum("source_size"), F.min("weight")
+    ).first()
+    if n_sources and lightest < 0:
+        raise ValueError("Weights must not be negative")
+
+    shares = (
+        share_out(budget * (n_words or 0), sources, max_epochs).withColumn("budget", F.lit(budget))
+        for budget in budgets
+    )
+    quotas = reduce(DataFrame.union, shares).selectExpr(
+        "budget",
+        "source",
+        "source_size",
+        "target",
+        "int(target / greatest(source_size, 1)) AS epochs",
+        "0L AS threshold",
+        "target - epochs * source_size AS missing",
+    )
+    is_broadcast = n_sources * len(budgets) <= MAX_BROADCAST_QUOTAS
+    hubs = None if is_broadcast else find_hubs(sized, _source_key())
+    plan = MixPlan(quotas, budgets, seed, is_broadcast, hubs)
     for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
-        if missing:
-            missing = _refine(sized.where("size > 0"), quotas, missing, shift)
-    return MixPlan(quotas, tuple(budgets), seed)
+        if plan.quotas.where("missing > 0").isEmpty():
+            break
+        plan = replace(plan, quotas=save_step(_refine(sized.where("size > 0"), plan, shift)))
+    return replace(plan, quotas=plan.quotas.drop("missing"))
 
 
-def share_out(
-    words: Fraction, sizes: Mapping[Source, int], weights: Weights, max_epochs: int
-) -> dict[Source, Fraction]:
-    """Targets by weight. What a source cannot supply in ``max_epochs`` goes to the others."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("Weights must not be negative")
-    weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    weight_left = sum(weighted.values())
-    for source in sorted(weighted, key=lambda source: sizes[source] / weighted[source]):
-        share = words * weighted[source] / weight_left
-        targets[source] = min(share, Fraction(max_epochs * sizes[source]))
-        words -= targets[source]
-        weight_left -= weighted[source]
-    return targets
+def share_out(words: float, sources: DataFrame, max_epochs: int) -> DataFrame:
+    """Add each source's ``target``, its share of ``words`` by ``weight``.
+
+    What a source cannot supply in ``max_epochs`` goes to the others, until none is asked for too
+    much. Each pass is one sum over the sources.
+    """
+    weight, supply = F.col("weight"), max_epochs * F.col("source_size")
+    target, is_full, n_full_before = F.lit(0.0), F.lit(False), -1
+    while True:
+        sums = F.count_if(is_full), F.sum(F.when(is_full, supply)), F.sum(F.when(~is_full, weight))
+        n_full, supplied, weight_left = sources.where(weight > 0).agg(*sums).first()
+        if n_full <= n_full_before or not weight_left:
+            return sources.withColumn("target", target)
+        share = (words - (supplied or 0)) * weight.cast("double") / float(weight_left)
+        target, is_full, n_full_before = F.least(share, supply), share >= supply, n_full
 
 
 def with_copies(docs: DataFrame, plan: MixPlan, budget: float | None = None) -> DataFrame:
@@ -115,21 +131,10 @@ def with_copies(docs: DataFrame, plan: MixPlan, budget: float | None = None) ->
     budget = plan.budgets[0] if budget is None else budget
     if budget not in plan.budgets:
         raise ValueError(f"The plan has the budgets {plan.budgets}, not {budget}")
-    quotas = small_table(
-        docs.sparkSession,
-        [vars(quota) for quota in plan.quotas if quota.budget == budget],
-        "source STRING, source_size LONG, target DOUBLE, epochs INT, threshold LONG",
-    )
-    name = unused_name(docs, "quota")
+    name, draw = unused_name(docs, "quota"), _draw(plan.seed)
     quota = F.col(name)
-    once_more = (_draw(plan.seed) < quota["threshold"]).cast("int")
-    copies = F.coalesce(quota["epochs"] + once_more, F.lit(0))
-    joined = docs.join(
-        F.broadcast(quotas.select(F.struct("*").alias(name))),
-        F.col("source").eqNullSafe(quota["source"]),
-        "left",
-    )
-    return joined.select(
+    copies = F.coalesce(quota["epochs"] + (draw < quota["threshold"]).cast("int"), F.lit(0))
+    return _with_quota(docs, plan, F.col("budget") == budget, name, draw).select(
         *columns_except(docs, "size", "source_size", "target", "taken", "copies"),
         _size().alias("size"),
         quota["source_size"].alias("source_size"),
@@ -146,38 +151,60 @@ def take_mix(docs: DataFrame, plan: MixPlan, budget: float | None = None) -> Dat
     return counted.select(F.inline(F.array_repeat("document", F.col("copies"))))
 
 
-def _refine(
-    sized: DataFrame, quotas: list[Quota], missing: dict[int, float], shift: int
-) -> dict[int, float]:
+def _weigh(sources: DataFrame, weights: Weights) -> DataFrame:
+    """``source``, ``source_size`` and ``weight``, which is 0 for a source that was given none."""
+    if callable(weights):
+        weighted = weights(sources)
+    else:
+        rows = [{"named": source, "weight": float(weight)} for source, weight in weights.items()]
+        given = small_table(sources.sparkSession, rows, "named STRING, weight DOUBLE")
+        weighted = sources.join(given, F.col("source").eqNullSafe(F.col("named")), "left")
+    weight = F.coalesce("weight", F.lit(0)).cast(_WEIGHT_TYPE)
+    return save_step(weighted.select("source", "source_size", weight.alias("weight")))
+
+
+def _refine(sized: DataFrame, plan: MixPlan, shift: int) -> DataFrame:
     """Split each open quota's boundary bucket, and raise its threshold to the new boundary.
 
-    ``missing`` has the words that each open quota still lacks, and so has the result.
+    A quota is open while words are ``missing``. It closes when its boundary holds a single draw,
+    which is taken if that leaves it nearer to the target.
     """
-    open_quotas = small_table(
-        sized.sparkSession,
-        [vars(quotas[at]) | {"quota": at, "missing": words} for at, words in missing.items()],
-        "quota INT, source STRING, threshold LONG, missing DOUBLE",
-    ).withColumnRenamed("source", "wanted")
-    bucket = F.shiftright(F.col("draw") - F.col("threshold"), shift)
-    in_boundary = F.col("source").eqNullSafe(F.col("wanted")) & bucket.between(
-        0, 2**_BUCKET_BITS - 1
-    )
+    is_open = F.col("missing") > 0
+    bucket = F.shiftright(F.col("draw") - F.col("quota.threshold"), shift)
     histogram = (
-        sized.join(F.broadcast(open_quotas), in_boundary)
-        .groupBy("quota", "missing", bucket.alias("bucket"))
+        _with_quota(sized, plan, is_open, "quota", F.col("draw"))
+        .where(bucket.between(0, 2**_BUCKET_BITS - 1))
+        .select("quota.*", "draw", "size", bucket.alias("bucket"))
+        .groupBy(*plan.quotas.columns, "bucket")
         .agg(F.sum("size").alias("words"), (F.min("draw") == F.max("draw")).alias("is_single"))
     )
-    below = F.sum("words").over(Window.partitionBy("quota").orderBy("bucket")) - F.col("words")
-    boundaries = histogram.withColumn("missing", F.col("missing") - below).where(
-        "missing > 0 AND missing <= words"
+    so_far = F.sum("words").over(Window.partitionBy("budget", "source").orderBy("bucket"))
+    lacking = histogram.withColumn("missing", F.col("missing") - (so_far - F.col("words")))
+    n_buckets = F.expr("bucket + int(is_single AND 2 * missing >= words)")
+    raised = lacking.where("missing > 0 AND missing <= words").withColumns(
+        {
+            "threshold": F.col("threshold") + F.shiftleft(n_buckets, shift),
+            "missing": F.expr("if(is_single, 0D, missing)"),
+        }
     )
-    still_missing = {}
-    for row in boundaries.collect():
-        is_taken = row.is_single and 2 * row.missing >= row.words
-        quotas[row.quota].threshold += (row.bucket + is_taken) << shift
-        if not row.is_single:
-            still_missing[row.quota] = row.missing
-    return still_missing
+    return plan.quotas.where(~is_open).union(raised.select(*plan.quotas.columns))
+
+
+def _with_quota(
+    rows: DataFrame, plan: MixPlan, wanted: Column, name: str, draw: Column
+) -> DataFrame:
+    """Each row with the ``wanted`` quotas of its source, as a struct called ``name``."""
+    key = unused_name(rows, "source_key")
+    quotas = plan.quotas.where(wanted).select(_source_key().alias(key), F.struct("*").alias(name))
+    if plan.is_broadcast:
+        quotas = F.broadcast(quotas)
+    keyed = rows.withColumn(key, _source_key())
+    return join_spread(keyed, quotas, [key], plan.hubs, [draw], "left")
+
+
+def _source_key() -> Column:
+    """The source as a join key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
 
 
 def _size() -> Column:

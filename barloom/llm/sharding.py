@@ -61,8 +61,8 @@ class FeistelPermutation:
         return values.view(np.int64)
 
 
-def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with a gapless ``row_number`` from 0, and their count.
+def number_rows(rows: DataFrame, key: str = "doc_id") -> tuple[DataFrame, int]:
+    """The rows with a gapless ``row_number`` from 0 in order of ``key``, and their count.
 
     Ranges are numbered side by side and stored, so that a lost task cannot move their borders.
     The one table that is broadcast has a row per range.
@@ -77,7 +77,7 @@ def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
         F.spark_partition_id().alias(origin),
     )
     # Equal rows are interchangeable, so their origin may cut a huge run of them into ranges.
-    order = [F.asc_nulls_last("doc_id"), F.asc(content), F.asc(origin)]
+    order = [F.asc_nulls_last(key), F.asc(content), F.asc(origin)]
     in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = save_step(in_order.select(*own, F.monotonically_increasing_id().alias(local)))
 

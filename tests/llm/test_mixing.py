@@ -8,7 +8,7 @@ import pytest
 from barloom.llm import mixing, queries
 from tests.llm import corpus
 from tests.llm.corpus import by_id, document, documents, words_of
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_settings
 
 
 def reshared(sizes: dict) -> dict:
@@ -58,7 +58,9 @@ def test_thresholds_cut_where_sorting_would_and_budgets_are_nested(lopsided):
 
     drawn = lopsided.selectExpr("shiftrightunsigned(xxhash64(0, doc_id), 4)", "doc_id")
     in_order = [doc_id for _, doc_id in rows_of(drawn)]
-    for quota in plan.quotas:
+    quotas = plan.quotas.collect()
+    assert len(quotas) == 12
+    for quota in quotas:
         mix = mixes[plan.budgets.index(quota.budget)]
         missing = quota.target - quota.epochs * quota.source_size
         for row in (mix[doc_id] for doc_id in in_order if mix[doc_id]["source"] == quota.source):
@@ -69,7 +71,7 @@ def test_thresholds_cut_where_sorting_would_and_budgets_are_nested(lopsided):
 def test_the_mix_is_taken_without_a_shuffle_and_ignores_partitioning(lopsided):
     weights = {"big": 1, None: 1}
     plan = mixing.plan_mix(lopsided, weights)
-    assert mixing.plan_mix(lopsided.repartition(5), weights) == plan
+    assert rows_of(mixing.plan_mix(lopsided.repartition(5), weights).quotas) == rows_of(plan.quotas)
     mix = mixing.take_mix(lopsided, plan)
     assert "Sort" not in plan_of(mix) and "hashpartitioning" not in plan_of(mix)
     assert set(rows_of(mix, "source")) == {("big",), (None,)}
@@ -87,11 +89,22 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     corpus.assert_clashes_survive(half, "size", "target", "copies")
 
 
-def test_impossible_requests_are_rejected(lopsided, monkeypatch):
-    with pytest.raises(ValueError, match="negative"):
-        mixing.share_out(10, {"a": 1}, {"a": -1}, 3)
-    with pytest.raises(ValueError, match="budgets"):
-        mixing.take_mix(lopsided, mixing.MixPlan([], (1.0,), 0), 0.5)
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    with pytest.raises(ValueError, match="at most 3 sources"):
-        mixing.plan_mix(lopsided, {})
+def test_too_many_sources_to_broadcast_give_the_same_mix(
+    spark, lopsided, all_groups_hot, monkeypatch
+):
+    docs = corpus.with_clashes(lopsided.union(documents(spark, [document(-2, "no name", "")])))
+    expected = by_id(mixing.with_copies(docs, queries.plan_training_mix(docs)))
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_QUOTAS", 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = queries.plan_training_mix(docs)
+        assert not plan.is_broadcast and plan.hubs.count() == 3
+        assert by_id(mixing.with_copies(docs, plan)) == expected
+
+
+def test_impossible_requests_are_rejected(lopsided):
+    with pytest.raises(ValueError, match="Weights must not be negative"):
+        mixing.plan_mix(lopsided, {"a": -1})
+    with pytest.raises(ValueError, match="must be budgets"):
+        mixing.plan_mix(lopsided, {"a": 1}, budgets=[-1])
+    with pytest.raises(ValueError, match="has the budgets"):
+        mixing.take_mix(lopsided, mixing.plan_mix(lopsided, {}), 0.5)

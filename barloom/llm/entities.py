@@ -27,6 +27,12 @@ TITLES = {
     "male": "Mr Herr Herrn Monsieur Señor Sr господин κύριος".split(),
     None: "Dr Prof".split(),
 }
+# Words for a street in four languages, and the particles that may stand before its name.
+_ENGLISH_STREET = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
+_FRENCH_STREET = "avenue|boulevard|chemin|impasse|rue"
+_GERMAN_STREET = "allee|gasse|strasse|straße"
+_SPANISH_STREET = "Avenida|Calle|Paseo"
+_PARTICLES = "de|del|des|du|la|las|los"
 # Names of settings whose value is a credential.
 _SECRET_NAMES = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
 # Prefixes that well-known services give their keys.
@@ -35,6 +41,15 @@ _SECRET_PREFIXES = "AKIA|ghp_|glpat-|sk-|sk_live_|xox[abp]-"
 GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
 
+# The parts of a street address that say nothing about where it is.
+STREET_WORDS = regex.compile(
+    rf"(?i)(?:\b(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}|{_PARTICLES})"
+    rf"|{_GERMAN_STREET}|(?<=[0-9])[a-d])\b"
+)
+
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b"
+_STREET_NAME = rf"(?: (?:{_PARTICLES})){{0,2}}(?: {_NAME}){{1,3}}"
+_HOUSE = "[1-9][0-9]{0,4}[A-Da-d]?"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 # Patterns by kind. Where two matches overlap, the earlier kind wins.
@@ -52,6 +67,7 @@ _IDENTIFIERS = {
         rf"|(?=[A-Fa-f]{{0,3}}\d)[0-9A-Fa-f]{{4}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
         r"(?!:?\w)"
     ),
+    "mac": r"(?<![\w:])[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?!:?\w)",
     "phone": (
         r"(?<![\w+]|\d[.-])(?:(?:\+1[ .-]?|1[.-])?\K(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+1[ .-]?\K\d{3}[ .-]?\d{3}[ .-]?\d{4}"
@@ -63,10 +79,15 @@ _IDENTIFIERS = {
         r"(?!\w|[.-]\d)"
     ),
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?!\w|-\d)",
+    "street": (
+        rf"\b(?:{_HOUSE}{_STREET_NAME} (?:{_ENGLISH_STREET})"
+        rf"|{_HOUSE},? (?:{_FRENCH_STREET}){_STREET_NAME}"
+        rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN_STREET}) {_HOUSE}"
+        rf"|(?:{_SPANISH_STREET}){_STREET_NAME},? {_HOUSE})\b"
+    ),
 }
 _PATTERNS = {kind: regex.compile(pattern) for kind, pattern in _IDENTIFIERS.items()}
 
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b"
 _TITLE = "|".join(_GENDER_OF_TITLE)
 _KNOWN_NAME = "|".join(GENDER_OF_NAME)
 _PERSON = regex.compile(

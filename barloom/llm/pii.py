@@ -1,9 +1,9 @@
 """Replacing personal data with surrogates that keep a text natural.
 
-E-mail addresses, phone numbers, IP addresses, card, account and national numbers, credentials and
-people's names are replaced. All spellings of an entity get one surrogate, and different entities
-get different ones. The key alone decides them, so nothing is shuffled and no table of personal
-data is ever stored.
+E-mail, street, IP and hardware addresses, phone, card, account and national numbers, credentials
+and people's names are replaced. All spellings of an entity get one surrogate, and different
+entities get different ones. The key alone decides them, so nothing is shuffled and no table of
+personal data is ever stored.
 
 A text without personal data is unchanged, and a null text stays null. Each row is treated by
 itself. Result columns replace any of the same name, and ``n_chars``, if present, follows the text.

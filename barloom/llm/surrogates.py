@@ -13,7 +13,7 @@ import unicodedata
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from barloom.llm.entities import GIVEN_NAMES, iban_residue, luhn_residue
+from barloom.llm.entities import GIVEN_NAMES, STREET_WORDS, iban_residue, luhn_residue
 
 # Vowels and consonants by script.
 _LETTERS = {
@@ -94,6 +94,8 @@ class Surrogates:
             return f"{new_mailbox}@{self._next_string(host, 'host', 1)}.{top_level}"
         if kind == "ipv4":
             return self._address(value, attempt)
+        if kind == "street":
+            return self._street(value, attempt)
         if kind == "card":
             # The network's digit stays, and the checksum is as right or wrong as it was.
             body = value[0] + self._next_string(value[1:-1], kind, attempt)
@@ -106,7 +108,7 @@ class Surrogates:
         if kind == "phone":
             choices = [string.digits[1:], *[string.digits] * (len(value) - 1)]
             return "".join(self._next(value, choices, kind, attempt))
-        is_hex = kind == "ipv6" or (kind == "secret" and set(value) <= set(_HEX + "-"))
+        is_hex = kind in ("ipv6", "mac") or (kind == "secret" and set(value) <= set(_HEX + "-"))
         return self._next_string(value, kind, attempt, [_HEX] if is_hex else _ALPHABETS)
 
     def _given_name(self, name: str, gender: str | None, attempt: int) -> str:
@@ -130,13 +132,20 @@ class Surrogates:
         choices = [by_length[len(octet)] for octet in octets]
         return ".".join(map(str, self._next(list(map(int, octets)), choices, "ipv4", attempt)))
 
+    def _street(self, address: str, attempt: int) -> str:
+        """Another name and house number, around the same word for a street."""
+        choices = _choices_for(address, _ALPHABETS)
+        for word in STREET_WORDS.finditer(address):
+            choices[word.start() : word.end()] = word[0]
+        choices[choices.index(string.digits)] = string.digits[1:]
+        return "".join(self._next(address, choices, "street", attempt))
+
     def _next_string(self, value: str, context: str, step: int, alphabets=_ALPHABETS) -> str:
         """Every character stays within its alphabet. Those of no alphabet stay as they are."""
         result = []
         for start in range(0, len(value), _BLOCK_CHARS):
             block = value[start : start + _BLOCK_CHARS]
-            choices = [next((x for x in alphabets if char in x), char) for char in block]
-            result += self._next(block, choices, f"{context} {start}", step)
+            result += self._next(block, _choices_for(block, alphabets), f"{context} {start}", step)
         return "".join(result)
 
     def _next(self, symbols: Sequence, choices: list[Sequence], context: str, step: int) -> list:
@@ -168,6 +177,10 @@ class Surrogates:
         return int.from_bytes(digest.digest(size.bit_length() // 8 + 8)) % size
 
 
+def _choices_for(value: str, alphabets: list[str]) -> list[str]:
+    return [next((x for x in alphabets if char in x), char) for char in value]
+
+
 def _script_of(name: str) -> str:
     script = unicodedata.name(name[0], "").partition(" ")[0].lower()
     return script if script in _LETTERS else "latin"

@@ -32,11 +32,16 @@ IDENTIFIERS = [
     ("national_id", "900-12-3456"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("secret", "password: Tr0ub4dor-and-3"),
+    ("street", "907B Old Quill Street"),
+    ("street", "12, rue de la Plumière"),
+    ("street", "Federkielstraße 48a"),
+    ("street", "Calle del Plumero, 5"),
 ]
 CLEAN_TEXTS = [
     "Licensed under CC BY-NC 4.0. Version 1.2.3.4.5 came out on 2025-03-28 at 10:30:15.",
     "Order 123456789012345 cost $1,234,567.89, or 3.1415926535897932 in std::vector.",
     "The token is passed on. A secret: nobody knows. Anna went home. 300.1.2.3 @home",
+    "In 1929 the Street fell. Die Straße 12 Stunden sperren. 3 rues plus loin. 12 Angry Strangers.",
 ]
 
 
@@ -72,6 +77,14 @@ def test_checksums_ranges_and_alphabets_still_hold():
     assert re.fullmatch(r"AKIA(?!Q{16})[A-Z]{16}", rewritten("AKIA" + "Q" * 16))
 
 
+def test_a_street_keeps_its_generic_words_and_a_hardware_address_its_digits():
+    assert re.fullmatch(r"[1-9]\d rue de la (?!Plume)\w{5}", rewritten("10 rue de la Plume"))
+    houses = {rewritten(f"Kielgasse {number}") for number in range(1, 100)}
+    assert len(houses) == 99 and all(re.fullmatch(r"\w{4}gasse [1-9]\d?", x) for x in houses)
+    device = "00:00:5e:00:53:af"
+    assert re.fullmatch(rf"(?!{device})[0-9a-f]{{2}}(:[0-9a-f]{{2}}){{5}}", rewritten(device))
+
+
 @pytest.mark.parametrize("text", CLEAN_TEXTS)
 def test_look_alikes_are_left_alone(text):
     assert not find_mentions(text)
@@ -125,6 +138,7 @@ def test_a_surrogate_is_never_another_value_of_its_document():
 @given(inner=st.text(max_size=12), digits=st.text(st.characters(categories=["Nd"]), min_size=16))
 def test_no_characters_break_a_replacement(inner, digits):
     text = f'a{inner}@b.example token="12345678{inner}" {digits[:16]} +44 {digits[:9]} Mr A{inner}'
+    text += f" 12 A{inner} Road"
     new, _, _, replacements = pii.rewrite(text, find_mentions(text), SURROGATES)
     assert all(0 <= start < stop <= len(new) for _, start, stop in replacements)
 

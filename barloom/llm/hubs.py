@@ -1,7 +1,7 @@
-"""Joins to a table with one row per key, where one key may own a large share of all rows.
+"""Joins to a table with few rows per key, where one key may own a large share of all rows.
 
 Such a key is a hub: the original of a million copies, a licence text, or the largest source. Its
-rows are dealt into pieces, and its row of the table is copied once for each piece. Other keys are
+rows are dealt into pieces, and its rows of the table are copied once for each piece. Other keys are
 joined as usual. Which keys count as hubs changes the plan only, never the result.
 """
 

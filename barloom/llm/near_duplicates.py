@@ -196,11 +196,17 @@ def _by_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     place = F.struct("doc_id", "group", "n_shingles", "reach").alias("place")
     hopeful = save_step(hopeful.select("shingle", F.expr("group = main.group AS in_main"), place))
 
-    # The join key keeps a shingle's main group, which may be huge, from meeting itself.
-    sides = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
-    larger = hopeful.select("shingle", F.explode(sides), "place").toDF("shingle", "in_main", "a")
+    # A shingle's main group may be huge. It never meets itself, and meets the others in pieces.
+    hubs, in_main = find_hubs(hopeful, "shingle"), F.col("in_main")
+
+    def meet(many: DataFrame, others: DataFrame, spread_by: str) -> DataFrame:
+        outsiders = others.where(~in_main).drop("in_main")
+        return join_spread(many, outsiders, ["shingle"], hubs, [spread_by]).select("a", "b")
+
+    larger = hopeful.withColumnRenamed("place", "a")
     smaller = hopeful.where("place.reach >= place.n_shingles").withColumnRenamed("place", "b")
-    pairs = larger.join(smaller, ["shingle", "in_main"]).where(
+    met = meet(larger, smaller, "a.doc_id").union(meet(smaller.where(in_main), larger, "b.doc_id"))
+    pairs = met.where(
         "a.group != b.group AND a.n_shingles <= b.reach AND b.n_shingles <= a.reach "
         "AND (b.n_shingles, b.doc_id) < (a.n_shingles, a.doc_id)"
     )

@@ -10,9 +10,10 @@ from barloom.llm import hyperminhash, near_duplicates, queries
 from barloom.llm.components import smallest_reachable
 from barloom.llm.near_duplicates import Similarity
 from barloom.llm.words import Ragged
+from barloom.session import MAX_GROUP_ROWS
 from tests.llm import corpus
 from tests.llm.corpus import document, documents, edited, folded_words, prose, runs_of
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
 
 
 def roots_of(nodes, links) -> dict[int, int]:
@@ -84,8 +85,8 @@ def test_groups_equal_those_of_comparing_every_pair(spark, corpus_dir):
     assert rows_of(queries.near_duplicate_groups(spark, corpus_dir)) == expected
 
 
-@pytest.mark.parametrize("small_bucket", [2, 16])
-def test_no_link_is_lost_in_crowded_buckets_or_at_the_threshold(spark, small_bucket):
+@pytest.mark.parametrize("small_bucket, group_rows", [(2, 250_000), (16, 250_000), (2, 200)])
+def test_no_link_is_lost_in_crowded_buckets_or_at_the_threshold(spark, small_bucket, group_rows):
     rng, base, notice, long = random.Random(3), prose(1, 150), prose(2, 60), prose(3, 400).split()
     places = range(0, 150, 11)
     texts = [edited(base, *rng.sample(places, rng.randint(3, 9))) for _ in range(250)]
@@ -95,7 +96,8 @@ def test_no_link_is_lost_in_crowded_buckets_or_at_the_threshold(spark, small_buc
     by_number = dict(zip(rng.sample(range(10_000), len(texts)), texts))
 
     docs = documents(spark, [document(*row) for row in by_number.items()])
-    found = near_duplicates.find_near_duplicates(docs, Similarity(small_bucket=small_bucket))
+    with session_settings(spark, {MAX_GROUP_ROWS: str(group_rows)}):
+        found = near_duplicates.find_near_duplicates(docs, Similarity(small_bucket=small_bucket))
     assert rows_of(found) == groups_of(by_number)
 
 

@@ -10,7 +10,12 @@ shingles are similar enough. Overlapping repeated stretches form a passage.
 4. Those are verified on the words of both documents.
 5. A stretch whose signatures are mostly old, but that could not be verified, may have been linked
    to the wrong documents. Such stretches are matched by their exact words, so that no exact repeat
-   escapes. A near repeat at the threshold passes step 3 in 96 of 100 cases by default.
+   escapes.
+6. Any stretch that is left, and has even one signature of an earlier document, goes into an exact
+   similarity join with the stretches of all windows that have its signatures.
+
+Steps 3 to 5 only spare the last one work. A near repeat escapes only if it has no min-hash in
+common with any of its sources: by default, 1 in 4,096 lone stretches at the threshold.
 
 Positions count words from 0, and case is ignored for A to Z. A null text has no passages, nor has
 a row without an id. Rows with one ``doc_id`` are one document, whose text is the one with the least
@@ -24,7 +29,6 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +50,15 @@ from barloom.llm.compact_windows import (
     sliding_jaccard,
 )
 from barloom.llm.hubs import find_hubs, join_spread
+from barloom.llm.stretch_join import (
+    OFFERED,
+    SETTLED,
+    SOUGHT,
+    flag_starts,
+    runs_of_flags,
+    similar_stretches,
+    unnest,
+)
 from barloom.llm.tables import columns_except, one_per_id, save_step, unused_name, with_group_totals
 from barloom.llm.words import WORD, Ragged, hash_runs, hash_shingles, hash_words, scramble
 
@@ -60,7 +73,8 @@ _BLOCK = "source_id LONG, block INT, words BINARY"
 _PASSAGE = "start INT, stop INT, source_id LONG, source_start INT, similarity DOUBLE"
 _VERDICT = (
     f"doc_id LONG, variant LONG, passages ARRAY<STRUCT<{_PASSAGE}>>, "
-    "starts ARRAY<INT>, digests ARRAY<LONG>"
+    "starts ARRAY<INT>, digests ARRAY<LONG>, "
+    "unverified ARRAY<STRUCT<first INT, last INT>>, signatures ARRAY<LONG>"
 )
 _CUT_TEXT = "text STRING, n_removed_words LONG"
 
@@ -74,7 +88,7 @@ _BLOCK_WORDS = 128
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """``min_hashes`` of the ``n_hashes`` hash functions must agree on a stretch."""
+    """A source that ``min_hashes`` of the ``n_hashes`` hash functions agree on is tried first."""
 
     min_words: int = 50
     shingle_words: int = 5
@@ -99,20 +113,28 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     ``start`` to below ``stop``, ``source_id``, ``source_start``, and the least ``similarity`` of
     its stretches. Passages of one document may overlap."""
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    links = _link_to_first_windows(_windows(rows, search))
+    shared = _shared_windows(_windows(rows, search))
+    hubs = find_hubs(shared.where(F.col("role") == _FOLLOWER), "signature")
+    links = _link_to_first_windows(shared, hubs)
     per_document = links.groupBy("doc_id").agg(F.collect_set("link").alias("links"))
     joined = with_computed(
         per_document, "links", lambda x: _join_intervals(x, search), _CANDIDATES, _LINKS_AT_ONCE
     )
-    elsewhere = F.filter("candidates", lambda candidate: candidate["source_id"] != F.col("doc_id"))
-    cases = joined.select("doc_id", elsewhere.alias("candidates"), "suspects")
-    open_cases = save_step(cases.where("size(candidates) + size(suspects) > 0"))
+    elsewhere = [
+        F.filter(name, lambda link: link["source_id"] != F.col("doc_id")).alias(name)
+        for name in ("candidates", "links")
+    ]
+    cases = joined.select("doc_id", *elsewhere, "suspects")
+    open_cases = save_step(cases.where("size(suspects) > 0 OR size(links) > 0"))
 
     texts = one_per_id(rows, "doc_id", F.xxhash64("text"))
     evidence = open_cases.join(_source_blocks(open_cases, texts, search), "doc_id", "left")
     verdicts = save_step(_verify(evidence.join(texts, "doc_id"), search))
     verified = verdicts.select("doc_id", "variant", F.inline("passages"))
-    return verified.unionByName(_exact_repeats(verdicts, search))
+    exact = save_step(_exact_repeats(verdicts, search))
+    regions = _open_spans(shared, hubs, verdicts, exact, search).join(texts, "doc_id")
+    near = _join_neighbours(similar_stretches(regions, search))
+    return verified.unionByName(exact).unionByName(near)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -175,21 +197,26 @@ def _windows(rows: DataFrame, search: PassageSearch) -> DataFrame:
     return rows.mapInArrow(of_batches, _WINDOW)
 
 
-def _link_to_first_windows(windows: DataFrame) -> DataFrame:
-    """A ``link`` from every window but the first of its signature to that one.
+def _shared_windows(windows: DataFrame) -> DataFrame:
+    """The windows whose signature comes again, with the first of them as their ``origin``. A first
+    window that is alone in its slice appears only as an origin.
 
     All windows are shuffled only once. A signature gathers one window per slice of texts, however
-    common it is. Followers are salted past that, and then ask their leaders.
+    common it is. Followers are salted past that, and have to ask their leaders for the origin.
     """
     is_follower = F.col("role") == _FOLLOWER
     place = F.struct("doc_id", "centre")
     same_signature = Window.partitionBy("signature", F.when(is_follower, F.col("doc_id")))
     placed = windows.withColumn("origin", F.min(place).over(same_signature))
-    shared = save_step(placed.where((F.col("role") != _ALONE) | (F.col("origin") != place)))
+    return save_step(placed.where((F.col("role") != _ALONE) | (F.col("origin") != place)))
 
+
+def _link_to_first_windows(shared: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """A ``link`` from every window but the first of its signature to that one."""
+    is_follower = F.col("role") == _FOLLOWER
+    place = F.struct("doc_id", "centre")
     leaders = shared.where(F.col("role") == _LEADER).select("signature", "origin").distinct()
     asking = shared.where(is_follower).drop("origin")
-    hubs = find_hubs(asking, "signature")
     followers = join_spread(asking, leaders, ["signature"], hubs, ["doc_id"])
     linked = shared.where(~is_follower).unionByName(followers).where(F.col("origin") != place)
     link = "origin.doc_id AS source_id, origin.centre - centre AS shift, first, last, signature"
@@ -199,8 +226,7 @@ def _link_to_first_windows(windows: DataFrame) -> DataFrame:
 def _join_intervals(links: pa.ListArray, search: PassageSearch) -> list[pa.Array]:
     """The columns of ``_CANDIDATES``. One hash function's intervals never overlap in a text, so
     the depth of an overlap counts functions."""
-    owners = np.repeat(np.arange(len(links)), pc.list_value_length(links).to_numpy())
-    table = np.stack([owners, *(column.to_numpy() for column in links.flatten().flatten())])
+    table = np.stack(unnest(links))
     owners, sources, shifts, firsts, lasts, _ = table[:, np.lexsort(table[2::-1])]
 
     by_source = Intervals(np.cumsum(starts_of_runs(owners, sources)), firsts, lasts)
@@ -255,7 +281,8 @@ def _source_blocks(open_cases: DataFrame, texts: DataFrame, search: PassageSearc
 
 
 def _verify(evidence: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each document's verified passages, and a digest of every suspect stretch that is left."""
+    """Each document's verified passages, a digest of every suspect stretch that is left, and all
+    linked stretches that are left, with the signatures that link them."""
     fields = arrow_schema(_VERDICT)
 
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,17 +310,35 @@ def _judge(evidence: pa.RecordBatch, search: PassageSearch) -> list:
             pairs.append((own_words[first : first + len(theirs)], theirs))
 
     passages = [[] for _ in range(len(evidence))]
+    is_verified = Ragged(np.zeros(len(words.values), bool), words.offsets)
     for pair, low, high, start, end, least in _compare(pairs, search):
         row, first, source, shift = claims[pair]
-        is_open.of(row)[first + low : first + high] = False
+        is_verified.of(row)[first + low : first + high] = True
         passages[row].append((first + start, first + end, source, first + start + shift, least))
 
-    places = np.flatnonzero(is_open.values)
+    places = np.flatnonzero(is_open.values & ~is_verified.values)
     offsets = np.searchsorted(places, words.offsets)
     starts = places - np.repeat(words.offsets[:-1], np.diff(offsets))
     digests = hash_runs(words.values, search.min_words)[places].view(np.int64)
     lists = [list_array(offsets, values) for values in (starts, digests)]
-    return [evidence["doc_id"], evidence["variant"], passages, *lists]
+    unverified = _unverified(evidence["links"], is_verified, search)
+    return [evidence["doc_id"], evidence["variant"], passages, *lists, *unverified]
+
+
+def _unverified(links: pa.ListArray, is_verified: Ragged, search: PassageSearch) -> list[pa.Array]:
+    """The last two columns of ``_VERDICT``."""
+    owners, _, _, firsts, lasts, signatures = unnest(links)
+    is_linked = flag_starts(is_verified, Intervals(owners, firsts, lasts), search.min_words)
+    lows, highs = runs_of_flags(is_linked & ~is_verified.values)
+    texts = np.searchsorted(is_verified.offsets, lows, "right") - 1
+    origins, rows = is_verified.offsets[texts], np.arange(len(links) + 1)
+    runs = Intervals(texts, lows - origins, highs - origins - 1)
+    spans = pa.StructArray.from_arrays([runs.first, runs.last], ["first", "last"])
+    needed = np.unique(clip_to(Intervals(owners, firsts, lasts), runs).group)
+    return [
+        list_array(np.searchsorted(texts, rows), spans),
+        list_array(np.searchsorted(owners[needed], rows), signatures[needed]),
+    ]
 
 
 def _read_words(blocks: dict, source_id: int, start: int, stop: int) -> np.ndarray:
@@ -347,17 +392,52 @@ def _exact_repeats(verdicts: DataFrame, search: PassageSearch) -> DataFrame:
         origin=(F.min, F.struct("doc_id", "start")),
         latest=(F.max, "doc_id"),
     )
-    repeats = matched.where("origin.doc_id < doc_id").selectExpr(
-        "doc_id", "variant", "start", "origin.doc_id AS source_id", "origin.start - start AS shift"
+    repeats = matched.where("origin.doc_id < doc_id").withColumns(
+        {
+            "place": F.col("start"),
+            "stop": F.col("start") + search.min_words,
+            "source_id": F.col("origin.doc_id"),
+            "shift": F.col("origin.start") - F.col("start"),
+            "similarity": F.lit(1.0),
+        }
+    )
+    return _join_neighbours(repeats)
+
+
+def _open_spans(
+    shared: DataFrame,
+    hubs: DataFrame | None,
+    verdicts: DataFrame,
+    exact: DataFrame,
+    search: PassageSearch,
+) -> DataFrame:
+    """For each document, ``spans`` of the stretches that still need a source, and of all that have
+    a signature in common with one of them, whether or not they are repeats themselves."""
+    wanted = verdicts.select(F.explode("signatures").alias("signature")).distinct()
+    holders = join_spread(shared, wanted, ["signature"], hubs, ["doc_id"])
+    origin = f"origin.doc_id, origin.centre - {search.width - 1} AS first, origin.centre AS last"
+    last_start = f"stop - {search.min_words} AS last"
+    offered = holders.selectExpr(f"inline(array(struct(doc_id, first, last), struct({origin})))")
+    sought = verdicts.select("doc_id", F.inline("unverified"))
+    settled = exact.selectExpr("doc_id", "start AS first", last_start)
+    spans = (
+        offered.withColumn("kind", F.lit(OFFERED))
+        .unionByName(sought.withColumn("kind", F.lit(SOUGHT)))
+        .unionByName(settled.withColumn("kind", F.lit(SETTLED)))
     )
+    return spans.groupBy("doc_id").agg(F.expr("collect_set(struct(kind, first, last)) AS spans"))
+
+
+def _join_neighbours(stretches: DataFrame) -> DataFrame:
+    """Passages made of the stretches that follow one another both here and in their source."""
     alignment = ["doc_id", "variant", "source_id", "shift"]
-    run = F.col("start") - F.row_number().over(Window.partitionBy(*alignment).orderBy("start"))
-    runs = repeats.withColumn("run", run).groupBy(*alignment, "run")
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*alignment).orderBy("place"))
+    runs = stretches.withColumn("run", run).groupBy(*alignment, "run")
     return runs.agg(
         F.min("start").alias("start"),
-        (F.max("start") + search.min_words).alias("stop"),
+        F.max("stop").alias("stop"),
         F.min(F.col("start") + F.col("shift")).alias("source_start"),
-        F.lit(1.0).alias("similarity"),
+        F.min("similarity").alias("similarity"),
     ).drop("shift", "run")
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from barloom.llm import passages, queries
+from barloom.llm import passages, queries, stretch_join
 from barloom.llm.compact_windows import Intervals, compact_windows, covered, sliding_jaccard
 from barloom.llm.words import Ragged
 from tests.llm import corpus
@@ -28,6 +28,18 @@ def deduplicated(spark, texts: list[str]) -> dict[int, dict]:
     return by_id(passages.remove_passages(docs, passages.find_repeated_passages(docs)))
 
 
+def repeated_stretches(texts: list[str]) -> set[tuple[int, int]]:
+    """The document and start of every stretch that is similar to one of an earlier document."""
+    repeated, earlier = set(), set()
+    for doc_id, text in enumerate(texts):
+        own = [frozenset(run) for run in runs_of(runs_of(folded_words(text), 5), 46)]
+        for start, ours in enumerate(own):
+            if any(7 * len(ours & theirs) >= 3 * (len(ours) + len(theirs)) for theirs in earlier):
+                repeated.add((doc_id, start))
+        earlier.update(own)
+    return repeated
+
+
 @pytest.mark.parametrize(("n_values", "width"), [(1, 4), (3, 5), (10**9, 1), (10**9, 7)])
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree(n_values, width):
     lengths = [0, 3, 120, 7, 0, 60]
@@ -112,6 +124,42 @@ def test_an_exact_repeat_is_found_though_all_its_shingles_first_occur_elsewhere(
     assert found[len(scraps) + 1]["text"] == "new "
 
 
+def test_a_near_copy_of_a_revision_goes_though_the_original_had_its_shingles_first(spark):
+    # Made up for the test: an original, a revision at 0.64 to it, and a copy at 0.80 to that.
+    revisions = [(prose(n, 50), edited(prose(n, 50), 10, 25)) for n in range(40)]
+    found = deduplicated(spark, [x for pair in revisions for x in (*pair, edited(pair[1], 40))])
+    assert [found[n]["n_removed_words"] for n in range(120)] == [0, 0, 50] * 40
+    for n in range(2, 120, 3):
+        assert [tuple(x.values()) for x in found[n]["passages"]] == [(0, 50, n - 1, 0, 41 / 51)]
+
+
+def test_a_source_may_be_a_repeat_itself(spark, all_groups_hot):
+    # Made up for the test: each text differs in one word from the one before it.
+    texts = [prose(1, 50)]
+    for n in range(30):
+        texts.append(edited(texts[-1], 5 + 7 * n % 40, mark=f"v{n}"))
+    found = deduplicated(spark, texts)
+    sources = [[x["source_id"] for x in found[n]["passages"]] for n in range(31)]
+    assert sources == [[], *([n] for n in range(30))]
+
+
+def test_the_join_of_stretches_equals_comparing_all_pairs(spark):
+    # Made up for the test: copies of copies with words replaced, put in or left out.
+    rng = np.random.default_rng(3)
+    texts = [prose(1, 70), f"{prose(2, 17)} " * 3 + prose(3, 20), "la " * 60, prose(4, 330)]
+    for n in [3, *rng.integers(0, 3, 9), *rng.integers(5, 14, 20), *rng.integers(14, 34, 20)]:
+        words = texts[n].split()
+        for at in rng.integers(0, len(words), 2):
+            words[at : at + rng.integers(3)] = ["new"] * rng.integers(3)
+        texts.append(" ".join(words))
+    kinds = (stretch_join.OFFERED, stretch_join.SOUGHT)
+    spans = ", ".join(f"struct({kind} AS kind, 0 AS first, 999 AS last)" for kind in kinds)
+    docs = documents(spark, [document(*row) for row in enumerate(texts[::-1])])
+    regions = docs.selectExpr("doc_id", "text", f"array({spans}) AS spans")
+    found = stretch_join.similar_stretches(regions, passages.PassageSearch())
+    assert rows_of(found, "doc_id", "place") == sorted(repeated_stretches(texts[::-1]))
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     copies = [document(doc_id, prose(6, 60)) for doc_id in (5, 5, None)]
     docs = corpus.with_clashes(documents(spark, corpus.unruly_documents() + copies))

@@ -42,6 +42,18 @@ def test_shard_and_slot_follow_from_the_place_in_id_order(spark, corpus_dir):
         assert tuple(found[row["doc_id"]].values())[1:7] == expected
 
 
+def test_size_and_checksum_are_those_of_the_text_that_was_placed(spark, tmp_path, monkeypatch):
+    assign_shards = sharding.assign_shards
+
+    def with_longer_texts(rows, n_shards):
+        return assign_shards(rows, n_shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    # The damage to the text is made up for the test.
+    monkeypatch.setattr(sharding, "assign_shards", with_longer_texts)
+    found = queries.shuffled_shards(spark, corpus.write_corpus(tmp_path, [document(1, "abc")]))
+    assert rows_of(found, "size", "text_crc32") == [(20, zlib.crc32(b"abc!"))]
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     docs = documents(spark, [document(n, f"text {n}") for n in range(100)])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -22,10 +22,15 @@ _PIECES_PER_GROUP = 50
 def find_hubs(rows: DataFrame, *keys: Column | str) -> DataFrame | None:
     """The ``hash`` and ``n_pieces`` of the values that the columns ``keys`` hold too often for one
     task. None if there are none. This runs a job over those columns alone."""
-    spark = rows.sparkSession
-    piece_rows = max(max_group_rows(spark) // _PIECES_PER_GROUP, 1)
     hashes = rows.select(F.explode(F.array(*map(F.xxhash64, keys))).alias("hash"))
-    crowded = hashes.groupBy("hash").count().where(F.col("count") > piece_rows)
+    return hubs_among(hashes.groupBy("hash").count())
+
+
+def hubs_among(counts: DataFrame) -> DataFrame | None:
+    """The same for keys that are counted already, as their ``hash`` and their ``count``."""
+    spark = counts.sparkSession
+    piece_rows = max(max_group_rows(spark) // _PIECES_PER_GROUP, 1)
+    crowded = counts.where(F.col("count") > piece_rows)
     largest = crowded.orderBy(F.desc("count"), "hash").limit(MAX_HUBS)
     n_pieces = F.least(F.ceil(F.col("count") / piece_rows), F.lit(count_heavy_tasks(spark)))
     found = largest.select("hash", n_pieces.alias("n_pieces")).toArrow()

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import (
+    alignment,
     bpe,
     cotraining,
+    filter_audit,
     host_rules,
+    licenses,
     mixing,
     multi_index,
     near_duplicates,
@@ -22,6 +25,9 @@ from barloom.llm import (
     sharding,
     token_files,
 )
+from barloom.llm.license_rules import BASE_RULES
+from barloom.llm.tables import save_step
+from barloom.llm.tokenizer_pair import TokenizerPair
 from barloom.session import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -37,6 +43,7 @@ END_OF_DOCUMENT = 1
 _TRIAL_KEY = "a public key, for trials only"
 _BYTE_TOKENIZER = "byte_bpe_50k.json"
 _WORD_TOKENIZER = "word_bpe_49k.json"
+_PIECE_TOKENIZER = "piece_bpe_32k.model"
 _RECORD_OVERHEAD_BYTES = 16
 
 
@@ -159,5 +166,42 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove at each step of each of their 120 orders."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(read_corpus_table(spark, data_dir), labels)
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How every text's byte-level and SentencePiece tokens line up, and how usual its links are."""
+    names = (_BYTE_TOKENIZER, _PIECE_TOKENIZER)
+    pair = TokenizerPair(*(_tokenizer_file(name, tokenizer_dir) for name in names))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    aligned = save_step(alignment.align(docs, pair).drop("text"))
+    scored = alignment.score_links(aligned, save_step(alignment.count_pairs(aligned, pair)), pair)
+    return alignment.with_digest(scored, pair).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences. The three base phrases count even where a rule overrules them."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    base = F.filter("detections", lambda found: found["rule"] < len(BASE_RULES))
+    base_labels = licenses.labels_of(base)
+    return licenses.scan_licenses(docs).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(base_labels, ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base_labels, "licenses")), ",").alias("labels"),
+        "score",
+    )
+
+
 def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.features import split_by_time
-from barloom.operators.listings import distinct_tickers, master_from_exchange
-from barloom.plans import backtests, daily, master, migration, prices, research, splits
+from barloom.operators.listings import master_from_exchange
+from barloom.operators.selection import ticker_table, tickers_of_symbols
+from barloom.plans import backfill, backtests, daily, master, migration, prices, research, splits
 from barloom.plans.results import look_up_requests, publish_latest
 from barloom.session import session_builder
-from barloom.settings import ALL_MARKETS, MARKET_CHOICES, PERIODS, BacktestSettings
+from barloom.settings import ALL_MARKETS, MARKET_CHOICES, PERIODS, BacktestSettings, Period
 from barloom.sources.exchange_list import read_exchange_csv
 from barloom.sources.inputs import read_table, stream_table
 from barloom.streaming import monitoring, signals, upserts
@@ -38,6 +39,11 @@ _OPTIONS = {
     "--run-date": _DATE | {"required": True, "help": "the day to run for"},
     "--since": _DATE | {"help": "the first day whose notices have not been applied"},
     "--move-marks": _DATE | {"help": "also advance the watermarks, as of this day"},
+    "--run-id": {"help": "a name under which the run can be started again without a new fetch"},
+    "--basis-date": _DATE | {"help": "the vendor has adjusted for the splits up to this day"},
+    "--start": _DATE | {"required": True, "help": "the first day of the period"},
+    "--end": _DATE | {"required": True, "help": "the day after its last"},
+    "--symbols": {"nargs": "+", "default": (), "help": "these tickers in place of a market"},
     "--csv": {"help": "read this CSV file instead of the table of its lines"},
     "--master-csv": {"help": "a listing master as CSV"},
     "--watermark-json": {"help": "a file or folder of watermark documents"},
@@ -53,6 +59,8 @@ _OPTIONS = {
     "--held-out-only": {"action": "store_true", "help": "don't trade the training rows"},
 }
 _BACKTEST_OPTIONS = ["--run-date", *(f"--{name.replace('_', '-')}" for name in asdict(_DEFAULTS))]
+_PERIOD_OPTIONS = ["--run-date", "--start", "--end"]
+_TRADING_OPTIONS = ["--full-load", "--cash", "--commission", "--threshold"]
 
 
 @dataclass(frozen=True)
@@ -61,6 +69,7 @@ class Call:
 
     args: argparse.Namespace
     settings: BacktestSettings
+    period: Period | None
     warehouse: Warehouse
 
     def table(self, name: str) -> DataFrame:
@@ -93,15 +102,32 @@ def daily_update(call: Call) -> Summary:
     """Update listings, load new prices, and adjust for the day's splits."""
     args, feeds = call.args, (call.table("notice_pages"), call.table("vendor_prices"))
     report = daily.run_daily_update(
-        call.warehouse, *feeds, args.run_date, args.since, args.full_load
+        call.warehouse, *feeds, args.run_date, args.since, args.full_load, run_id=args.run_id
     )
     return asdict(report)
 
 
 def reload_prices(call: Call) -> Summary:
-    """Load every listed ticker's whole history from the vendor."""
-    tickers, vendor = distinct_tickers(call.warehouse.master.read()), call.table("vendor_prices")
-    return _size(prices.reload_prices(call.warehouse, tickers, vendor, call.args.run_date))
+    """Load the whole history of a market's listed tickers from the vendor."""
+    args, vendor = call.args, call.table("vendor_prices")
+    reloaded = prices.reload_market(
+        call.warehouse, vendor, args.run_date, args.market, args.run_id, args.basis_date
+    )
+    return _size(reloaded)
+
+
+def backfill_gaps(call: Call) -> Summary:
+    """Fetch the trading days that are missing inside the stored histories."""
+    rows = backfill.backfill_gaps(call.warehouse, call.table("vendor_prices"), call.args.run_date)
+    return _size(rows) | {"n_unserved": call.warehouse.unserved_ranges.read().count()}
+
+
+def backfill_period(call: Call) -> Summary:
+    """Fetch a period of the given tickers, and replace what is stored of those days."""
+    warehouse, vendor = call.warehouse, call.table("vendor_prices")
+    tickers = ticker_table(warehouse.spark, tickers_of_symbols(call.args.symbols))
+    rows = backfill.backfill_period(warehouse, tickers, call.period, vendor, call.args.run_date)
+    return _size(rows) | {"n_unserved": warehouse.unserved_ranges.read().count()}
 
 
 def merge_prices(call: Call) -> Summary:
@@ -125,7 +151,7 @@ def apply_actions(call: Call) -> Summary:
 
 def build_features(call: Call) -> Summary:
     """Build indicators and labels from the stored prices, adjusted for the applied splits."""
-    bars = call.warehouse.adjusted_prices()
+    bars = call.warehouse.adjusted_prices(with_basis_date=True)
     return _size(research.rebuild_features(call.warehouse, bars, call.args.periods))
 
 
@@ -144,7 +170,7 @@ def score_bars(call: Call) -> Summary:
 
 
 def backtest(call: Call) -> Summary:
-    """Backtest the given tickers, and store their trades and equity curves as well."""
+    """Backtest the given tickers, listed or not."""
     args, vendor = call.args, call.table("vendor_prices")
     results = backtests.run_symbol_backtest(
         call.warehouse, vendor, args.run_date, args.symbols, call.settings
@@ -161,6 +187,17 @@ def backtest_market(call: Call) -> Summary:
     return _tally(results, "error")
 
 
+def backtest_period(call: Call) -> Summary:
+    """Train on the days before a period, and trade a market or some tickers within it."""
+    args, vendor = call.args, call.table("vendor_prices")
+    results = backtests.run_period_backtest(
+        call.warehouse, vendor, args.run_date, call.period, args.market, args.symbols, call.settings
+    )
+    if args.symbols:
+        return {row.ticker: row.asDict() for row in results.drop("predictions").collect()}
+    return _tally(results, "error")
+
+
 def backtest_requests(call: Call) -> Summary:
     """Run the input folder's backtest requests, and publish each ticker's latest success."""
     feeds = call.table("backtest_requests"), call.table("vendor_prices")
@@ -184,6 +221,20 @@ def results(call: Call) -> Summary:
     return {symbol: found.get(ticker) for symbol, ticker in tickers.items()}
 
 
+def accounts(call: Call) -> Summary:
+    """Show the stored trades and equity curves of the given tickers, without running a backtest."""
+    tickers, warehouse = tickers_of_symbols(call.args.symbols), call.warehouse
+    tables = {
+        "trades": warehouse.trades.read(tickers).orderBy("trade_id"),
+        "curve": warehouse.equity_curves.read(tickers).orderBy("date"),
+    }
+    summary = {ticker: {name: [] for name in tables} for ticker in tickers}
+    for name, rows in tables.items():
+        for row in rows.toArrow().to_pylist():
+            summary[row.pop("ticker")][name].append(row)
+    return summary
+
+
 def request_results(call: Call) -> Summary:
     """Show how each symbol of the given requests went, beside its ticker's current report."""
     summary = {str(request_id): {} for request_id in call.args.request_ids}
@@ -199,7 +250,7 @@ def stream(call: Call) -> Summary:
         case "prices":
             stored = upserts.upsert_prices(warehouse, args.input, args.run_date)
         case "actions":
-            stored = upserts.upsert_actions(warehouse, call.stream("notice_pages"))
+            stored = upserts.upsert_actions(warehouse, call.stream("notice_pages"), args.run_date)
         case "listings":
             if args.since is None:
                 raise SystemExit("The listings stream needs --since, the first day that it covers")
@@ -222,8 +273,10 @@ def compact(call: Call) -> Summary:
 _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     import_files: ["--master-csv", "--price-files", "--watermark-json", "--report-files"],
     build_master: ["--csv"],
-    daily_update: ["--run-date", "--since", "--full-load"],
-    reload_prices: ["--run-date"],
+    daily_update: ["--run-date", "--since", "--full-load", "--run-id"],
+    reload_prices: ["--run-date", "--market", "--run-id", "--basis-date"],
+    backfill_gaps: ["--run-date"],
+    backfill_period: ["symbols", *_PERIOD_OPTIONS],
     merge_prices: ["--move-marks"],
     record_actions: [],
     apply_actions: ["--run-date"],
@@ -232,9 +285,11 @@ _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     score_bars: [],
     backtest: ["symbols", *_BACKTEST_OPTIONS],
     backtest_market: ["--market", *_BACKTEST_OPTIONS],
+    backtest_period: ["--market", "--symbols", *_PERIOD_OPTIONS, *_TRADING_OPTIONS],
     backtest_requests: ["--run-date"],
     nightly: _BACKTEST_OPTIONS,
     results: ["symbols"],
+    accounts: ["symbols"],
     request_results: ["request_ids"],
     stream: ["stream", "--run-date", "--since", "--threshold"],
     compact: [],
@@ -263,12 +318,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         given = {name: getattr(args, name) for name in asdict(_DEFAULTS) if name in args}
         settings = BacktestSettings(**given)
+        period = Period(args.start, args.end) if "start" in args else None
     except ValueError as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     warehouse = Warehouse(session_builder().getOrCreate(), args.warehouse, seed_dir=args.input)
-    summary = args.job(Call(args, settings, warehouse))
+    summary = args.job(Call(args, settings, period, warehouse))
     print(json.dumps(summary, ensure_ascii=False, default=str))
     return 0 if summary.get("overall_success", True) else 1
 

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from barloom import schemas
 from barloom.functions.windows import by_date, whole
 from barloom.models.trees import Grove, count_votes, grow_forest
-from barloom.operators.features import TARGET, input_columns, with_labels
+from barloom.operators.adjustment import with_basis
+from barloom.operators.features import (
+    BASIS_COLUMNS,
+    TARGET,
+    input_columns,
+    rebased,
+    with_labels,
+    with_price_basis,
+)
 from barloom.session import count_heavy_tasks
 from barloom.settings import N_TREES, SEED, THRESHOLD, TRADING_DAYS_PER_YEAR
 
@@ -57,23 +65,26 @@ def fit_and_score(
 
 
 def fit_forests(dataset: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
-    """The same forests as a table with a row per grove, for :func:`score_with`."""
+    """The same forests as a table with a row per grove, for :func:`score_with`.
+
+    Each has the date of its last training row as ``train_end``, and that row's price basis.
+    """
+    columns = ["ticker", "date", *BASIS_COLUMNS]
 
     def fit(rows: pa.Table) -> pa.Table:
         groves = list(_grow_share(rows, n_trees, seed))
         inputs = [grove.inputs.astype(_INPUT_TYPE).tobytes() for grove in groves]
         values = [grove.values.astype(_VALUE_TYPE).tobytes() for grove in groves]
-        return pa.table(
-            {
-                "ticker": pa.repeat(rows["ticker"][0], len(groves)),
-                "train_end": pa.repeat(pc.max(rows["date"]), len(groves)),
-                "n_trees": pa.array([grove.n_trees for grove in groves], pa.int32()),
-                "node_inputs": pa.array(inputs, pa.binary()),
-                "node_values": pa.array(values, pa.binary()),
-            }
-        )
-
-    training = _packed(dataset.where("NOT is_test"), ["ticker", "date"])
+        last = pc.index(rows["date"], pc.max(rows["date"])).as_py()
+        labels = {name: pa.repeat(rows[name][last], len(groves)) for name in columns}
+        trees = {
+            "n_trees": pa.array([grove.n_trees for grove in groves], pa.int32()),
+            "node_inputs": pa.array(inputs, pa.binary()),
+            "node_values": pa.array(values, pa.binary()),
+        }
+        return pa.table(labels | trees).rename_columns({"date": "train_end"})
+
+    training = _packed(with_price_basis(dataset.where("NOT is_test")), columns)
     return _shared_out(training, ["ticker"], n_trees).applyInArrow(fit, schemas.FORESTS)
 
 
@@ -97,14 +108,18 @@ def score_with(forests: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) ->
     return votes.selectExpr(*columns, "votes / n_trees AS prediction")
 
 
-def score_after_training(forests: DataFrame, complete: DataFrame) -> DataFrame:
+def score_after_training(forests: DataFrame, complete: DataFrame, factors: DataFrame) -> DataFrame:
     """Score the complete rows that came after each stored forest's ``train_end``.
 
-    A ticker's last row is among them, with a null target.
+    A ticker's last row is among them, with a null target. ``factors`` are those that the rows were
+    adjusted by. Inputs are brought back to the scale that their forest was trained on, by dividing
+    them by ``basis``, so a split since then moves no prediction.
     """
-    ends = forests.groupBy("ticker").agg(F.max("train_end").alias("train_end"))
-    later = with_labels(complete).join(ends, "ticker").where("date > train_end")
-    scored = score_with(forests, later, keep=["close", "train_end", TARGET])
+    labels = (F.max(name).alias(name) for name in ("train_end", *BASIS_COLUMNS))
+    ends = with_basis(forests.groupBy("ticker").agg(*labels), factors)
+    later = with_labels(complete).join(ends.drop(*BASIS_COLUMNS), "ticker")
+    inputs = rebased(later.where("date > train_end"), F.col("basis"))
+    scored = score_with(forests, inputs, keep=["close", "train_end", "basis", TARGET])
     return scored.withColumn("signal", F.col("prediction") > THRESHOLD)
 
 

@@ -5,9 +5,10 @@ A ratio is the price multiplier for earlier bars. An entry remembers the notice
 ``applied_by`` names the job that applied it to the prices, and is null until one has.
 """
 
+import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.text import HYPHEN_DATE, SLASH_DATE, parse_date, parse_ratio
@@ -23,6 +24,7 @@ _FAULT = """CASE WHEN effective_date IS NULL THEN 'bad_date'
                  WHEN nvl(ratio, 0) = 0 THEN 'bad_ratio' END"""
 
 _SAME_RATIO_TOLERANCE = 1e-12
+_ENTRY = (*ACTION_KEY, "notice.ratio", "notice.page_id", "notice.row_pos", "applied_by")
 
 
 def usable(notices: DataFrame) -> DataFrame:
@@ -73,23 +75,28 @@ def upsert(*sources: DataFrame) -> DataFrame:
 
     The latest notice with a usable ratio wins, and an action that was applied stays applied.
     """
+    entries = reduce(DataFrame.union, map(_as_entries, sources))
+    return entries.groupBy(*ACTION_KEY).agg(*_merged()).select(*_ENTRY)
 
-    def as_entries(source: DataFrame) -> DataFrame:
-        applied_by = "applied_by" if "applied_by" in source.columns else "string(NULL)"
-        return source.selectExpr(*NOTICE_COLUMNS, f"{applied_by} AS applied_by")
 
-    best = F.expr("max(struct(nvl(ratio, 0) > 0, page_id, row_pos, ratio)) AS best")
+def changed_entries(log: DataFrame, notices: DataFrame) -> DataFrame:
+    """Just those entries that :func:`upsert` would add to the log or alter, as they would be."""
+    known = _as_entries(log).withColumn("before", F.struct("notice", "applied_by"))
     return (
-        reduce(DataFrame.union, map(as_entries, sources))
+        known.unionByName(_as_entries(notices), allowMissingColumns=True)
         .groupBy(*ACTION_KEY)
-        .agg(best, F.max("applied_by").alias("applied_by"))
-        .select(*ACTION_KEY, "best.ratio", "best.page_id", "best.row_pos", "applied_by")
+        .agg(*_merged(), F.max("before").alias("before"))
+        .where("NOT before <=> struct(notice, applied_by)")
+        .select(*_ENTRY)
     )
 
 
-def as_applied(entries: DataFrame, job: str) -> DataFrame:
-    """The same actions as log entries that ``job`` has applied."""
-    return entries.select(*NOTICE_COLUMNS, F.lit(job).alias("applied_by"))
+def as_applied(
+    entries: DataFrame, job: str, due_by: datetime.date = datetime.date.max
+) -> DataFrame:
+    """The same actions as log entries, of which ``job`` has applied those up to a date."""
+    applied_by = F.when(F.col("effective_date") <= due_by, job).alias("applied_by")
+    return entries.select(*NOTICE_COLUMNS, applied_by)
 
 
 def log_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -140,3 +147,14 @@ def effects(log: DataFrame, prices: DataFrame) -> DataFrame:
         "last_bar.close AS close_before",
         "next_bar.close AS close_after",
     )
+
+
+def _as_entries(source: DataFrame) -> DataFrame:
+    """Of two ``notice`` values, the greater one wins."""
+    applied_by = "applied_by" if "applied_by" in source.columns else "string(NULL) AS applied_by"
+    notice = "struct(nvl(ratio, 0) > 0 AS is_usable, page_id, row_pos, ratio) AS notice"
+    return source.selectExpr(*ACTION_KEY, notice, applied_by)
+
+
+def _merged() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("notice", "applied_by")]

@@ -1,7 +1,10 @@
 """Split adjustment.
 
-Adjusted prices are always derived from prices as traded and the action log, never from adjusted
-prices. That is why no rerun can apply a split twice.
+Adjusted prices are always derived from prices as loaded and the action log, never from our own
+adjusted prices. That is why no rerun can apply a split twice.
+
+Bars are as traded, unless they have a ``basis_date``: the vendor has then adjusted them for all
+actions up to and including that day, and only later ones are applied.
 """
 
 import datetime
@@ -49,24 +52,34 @@ def adjust_prices(prices: DataFrame, log: DataFrame, as_of: datetime.date) -> Da
     ``adj_close`` is the vendor's own adjusted figure, so it is left alone.
     """
     bars = nan_to_null(prices, ["adj_close"])
-    factored = _with_factor(bars, F.col("ticker"), F.col("date"), factor_intervals(log, as_of))
+    factored = _with_factor(bars, F.col("ticker"), quoted_on(bars), factor_intervals(log, as_of))
     return _scale(factored, TRADED_PRICES, ["volume"]).withColumnRenamed("_factor", "factor")
 
 
+def quoted_on(bars: DataFrame) -> Column:
+    """The day in whose shares each bar is priced: its own, or a later ``basis_date``."""
+    return F.greatest("date", "basis_date") if "basis_date" in bars.columns else F.col("date")
+
+
 def apply_factors(bars: DataFrame, factors: DataFrame) -> DataFrame:
-    """Adjust daily bars by stored intervals, each from ``from_date`` until its ``date``.
+    """Adjust daily bars by stored :func:`factor_intervals`.
 
     Adds ``factor``, and ``is_adjusted`` for the bars that any action comes after. The calendar
     bounds both sides, so they are joined on the ticker alone, which keeps any bucketing.
     """
-    ranges = factors.selectExpr("ticker AS _ticker", "from_date", "date AS _until", "factor")
-    covers = F.expr("ticker = _ticker AND date < _until AND nvl(date >= from_date, true)")
-    factored = bars.join(ranges, covers, "left").selectExpr(
-        *bars.columns, "nvl(factor, 1D) AS _factor", "factor IS NOT NULL AS is_adjusted"
+    factored = _with_stored_factor(bars, quoted_on(bars), factors).selectExpr(
+        *bars.columns, "nvl(_factor, 1D) AS _factor", "_until IS NOT NULL AS is_adjusted"
     )
     return _scale(factored, TRADED_PRICES, ["volume"]).withColumnRenamed("_factor", "factor")
 
 
+def with_basis(rows: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add ``basis``: by how much adjusted prices have been rescaled since ``factor`` held for
+    ``basis_date``. That counts new actions after that day, and corrected ratios."""
+    factored = _with_stored_factor(rows, F.col("basis_date"), factors)
+    return factored.selectExpr(*rows.columns, "try_divide(nvl(_factor, 1D), factor) AS basis")
+
+
 def adjust_by_name(
     table: DataFrame, ticker: Column, log: DataFrame, as_of: datetime.date
 ) -> DataFrame:
@@ -86,6 +99,18 @@ def adjust_by_name(
     return _scale(factored, prices, volumes).drop("_factor")
 
 
+def _with_stored_factor(rows: DataFrame, day: Column, factors: DataFrame) -> DataFrame:
+    ranges = factors.selectExpr(
+        "ticker AS _ticker", "from_date AS _from", "effective_date AS _until", "factor AS _factor"
+    )
+    return rows.join(ranges, _covers(F.col("ticker"), day), "left")
+
+
+def _covers(ticker: Column, date: Column) -> Column:
+    has_begun = F.isnull("_from") | (date >= F.col("_from"))
+    return (ticker == F.col("_ticker")) & (date < F.col("_until")) & has_begun
+
+
 def _with_factor(rows: DataFrame, ticker: Column, date: Column, intervals: DataFrame) -> DataFrame:
     """Add ``_factor`` by range joins, which leave ``rows`` unshuffled while the log is small.
 
@@ -103,11 +128,7 @@ def _with_factor(rows: DataFrame, ticker: Column, date: Column, intervals: DataF
     months = F.expr("explode(sequence(trunc(_from, 'month'), _until, INTERVAL 1 MONTH))")
     by_month = ranges.where("NOT _plain").withColumn("_month", months)
 
-    covers = (
-        (ticker == F.col("_ticker"))
-        & (date < F.col("_until"))
-        & (F.isnull("_from") | (date >= F.col("_from")))
-    )
+    covers = _covers(ticker, date)
     return (
         rows.join(ranges.where("_plain"), covers, "left")
         .withColumn("_factor", F.col("_found"))

@@ -1,5 +1,7 @@
 """The feature table, and the models' data set that is cut from it."""
 
+import datetime
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from barloom import schemas
 from barloom.functions.numbers import nan_to_null
 from barloom.functions.windows import by_date, so_far, whole
+from barloom.operators.adjustment import quoted_on
 from barloom.operators.indicators import indicator_columns, indicator_schema, with_indicators
 from barloom.settings import PERIODS, TEST_SIZE, check_test_size
 
@@ -17,9 +20,17 @@ TARGET = "next_day_up"
 # table can be split for training without a shuffle.
 PLACE_COLUMNS = ("row_no", "n_rows")
 
+# The scale of a row's prices: the day up to which the vendor had adjusted them, if it had, and what
+# they have been multiplied by since. Features keep these columns if their bars have them.
+BASIS_COLUMNS = ("basis_date", "factor")
+BOOKKEEPING_COLUMNS = (*PLACE_COLUMNS, *BASIS_COLUMNS)
+
 # The models' inputs are the columns that start with one of these. "ma" covers MACD too.
 INPUT_PREFIXES = ("return", "ma", "volatility", "rsi")
 
+# These inputs are amounts of money. All others are ratios, which a split leaves as they are.
+_PRICE_INPUT = re.compile(r"ma_\d+d|macd.*")
+
 # Adjusting for a split leaves rounding noise of this relative size between equal closes.
 ADJUSTMENT_NOISE = 1e-12
 
@@ -27,7 +38,8 @@ ADJUSTMENT_NOISE = 1e-12
 def feature_schema(periods: Sequence[int] = PERIODS) -> str:
     """The schema of :func:`derive_features`."""
     labels = f"next_day_return DOUBLE, {TARGET} INT, row_no INT, n_rows BIGINT"
-    return f"{schemas.PRICES}, {indicator_schema(periods)}, {labels}"
+    basis = "basis_date DATE, factor DOUBLE"
+    return f"{schemas.PRICES}, {indicator_schema(periods)}, {labels}, {basis}"
 
 
 def complete_rows(
@@ -38,18 +50,20 @@ def complete_rows(
     Closes within ``tolerance``, relative, count as equal. If bars say whether they ``is_adjusted``,
     a ticker with such a bar gets ``ADJUSTMENT_NOISE`` instead.
     """
-    bars = prices.selectExpr(*schemas.PRICE_COLUMNS)
+    basis = [name for name in BASIS_COLUMNS if name in prices.columns]
+    kept = [*schemas.PRICE_COLUMNS, *basis]
+    bars = prices.selectExpr(*kept)
     if "is_adjusted" in prices.columns:
         # A ticker's adjusted bars are its earliest.
         has_split = F.bool_or("is_adjusted").over(so_far(by_date("ticker")))
         by_ticker = F.when(has_split, ADJUSTMENT_NOISE).otherwise(tolerance).alias("tolerance")
-        bars, tolerance = prices.select(*schemas.PRICE_COLUMNS, by_ticker), F.col("tolerance")
+        bars, tolerance = prices.select(*kept, by_ticker), F.col("tolerance")
     bars = nan_to_null(bars, schemas.BAR_COLUMNS)
     values = [*schemas.BAR_COLUMNS, *indicator_columns(periods)]
     # Not dropna: planning its single predicate takes time exponential in the computed columns.
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in values)
     indicators = with_indicators(bars, periods, tolerance)
-    return indicators.selectExpr("ticker", "date", *values).where(is_complete)
+    return indicators.selectExpr("ticker", "date", *values, *basis).where(is_complete)
 
 
 def with_labels(rows: DataFrame) -> DataFrame:
@@ -78,6 +92,18 @@ def input_columns(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name.startswith(INPUT_PREFIXES)]
 
 
+def with_price_basis(features: DataFrame) -> DataFrame:
+    """Fill in ``BASIS_COLUMNS``. Rows without them are as traded."""
+    factor = F.nvl("factor", F.lit(1.0)) if "factor" in features.columns else F.lit(1.0)
+    return features.withColumns({"basis_date": quoted_on(features), "factor": factor})
+
+
+def rebased(features: DataFrame, basis: Column) -> DataFrame:
+    """The inputs as they would be had the prices not been multiplied by ``basis``."""
+    amounts = filter(_PRICE_INPUT.fullmatch, features.columns)
+    return features.withColumns({name: F.try_divide(name, basis) for name in amounts})
+
+
 def count_training_rows(n_rows: Column, test_size: float | Column) -> Column:
     """What is left after holding out ``test_size`` of the rows, rounded up."""
     return n_rows - F.ceil(n_rows * test_size * (1 - 1e-14))  # or 0.07 × 100 would round up to 8
@@ -88,3 +114,13 @@ def split_by_time(features: DataFrame, test_size: float = TEST_SIZE) -> DataFram
     check_test_size(test_size)
     n_train = count_training_rows(F.col("n_rows"), test_size)
     return features.withColumn("is_test", F.col("row_no") > n_train)
+
+
+def split_at(complete: DataFrame, start: datetime.date) -> DataFrame:
+    """Label complete rows, the last included, and hold out those from ``start`` on as ``is_test``.
+
+    ``has_test`` tells whether their ticker has any such row.
+    """
+    is_test = F.col("date") >= start
+    has_test = F.bool_or(is_test).over(whole(by_date("ticker")))
+    return with_labels(complete).withColumns({"is_test": is_test, "has_test": has_test})

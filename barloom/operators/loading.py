@@ -9,12 +9,15 @@ from barloom.functions.numbers import nan_to_null
 from barloom.functions.text import symbol_of, ticker_of
 from barloom.functions.windows import whole
 from barloom.operators.merging import FULL, INCREMENT
+from barloom.operators.ordering import BEFORE_ALL_EPOCHS
 from barloom.operators.skew import by_group_size, look_up, sequence_block, with_rows_before
-from barloom.schemas import BAR_COLUMNS
+from barloom.schemas import BAR_COLUMNS, BATCH_KEY
 
 SKIP = "skip"
 FULL_LOAD_START = datetime.date(1970, 1, 1)
 
+_IN_RANGE = "date >= start_date AND date < end_date"
+
 
 def plan_loads(
     tickers: DataFrame, marks: DataFrame, run_date: datetime.date, full_load: bool | Column = False
@@ -42,37 +45,54 @@ def fetch_ranges(plan: DataFrame, vendor: DataFrame) -> DataFrame:
 
     ``seq`` is the vendor's order of serving. Columns that the caller added to the plan stay.
     """
-    quotes = nan_to_null(vendor, BAR_COLUMNS).select(
-        ticker_of("symbol").alias("ticker"), F.col("quote_id").alias("seq"), "date", *BAR_COLUMNS
-    )
     ranges = plan.where(F.col("load_mode") != SKIP).drop("symbol", "latest_date")
-    fetched = quotes.join(ranges, "ticker").where("date >= start_date AND date < end_date")
+    fetched = _quotes(vendor).join(ranges, "ticker").where(_IN_RANGE)
     return fetched.selectExpr(
         "* EXCEPT (start_date, end_date)", "CAST(end_date AS TIMESTAMP_NTZ) AS fetched_at"
     )
 
 
-def as_batches(fetched: DataFrame) -> DataFrame:
-    """Make a raw batch of each ticker's fetched rows, with ``seq`` renumbered from 1.
+def fetch_spans(ranges: DataFrame, vendor: DataFrame, run_date: datetime.date) -> DataFrame:
+    """The vendor's rows as increments, for any number of ranges per ticker.
+
+    Each row keeps the ``start_date`` of its range, and meets only the ranges of its own year.
+    """
+    quotes = _quotes(vendor)
+    return _in_ranges(quotes, ranges).select(
+        *quotes.columns,
+        "start_date",
+        F.lit(INCREMENT).alias("load_mode"),
+        F.lit(run_date).cast("timestamp_ntz").alias("fetched_at"),
+    )
+
+
+def unserved(ranges: DataFrame, batches: DataFrame) -> DataFrame:
+    """The ranges for which :func:`fetch_spans` gave no batch."""
+    firsts = batches.groupBy(*BATCH_KEY).agg(F.min("date").alias("date"))
+    return ranges.join(_in_ranges(firsts, ranges), ["ticker", "start_date"], "left_anti")
+
+
+def as_batches(fetched: DataFrame, *within: str) -> DataFrame:
+    """Make a raw batch of the rows of each ticker and value of ``within``, with ``seq`` from 1.
 
     ``batch_id`` is a checksum of the rows. So a fetch that is repeated gives the same batch again,
     and one that finds anything changed gives a new batch.
     """
-    checksum = F.bit_xor(F.xxhash64(*fetched.columns))
+    checksum, key = F.bit_xor(F.xxhash64(*fetched.columns)), ["ticker", *within]
 
     def small(rows: DataFrame) -> DataFrame:
-        served = Window.partitionBy("ticker").orderBy("seq")
+        served = Window.partitionBy(*key).orderBy("seq")
         place = F.row_number().over(served).cast("bigint")
         return rows.withColumns({"seq": place, "batch_id": checksum.over(whole(served))})
 
     def large(rows: DataFrame) -> DataFrame:
         tally = rows.withColumn("n", F.lit(1))
-        ranked = with_rows_before(tally, ["ticker"], "seq", sequence_block(rows, "seq"))
+        ranked = with_rows_before(tally, key, "seq", sequence_block(rows, "seq"))
         numbered = ranked.withColumn("seq", F.col("n_before") + 1).select(rows.columns)
-        ids = rows.groupBy("ticker").agg(checksum.alias("batch_id"))
-        return look_up(numbered, ids, ["ticker"], spread_by="seq")
+        ids = rows.groupBy(*key).agg(checksum.alias("batch_id"))
+        return look_up(numbered, ids, key, spread_by="seq")
 
-    return by_group_size(fetched, ["ticker"], small, large)
+    return by_group_size(fetched, key, small, large)
 
 
 def advance_marks(
@@ -91,3 +111,25 @@ def advance_marks(
         F.greatest("latest_date", "landed_date").alias("latest_date"),
         updated.alias("last_updated"),
     )
+
+
+def rewind_marks(marks: DataFrame, history: DataFrame) -> DataFrame:
+    """Take a mark back to its ticker's last bar, if a full load has voided the bars after that.
+
+    The next load then fetches those days again.
+    """
+    reloaded = history.where(F.col("full_load.epoch") > BEFORE_ALL_EPOCHS)
+    ends = reloaded.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    rewound = marks.join(ends, "ticker", "left")
+    return rewound.withColumn("latest_date", F.least("latest_date", "last_date")).drop("last_date")
+
+
+def _quotes(vendor: DataFrame) -> DataFrame:
+    return nan_to_null(vendor, BAR_COLUMNS).select(
+        ticker_of("symbol").alias("ticker"), F.col("quote_id").alias("seq"), "date", *BAR_COLUMNS
+    )
+
+
+def _in_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    years = ranges.withColumn("year", F.expr("explode(sequence(year(start_date), year(end_date)))"))
+    return rows.withColumn("year", F.year("date")).join(years, ["ticker", "year"]).where(_IN_RANGE)

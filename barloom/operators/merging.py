@@ -3,9 +3,9 @@
 Applying batches one after another comes down to two rules, so no loop is needed: everything
 before a ticker's last full load is void, and of what remains the newest row of each date wins.
 
-Batches rank by the ``epoch`` that the raw layer gave them, and within it by ``batch_id``. A bar of
-the history remembers its batch's rank, and as ``full_load`` that of its ticker's last full load. So
-batches can be merged in any order and any number of times, and apart from the rest of the history.
+Batches rank as :mod:`barloom.operators.ordering` describes. A bar of the history remembers its
+batch's rank, and as ``full_load`` that of its ticker's last full load. So batches can be merged in
+any order and any number of times. A batch's ``basis_date``, if it has one, stays with its bars.
 """
 
 from collections.abc import Sequence
@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import nan_to_null
 from barloom.functions.windows import first_per_key, whole
 from barloom.operators.cleaning import fill_gaps, fill_small_batches
+from barloom.operators.ordering import BEFORE_ALL_EPOCHS, in_epoch
 from barloom.operators.skew import by_group_size
 from barloom.schemas import BAR_COLUMNS, PRICE_COLUMNS
 from barloom.session import materialize
 
 FULL, INCREMENT = "full", "incr"
 
-_HISTORY_COLUMNS = (*PRICE_COLUMNS, "epoch", "batch_id", "full_load")
+_HISTORY_COLUMNS = (*PRICE_COLUMNS, "basis_date", "epoch", "batch_id", "full_load")
 _RANK = "struct(epoch, batch_id)"
-_BEFORE_ALL_EPOCHS = 0
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
 
@@ -33,17 +33,13 @@ def as_history(prices: DataFrame) -> DataFrame:
     """Plain bars as a history that is older than every batch."""
     return nan_to_null(prices, BAR_COLUMNS).selectExpr(
         *PRICE_COLUMNS,
-        f"{_BEFORE_ALL_EPOCHS} AS epoch",
+        "date(NULL) AS basis_date",
+        f"{BEFORE_ALL_EPOCHS} AS epoch",
         "0L AS batch_id",
         "CAST(NULL AS STRUCT<epoch INT, batch_id BIGINT>) AS full_load",
     )
 
 
-def in_epoch(raw: DataFrame, epoch: int = _BEFORE_ALL_EPOCHS + 1) -> DataFrame:
-    """Give batches an ``epoch``, unless they have one."""
-    return raw if "epoch" in raw.columns else raw.withColumn("epoch", F.lit(epoch))
-
-
 def history_of(raw: DataFrame) -> DataFrame:
     """The history that batches amount to by themselves, each cleaned alone."""
     return _winners(_arrivals(raw))
@@ -57,36 +53,47 @@ def merge_batches(history: DataFrame, raw: DataFrame) -> DataFrame:
     return _winners(_arrivals(raw).unionByName(_as_offers(history)))
 
 
+def merge_histories(histories: Sequence[DataFrame]) -> DataFrame:
+    """Any histories as one. If two hold the same batch, the later one's copy counts."""
+    offers = (_as_offers(history, place) for place, history in enumerate(histories))
+    return _winners(reduce(DataFrame.unionByName, offers))
+
+
+def restate(history: DataFrame, raw: DataFrame) -> DataFrame:
+    """A patch for batches that may rank below stored bars, given all bars of those tickers.
+
+    It stands for these tickers whole, which it shows by a ``full_load`` that voids nothing.
+    """
+    lowest = f"struct({BEFORE_ALL_EPOCHS} AS epoch, 0L AS batch_id)"
+    return merge_batches(history.withColumn("full_load", F.expr(f"nvl(full_load, {lowest})")), raw)
+
+
 def latest_bars(histories: Sequence[DataFrame]) -> DataFrame:
-    """A history and its patches as one. If two hold the same batch, the later one's copy counts.
+    """The bars of a history and its patches, in one pass over the history and without sorting it.
 
-    Only bars that a patch can affect are sorted in with it: those among its dates, and all of a
-    ticker if a full load on either side may void the other. The rest pass straight through.
+    A patch either outranks the history or comes from :func:`restate`. So it replaces the stored
+    bars of its dates, and all of a ticker for which it has a ``full_load``.
     """
     stored, *patches = histories
-    offers = [_as_offers(patch, place) for place, patch in enumerate(patches)]
-    recent = reduce(DataFrame.unionByName, offers)
+    if not patches:
+        return stored
+    recent = merge_histories(patches) if len(patches) > 1 else patches[0]
     reach = recent.groupBy(F.col("ticker").alias("patched")).agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.min("epoch").alias("least_epoch"),
-        F.min("batch_id").alias("least_id"),
-        F.bool_or(F.isnotnull("full_load")).alias("is_reloaded"),
+        F.expr("bool_or(full_load IS NOT NULL) AS is_whole"),
+        F.expr("min(date) AS first_date"),
+        F.expr("collect_set(if(full_load IS NULL, date, NULL)) AS dates"),
     )
-    is_affected = F.expr(
-        """ticker = patched AND (date BETWEEN first_date AND last_date OR is_reloaded
-           OR full_load > struct(least_epoch AS epoch, least_id AS batch_id))"""
+    is_replaced = F.expr(
+        "ticker = patched AND (is_whole OR date >= first_date AND array_contains(dates, date))"
     )
-    affected = _as_offers(stored.join(reach, is_affected, "left_semi"))
-    untouched = stored.join(reach, is_affected, "left_anti")
-    return untouched.unionByName(_winners(affected.unionByName(recent)))
+    return stored.join(reach, is_replaced, "left_anti").unionByName(recent)
 
 
 def merge_changes(prices: DataFrame, raw: DataFrame) -> DataFrame:
     """The bars that merging batches into plain ``prices`` would insert, update or delete."""
     offers = _with_verdict(_arrivals(raw).unionByName(_as_offers(as_history(prices))))
     # What is left of a date is its stored bar if that lost, then its new bar if one won.
-    contested = offers.where(f"(epoch = {_BEFORE_ALL_EPOCHS}) != wins")
+    contested = offers.where(f"(epoch = {BEFORE_ALL_EPOCHS}) != wins")
     order = _precedence()
     paired = contested.withColumns(
         {f"old_{name}": F.lag(name).over(order) for name in ("date", *BAR_COLUMNS)}
@@ -112,7 +119,8 @@ def _as_offers(history: DataFrame, seq: int = _BEFORE_ALL_ARRIVALS) -> DataFrame
 def _arrivals(raw: DataFrame) -> DataFrame:
     """Filled raw rows, of which every ticker has few enough for one task."""
     full_load = f"if(load_mode = '{FULL}', {_RANK}, NULL) AS full_load"
-    rows = in_epoch(raw).selectExpr(*PRICE_COLUMNS, "epoch", "batch_id", full_load, "seq")
+    basis = "basis_date" if "basis_date" in raw.columns else "date(NULL) AS basis_date"
+    rows = in_epoch(raw).selectExpr(*PRICE_COLUMNS, basis, "epoch", "batch_id", full_load, "seq")
 
     def small(tickers: DataFrame) -> DataFrame:
         return fill_small_batches(tickers.repartition("ticker"))

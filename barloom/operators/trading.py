@@ -78,12 +78,16 @@ def _position_columns(signal: str, keys: Sequence[str]) -> list[Column]:
 
 
 def pack_holdings(
-    positions: DataFrame, keys: Sequence[str] = TICKER, with_bars: bool = True
+    positions: DataFrame,
+    keys: Sequence[str] = TICKER,
+    with_bars: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per series, with its ``holdings`` in order. The calendar bounds the row's size.
 
     A holding runs from one buy up to the next; the first one is the time before any buy.
-    Without ``with_bars`` it keeps only its two fills, which is enough for the ledger.
+    Without ``with_bars`` it keeps only its two fills, which is enough for the ledger. Its bars
+    ``carry`` any further columns along.
     """
     fills = [
         F.expr(f"max(if(side = '{side}', {source}, NULL)) AS {end}_{field}")
@@ -91,7 +95,8 @@ def pack_holdings(
         for field, source in (("date", "date"), ("price", "open"))
     ]
     if with_bars:
-        fills.append(F.collect_list(F.struct("date", "close", "position")).alias("bars"))
+        bar = F.struct(*dict.fromkeys(["date", "close", "position", *carry]))
+        fills.append(F.collect_list(bar).alias("bars"))
     else:
         positions = positions.where("side IS NOT NULL OR n_buys = 0")
     holdings = positions.groupBy(*keys, "n_buys").agg(*fills)
@@ -177,7 +182,9 @@ def ledger(holdings: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
     )
 
 
-def value_bars(holdings: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
+def value_bars(
+    holdings: DataFrame, keys: Sequence[str] = TICKER, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each account at every close: shares, cash, equity, returns and drawdown.
 
     ``pnl`` is filled on the bars that close a trade.
@@ -186,6 +193,7 @@ def value_bars(holdings: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
     balances = holdings.select("*", F.inline("bars")).selectExpr(
         *account,
         "date",
+        *carry,
         "if(position = 1, shares, 0) AS shares",
         "if(position = 1, cash_while_long, cash_while_flat) AS cash",
         "if(position = 1, cash_while_long + shares * close, cash_while_flat) AS equity",

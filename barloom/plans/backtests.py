@@ -2,7 +2,8 @@
 
 Every ticker has its own forest and its own cash. One that cannot be run gets an ``error`` and
 null metrics, and doesn't affect the others. Prices are adjusted for the splits that have been
-applied in the warehouse, so none of those trades as a crash.
+applied in the warehouse, so none of those trades as a crash. A ticker's trades and equity curve are
+stored beside its report.
 """
 
 import datetime
@@ -14,22 +15,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.models.per_ticker import fit_and_score
-from barloom.operators import loading, requests, trading
+from barloom.operators import loading, requests, statements, trading
 from barloom.operators.adjustment import apply_factors
-from barloom.operators.features import count_training_rows, derive_features, split_by_time
+from barloom.operators.features import (
+    TARGET,
+    complete_rows,
+    count_training_rows,
+    derive_features,
+    split_at,
+    split_by_time,
+)
 from barloom.operators.listings import distinct_tickers, universes
-from barloom.operators.merging import in_epoch, merge_batches
-from barloom.operators.performance import measure
+from barloom.operators.merging import merge_batches
+from barloom.operators.ordering import in_epoch
+from barloom.operators.performance import backtest
 from barloom.operators.requests import BAD_REQUEST
 from barloom.operators.scenarios import TERMS, backtest_on_terms
+from barloom.operators.selection import ticker_table, tickers_of_symbols
 from barloom.operators.skew import look_up
 from barloom.plans.daily import run_daily_update
 from barloom.plans.prices import load_prices, reload_prices
 from barloom.plans.research import rebuild_features
-from barloom.plans.results import store_outcomes
+from barloom.plans.results import only_latest, store_accounts, store_outcomes
 from barloom.schemas import METRIC_COLUMNS, PRICE_COLUMNS
 from barloom.session import materialize
-from barloom.settings import ALL_MARKETS, BacktestSettings
+from barloom.settings import ALL_MARKETS, BacktestSettings, Period
 from barloom.warehouse import Warehouse
 
 NO_FEATURES, NO_TRAINING_ROWS = "no_features", "no_training_rows"
@@ -37,6 +47,7 @@ NO_FEATURES, NO_TRAINING_ROWS = "no_features", "no_training_rows"
 _DEFAULTS = BacktestSettings()
 _COUNTS = ("n_bars", "n_train", "n_test")
 _RESULT = ("ticker", *_COUNTS, "error", *METRIC_COLUMNS)
+_TRADED = ("open", "close", "is_test")
 
 # Up to this many tickers are also named in the filter on the vendor's files.
 _MAX_PUSHED_SYMBOLS = 32
@@ -54,11 +65,7 @@ def run_market_backtest(
 
     ``also`` may ask for each ticker's ``last_date``, and for ``n_adjusted``, its adjusted bars.
     """
-    tickers = universes(warehouse.master.read(), market).select("ticker")
-    if tickers.isEmpty():
-        raise ValueError(f"No company is listed in market {market!r}")
-    load = reload_prices if settings.full_load else load_prices
-    load(warehouse, tickers, vendor, run_date)
+    tickers = _load_market(warehouse, vendor, run_date, market, settings.full_load)
     return _backtest_stored(warehouse, tickers, settings).select(*_RESULT, *also)
 
 
@@ -69,21 +76,57 @@ def run_symbol_backtest(
     symbols: Sequence[str],
     settings: BacktestSettings = _DEFAULTS,
 ) -> DataFrame:
-    """Backtest a few tickers, listed or not, and leave their trades and equity curves stored too.
+    """Backtest a few tickers, listed or not.
 
     The tickers become filters on the scans, and no other ticker's stored rows are rewritten.
     """
-    names = sorted({symbol.partition(".")[0] for symbol in symbols})
-    listed = warehouse.spark.tvf.explode(F.lit(names).cast("array<string>")).toDF("ticker")
-    # Spark carries this filter across each join on the ticker, down to the stored tables.
-    tickers = listed.where(F.col("ticker").isin(names))
-    if len(names) <= _MAX_PUSHED_SYMBOLS:
-        prefixes = [F.col("symbol").startswith(name) for name in names]
-        vendor = vendor.where(reduce(or_, prefixes, F.lit(False)))
-    load_prices(warehouse, tickers, vendor, run_date, settings.full_load)
+    tickers = _load_symbols(warehouse, vendor, run_date, symbols, settings.full_load)
     return _backtest_stored(warehouse, tickers, settings, are_few=True).select(*_RESULT)
 
 
+def run_period_backtest(
+    warehouse: Warehouse,
+    vendor: DataFrame,
+    run_date: datetime.date,
+    period: Period,
+    market: str = ALL_MARKETS,
+    symbols: Sequence[str] = (),
+    settings: BacktestSettings = _DEFAULTS,
+) -> DataFrame:
+    """Train on what came before a period and trade only within it, starting flat.
+
+    This covers the ``symbols`` or, without any, a market. Their prices are brought up to the run
+    date as usual, but no bar from the period's end on is looked at. The metrics go to the table
+    ``period_reports``, and leave each ticker's ordinary report and account as they are.
+    """
+    if symbols:
+        tickers = _load_symbols(warehouse, vendor, run_date, symbols, settings.full_load)
+    else:
+        tickers = _load_market(warehouse, vendor, run_date, market, settings.full_load)
+    bars = warehouse.adjusted_prices(tickers).where(F.col("date") < period.end)
+    dataset = materialize(split_at(complete_rows(bars), period.start))
+    scored = materialize(fit_and_score(dataset.where("has_test"), _TRADED, held_out_only=True))
+
+    counts = dataset.groupBy("ticker").agg(
+        F.expr(f"count_if(NOT is_test AND {TARGET} IS NOT NULL) AS n_train"),
+        F.expr("count_if(is_test) AS n_period"),
+        F.expr("min(if(is_test, date, NULL)) AS first_date"),
+        F.expr("max(if(is_test, date, NULL)) AS last_date"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("date", "prediction")))["prediction"]
+    signal = trading.score_above(settings.threshold)
+    results = materialize(
+        tickers.join(counts, "ticker", "left")
+        .fillna(0, ["n_train", "n_period"])
+        .withColumn("error", _error(F.col("n_period"), F.col("n_train")))
+        .join(scored.groupBy("ticker").agg(in_order.alias("predictions")), "ticker", "left")
+        .join(backtest(scored, signal, settings.cash, settings.commission), "ticker", "left")
+    )
+    dates = {"start_date": F.lit(period.start), "end_date": F.lit(period.end)}
+    warehouse.period_reports.patch(_reports(results).withColumns(dates))
+    return results
+
+
 def run_nightly_research(
     warehouse: Warehouse,
     pages: DataFrame,
@@ -107,7 +150,8 @@ def run_requested_backtests(
     """Run a table of requests, each with its own settings and from the same stored state.
 
     Shared work is done once: bars and features per ticker and load mode, a forest per number of
-    training rows, and an account per cash and commission. Only the outcomes are stored.
+    training rows, and an account per cash and commission. The outcomes are stored, and the account
+    of each ticker's latest successful request. Prices and features are not.
     """
     is_valid = F.expr(f"{requests.VALID_TERMS} AND {requests.VALID_TEST_SIZE}")
     entries = requests.request_entries(backlog)
@@ -124,48 +168,85 @@ def run_requested_backtests(
     feasible, model_key = runs.where("error IS NULL"), ["ticker", "n_train"]
     dataset = features.join(feasible.select(model_key).distinct(), "ticker")
     dataset = dataset.withColumn("is_test", F.expr("row_no > n_train"))
-    scored = fit_and_score(dataset, ["open", "close"], model_key)
+    scored = materialize(fit_and_score(dataset, _TRADED, model_key))
     metrics = backtest_on_terms(scored, feasible, model_key)
 
     outcomes = runs.join(metrics, [*model_key, *TERMS], "left")
     outcomes = outcomes.withColumnRenamed("ticker", "series")
     answered = look_up(accepted, outcomes, ["series", *run_key], spread_by="request_id")
-    answered = answered.select(*request_key, *_RESULT[1:])
+    answered = answered.select(*request_key, *_RESULT[1:], "series", *TERMS)
     results = materialize(answered.unionByName(refused, allowMissingColumns=True))
     store_outcomes(warehouse, results)
-    return results.drop("submitted_at")
+    _store_latest_accounts(warehouse, results, scored.withColumnRenamed("ticker", "series"))
+    return results.drop("submitted_at", "series", *TERMS)
+
+
+def _load_market(
+    warehouse: Warehouse, vendor: DataFrame, run_date: datetime.date, market: str, full_load: bool
+) -> DataFrame:
+    """Bring a market's prices up to date, and return its tickers."""
+    tickers = materialize(universes(warehouse.master.read(), market).select("ticker"))
+    if tickers.isEmpty():
+        raise ValueError(f"No company is listed in market {market!r}")
+    load = reload_prices if full_load else load_prices
+    load(warehouse, tickers, vendor, run_date)
+    return tickers
+
+
+def _load_symbols(
+    warehouse: Warehouse,
+    vendor: DataFrame,
+    run_date: datetime.date,
+    symbols: Sequence[str],
+    full_load: bool,
+) -> DataFrame:
+    """Bring the prices of a few symbols up to date, and return their tickers."""
+    names = tickers_of_symbols(symbols)
+    tickers = ticker_table(warehouse.spark, names)
+    if len(names) <= _MAX_PUSHED_SYMBOLS:
+        prefixes = [F.col("symbol").startswith(name) for name in names]
+        vendor = vendor.where(reduce(or_, prefixes, F.lit(False)))
+    load_prices(warehouse, tickers, vendor, run_date, full_load)
+    return tickers
 
 
 def _backtest_stored(
     warehouse: Warehouse, tickers: DataFrame, settings: BacktestSettings, are_few: bool = False
 ) -> DataFrame:
-    """From stored prices to stored features and reports, with a result row per ticker.
+    """From stored prices to stored features, accounts and reports, with a result row per ticker.
 
-    If the tickers ``are_few``, their bars are copied out once and their accounts are stored too.
+    If the tickers ``are_few``, their bars are copied out once.
     """
-    bars = warehouse.adjusted_prices(tickers)
+    bars = warehouse.adjusted_prices(tickers, with_basis_date=True)
     if are_few:
         bars = materialize(bars)
     features = rebuild_features(warehouse, bars)
     dataset = split_by_time(features, settings.test_size)
-    scored = fit_and_score(dataset, ["open", "close"], held_out_only=settings.held_out_only)
-    signal = trading.score_above(settings.threshold)
-    holdings = trading.trade(scored, signal, settings.cash, settings.commission)
-    if are_few:
-        holdings = materialize(holdings)
-        _store_accounts(warehouse, holdings)
+    scored = fit_and_score(dataset, _TRADED, held_out_only=settings.held_out_only)
+    funded = trading.with_terms(scored, settings.cash, settings.commission)
+    days = statements.draw_up(funded, trading.score_above(settings.threshold))
+    trained = dataset.where("row_no = 1 AND NOT is_test").select("ticker")
+    metrics = statements.metrics_of(store_accounts(warehouse, trained, days))
 
     counts = _with_counts(tickers, bars, features, settings.test_size)
-    results = materialize(counts.join(measure(trading.value_bars(holdings)), "ticker", "left"))
-    warehouse.reports.patch(results.where("error IS NULL").select("ticker", *METRIC_COLUMNS))
+    results = materialize(counts.join(metrics, "ticker", "left"))
+    warehouse.reports.patch(_reports(results))
     return results
 
 
-def _store_accounts(warehouse: Warehouse, holdings: DataFrame) -> None:
-    """A ticker that never bought gets one trade of nulls, which replaces those of earlier runs."""
-    trades = distinct_tickers(holdings).join(trading.ledger(holdings), "ticker", "left")
-    warehouse.trades.patch(trades)
-    warehouse.equity_curves.patch(trading.equity_curve(trading.value_bars(holdings)))
+def _store_latest_accounts(warehouse: Warehouse, results: DataFrame, scored: DataFrame) -> None:
+    latest = only_latest(warehouse, results).select("ticker", "series", "n_train", *TERMS)
+    runs = materialize(latest.distinct())
+    days = statements.draw_up(scored.join(runs, ["series", "n_train"]), trading.score_above())
+    store_accounts(warehouse, runs.select("ticker"), days)
+
+
+def _reports(results: DataFrame) -> DataFrame:
+    return results.where("error IS NULL").select("ticker", *METRIC_COLUMNS)
+
+
+def _error(n_rows: Column, n_train: Column) -> Column:
+    return F.when(n_rows == 0, NO_FEATURES).when(n_train == 0, NO_TRAINING_ROWS)
 
 
 def _with_counts(
@@ -183,7 +264,7 @@ def _with_counts(
     row_counts = features.where("row_no = 1").select("ticker", "n_rows")
     n_rows = F.col("n_rows")
     n_train = count_training_rows(n_rows, test_size)
-    error = F.when(n_rows == 0, NO_FEATURES).when(n_train == 0, NO_TRAINING_ROWS)
+    error = _error(n_rows, n_train)
     return (
         runs.join(bar_counts.join(row_counts, "ticker", "left"), "ticker", "left")
         .fillna(0, ["n_bars", "n_adjusted", "n_rows"])
@@ -200,12 +281,13 @@ def _bars_by_series(
     marks = warehouse.watermarks.read()
     plan = materialize(loading.plan_loads(wanted, marks, run_date, F.col("full_load")))
     history, factors = (
-        table.read().join(plan.select("ticker", "series"), "ticker")
-        for table in (warehouse.history, warehouse.split_factors)
+        rows.join(plan.select("ticker", "series"), "ticker")
+        for rows in (warehouse.latest_bars(), warehouse.split_factors.read())
     )
     fetched = loading.fetch_ranges(plan, vendor).withColumn("batch_id", F.lit(0).cast("bigint"))
-    batches = in_epoch(fetched, warehouse.raw.delivery_epoch() + 1)
+    batches = in_epoch(fetched, warehouse.raw.last_epoch() + 1)
     history, batches, factors = (
         rows.withColumn("ticker", F.col("series")) for rows in (history, batches, factors)
     )
-    return apply_factors(merge_batches(history, batches).select(*PRICE_COLUMNS), factors)
+    merged = merge_batches(history, batches).select(*PRICE_COLUMNS, "basis_date")
+    return apply_factors(merged, factors)

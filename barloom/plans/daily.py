@@ -53,17 +53,19 @@ def run_daily_update(
     since: datetime.date | None = None,
     full_load: bool = False,
     stop_after: str | None = None,
+    run_id: str | None = None,
 ) -> DailyReport:
     """Run the three stages. One that fails leaves its flag false, and later ones are skipped.
 
     ``since`` catches up on the notices of missed days. ``stop_after``, one of ``STOP_POINTS``,
-    ends the run early.
+    ends the run early. A run that is started again under its ``run_id`` fetches nothing twice.
     """
     if stop_after not in (None, *STOP_POINTS):
         raise ValueError(f"stop_after must be one of {STOP_POINTS}, not {stop_after!r}")
     report = DailyReport()
+    steps = _steps(report, warehouse, pages, vendor, run_date, since, full_load, run_id)
     try:
-        for stored in _steps(report, warehouse, pages, vendor, run_date, since, full_load):
+        for stored in steps:
             if stored == stop_after:
                 break
     except Exception as error:
@@ -81,6 +83,7 @@ def _steps(
     run_date: datetime.date,
     since: datetime.date | None,
     full_load: bool,
+    run_id: str | None,
 ) -> Iterator[str]:
     """Do the work and fill in the report, yielding at each stop point."""
     tickers = distinct_tickers(update_master(warehouse, pages, run_date, since))
@@ -92,7 +95,7 @@ def _steps(
         return
 
     plan = plan_fetch(warehouse, tickers, run_date, full_load)
-    batches = fetch_batches(warehouse, plan, vendor, run_date)
+    batches = fetch_batches(warehouse, plan, vendor, run_date, run_id)
     counts = batches.agg(F.count_distinct("ticker"), F.count("*"))
     report.n_loaded, report.n_rows_fetched = counts.first()
     yield "batches"
@@ -100,7 +103,7 @@ def _steps(
         patch_history(warehouse, batches)
     yield "prices"
     if report.n_loaded:
-        rewrite_watermarks(warehouse, batches, run_date)
+        rewrite_watermarks(warehouse, batches, run_date, rewind=full_load)
     report.stock_data_fetch = True
     yield "watermarks"
 

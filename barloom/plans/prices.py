@@ -2,17 +2,24 @@
 
 Bars are always stored before their watermarks. A job that dies in between fetches the same days
 again on its next start, and neither landing nor merging them twice changes anything.
+
+Every fetch is a new run, which outranks whatever was delivered before it, unless it has the
+``run_id`` of one that has landed its batches. It is then a restart: the vendor is not asked again,
+and the batches keep their rank.
 """
 
 import datetime
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators import cleaning, loading, merging
+from barloom.operators.listings import universes
+from barloom.operators.selection import tickers_in
 from barloom.schemas import RAW_COLUMNS
 from barloom.session import materialize
+from barloom.settings import ALL_MARKETS
 from barloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,10 +35,18 @@ def plan_fetch(
 
 
 def fetch_batches(
-    warehouse: Warehouse, plan: DataFrame, vendor: DataFrame, run_date: datetime.date
+    warehouse: Warehouse,
+    plan: DataFrame,
+    vendor: DataFrame,
+    run_date: datetime.date,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Land the bars that ``plan`` asks for in the raw layer, and return them."""
-    return warehouse.raw.add_fetch(loading.as_batches(loading.fetch_ranges(plan, vendor)), run_date)
+    if run_id is not None and (landed := warehouse.raw.fetched_by(run_id)) is not None:
+        log.warning("Run %s has fetched its batches before, and goes on with those", run_id)
+        return landed
+    fetched = loading.as_batches(loading.fetch_ranges(plan, vendor))
+    return warehouse.raw.add_fetch(fetched, run_date, run_id)
 
 
 def land_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -40,15 +55,17 @@ def land_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return warehouse.raw.add_delivery(cleaning.drop_copies(rows), batches)
 
 
-def merge_delivery(warehouse: Warehouse, batches: DataFrame, run_date: datetime.date) -> None:
+def merge_delivery(
+    warehouse: Warehouse, batches: DataFrame, run_date: datetime.date, rewind: bool = True
+) -> None:
     """Land, merge and mark delivered batches, rewriting nothing that is stored.
 
     A batch may come in several deliveries, but must be cleaned as a whole. So all that has landed
-    of it is merged again.
+    of it is merged again. Without ``rewind``, a mark stays ahead of a history that was cut short.
     """
     landed = land_batches(warehouse, batches)
     patch_history(warehouse, landed)
-    patch_watermarks(warehouse, warehouse.watermarks.read(), landed, run_date)
+    patch_watermarks(warehouse, warehouse.watermarks.read(), landed, run_date, rewind)
 
 
 def store_cleaned(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -64,30 +81,46 @@ def store_cleaned(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 
 
 def patch_history(warehouse: Warehouse, batches: DataFrame) -> None:
-    """Merge batches by writing only their own bars. The stored history is not even read."""
-    warehouse.history.patch(merging.history_of(as_delivered(warehouse, batches)))
+    """Merge batches by writing only their own bars.
+
+    Only a ticker with a late batch has its stored bars read, and written again with the outcome.
+    That spares every reader the comparison of ranks.
+    """
+    batches = _ranked(warehouse, batches)
+    if late := tickers_in(batches.where(_is_late(warehouse))):
+        warehouse.history.patch(merging.restate(warehouse.history.read(late), batches))
+    else:
+        warehouse.history.patch(merging.history_of(batches))
 
 
 def rewrite_history(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge batches that rival the history in size into a new copy of it, and return its bars."""
-    merged = merging.merge_batches(warehouse.history.read(), as_delivered(warehouse, batches))
+    merged = merging.merge_batches(warehouse.history.read(), _ranked(warehouse, batches))
     warehouse.history.replace(merged)
     return warehouse.prices()
 
 
 def patch_watermarks(
-    warehouse: Warehouse, marks: DataFrame, batches: DataFrame, run_date: datetime.date
+    warehouse: Warehouse,
+    marks: DataFrame,
+    batches: DataFrame,
+    run_date: datetime.date,
+    rewind: bool = False,
 ) -> None:
-    """Move the ``marks`` of stored ``batches`` forward, and write just those."""
-    warehouse.watermarks.patch(loading.advance_marks(marks, batches, run_date, others=False))
+    """Move the ``marks`` of stored ``batches`` forward, and write just those.
+
+    With ``rewind``, none is left beyond the end of a history that a full load has replaced.
+    """
+    moved = loading.advance_marks(marks, batches, run_date, others=False)
+    warehouse.watermarks.patch(_rewound(warehouse, moved, batches) if rewind else moved)
 
 
 def rewrite_watermarks(
-    warehouse: Warehouse, batches: DataFrame, run_date: datetime.date
+    warehouse: Warehouse, batches: DataFrame, run_date: datetime.date, rewind: bool = False
 ) -> DataFrame:
-    """Move the marks of stored ``batches`` forward, and return all marks as saved."""
-    marks = loading.advance_marks(warehouse.watermarks.read(), batches, run_date)
-    return warehouse.watermarks.replace(marks)
+    """The same in a new copy of all marks, which are returned as saved."""
+    moved = loading.advance_marks(warehouse.watermarks.read(), batches, run_date)
+    return warehouse.watermarks.replace(_rewound(warehouse, moved, batches) if rewind else moved)
 
 
 def load_prices(
@@ -97,25 +130,66 @@ def load_prices(
     run_date: datetime.date,
     full_load: bool = False,
 ) -> None:
-    """Fetch, merge and mark ``tickers``, rewriting nothing that is stored."""
+    """Fetch, merge and mark ``tickers``, rewriting nothing that is stored.
+
+    A column ``basis_date`` may tell up to which day's splits the vendor has adjusted each of them.
+    """
     plan = plan_fetch(warehouse, tickers, run_date, full_load)
     batches = fetch_batches(warehouse, plan, vendor, run_date)
     if not batches.isEmpty():
         patch_history(warehouse, batches)
-        patch_watermarks(warehouse, plan, batches, run_date)
+        patch_watermarks(warehouse, plan, batches, run_date, rewind=full_load)
 
 
 def reload_prices(
-    warehouse: Warehouse, tickers: DataFrame, vendor: DataFrame, run_date: datetime.date
+    warehouse: Warehouse,
+    tickers: DataFrame,
+    vendor: DataFrame,
+    run_date: datetime.date,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Load a whole market in full, into a new copy of the history. Returns all bars."""
+    """Load a whole market in full, into a new copy of the history. Returns all bars.
+
+    As in :func:`load_prices`, ``tickers`` may have a ``basis_date``.
+    """
     plan = plan_fetch(warehouse, tickers, run_date, full_load=True)
-    batches = fetch_batches(warehouse, plan, vendor, run_date)
+    batches = fetch_batches(warehouse, plan, vendor, run_date, run_id)
     prices = rewrite_history(warehouse, batches)
-    rewrite_watermarks(warehouse, batches, run_date)
+    rewrite_watermarks(warehouse, batches, run_date, rewind=True)
     return prices
 
 
-def as_delivered(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+def reload_market(
+    warehouse: Warehouse,
+    vendor: DataFrame,
+    run_date: datetime.date,
+    market: str = ALL_MARKETS,
+    run_id: str | None = None,
+    basis_date: datetime.date | None = None,
+) -> DataFrame:
+    """Reload the listed tickers of a market, which the vendor has adjusted up to ``basis_date``."""
+    basis = F.lit(basis_date).cast("date").alias("basis_date")
+    tickers = universes(warehouse.master.read(), market).select("ticker", basis)
+    return reload_prices(warehouse, tickers, vendor, run_date, run_id)
+
+
+def price_sources(warehouse: Warehouse) -> DataFrame:
+    """All bars, with the ``source`` of their ticker's latest batch: vendor, feed or else stored."""
+    source = "max_by(nvl2(fetch_date, 'vendor', 'feed'), epoch) AS source"
+    latest = warehouse.raw.index.read().groupBy("ticker").agg(F.expr(source))
+    return warehouse.prices().join(latest, "ticker", "left").fillna("stored", "source")
+
+
+def _ranked(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Batches that did not come through the raw layer rank as if they were delivered now."""
-    return merging.in_epoch(batches, warehouse.raw.delivery_epoch())
+    return batches if "epoch" in batches.columns else warehouse.raw.rank(batches)
+
+
+def _is_late(warehouse: Warehouse) -> Column:
+    return F.col("epoch") < warehouse.raw.last_epoch()
+
+
+def _rewound(warehouse: Warehouse, marks: DataFrame, batches: DataFrame) -> DataFrame:
+    """Only a full load voids bars, and only a late batch can be void itself."""
+    doubtful = batches.where((F.col("load_mode") == merging.FULL) | _is_late(warehouse))
+    return loading.rewind_marks(marks, warehouse.history.read(tickers_in(doubtful)))

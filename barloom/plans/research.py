@@ -13,7 +13,7 @@ from barloom.operators.adjustment import apply_factors
 from barloom.operators.features import ADJUSTMENT_NOISE, TARGET, complete_rows, derive_features
 from barloom.operators.listings import distinct_tickers
 from barloom.operators.merging import merge_batches
-from barloom.plans.prices import as_delivered, rewrite_history
+from barloom.plans.prices import rewrite_history
 from barloom.plans.splits import apply_due, record_notices
 from barloom.settings import PERIODS
 from barloom.sources.versioned import VersionedTable
@@ -32,13 +32,14 @@ def rebuild_features(
 
     Nothing is written for a ticker without feature rows.
     """
-    return warehouse.features_of(periods).patch(derive_features(prices, periods, tolerance))
+    return warehouse.features_of(periods).upsert(derive_features(prices, periods, tolerance))
 
 
 def merge_and_rebuild(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge landed batches into the price table, then replace the whole feature table."""
     prices = rewrite_history(warehouse, batches)
-    features = warehouse.features.replace(derive_features(warehouse.adjusted_prices()))
+    bars = warehouse.adjusted_prices(with_basis_date=True)
+    features = warehouse.features.replace(derive_features(bars))
     _report_left_out(prices, features, warehouse.without_features, "feature row")
     return features
 
@@ -49,25 +50,35 @@ def rebuild_adjusted_features(
     """Record and apply all due splits, then replace the feature table, built on merged prices."""
     record_notices(warehouse, pages)
     apply_due(warehouse, run_date)
-    merged = merge_batches(warehouse.history.read(), as_delivered(warehouse, batches))
+    merged = merge_batches(warehouse.history.read(), warehouse.raw.rank(batches, is_trial=True))
     adjusted = apply_factors(merged, warehouse.split_factors.read()).drop("is_adjusted")
     return warehouse.features.replace(derive_features(adjusted, tolerance=ADJUSTMENT_NOISE))
 
 
-def train_forests(warehouse: Warehouse, dataset: DataFrame) -> DataFrame:
-    """Train and store a forest per ticker, and describe each by scoring with its stored copy."""
+def store_forests(warehouse: Warehouse, dataset: DataFrame) -> DataFrame:
+    """Train a forest per ticker, and store it with the price basis of ``dataset``."""
     forests = warehouse.forests.replace(per_ticker.fit_forests(dataset))
     _report_left_out(warehouse.priced_tickers(), forests, warehouse.without_forest, "forest")
+    return forests
+
+
+def train_forests(warehouse: Warehouse, dataset: DataFrame) -> DataFrame:
+    """Train and store a forest per ticker, and describe each by scoring with its stored copy."""
+    forests = store_forests(warehouse, dataset)
     scored = per_ticker.score_with(forests, dataset, keep=[TARGET, "is_test"])
     return training_summary(scored, forests)
 
 
-def score_later_bars(warehouse: Warehouse) -> DataFrame:
-    """Replace the table ``scores`` with the stored forests' scores of all bars since training."""
-    forests = warehouse.forests.read()
+def score_later_bars(warehouse: Warehouse, tolerance: float = 0.0) -> DataFrame:
+    """Replace the table ``scores`` with the stored forests' scores of all bars since training.
+
+    Splits that were applied or corrected since then are allowed for.
+    """
+    forests, factors = warehouse.forests.read(), warehouse.split_factors.read()
     _report_left_out(warehouse.priced_tickers(), forests, warehouse.without_forest, "forest")
-    complete = complete_rows(warehouse.adjusted_prices(distinct_tickers(forests)))
-    return warehouse.scores.replace(per_ticker.score_after_training(forests, complete))
+    bars = warehouse.adjusted_prices(distinct_tickers(forests))
+    complete = complete_rows(bars, tolerance=tolerance)
+    return warehouse.scores.replace(per_ticker.score_after_training(forests, complete, factors))
 
 
 def train_pooled_forest(

@@ -1,4 +1,4 @@
-"""Jobs that publish the results of requested backtests, and look stored results up."""
+"""Jobs that store and publish the results of backtests, and look stored results up."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.windows import first_per_key
 from barloom.operators.requests import with_reports
+from barloom.operators.statements import trades_in
 from barloom.schemas import METRIC_COLUMNS
 from barloom.sources.versioned import overlay
 from barloom.warehouse import Warehouse
@@ -14,6 +15,17 @@ from barloom.warehouse import Warehouse
 _RUN_KEY = ["request_id", "ticker"]
 
 
+def store_accounts(warehouse: Warehouse, tickers: DataFrame, statements: DataFrame) -> DataFrame:
+    """Replace the equity curves and trades of the distinct ``tickers``, and return the curves.
+
+    A ticker without a tradable day, or without a trade, gets a row of nulls in their place, which
+    replaces those of its earlier runs.
+    """
+    curves = warehouse.equity_curves.upsert(tickers.join(statements, "ticker", "left"))
+    warehouse.trades.upsert(tickers.join(trades_in(curves), "ticker", "left"))
+    return curves.dropna(subset="date")
+
+
 def store_outcomes(warehouse: Warehouse, results: DataFrame) -> None:
     """Keep every run under its request, and the metrics of the successful ones as JSON."""
     reports = results.where("error IS NULL").select(*_RUN_KEY, *METRIC_COLUMNS)
@@ -21,16 +33,21 @@ def store_outcomes(warehouse: Warehouse, results: DataFrame) -> None:
     warehouse.request_outcomes.patch(results.select(*_RUN_KEY, "symbol", "submitted_at", "error"))
 
 
+def only_latest(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
+    """Those ``runs`` that are their ticker's latest success among all stored requests."""
+    successes = warehouse.request_outcomes.read().where("error IS NULL")
+    latest = first_per_key(successes, ["ticker"], F.desc("submitted_at"), F.desc("request_id"))
+    return runs.join(latest, _RUN_KEY, "left_semi")
+
+
 def publish_latest(warehouse: Warehouse, tickers: DataFrame) -> int:
     """Make the latest successful request of each of the ``tickers`` its report, if it has one.
 
     All stored requests compete, so it doesn't matter in what order or how often they were run.
     Returns the number of reports that were published.
     """
-    successes = warehouse.request_outcomes.read().where("error IS NULL")
-    latest = first_per_key(successes, ["ticker"], F.desc("submitted_at"), F.desc("request_id"))
-    wanted = latest.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
-    reports = warehouse.request_reports.read().join(wanted, _RUN_KEY, "left_semi")
+    latest = only_latest(warehouse, warehouse.request_reports.read())
+    reports = latest.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
     return warehouse.reports.patch(reports).count()
 
 

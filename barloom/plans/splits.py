@@ -1,13 +1,15 @@
 """Jobs that record split notices and adjust prices for them.
 
-All actions live in one log, which says of each whether it has been applied. Applying actions
-stores their tickers' factors anew, and the warehouse joins those to the bars on every read. So no
-bar is rewritten, none is adjusted twice, and bars that are loaded later are covered as well.
+All actions live in one log, which says of each whether it has been applied. Whatever applies an
+action, or corrects the ratio of an applied one, stores that ticker's factors anew. The warehouse
+joins those to the bars on every read. So no bar is rewritten, none is adjusted twice, and bars
+that are loaded later are covered as well.
 """
 
 import datetime
 import logging
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from barloom.operators import actions
 from barloom.operators.adjustment import factor_intervals
 from barloom.operators.notices import action_notices
+from barloom.operators.selection import of_tickers, tickers_in
+from barloom.schemas import ACTION_KEY
 from barloom.session import materialize
 from barloom.warehouse import Warehouse
 
@@ -32,8 +36,17 @@ def record_notices(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         log.warning("Rejected %d split notices; see %s", n_rejected, rejects.folder.path)
 
     old = warehouse.action_log.read()
-    new = warehouse.action_log.replace(actions.upsert(old, actions.usable(notices)))
-    return actions.log_changes(old, new)
+    if warehouse.action_log.is_written():
+        log_actions(warehouse, actions.usable(notices))
+    else:  # nothing has been applied yet, so there are no factors to follow
+        warehouse.action_log.replace(actions.upsert(old, actions.usable(notices)))
+    return actions.log_changes(old, warehouse.action_log.read())
+
+
+def log_actions(warehouse: Warehouse, entries: DataFrame) -> None:
+    """Merge usable notices, applied or not, into the log. They are read twice, so store them."""
+    known = warehouse.action_log.read(entries.select("ticker").distinct())
+    _change_log(warehouse, actions.changed_entries(known, entries))
 
 
 def apply_actions(
@@ -54,8 +67,7 @@ def apply_actions(
 
     outcomes = Counter(dict(reported.groupBy("outcome").count().collect()))
     if outcomes.total() > outcomes[actions.INVALID_RATIO]:
-        applied = actions.as_applied(actions.usable(reported), actions.DAILY)
-        _store_factors(warehouse, warehouse.action_log.patch(applied))
+        log_actions(warehouse, actions.as_applied(actions.usable(reported), actions.DAILY))
     for failure in (actions.INVALID_RATIO, actions.NO_BARS):
         if outcomes[failure]:
             log.warning("%d actions changed no price: %s", outcomes[failure], failure)
@@ -63,21 +75,33 @@ def apply_actions(
 
 
 def apply_due(warehouse: Warehouse, due_by: datetime.date) -> int:
-    """Apply every logged action up to a date that no job has applied, and return their number.
-
-    All factors are worked out again, which also brings in ratios that were corrected since.
-    """
+    """Apply every logged action up to a date that no job has applied, and return their number."""
     due = warehouse.action_log.read().where(F.col("effective_date") <= due_by)
     missed = actions.as_applied(due.where("applied_by IS NULL"), actions.CAUGHT_UP)
-    n_applied = warehouse.action_log.patch(missed).count()
-    _store_factors(warehouse)
-    return n_applied
-
-
-def _store_factors(warehouse: Warehouse, tickers: DataFrame | None = None) -> None:
-    """Derive the factors of some tickers, or of all, from their applied actions."""
-    applied = warehouse.action_log.read(tickers).where("applied_by IS NOT NULL")
-    intervals = factor_intervals(applied, datetime.date.max)
-    factors = intervals.selectExpr("ticker", "effective_date AS date", "from_date", "factor")
-    store = warehouse.split_factors.replace if tickers is None else warehouse.split_factors.patch
-    store(factors)
+    return _change_log(warehouse, missed).count()
+
+
+def _change_log(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """Store entries in their new state, and then the factors that follow from them."""
+    _follow_log(warehouse)  # the last job may have died between those two writes
+    stored = warehouse.action_log.patch(entries)
+    _follow_log(warehouse)
+    return stored
+
+
+def _follow_log(warehouse: Warehouse) -> None:
+    """Derive the factors of the tickers whose applied ratios the log's last write has changed.
+
+    A receipt for that write is left once they are stored, so this is done exactly once.
+    """
+    version, receipts = warehouse.action_log.version(), warehouse.root / "factor_receipts"
+    if not version or (receipts / str(version)).exists():
+        return
+    layers = [layer.where("applied_by IS NOT NULL") for layer in warehouse.action_log.layers()]
+    *older, news = layers
+    if older:
+        news = news.join(actions.upsert(*older), [*ACTION_KEY, "ratio"], "left_anti")
+    if tickers := tickers_in(news):
+        applied = of_tickers(reduce(DataFrame.union, layers), tickers).repartition("ticker")
+        warehouse.split_factors.upsert(factor_intervals(actions.upsert(applied), datetime.date.max))
+    receipts.touch(str(version))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from barloom.operators.requests import most_requested
 from barloom.plans import backtests, splits
 from barloom.plans.results import look_up_requests, publish_latest
-from barloom.queries.context import RUN_DATE, trial_warehouse
+from barloom.queries.context import RUN_DATE, TRADING_PERIOD, trial_warehouse
 from barloom.schemas import METRIC_COLUMNS
+from barloom.settings import Period
 from barloom.sources.inputs import read_table
+from barloom.warehouse import Warehouse
 
 
 def backtest_market(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -19,6 +21,24 @@ def backtest_market(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return backtests.run_market_backtest(trial_warehouse(spark, data_dir), vendor, run_date)
 
 
+def market_trades_and_curves(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every account of the market backtest day by day, as a later job reads it from storage."""
+    warehouse = trial_warehouse(spark, data_dir)
+    backtests.run_market_backtest(warehouse, read_table(spark, data_dir, "vendor_prices"), run_date)
+    return Warehouse(spark, warehouse.root.path).equity_curves.read()
+
+
+def backtest_period(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, period: Period = TRADING_PERIOD
+) -> DataFrame:
+    """Every listed ticker traded within a period, by a forest trained on what came before it."""
+    warehouse = trial_warehouse(spark, data_dir)
+    vendor = read_table(spark, data_dir, "vendor_prices")
+    return backtests.run_period_backtest(warehouse, vendor, run_date, period)
+
+
 def backtest_after_splits(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -5,12 +5,14 @@ import datetime
 from pyspark.sql import SparkSession
 
 from barloom.session import scratch_folder
+from barloom.settings import Period
 from barloom.warehouse import Warehouse
 
 # Queries never read the clock, so their results repeat. These dates are their defaults.
 RUN_DATE = datetime.date(2025, 3, 28)
 NEXT_RUN_DATE = datetime.date(2025, 3, 31)
 FIRST_MISSED_DAY = datetime.date(2025, 3, 12)
+TRADING_PERIOD = Period(datetime.date(2024, 11, 1), datetime.date(2025, 3, 21))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

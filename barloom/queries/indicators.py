@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import features, indicators
-from barloom.operators.features import PLACE_COLUMNS, TARGET
+from barloom.operators.features import BOOKKEEPING_COLUMNS, TARGET
 from barloom.operators.indicators import period_columns
 from barloom.plans import research
 from barloom.queries.context import RUN_DATE, trial_warehouse
@@ -50,13 +50,15 @@ def build_features(
 ) -> DataFrame:
     """The stored feature table: complete bars with 24 indicators and next-day labels."""
     warehouse = trial_warehouse(spark, data_dir)
-    return research.rebuild_features(warehouse, warehouse.prices(), periods).drop(*PLACE_COLUMNS)
+    stored = research.rebuild_features(warehouse, warehouse.prices(), periods)
+    return stored.drop(*BOOKKEEPING_COLUMNS)
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after the raw batches are merged into the prices."""
     raw = read_table(spark, data_dir, "raw_prices")
-    return research.merge_and_rebuild(trial_warehouse(spark, data_dir), raw).drop(*PLACE_COLUMNS)
+    stored = research.merge_and_rebuild(trial_warehouse(spark, data_dir), raw)
+    return stored.drop(*BOOKKEEPING_COLUMNS)
 
 
 def split_adjusted_features(
@@ -66,7 +68,8 @@ def split_adjusted_features(
     warehouse = trial_warehouse(spark, data_dir)
     raw = read_table(spark, data_dir, "raw_prices")
     pages = read_table(spark, data_dir, "notice_pages")
-    return research.rebuild_adjusted_features(warehouse, raw, pages, run_date).drop(*PLACE_COLUMNS)
+    stored = research.rebuild_adjusted_features(warehouse, raw, pages, run_date)
+    return stored.drop(*BOOKKEEPING_COLUMNS)
 
 
 def chronological_split(

@@ -1,16 +1,26 @@
 """Queries that train, apply and assess models of next-day direction."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import evaluation, logistic, per_ticker, pooled
-from barloom.operators.features import TARGET, complete_rows, derive_features, split_by_time
+from barloom.operators.features import (
+    ADJUSTMENT_NOISE,
+    TARGET,
+    complete_rows,
+    derive_features,
+    split_by_time,
+)
 from barloom.plans import research
 from barloom.plans.prices import rewrite_history
-from barloom.queries.context import trial_warehouse
+from barloom.plans.splits import apply_due
+from barloom.queries.context import RUN_DATE, trial_warehouse
 from barloom.queries.indicators import chronological_split
 from barloom.schemas import BAR_COLUMNS, TRADED_PRICES
 from barloom.session import materialize, scratch_folder
-from barloom.sources.inputs import read_table
+from barloom.sources.inputs import read_table, stream_table
+from barloom.streaming.upserts import upsert_actions
 
 
 def train_direction_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +69,22 @@ def score_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_across_splits(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Stored forests' scores of later bars, after a stream has brought new and corrected splits.
+
+    The forests are trained on prices adjusted for the recorded splits. ``basis`` is by how much
+    those prices have been rescaled since.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    apply_due(warehouse, run_date)
+    bars = warehouse.adjusted_prices(with_basis_date=True)
+    features = derive_features(bars, tolerance=ADJUSTMENT_NOISE)
+    research.store_forests(warehouse, split_by_time(features))
+    rewrite_history(warehouse, read_table(spark, data_dir, "raw_prices"))
+    upsert_actions(warehouse, stream_table(spark, data_dir, "notice_pages"), run_date)
+    return research.score_later_bars(warehouse, ADJUSTMENT_NOISE)
+
+
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample scores from forests retrained every year on the four years before."""
     return per_ticker.walk_forward(derive_features(read_table(spark, data_dir, "price_history")))

@@ -11,9 +11,10 @@ from barloom.operators import cleaning, loading, merging, quality
 from barloom.operators.listings import distinct_tickers
 from barloom.operators.requests import only_requested
 from barloom.plans import prices
+from barloom.plans.backfill import backfill_gaps
 from barloom.plans.daily import DailyReport, run_daily_update
 from barloom.queries.context import NEXT_RUN_DATE, RUN_DATE, trial_warehouse
-from barloom.schemas import BAR_COLUMNS, RAW_KEY
+from barloom.schemas import BAR_COLUMNS, PRICE_COLUMNS, RAW_KEY
 from barloom.sources.inputs import read_table
 from barloom.sources.vendor_files import standardize_extract
 from barloom.sources.watermark_json import parse_watermark_files
@@ -114,6 +115,16 @@ def full_price_reload(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return prices.reload_prices(warehouse, _listed(spark, data_dir), vendor, run_date)
 
 
+def backfill_price_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The stored history and marks after fetching the days that are missing inside each series."""
+    warehouse = trial_warehouse(spark, data_dir)
+    last_epoch = warehouse.raw.last_epoch()
+    backfill_gaps(warehouse, read_table(spark, data_dir, "vendor_prices"), run_date)
+    is_new = (F.col("epoch") > last_epoch).alias("is_backfilled")
+    bars = warehouse.latest_bars().select(*PRICE_COLUMNS, is_new)
+    return bars.join(warehouse.watermarks.read().drop("last_updated"), "ticker", "left")
+
+
 def read_requested_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars of the tickers that users have asked for."""
     history = nan_to_null(read_table(spark, data_dir, "price_history"), BAR_COLUMNS)
@@ -159,7 +170,8 @@ def daily_update_next_day(
     """
     warehouse = trial_warehouse(spark, data_dir)
     _run_daily(warehouse, data_dir, run_date).raise_on_failure()
-    prices.merge_delivery(warehouse, read_table(spark, data_dir, "next_raw_prices"), run_date)
+    corrections = read_table(spark, data_dir, "next_raw_prices")
+    prices.merge_delivery(warehouse, corrections, run_date, rewind=False)
     feeds = [read_table(spark, data_dir, f"next_{x}") for x in ("notice_pages", "vendor_prices")]
     run_daily_update(warehouse, *feeds, next_date).raise_on_failure()
     return warehouse.adjusted_prices().drop("is_adjusted")

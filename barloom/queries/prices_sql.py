@@ -109,6 +109,13 @@ MERGED_HISTORY = merged(
 )
 RELOADED_HISTORY = merged(fetched("FROM listings", full_load=True))
 
+REWOUND_WATERMARKS = f"""
+SELECT ticker, least(latest_date, last_date) AS latest_date, last_updated
+FROM ({ADVANCED_WATERMARKS})
+LEFT JOIN (SELECT ticker, max(date) AS last_date FROM ({MERGED_HISTORY})
+           WHERE ticker IN (SELECT ticker FROM raw_prices WHERE load_mode = 'full')
+           GROUP BY ALL) USING (ticker)"""
+
 MERGE_CHANGES = f"""
 SELECT ticker, date,
        CASE WHEN o.bar IS NULL THEN 'inserted' WHEN n.bar IS NULL THEN 'deleted'

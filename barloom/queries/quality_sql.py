@@ -1,7 +1,14 @@
 """The quality queries in DuckDB SQL."""
 
 from barloom.queries.common_sql import BAR, HISTORY
-from barloom.queries.prices_sql import FORWARD_FILLED, FULLY_FILLED, RAW_BARS
+from barloom.queries.prices_sql import (
+    FORWARD_FILLED,
+    FULLY_FILLED,
+    RAW_BARS,
+    STANDARD_QUOTES,
+    WATERMARKS,
+    merged,
+)
 from barloom.queries.splits_sql import RECORDED_LOG
 
 
@@ -34,6 +41,20 @@ FROM (SELECT ticker, date AS previous_date,
 JOIN (SELECT DISTINCT date AS day FROM price_history) ON day > previous_date AND day < next_date
 GROUP BY ALL"""
 
+BACKFILLED_HISTORY = f"""
+WITH gap_batches AS MATERIALIZED (
+    SELECT ticker, previous_date - DATE '1970-01-01' AS batch_id, quote_id AS seq,
+           'incr' AS load_mode, date, {BAR}
+    FROM ({STANDARD_QUOTES}) JOIN ({HISTORY_GAPS}) USING (ticker)
+    WHERE date > previous_date AND date < next_date),
+marks AS (
+    SELECT ticker, max(latest_date) AS latest_date
+    FROM (SELECT ticker, latest_date FROM ({WATERMARKS})
+          UNION ALL SELECT ticker, date FROM gap_batches) GROUP BY ALL)
+SELECT ticker, date, {BAR}, was_stored IS NULL AS is_backfilled, latest_date
+FROM ({merged("FROM gap_batches")}) LEFT JOIN marks USING (ticker)
+LEFT JOIN (SELECT ticker, date, true AS was_stored FROM price_history) USING (ticker, date)"""
+
 BAR_PROBLEMS = f"""
 WITH bars AS ({HISTORY}),
 steps AS (

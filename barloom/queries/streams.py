@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators.adjustment import factor_intervals
 from barloom.queries.context import FIRST_MISSED_DAY, RUN_DATE, trial_warehouse
 from barloom.sources.inputs import stream_table
 from barloom.streaming import monitoring, signals, upserts
@@ -20,10 +19,10 @@ def stream_price_upserts(
 def stream_split_adjustments(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Each ticker's adjustment factors, from an action log kept current as pages arrive."""
-    pages = stream_table(spark, data_dir, "notice_pages")
-    log = upserts.upsert_actions(trial_warehouse(spark, data_dir), pages)
-    return factor_intervals(log, run_date)
+    """Each ticker's stored adjustment factors, which follow the action log as pages arrive."""
+    warehouse = trial_warehouse(spark, data_dir)
+    upserts.upsert_actions(warehouse, stream_table(spark, data_dir, "notice_pages"), run_date)
+    return warehouse.split_factors.read()
 
 
 def stream_listing_updates(

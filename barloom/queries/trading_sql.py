@@ -95,6 +95,15 @@ WHERE b.shares > 0"""
 EQUITY_CURVES = f"""{_accounts()}
 SELECT ticker, date, shares::BIGINT AS shares, cash, equity, return_pct, drawdown_pct FROM curve"""
 
+# This one needs the column is_test in scored_bars.
+ACCOUNT_STATEMENTS = f"""
+WITH trades AS MATERIALIZED ({LEDGER})
+SELECT c.ticker, date, open, close, is_test, prediction, trade_id,
+       CASE date WHEN entry_date THEN 'buy' WHEN exit_date THEN 'sell' END AS side,
+       c.shares, cash, equity, return_pct, drawdown_pct, if(side = 'sell', t.pnl, NULL) AS pnl
+FROM ({EQUITY_CURVES}) c JOIN scored_bars USING (ticker, date)
+LEFT JOIN trades t ON t.ticker = c.ticker AND date BETWEEN entry_date AND ifnull(exit_date, date)"""
+
 SCORED_METRICS = metrics_of("FROM scored_bars")
 
 MACD_RULE_METRICS = metrics_of(

@@ -54,8 +54,17 @@ BACKTEST_REQUESTS = (
 )
 
 # Tables that jobs store
-HISTORY = f"{PRICES}, epoch INT, batch_id BIGINT, full_load STRUCT<epoch INT, batch_id BIGINT>"
-SPLIT_FACTORS = "ticker STRING, date DATE, from_date DATE, factor DOUBLE"
+BATCH_INDEX = (
+    "ticker STRING, batch_id BIGINT, epoch INT, landing STRING, fetch_date DATE, run_id STRING"
+)
+HISTORY = (
+    f"{PRICES}, basis_date DATE, epoch INT, batch_id BIGINT, "
+    "full_load STRUCT<epoch INT, batch_id BIGINT>"
+)
+DATE_RANGES = "ticker STRING, start_date DATE, end_date DATE"
+SPLIT_FACTORS = (
+    "ticker STRING, effective_date DATE, from_date DATE, day_ratio DOUBLE, factor DOUBLE"
+)
 CLEANED_BATCHES = (
     f"ticker STRING, batch_id BIGINT, date DATE, bar_no BIGINT, {_BAR}, "
     "was_incomplete BOOLEAN, was_repeated BOOLEAN"
@@ -80,8 +89,9 @@ TRADES = (
     "entry_price DOUBLE, exit_price DOUBLE, shares BIGINT, pnl DOUBLE"
 )
 EQUITY_CURVES = (
-    "ticker STRING, date DATE, shares BIGINT, cash DOUBLE, equity DOUBLE, "
-    "return_pct DOUBLE, drawdown_pct DOUBLE"
+    "ticker STRING, date DATE, open DOUBLE, close DOUBLE, is_test BOOLEAN, prediction DOUBLE, "
+    "trade_id BIGINT, side STRING, shares BIGINT, cash DOUBLE, equity DOUBLE, "
+    "return_pct DOUBLE, drawdown_pct DOUBLE, pnl DOUBLE"
 )
 REPORTS = (
     "ticker STRING, return_pct DOUBLE, max_drawdown_pct DOUBLE, n_trades BIGINT, "
@@ -90,9 +100,12 @@ REPORTS = (
 REQUEST_OUTCOMES = (
     "request_id BIGINT, ticker STRING, symbol STRING, submitted_at TIMESTAMP_NTZ, error STRING"
 )
-FORESTS = "ticker STRING, train_end DATE, n_trees INT, node_inputs BINARY, node_values BINARY"
+FORESTS = (
+    "ticker STRING, train_end DATE, basis_date DATE, factor DOUBLE, "
+    "n_trees INT, node_inputs BINARY, node_values BINARY"
+)
 SCORES = (
-    "ticker STRING, date DATE, close DOUBLE, train_end DATE, next_day_up INT, "
+    "ticker STRING, date DATE, close DOUBLE, train_end DATE, basis DOUBLE, next_day_up INT, "
     "prediction DOUBLE, signal BOOLEAN"
 )
 ORDERS = "ticker STRING, date DATE, order_no BIGINT, side STRING, close DOUBLE"

@@ -1,5 +1,6 @@
 """Domain constants and the settings of a backtest."""
 
+import datetime
 import math
 from dataclasses import dataclass
 
@@ -35,6 +36,18 @@ def check_terms(cash: float, commission: float) -> None:
         raise ValueError(f"commission must be at least 0 and below 1, not {commission}")
 
 
+@dataclass(frozen=True)
+class Period:
+    """The days from ``start`` up to, but not including, ``end``."""
+
+    start: datetime.date
+    end: datetime.date
+
+    def __post_init__(self) -> None:
+        if self.end <= self.start:
+            raise ValueError(f"A period must end after its start, {self.start}, not on {self.end}")
+
+
 @dataclass(frozen=True)
 class BacktestSettings:
     """How an end-to-end backtest loads, trains and trades.

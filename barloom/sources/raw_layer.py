@@ -1,101 +1,143 @@
 """The raw layer: every batch as it came, each row stored once and never changed.
 
-Batches come from two sources whose ids have nothing to do with each other: a feed that delivers
-them, and our own fetches from the vendor. So each batch gets an ``epoch`` when it first lands.
-Every fetch has an epoch of its own, and the deliveries between two fetches share one. A later
-epoch outranks an earlier one, and only within an epoch does ``batch_id`` decide.
+Each fetch or delivery is a landing with a folder of its own and the next ``epoch``. An index by
+ticker tells which landing holds a batch, and in which epoch the batch ranks, as described in
+:mod:`barloom.operators.ordering`. Rows count only through that index, so no job lists the landings,
+and none opens one that it doesn't need.
 """
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom import schemas
+from barloom.operators import ordering
+from barloom.session import materialize
 from barloom.sources.folders import Folder, no_rows
+from barloom.sources.series import SeriesTable
 
-_STORED = f"{schemas.RAW_PRICES}, epoch INT"
-_INDEX = "ticker STRING, batch_id BIGINT, landing STRING"
-_FETCH, _DELIVERY = "fetch", "delivery"
+_STORED = f"{schemas.RAW_PRICES}, basis_date DATE"
 _KEY = list(schemas.BATCH_KEY)
 
 
 class RawLayer:
-    """Parquet under ``load_mode=<mode>/landing=<name>``, so no batch overwrites another.
+    """Parquet under ``load_mode=<mode>/landing=<name>``, so no batch overwrites another."""
 
-    ``records`` is a folder for a marker per landing, and for the list of each delivery's batches.
-    """
-
-    def __init__(self, folder: Folder, records: Folder) -> None:
+    def __init__(self, folder: Folder, index: SeriesTable) -> None:
         self.folder = folder
-        self._markers, self._index = records / "landings", records / "batches"
+        self.index = index
 
     def read(self, ticker: str | None = None, load_mode: str | None = None) -> DataFrame:
         """The stored rows, optionally of one ticker or load mode. A missing folder has none."""
-        rows = self._read(self._paths("*"))
-        if ticker is not None:
+        if ticker is None:
+            rows = self._read(_landings_of(self.index.read()))
+        else:
+            rows = self._read(_landings_of(self.index.read([ticker])))
             rows = rows.where(F.col("ticker") == ticker)
-        if load_mode is not None:
-            rows = rows.where(F.col("load_mode") == load_mode)
-        return rows
-
-    def delivery_epoch(self) -> int:
-        """The epoch of a batch that is delivered now."""
-        return 2 * self._last_landing(_FETCH) + 1
+        return rows if load_mode is None else rows.where(F.col("load_mode") == load_mode)
 
-    def add_fetch(self, rows: DataFrame, run_date: datetime.date) -> DataFrame:
-        """Store fetched batches, unless a fetch of the same date has, and return them as stored."""
-        earlier = self._paths(f"*-{_FETCH}-{run_date}")
-        landing = self._new_landing(f"{_FETCH}-{run_date}")
-        return self._add(rows, rows, landing, self.delivery_epoch() - 1, earlier)
+    def last_epoch(self) -> int:
+        """No batch ranks above this epoch."""
+        return self.index.version()
 
-    def add_delivery(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
-        """Store those of the distinct ``rows`` that are new, and return their ``batches`` whole.
+    def add_fetch(
+        self, rows: DataFrame, run_date: datetime.date, run_id: str | None = None
+    ) -> DataFrame:
+        """Rank fetched batches, whose ``seq`` starts at 1, above all others. Returns their rows.
 
-        Of the stored rows, only the landings that hold part of these batches are read.
+        A batch that a fetch of the same date has stored already gets only its new rank.
         """
+        epoch, landing = self._next_landing()
+        repeats = self.index.read().where(F.col("fetch_date") == run_date).select(*_KEY, "landing")
+        if repeats.isEmpty():
+            repeats = repeats.limit(0)
+        else:
+            rows = materialize(rows)
+            repeats = repeats.join(rows.where("seq = 1"), _KEY, "left_semi").distinct()
+        self._write(rows.join(repeats, _KEY, "left_anti"), landing)
+
+        new, earlier = self._read([landing]), _landings_of(repeats)
+        if self._paths([landing, *earlier]):
+            listed = new.where("seq = 1").select(*_KEY, F.lit(landing).alias("landing"))
+            self._enter(listed.union(repeats), epoch=epoch, fetch_date=run_date, run_id=run_id)
+        repeated = self._read(earlier).join(repeats, _KEY, "left_semi")
+        return ordering.in_epoch(new.unionByName(repeated), epoch)
+
+    def fetched_by(self, run_id: str) -> DataFrame | None:
+        """The batches of a named run in their first rank, or None if it has landed none."""
+        entries = self.index.read().where(F.col("run_id") == run_id)
+        if (entry := entries.first()) is None:
+            return None
+        rows = self._read(_landings_of(entries)).join(entries, _KEY, "left_semi")
+        return ordering.in_epoch(rows, entry["epoch"])
+
+    def add_delivery(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        """Store those of the distinct ``rows`` that are new, and return their ``batches`` whole."""
         if batches.isEmpty():
-            return self._read([])
-        is_first, landing = not self._last_landing(_DELIVERY), self._new_landing(_DELIVERY)
-        # Listed before they are stored: a listed batch without rows does no harm.
-        listing = (self._index / f"landing={landing}").path
-        batches.select(_KEY).distinct().write.parquet(listing)
-        reader = self.folder.spark.read.schema(_INDEX)
-        listed, earlier = reader.parquet(listing), []
-        if not is_first:
-            first, last = listed.agg(F.min("batch_id"), F.max("batch_id")).first()
-            index = reader.parquet(self._index.path).where(F.col("batch_id").between(first, last))
-            [names] = index.join(listed, _KEY, "left_semi").agg(F.collect_set("landing")).first()
-            earlier = [path for name in names for path in self._paths(name)]
-        return self._add(rows, listed, landing, self.delivery_epoch(), earlier)
-
-    def _add(
-        self, rows: DataFrame, batches: DataFrame, landing: str, epoch: int, earlier: list[str]
-    ) -> DataFrame:
-        known = self._read(earlier).join(batches.select(_KEY), _KEY, "left_semi")
-        epochs = known.groupBy(_KEY).agg(F.min("epoch").alias("epoch"))
-        new = rows.join(known, list(schemas.RAW_KEY), "left_anti").join(epochs, _KEY, "left")
-        labels = f"nvl(epoch, {epoch}) AS epoch", f"'{landing}' AS landing"
-        writer = new.selectExpr(*schemas.RAW_COLUMNS, *labels).write.mode("append")
-        writer.partitionBy("load_mode", "landing").parquet(self.folder.path)
-        return self._read(self._paths(landing)).unionByName(known)
-
-    def _last_landing(self, kind: str = "") -> int:
-        names = (path.split("/")[-1] for path in self._markers.glob(f"*-{kind}*"))
-        return max((int(name.split("-")[0]) for name in names), default=0)
-
-    def _new_landing(self, kind: str) -> str:
-        name = f"{self._last_landing() + 1:08d}-{kind}"
-        self._markers.touch(name)
-        return name
-
-    def _paths(self, landing: str) -> list[str]:
-        return self.folder.glob(f"load_mode=*/landing={landing}")
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
+            return ordering.in_epoch(self._read([]))
+        epoch, landing = self._next_landing()
+        overtakers = self._overtakers(batches)
+        # Entered before they are stored: an entry without rows does no harm.
+        entries = self._enter(ordering.feed_epochs(batches, overtakers, epoch), landing=landing)
+        if overtakers is None:
+            self._write(rows, landing)
+            return ordering.in_epoch(self._read([landing]), epoch)
+
+        begun = overtakers.join(entries, _KEY, "left_semi")
+        known = self._read(_landings_of(begun)).join(entries, _KEY, "left_semi")
+        self._write(rows.join(known, list(schemas.RAW_KEY), "left_anti"), landing)
+        return ordering.with_epochs(self._read([landing]).unionByName(known), entries, epoch)
+
+    def rank(self, batches: DataFrame, is_trial: bool = False) -> DataFrame:
+        """Give delivered batches their ``epoch`` without storing them. A trial leaves no trace."""
+        epoch = self.last_epoch() + 1 if is_trial else self._next_landing()[0]
+        overtakers = self._overtakers(batches)
+        entries = ordering.feed_epochs(batches, overtakers, epoch)
+        if not is_trial:
+            entries = self._enter(entries)
+        if overtakers is None:
+            return ordering.in_epoch(batches, epoch)
+        return ordering.with_epochs(batches, entries, epoch)
+
+    def _overtakers(self, batches: DataFrame) -> DataFrame | None:
+        """The feed's entries from the least id of ``batches`` on, or None if there are none.
+
+        Parquet's statistics rule out the older parts of the index without reading them.
+        """
+        if not self.index.is_written():
+            return None
+        [least_id] = batches.agg(F.min("batch_id")).first()
+        entries = self.index.read().where(F.isnull("fetch_date") & (F.col("batch_id") >= least_id))
+        return None if entries.isEmpty() else entries
+
+    def _next_landing(self) -> tuple[int, str]:
+        """The epoch is that of the index's next patch. A failed attempt never shares the name."""
+        self.index.make_room()
+        epoch = self.index.next_version()
+        return epoch, f"{epoch:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _enter(self, entries: DataFrame, **labels: object) -> DataFrame:
+        return self.index.patch(entries.withColumns({k: F.lit(v) for k, v in labels.items()}))
+
+    def _write(self, rows: DataFrame, landing: str) -> None:
+        stored = rows.to(StructType.fromDDL(_STORED)).withColumn("landing", F.lit(landing))
+        stored.write.mode("append").partitionBy("load_mode", "landing").parquet(self.folder.path)
+
+    def _paths(self, landings: list[str]) -> list[str]:
+        return [path for name in landings for path in self.folder.glob(f"*=*/landing={name}")]
+
+    def _read(self, landings: list[str]) -> DataFrame:
+        if not (paths := self._paths(landings)):
             return no_rows(self.folder.spark, _STORED)
         reader = self.folder.spark.read.schema(f"{_STORED}, landing STRING")
         stored = reader.option("basePath", self.folder.path).parquet(*paths)
         # Empty text in a folder name comes back as null.
-        return stored.fillna("", "load_mode").selectExpr(*schemas.RAW_COLUMNS, "epoch")
+        return stored.fillna("", "load_mode").selectExpr(*schemas.RAW_COLUMNS, "basis_date")
+
+
+def _landings_of(entries: DataFrame) -> list[str]:
+    """One name for each run or delivery that stored any of these batches."""
+    return [name for (name,) in entries.select("landing").dropna().distinct().collect()]

@@ -49,7 +49,7 @@ def write_reports(reports: DataFrame, path: str) -> None:
     reports.withColumnsRenamed(METRIC_KEYS).write.json(path, ignoreNullFields=False)
 
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_reports` wrote. ``request_id`` is null if no request asked for it."""
-    documents = spark.read.schema(f"ticker STRING, {_DOCUMENT}, request_id BIGINT").json(path)
-    return documents.select("ticker", *_metrics(), "request_id")
+def read_reports(spark: SparkSession, path: str, labels: str = "request_id BIGINT") -> DataFrame:
+    """Read what :func:`write_reports` wrote, with the columns of ``labels``; null where absent."""
+    documents = spark.read.schema(f"ticker STRING, {_DOCUMENT}, {labels}").json(path)
+    return documents.select("ticker", *_metrics(), *documents.columns[1 + len(METRIC_KEYS) :])

@@ -1,64 +1,151 @@
-"""Daily series as Parquet, sorted by ticker and date and, if the session asks for it, bucketed.
+"""Tables of many rows per ticker, kept as Spark's bucketed Parquet tables.
 
-Sorting lets a filter on the ticker skip most of each file. With ``spark.barloom.buckets`` set, the
-windows and joins on the ticker that follow a read need no shuffle either.
+Windows and joins on the ticker need no shuffle after a read, and a filter on the ticker opens only
+its bucket. A change to some tickers rewrites only their buckets, and each bucket is read from the
+last folder that has it.
 """
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources.folders import Folder, plain_parquet_options
-from barloom.sources.versioned import FileFormat
+from barloom.sources.versioned import PART, WHOLE, VersionedTable, overlay, parquet_format
 
+# By default a table gets a bucket for each shuffle partition, and keeps that number.
 BUCKETS = "spark.barloom.buckets"
 
-# Each folder records its own number of buckets, so the setting may change between runs.
 _MARKER = "_BUCKETS_"
+_BUCKET_OF_FILE = re.compile(r"_(\d+)\.c[^/]*$")
 
+# The buckets to read from each of some folders.
+_Sources = dict[str, set[str]]
 
-def series_format(schema: str, is_computed: bool = False) -> FileFormat:
-    """``is_computed`` tells that the doubles are not prices, and so will rarely repeat."""
-
-    def read(spark: SparkSession, path: str) -> DataFrame:
-        markers = Folder(spark, path).glob(f"{_MARKER}*")
-        if not markers:
-            return spark.read.schema(schema).parquet(path)
-        location, _, n_buckets = markers[0].rpartition(f"/{_MARKER}")
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        with _external_table(spark) as name:
-            spark.sql(
-                f"""CREATE TABLE {name} ({schema}) USING parquet
-                    CLUSTERED BY (ticker) INTO {int(n_buckets)} BUCKETS LOCATION '{quoted}'"""
-            )
+
+class SeriesTable(VersionedTable):
+    """Files are sorted by ticker and ``order``.
+
+    ``is_computed`` tells that the doubles are not prices, and so will rarely repeat.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        initial: Callable[[], DataFrame] | None = None,
+        combine: Callable[[Sequence[DataFrame]], DataFrame] = overlay,
+        required: str | None = None,
+        order: str = "date",
+        is_computed: bool = False,
+    ) -> None:
+        super().__init__(folder, parquet_format(schema), initial, combine, required)
+        self._is_seeded, self._order, self._is_computed = bool(initial), order, is_computed
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Replace the tickers of ``rows`` without leaving a patch, and return them as read back."""
+        bases, patches = self._current()
+        if patches or (self._is_seeded and not bases):
+            new = self.patch(rows)
+            self.compact()
+            return new
+        if not bases:
+            return self.replace(rows)
+        with self._committing(PART) as version:
+            self._write(rows, version)
+            new = self._read(version)
+            if neighbours := self._sources(bases, self._buckets_in(version)):
+                tickers = new.select("ticker").distinct()
+                self._write(self._scan(neighbours).join(tickers, "ticker", "left_anti"), version)
+        return new
+
+    def compact(self) -> None:
+        """Rewrite the buckets that have patches, or all if the session asks for another number."""
+        bases, patches = self._current()
+        wanted = int(self.folder.spark.conf.get(BUCKETS, "0"))
+        if not bases:
+            super().compact()
+        elif wanted not in (0, self._n_buckets(bases[0])):
+            self.replace(self.read())
+        elif patches:
+            layers = [self._read(patch) for patch in patches]
+            if touched := self._sources(bases, set().union(*map(self._buckets_in, patches))):
+                layers.insert(0, self._scan(touched))
+            self._commit(self._combine(layers), PART)
+
+    def _bases_in_use(self, bases: list[str]) -> list[str]:
+        # The first one marks where the table starts, even when none of its buckets is left.
+        return [*bases[:1], *bases[-1:], *self._sources(bases)]
+
+    def _read_bases(self, bases: list[str]) -> DataFrame:
+        sources = self._sources(bases) if len(bases) > 1 else {}
+        return self._scan(sources) if len(sources) > 1 else self._read(max(sources or bases))
+
+    def _sources(self, bases: list[str], only: set[str] | None = None) -> _Sources:
+        sources, seen = {}, set()
+        for version in reversed(bases):
+            held = self._buckets_in(version)
+            if current := (held if only is None else held & only) - seen:
+                sources[version] = current
+            seen |= held
+        return sources
+
+    def _scan(self, sources: _Sources) -> DataFrame:
+        """One bucketed scan of files in several folders."""
+        files = [f"{name}/part-*_{{{','.join(sorted(ids))}}}.c*" for name, ids in sources.items()]
+        return self._load(f"{{{','.join(files)}}}", self._n_buckets(max(sources)))
+
+    def _read(self, version: str) -> DataFrame:
+        return self._load(version, self._n_buckets(version))
+
+    def _load(self, files: str, n_buckets: int) -> DataFrame:
+        spark = self.folder.spark
+        with self._declared(spark, files, n_buckets, {}) as name:
             # Spark 4.1 lines up the buckets in a union of projections. In a union of bare scans
             # it only claims to, which gives wrong results. This projection is never optimized away.
             return spark.table(name).withMetadata("ticker", {"comment": "bucket key"})
 
-    def write(rows: DataFrame, path: str) -> None:
-        spark = rows.sparkSession
-        options = plain_parquet_options(rows) if is_computed else {}
-        n_buckets = int(spark.conf.get(BUCKETS, "0"))
-        if not n_buckets:
-            rows.sortWithinPartitions("ticker", "date").write.options(**options).parquet(path)
-            return
-        folder = Folder(spark, path)
-        writer = rows.repartition(n_buckets, "ticker").write.bucketBy(n_buckets, "ticker")
-        with _external_table(spark) as name:
-            located = writer.sortBy("ticker", "date").options(path=folder.uri(), **options)
-            located.saveAsTable(name, "parquet")
-        folder.touch(f"{_MARKER}{n_buckets}")
-
-    return FileFormat(schema, read, write)
-
-
-@contextmanager
-def _external_table(spark: SparkSession) -> Iterator[str]:
-    """A passing name, since Spark knows buckets only through its catalog. The files outlast it."""
-    name = f"barloom_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    def _write(self, rows: DataFrame, version: str) -> None:
+        """Add files to a folder that is not committed yet."""
+        spark, folder = rows.sparkSession, self.folder / version
+        if not folder.exists():
+            folder.touch(f"{_MARKER}{self._choose_n_buckets(version)}")
+        n_buckets = self._n_buckets(version)
+        options = plain_parquet_options(rows) if self._is_computed else {}
+        with self._declared(spark, version, n_buckets, options) as name:
+            declared = rows.to(spark.table(name).schema)
+            declared.repartition(n_buckets, "ticker").write.insertInto(name)
+
+    @contextmanager
+    def _declared(
+        self, spark: SparkSession, files: str, n_buckets: int, options: dict[str, object]
+    ) -> Iterator[str]:
+        """A passing name, since Spark knows buckets only through its catalog. Files outlast it."""
+        name = f"barloom_{uuid.uuid4().hex}"
+        location = f"{self.folder.uri()}/{files}".replace("\\", "\\\\").replace("'", "\\'")
+        settings = (f"'{key}' '{value}'" for key, value in (options | {"path": location}).items())
+        spark.sql(
+            f"""CREATE TABLE {name} ({self._format.schema}) USING parquet
+                OPTIONS ({", ".join(settings)})
+                CLUSTERED BY (ticker) SORTED BY (ticker, {self._order}) INTO {n_buckets} BUCKETS"""
+        )
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    def _choose_n_buckets(self, version: str) -> int:
+        bases, patches = self._current()
+        if (beside := bases or patches) and not version.endswith(WHOLE):
+            return self._n_buckets(beside[0])
+        conf = self.folder.spark.conf
+        return int(conf.get(BUCKETS, "0")) or int(conf.get("spark.sql.shuffle.partitions"))
+
+    def _n_buckets(self, version: str) -> int:
+        [marker] = (self.folder / version).glob(f"{_MARKER}*")
+        return int(marker.rpartition(_MARKER)[2])
+
+    def _buckets_in(self, version: str) -> set[str]:
+        return {_BUCKET_OF_FILE.search(file)[1] for file in (self.folder / version).glob("part-*")}

@@ -6,17 +6,20 @@ file is there. Nothing is deleted: :meth:`VersionedTable.superseded` lists the f
 retention policy may expire. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.operators.selection import Tickers, of_tickers
 from barloom.sources.folders import Folder, no_rows
 
 _MARKER = "_COMMITTED"
-_WHOLE, _PATCH, _FOLDED = "whole", "patch", "folded"
+# A folder holds the whole table, a rewritten part of it, a patch, or some patches folded into one.
+WHOLE, PART, _PATCH, _FOLDED = "whole", "part", "patch", "folded"
 
-# Each patch adds to a reader's plan, so any more than this are folded into one.
+# Each patch adds to a reader's plan, so some are folded before there would be more than this.
 MAX_PATCHES = 4
 
 
@@ -40,7 +43,7 @@ def parquet_format(schema: str) -> FileFormat:
     return FileFormat(schema, read, write)
 
 
-def overlay(layers: Sequence[DataFrame], key: str = "ticker") -> DataFrame:
+def overlay(layers: Sequence[DataFrame], key: str | list[str] = "ticker") -> DataFrame:
     """For each value of ``key``, the rows of the last layer that has any."""
     *older, rows = layers
     replaced = rows.select(key)
@@ -72,35 +75,51 @@ class VersionedTable:
         self._initial = initial or (lambda: no_rows(folder.spark, file_format.schema))
         self._combine = combine
 
-    def read(self, tickers: DataFrame | None = None) -> DataFrame:
+    def read(self, tickers: Tickers | None = None) -> DataFrame:
         """The current rows, or those of some ``tickers``. Later writes do not change the result."""
-        layers = self.layers()
-        if tickers is not None:  # joined first, so that the other tickers' rows are not combined
-            layers = [
-                rows.join(tickers, "ticker", "left_semi").select(rows.columns) for rows in layers
-            ]
+        layers = self.layers(tickers)
         rows = self._combine(layers) if len(layers) > 1 else layers[0]
         return rows.dropna(subset=self._required) if self._required else rows
 
-    def layers(self) -> list[DataFrame]:
+    def layers(self, tickers: Tickers | None = None) -> list[DataFrame]:
         """The table and each of its patches, oldest first and not yet combined."""
-        whole, patches = self._current()
-        return [self._read(whole) if whole else self._initial(), *map(self._read, patches)]
+        bases, patches = self._current()
+        base = self._read_bases(bases) if bases else self._initial()
+        return [of_tickers(rows, tickers) for rows in (base, *map(self._read, patches))]
 
     def is_written(self) -> bool:
         """Whether any write has been committed."""
-        return any(self._current())
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the last committed write, or 0."""
+        return _number(next(filter(self._is_committed, reversed(self._started())), "0"))
+
+    def next_version(self) -> int:
+        """The number that the next write will get."""
+        return _number(max(self._started(), default="0")) + 1
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._commit(rows, _WHOLE)
+        return self._commit(rows, WHOLE)
 
     def patch(self, rows: DataFrame) -> DataFrame:
         """Write just ``rows`` on top of the table, and return them as read back."""
+        self.make_room()
+        return self._commit(rows, _PATCH)
+
+    def make_room(self) -> None:
+        """Fold the latest patches into one, if another would be too many.
+
+        The fold starts at the patch that is smallest beside those after it, so a large one is
+        rewritten only once the later ones have caught up with it.
+        """
         _, patches = self._current()
         if len(patches) >= MAX_PATCHES:
-            self._commit(self._combine([self._read(patch) for patch in patches]), _FOLDED)
-        return self._commit(rows, _PATCH)
+            sizes = [(self.folder / patch).n_bytes() + 1 for patch in patches]
+            first = min(range(len(sizes) - 1), key=lambda at: sizes[at] / sum(sizes[at + 1 :]))
+            folded = self._combine([self._read(patch) for patch in patches[first:]])
+            self._commit(folded, f"{_covers_from(patches[first]):08d}-{_FOLDED}")
 
     def compact(self) -> None:
         """Rewrite the table with any patches, so that readers needn't combine them."""
@@ -110,33 +129,60 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use."""
-        whole, patches = self._current()
-        in_use = [whole or "", *patches]
+        bases, patches = self._current()
+        in_use = ["", *self._bases_in_use(bases), *patches]
         unused = [name for name in self._started() if name < max(in_use) and name not in in_use]
         return [(self.folder / name).path for name in unused]
 
     def _started(self) -> list[str]:
-        paths = self.folder.glob(f"*-{{{_WHOLE},{_PATCH},{_FOLDED}}}")
+        paths = self.folder.glob(f"*-{{{WHOLE},{PART},{_PATCH},{_FOLDED}}}")
         return sorted(path.split("/")[-1] for path in paths)
 
-    def _current(self) -> tuple[str | None, list[str]]:
-        """The last committed whole version, if any, and the patches on top of it."""
-        whole, patches = None, []
-        for version in sorted(path.split("/")[-2] for path in self.folder.glob(f"*/{_MARKER}")):
-            if version.endswith(_WHOLE):
-                whole, patches = version, []
-            elif version.endswith(_FOLDED):
-                patches = [version]
-            else:
-                patches.append(version)
-        return whole, patches
+    def _is_committed(self, version: str) -> bool:
+        return (self.folder / version / _MARKER).exists()
+
+    def _current(self) -> tuple[list[str], list[str]]:
+        """The last whole version with the parts rewritten since, and the patches on top."""
+        bases, patches = [], []
+        for version in reversed(self._started()):
+            is_patch = version.endswith((_PATCH, _FOLDED))
+            is_folded = bool(patches) and _number(version) >= _covers_from(patches[0])
+            if (is_patch and (bases or is_folded)) or not self._is_committed(version):
+                continue
+            (patches if is_patch else bases).insert(0, version)
+            if version.endswith(WHOLE):
+                break
+        return bases, patches
+
+    def _bases_in_use(self, bases: list[str]) -> list[str]:
+        return bases
+
+    def _read_bases(self, bases: list[str]) -> DataFrame:
+        return self._read(*bases)
 
     def _read(self, version: str) -> DataFrame:
         return self._format.read(self.folder.spark, (self.folder / version).path)
 
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        last = max((int(name.split("-")[0]) for name in self._started()), default=0)
-        version = f"{last + 1:08d}-{kind}"
+    def _write(self, rows: DataFrame, version: str) -> None:
         self._format.write(rows, (self.folder / version).path)
-        (self.folder / version).touch(_MARKER)
+
+    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+        with self._committing(kind) as version:
+            self._write(rows, version)
         return self._read(version)
+
+    @contextmanager
+    def _committing(self, kind: str) -> Iterator[str]:
+        """The name of a new folder, which counts only if the block succeeds."""
+        version = f"{self.next_version():08d}-{kind}"
+        yield version
+        (self.folder / version).touch(_MARKER)
+
+
+def _number(version: str) -> int:
+    return int(version.split("-")[0])
+
+
+def _covers_from(patch: str) -> int:
+    """The number of a patch, or of the first of those that were folded into it."""
+    return int(patch.split("-")[-2])

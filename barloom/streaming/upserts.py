@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from barloom.operators import actions, listings
 from barloom.operators.notices import action_notices
 from barloom.plans.prices import merge_delivery
-from barloom.session import passing_scratch
+from barloom.plans.splits import apply_due, log_actions
+from barloom.session import materialize, passing_scratch
 from barloom.sources.inputs import stream_table
 from barloom.streaming.runner import catch_up
 from barloom.warehouse import Warehouse
@@ -26,7 +27,8 @@ def upsert_prices(
 ) -> DataFrame:
     """Merge the raw batches that land in an input folder, and return all bars.
 
-    A delivery costs what it brings: neither earlier files nor the history are read again.
+    A delivery costs what it brings. Earlier files and the history are read again only for the
+    tickers that get a late batch or a full load.
     """
     arrivals = stream_table(warehouse.spark, data_dir, "raw_prices", files_per_delivery)
 
@@ -38,13 +40,25 @@ def upsert_prices(
     return warehouse.prices()
 
 
-def upsert_actions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Merge the split notices in a stream of pages into the action log, and return the log."""
+def upsert_actions(
+    warehouse: Warehouse, pages: DataFrame, due_by: datetime.date | None = None
+) -> DataFrame:
+    """Merge the split notices in a stream of pages into the action log, and return the log.
+
+    A corrected ratio of an applied action reaches the adjusted prices with its delivery. With
+    ``due_by``, so does every new action up to that day, and those that were logged ahead follow.
+    """
 
     def merge(delivery: DataFrame, _delivery_no: int) -> None:
-        warehouse.action_log.patch(actions.upsert(actions.usable(action_notices(delivery))))
+        notices = actions.usable(action_notices(delivery)).select(*actions.NOTICE_COLUMNS)
+        if due_by:
+            notices = actions.as_applied(notices, actions.CAUGHT_UP, due_by)
+        with passing_scratch():
+            log_actions(warehouse, materialize(notices))
 
     catch_up(pages.writeStream.foreachBatch(merge), warehouse, "actions")
+    if due_by:
+        apply_due(warehouse, due_by)
     return warehouse.action_log.read()
 
 

@@ -11,12 +11,13 @@ from barloom.operators import actions, merging
 from barloom.operators.adjustment import apply_factors
 from barloom.operators.features import feature_schema
 from barloom.operators.indicators import indicator_schema
+from barloom.operators.selection import Tickers
 from barloom.settings import PERIODS
 from barloom.sources import master_csv, report_json, watermark_json
 from barloom.sources.folders import Folder
 from barloom.sources.inputs import read_table
 from barloom.sources.raw_layer import RawLayer
-from barloom.sources.series import series_format
+from barloom.sources.series import SeriesTable
 from barloom.sources.versioned import FileFormat, VersionedTable, overlay, parquet_format
 
 _MASTER_CSV = FileFormat(
@@ -27,12 +28,18 @@ _MASTER_CSV = FileFormat(
 _WATERMARK_JSON = FileFormat(
     schemas.WATERMARKS, watermark_json.read_saved_watermarks, watermark_json.write_watermarks
 )
-_REPORT_JSON = FileFormat(
-    f"{schemas.REPORTS}, request_id BIGINT", report_json.read_reports, report_json.write_reports
-)
 _TICKERS = parquet_format("ticker STRING")
 
 
+def _report_json(labels: str) -> FileFormat:
+    read = partial(report_json.read_reports, labels=labels)
+    return FileFormat(f"{schemas.REPORTS}, {labels}", read, report_json.write_reports)
+
+
+_REPORT_JSON = _report_json("request_id BIGINT")
+_PERIOD_REPORT_JSON = _report_json("start_date DATE, end_date DATE")
+
+
 class Warehouse:
     """Stored state. Until a job writes a table, it reads as its counterpart in ``seed_dir``.
 
@@ -51,14 +58,17 @@ class Warehouse:
         self.listing_events = self._table("listing_events", parquet_format(schemas.LISTING_EVENTS))
 
         # Prices
-        self.raw = RawLayer(self.root / "raw", self.root / "raw_records")
+        appended = partial(reduce, DataFrame.union)
+        index = self._series("raw_index", schemas.BATCH_INDEX, combine=appended, order="batch_id")
+        self.raw = RawLayer(self.root / "raw", index)
         self.cleaned = self._table("cleaned", parquet_format(schemas.CLEANED_BATCHES))
-        self.history = self._table(
+        self.history = self._series(
             "history",
-            series_format(schemas.HISTORY),
-            self._seed("price_history", merging.as_history),
-            merging.latest_bars,
+            schemas.HISTORY,
+            initial=self._seed("price_history", merging.as_history),
+            combine=merging.merge_histories,
         )
+        self.unserved_ranges = self._table("unserved_ranges", parquet_format(schemas.DATE_RANGES))
         self.watermarks = self._table(
             "watermarks",
             _WATERMARK_JSON,
@@ -79,7 +89,9 @@ class Warehouse:
         )
         self.rejected_notices = self._table("rejected_notices", parquet_format(schemas.REJECTS))
         self.action_outcomes = self._table("action_outcomes", parquet_format(schemas.OUTCOMES))
-        self.split_factors = self._table("split_factors", series_format(schemas.SPLIT_FACTORS))
+        self.split_factors = self._series(
+            "split_factors", schemas.SPLIT_FACTORS, order="effective_date"
+        )
 
         # Research
         self.features = self.features_of(PERIODS)
@@ -88,11 +100,13 @@ class Warehouse:
             parquet_format(f"ticker STRING, date DATE, n_bars BIGINT, {indicator_schema()}"),
         )
         self.forests = self._table("forests", parquet_format(schemas.FORESTS))
-        self.scores = self._table("scores", series_format(schemas.SCORES))
+        self.scores = self._series("scores", schemas.SCORES)
         self.without_features = self._table("without_features", _TICKERS)
         self.without_forest = self._table("without_forest", _TICKERS)
-        self.trades = self._table("trades", parquet_format(schemas.TRADES), required="trade_id")
-        self.equity_curves = self._table("equity_curves", series_format(schemas.EQUITY_CURVES))
+        self.trades = self._series("trades", schemas.TRADES, required="trade_id", order="trade_id")
+        self.equity_curves = self._series(
+            "equity_curves", schemas.EQUITY_CURVES, required="date", is_computed=True
+        )
 
         # Results
         self.reports = self._table(
@@ -103,24 +117,35 @@ class Warehouse:
             _TICKERS,
             self._seed("saved_reports", report_json.unreadable_reports),
         )
+        by_period = partial(overlay, key=["ticker", "start_date", "end_date"])
+        self.period_reports = self._table("period_reports", _PERIOD_REPORT_JSON, combine=by_period)
         by_request = partial(overlay, key="request_id")
         self.request_reports = self._table("request_reports", _REPORT_JSON, combine=by_request)
         self.request_outcomes = self._table(
             "request_outcomes", parquet_format(schemas.REQUEST_OUTCOMES), combine=by_request
         )
 
-    def features_of(self, periods: Sequence[int]) -> VersionedTable:
+    def features_of(self, periods: Sequence[int]) -> SeriesTable:
         """A feature table. Its columns depend on the periods, so each choice has its own."""
         name = "features_" + "_".join(map(str, periods))
-        return self._table(name, series_format(feature_schema(periods), is_computed=True))
+        return self._series(name, feature_schema(periods), is_computed=True)
+
+    def latest_bars(self, tickers: Tickers | None = None) -> DataFrame:
+        """All current bars with their ranks, or those of some ``tickers``, from a single scan."""
+        return merging.latest_bars(self.history.layers(tickers))
 
-    def prices(self, tickers: DataFrame | None = None) -> DataFrame:
-        """All bars as traded, or those of some ``tickers``."""
-        return self.history.read(tickers).select(*schemas.PRICE_COLUMNS)
+    def prices(self, tickers: Tickers | None = None) -> DataFrame:
+        """The same bars as they were loaded."""
+        return self.latest_bars(tickers).select(*schemas.PRICE_COLUMNS)
 
-    def adjusted_prices(self, tickers: DataFrame | None = None) -> DataFrame:
+    def adjusted_prices(
+        self, tickers: Tickers | None = None, with_basis_date: bool = False
+    ) -> DataFrame:
         """The same bars, adjusted for all applied actions, with ``factor`` and ``is_adjusted``."""
-        return apply_factors(self.prices(tickers), self.split_factors.read())
+        bars = self.latest_bars(tickers).select(*schemas.PRICE_COLUMNS, "basis_date")
+        listed = None if isinstance(tickers, DataFrame) else tickers
+        adjusted = apply_factors(bars, self.split_factors.read(listed))
+        return adjusted if with_basis_date else adjusted.drop("basis_date")
 
     def priced_tickers(self) -> DataFrame:
         """The tickers with bars. No patch takes all of a ticker's away, so none is merged here."""
@@ -145,6 +170,10 @@ class Warehouse:
         self._tables[name] = table
         return table
 
+    def _series(self, name: str, schema: str, **options) -> SeriesTable:
+        table = self._tables[name] = SeriesTable(self.root / name, schema, **options)
+        return table
+
     def _seed(
         self, name: str, convert: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> Callable[[], DataFrame] | None:

@@ -41,6 +41,42 @@ def merge(history: list[dict], raw: list[dict]) -> list[tuple]:
     return sorted(bars, key=itemgetter(0, 1))
 
 
+class SharedStore:
+    """Each ticker's batches as a list, in the order in which they count."""
+
+    def __init__(self) -> None:
+        self.queues: dict[str, list[tuple[int | None, list[dict]]]] = {}
+
+    def deliver(self, batches: list[list[dict]]) -> None:
+        """A new batch goes before the feed's first with a higher id, or else to the end."""
+        for rows in batches:
+            queue, batch_id = self.queues.setdefault(rows[0]["ticker"], []), rows[0]["batch_id"]
+            ids = [known for known, _ in queue]
+            higher = (at for at, known in enumerate(ids) if known is not None and known > batch_id)
+            if batch_id not in ids:
+                queue.insert(next(higher, len(queue)), (batch_id, rows))
+
+    def fetch(self, quotes: list[dict], full_load: bool) -> None:
+        last_dates = {} if full_load else dict(bar[:2] for bar in self.bars())
+        for ticker, served in groupby(quotes, itemgetter("ticker")):
+            last = last_dates.get(ticker)
+            rows = [
+                row | {"seq": row["quote_id"], "load_mode": "incr" if last else "full"}
+                for row in served
+                if not last or row["date"] > last
+            ]
+            self.queues.setdefault(ticker, []).append((None, rows))
+
+    def bars(self) -> list[tuple]:
+        raw = [
+            row | {"batch_id": place}
+            for queue in self.queues.values()
+            for place, (_, rows) in enumerate(queue)
+            for row in rows
+        ]
+        return merge([], raw)
+
+
 def equities(bars: list[dict], cash: float, commission: float) -> list[float]:
     """One ticker's equity at every tradable close."""
     curve, shares, is_long, wants_long = [], 0, False, False

@@ -5,9 +5,11 @@ import pytest
 
 from barloom import schemas
 from barloom.models.per_ticker import fit_and_score
+from barloom.operators import statements
 from barloom.operators.features import derive_features, split_by_time
 from barloom.plans.backtests import (
     run_market_backtest,
+    run_period_backtest,
     run_requested_backtests,
     run_symbol_backtest,
 )
@@ -22,9 +24,11 @@ from barloom.queries import (
     trading_sql,
 )
 from barloom.queries.common_sql import REQUEST_ENTRIES
-from barloom.settings import BacktestSettings
+from barloom.queries.context import TRADING_PERIOD
+from barloom.settings import BacktestSettings, Period
 from barloom.sources.inputs import read_table
 from barloom.warehouse import Warehouse
+from tests.brute_force import area_under_curve
 from tests.odd_tables import GROWTH, TODAY, quotes, request, split_page
 from tests.support import (
     NAN,
@@ -78,6 +82,67 @@ def test_the_market_backtest_trades_each_tickers_own_scores(spark, market_dir, m
     assert market_results["n_trades"].is_null() == market_results["error"].is_valid()
 
 
+def test_the_stored_accounts_of_a_market_follow_from_its_scores(spark, market_dir, market_results):
+    stored = backtests.market_trades_and_curves(spark, market_dir)
+    days = stored.toArrow()
+    scores = days.select(["ticker", "date", *statements.SCORED_BAR])
+    assert_same_rows(days, run_sql(trading_sql.ACCOUNT_STATEMENTS, scored_bars=scores))
+    assert_same_rows(statements.trades_in(stored), run_sql(trading_sql.LEDGER, scored_bars=scores))
+
+    metrics = run_sql(trading_sql.SCORED_METRICS, scored_bars=scores)
+    successes = market_results.filter(pc.field("error").is_null())
+    assert_same_rows(successes.select(metrics.column_names), metrics)
+    sql = f"""
+    FROM (SELECT ticker, date, open, close,
+                 row_number() OVER (PARTITION BY ticker ORDER BY date) > n_train AS is_test
+          FROM ({indicators_sql.features_of(LOADED)}) JOIN successes USING (ticker))
+    WHERE open > 0 AND close > 0"""
+    expected = run_sql(sql, market_dir, successes=successes)
+    assert_same_rows(scores.drop_columns("prediction"), expected)
+
+
+def test_a_period_is_traded_on_its_own_predictions(spark, market_dir):
+    bars = f"FROM ({LOADED}) WHERE date < '{TRADING_PERIOD.end}'"
+    sql = f"""
+    SELECT ticker, date, open, close, date >= '{TRADING_PERIOD.start}' AS is_within,
+           (lead(daily_return) OVER (PARTITION BY ticker ORDER BY date) > 0)::INT AS is_up
+    FROM ({indicators_sql.complete_rows_of(bars)})"""
+    rows, found = run_sql(sql, market_dir), backtests.backtest_period(spark, market_dir).toArrow()
+    sql = """
+    SELECT ticker, count(is_up) FILTER (NOT is_within) AS n_train,
+           count(*) FILTER (is_within) AS n_period, min(date) FILTER (is_within) AS first_date,
+           max(date) FILTER (is_within) AS last_date,
+           if(n_period = 0, 'no_features', if(n_train = 0, 'no_training_rows', NULL)) AS error
+    FROM (SELECT DISTINCT ticker FROM listings) LEFT JOIN rows USING (ticker) GROUP BY ticker"""
+    counts = run_sql(sql, market_dir, rows=rows)
+    assert found.column_names == [*counts.column_names, "predictions", *schemas.METRIC_COLUMNS]
+    assert_same_rows(found.select(counts.column_names), counts)
+    assert found["predictions"].is_null() == found["error"].is_valid()
+
+    sql = """
+    SELECT r.*, predictions[row_number() OVER (PARTITION BY ticker ORDER BY date)] AS prediction
+    FROM rows r JOIN found USING (ticker) WHERE is_within AND error IS NULL"""
+    scored = run_sql(sql, rows=rows, found=found)
+    metrics = run_sql(trading_sql.SCORED_METRICS, scored_bars=scored)
+    assert_same_rows(found.filter(pc.field("error").is_null()).select(metrics.column_names), metrics)
+    labelled = scored.drop_null()
+    assert 0.52 < area_under_curve(labelled["prediction"], labelled["is_up"]) < 0.85
+
+
+def test_a_periods_forest_learns_nothing_from_the_period(spark, odd_dir, vendor, tmp_path):
+    warehouse, ends = Warehouse(spark, tmp_path, odd_dir), (day(-30), day(-20))
+    short, long = (
+        run_period_backtest(warehouse, vendor, day(0), Period(day(-40), end), symbols=["0123", "x"])
+        .orderBy("ticker")
+        .first()["predictions"]
+        for end in ends
+    )
+    assert 0 < len(short) < len(long) and short == long[: len(short)]
+    stored = rows_of(warehouse.period_reports.read(), "ticker", "start_date", "end_date")
+    assert stored == [("0123", day(-40), end) for end in ends]
+    assert max(rows_of(warehouse.prices(["0123"]), "date")) > (ends[1],)
+
+
 def test_one_ticker_gets_its_row_of_the_market(spark, market_dir, market_results):
     (row,) = rows_of(backtests.backtest_ticker(spark, market_dir))
     assert row in rows_of(market_results)

@@ -33,12 +33,18 @@ def test_impossible_settings_are_a_usage_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("backtest", "0123", "--cash", "-5", *TODAY)
     assert "cash must be finite and positive" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="2"):
+        run("backtest-period", "--start", "2025-03-01", "--end", "2025-03-01", *TODAY)
+    assert "must end after its start" in capsys.readouterr().err
 
 
 def test_a_market_backtest_and_its_stored_results(run):
     assert run("backtest-market", "--market", GROWTH, "--cash", "1", *TODAY) == {"ok": 1}
     reports = run("results", "130A.T", "unknown")
     assert (reports["130A.T"]["n_trades"], reports["unknown"]) == (0, None)
+    account, unknown = run("accounts", "130A.T", "unknown").values()
+    assert {row["equity"] for row in account["curve"]} == {1} and account["trades"] == []
+    assert unknown == {"trades": [], "curve": []}
     assert any("reports" in path for path in run("compact")["superseded"])
     assert run("results", "130A.T", "unknown") == reports
 
@@ -52,11 +58,27 @@ def test_requested_results_are_found_by_ticker_and_by_request(run, tmp_path):
 
     report = run("results", "0123")["0123"]
     assert (report["request_id"], report["n_trades"]) == (2, 0)
+    assert {row["cash"] for row in run("accounts", "0123")["0123"]["curve"]} == {1}
     first, second, unknown = run("request-results", 1, 2, 3).values()
     assert first["0123"]["run_return_pct"] > first["0123"]["return_pct"] == 0
     assert (second["nobody"]["run_error"], unknown) == ("no_features", {})
 
 
+def test_periods_are_fetched_and_traded(run):
+    period = ("--start", "2025-02-15", "--end", "2025-03-28", *TODAY)
+    fetched = run("backfill-period", "0123.T", "unknown", *period)
+    assert fetched["n_rows"] > 0 and fetched["n_unserved"] == 1
+    assert run("backfill-gaps", *TODAY)["n_unserved"] > 0
+    [result] = run("backtest-period", "--symbols", "0123.T", "--threshold", "1", *period).values()
+    assert (result["error"], result["n_trades"]) == (None, 0)
+
+
+def test_a_market_is_reloaded_on_the_vendors_basis(spark, run, tmp_path):
+    run("reload-prices", "--market", PRIME, "--run-id", "a", "--basis-date", "2025-03-27", *TODAY)
+    raw = Warehouse(spark, tmp_path / "state").raw.fetched_by("a")
+    assert set(rows_of(raw, "load_mode", "basis_date")) == {("full", day(-1))}
+
+
 def test_from_raw_batches_to_stored_models_and_their_scores(run):
     assert run("merge-prices") == run("stream", "prices", *TODAY)
     assert run("build-features")["n_rows"] > 100

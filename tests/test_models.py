@@ -12,7 +12,7 @@ from barloom import schemas
 from barloom.models import logistic, per_ticker, pooled
 from barloom.operators.features import TARGET, complete_rows, derive_features, split_by_time
 from barloom.plans import research
-from barloom.queries import indicators_sql, models, prices_sql, trading_sql
+from barloom.queries import indicators_sql, models, prices_sql, splits_sql, trading_sql
 from barloom.session import materialize
 from barloom.warehouse import Warehouse
 from tests.brute_force import area_under_curve
@@ -163,6 +163,33 @@ def test_stored_forests_score_the_bars_after_their_training(spark, market_dir, s
     np.testing.assert_allclose(pairs["later"], pairs["prediction"])
 
 
+def test_scores_across_splits_have_the_rows_and_basis_of_the_final_log(spark, market_dir):
+    trained = indicators_sql.features_of(splits_sql.ADJUSTED_HISTORY, 1e-12)
+    final = splits_sql.adjusted(prices_sql.MERGED_HISTORY, splits_sql.MERGED_LOG)
+    now, then = (
+        f"""coalesce((SELECT product(ratio) FROM ({log}) a WHERE a.ticker = e.ticker
+                      AND effective_date > train_end AND effective_date <= '{day(0)}'), 1)"""
+        for log in ("FROM final_log", "FROM first_log")
+    )
+    sql = f"""
+        WITH first_log AS MATERIALIZED ({splits_sql.RECORDED_LOG}),
+        final_log AS MATERIALIZED ({splits_sql.MERGED_LOG}),
+        ends AS MATERIALIZED (
+            SELECT ticker, date AS train_end FROM ({trained})
+            QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC)
+                = ceil(0.3 * count(*) OVER (PARTITION BY ticker)) + 1)
+        SELECT ticker, date, close, train_end, basis,
+               (lead(daily_return) OVER (PARTITION BY ticker ORDER BY date) > 0)::INT AS {TARGET}
+        FROM ({indicators_sql.complete_rows_of(final, 1e-12)})
+        JOIN (SELECT *, {now} / {then} AS basis FROM ends e) USING (ticker)
+        WHERE date > train_end"""
+    found = models.score_across_splits(spark, market_dir).toArrow()
+    assert_same_rows(found.drop_columns(["prediction", "signal"]), run_sql(sql, market_dir))
+    assert len(set(found["basis"].to_pylist())) > 1
+    labelled = found.drop_null()
+    assert 0.53 < area_under_curve(labelled["prediction"], labelled[TARGET]) < 0.85
+
+
 def test_walking_forward_trains_only_on_earlier_years(spark, market_dir, expected):
     sql = f"""
         SELECT a.ticker, a.date, least(count(*), 1008) AS n_train, max(b.date) AS train_end,

@@ -1,6 +1,7 @@
 """Fetches and deliveries that follow each other on one warehouse."""
 
 import datetime
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,13 +9,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom import schemas
-from barloom.operators import merging
+from barloom.operators import merging, ordering
+from barloom.operators.selection import ticker_table
 from barloom.plans import prices
-from barloom.session import CHECKPOINT_DIR
+from barloom.session import CHECKPOINT_DIR, MAX_GROUP_ROWS, materialize
+from barloom.sources.folders import Folder
+from barloom.sources.versioned import MAX_PATCHES
 from barloom.streaming.upserts import upsert_prices
 from barloom.warehouse import Warehouse
+from tests import brute_force
 from tests.odd_tables import quotes
-from tests.support import arrow_table, bar, batch, day, frame, rows_of
+from tests.support import (
+    arrow_table,
+    bar,
+    batch,
+    day,
+    frame,
+    plan_of,
+    rows_of,
+    session_settings,
+    shuffle_reads,
+)
 
 
 @pytest.fixture
@@ -34,6 +49,20 @@ def load(spark, warehouse):
     return run
 
 
+@pytest.fixture
+def deliver(spark, warehouse):
+    """Merge these raw rows as one delivery of the feed."""
+
+    def run(rows: list[dict]):
+        prices.merge_delivery(warehouse, frame(spark, rows, schemas.RAW_PRICES), day(0))
+
+    return run
+
+
+def landings_of(rows) -> set[int]:
+    return {int(file.split("landing=")[1][:8]) for file in rows.inputFiles() if "/raw/" in file}
+
+
 def closes_of(warehouse: Warehouse) -> list[float]:
     return [close for _, close in rows_of(warehouse.prices(), "date", "close")]
 
@@ -67,6 +96,83 @@ def test_a_later_fetch_wins_and_a_batch_delivered_again_does_not(spark, warehous
     assert closes_of(warehouse) == [1, 2, 30]
 
 
+@pytest.mark.parametrize("fetched", ["A", "B"])
+def test_a_late_full_load_erases_no_newer_bars_whatever_was_fetched_meanwhile(
+    spark, warehouse, deliver, fetched
+):
+    deliver(batch("A", 2, "incr", (-3, 3.0), (-2, 2.0)))
+    vendor = frame(spark, quotes(bar(fetched, -1, 1.0)), schemas.VENDOR_PRICES)
+    prices.load_prices(warehouse, ticker_table(spark, [fetched]), vendor, day(0))
+    deliver(batch("A", 1, "full", (-4, 4.0)))
+    assert closes_of(warehouse) == [4, 3, 2, 1]
+
+
+def test_days_that_a_shorter_full_load_has_voided_are_fetched_again(warehouse, deliver, load):
+    increment = batch("A", 1, "incr", (-3, 3.0), (-2, 2.0))
+    for rows in (increment, batch("A", 2, "full", (-4, 4.0)), increment):
+        deliver(rows)
+    assert rows_of(warehouse.watermarks.read(), "latest_date") == [(day(-4),)]
+    load((-3, 30.0), (-2, 20.0))
+    assert closes_of(warehouse) == [4, 30, 20]
+
+
+def test_a_new_reload_repairs_a_bad_delivery_and_a_restart_keeps_its_rank(
+    spark, warehouse, deliver
+):
+    def reload(run_id: str | None, close: float = 11.0) -> list[float]:
+        vendor = frame(spark, quotes(bar("A", -1, close)), schemas.VENDOR_PRICES)
+        prices.reload_prices(warehouse, ticker_table(spark, ["A"]), vendor, day(0), run_id)
+        return closes_of(warehouse)
+
+    assert reload("first") == [11]
+    deliver(batch("A", 1, "incr", (-1, 999.0)))
+    assert reload("first", close=12.0) == [999]
+    assert reload(None) == [11]
+    assert rows_of(warehouse.raw.read(), "close") == [(11,), (999,)]
+
+
+def test_any_run_of_deliveries_fetches_and_restarts_equals_a_plain_model(spark, warehouse, deliver):
+    rng, tickers = random.Random(3), [f"T{number}" for number in range(60)]
+
+    def some_closes() -> list[tuple]:
+        return [(offset, rng.random()) for offset in rng.sample(range(-9, 0), rng.randint(1, 3))]
+
+    modes = ["incr", "incr", "full"]
+    feed = [batch(x, no, rng.choice(modes), *some_closes()) for x in tickers for no in range(6)]
+    model = brute_force.SharedStore()
+    for step in "deliver reload deliver load compact deliver restart deliver".split():
+        served = quotes(*(bar(x, *pair) for x in rng.sample(tickers, 20) for pair in some_closes()))
+        job = warehouse, ticker_table(spark, tickers), frame(spark, served, schemas.VENDOR_PRICES)
+        match step:
+            case "deliver":
+                delivery = rng.sample(feed, len(feed) // 3)
+                deliver([row for rows in delivery for row in rows])
+                model.deliver(delivery)
+            case "load":
+                prices.load_prices(*job, day(0))
+                model.fetch(served, full_load=False)
+            case "reload":
+                prices.reload_prices(*job, day(0), "named")
+                model.fetch(served, full_load=True)
+            case "restart":
+                prices.reload_prices(*job, day(0), "named")
+            case "compact":
+                warehouse.compact()
+        bars = model.bars()
+        assert rows_of(warehouse.prices()) == bars, step
+        marks = rows_of(warehouse.watermarks.read(), "ticker", "latest_date")
+        assert dict(marks) == dict(row[:2] for row in bars), step
+
+
+def test_the_batches_of_one_busy_ticker_are_ranked_by_many_tasks(spark):
+    ids = spark.range(20_000).selectExpr("'A' AS ticker", "id AS batch_id")
+    known = ids.where("batch_id IN (6000, 12000)").withColumn("epoch", F.expr("int(batch_id)"))
+    with session_settings(spark, {MAX_GROUP_ROWS: "1000"}), shuffle_reads(spark) as largest:
+        epochs = rows_of(ordering.feed_epochs(ids, known, 99_999).groupBy("epoch").count())
+    assert epochs == [(6000, 6001), (12_000, 6000), (99_999, 7999)]
+    assert max(largest) < 6000
+
+
 def test_a_fetch_is_stored_again_only_if_the_vendor_has_changed_it(warehouse, load):
     for _ in range(2):
         load((0, 9.0), (-2, 20.0), (-1, 30.0), full_load=True)
@@ -86,7 +192,29 @@ def test_a_delivery_reads_only_the_landings_that_hold_its_batches(spark, warehou
         deliver(rows)
     landed = deliver([rest, *batch("A", 4, "incr", (-5, 4.0))])
     assert rows_of(landed, "batch_id", "seq") == [(1, 1), (1, 2), (4, 1)]
-    assert {int(file.split("landing=")[1][:8]) for file in landed.inputFiles()} == {1, 4}
+    assert landings_of(landed) == {1, 4}
+
+
+def test_neither_a_delivery_nor_a_read_lists_the_landings_of_other_tickers(
+    spark, warehouse, monkeypatch
+):
+    def land(number: int) -> None:
+        rows = batch(f"T{number}", number, "incr", (-1, float(number)))
+        prices.land_batches(warehouse, frame(spark, rows, schemas.RAW_PRICES))
+
+    def recorded_glob(folder: Folder, pattern: str) -> list[str]:
+        paths = glob(folder, pattern)
+        listed.update(path for path in paths if "landing=" in path)
+        return paths
+
+    for number in range(MAX_PATCHES + 1):
+        land(number)
+    listed, glob = set(), Folder.glob
+    monkeypatch.setattr(Folder, "glob", recorded_glob)
+    land(9)
+    found = warehouse.raw.read("T1")
+    assert rows_of(found, "close") == [(1,)] and landings_of(found) == {2}
+    assert len(listed) == 2 and len(warehouse.raw.index.layers()) <= 1 + MAX_PATCHES
 
 
 def test_a_stream_leaves_no_scratch_space_behind(spark, warehouse, tmp_path, all_groups_hot):
@@ -98,13 +226,10 @@ def test_a_stream_leaves_no_scratch_space_behind(spark, warehouse, tmp_path, all
     assert closes_of(warehouse) == [1, 1, 3]
 
 
-def test_bars_that_a_patch_cannot_affect_meet_no_window(spark, monkeypatch):
+def test_bars_that_a_patch_cannot_affect_meet_no_window(spark):
     stored = [bar(ticker, offset, 1.0) for ticker in "AB" for offset in range(-50, 0)]
     history = merging.as_history(frame(spark, stored, schemas.PRICES))
     increment = frame(spark, batch("A", 1, "incr", (-1, 2.0), (0, 2.0)), schemas.RAW_PRICES)
-    patch, windowed, winners = merging.history_of(increment), [], merging._winners
-    monkeypatch.setattr(merging, "_winners", lambda rows: windowed.append(rows) or winners(rows))
-
-    combined = merging.latest_bars([history, patch])
-    assert [rows.count() for rows in windowed] == [3]
+    combined = merging.latest_bars([history, materialize(merging.history_of(increment))])
+    assert "Window" not in plan_of(combined)
     assert combined.agg(F.count("*"), F.sum("close")).first() == (101, 103)

@@ -23,6 +23,7 @@ STATEMENTS = [
     (prices.merge_price_history, prices_sql.MERGED_HISTORY),
     (prices.price_merge_changes, prices_sql.MERGE_CHANGES),
     (prices.full_price_reload, prices_sql.RELOADED_HISTORY),
+    (prices.backfill_price_gaps, quality_sql.BACKFILLED_HISTORY),
     (quality.price_quality_counts, quality_sql.QUALITY_COUNTS),
     (market.momentum_factor_ranks, market_sql.MOMENTUM_RANKS),
 ]

@@ -81,6 +81,14 @@ def test_patches_are_folded_without_rewriting_the_table(spark, table, tmp_path):
     assert len(list(tmp_path.iterdir())) - len(table.superseded()) == 1
 
 
+def test_a_large_patch_is_not_rewritten_for_the_sake_of_small_ones(spark, table, tmp_path):
+    table.patch(spark.range(50_000).selectExpr("string(id) AS ticker", "0 AS note"))
+    for note in range(versioned.MAX_PATCHES + 1):
+        table.patch(frame(spark, [("7", note)], NOTES))
+    assert table.superseded() and f"{tmp_path}/00000001-patch" not in table.superseded()
+    assert rows_of(table.read(["7", "8"])) == [("7", versioned.MAX_PATCHES), ("8", 0)]
+
+
 def test_bucketed_prices_reach_their_features_without_a_shuffle(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "it's here", odd_dir)
     raw = read_table(spark, odd_dir, "raw_prices")

@@ -1,6 +1,7 @@
 """Streams that get their input in pieces, twice, out of order, and across a crash."""
 
 import random
+from functools import partial
 from operator import itemgetter
 
 import pyarrow.parquet as pq
@@ -52,13 +53,15 @@ def test_prices_and_watermarks(spark, deliver, odd_dir, tmp_path):
         return upserts.upsert_prices(warehouse, f"{tmp_path}/landing", day(0))
 
     assert_same_rows(deliver("raw_prices", job), run_sql(prices_sql.MERGED_HISTORY, odd_dir))
-    marks = run_sql(prices_sql.ADVANCED_WATERMARKS, odd_dir).drop_columns("previous_date")
+    marks = run_sql(prices_sql.REWOUND_WATERMARKS, odd_dir)
     assert_same_rows(Warehouse(spark, tmp_path / "state", odd_dir).watermarks.read(), marks)
 
 
-def test_actions(deliver, odd_dir):
-    factors = factor_intervals(deliver("notice_pages", upserts.upsert_actions), day(0))
-    assert_same_rows(factors, run_sql(splits_sql.FACTOR_INTERVALS, odd_dir))
+def test_actions_and_their_stored_factors(spark, deliver, odd_dir, tmp_path):
+    log = deliver("notice_pages", partial(upserts.upsert_actions, due_by=day(0)))
+    expected = run_sql(splits_sql.FACTOR_INTERVALS, odd_dir)
+    assert_same_rows(factor_intervals(log, day(0)), expected)
+    assert_same_rows(Warehouse(spark, tmp_path / "state").split_factors.read(), expected)
 
 
 def test_listings_that_were_announced_ahead_fall_due(spark, deliver, odd_dir, tmp_path):

@@ -1,5 +1,7 @@
 """A ridge logistic regression for the whole market, as a baseline for the forests."""
 
+import logging
+
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from barloom.operators.features import TARGET, input_columns
 from barloom.sources.folders import no_rows
 
+log = logging.getLogger(__name__)
+
 # The objective is the mean log loss plus this times the sum of the squared input weights.
 RIDGE_PENALTY = 0.005
 
@@ -42,6 +46,8 @@ def fit_weights(training: DataFrame) -> DataFrame:
         tol=_TOLERANCE,
         maxIter=_MAX_PASSES,
     ).fit(training.select(TARGET, array_to_vector(F.array(standardised)).alias("features")))
+    if model.summary.totalIterations >= _MAX_PASSES:
+        log.warning("The weights had not settled after %d passes", _MAX_PASSES)
     terms = {
         "term": [*names, "intercept"],
         "input_mean": [*means, None],

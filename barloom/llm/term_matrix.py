@@ -1,8 +1,10 @@
 """A corpus as a sparse document-term matrix, in shards of compressed sparse rows (CSR).
 
-The dictionary is a table of its own and is never broadcast. Each shard numbers its words locally,
-and only its distinct words are joined to the dictionary, so "the" travels once per shard. Words
-that very many shards hold are dealt to several tasks for that join.
+The dictionary is spread over buckets by the words' hashes, and is never broadcast. A shard numbers
+its words locally and sends each bucket its distinct ones as one string, so "the" travels once per
+shard. A bucket streams through these and holds only its own distinct words. The number of buckets
+grows with the corpus. If there are too many shards for one task, their words go through relays,
+which pass each on only once.
 
 Words are case-sensitive. Every input row is a row of the matrix, whatever its id, and a null or
 empty text is a row without entries. An empty table has no shard and no term. A text is never cut,
@@ -10,27 +12,45 @@ and needs some twenty times its size in memory.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.windows import earlier
-from barloom.llm.batches import list_array, offsets_of, slices, starts_of_runs
-from barloom.llm.hubs import hubs_among, join_spread
+from barloom.llm.batches import (
+    arrow_schema,
+    list_array,
+    offsets_of,
+    record_batch,
+    slices,
+    starts_of_runs,
+)
 from barloom.llm.tables import save_step
 from barloom.llm.words import Ragged, split_words
+from barloom.operators.skew import block_size, sequence_block, with_rows_before
+from barloom.session import count_heavy_tasks
 
 # Larger shards send fewer words to the dictionary, and take more memory in a task.
 SHARD_BYTES = 4 * 2**20
 
 # The arrays of a shard are stored as little-endian integers of these types.
 CSR_TYPES = {"indptr": "<i8", "indices": "<i8", "data": "<i4"}
-_LOCAL_TYPE = "<i4"
-# Spark's increasing ids hold the partition above this many bits, and the row's place in them.
-_PLACE_BITS = 33
+_NUMBER_TYPE = np.dtype("<i4")
+_TEXT_BYTES_PER_BUCKET = 64 * 2**20
+_BUCKETS_PER_TASK = 4
+
+# The first row of a shard has the ``codes`` of all its words, and its distinct words in ``parts``.
+_ENCODED = "place LONG, n_codes LONG, codes BINARY, parts ARRAY<STRUCT<bucket LONG, words STRING>>"
+# The numbers that a bucket gave to a shard's words, and those of the words that were new to it.
+_ANSWER = "shard LONG, bucket LONG, relay LONG, numbers BINARY"
+_NUMBERED = f"{_ANSWER}, first_new LONG, n_new LONG, new_words STRING"
+_GROUP = ["bucket", "relay"]
 
 
 class TermMatrix(NamedTuple):
@@ -48,18 +68,34 @@ def build_matrix(
     docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",), shard_bytes: int = SHARD_BYTES
 ) -> TermMatrix:
     """Count every word of every ``text``. Each row of the matrix is labelled with ``keep``."""
-    local = save_step(_encode_locally(docs, keep, shard_bytes))
-    mentions = local.select("shard", F.posexplode("words").alias("local", "word"))
-    dictionary = _number_words(mentions)
-    hubs = hubs_among(dictionary.selectExpr("xxhash64(word) AS hash", "n_shards AS count"))
-    terms = join_spread(mentions, dictionary.drop("n_shards"), ["word"], hubs, ["shard"])
+    [n_bytes] = docs.agg(F.sum(F.octet_length("text"))).first()
+    n_buckets = _BUCKETS_PER_TASK * count_heavy_tasks(docs.sparkSession)
+    n_buckets += (n_bytes or 0) // _TEXT_BYTES_PER_BUCKET
+    local = save_step(_encode_locally(docs, keep, shard_bytes, n_buckets))
+
+    n_relays = local.where("place = 0").count() // block_size(docs) + 1
+    relay = F.pmod(F.xxhash64("shard"), F.lit(n_relays)).alias("relay")
+    answers = numbered = save_step(_number_words(local.select("shard", relay, F.inline("parts"))))
+    if n_relays > 1:
+        numbered, answers = _unite_relays(numbered)
+
+    sizes = numbered.groupBy(F.lit(0).alias("all"), "bucket").agg(F.sum("n_new").alias("n"))
+    starts = with_rows_before(sizes, ["all"], "bucket", sequence_block(sizes, "bucket"))
+    every_relay = f"explode(sequence(0L, {n_relays - 1})) AS relay"
+    starts = save_step(starts.selectExpr("bucket", every_relay, "n_before"))
+    dictionary = (
+        numbered.where("n_new > 0")
+        .join(starts, _GROUP)
+        .select("n_before", "first_new", F.posexplode(F.split("new_words", " ")))
+        .selectExpr("col AS word", "n_before + first_new + pos AS term")
+    )
 
     label = local.schema["row"].dataType.simpleString()
-    encoded = local.select("shard", "row", "codes").groupBy("shard")
-    pairs = encoded.cogroup(terms.selectExpr("shard AS home", "local", "term").groupBy("home"))
     arrays = ", ".join(f"{name} BINARY" for name in CSR_TYPES)
+    terms = answers.join(starts, _GROUP).select("shard", "bucket", "numbers", "n_before")
+    pairs = local.drop("parts").groupBy("shard").cogroup(terms.groupBy("shard"))
     shards = pairs.applyInArrow(_build_shard, f"rows ARRAY<{label}>, {arrays}")
-    return TermMatrix(dictionary.select("word", "term"), shards)
+    return TermMatrix(dictionary, shards)
 
 
 def row_totals(shards: DataFrame) -> DataFrame:
@@ -87,60 +123,96 @@ def entries(shards: DataFrame) -> DataFrame:
     return expanded.select("row.*", "term", "n")
 
 
-def _encode_locally(docs: DataFrame, keep: Sequence[Column | str], shard_bytes: int) -> DataFrame:
-    """Each row's ``shard``, and its words as ``codes`` into the ``words`` on the shard's first row.
-
-    A shard is named after the increasing id of that row, so the result must be stored before use.
-    """
+def _encode_locally(
+    docs: DataFrame, keep: Sequence[Column | str], shard_bytes: int, n_buckets: int
+) -> DataFrame:
+    """A shard is named after the increasing id of its first row, so store the result before use."""
+    fields = arrow_schema(_ENCODED)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], shard_bytes):
-                (numbers, offsets), vocabulary = split_words(batch["text"][part])
-                codes, n_rows = Ragged(numbers.astype(_LOCAL_TYPE), offsets), len(offsets) - 1
-                yield pa.record_batch(
-                    {
-                        "row": batch["row"][part],
-                        "place": np.arange(n_rows),
-                        "codes": [codes.of(row).tobytes() for row in range(n_rows)],
-                        "words": list_array([0, *[len(vocabulary)] * n_rows], vocabulary),
-                    }
-                )
+                encoded = record_batch(_encode_shard(batch["text"][part], n_buckets), fields)
+                yield encoded.add_column(0, "row", batch["row"][part])
 
     labelled = docs.select(F.struct(*keep).alias("row"), "text")
-    label = labelled.schema["row"].dataType.simpleString()
-    schema = f"row {label}, place LONG, codes BINARY, words ARRAY<STRING>"
-    shard = (F.monotonically_increasing_id() - F.col("place")).alias("shard")
-    return labelled.mapInArrow(encode, schema).select(shard, "row", "codes", "words")
-
-
-def _number_words(mentions: DataFrame) -> DataFrame:
-    """Each distinct ``word`` with its ``n_shards`` and a ``term``. No number is left out."""
-    counted = mentions.groupBy("word").agg(F.count("*").alias("n_shards"))
-    placed = save_step(counted.withColumn("id", F.monotonically_increasing_id())).withColumns(
-        {"part": F.shiftright("id", _PLACE_BITS), "place": F.col("id") % 2**_PLACE_BITS}
-    )
-    # One row per partition of a shuffle, which bounds both the window and the broadcast.
-    n_before = F.sum("count").over(earlier(Window.orderBy("part")))
-    starts = placed.groupBy("part").count().select("part", F.nvl(n_before, F.lit(0)).alias("start"))
-    known = F.broadcast(mentions.sparkSession.createDataFrame(starts.toArrow()))
-    return placed.join(known, "part").selectExpr("word", "start + place AS term", "n_shards")
-
-
-def _build_shard(encoded: pa.Table, terms: pa.Table) -> pa.Table:
+    schema = f"row {labelled.schema['row'].dataType.simpleString()}, {_ENCODED}"
+    shard = F.monotonically_increasing_id() - F.col("place")
+    return labelled.mapInArrow(encode, schema).withColumn("shard", shard)
+
+
+def _encode_shard(texts: pa.Array, n_buckets: int) -> list:
+    """The columns of ``_ENCODED``. A word's code is its place among the words of all parts."""
+    words, vocabulary = split_words(texts)
+    spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    buckets = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64) % n_buckets
+    order = np.argsort(buckets)
+    firsts = np.flatnonzero(starts_of_runs(buckets[order]))
+    lists = list_array(np.append(firsts, len(order)), vocabulary.take(order))
+    parts = pa.record_batch({"bucket": buckets[order[firsts]], "words": pc.binary_join(lists, " ")})
+
+    # The high bytes of the codes are nearly all zero, so they compress best side by side.
+    codes = _inverse(order)[words.values].view(np.uint8).reshape(-1, _NUMBER_TYPE.itemsize)
+    return [
+        np.arange(len(texts)),
+        words.lengths(),
+        [zstandard.compress(codes.T.tobytes(), 1), *[None] * (len(texts) - 1)],
+        list_array([0, *[len(parts)] * len(texts)], parts.to_struct_array()),
+    ]
+
+
+def _number_words(parts: DataFrame, by: Sequence[str] = tuple(_GROUP)) -> DataFrame:
+    """Number each group's words from 0 as they arrive, so store the result before use."""
+    fields = arrow_schema(_NUMBERED)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array([], pa.string())
+        for rows in (x[part] for x in batches for part in slices(x["words"], SHARD_BYTES)):
+            words, n_known = pc.split_pattern(rows["words"], " "), len(known)
+            encoded = pa.concat_arrays([known, words.flatten()]).dictionary_encode()
+            known, offsets = encoded.dictionary, words.offsets.to_numpy()
+            numbers = encoded.indices[n_known:].to_numpy().astype(_NUMBER_TYPE)
+            news = np.maximum.accumulate(np.append(n_known, numbers + 1))[offsets]
+            answers = [numbers[start:stop].tobytes() for start, stop in pairwise(offsets.tolist())]
+            new = [news[:-1], np.diff(news), pc.binary_join(list_array(news, known), " ")]
+            yield record_batch([*rows.select(["shard", *_GROUP]).columns, answers, *new], fields)
+
+    return parts.groupBy(*by).applyInArrow(number, _NUMBERED)
+
+
+def _unite_relays(relayed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the relays' words once for each bucket, and translate the relays' answers."""
+    fields = arrow_schema(_ANSWER)
+
+    def translate(own: pa.Table, final: pa.Table) -> pa.Table:
+        table = np.frombuffer(b"".join(final.sort_by("shard")["numbers"].to_pylist()), _NUMBER_TYPE)
+        numbers = (np.frombuffer(answer, _NUMBER_TYPE) for answer in own["numbers"].to_pylist())
+        keys = own.select(["shard", *_GROUP]).columns
+        return pa.table([*keys, [table[answer].tobytes() for answer in numbers]], schema=fields)
+
+    # In place of a shard, a run of new words is known by its first number at the relay.
+    news = relayed.where("n_new > 0").selectExpr("first_new shard", *_GROUP, "new_words AS words")
+    numbered = save_step(_number_words(news, ["bucket"]))
+    own, final = (rows.select(fields.names).groupBy(_GROUP) for rows in (relayed, numbered))
+    return numbered, own.cogroup(final).applyInArrow(translate, _ANSWER)
+
+
+def _build_shard(encoded: pa.Table, answers: pa.Table) -> pa.Table:
     """One CSR shard, with the terms of each row in ascending order."""
-    terms = terms.sort_by("term")
-    n_terms = max(len(terms), 1)
-    column_of = np.zeros(n_terms, np.int64)
-    column_of[terms["local"].to_numpy()] = np.arange(len(terms))
-
-    codes = [np.frombuffer(row, _LOCAL_TYPE) for row in encoded["codes"].to_pylist()]
-    words = Ragged(column_of[np.concatenate(codes)], offsets_of([len(row) for row in codes]))
+    encoded, answers = encoded.sort_by("place"), answers.sort_by("bucket")
+    numbers = np.frombuffer(b"".join(answers["numbers"].to_pylist()), _NUMBER_TYPE)
+    sizes = pc.binary_length(answers["numbers"]).to_numpy() // _NUMBER_TYPE.itemsize
+    terms = np.repeat(answers["n_before"].to_numpy(), sizes) + numbers
+    order, n_terms = np.argsort(terms), max(len(terms), 1)
+
+    planes = np.frombuffer(zstandard.decompress(encoded["codes"][0].as_py()), np.uint8)
+    codes = np.frombuffer(planes.reshape(_NUMBER_TYPE.itemsize, -1).T.tobytes(), _NUMBER_TYPE)
+    words = Ragged(_inverse(order)[codes], offsets_of(encoded["n_codes"].to_numpy()))
     cells = np.sort(words.owners() * n_terms + words.values)
     firsts = np.flatnonzero(starts_of_runs(cells))
     arrays = {
         "indptr": np.searchsorted(firsts, words.offsets),
-        "indices": terms["term"].to_numpy()[cells[firsts] % n_terms],
+        "indices": terms[order][cells[firsts] % n_terms],
         "data": np.diff(firsts, append=len(cells)),
     }
     packed = {name: [array.astype(CSR_TYPES[name]).tobytes()] for name, array in arrays.items()}
@@ -148,6 +220,12 @@ def _build_shard(encoded: pa.Table, terms: pa.Table) -> pa.Table:
     return pa.table({"rows": rows} | packed)
 
 
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), _NUMBER_TYPE)
+    places[order] = np.arange(len(order))
+    return places
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, Ragged]]:
     """Each shard's labels, its terms, and its counts row by row."""
     for batch in batches:

@@ -95,7 +95,8 @@ def test_other_filters_are_audited_as_if_applied_one_by_one(spark):
 
 
 def test_a_word_of_every_shard_and_a_text_of_every_row_are_spread_over_tasks(spark):
-    docs = spark.range(2400).selectExpr("id AS doc_id", "'the' AS text", "'en' AS lang")
+    ids = spark.range(2400, numPartitions=16)
+    docs = ids.selectExpr("id AS doc_id", "'the' AS text", "'en' AS lang")
     with session_settings(spark, {MAX_GROUP_ROWS: "500"}), shuffle_reads(spark) as largest:
         shards = term_matrix.build_matrix(docs, shard_bytes=1).shards
         assert term_matrix.row_totals(shards).where("n_words = 1").count() == 2400

@@ -37,6 +37,7 @@ from barloom.llm.words import Ragged, utf8_bytes
 # The commonest pairs travel to every task, at 17 bytes each. All others are found by a join.
 MAX_BROADCAST_PAIRS = 1_000_000
 
+_SLICE_BYTES = 2**19
 _LONG_RUN = 16
 _ID_BITS = 32
 _SEPARATORS = ",|;"
@@ -83,8 +84,13 @@ class Links(NamedTuple):
     n_links: np.ndarray
 
 
-def align(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """Add the packed ``alignment`` of each ``text``, with its tokens, groups and links counted."""
+def align(docs: DataFrame, pair: TokenizerPair, with_digest: bool = False) -> DataFrame:
+    """Add the packed ``alignment`` of each ``text``, with its tokens, groups and links counted.
+
+    The digest is ``groups_sha256``, of the ids written as ``a1,a2|b1;a3|b2,b3``, or "" without any.
+    """
+    n_ids = max(len(pair.a_bytes.offsets), len(pair.b_bytes.offsets)) if with_digest else 0
+    spellings = pa.array([f"{token}{mark}" for token in range(n_ids) for mark in _SEPARATORS])
     # Each task gets its own copy of this list.
     encoders = []
 
@@ -96,9 +102,11 @@ def align(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         borders = aligned.borders()
         sizes = np.diff(borders)
         links = Ragged(sizes[::2] * sizes[1::2], np.searchsorted(borders[::2], aligned.ids.offsets))
-        return [a.lengths(), b.lengths(), links.lengths(), links.sums(links.values), aligned.pack()]
+        counts = [a.lengths(), b.lengths(), links.lengths(), links.sums(links.values)]
+        return [*counts, aligned.pack(), *([_digests(aligned, spellings)] if with_digest else [])]
 
-    return with_computed(docs, "text", compute, _ALIGNED)
+    schema = f"{_ALIGNED}, groups_sha256 STRING" if with_digest else _ALIGNED
+    return with_computed(docs, "text", compute, schema, _SLICE_BYTES)
 
 
 def with_groups(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -123,21 +131,6 @@ def with_groups(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
     return with_computed(aligned, "alignment", compute, _GROUPS)
 
 
-def with_digest(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """Add ``groups_sha256``, of the ids written as ``a1,a2|b1;a3|b2,b3``. Empty without tokens."""
-    id_type, n_ids = pair.id_type, max(len(pair.a_bytes.offsets), len(pair.b_bytes.offsets))
-    spellings = pa.array([f"{token}{mark}" for mark in _SEPARATORS for token in range(n_ids)])
-
-    def compute(packed: pa.Array) -> list:
-        ids, is_b = Alignments.unpack(packed, id_type)
-        marks = (is_b != np.roll(is_b, -1)) * (is_b + np.int32(1))
-        data, offsets = utf8_bytes(spellings.take(marks * n_ids + ids.values))
-        spans = pairwise(offsets[ids.offsets].tolist())
-        return [[hashlib.sha256(data[i : j - 1]).hexdigest() if i < j else "" for i, j in spans]]
-
-    return with_computed(aligned, "alignment", compute, "groups_sha256 STRING")
-
-
 def count_pairs(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
     """Each linked ``a_id`` and ``b_id``, the ``n_docs`` that hold it, and whether it ``is_best``
     among the pairs of its A id. B's vocabulary bounds their number."""
@@ -229,6 +222,15 @@ def links_of(aligned: Alignments) -> Links:
     return Links(pairs, numbers, n_links)
 
 
+def _digests(aligned: Alignments, spellings: pa.Array) -> list[str]:
+    """``spellings`` has each id with each separator, and a change of side picks the right one."""
+    ids, is_b = aligned
+    marks = (is_b != np.roll(is_b, -1)) * (is_b + np.int32(1))
+    data, offsets = utf8_bytes(spellings.take(ids.values * np.int32(len(_SEPARATORS)) + marks))
+    spans = pairwise(offsets[ids.offsets].tolist())
+    return [hashlib.sha256(data[i : j - 1]).hexdigest() if i < j else "" for i, j in spans]
+
+
 def _without_repeats(aligned: Alignments) -> tuple[Alignments, np.ndarray | None]:
     """Keep each id once on either side of a long group, weighted by how often it stood there."""
     (ids, offsets), borders = aligned.ids, aligned.borders()

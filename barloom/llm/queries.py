@@ -179,9 +179,9 @@ def token_alignments(
     names = (_BYTE_TOKENIZER, _PIECE_TOKENIZER)
     pair = TokenizerPair(*(_tokenizer_file(name, tokenizer_dir) for name in names))
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    aligned = save_step(alignment.align(docs, pair).drop("text"))
+    aligned = save_step(alignment.align(docs, pair, with_digest=True).drop("text"))
     scored = alignment.score_links(aligned, save_step(alignment.count_pairs(aligned, pair)), pair)
-    return alignment.with_digest(scored, pair).select(
+    return scored.select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
 

@@ -23,10 +23,10 @@ from barloom.llm.batches import list_array, offsets_of, slices
 from barloom.llm.words import Ragged, number_pieces, utf8_bytes
 
 _PIECE_SPACE = "▁"
-_MAX_KNOWN_BYTES = 6 * 2**20
+_MAX_KNOWN_BYTES = 3 * 2**20
 _WORDS_PER_CALL = 200
-# The libraries need some hundred bytes of memory for each byte that they encode at once.
-_BYTES_PER_CALL = 2**16
+# Encoding needs some hundred bytes of memory for each byte that is given at once.
+_BYTES_PER_CALL = 2**15
 
 
 class TokenizerPair:
@@ -98,10 +98,11 @@ class PairEncoder:
         data, offsets = utf8_bytes(words)
         is_border = ~_follows_no_space(data, offsets)
         is_border[::_WORDS_PER_CALL] = is_border[-1] = True
-        joined, ids = _strings(data, offsets[is_border]), []
-        for part in slices(joined, _BYTES_PER_CALL):
-            encoded = self._a.encode_batch_fast(joined[part].to_pylist(), add_special_tokens=False)
-            ids += [np.array(encoding.ids, self._pair.id_type) for encoding in encoded]
+        ids = []
+        # Given one text at a time, the library stays on the task's own core.
+        for joined in _strings(data, offsets[is_border]).to_pylist():
+            [encoding] = self._a.encode_batch_fast([joined], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, self._pair.id_type))
         tokens = np.concatenate([self._a_ids.values[:0], *ids])
         ends = offsets_of(self._pair.a_bytes.lengths()[tokens])
         return Ragged(tokens, np.searchsorted(ends, offsets))

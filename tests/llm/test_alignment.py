@@ -148,9 +148,9 @@ def test_a_text_of_ten_megabytes_is_aligned_whole(spark, pair):
 def test_null_ids_repeated_rows_and_clashing_columns_with_any_broadcast(spark, pair, limit):
     rows = corpus.unruly_documents()
     extras = dict.fromkeys(["row", "rare", "more", "pair", "n_docs", "N_BEST"], F.lit("other"))
-    aligned = alignment.align(corpus.with_clashes(documents(spark, rows)).withColumns(extras), pair)
-    scored = alignment.score_links(aligned, alignment.count_pairs(aligned, pair), pair, limit)
-    found = alignment.with_digest(scored, pair)
+    docs = corpus.with_clashes(documents(spark, rows)).withColumns(extras)
+    aligned = alignment.align(docs, pair, with_digest=True)
+    found = alignment.score_links(aligned, alignment.count_pairs(aligned, pair), pair, limit)
     assert rows_of(found, *FIGURES) == sorted(figures_of([row[1] for row in rows]))
     corpus.assert_clashes_survive(found)
 

@@ -86,6 +86,23 @@ def starts_of_runs(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def runs_of_flags(flags: np.ndarray) -> np.ndarray:
+    """Two rows: where each run of true flags starts, and where it stops."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
+
+
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned values, several times as fast if they are hashes.
+
+    Positions ride in the low bits through a plain sort, which leaves next to nothing out of order.
+    """
+    hashes, n_bits = hashes.astype(np.uint64, copy=False), len(hashes).bit_length()
+    tagged = hashes >> n_bits << n_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    rough = (tagged & 2**n_bits - 1).view(np.int64)
+    return rough[np.argsort(hashes[rough], kind="stable")]
+
+
 def list_array(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

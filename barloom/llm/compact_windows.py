@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from barloom.llm.batches import ranges, starts_of_runs
+from barloom.llm.batches import ranges, stable_order, starts_of_runs
 from barloom.llm.words import Ragged
 
 _POSITION_BITS = 32
@@ -98,7 +98,7 @@ def sliding_jaccard(a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
 
 def _sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
     """A token counts in the windows that hold it but not its previous occurrence."""
-    order = np.argsort(tokens, kind="stable")
+    order = stable_order(tokens)
     previous = np.where(starts_of_runs(tokens[order]), -1, np.roll(order, 1))
     n_entering = np.bincount(np.maximum(previous, order - width) + 1, minlength=len(tokens))
     return (np.cumsum(n_entering) - np.arange(len(tokens)))[: len(tokens) - width + 1]

@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import arrow_schema, offsets_of, record_batch, stable_order, starts_of_runs
 from barloom.llm.tables import columns_except, save_step
-from barloom.session import count_heavy_tasks
 
 # Integer arrays of a pack. If they come in several parts, those belong end to end.
 PACKED = "pack INT, part INT, arrays ARRAY<BINARY>"
 
-_PACKS_PER_TASK = 4
+_PACKS_PER_TASK = 8
 
 # From columns that are sorted by key, and the position of each key's first row, to their totals.
 Combine = Callable[[Sequence[np.ndarray], np.ndarray], list[np.ndarray]]
@@ -72,7 +71,7 @@ class KeyGroups:
 @dataclass(frozen=True)
 class _Routes:
     """Packs and groups have numbers of ``n_levels`` digits, and a key's hash names the group that
-    totals it. Each level puts one digit of that name in place of the sender's, the highest first."""
+    totals it. Each level puts one digit of that name in place of the sender's, from the top."""
 
     n_levels: int
     base: int
@@ -101,7 +100,7 @@ class Packing:
     def pack_of(self, doc_id: str) -> Column:
         return F.pmod(F.xxhash64(doc_id), F.lit(self.n_packs)).cast("int").alias("pack")
 
-    def apply(self, function: Callable[..., Sequence], schema: str, *tables: DataFrame) -> DataFrame:
+    def apply(self, function: Callable[..., list], schema: str, *tables: DataFrame) -> DataFrame:
         """Give ``function`` a pack's number and its rows of each table, for the columns of
         ``schema``."""
         fields = arrow_schema(schema)
@@ -116,8 +115,9 @@ class Packing:
             for number, table in enumerate(tables)
         ]
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-        n_tasks = max(count_heavy_tasks(rows.sparkSession), self.n_packs // _PACKS_PER_TASK)
-        dealt = rows.repartitionById(min(n_tasks, self.n_packs), "pack")
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_waves = self.n_packs // (n_cores * _PACKS_PER_TASK) + 1
+        dealt = rows.repartitionById(n_cores * n_waves, "pack")
         return dealt.groupBy("pack").applyInArrow(of_group, schema)
 
     def share_totals(

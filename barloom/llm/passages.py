@@ -4,10 +4,11 @@ A stretch of ``min_words`` words is repeated if a document with a smaller id has
 shingles are similar enough. Overlapping repeated stretches form a passage.
 
 1. For each of several hash functions, compact windows group a text's stretches by their min-hash.
+   Stretches with too many shingles of their own to match anything are left out; see ``regions``.
 2. Every window is linked to the first window in the corpus with its signature. So a passage in a
    million documents makes a million links, not their square.
-3. An interval join finds the stretches that enough hash functions link to one earlier document.
-4. Those are verified on the words of both documents.
+3. An interval join finds the stretches that enough hash functions link to earlier documents.
+4. Those are verified on the words of the documents that they are linked to.
 5. A stretch whose signatures are mostly old, but that could not be verified, may have been linked
    to the wrong documents. Such stretches are matched by their exact words, so that no exact repeat
    escapes.
@@ -18,123 +19,126 @@ Steps 3 to 5 only spare the last one work. A near repeat escapes only if it has
 common with any of its sources: by default, 1 in 4,096 lone stretches at the threshold.
 
 Positions count words from 0, and case is ignored for A to Z. A null text has no passages, nor has
-a row without an id. Rows with one ``doc_id`` are one document, whose text is the one with the least
-hash; rows with another text are left alone. Result columns replace any of the same name.
+a row without an id, and an empty table gives no rows. Rows with one ``doc_id`` are one document,
+whose text is the one with the least hash; rows with another text are left alone. Of equal sources,
+the one with the smallest id is named. A text of any length is taken whole by one task, which needs
+some 30 times its size in memory, or more if it repeats a few words throughout. Result columns
+replace any of the same name.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import (
     arrow_schema,
+    binary_as_rows,
     list_array,
     offsets_of,
     ranges,
     record_batch,
+    rows_as_binary,
+    runs_of_flags,
     slices,
     starts_of_runs,
-    with_computed,
-)
-from barloom.llm.compact_windows import (
-    Intervals,
-    clip_to,
-    compact_windows,
-    covered,
-    sliding_jaccard,
 )
+from barloom.llm.compact_windows import Intervals, clip_to, covered, sliding_jaccard
 from barloom.llm.hubs import find_hubs, join_spread
-from barloom.llm.stretch_join import (
-    OFFERED,
-    SETTLED,
-    SOUGHT,
-    flag_starts,
-    runs_of_flags,
-    similar_stretches,
-    unnest,
-)
-from barloom.llm.tables import columns_except, one_per_id, save_step, unused_name, with_group_totals
-from barloom.llm.words import WORD, Ragged, hash_runs, hash_shingles, hash_words, scramble
-
-# ``first`` and ``last`` are positions at which stretches start. ``shift`` leads from a position
-# to the matching one in the source.
-_WINDOW = "signature LONG, doc_id LONG, centre INT, first INT, last INT, role BYTE"
-_CANDIDATES = (
-    "candidates ARRAY<STRUCT<source_id LONG, shift INT, first INT, last INT>>, "
-    "suspects ARRAY<STRUCT<first INT, last INT>>"
-)
-_BLOCK = "source_id LONG, block INT, words BINARY"
+from barloom.llm.packs import Packing, least_pairs, maxima, unpacked
+from barloom.llm.regions import Regions, find_regions, per_stretch
+from barloom.llm.stretch_join import TILE, cut_tiles, similar_stretches
+from barloom.llm.tables import columns_except, save_step, unused_name, with_group_totals
+from barloom.llm.words import hash_runs, scramble, utf8_bytes, word_bounds
+
 _PASSAGE = "start INT, stop INT, source_id LONG, source_start INT, similarity DOUBLE"
+# A region's passages, its suspect stretches, and the runs of its linked stretches that are left.
 _VERDICT = (
     f"doc_id LONG, variant LONG, passages ARRAY<STRUCT<{_PASSAGE}>>, "
-    "starts ARRAY<INT>, digests ARRAY<LONG>, "
-    "unverified ARRAY<STRUCT<first INT, last INT>>, signatures ARRAY<LONG>"
+    "starts ARRAY<INT>, digests ARRAY<LONG>, unverified ARRAY<STRUCT<start INT, length INT>>"
 )
 _CUT_TEXT = "text STRING, n_removed_words LONG"
 
-# A window's place among those with its signature in one slice of texts.
-_ALONE, _LEADER, _FOLLOWER = 0, 1, 2
-_SLICE_BYTES = 3 * 2**20
-_LINKS_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 2**11
 _BLOCK_WORDS = 128
+_NOBODY = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """A source that ``min_hashes`` of the ``n_hashes`` hash functions agree on is tried first."""
+    """Stretches that ``min_hashes`` of the ``n_hashes`` hash functions link are verified first.
+
+    ``pack_bytes`` of text are worked on at once, and ``fan_in`` packs are totalled at once. Those
+    two change only the plan.
+    """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.75
     n_hashes: int = 6
     min_hashes: int = 3
+    pack_bytes: int = 6 * 2**20
+    fan_in: int = 1024
 
     def __post_init__(self) -> None:
         if not (1 <= self.min_hashes <= self.n_hashes and 1 <= self.shingle_words < self.min_words):
             raise ValueError("min_hashes must fit n_hashes, and shingles be shorter than passages")
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
+        if self.pack_bytes < 1 or self.fan_in < 2:
+            raise ValueError("pack_bytes must be at least 1, and fan_in at least 2")
 
     @property
     def width(self) -> int:
         """The number of shingles in a stretch."""
         return self.min_words - self.shingle_words + 1
 
+    def may_match(self, n_others: np.ndarray, echoes: np.ndarray, least_size: int) -> np.ndarray:
+        """Whether the stretch at each word could be similar to one of another document that has
+        ``least_size`` or more distinct shingles. At best, that has all its shared ones."""
+        n_shared = per_stretch(n_others > 0, self.width)
+        n_own = per_stretch((n_others == 0) & ~echoes, self.width)
+        return n_shared / (np.maximum(n_shared, least_size) + n_own) >= self.threshold
+
+
+class _Links(NamedTuple):
+    """Stretches of regions. ``shifts`` lead from a start there to the position in the source."""
+
+    spans: Intervals
+    source_ids: np.ndarray
+    shifts: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Links":
+        spans = Intervals(*(column[chosen] for column in self.spans))
+        return _Links(spans, self.source_ids[chosen], self.shifts[chosen])
+
+    def leaving(self, regions: Regions) -> "_Links":
+        """Those that lead to another document."""
+        return self.take(self.source_ids != regions.excerpts.doc_ids[self.spans.group])
+
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per passage: ``doc_id``, the hash of its text as ``variant``, the words from
     ``start`` to below ``stop``, ``source_id``, ``source_start``, and the least ``similarity`` of
     its stretches. Passages of one document may overlap."""
-    rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    shared = _shared_windows(_windows(rows, search))
-    hubs = find_hubs(shared.where(F.col("role") == _FOLLOWER), "signature")
-    links = _link_to_first_windows(shared, hubs)
-    per_document = links.groupBy("doc_id").agg(F.collect_set("link").alias("links"))
-    joined = with_computed(
-        per_document, "links", lambda x: _join_intervals(x, search), _CANDIDATES, _LINKS_AT_ONCE
-    )
-    elsewhere = [
-        F.filter(name, lambda link: link["source_id"] != F.col("doc_id")).alias(name)
-        for name in ("candidates", "links")
-    ]
-    cases = joined.select("doc_id", *elsewhere, "suspects")
-    open_cases = save_step(cases.where("size(suspects) > 0 OR size(links) > 0"))
+    packing, packs = find_regions(docs, search)
+    origins = _first_windows(packing, packs, search)
+    blocks = _source_blocks(packing, packs, origins, search)
+
+    def judge(_pack: int, own: pa.RecordBatch, *evidence: pa.RecordBatch) -> list:
+        return _judge(Regions.read(own), *evidence, search)
 
-    texts = one_per_id(rows, "doc_id", F.xxhash64("text"))
-    evidence = open_cases.join(_source_blocks(open_cases, texts, search), "doc_id", "left")
-    verdicts = save_step(_verify(evidence.join(texts, "doc_id"), search))
+    verdicts = save_step(packing.apply(judge, _VERDICT, packs, origins, blocks))
     verified = verdicts.select("doc_id", "variant", F.inline("passages"))
     exact = save_step(_exact_repeats(verdicts, search))
-    regions = _open_spans(shared, hubs, verdicts, exact, search).join(texts, "doc_id")
-    near = _join_neighbours(similar_stretches(regions, search))
-    return verified.unionByName(exact).unionByName(near)
+    near = similar_stretches(_open_tiles(packing, packs, verdicts, exact, search), search)
+    return verified.unionByName(exact).unionByName(_join_neighbours(near))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -156,8 +160,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
             for part in slices(texts):
-                rows = map(_cut_words, texts[part].to_pylist(), spans[part].to_pylist())
-                yield record_batch(list(zip(*rows)), fields).to_struct_array()
+                yield record_batch(_cut_words(texts[part], spans[part]), fields).to_struct_array()
 
     is_same_text = F.col(name)["variant"] == F.xxhash64("text")
     listed = F.when(is_same_text, F.sort_array(F.col(name)["passages"])).otherwise(F.array())
@@ -166,185 +169,162 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         F.col(name).isNotNull().alias("shares_passage"),
         listed.alias("passages"),
     )
-    new_columns = F.inline(F.array(cut("text", "passages")))
-    return marked.select(*columns_except(marked, "text"), new_columns)
-
-
-def _windows(rows: DataFrame, search: PassageSearch) -> DataFrame:
-    fields = arrow_schema(_WINDOW)
-    seeds = scramble(np.arange(1, search.n_hashes + 1, dtype=np.uint64))
-
-    def of_slice(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-        shingles, parts = hash_shingles(hash_words(texts), search.shingle_words), []
-        for seed in seeds:
-            hashes = Ragged(scramble(shingles.values ^ seed), shingles.offsets)
-            text, left, centre, right = compact_windows(hashes, search.width)
-            signature = hashes.values[hashes.offsets[text] + centre].view(np.int64)
-            first = np.maximum(left, centre - search.width + 1)
-            last = np.minimum(centre, right - search.width + 1)
-            parts.append(np.stack([signature, doc_ids[text], centre, first, last]))
-        table = np.hstack(parts)
-        order = np.lexsort(table[2::-1])
-        is_first, roles = starts_of_runs(table[0, order]), np.empty(len(order), np.int8)
-        roles[order] = np.select([~is_first, ~np.roll(is_first, -1)], [_FOLLOWER, _LEADER], _ALONE)
-        return record_batch([*table, roles], fields)
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
-                yield of_slice(batch["doc_id"][part].to_numpy(), batch["text"][part])
-
-    return rows.mapInArrow(of_batches, _WINDOW)
-
-
-def _shared_windows(windows: DataFrame) -> DataFrame:
-    """The windows whose signature comes again, with the first of them as their ``origin``. A first
-    window that is alone in its slice appears only as an origin.
-
-    All windows are shuffled only once. A signature gathers one window per slice of texts, however
-    common it is. Followers are salted past that, and have to ask their leaders for the origin.
+    is_cut = F.size("passages") > 0
+    return marked.withColumn(name, cut(F.when(is_cut, F.col("text")), "passages")).select(
+        *columns_except(marked, "text"),
+        F.when(is_cut, F.col(name)["text"]).otherwise(F.col("text")).alias("text"),
+        F.col(name)["n_removed_words"].alias("n_removed_words"),
+    )
+
+
+def _first_windows(packing: Packing, packs: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each signature of a pack, the document and position of the first window that has it."""
+
+    def earliest(own: pa.RecordBatch) -> list[np.ndarray]:
+        regions = Regions.read(own)
+        return regions.signatures(search).entries(least_pairs, *_window_places(regions))
+
+    return packing.share_totals(earliest, least_pairs, packs)
+
+
+def _window_places(regions: Regions) -> tuple[np.ndarray, np.ndarray]:
+    owners = regions.windows.group
+    return regions.excerpts.doc_ids[owners], regions.excerpts.starts[owners] + regions.centres
+
+
+def _link_windows(regions: Regions, origins: pa.RecordBatch, search: PassageSearch) -> _Links:
+    """A link from every window but the first of its signature to that one."""
+    source_ids, theirs = map(regions.signatures(search).spread, unpacked(origins))
+    doc_ids, ours = _window_places(regions)
+    links = _Links(regions.windows, source_ids, theirs - regions.centres)
+    return links.take((source_ids != doc_ids) | (theirs != ours))
+
+
+def _join_intervals(links: _Links, search: PassageSearch) -> tuple[_Links, np.ndarray]:
+    """The runs of links with one source and shift that touch a stretch which enough hash functions
+    link, and for each whether enough of them agree on its source.
+
+    One function's intervals never overlap in a text, so the depth of an overlap counts functions.
+    Runs are joined across short gaps, whose words would be compared anyway.
     """
-    is_follower = F.col("role") == _FOLLOWER
-    place = F.struct("doc_id", "centre")
-    same_signature = Window.partitionBy("signature", F.when(is_follower, F.col("doc_id")))
-    placed = windows.withColumn("origin", F.min(place).over(same_signature))
-    return save_step(placed.where((F.col("role") != _ALONE) | (F.col("origin") != place)))
-
-
-def _link_to_first_windows(shared: DataFrame, hubs: DataFrame | None) -> DataFrame:
-    """A ``link`` from every window but the first of its signature to that one."""
-    is_follower = F.col("role") == _FOLLOWER
-    place = F.struct("doc_id", "centre")
-    leaders = shared.where(F.col("role") == _LEADER).select("signature", "origin").distinct()
-    asking = shared.where(is_follower).drop("origin")
-    followers = join_spread(asking, leaders, ["signature"], hubs, ["doc_id"])
-    linked = shared.where(~is_follower).unionByName(followers).where(F.col("origin") != place)
-    link = "origin.doc_id AS source_id, origin.centre - centre AS shift, first, last, signature"
-    return linked.selectExpr("doc_id", f"struct({link}) AS link")
-
-
-def _join_intervals(links: pa.ListArray, search: PassageSearch) -> list[pa.Array]:
-    """The columns of ``_CANDIDATES``. One hash function's intervals never overlap in a text, so
-    the depth of an overlap counts functions."""
-    table = np.stack(unnest(links))
-    owners, sources, shifts, firsts, lasts, _ = table[:, np.lexsort(table[2::-1])]
-
-    by_source = Intervals(np.cumsum(starts_of_runs(owners, sources)), firsts, lasts)
-    agreed = clip_to(by_source, covered(by_source, search.min_hashes))
-    begins_alignment = starts_of_runs(owners, sources, shifts)
-    runs = covered(agreed._replace(group=(np.cumsum(begins_alignment) - 1)[agreed.group]), 1)
+    links = links.take(np.lexsort((links.shifts, links.source_ids, links.spans.group)))
+    (owners, firsts, lasts), source_ids, shifts = links
+    begins_alignment = starts_of_runs(owners, source_ids, shifts)
+    runs = covered(Intervals(np.cumsum(begins_alignment) - 1, firsts, lasts + search.width), 1)
     link = np.flatnonzero(begins_alignment)[runs.group]
+    spans = Intervals(owners[link], runs.first, runs.last - search.width)
 
-    # If fewer of a stretch's windows than this are linked, it is the first with enough
-    # signatures, and any copy of it becomes a candidate.
-    suspects = covered(Intervals(owners, firsts, lasts), search.n_hashes - search.min_hashes + 1)
-
-    def per_owner(of: np.ndarray, **columns: np.ndarray) -> pa.Array:
-        structs = pa.StructArray.from_arrays(list(columns.values()), list(columns))
-        return list_array(np.searchsorted(of, np.arange(len(links) + 1)), structs)
+    def touches_enough(groups: np.ndarray) -> np.ndarray:
+        deep = covered(links.spans._replace(group=groups), search.min_hashes)
+        overlaps = clip_to(spans._replace(group=groups[link]), deep)
+        return np.bincount(overlaps.group, minlength=len(link)) > 0
 
-    alignments = {"source_id": sources[link], "shift": shifts[link]}
-    return [
-        per_owner(owners[link], **alignments, first=runs.first, last=runs.last),
-        per_owner(suspects.group, first=suspects.first, last=suspects.last),
-    ]
+    is_agreed = touches_enough(np.cumsum(starts_of_runs(owners, source_ids)))
+    within_source = spans._replace(first=np.maximum(spans.first, -shifts[link]))
+    chosen = touches_enough(owners) & (within_source.first <= spans.last)
+    return _Links(within_source, source_ids[link], shifts[link]).take(chosen), is_agreed[chosen]
 
 
-def _source_blocks(open_cases: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each document, the ``blocks`` of hashed source words that its candidates point at.
+def _source_blocks(
+    packing: Packing, packs: DataFrame, origins: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """For each pack, the blocks of hashed source ``words`` that its candidates point at.
 
-    A source is split into words once, however many documents ask for it.
+    A block is cut once, however many packs ask for it. Words outside the source's regions are given
+    as all different, which can only lower a similarity.
     """
-    fields = arrow_schema(_BLOCK)
-
-    def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words = hash_words(batch["text"][part])
-                rows = [
-                    (row["doc_id"], n, words.of(at)[n * _BLOCK_WORDS :][:_BLOCK_WORDS].tobytes())
-                    for at, row in enumerate(batch[part].drop_columns("text").to_pylist())
-                    for n in row["blocks"]
-                ]
-                yield record_batch(list(zip(*rows)), fields)
-
-    first_block = f"greatest(first + shift, 0) div {_BLOCK_WORDS}"
-    last_block = f"(last + shift + {search.min_words - 1}) div {_BLOCK_WORDS}"
-    blocks = F.explode(F.expr(f"sequence(int({first_block}), int({last_block}))")).alias("block")
-    candidates = open_cases.select("doc_id", F.inline("candidates"))
-    wanted = candidates.select("doc_id", "source_id", blocks).distinct()
-    per_source = wanted.groupBy("source_id").agg(F.collect_set("block")).toDF("doc_id", "blocks")
-    contents = per_source.join(texts, "doc_id").mapInArrow(cut_blocks, _BLOCK)
-    hubs = find_hubs(candidates, "source_id")
-    delivered = join_spread(wanted, contents, ["source_id", "block"], hubs, ["doc_id"])
-    return delivered.groupBy("doc_id").agg(F.collect_list(F.struct(*fields.names)).alias("blocks"))
-
-
-def _verify(evidence: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each document's verified passages, a digest of every suspect stretch that is left, and all
-    linked stretches that are left, with the signatures that link them."""
-    fields = arrow_schema(_VERDICT)
-
-    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                yield record_batch(_judge(batch[part], search), fields)
-
-    return evidence.withColumn("variant", F.xxhash64("text")).mapInArrow(judge_all, _VERDICT)
-
-
-def _judge(evidence: pa.RecordBatch, search: PassageSearch) -> list:
+
+    def ask(pack: int, own: pa.RecordBatch, firsts: pa.RecordBatch) -> list:
+        regions = Regions.read(own)
+        links = _link_windows(regions, firsts, search).leaving(regions)
+        (spans, source_ids, shifts), _ = _join_intervals(links, search)
+        lows = (spans.first + shifts) // _BLOCK_WORDS
+        n_blocks = (spans.last + shifts + search.min_words - 1) // _BLOCK_WORDS - lows + 1
+        blocks = np.stack([ranges(lows, n_blocks), np.repeat(source_ids, n_blocks)])
+        blocks = blocks[:, np.lexsort(blocks)]
+        blocks = blocks[:, starts_of_runs(*blocks)]
+        return [np.full(blocks.shape[1], pack), *blocks]
+
+    def cut(_pack: int, own: pa.RecordBatch, asked: pa.RecordBatch) -> list:
+        excerpts = Regions.read(own).excerpts
+        blocks, source_ids = (column.to_numpy()[:, None] for column in asked.columns)
+        positions = blocks * _BLOCK_WORDS + np.arange(_BLOCK_WORDS)
+        places = excerpts.places(source_ids, positions)
+        unknown = scramble(positions.view(np.uint64))
+        words = np.where(places < 0, unknown, excerpts.words.values[places])
+        return [*asked.columns, rows_as_binary(words)]
+
+    wanted = save_step(packing.apply(ask, "pack INT, block INT, source_id LONG", packs, origins))
+    requests = wanted.select(packing.pack_of("source_id"), "block", "source_id").distinct()
+    contents = packing.apply(cut, "block INT, source_id LONG, words BINARY", packs, requests)
+    hubs = find_hubs(wanted, "source_id")
+    return join_spread(wanted, contents, ["source_id", "block"], hubs, ["pack"])
+
+
+def _judge(
+    regions: Regions, origins: pa.RecordBatch, blocks: pa.RecordBatch, search: PassageSearch
+) -> list:
     """The columns of ``_VERDICT``."""
-    words, claims, pairs = hash_words(evidence["text"]), [], []
-    is_open = Ragged(np.zeros(len(words.values), bool), words.offsets)
-    for row, case in enumerate(evidence.select(["suspects", "candidates", "blocks"]).to_pylist()):
-        own_words, own_starts = words.of(row), is_open.of(row)[: 1 - search.min_words]
-        for suspect in case["suspects"]:
-            own_starts[suspect["first"] : suspect["last"] + 1] = True
-        blocks = {(x["source_id"], x["block"]): x["words"] for x in case["blocks"] or ()}
-        for candidate in case["candidates"]:
-            source, shift = candidate["source_id"], candidate["shift"]
-            first, stop = max(candidate["first"], -shift), candidate["last"] + search.min_words
-            theirs = _read_words(blocks, source, first + shift, min(stop, len(own_words)) + shift)
-            claims.append((row, first, source, shift))
-            pairs.append((own_words[first : first + len(theirs)], theirs))
-
-    passages = [[] for _ in range(len(evidence))]
-    is_verified = Ragged(np.zeros(len(words.values), bool), words.offsets)
-    for pair, low, high, start, end, least in _compare(pairs, search):
-        row, first, source, shift = claims[pair]
-        is_verified.of(row)[first + low : first + high] = True
-        passages[row].append((first + start, first + end, source, first + start + shift, least))
-
-    places = np.flatnonzero(is_open.values & ~is_verified.values)
-    offsets = np.searchsorted(places, words.offsets)
-    starts = places - np.repeat(words.offsets[:-1], np.diff(offsets))
-    digests = hash_runs(words.values, search.min_words)[places].view(np.int64)
-    lists = [list_array(offsets, values) for values in (starts, digests)]
-    unverified = _unverified(evidence["links"], is_verified, search)
-    return [evidence["doc_id"], evidence["variant"], passages, *lists, *unverified]
-
-
-def _unverified(links: pa.ListArray, is_verified: Ragged, search: PassageSearch) -> list[pa.Array]:
-    """The last two columns of ``_VERDICT``."""
-    owners, _, _, firsts, lasts, signatures = unnest(links)
-    is_linked = flag_starts(is_verified, Intervals(owners, firsts, lasts), search.min_words)
-    lows, highs = runs_of_flags(is_linked & ~is_verified.values)
-    texts = np.searchsorted(is_verified.offsets, lows, "right") - 1
-    origins, rows = is_verified.offsets[texts], np.arange(len(links) + 1)
-    runs = Intervals(texts, lows - origins, highs - origins - 1)
-    spans = pa.StructArray.from_arrays([runs.first, runs.last], ["first", "last"])
-    needed = np.unique(clip_to(Intervals(owners, firsts, lasts), runs).group)
+    excerpts, links = regions.excerpts, _link_windows(regions, origins, search)
+    outward, offsets = links.leaving(regions), regions.excerpts.words.offsets
+    passages, is_verified = _verify(regions, outward, blocks, search)
+
+    # If fewer of a stretch's windows than this are linked, it is the first with enough
+    # signatures, and any copy of it becomes a candidate.
+    suspects = covered(links.spans, search.n_hashes - search.min_hashes + 1)
+    places = np.flatnonzero(regions.stretches_in(suspects) & ~is_verified)
+    digests = hash_runs(excerpts.words.values, search.min_words, places).view(np.int64)
+    lows, highs = runs_of_flags(regions.stretches_in(outward.spans) & ~is_verified)
+    left = pa.StructArray.from_arrays([excerpts.positions(lows), highs - lows], ["start", "length"])
     return [
-        list_array(np.searchsorted(texts, rows), spans),
-        list_array(np.searchsorted(owners[needed], rows), signatures[needed]),
+        excerpts.doc_ids,
+        excerpts.variants,
+        passages,
+        list_array(np.searchsorted(places, offsets), excerpts.positions(places)),
+        list_array(np.searchsorted(places, offsets), digests),
+        list_array(np.searchsorted(lows, offsets), left),
     ]
 
 
-def _read_words(blocks: dict, source_id: int, start: int, stop: int) -> np.ndarray:
-    numbers = range(start // _BLOCK_WORDS, (stop - 1) // _BLOCK_WORDS + 1)
-    words = np.frombuffer(b"".join(blocks.get((source_id, n), b"") for n in numbers), np.uint64)
-    return words[start % _BLOCK_WORDS :][: max(stop - start, 0)]
+def _verify(
+    regions: Regions, outward: _Links, blocks: pa.RecordBatch, search: PassageSearch
+) -> tuple[list[list[tuple]], np.ndarray]:
+    """The passages of each region, and for each word whether its stretch is in one.
+
+    Sources that enough hash functions agree on go first. Others are tried on what those leave.
+    """
+    words, starts = regions.excerpts.words, regions.excerpts.starts.tolist()
+    blocks = blocks.sort_by([("source_id", "ascending"), ("block", "ascending")])
+    source_words = binary_as_rows(blocks["words"], "u8", _BLOCK_WORDS).ravel()
+    names = zip(blocks["source_id"].to_pylist(), blocks["block"].to_pylist())
+    block_starts = {name: number * _BLOCK_WORDS for number, name in enumerate(names)}
+    passages, (is_verified, is_gone) = [[] for _ in starts], np.zeros((2, len(words.values)), bool)
+
+    def aligned_words(region: int, first: int, last: int, source_id: int, shift: int) -> tuple:
+        ours = words.of(region)[first : last + search.min_words]
+        block, depth = divmod(first + shift, _BLOCK_WORDS)
+        return ours, source_words[block_starts[source_id, block] + depth :][: len(ours)]
+
+    def try_out(links: _Links) -> None:
+        claims = np.column_stack([*links.spans, links.source_ids, links.shifts]).tolist()
+        pairs = [aligned_words(*claim) for claim in claims]
+        for pair, low, high, start, stop, least in _compare(pairs, search):
+            region, first, _, source_id, shift = claims[pair]
+            origin, ours = words.offsets[region] + first, starts[region] + first
+            is_verified[origin + low : origin + high] = True
+            if not is_gone[origin + start : origin + stop].all():
+                is_gone[origin + start : origin + stop] = True
+                found = ours + start, ours + stop, source_id, first + shift + start, least
+                passages[region].append(found)
+
+    candidates, is_agreed = _join_intervals(outward, search)
+    try_out(candidates.take(is_agreed))
+    others = candidates.take(~is_agreed)
+    is_left = regions.stretches_in(others.spans) & ~is_verified
+    left = clip_to(others.spans, regions.spans_of(is_left))
+    others = others.take(left.group)
+    try_out(others._replace(spans=left._replace(group=others.spans.group)))
+    return passages, is_verified
 
 
 def _compare(pairs: list[tuple[np.ndarray, np.ndarray]], search: PassageSearch) -> Iterator[tuple]:
@@ -404,28 +384,50 @@ def _exact_repeats(verdicts: DataFrame, search: PassageSearch) -> DataFrame:
     return _join_neighbours(repeats)
 
 
-def _open_spans(
-    shared: DataFrame,
-    hubs: DataFrame | None,
-    verdicts: DataFrame,
-    exact: DataFrame,
-    search: PassageSearch,
+def _open_tiles(
+    packing: Packing, packs: DataFrame, verdicts: DataFrame, exact: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """For each document, ``spans`` of the stretches that still need a source, and of all that have
-    a signature in common with one of them, whether or not they are repeats themselves."""
-    wanted = verdicts.select(F.explode("signatures").alias("signature")).distinct()
-    holders = join_spread(shared, wanted, ["signature"], hubs, ["doc_id"])
-    origin = f"origin.doc_id, origin.centre - {search.width - 1} AS first, origin.centre AS last"
-    last_start = f"stop - {search.min_words} AS last"
-    offered = holders.selectExpr(f"inline(array(struct(doc_id, first, last), struct({origin})))")
-    sought = verdicts.select("doc_id", F.inline("unverified"))
-    settled = exact.selectExpr("doc_id", "start AS first", last_start)
-    spans = (
-        offered.withColumn("kind", F.lit(OFFERED))
-        .unionByName(sought.withColumn("kind", F.lit(SOUGHT)))
-        .unionByName(settled.withColumn("kind", F.lit(SETTLED)))
-    )
-    return spans.groupBy("doc_id").agg(F.expr("collect_set(struct(kind, first, last)) AS spans"))
+    """Tiles of the stretches that still need a source, and of all earlier ones that have a
+    signature in common with one of them, whether or not they are repeats themselves.
+
+    Most of those seekers hang over the end of a passage. They share too little to match a stretch
+    of all distinct shingles, and so meet only the stretches that have an echo.
+    """
+
+    def seekers(own: pa.RecordBatch, spans: pa.RecordBatch) -> tuple:
+        regions = Regions.read(own)
+        doc_ids, starts, lengths, is_open = (x.to_numpy(False) for x in spans.columns)
+        places = regions.excerpts.places(doc_ids, starts)
+        sought = regions.stretches_from(places[is_open], lengths[is_open])
+        sought &= ~regions.stretches_from(places[~is_open], lengths[~is_open])
+        meets_any = sought & search.may_match(regions.n_others, regions.echoes, search.width)
+        return regions, sought, meets_any, per_stretch(regions.echoes, search.width) > 0
+
+    def demand(own: pa.RecordBatch, spans: pa.RecordBatch) -> list[np.ndarray]:
+        """Per signature, its last seekers of both kinds and, inverted, its first echoing holder."""
+        regions, *kinds = seekers(own, spans)
+        doc_ids, _ = _window_places(regions)
+        columns = (
+            np.where(regions.windows_with(flags), ids, _NOBODY)
+            for flags, ids in zip(kinds, (doc_ids, doc_ids, ~doc_ids))
+        )
+        return regions.signatures(search).entries(maxima, *columns)
+
+    def cut(_pack: int, own: pa.RecordBatch, spans: pa.RecordBatch, totals: pa.RecordBatch) -> list:
+        regions, sought, meets_any, has_echo = seekers(own, spans)
+        doc_ids, _ = _window_places(regions)
+        signatures = regions.signatures(search)
+        last_seeker, last_of_any, first_echo = map(signatures.spread, unpacked(totals))
+        offered = regions.stretches_of(last_of_any > doc_ids)
+        offered |= has_echo & regions.stretches_of(last_seeker > doc_ids)
+        hopeful = meets_any | sought & regions.stretches_of(~first_echo < doc_ids)
+        return cut_tiles(regions, offered, hopeful, search)
+
+    unverified = verdicts.select("doc_id", F.inline("unverified"), F.lit(True).alias("is_open"))
+    matched = exact.selectExpr("doc_id", "start", f"stop - start - {search.min_words - 1}", "false")
+    spans = unverified.union(matched).select("*", packing.pack_of("doc_id"))
+    totals = packing.share_totals(demand, maxima, packs, spans)
+    return packing.apply(cut, TILE, packs, spans, totals)
 
 
 def _join_neighbours(stretches: DataFrame) -> DataFrame:
@@ -441,14 +443,19 @@ def _join_neighbours(stretches: DataFrame) -> DataFrame:
     ).drop("shift", "run")
 
 
-def _cut_words(text: str | None, passages: list[dict]) -> tuple[str | None, int]:
-    """Remove the words of sorted passages, each with the white space behind it."""
-    if not passages:
-        return text, 0
-    starts = [word.start() for word in re.finditer(WORD, text)] + [len(text)]
-    parts, done, n_removed = [text[: starts[0]]], 0, 0
-    for passage in passages:
-        start, stop = max(passage["start"], done), max(passage["stop"], done)
-        parts.append(text[starts[done] : starts[start]])
-        done, n_removed = stop, n_removed + stop - start
-    return "".join([*parts, text[starts[done] :]]), n_removed
+def _cut_words(texts: pa.Array, passages: pa.ListArray) -> list:
+    """The columns of ``_CUT_TEXT``. A word goes with the white space behind it."""
+    data, listed = utf8_bytes(texts), passages.flatten()
+    words, owners = word_bounds(data)[0], pc.list_parent_indices(passages).to_numpy()
+    starts, stops = (listed.field(name).to_numpy() for name in ("start", "stop"))
+    owners, firsts, lasts = covered(Intervals(owners, starts, stops - 1), 1)
+    places = np.column_stack([firsts, lasts + 1]) + words.offsets[owners, None]
+    cuts = np.append(words.values, len(data.values))[places]
+    borders = np.minimum(cuts, data.offsets[owners + 1, None]).ravel()
+
+    sizes = np.diff(borders, prepend=0, append=len(data.values))
+    kept = data.values[np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)]
+    first_cuts = np.searchsorted(owners, np.arange(len(texts) + 1))
+    offsets = data.offsets - offsets_of(sizes[1::2])[first_cuts]
+    left = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(kept))
+    return [left, np.diff(offsets_of(lasts - firsts + 1)[first_cuts])]

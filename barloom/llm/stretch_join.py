@@ -22,24 +22,23 @@ from barloom.llm.batches import (
     offsets_of,
     ranges,
     record_batch,
-    slices,
+    runs_of_flags,
     starts_of_runs,
 )
-from barloom.llm.compact_windows import Intervals
 from barloom.llm.hubs import find_hubs, join_spread
-from barloom.llm.tables import one_per_id, save_step, with_group_totals
-from barloom.llm.words import Ragged, hash_runs, hash_words
-from barloom.session import count_heavy_tasks
+from barloom.llm.regions import Regions
+from barloom.llm.tables import one_per_id, save_step
+from barloom.llm.words import Ragged, hash_runs
 
 if TYPE_CHECKING:
     from barloom.llm.passages import PassageSearch
 
-# The kinds of span: stretches that take part, that need a source, and that have one after all.
-OFFERED, SOUGHT, SETTLED = 0, 1, 2
-
-# A tile's stretches start at ``tile`` and the words behind it. ``sought`` counts from there.
-_TILE = "doc_id LONG, variant LONG, tile INT, shingles ARRAY<LONG>, sought ARRAY<INT>"
-_TALLY = "pack LONG, bucket LONG, shingles ARRAY<LONG>, counts ARRAY<LONG>"
+# A tile's stretches start at ``tile`` and the words behind it. ``sought`` counts from there, and
+# ``counts`` tells how many other documents have each shingle.
+TILE = (
+    "doc_id LONG, variant LONG, tile INT, shingles ARRAY<LONG>, counts ARRAY<LONG>, "
+    "sought ARRAY<INT>"
+)
 _PREFIX = "doc_id LONG, tile INT, shingle LONG, size INT, reach INT"
 _MATCH = (
     "doc_id LONG, variant LONG, tile INT, place INT, similarity DOUBLE, source_id LONG, "
@@ -50,22 +49,20 @@ _KEY = ["shingle", "is_full", "source_is_full"]
 
 _TILE_STRETCHES = 256
 _TILES_AT_ONCE = 2**7
-_TILES_PER_BUCKET = 2**12
 _TRIED_FIRST = 4
 _ROUNDING = 1e-9
 
 
-def similar_stretches(regions: DataFrame, search: "PassageSearch") -> DataFrame:
-    """One row for each sought stretch that is similar to an offered one of an earlier document.
+def similar_stretches(tiles: DataFrame, search: "PassageSearch") -> DataFrame:
+    """One row for each sought stretch that is similar to any in the tiles of an earlier document.
 
-    ``regions`` has ``doc_id``, ``text`` and ``spans`` of ``kind``, ``first`` and ``last``. Sought
-    stretches must be offered too. A row has the stretch's ``place``, the ``shift`` to its source,
-    and the words from ``start`` to below ``stop`` that its shared shingles span.
+    A row has the stretch's ``place``, the ``shift`` to its source, and the words from ``start`` to
+    below ``stop`` that its shared shingles span.
 
     The earliest holders of each shingle are tried first, which settles most of a large group of
     copies. The stretches that are left are then compared with all holders.
     """
-    tiles = save_step(_with_counts(save_step(_cut_tiles(regions, search)), search))
+    tiles = save_step(tiles)
     digested = tiles.withColumn("digest", F.xxhash64("shingles"))
     distinct = one_per_id(digested, "digest", "doc_id", "tile")
     offers = save_step(_prefixes(distinct.drop("sought"), search))
@@ -97,140 +94,33 @@ def similar_stretches(regions: DataFrame, search: "PassageSearch") -> DataFrame:
     return early.unionByName(_best_matches(untried, left, tiles, search)).drop("tile")
 
 
-def flag_starts(words: Ragged, spans: Intervals, min_words: int) -> np.ndarray:
-    """For each word, whether it lies in a span of its text and a whole stretch starts there."""
-    stops = np.minimum(spans.last + 1, words.lengths()[spans.group] - min_words + 1)
-    borders = np.stack([np.maximum(spans.first, 0), stops]) + words.offsets[spans.group]
-    opened, closed = (
-        np.bincount(side, minlength=len(words.values))
-        for side in borders[:, borders[0] < borders[1]]
-    )
-    return np.cumsum(opened - closed) > 0
-
-
-def runs_of_flags(flags: np.ndarray) -> np.ndarray:
-    """Two rows: where each run of true flags starts, and where it stops."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
-
-
-def unnest(lists: pa.ListArray) -> list[np.ndarray]:
-    """The number of the list that each struct is in, and then the structs' fields."""
-    owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-    return [owners, *(column.to_numpy() for column in lists.flatten().flatten())]
+def cut_tiles(
+    regions: Regions, offered: np.ndarray, sought: np.ndarray, search: "PassageSearch"
+) -> list:
+    """The columns of ``TILE``. For each word, the flags tell whether the stretch that starts there
+    may serve as a source, and whether it needs one."""
+    excerpts, (lows, highs) = regions.excerpts, runs_of_flags(offered | sought)
+    n_tiles = -((lows - highs) // _TILE_STRETCHES)
+    starts = np.repeat(lows, n_tiles) + ranges(np.zeros_like(lows), n_tiles) * _TILE_STRETCHES
+    sizes = np.minimum(np.repeat(highs, n_tiles) - starts, _TILE_STRETCHES) + search.width - 1
+    covered, edges = ranges(starts, sizes), offsets_of(sizes)
+    places, owners = np.flatnonzero(sought), excerpts.excerpts_at(starts)
+    offsets = np.append(np.searchsorted(places, starts), len(places))
+    shingles = hash_runs(excerpts.words.values, search.shingle_words, covered)
+    return [
+        excerpts.doc_ids[owners],
+        excerpts.variants[owners],
+        excerpts.positions(starts),
+        list_array(edges, shingles.view(np.int64)),
+        list_array(edges, regions.n_others[covered]),
+        list_array(offsets, places - np.repeat(starts, np.diff(offsets))),
+    ]
 
 
 def _ragged(lists: pa.ListArray) -> Ragged:
     return Ragged(lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy()))
 
 
-def _cut_tiles(regions: DataFrame, search: "PassageSearch") -> DataFrame:
-    """The tiles of the offered stretches. Those from one slice of texts form a ``pack``."""
-    schema = f"{_TILE}, pack LONG"
-    fields = arrow_schema(schema)
-
-    def of_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
-        words, (owners, kinds, firsts, lasts) = hash_words(rows["text"]), unnest(rows["spans"])
-        spans = np.stack([owners, firsts, lasts])
-        offered, sought, settled = (
-            flag_starts(words, Intervals(*spans[:, kinds == kind]), search.min_words)
-            for kind in (OFFERED, SOUGHT, SETTLED)
-        )
-        lows, highs = runs_of_flags(offered)
-        n_tiles = -((lows - highs) // _TILE_STRETCHES)
-        starts = np.repeat(lows, n_tiles) + ranges(np.zeros_like(lows), n_tiles) * _TILE_STRETCHES
-        sizes = np.minimum(np.repeat(highs, n_tiles) - starts, _TILE_STRETCHES) + search.width - 1
-        shingles = hash_runs(words.values, search.shingle_words)[ranges(starts, sizes)]
-        places = np.flatnonzero(sought & ~settled)
-        offsets = np.append(np.searchsorted(places, starts), len(places))
-        texts = np.searchsorted(words.offsets, starts, "right") - 1
-        columns = [
-            rows["doc_id"].take(texts),
-            rows["variant"].take(texts),
-            starts - words.offsets[texts],
-            list_array(offsets_of(sizes), shingles.view(np.int64)),
-            list_array(offsets, places - np.repeat(starts, np.diff(offsets))),
-            np.full(len(starts), rows["doc_id"][0].as_py()),
-        ]
-        return record_batch(columns, fields)
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                yield of_slice(batch[part])
-
-    return regions.withColumn("variant", F.xxhash64("text")).mapInArrow(of_batches, schema)
-
-
-def _count_shared(tiles: DataFrame) -> DataFrame:
-    """For each pack, its shingles that several documents have, and how many have them.
-
-    Shingles travel as arrays, in buckets by their hash, and a pack hands in even the commonest
-    only once. A document that two batches share may count twice, which loses no match.
-    """
-    fields = arrow_schema(_TALLY)
-    n_buckets = max(tiles.count() // _TILES_PER_BUCKET, count_heavy_tasks(tiles.sparkSession))
-
-    def tally(rows: pa.RecordBatch) -> pa.RecordBatch:
-        shingles = _ragged(rows["shingles"])
-        order = np.argsort(shingles.values, kind="stable")
-        values, holders = shingles.values[order], rows["doc_id"].to_numpy()[shingles.owners()]
-        known, counts = np.unique(
-            values[starts_of_runs(values, holders[order])], return_counts=True
-        )
-        buckets, starts = np.unique((known >> 32) * n_buckets >> 32, return_index=True)
-        lists = [list_array(np.append(starts, len(known)), column) for column in (known, counts)]
-        packs = np.full(len(buckets), rows["pack"][0].as_py())
-        return record_batch([packs, buckets, *lists], fields)
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pack in batch["pack"].unique():
-                yield tally(batch.filter(pc.equal(batch["pack"], pack)))
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        bucket = rows.combine_chunks().to_batches()[0]
-        shingles, counts = _ragged(bucket["shingles"]), _ragged(bucket["counts"])
-        _, numbers = np.unique(shingles.values, return_inverse=True)
-        totals = np.bincount(numbers, counts.values).astype(np.int64)[numbers]
-        offsets = offsets_of(totals > 1)[shingles.offsets]
-        lists = [list_array(offsets, column[totals > 1]) for column in (shingles.values, totals)]
-        return pa.table(record_batch([bucket["pack"], bucket["bucket"], *lists], fields))
-
-    tallies = tiles.select("pack", "doc_id", "shingles").mapInArrow(of_batches, _TALLY)
-    return tallies.groupBy("bucket").applyInArrow(add_up, _TALLY)
-
-
-def _with_counts(tiles: DataFrame, search: "PassageSearch") -> DataFrame:
-    """Add the ``counts`` of the shingles, with 0 for those that no other document has. A stretch
-    with too many of those is similar to none, so a tile of such stretches alone is left out."""
-    schema = f"{_TILE}, counts ARRAY<LONG>"
-    fields, most_unshared = arrow_schema(schema), search.width * (1 - search.threshold) + _ROUNDING
-
-    def of_pack(pack: pa.Table, shared: pa.Table) -> pa.Table:
-        rows = pack.combine_chunks().to_batches()[0]
-        shingles, sought = _ragged(rows["shingles"]), _ragged(rows["sought"])
-        known, numbers, n_here = np.unique(shingles.values, return_inverse=True, return_counts=True)
-        values, totals = (pc.list_flatten(shared[x]).to_numpy() for x in ("shingles", "counts"))
-        counts = np.zeros(len(known), np.int64)
-        counts[np.searchsorted(known, values)] = totals
-
-        n_lone = offsets_of(((counts == 0) & (n_here == 1))[numbers])
-        starts = ranges(shingles.offsets[:-1], shingles.lengths() - search.width + 1)
-        may_match = np.zeros(len(numbers), bool)
-        may_match[starts] = n_lone[starts + search.width] - n_lone[starts] <= most_unshared
-        stays = may_match[shingles.offsets[sought.owners()] + sought.values]
-        columns = [
-            *(rows[name] for name in ("doc_id", "variant", "tile")),
-            list_array(shingles.offsets, shingles.values),
-            list_array(offsets_of(stays)[sought.offsets], sought.values[stays]),
-            list_array(shingles.offsets, counts[numbers]),
-        ]
-        return pa.table(record_batch(columns, fields).filter(shingles.sums(may_match) > 0))
-
-    shared = save_step(_count_shared(tiles))
-    return tiles.groupBy("pack").cogroup(shared.groupBy("pack")).applyInArrow(of_pack, schema)
-
-
 def _prefixes(tiles: DataFrame, search: "PassageSearch") -> DataFrame:
     """The shingles at which a tile's stretches could first meet a similar one, with the least
     ``size`` and the greatest ``reach`` among them. If ``sought`` is given, only those count."""

@@ -127,13 +127,41 @@ def hash_words(texts: pa.Array) -> Ragged:
     return Ragged(hashes[words.values], words.offsets)
 
 
-def hash_runs(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive hashes."""
-    n_runs = max(len(values) - width + 1, 0)
-    hashes = np.zeros(n_runs, np.uint64)
+def word_bounds(data: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Where each text's words start among the bytes of all texts, and where they stop."""
+    in_word = (data.values != 0x20) & (data.values - np.uint8(0x09) > 0x0D - 0x09)
+    is_joined = np.pad(in_word[:-1] & in_word[1:], 1)[: len(in_word) + 1]
+    is_joined[data.offsets] = False
+    starts, lasts = (np.flatnonzero(in_word > side) for side in (is_joined[:-1], is_joined[1:]))
+    return Ragged(starts, np.searchsorted(starts, data.offsets)), lasts + 1
+
+
+def hash_words_in_place(texts: pa.Array) -> Ragged:
+    """Like ``hash_words``, with other hashes. Taking eight bytes at a time builds no vocabulary,
+    which is faster for large batches."""
+    data = utf8_bytes(pc.ascii_lower(texts))
+    (starts, offsets), stops = word_bounds(data)
+    eights = np.ndarray(len(data.values), "<u8", np.pad(data.values, (0, 8)), strides=(1,))
+
+    def hash_chunks(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        chunks = eights[places] << (64 - 8 * np.minimum(n_left, 8)).view(np.uint64)
+        return scramble(chunks + n_left.view(np.uint64) * np.uint64(GOLDEN))
+
+    hashes, long = hash_chunks(starts, stops - starts), np.flatnonzero(stops - starts > 8)
+    n_more = (stops[long] - starts[long] - 1) // 8
+    places = np.repeat(starts[long], n_more) + 8 * ranges(np.ones_like(long), n_more)
+    more = hash_chunks(places, np.repeat(stops[long], n_more) - places)
+    hashes[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
+    return Ragged(hashes, offsets)
+
+
+def hash_runs(values: np.ndarray, width: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive hashes, or only of those from ``starts``."""
+    n_runs = max(len(values) - width + 1, 0) if starts is None else len(starts)
+    hashes, chosen = np.zeros(n_runs, np.uint64), slice(n_runs) if starts is None else starts
     for step in range(width):
         hashes *= np.uint64(GOLDEN)
-        hashes += values[step : step + n_runs]
+        hashes += values[step:][chosen]
     return scramble(hashes)
 
 

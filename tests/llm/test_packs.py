@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm import packs
 from barloom.llm.batches import arrow_schema, record_batch, stable_order
-from barloom.llm.packs import PACKED, KeyGroups, Packing, packed, unpacked
+from barloom.llm.packs import PACKED, KeyGroups, Packing, least_pairs, packed, sums, unpacked
 from barloom.llm.words import scramble
 
 
@@ -16,7 +15,7 @@ def as_row(pack: int, *arrays: np.ndarray) -> pa.RecordBatch:
     return record_batch(packed(pack, arrays), arrow_schema(PACKED))
 
 
-def test_arrays_come_back_as_they_went_in():
+def test_arrays_come_back_as_they_went_in(spark):
     arrays = [np.array(x, np.int64) for x in ([], [0, 0], [255, 256], [-(2**63), -1, 2**63 - 1])]
     assert all(map(np.array_equal, unpacked(as_row(0, *arrays)), arrays))
 
@@ -29,13 +28,13 @@ def test_the_order_is_stable_even_where_hashes_differ_only_in_their_low_bits():
 
 def test_the_least_pair_is_that_of_one_row():
     columns = np.array([5, 3, 3, 7]), np.array([0, 9, 4, 1])
-    assert [x.tolist() for x in packs.least_pairs(columns, np.array([0, 3]))] == [[3, 7], [4, 1]]
+    assert [x.tolist() for x in least_pairs(columns, np.array([0, 3]))] == [[3, 7], [4, 1]]
 
 
 @pytest.mark.parametrize("fan_in", [3, 20])
 def test_a_key_of_every_pack_is_totalled_in_groups_of_bounded_size(spark, monkeypatch, fan_in):
     rng = np.random.default_rng(1)
-    keys = [scramble(np.append(rng.integers(1, 400, 7 * n), 0).astype(np.uint64)) for n in range(20)]
+    keys = [scramble(np.uint64([0, *rng.integers(1, 400, 7 * pack)])) for pack in range(20)]
     table = pa.Table.from_batches([as_row(pack, own) for pack, own in enumerate(keys)])
     group_sizes, apply = [], Packing.apply
 
@@ -45,11 +44,11 @@ def test_a_key_of_every_pack_is_totalled_in_groups_of_bounded_size(spark, monkey
 
     def count_keys(own: pa.RecordBatch) -> list[np.ndarray]:
         [hashes] = unpacked(own)
-        return KeyGroups(hashes.view(np.uint64)).entries(packs.sums, np.ones_like(hashes))
+        return KeyGroups(hashes.view(np.uint64)).entries(sums, np.ones_like(hashes))
 
     monkeypatch.setattr(Packing, "apply", watched)
     rows = spark.createDataFrame(table, PACKED)
-    totals = Packing(20, fan_in).share_totals(count_keys, packs.sums, rows).toArrow()
+    totals = Packing(20, fan_in).share_totals(count_keys, sums, rows).toArrow()
     expected = Counter(np.concatenate(keys).tolist())
     for pack, own in enumerate(keys):
         [counts] = unpacked(totals.filter(totals["pack"].to_numpy() == pack))

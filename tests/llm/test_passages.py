@@ -1,11 +1,13 @@
 """Compact windows against a recursive tree, and passages against listing every stretch."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barloom.llm import passages, queries, stretch_join
 from barloom.llm.compact_windows import Intervals, compact_windows, covered, sliding_jaccard
-from barloom.llm.words import Ragged
+from barloom.llm.regions import Regions, find_regions
+from barloom.llm.words import Ragged, hash_words_in_place
 from tests.llm import corpus
 from tests.llm.corpus import by_id, document, documents, edited, folded_words, prose, runs_of
 from tests.support import rows_of
@@ -23,21 +25,37 @@ def jaccard(a, b) -> float:
     return len(set(a) & set(b)) / len(set(a) | set(b))
 
 
-def deduplicated(spark, texts: list[str]) -> dict[int, dict]:
+def deduplicated(spark, texts: list[str], search=passages.PassageSearch()) -> dict[int, dict]:
     docs = documents(spark, [document(*row) for row in enumerate(texts)][::-1])
-    return by_id(passages.remove_passages(docs, passages.find_repeated_passages(docs)))
+    return by_id(passages.remove_passages(docs, passages.find_repeated_passages(docs, search)))
 
 
-def repeated_stretches(texts: list[str]) -> set[tuple[int, int]]:
-    """The document and start of every stretch that is similar to one of an earlier document."""
-    repeated, earlier = set(), set()
+def sources_of_stretches(texts: list[str]) -> dict[tuple[int, int], list[frozenset]]:
+    """By document and start, the stretches of earlier documents that a stretch is similar to."""
+    sources, earlier = {}, set()
     for doc_id, text in enumerate(texts):
         own = [frozenset(run) for run in runs_of(runs_of(folded_words(text), 5), 46)]
         for start, ours in enumerate(own):
-            if any(7 * len(ours & theirs) >= 3 * (len(ours) + len(theirs)) for theirs in earlier):
-                repeated.add((doc_id, start))
+            if similar := [x for x in earlier if 7 * len(ours & x) >= 3 * (len(ours) + len(x))]:
+                sources[doc_id, start] = similar
         earlier.update(own)
-    return repeated
+    return sources
+
+
+def repeated_stretches(texts: list[str]) -> set[tuple[int, int]]:
+    return set(sources_of_stretches(texts))
+
+
+def copies_of_copies() -> list[str]:
+    """Made up for the tests: copies of copies with words replaced, put in or left out."""
+    rng = np.random.default_rng(3)
+    texts = [prose(1, 70), f"{prose(2, 17)} " * 3 + prose(3, 20), "la " * 60, prose(4, 330)]
+    for n in [3, *rng.integers(0, 3, 9), *rng.integers(5, 14, 20), *rng.integers(14, 34, 20)]:
+        words = texts[n].split()
+        for at in rng.integers(0, len(words), 2):
+            words[at : at + rng.integers(3)] = ["new"] * rng.integers(3)
+        texts.append(" ".join(words))
+    return texts[::-1]
 
 
 @pytest.mark.parametrize(("n_values", "width"), [(1, 4), (3, 5), (10**9, 1), (10**9, 7)])
@@ -70,6 +88,14 @@ def test_overlaps_and_sliding_similarity_equal_their_plain_counts():
     assert sliding_jaccard(a, b, 9).tolist() == expected
 
 
+@pytest.mark.parametrize("texts", [[], [None], [*corpus.AWKWARD_TEXTS, "ONE", "\0 \0\0", "a" * 9]])
+def test_words_have_equal_hashes_only_if_they_are_equal(texts):
+    hashes = hash_words_in_place(pa.array(texts, pa.string()))
+    words = [word for text in texts for word in folded_words(text)]
+    assert hashes.lengths().tolist() == [len(folded_words(text)) for text in texts]
+    assert len(set(zip(words, hashes.values))) == len(set(words)) == len(set(hashes.values))
+
+
 def test_every_exact_repeat_goes_and_whatever_goes_has_a_source(spark, corpus_dir):
     found = by_id(queries.repeated_passages(spark, corpus_dir))
     texts = {row["doc_id"]: row["text"] for row in corpus.read_rows(corpus_dir)}
@@ -144,20 +170,50 @@ def test_a_source_may_be_a_repeat_itself(spark, all_groups_hot):
 
 
 def test_the_join_of_stretches_equals_comparing_all_pairs(spark):
-    # Made up for the test: copies of copies with words replaced, put in or left out.
-    rng = np.random.default_rng(3)
-    texts = [prose(1, 70), f"{prose(2, 17)} " * 3 + prose(3, 20), "la " * 60, prose(4, 330)]
-    for n in [3, *rng.integers(0, 3, 9), *rng.integers(5, 14, 20), *rng.integers(14, 34, 20)]:
-        words = texts[n].split()
-        for at in rng.integers(0, len(words), 2):
-            words[at : at + rng.integers(3)] = ["new"] * rng.integers(3)
-        texts.append(" ".join(words))
-    kinds = (stretch_join.OFFERED, stretch_join.SOUGHT)
-    spans = ", ".join(f"struct({kind} AS kind, 0 AS first, 999 AS last)" for kind in kinds)
-    docs = documents(spark, [document(*row) for row in enumerate(texts[::-1])])
-    regions = docs.selectExpr("doc_id", "text", f"array({spans}) AS spans")
-    found = stretch_join.similar_stretches(regions, passages.PassageSearch())
-    assert rows_of(found, "doc_id", "place") == sorted(repeated_stretches(texts[::-1]))
+    texts, search = copies_of_copies(), passages.PassageSearch()
+    docs = documents(spark, [document(*row) for row in enumerate(texts)])
+    packing, packs = find_regions(docs, search)
+
+    def all_tiles(_pack, own):
+        regions = Regions.read(own)
+        everything = regions.stretches_in(regions.windows)
+        return stretch_join.cut_tiles(regions, everything, everything, search)
+
+    tiles = packing.apply(all_tiles, stretch_join.TILE, packs)
+    found = stretch_join.similar_stretches(tiles, search)
+    assert rows_of(found, "doc_id", "place") == sorted(repeated_stretches(texts))
+
+
+@pytest.mark.parametrize("plan", [{}, {"pack_bytes": 2_500, "fan_in": 3}])
+def test_the_whole_search_removes_what_comparing_all_pairs_finds(spark, plan):
+    texts = copies_of_copies()
+    texts += [f"{prose(50 + n, 30)} {text} {prose(90 + n, 30)}" for n, text in enumerate(texts[:9])]
+    found = deduplicated(spark, texts, passages.PassageSearch(**plan))
+    sources = sources_of_stretches(texts)
+    assert len(sources) > 1000
+
+    for doc_id, text in enumerate(texts):
+        gone = {at for x in found[doc_id]["passages"] for at in range(x["start"], x["stop"])}
+        shingles, may_go = runs_of(folded_words(text), 5), set()
+        for start in (start for owner, start in sources if owner == doc_id):
+            commons = [
+                [at for at in range(start, start + 46) if shingles[at] in source]
+                for source in sources[doc_id, start]
+            ]
+            assert any(gone >= set(range(common[0], common[-1] + 5)) for common in commons)
+            may_go.update(range(start, start + 50))
+        assert gone <= may_go
+
+
+def test_a_stretch_with_words_of_its_own_still_matches_a_source_that_repeats_itself(spark):
+    # The last text shares 39 shingles: too few for a source of 46, but not for this one of 39.
+    body = prose(1, 38).split()
+    scraps = [f"{prose(60 + at, 50)} {' '.join(body[at : at + 8])}" for at in range(0, 34, 4)]
+    source, copy = ["la"] * 12 + body, ["la"] * 5 + body + prose(2, 7).split()
+    texts = [*scraps, " ".join(source), " ".join(copy)]
+    assert repeated_stretches(texts) == {(len(texts) - 1, 0)}
+    [passage] = deduplicated(spark, texts)[len(texts) - 1]["passages"]
+    assert (passage["source_id"], passage["stop"], passage["similarity"]) == (9, 43, 39 / 46)
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):

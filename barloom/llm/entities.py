@@ -1,65 +1,53 @@
 """Finding personal data and credentials in a text."""
 
-from typing import NamedTuple
-
 import regex
 
-# Common given names that are not also everyday words, by script and gender.
-GIVEN_NAMES = {
-    ("latin", "female"): (
-        "Alice Amanda Angela Anna Barbara Camille Carmen Claudia Elizabeth Emily Emma Fatima "
-        "Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria Marie "
-        "Mary Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Susan Ursula"
-    ).split(),
-    ("latin", "male"): (
-        "Ahmed Alejandro Andreas Andrew Antonio Carlos Charles Christopher Daniel David François "
-        "George Hans Hiroshi Jacques James Javier John José Joseph Juan Jürgen Klaus Luis "
-        "Matthew Michael Miguel Nicolas Paul Peter Philippe Richard Robert Stefan Thomas William"
-    ).split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна Юлия".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Павел Сергей Юрий".split(),
-    ("greek", "female"): "Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία".split(),
-    ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
-}
-# Forms of address, by the gender that they imply.
-TITLES = {
-    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra госпожа κυρία".split(),
-    "male": "Mr Herr Herrn Monsieur Señor Sr господин κύριος".split(),
-    None: "Dr Prof".split(),
-}
+from barloom.llm.people import NAME, Mention, find_people
+
 # Words for a street in four languages, and the particles that may stand before its name.
 _ENGLISH_STREET = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
 _FRENCH_STREET = "avenue|boulevard|chemin|impasse|rue"
 _GERMAN_STREET = "allee|gasse|strasse|straße"
 _SPANISH_STREET = "Avenida|Calle|Paseo"
 _PARTICLES = "de|del|des|du|la|las|los"
-# Names of settings whose value is a credential.
-_SECRET_NAMES = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
+# Names of settings whose value is a credential. The last two are everyday words too.
+_PASSWORD_NAMES = "pass(?:word|wd|phrase)|(?:api|access|secret|private)[_-]?key"
+_SECRET_NAMES = f"{_PASSWORD_NAMES}|token|secret"
 # Prefixes that well-known services give their keys.
 _SECRET_PREFIXES = "AKIA|ghp_|glpat-|sk-|sk_live_|xox[abp]-"
 
-GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
-_GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
-
 # The parts of a street address that say nothing about where it is.
 STREET_WORDS = regex.compile(
     rf"(?i)(?:\b(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}|{_PARTICLES})"
     rf"|{_GERMAN_STREET}|(?<=[0-9])[a-d])\b"
 )
 
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b"
-_STREET_NAME = rf"(?: (?:{_PARTICLES})){{0,2}}(?: {_NAME}){{1,3}}"
+_STREET_NAME = rf"(?: (?:{_PARTICLES})){{0,2}}(?: {NAME}){{1,3}}"
 _HOUSE = "[1-9][0-9]{0,4}[A-Da-d]?"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+# What code and templates put in the place of a credential.
+_NO_VALUE = r"""(?![="'$<{*]+(?:\s|$)|\$\{|\{\{|<\w+>|[\w.]++[(\[]|(?i:none|null|true|false)\b)"""
+# A value without quotes runs to the next white space, less the punctuation of its sentence.
+_BARE_VALUE = rf"""{_NO_VALUE}\K\S*[^\s.,;)\]}}"']"""
+_SECRETS = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----\s*+\K"
+    r"(?:(?:[^-]++|-(?!----))++(?=-----END)|(?:[A-Za-z0-9+/=]{16,}+\s*+)++)",
+    rf"""(?i:{_SECRET_NAMES})["']? ?[=:] ?(?P<quote>["'])\K"""
+    r"(?:\\.|(?!(?P=quote)).)++(?=(?P=quote))",
+    rf"""(?i:{_SECRET_NAMES})["']? ?=(?![=>]) ?{_BARE_VALUE}""",
+    # After a colon, a plain word in the middle of a sentence is no value.
+    rf"""(?:(?i:{_PASSWORD_NAMES})["']? ?: ?|(?i:{_SECRET_NAMES})["']? ?: ?"""
+    rf"(?!:|\p{{L}}++(?:[.,;!?]*+ |[.!?]++(?:\s|$)))){_BARE_VALUE}(?<![!?])",
+    rf"(?:(?i:authorization: ?(?:bearer|basic)) |\bBearer (?=\S*\d)){_BARE_VALUE}",
+    r"://[^\s:/@]++:\K[^\s/]+(?=@)",
+    r"(?<![\w-])eyJ\K[\w-]{8,}+\.[\w-]++\.[\w-]*+",
+    rf"\b(?:{_SECRET_PREFIXES})\K[A-Za-z0-9_-]{{16,}}+",
+)
 # Patterns by kind. Where two matches overlap, the earlier kind wins.
 _IDENTIFIERS = {
-    "email": r"\b\w[\w.%+-]{0,200}+@(?:[\p{L}\d-]{1,63}\.){1,10}\p{L}{2,24}\b",
-    "secret": (
-        rf"""(?i:{_SECRET_NAMES})["']? ?[=:] ?"""
-        r"""(?:["']\K[^\s"']{8,}+(?=["'])|\K(?=[\w/+-]{0,64}\d)[\w/+-]{8,}+)"""
-        rf"|\b(?:{_SECRET_PREFIXES})\K[A-Za-z0-9_-]{{16,}}+"
-    ),
+    "secret": "|".join(_SECRETS),
+    "email": r"(?<![\w.%+-])[.%+-]*+\K\w[\w.%+-]*+@(?:[\p{L}\d-]++\.)+\p{L}{2,}+\b",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2})?\b",
     "ipv4": rf"(?<!\w|\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "ipv6": (
@@ -72,6 +60,7 @@ _IDENTIFIERS = {
         r"(?<![\w+]|\d[.-])(?:(?:\+1[ .-]?|1[.-])?\K(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+1[ .-]?\K\d{3}[ .-]?\d{3}[ .-]?\d{4}"
         r"|\+(?:7|[2-689]\d)[ .-]?\K\(?\d(?:\)?[ .-]?\(?\d){6,11}"
+        r"|(?<!\d )(?:0[1-9]\d{0,3} \d{3,4} \d{3,4}|0[1-9](?: \d\d){4})(?! \d)"
         r"|0\d{1,3}-\d{3,4}-\d{4})(?!\w|[.-]\d)"
     ),
     "card": (
@@ -87,32 +76,23 @@ _IDENTIFIERS = {
     ),
 }
 _PATTERNS = {kind: regex.compile(pattern) for kind, pattern in _IDENTIFIERS.items()}
+# The slowest patterns are run only on a text that holds, in lower case, one of their cues.
+_CUES = {
+    "secret": "pass key token secret authorization bearer :// eyj akia ghp_ glpat- sk- sk_ xox",
+    "email": "@",
+    "ipv6": ":",
+    "mac": ":",
+}
 
-_TITLE = "|".join(_GENDER_OF_TITLE)
-_KNOWN_NAME = "|".join(GENDER_OF_NAME)
-_PERSON = regex.compile(
-    rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:(?P<given>{_NAME}) )?"
-    rf"|(?:(?P<given>{_KNOWN_NAME}) ){{1,3}})(?:\p{{Lu}}\. )?(?P<family>{_NAME})"
+# A cheap test, in RE2's syntax. A text that fails it has no identifier.
+IDENTIFIER_HINT = (
+    rf"\p{{Nd}}|@|:[A-Fa-f]+:|PRIVATE KEY|eyJ|{_SECRET_PREFIXES}|(?i:{_SECRET_NAMES}|authorization)"
 )
-_CAPITALIZED = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}}+\b)")
-
-# Cheap tests, in RE2's syntax. A text that fails one has no identifier, or no person.
-IDENTIFIER_HINT = rf"\p{{Nd}}|@|:[A-Fa-f]+:|{_SECRET_PREFIXES}|(?i:{_SECRET_NAMES})"
-PERSON_HINT = rf"(?:(?:{_TITLE})\.?|{_KNOWN_NAME}) \p{{Lu}}"
-
-
-class Mention(NamedTuple):
-    """The characters of a text, from ``start`` to below ``stop``, that name an entity."""
-
-    start: int
-    stop: int
-    kind: str
-    gender: str | None = None
 
 
 def find_mentions(text: str, identifiers: bool = True, people: bool = True) -> list[Mention]:
     """Mentions in order, without overlaps. Country codes and key prefixes are not part of them."""
-    found = [*(_identifiers(text) if identifiers else ()), *(_people(text) if people else ())]
+    found = [*(_identifiers(text) if identifiers else ()), *(find_people(text) if people else ())]
     mentions, taken = [], bytearray(len(text))
     for mention in found:
         if 1 not in taken[mention.start : mention.stop]:
@@ -133,9 +113,11 @@ def iban_residue(account: str) -> int:
 
 
 def _identifiers(text: str) -> list[Mention]:
+    folded = text.casefold()
     return [
         Mention(*match.span(), kind)
         for kind, pattern in _PATTERNS.items()
+        if kind not in _CUES or any(cue in folded for cue in _CUES[kind].split())
         for match in pattern.finditer(text)
         if _is_plausible(kind, "".join(filter(str.isalnum, match[0])))
     ]
@@ -146,15 +128,3 @@ def _is_plausible(kind: str, compact: str) -> bool:
     if kind == "card":
         return len(compact) == 16 or luhn_residue(compact) == 0
     return iban_residue(compact) == 1 if kind == "iban" else bool(compact)
-
-
-def _people(text: str) -> list[Mention]:
-    """A title or a known given name introduces a person. Their names then count anywhere."""
-    roles = {}
-    for match in _PERSON.finditer(text):
-        implied = next(filter(None, map(_GENDER_OF_TITLE.get, match.captures("title"))), None)
-        for name in match.captures("given"):
-            roles.setdefault(name.lower(), ("given_name", GENDER_OF_NAME.get(name, implied)))
-        roles.setdefault(match["family"].lower(), ("family_name", None))
-    words = _CAPITALIZED.finditer(text) if roles else ()
-    return [Mention(*x.span(), *roles[x[0].lower()]) for x in words if x[0].lower() in roles]

@@ -5,12 +5,15 @@ and people's names are replaced. All spellings of an entity get one surrogate, a
 entities get different ones. The key alone decides them, so nothing is shuffled and no table of
 personal data is ever stored.
 
-A text without personal data is unchanged, and a null text stays null. Each row is treated by
-itself. Result columns replace any of the same name, and ``n_chars``, if present, follows the text.
+A text without personal data is unchanged, a null text stays null, and an empty table gives no rows.
+Each row is treated by itself, so repeated rows stay equal. A text or a value of any length is taken
+whole, in time and memory proportional to it. Result columns replace any of the same name, and
+``n_chars``, if present, follows the text.
 """
 
+import re
 from collections.abc import Iterable
-from itertools import chain, count
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import with_computed
-from barloom.llm.entities import IDENTIFIER_HINT, PERSON_HINT, Mention, find_mentions
+from barloom.llm.entities import IDENTIFIER_HINT, find_mentions
+from barloom.llm.people import PERSON_HINT, Mention
 from barloom.llm.surrogates import Entity, Surrogates, entity_of, spell_like
 from barloom.llm.tables import columns_except
 
@@ -26,7 +30,7 @@ _RESULT = (
     "text STRING, n_entities INT, n_collisions INT, "
     "replacements ARRAY<STRUCT<kind STRING, start INT, stop INT>>"
 )
-_MAX_ATTEMPTS = 64
+_IDENTIFIER_ATTEMPTS = range(2, 64)
 
 
 def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
@@ -67,7 +71,9 @@ def pseudonymize(docs: DataFrame, key: str | bytes) -> DataFrame:
 def rewrite(text: str, mentions: list[Mention], surrogates: Surrogates) -> tuple:
     """One text's row of ``_RESULT``."""
     entities = [entity_of(x.kind, text[x.start : x.stop], x.gender) for x in mentions]
-    chosen, n_collisions = choose_surrogates(entities, surrogates)
+    has_names = any(entity.kind.endswith("_name") for entity in entities)
+    words = re.findall(r"[^\W\d]+", text.lower()) if has_names else ()
+    chosen, n_collisions = choose_surrogates(entities, surrogates, words)
     parts, replacements, done, growth = [], [], 0, 0
     for (start, stop, kind, _), entity in zip(mentions, entities):
         new = spell_like(text[start:stop], kind, chosen[entity])
@@ -78,25 +84,23 @@ def rewrite(text: str, mentions: list[Mention], surrogates: Surrogates) -> tuple
 
 
 def choose_surrogates(
-    entities: Iterable[Entity], surrogates: Surrogates
+    entities: Iterable[Entity], surrogates: Surrogates, words: Iterable[str] = ()
 ) -> tuple[dict[Entity, str], int]:
     """Distinct surrogates for the entities of one document, and the number of collisions met.
 
-    A first choice collides if it is a real value of the document, or an earlier entity's
-    surrogate. It then gives way to a later attempt that is nobody's value or first choice. If the
-    document has used them all up, a name is coined, and an identifier keeps its first choice,
-    which no other identifier has.
+    A first choice collides if it is a real value or one of the ``words`` of the document, or an
+    earlier entity's surrogate. It then gives way to a later attempt that is none of those, and
+    nobody's first choice. Names never run out. If the document has used up a format, an identifier
+    keeps its first choice, which no other identifier has.
     """
     chosen = {entity: surrogates.propose(entity) for entity in dict.fromkeys(entities)}
-    real = {entity.value for entity in chosen}
+    real = {entity.value for entity in chosen}.union(words)
     reserved, given_out, n_collisions = real | set(chosen.values()), set(), 0
     for entity, value in chosen.items():
         if value in real or value in given_out:
             n_collisions += 1
-            others = (surrogates.propose(entity, n) for n in range(2, _MAX_ATTEMPTS))
-            if entity.kind.endswith("_name"):
-                coined = (surrogates.propose(Entity("family_name", value), n) for n in count())
-                others = chain(others, coined)
+            attempts = count(2) if entity.kind.endswith("_name") else _IDENTIFIER_ATTEMPTS
+            others = (surrogates.propose(entity, attempt) for attempt in attempts)
             chosen[entity] = value = next((x for x in others if x not in reserved), value)
         reserved.add(value)
         given_out.add(value)

@@ -2,18 +2,20 @@
 
 All values of one format stand on a cycle, in an order that only the key reveals, and a value's
 surrogate is the next on it. So no value stands for itself and no two share a surrogate, across a
-corpus of any size and without a table. Known given names have such a cycle per script and gender.
-Other names are made up from a keyed hash.
+corpus of any size and without a table. A name's format is its pattern of vowels, consonants and
+common pairs of those. Its surrogate then gets an ending that shows its kind and gender, and that
+keeps it apart from real names.
 """
 
 import hashlib
 import math
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from barloom.llm.entities import GIVEN_NAMES, STREET_WORDS, iban_residue, luhn_residue
+from barloom.llm.entities import STREET_WORDS, iban_residue, luhn_residue
 
 # Vowels and consonants by script.
 _LETTERS = {
@@ -21,11 +23,35 @@ _LETTERS = {
     "cyrillic": ("аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"),
     "greek": ("αεηιουω", "βγδζθκλμνξπρστφχψ"),
 }
-# The vowels, consonants and last letters that made-up family names have, by script.
-_SYLLABLES = {
-    "latin": ("aeiou", "bdfghklmnprstv", "lnrs"),
-    "cyrillic": ("аеиоу", "бвгдзклмнпрст", "клр"),
-    "greek": ("αειο", "βγδζκλμνπρστ", "νρ"),
+# Sounds that may take each other's place in a name and leave it fit to pronounce.
+_SOUNDS = [
+    *(vowels for vowels, _ in _LETTERS.values()),
+    *"bdfgklmnprstv chjwyz qx áéíóú àèìòù äöü бвгдзклмнпрстф жхцчшщ й ьъ άέήίόύώ ς".split(),
+    "ai au ea ee ei ia ie io oo ou".split(),
+    "br ch cl cr dr fr gr kh kl kr ph pr sh sm st th tr zh".split(),
+    "ck hn ld ll lt mm nd ng nn ns nt rd rg rk rl rn rs rt ss tt".split(),
+]
+# Endings of made-up names by script and kind: two after a consonant, and two after a vowel. All
+# have three letters, so that different stems never give the same name.
+_ENDINGS = {
+    "latin": {
+        "female": "ina ela lia tte",
+        "male": "ard ius mir rik",
+        "unisex": "ary ain lyn den",
+        "family": "ell ers son ner",
+    },
+    "cyrillic": {
+        "female": "ина ела лия ния",
+        "male": "иан еон мир дим",
+        "unisex": "ель ари лли нни",
+        "family": "ард ишк мар дол",
+    },
+    "greek": {
+        "female": "ίνα έλα λία νία",
+        "male": "ιος έας λος νης",
+        "unisex": "ιελ εον λιν ρεν",
+        "family": "αντ ακρ λαρ νιδ",
+    },
 }
 # Endings of family names that show gender, and are therefore kept.
 _GENDERED_ENDINGS = "ová ska ski ova ov ская ский ова ева ина ов ев ин ος ης ας ου".split()
@@ -37,10 +63,13 @@ _ALPHABETS = [
     *(letters for pair in _LETTERS.values() for letters in pair),
     *("".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in _LETTER_RANGES),
 ]
+_NAME_ALPHABETS = [*map(list, _SOUNDS), *_ALPHABETS]
+_SOUND = re.compile("|".join(x for sounds in _SOUNDS for x in sounds if len(x) == 2) + "|.")
 _HEX = "0123456789abcdef"
 _NUMBERS = ("phone", "card", "national_id", "iban")
 _ROUNDS = 8
 _BLOCK_CHARS = 64
+_NAME_BLOCK_CHARS = 12
 
 
 class Entity(NamedTuple):
@@ -84,9 +113,9 @@ class Surrogates:
         """A surrogate value. Later attempts give others, for use after a collision."""
         kind, value, gender = entity
         if kind == "given_name":
-            return self._given_name(value, gender, attempt)
+            return self._name(value, gender or "unisex", attempt)
         if kind == "family_name":
-            return "-".join(self._family_name(part, attempt) for part in value.split("-"))
+            return "-".join(self._name(part, "family", attempt) for part in value.split("-"))
         if kind == "email":
             mailbox, domain = value.split("@")
             host, top_level = domain.rsplit(".", 1)
@@ -111,20 +140,31 @@ class Surrogates:
         is_hex = kind in ("ipv6", "mac") or (kind == "secret" and set(value) <= set(_HEX + "-"))
         return self._next_string(value, kind, attempt, [_HEX] if is_hex else _ALPHABETS)
 
-    def _given_name(self, name: str, gender: str | None, attempt: int) -> str:
-        gender = gender or ("female", "male")[self._draw(2, "gender", name)]
-        pool = GIVEN_NAMES[_script_of(name), gender]
-        if name.title() in pool:
-            return self._next([name.title()], [pool], gender, attempt)[0].lower()
-        return pool[self._draw(len(pool), "given", name, attempt)].lower()
-
-    def _family_name(self, name: str, attempt: int) -> str:
-        vowels, consonants, finals = _SYLLABLES[_script_of(name)]
-        number, letters = self._draw(2**64, "family", name, attempt), []
-        for choices in [consonants, vowels] * 3 + [finals]:
-            number, index = divmod(number, len(choices))
-            letters.append(choices[index])
-        return "".join(letters) + next(filter(name.endswith, _GENDERED_ENDINGS), "")
+    def _name(self, name: str, style: str, attempt: int) -> str:
+        """Each further attempt gives a longer name of the same style, so they never run out."""
+        script = _script_of(name[0])
+        if style == "family":
+            kept = next(filter(name[1:].endswith, _GENDERED_ENDINGS), "")
+        else:
+            kept = name[1:][-1:] if script not in _ENDINGS and style != "unisex" else ""
+        stem = name.removesuffix(kept)
+        stem += stem[-2:] * (attempt - 1)
+        starts = range(0, len(stem), _NAME_BLOCK_CHARS)
+        stem = "".join(self._next_stem(stem[at : at + _NAME_BLOCK_CHARS], at) for at in starts)
+        if script not in _ENDINGS:
+            return stem + kept
+        after_vowel = unicodedata.normalize("NFD", stem[-1])[0] in _LETTERS[script][0]
+        ending = _ENDINGS[script][style].split()[2 * after_vowel + self._draw(2, "ending", name)]
+        return stem + ending + kept
+
+    def _next_stem(self, stem: str, start: int) -> str:
+        """Two single letters may come out as a common pair. Such stems are stepped over."""
+        sounds = _SOUND.findall(stem)
+        choices = _choices_for(sounds, _NAME_ALPHABETS)
+        while True:
+            sounds = self._next(sounds, choices, f"name {start}", 1)
+            if _SOUND.findall("".join(sounds)) == sounds:
+                return "".join(sounds)
 
     def _address(self, address: str, attempt: int) -> str:
         by_length = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -141,7 +181,7 @@ class Surrogates:
         return "".join(self._next(address, choices, "street", attempt))
 
     def _next_string(self, value: str, context: str, step: int, alphabets=_ALPHABETS) -> str:
-        """Every character stays within its alphabet. Those of no alphabet stay as they are."""
+        """Every letter and digit stays within its alphabet. Other characters stay as they are."""
         result = []
         for start in range(0, len(value), _BLOCK_CHARS):
             block = value[start : start + _BLOCK_CHARS]
@@ -177,10 +217,26 @@ class Surrogates:
         return int.from_bytes(digest.digest(size.bit_length() // 8 + 8)) % size
 
 
-def _choices_for(value: str, alphabets: list[str]) -> list[str]:
-    return [next((x for x in alphabets if char in x), char) for char in value]
+def _choices_for(symbols: Sequence[str], alphabets: list[Sequence[str]]) -> list[Sequence[str]]:
+    return [
+        next((x for x in alphabets if symbol in x), None) or _neighbours(symbol, alphabets)
+        for symbol in symbols
+    ]
+
+
+def _neighbours(char: str, alphabets: list[Sequence[str]]) -> str:
+    """For a letter of no alphabet, the like letters of its script among 128 code points."""
+
+    def is_free(other: str) -> bool:
+        keeps_case = other == other.lower() == other.upper().lower()
+        is_letter = unicodedata.category(other) in ("Ll", "Lo")
+        return is_letter and keeps_case and not any(other in x for x in alphabets)
+
+    if not is_free(char):
+        return char
+    block = map(chr, range(ord(char) & ~127, (ord(char) | 127) + 1))
+    return "".join(x for x in block if _script_of(x) == _script_of(char) and is_free(x))
 
 
-def _script_of(name: str) -> str:
-    script = unicodedata.name(name[0], "").partition(" ")[0].lower()
-    return script if script in _LETTERS else "latin"
+def _script_of(char: str) -> str:
+    return unicodedata.name(char, "").partition(" ")[0].lower()

@@ -12,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barloom.llm import pii, queries
-from barloom.llm.entities import GIVEN_NAMES, find_mentions, iban_residue, luhn_residue
+from barloom.llm.entities import find_mentions, iban_residue, luhn_residue
+from barloom.llm.names import FAMILY_NAMES, GIVEN_NAMES, gender_of, is_common_given_name
 from barloom.llm.surrogates import Entity, Surrogates
 from tests.llm import corpus
 from tests.llm.corpus import by_id, document, documents
@@ -42,6 +43,59 @@ CLEAN_TEXTS = [
     "Order 123456789012345 cost $1,234,567.89, or 3.1415926535897932 in std::vector.",
     "The token is passed on. A secret: nobody knows. Anna went home. 300.1.2.3 @home",
     "In 1929 the Street fell. Die Straße 12 Stunden sperren. 3 rues plus loin. 12 Angry Strangers.",
+    "token = next_token(stream); password = None; if token == end: Bearer bonds. The secret: love.",
+    "Under the Apache License in New York. Or Or Or was. 皆さん、お客様の製品仕様。 Dear Customer,",
+]
+# What has to be replaced stands between guillemets.
+MARKED_TEXTS = [
+    "«Kevin» «Smith» met «Rachel» «Green» and «Mohammed» «Khan» and «Wei» «Zhang».",
+    "«JOHN» «SMITH», «John» van der «Berg», Dr. «Maria» de la «Cruz» and «Mary» «Ann» «Jones»",
+    "Dear «Anna» The meeting is off. The room is shut.",
+    "«山田»«太郎»さんが来た。«山田»は先生だ。 «김민준» 씨",
+    "«Łucja» «Żółć» wrote to Prof. «Արամ» «Գրիգորյան».",
+    "Big Crowd Cheers «Peter» «Lunt» Down Main Avenue",
+    "Ring «020 7946 0958» or «06 39 98 12 34».",
+    "password=«hunter2abc!Secret99» passwd=«abc» password=«correcthorsebattery».",
+    """secret: «swordfish»\napi_key = '«two words»' {"token": "«first\\"second»"}""",
+    "token=«eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiJ4In0.c2lnbmVk» or eyJ«hbGciOiJub25lIn0.e30x.YWJj»",
+    "Authorization: Bearer «abcdefghijklmnop» via https://jo:«open@sesame»@host.example/",
+    "-----BEGIN RSA PRIVATE KEY-----\n«MIIEowIB+madeup\nQUJDRA==\n»-----END RSA PRIVATE KEY-----",
+    f"To «{'long.' * 60}mailbox@mail.io».",
+]
+UNLISTED_PEOPLE = [
+    "Oluwaseun Adeyemi",
+    "Ingrid Halvorsen",
+    "Tariq al-Mansouri",
+    "Siobhán O'Rourke",
+    "Jean-Luc Moreau",
+    "Xiomara Quispe Mamani",
+    "Pieter van den Heuvel",
+    "Глеб Воронцов",
+]
+SENTENCES_ON_PEOPLE = [
+    "{} said that prices would rise.",
+    '"We are ready," said {}.',
+    "The report was written by {} last spring.",
+    "According to {}, nothing was lost.",
+    "Yesterday we met {} for lunch.",
+    "{}, 47, was taken to hospital.",
+    "Kind regards,\n{}",
+    "From: {}\nSubject: dinner",
+    "The prize went to {}, who lives abroad.",
+    "Present were Dr Lunt, {} and others.",
+    "Please contact {} about the keys.",
+    "{} was born in a small town.",
+    "The letter from {} has not come.",
+    "{} painted the kitchen.",
+]
+THINGS = ["Buenos Aires", "Machine Learning", "Acme Widgets Ltd", "Pacific Ocean", "Open Data Act"]
+SENTENCES_ON_THINGS = [
+    "{} is often in the news.",
+    "We read about {} today.",
+    "Interest in {} has grown.",
+    "A guide to {}.",
+    "The {} was named in the report.",
+    "See also: {}, Quantum Optics and Deep Space.",
 ]
 
 
@@ -100,13 +154,62 @@ def test_names_keep_their_gender_script_and_coreference():
     text = "Dr. Maria Keller met Mr. Quill and John T. Keller. KELLER thanked Maria, Quill John."
     pattern = r"Dr\. (\w+) (\w+) met Mr\. (\w+) and (\w+) T\. \2\. (\w+) thanked \1, \3 \4\."
     hers, family, other, his, shouted = re.fullmatch(pattern, rewritten(text)).groups()
-    assert hers in GIVEN_NAMES["latin", "female"] and his in GIVEN_NAMES["latin", "male"]
+    assert re.fullmatch("[A-Z][a-z]+(a|tte) [A-Z][a-z]+(ard|ius|mir|rik)", f"{hers} {his}")
     assert shouted == family.upper() and other != family
     assert not {hers, family, other, his} & {"Maria", "Keller", "Quill", "John"}
 
     given, family = rewritten("Ольга Петрова").split()
-    assert given in GIVEN_NAMES["cyrillic", "female"] and re.fullmatch("[А-Я][а-я]+ова", family)
-    assert rewritten("Frau Wiebke Lunt").split()[1] in GIVEN_NAMES["latin", "female"]
+    assert re.fullmatch("[А-Я][а-я]+[ая]", given) and re.fullmatch("[А-Я][а-я]+ова", family)
+    assert gender_of(rewritten("Frau Wiebke Lunt").split()[1]) == "female"
+    assert gender_of(rewritten("Mr Andrea Lunt").split()[1]) == "male"
+
+
+@pytest.mark.parametrize(("script", "gender"), GIVEN_NAMES)
+def test_any_number_of_given_names_in_one_text_keep_their_script_and_gender(script, gender):
+    names = GIVEN_NAMES[script, gender]
+    new_names = rewritten(", ".join(f"{name} Lunt" for name in names)).split()[::2]
+    assert len({*new_names, *names}) == 2 * len(names)
+    assert {gender_of(name) for name in new_names} == {gender}
+    assert {x[0] for name in new_names for x in shape_of(name)} == {script.upper()}
+
+
+def test_just_the_marked_parts_change_and_none_of_them_is_left(spark):
+    texts = [re.sub("[«»]", "", marked) for marked in MARKED_TEXTS]
+    docs = documents(spark, [document(*row) for row in enumerate(texts)])
+    found = by_id(pii.replace_personal_data(docs, "key"))
+    for doc_id, marked in enumerate(MARKED_TEXTS):
+        parts, new = re.split("[«»]", marked), found[doc_id]["text"]
+        edges = [0, *(x[end] for x in found[doc_id]["replacements"] for end in ("start", "stop"))]
+        assert [new[a:b] for a, b in zip(edges[::2], [*edges[1::2], None])] == parts[::2]
+        assert not set(re.findall(r"\w{4,}", " ".join(parts[1::2]))) & set(re.findall(r"\w+", new))
+
+
+def test_unlisted_names_are_found_by_their_context_and_things_are_left_alone():
+    words = " ".join(UNLISTED_PEOPLE).split()
+    assert not any(is_common_given_name(x) or x.lower() in FAMILY_NAMES for x in words)
+    left = [
+        any(word in rewritten(sentence.format(person)) for word in person.split() if word.istitle())
+        for person in UNLISTED_PEOPLE
+        for sentence in SENTENCES_ON_PEOPLE
+    ]
+    hit = [bool(find_mentions(x.format(thing))) for thing in THINGS for x in SENTENCES_ON_THINGS]
+    assert sum(left) / len(left) < 0.2 and sum(hit) / len(hit) < 0.03
+
+
+def test_ten_thousand_people_have_one_surrogate_each_in_whatever_document():
+    stems = dict.fromkeys(corpus.prose(1, 30_000).title().split())
+    people = [f"John {stem}lund{vowel}" for stem in stems for vowel in "aeio"][:10_000]
+    alone = [rewritten(person) for person in people]
+    assert len(set(alone)) == 10_000
+    assert rewritten("; ".join(people)).split("; ") == alone
+    crowd = ", ".join(f"{name} Keller" for name in GIVEN_NAMES["latin", "male"])
+    assert rewritten("John Keller") in rewritten(crowd).split(", ")
+
+
+def test_a_surrogate_gives_way_to_a_name_that_was_not_detected():
+    taken = rewritten("Mr Keller").split()[1]
+    new = rewritten(f"Mr Keller waved. {taken} left.")
+    assert new.count(taken) == 1 and "Keller" not in new
 
 
 def test_all_spellings_of_an_entity_share_a_surrogate_in_any_document():

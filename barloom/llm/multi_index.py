@@ -3,17 +3,20 @@
 Each half of a unit vector is quantised by a codebook of its own, and the two codes name a cell. A
 query visits cells in order of its summed distance to their two centroids until it has seen enough
 entries, which are then ranked by their exact cosine. How many are enough depends on the data, so
-it is measured: a sample of the queries is answered by brute force first.
+it is measured: a sample of the queries is answered by brute force first. The codebooks grow with
+the table until its cells are small, so more rows do not make a query rerank more of them.
 
-A vector takes no part if it or its id is null, if it is zero, has a null or non-finite component,
-or has another length than most. Of rows with one id, one counts. A query never finds its own id,
-and ties go to the smaller ``vec_id``. Other columns are ignored.
+A vector takes no part if it or its id is null, or if it is zero or has a null or non-finite
+component. Only vectors of one length have a cosine, so each length is indexed and searched by
+itself, and of its rows with one id, one counts. A query never finds its own id, and ties go to the
+smaller ``vec_id``. An empty table gives no rows. Other columns are ignored.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,6 @@ from barloom.llm.batches import (
     offsets_of,
     ranges,
     record_batch,
-    small_table,
     starts_of_runs,
     with_computed,
 )
@@ -38,8 +40,9 @@ from barloom.session import count_heavy_tasks
 log = logging.getLogger(__name__)
 
 # The table of cell sizes is collected and broadcast. It has at most the square of this many rows.
-MAX_CENTROIDS = 1024
+MAX_CENTROIDS = 2048
 
+_CODEBOOK_SIZES = (64, 128, 256, 512, 1024, MAX_CENTROIDS)
 _MATCHES = "query_id LONG, vec_id LONG, score DOUBLE"
 _PROBES = "probes ARRAY<STRUCT<block LONG, cells ARRAY<INT>>>"
 _QUERIES_AT_ONCE = 64
@@ -55,19 +58,40 @@ class MultiIndex:
     entries: DataFrame
 
 
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The result of ``search`` for all queries, each among the vectors of its own length."""
+    lengths = sorted(_count_by_length(queries)) or [1]
+    found = (search(build_index(vectors, n_dimensions=n), queries, k) for n in lengths)
+    return reduce(lambda a, b: a.unionByName(b), found)
+
+
 def build_index(
-    vectors: DataFrame, n_centroids: int = 64, max_sample: int = 20_000, seed: int = 0
+    vectors: DataFrame,
+    n_centroids: int | None = None,
+    max_sample: int = 20_000,
+    seed: int = 0,
+    rows_per_cell: int = 64,
+    n_dimensions: int | None = None,
 ) -> MultiIndex:
-    """Fit both codebooks on at most ``max_sample`` rows, and put every row into its cell."""
-    if not 1 <= n_centroids <= MAX_CENTROIDS:
+    """Fit both codebooks on at most ``max_sample`` rows, and put every row into its cell.
+
+    Without ``n_centroids``, they are doubled until a row has some ``rows_per_cell`` in its cell.
+    Without ``n_dimensions``, the commonest length is indexed, with a warning if there are others.
+    """
+    if n_centroids is not None and not 1 <= n_centroids <= MAX_CENTROIDS:
         raise ValueError(f"n_centroids must be from 1 to {MAX_CENTROIDS}")
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    n_dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    lengths = _count_by_length(vectors)
+    if n_dimensions is None:
+        n_dimensions = max(sorted(lengths), key=lengths.get, default=1)
+        if len(lengths) > 1:
+            log.warning("Indexing only length %d. Vectors by length: %s", n_dimensions, lengths)
     usable = _usable(vectors).where(F.size("embedding") == n_dimensions)
+    n_rows = lengths.get(n_dimensions, 0)
 
     draw = F.xxhash64(F.lit(seed), "vec_id", "embedding")
     sample = bounded_sample(usable, n_rows, max_sample, draw).toArrow()["embedding"]
-    quantizer = Quantizer.fit(as_matrix(sample, n_dimensions), n_centroids)
+    sizes = [n_centroids] if n_centroids else _CODEBOOK_SIZES
+    quantizer = Quantizer.grow(as_matrix(sample, n_dimensions), sizes, rows_per_cell / (n_rows + 1))
 
     entries = with_computed(
         one_per_id(usable, "vec_id", "embedding"),
@@ -100,7 +124,8 @@ def search(
     n_candidates = max(n_candidates or calibrate(index, queries, k), k + 1)
     n_tasks = count_heavy_tasks(queries.sparkSession)
     block_rows = min(max_rows_per_task, int(index.cell_sizes.sum()) // n_tasks + 1)
-    probes = save_step(_plan_probes(index, queries, n_candidates, block_rows))
+    plans = save_step(_plan_probes(index, queries, n_candidates, block_rows))
+    probes = plans.select("vec_id", F.inline("probes"))
 
     def rank_block(some_probes: pa.Table, entries: pa.Table) -> pa.Table:
         matches = _rerank(some_probes, entries, n_dimensions, k)
@@ -109,8 +134,10 @@ def search(
     # A block is copied once per group of its own visitors, and not at all if it has none.
     n_groups = F.ceil(F.count("*") / max_rows_per_task).alias("n_groups")
     demand = save_step(probes.groupBy("block").agg(n_groups))
-    askers = probes.join(demand, "block").selectExpr(
-        *probes.columns, "pmod(xxhash64(vec_id), n_groups) AS group"
+    askers = (
+        probes.join(demand, "block")
+        .selectExpr(*probes.columns, "pmod(xxhash64(vec_id), n_groups) AS group")
+        .join(plans.drop("probes"), "vec_id")
     )
     blocks = _in_blocks(index, block_rows)
     entries = blocks.join(demand, "block").selectExpr(
@@ -160,8 +187,9 @@ def measure_recall(
 def _in_blocks(index: MultiIndex, block_rows: int) -> DataFrame:
     """Line the entries up by cell, at random within it, and cut that line into blocks."""
     sizes, starts = index.cell_sizes, offsets_of(index.cell_sizes)
-    filled = [{"cell": at, "start": starts[at], "size": sizes[at]} for at in np.flatnonzero(sizes)]
-    cells = small_table(index.entries.sparkSession, filled, "cell INT, start LONG, size LONG")
+    filled = np.flatnonzero(sizes).astype(np.int32)
+    table = pa.table({"cell": filled, "start": starts[filled], "size": sizes[filled]})
+    cells = index.entries.sparkSession.createDataFrame(table)
     return index.entries.join(F.broadcast(cells), "cell").selectExpr(
         "vec_id AS id",
         "embedding AS vector",
@@ -173,31 +201,30 @@ def _in_blocks(index: MultiIndex, block_rows: int) -> DataFrame:
 def _plan_probes(
     index: MultiIndex, queries: DataFrame, n_candidates: int, block_rows: int
 ) -> DataFrame:
-    """Each query once for every ``block`` that it visits, with its ``cells`` there."""
-    quantizer, sizes = index.quantizer, index.cell_sizes
+    """Each query with its ``probes``: every ``block`` that it visits, and its ``cells`` there."""
+    quantizer, starts = index.quantizer, offsets_of(index.cell_sizes)
 
     def probes_of(embeddings: pa.Array) -> list[pa.Array]:
-        distances, counts = quantizer.distances(embeddings), sizes.tolist()
-        visits = [_visit(*own, counts, n_candidates) for own in zip(*distances)]
-        return [_by_block(visits, offsets_of(sizes), block_rows)]
+        distances = zip(*quantizer.distances(embeddings))
+        visits = [_visit(*own, memoryview(starts), n_candidates) for own in distances]
+        return [_by_block(visits, starts, block_rows)]
 
     n_tasks = count_heavy_tasks(queries.sparkSession)
     spread = _usable_queries(index, queries).repartition(n_tasks, "vec_id")
     distinct = one_per_id(spread, "vec_id", "embedding")
     slice_size = _QUERIES_AT_ONCE * quantizer.n_dimensions
-    planned = with_computed(distinct, "embedding", probes_of, _PROBES, slice_size)
-    return planned.select("vec_id", "embedding", F.inline("probes"))
+    return with_computed(distinct, "embedding", probes_of, _PROBES, slice_size)
 
 
-def _visit(first: np.ndarray, second: np.ndarray, sizes: list[int], n_wanted: int) -> list[int]:
+def _visit(first: np.ndarray, second: np.ndarray, starts: Sequence[int], n_wanted: int) -> list:
     """The nearest filled cells, whole, until they hold ``n_wanted`` entries."""
-    cells = []
+    cells, n_wanted = [], min(n_wanted, starts[-1])
     for cell in nearest_cells(first, second):
-        if sizes[cell]:
+        if n_wanted <= 0:
+            break
+        if size := starts[cell + 1] - starts[cell]:
             cells.append(cell)
-            n_wanted -= sizes[cell]
-            if n_wanted <= 0:
-                break
+            n_wanted -= size
     return cells
 
 
@@ -258,6 +285,10 @@ def _sample_queries(index: MultiIndex, queries: DataFrame, limit: int, seed: int
     return one_per_id(sample, "vec_id", "embedding").toArrow()
 
 
+def _count_by_length(vectors: DataFrame) -> dict[int, int]:
+    return dict(_usable(vectors).groupBy(F.size("embedding")).count().collect())
+
+
 def _usable_queries(index: MultiIndex, queries: DataFrame) -> DataFrame:
     return _usable(queries).where(F.size("embedding") == index.quantizer.n_dimensions)
 

@@ -123,7 +123,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings, by cosine, of those whose id is divisible by 50."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return multi_index.search(multi_index.build_index(vectors), queries, N_NEIGHBOURS)
+    return multi_index.nearest_neighbours(vectors, queries, N_NEIGHBOURS)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

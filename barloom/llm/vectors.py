@@ -1,7 +1,7 @@
 """Vector arithmetic for use inside tasks: quantising by halves, and exact ranking by cosine."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,20 @@ class Quantizer:
     def fit(cls, sample: np.ndarray, n_centroids: int) -> "Quantizer":
         return cls(tuple(_kmeans(half, n_centroids) for half in _halves(sample)))
 
+    @classmethod
+    def grow(cls, sample: np.ndarray, sizes: Sequence[int], cell_share: float) -> "Quantizer":
+        """The first of these codebook sizes at which a vector shares its cell, on average, with
+        at most ``cell_share`` of the others. Copies cannot be parted, and so don't count."""
+        halves = _halves(np.unique(sample, axis=0))
+        n_pairs = len(halves[0]) * (len(halves[0]) - 1)
+        for n_centroids in sizes:
+            quantizer = cls.fit(sample, n_centroids)
+            first, second = map(_nearest, halves, quantizer.codebooks)
+            _, counts = np.unique(first * n_centroids + second, return_counts=True)
+            if counts @ (counts - 1) <= cell_share * n_pairs:
+                break
+        return quantizer
+
     @property
     def n_dimensions(self) -> int:
         return sum(codebook.shape[1] for codebook in self.codebooks)
@@ -46,7 +60,8 @@ class Quantizer:
         return [_distances(half, codebook) for half, codebook in zip(halves, self.codebooks)]
 
     def cells(self, embeddings: pa.Array) -> np.ndarray:
-        first, second = (own.argmin(axis=1) for own in self.distances(embeddings))
+        halves = _halves(as_matrix(embeddings, self.n_dimensions))
+        first, second = map(_nearest, halves, self.codebooks)
         return first * len(self.codebooks[1]) + second
 
 
@@ -133,6 +148,12 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return _dots(points, points)[:, None] - 2 * points @ centroids.T + _dots(centroids, centroids)
 
 
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) * len(centroids) // _SCORES_AT_ONCE + 1)
+    half_squares = _dots(centroids, centroids) / 2
+    return np.concatenate([(part @ centroids.T - half_squares).argmax(axis=1) for part in parts])
+
+
 def _kmeans(points: np.ndarray, n_centroids: int) -> np.ndarray:
     """Lloyd's steps from the first distinct points, which come in random order."""
     if not points.size:
@@ -140,7 +161,7 @@ def _kmeans(points: np.ndarray, n_centroids: int) -> np.ndarray:
     firsts = np.sort(np.unique(points, axis=0, return_index=True)[1])
     centroids = points[firsts[:n_centroids]]
     for _ in range(_KMEANS_STEPS):
-        nearest = _distances(points, centroids).argmin(axis=1)
+        nearest = _nearest(points, centroids)
         counts = np.bincount(nearest, minlength=len(centroids))
         sums = np.column_stack([np.bincount(nearest, x, len(centroids)) for x in points.T])
         centroids[counts > 0] = sums[counts > 0] / counts[counts > 0, None]

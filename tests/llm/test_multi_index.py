@@ -60,6 +60,35 @@ def test_clustered_vectors_need_only_a_small_share_of_the_index(spark):
     assert multi_index.measure_recall(index, asked, found.where("rank = 1"), 5) <= 0.2
 
 
+def test_ten_times_the_rows_cost_far_less_than_a_hundred_times_the_pairs(spark):
+    def scored_pairs(n_rows: int) -> int:
+        rng = np.random.default_rng(3)
+        points = rng.normal(size=(30, 8))[rng.integers(0, 30, n_rows)]
+        points += rng.normal(0, 0.05, points.shape)
+        vectors = frame(spark, list(enumerate(points.tolist())), EMBEDDINGS)
+        index, asked = multi_index.build_index(vectors), vectors.where("vec_id % 50 = 0")
+        n_candidates = multi_index.calibrate(index, asked, 5)
+        found = multi_index.search(index, asked, 5, n_candidates)
+        assert multi_index.measure_recall(index, asked, found, 5, max_queries=n_rows) >= 0.9
+
+        total = 0
+        for first, second in zip(*index.quantizer.distances(asked.toArrow()["embedding"])):
+            seen = np.cumsum(index.cell_sizes[np.argsort(np.add.outer(first, second), axis=None)])
+            total += seen[np.searchsorted(seen, n_candidates)]
+        return total
+
+    assert scored_pairs(60_000) < 30 * scored_pairs(6_000)
+
+
+def test_vectors_of_each_length_find_their_own_kind(spark, tmp_path, caplog):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 3.0]), (50, [4.0]), (3, [-1.0])]
+    data_dir = corpus.write_corpus(tmp_path, embeddings=[*rows, (4, [1.0, 1.0, 1.0])])
+    expected = [(0, 1, 1, 1.0), (0, 2, 2, 0.0), (50, 1, 3, -1.0)]
+    assert rows_of(queries.nearest_neighbours(spark, data_dir)) == expected
+    assert multi_index.build_index(frame(spark, rows, EMBEDDINGS)).cell_sizes.sum() == 3
+    assert "Indexing only length 2" in caplog.text
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     rng = np.random.default_rng(2)
     usable = {n: [0.1, 0.7, 0.3] if n % 2 == 0 else rng.normal(size=3).tolist() for n in range(301)}

@@ -5,10 +5,14 @@ score every unlabelled document, and each hands the other some of those that it
 further training rows. At the end both are calibrated on labelled rows that neither was trained on,
 and their log-odds are weighed into one probability.
 
+The content model learns a leaning for each of 2^18 hashed words: how far the share of good rows
+among its holders lies from that of all rows. A text's mean, least and greatest leaning are inputs.
+
 Labels that are null, or not 0 or 1, or of unknown documents are ignored, and of conflicting labels
-0 wins. Without any, every score is 0.5. A null text is scored as the empty one, a null in the
-metadata as a value of its own, and repeated rows alike. Result columns replace any of the same
-name.
+0 wins. Without any, every score is 0.5, and a score at the threshold is kept. A null text is scored
+as the empty one, a null in the metadata as a value of its own, and repeated rows alike. A text of
+any length is described whole by one task, in some 30 times its size of memory. An empty table gives
+no rows. Result columns replace any of the same name.
 """
 
 from collections.abc import Iterator
@@ -22,11 +26,14 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import list_array, small_table
 from barloom.llm.tables import bounded_sample, columns_except, save_step, unused_name
-from barloom.llm.views import VIEW_COLUMNS, VIEWS, as_matrices, describe
+from barloom.llm.views import VIEW_COLUMNS, VIEWS, WORD_BINS, as_matrices, describe, word_bins
+from barloom.llm.words import Ragged
 
 _ROWS_AT_ONCE = 2048
 _NEWTON_STEPS = 50
 _LEAST_GAIN = 1e-3
+# Every word counts as seen in this many average rows, so that a rare one leans but little.
+_PRIOR_ROWS = 10
 
 
 @dataclass(frozen=True)
@@ -46,8 +53,10 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights, intercept last: of each view, of each view's calibration, and of their blend."""
+    """The words' leanings, and weights with the intercept last: of each view, of each view's
+    calibration, and of their blend."""
 
+    leanings: np.ndarray
     views: list[np.ndarray]
     calibrations: list[np.ndarray]
     blend: np.ndarray
@@ -75,27 +84,27 @@ def co_train(examples: DataFrame, settings: CoTraining = CoTraining()) -> Qualit
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", *VIEW_COLUMNS)
     sample = bounded_sample(labelled, labelled.count(), settings.max_labelled, draw).toArrow()
     is_held_out = np.arange(1, len(sample) + 1) % settings.calibration_every == 0
-    labels, inputs = sample["label"].to_numpy(), _inputs(sample)
+    labels = sample["label"].to_numpy()
     good_share = (labels.sum() + 1) / (len(labels) + 2)
 
-    lessons = [[(x[~is_held_out], labels[~is_held_out], 1.0)] for x in inputs]
-    views = [_fit_lessons(own, settings.ridge) for own in lessons]
+    lessons = [_lesson(sample.filter(~is_held_out), 1.0) for _ in VIEWS]
+    leanings, views = _fit_views(lessons, settings.ridge, [None] * len(VIEWS))
     unlabelled = examples.where(F.col("label").isNull()).withColumn("draw", draw).drop("label")
     for _ in range(settings.n_exchanges if len(sample) else 0):
-        offers = _confident_rows(unlabelled, views, good_share, settings)
+        offers = _confident_rows(unlabelled, _margins(leanings, views), good_share, settings)
         if not len(offers):
             break
-        teachers, guesses = offers["teacher"].to_numpy(), offers["label"].to_numpy()
-        for pupil, x in enumerate(_inputs(offers)):
-            taught = teachers != pupil
-            lessons[pupil].append((x[taught], guesses[taught], settings.pseudo_label_weight))
-        views = [_fit_lessons(own, settings.ridge, old) for own, old in zip(lessons, views)]
+        for pupil, own in enumerate(lessons):
+            taught = offers.filter(offers["teacher"].to_numpy() != pupil)
+            lessons[pupil] = pa.concat_tables([own, _lesson(taught, settings.pseudo_label_weight)])
+        leanings, views = _fit_views(lessons, settings.ridge, views)
         used = small_table(examples.sparkSession, offers.select(["draw"]).to_pylist(), "draw LONG")
         unlabelled = unlabelled.join(F.broadcast(used), "draw", "anti")
 
-    margins = [_margin(x[is_held_out], weights) for x, weights in zip(inputs, views)]
-    n_pseudo_labels = [sum(len(guesses) for _, guesses, _ in own[1:]) for own in lessons]
-    return QualityModel(views, *_calibrate(margins, labels[is_held_out]), n_pseudo_labels)
+    held_out = _in_parts(sample.filter(is_held_out), *VIEW_COLUMNS)
+    margins = np.vstack([_margins_of(columns, leanings, views) for columns in held_out]).T
+    n_pseudo_labels = [len(own) - int(np.sum(~is_held_out)) for own in lessons]
+    return QualityModel(leanings, views, *_calibrate(margins, labels[is_held_out]), n_pseudo_labels)
 
 
 def score(described: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -108,7 +117,7 @@ def score(described: DataFrame, model: QualityModel, threshold: float = 0.5) ->
     ]
     *weights, intercept = model.blend.tolist()
     blended = _probability(sum(view * weight for view, weight in zip(odds, weights)) + intercept)
-    return described.withColumn(margins, _margins(model.views)).select(
+    return described.withColumn(margins, _margins(model.leanings, model.views)).select(
         *columns_except(described, *VIEW_COLUMNS, *names, "quality_score", "kept"),
         *(_probability(view).alias(name) for view, name in zip(odds, names)),
         blended.alias("quality_score"),
@@ -147,7 +156,7 @@ def fit_logistic(
 
 
 def _confident_rows(
-    unlabelled: DataFrame, views: list[np.ndarray], good_share: float, settings: CoTraining
+    unlabelled: DataFrame, margins: Column, good_share: float, settings: CoTraining
 ) -> pa.Table:
     """Rows that a ``teacher`` view is sure of, with its guess as ``label``.
 
@@ -157,7 +166,7 @@ def _confident_rows(
     sure = float(np.log(settings.confidence / (1 - settings.confidence)))
     is_disputed = (F.array_max("margins") >= sure) & (F.array_min("margins") <= -sure)
     votes = save_step(
-        unlabelled.withColumn("margins", _margins(views))
+        unlabelled.withColumn("margins", margins)
         .where(~is_disputed)
         .select("draw", F.posexplode("margins").alias("teacher", "margin"))
         .where(F.abs("margin") >= sure)
@@ -173,7 +182,7 @@ def _confident_rows(
     return offers.distinct().toArrow().sort_by([("draw", "ascending"), ("teacher", "ascending")])
 
 
-def _calibrate(margins: list[np.ndarray], labels: np.ndarray) -> tuple[list, np.ndarray]:
+def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray]:
     """Platt's scaling of each view, then weights for their blend.
 
     With few held-out rows, the priors leave each view as it is and take their mean.
@@ -186,31 +195,80 @@ def _calibrate(margins: list[np.ndarray], labels: np.ndarray) -> tuple[list, np.
     return scalings, fit_logistic(odds, labels, 1.0, mean)
 
 
-def _fit_lessons(lessons: list[tuple], ridge: float, start: np.ndarray | None = None) -> np.ndarray:
-    """Fit one view to lessons of inputs, labels and their weight."""
-    inputs, labels, weights = zip(*lessons)
-    x, row_weights = np.vstack(inputs), np.repeat(weights, [len(own) for own in labels])
-    prior = np.zeros(x.shape[1] + 1)
-    return fit_logistic(x, np.concatenate(labels), ridge, prior, row_weights, start)
+def _lesson(rows: pa.Table, weight: float) -> pa.Table:
+    columns = {name: rows[name] for name in (*VIEW_COLUMNS, "label")}
+    return pa.table(columns | {"weight": np.full(len(rows), weight)})
+
+
+def _fit_views(lessons: list[pa.Table], ridge: float, starts: list) -> tuple[np.ndarray, list]:
+    """The words' leanings, and each view's weights as fitted to its own lesson."""
+    leanings, word_inputs = _weigh_words(lessons[0])
+    views = []
+    for view, (rows, start) in enumerate(zip(lessons, starts)):
+        x = np.vstack([as_matrices(*part)[view] for part in _in_parts(rows, *VIEW_COLUMNS[1:])])
+        x = x if view else np.hstack([x, word_inputs])
+        labels, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
+        views.append(fit_logistic(x, labels, ridge, np.zeros(x.shape[1] + 1), weights, start))
+    return leanings, views
+
+
+def _weigh_words(lesson: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's leaning, and the lesson's inputs from them. A row's own label is left out of its
+    inputs, or the model would trust the leanings far more than new rows bear out."""
+    labels, weights = lesson["label"].to_numpy(), lesson["weight"].to_numpy()
+    good_share = (labels @ weights + 1) / (weights.sum() + 2)
+
+    def votes() -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
+        for words, label, weight in _in_parts(lesson, "word_view", "label", "weight"):
+            bins, weight = word_bins(words), weight.to_numpy()
+            pull = weight * (label.to_numpy() - good_share)
+            yield bins, np.repeat(pull, bins.lengths()), np.repeat(weight, bins.lengths())
+
+    pulls, masses = np.zeros(WORD_BINS), np.full(WORD_BINS, float(_PRIOR_ROWS))
+    for bins, pull, mass in votes():
+        pulls += np.bincount(bins.values, pull, WORD_BINS)
+        masses += np.bincount(bins.values, mass, WORD_BINS)
+    inputs = [
+        _summarize((pulls[bins.values] - pull) / (masses[bins.values] - mass), bins.offsets)
+        for bins, pull, mass in votes()
+    ]
+    return (pulls / masses).astype(np.float32), np.vstack(inputs)
+
+
+def _summarize(leanings: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each text's mean, least and greatest leaning, or zeros if it has no words."""
+    lengths = np.diff(offsets)
+    summary, filled = np.zeros((len(lengths), 3), np.float32), np.flatnonzero(lengths)
+    for column, combine in enumerate((np.add, np.minimum, np.maximum)):
+        summary[filled, column] = combine.reduceat(leanings, offsets[filled])
+    summary[filled, 0] /= lengths[filled]
+    return summary
 
 
-def _margins(views: list[np.ndarray]) -> Column:
+def _margins(leanings: np.ndarray, views: list[np.ndarray]) -> Column:
     """The log-odds that each view gives a row, before calibration."""
 
     @F.arrow_udf("array<double>")
-    def margins(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def margins(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
-            for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
-                inputs = as_matrices(*(column.slice(start, _ROWS_AT_ONCE) for column in columns))
-                values = np.column_stack([_margin(x, own) for x, own in zip(inputs, views)])
+            for part in _in_parts(pa.table(list(columns), list(VIEW_COLUMNS)), *VIEW_COLUMNS):
+                values = _margins_of(part, leanings, views)
                 yield list_array(np.arange(0, values.size + 1, len(views)), values.ravel())
 
     # Behind a generator, a later filter cannot make Spark compute them twice.
     return F.explode(F.array(margins(*VIEW_COLUMNS)))
 
 
-def _inputs(rows: pa.Table) -> list[np.ndarray]:
-    return as_matrices(*(rows[name].combine_chunks() for name in VIEW_COLUMNS))
+def _margins_of(columns: list[pa.Array], leanings: np.ndarray, views: list) -> np.ndarray:
+    bins, (content, metadata) = word_bins(columns[0]), as_matrices(*columns[1:])
+    inputs = np.hstack([content, _summarize(leanings[bins.values], bins.offsets)]), metadata
+    return np.column_stack(list(map(_margin, inputs, views)))
+
+
+def _in_parts(rows: pa.Table, *names: str) -> Iterator[list[pa.Array]]:
+    """These columns, a bounded number of rows at a time. Without rows, there is one empty part."""
+    for start in range(0, max(len(rows), 1), _ROWS_AT_ONCE):
+        yield [rows[name].slice(start, _ROWS_AT_ONCE).combine_chunks() for name in names]
 
 
 def _margin(x: np.ndarray, weights: np.ndarray) -> np.ndarray:

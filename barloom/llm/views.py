@@ -1,8 +1,8 @@
 """Two separate descriptions of a document, for co-training.
 
-The content view knows which words and characters a text uses, and nothing of its size or lines.
-The metadata view knows the page's size, its line layout and its catalogue columns, such as source
-and language, and not a single word.
+The content view knows which words and characters a text uses and how much it repeats itself. The
+metadata view knows the page's size, the lengths of its lines and words, and its catalogue columns,
+such as source and language. It stays the same if every word is swapped for another of equal size.
 """
 
 from collections.abc import Sequence
@@ -10,20 +10,28 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import binary_as_rows, rows_as_binary, with_computed
+from barloom.llm.batches import (
+    binary_as_rows,
+    list_array,
+    offsets_of,
+    rows_as_binary,
+    with_computed,
+)
 from barloom.llm.words import Ragged, hash_shingles, hash_words, split_lines, utf8_bytes
 
 VIEWS = ("content", "metadata")
-VIEW_COLUMNS = ("content_view", "layout_view", "catalogue_view")
+VIEW_COLUMNS = ("word_view", "content_view", "layout_view", "catalogue_view")
+
+# A text's distinct words are stored as hashed bins, in pages so that each takes two bytes.
+_PAGES, _PAGE_BINS = 4, 2**16
+WORD_BINS = _PAGES * _PAGE_BINS
 
-_WORD_BINS = 128
 _BYTE_BINS = 129
-_N_CONTENT = _WORD_BINS + _BYTE_BINS + 3
-_N_LAYOUT = 8
+_N_CONTENT = _BYTE_BINS + 5
+_N_LAYOUT = 7
 _CATALOGUE_BINS = 64
 # Each layout figure is spread over this many knots, so that a linear model can bend around it.
 _KNOTS = 12
@@ -31,56 +39,71 @@ _STORED_AS = "<f2"
 
 
 def describe(docs: DataFrame, catalogue: Sequence[str] = ("source", "lang")) -> DataFrame:
-    """Add the ``VIEW_COLUMNS``. They have a fixed size, and take in the whole text."""
+    """Add the ``VIEW_COLUMNS``. They have a bounded size, and take in the whole text."""
     bins = [F.pmod(F.xxhash64(F.lit(name), name), F.lit(_CATALOGUE_BINS)) for name in catalogue]
-    described = with_computed(
-        docs,
-        "text",
-        lambda texts: [rows_as_binary(x(texts).astype(_STORED_AS)) for x in (_content, _layout)],
-        "content_view BINARY, layout_view BINARY",
-    )
+    schema = "word_view ARRAY<BINARY>, content_view BINARY, layout_view BINARY"
+    described = with_computed(docs, "text", _describe_texts, schema)
     return described.withColumn("catalogue_view", F.array(*bins).cast("array<int>"))
 
 
+def word_bins(word_view: pa.Array) -> Ragged:
+    """The bins of each text's distinct words."""
+    pages = utf8_bytes(pc.list_flatten(word_view))
+    low_bits = Ragged(pages.values.view("<u2"), pages.offsets // 2)
+    bins = low_bits.owners() % _PAGES * _PAGE_BINS + low_bits.values
+    return Ragged(bins, low_bits.offsets[::_PAGES])
+
+
 def as_matrices(content: pa.Array, layout: pa.Array, catalogue: pa.Array) -> list[np.ndarray]:
-    """The model inputs of each of the ``VIEWS``, from the ``VIEW_COLUMNS``."""
+    """The dense inputs of each of the ``VIEWS``, from the other ``VIEW_COLUMNS``."""
     figures = binary_as_rows(layout, _STORED_AS, _N_LAYOUT).astype(np.float32)
     distances = np.abs(figures[:, :, None] * (_KNOTS - 1) - np.arange(_KNOTS, dtype=np.float32))
     knots = np.maximum(1 - distances, 0).reshape(len(figures), _N_LAYOUT * _KNOTS)
     flags = np.zeros((len(figures), _CATALOGUE_BINS), np.float32)
     rows = np.repeat(np.arange(len(flags)), pc.list_value_length(catalogue).to_numpy())
     flags[rows, pc.list_flatten(catalogue).to_numpy()] = 1
-    words = binary_as_rows(content, _STORED_AS, _N_CONTENT).astype(np.float32)
-    return [words, np.hstack([knots, flags])]
+    characters = binary_as_rows(content, _STORED_AS, _N_CONTENT).astype(np.float32)
+    return [characters, np.hstack([knots, flags])]
+
+
+def _describe_texts(texts: pa.Array) -> list:
+    words, (lines, spellings), data = hash_words(texts), split_lines(texts), utf8_bytes(texts)
+    widths = Ragged(pc.binary_length(spellings).to_numpy()[lines.values], lines.offsets)
+    layout = _layout(data.lengths(), words.lengths(), widths)
+    dense = _content(data, words, lines, spellings), layout
+    return [_word_pages(words), *(rows_as_binary(view.astype(_STORED_AS)) for view in dense)]
 
 
-def _content(texts: pa.Array) -> np.ndarray:
-    words, data = hash_words(texts), utf8_bytes(texts)
+def _word_pages(words: Ragged) -> pa.Array:
+    bins = Ragged((words.values % WORD_BINS).astype(np.int32), words.offsets).distinct()
+    n_pages = len(bins.lengths()) * _PAGES
+    sizes = np.bincount(bins.owners() * _PAGES + bins.values // _PAGE_BINS, minlength=n_pages)
+    pages = np.split(bins.values.astype("<u2"), offsets_of(sizes)[1:-1])
+    return list_array(np.arange(0, n_pages + 1, _PAGES), rows_as_binary(pages))
+
+
+def _content(data: Ragged, words: Ragged, lines: Ragged, spellings: pa.Array) -> np.ndarray:
     # Line breaks belong to the other view, and all bytes beyond ASCII share one bin.
     bins = np.minimum(np.where(data.values == 0x0A, 0x20, data.values), _BYTE_BINS - 1)
-    repeated = [_repeated_share(hash_shingles(words, width)) for width in (1, 2, 5)]
-    word_shares = _shares(words, (words.values % _WORD_BINS).astype(np.int64), _WORD_BINS)
-    return np.column_stack([word_shares**0.5, _shares(data, bins, _BYTE_BINS) ** 0.5, *repeated])
-
-
-def _layout(texts: pa.Array) -> np.ndarray:
-    """Figures between 0 and 1. Sizes are on a logarithmic scale that ends near a million."""
-    (lines, spellings), data = split_lines(texts), utf8_bytes(texts)
-    n_lines, n_bytes = np.maximum(lines.lengths(), 1), np.maximum(data.lengths(), 1)
-    widths = pc.binary_length(spellings).to_numpy()[lines.values]
-    widest = np.zeros(len(texts), widths.dtype)
-    np.maximum.at(widest, lines.owners(), widths)
+    repeated = [_repeated_share(x) for x in (lines, *(hash_shingles(words, n) for n in (1, 2, 5)))]
     is_closed = pc.match_substring_regex(spellings, r"""[^.!?][.!?。]["')]?\s*$""")
-    compressor = zstandard.ZstdCompressor(level=1)
-    stored = np.array([len(compressor.compress(data.of(text))) for text in range(len(texts))])
+    n_closed = lines.sums(is_closed.to_numpy(zero_copy_only=False)[lines.values])
+    closed = n_closed / np.maximum(lines.lengths(), 1)
+    return np.column_stack([_shares(data, bins, _BYTE_BINS) ** 0.5, *repeated, closed])
+
+
+def _layout(n_bytes: np.ndarray, n_words: np.ndarray, widths: Ragged) -> np.ndarray:
+    """Figures between 0 and 1, from lengths alone. Sizes are on a logarithmic scale that ends near
+    a million, and that of a word near 20."""
+    n_lines, widest = np.maximum(widths.lengths(), 1), np.zeros(len(n_bytes), widths.values.dtype)
+    np.maximum.at(widest, widths.owners(), widths.values)
     sizes = np.log1p([n_bytes, n_lines, n_bytes / n_lines, widest]) / 14
-    shares = [
-        lines.sums(is_closed.to_numpy(zero_copy_only=False)[lines.values]) / n_lines,
-        lines.sums(widths < 30) / n_lines,
-        _repeated_share(lines),
-        stored / n_bytes,
+    shapes = [
+        np.log1p(n_bytes / np.maximum(n_words, 1)) / 3,
+        widths.sums(widths.values < 30) / n_lines,
+        widths.sums(widths.values) / n_lines / np.maximum(widest, 1),
     ]
-    return np.column_stack([*sizes, *shares]).clip(0, 1)
+    return np.column_stack([*sizes, *shapes]).clip(0, 1)
 
 
 def _shares(items: Ragged, bins: np.ndarray, n_bins: int) -> np.ndarray:

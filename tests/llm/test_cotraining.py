@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm import cotraining, queries, views
 from barloom.llm.cotraining import CoTraining
@@ -55,6 +57,88 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_has_no_label(spark):
     assert taught[0] < 0.5 < alone[0] and taught[1] > 0.5
 
 
+def test_other_words_of_equal_length_leave_the_metadata_view_as_it_is(spark):
+    text = "\n".join(f"{prose(line, 12)}." for line in range(9))
+    blanked = "".join(char if char.isspace() else "x" for char in text)
+    described = by_id(views.describe(documents(spark, [document(0, text), document(1, blanked)])))
+    are_equal = [described[0][name] == described[1][name] for name in views.VIEW_COLUMNS]
+    assert are_equal == [False, False, True, True]
+
+
+def test_the_content_view_learns_single_words_among_thousands(spark):
+    # The marked words are made of the same syllables as all others.
+    marks = ["bacodifu", "gehikolu", "menopare", "situvoze"]
+    words = [prose(n, 9).replace(" ", "")[:8] if n % 3 else marks[n % 4] for n in range(900)]
+    rows = [document(n, f"{prose(n, 300)} {word}") for n, word in enumerate(words)]
+    labels = frame(spark, [(n, int(n % 3 > 0)) for n in range(600)], LABELS)
+    settings = CoTraining(n_exchanges=0)
+    found = by_id(cotraining.classify_quality(documents(spark, rows), labels, settings=settings))
+    assert np.mean([found[n]["kept"] == (n % 3 > 0) for n in range(600, 900)]) > 0.97
+
+
+def plain_fit(x, y, weights, ridge: float, prior) -> np.ndarray:
+    x, fitted = np.column_stack([x, np.ones(len(x))]), np.array(prior, float)
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-x @ fitted))
+        slope = x.T @ (weights * (p - y)) + ridge * (fitted - prior)
+        curve = x.T @ (x * (weights * p * (1 - p))[:, None]) + ridge * np.eye(len(fitted))
+        fitted -= 0.2 * np.linalg.solve(curve, slope)
+    return fitted
+
+
+def plain_margins(dense: np.ndarray, holds: np.ndarray | None, lesson: list[tuple]) -> np.ndarray:
+    """One view's log-odds for all rows, after a lesson of row numbers, labels and weights."""
+    rows, y, weights = map(np.array, zip(*lesson))
+    taught = dense[rows]
+    if holds is not None:
+        pulls = weights * (y - (y @ weights + 1) / (weights.sum() + 2))
+
+        def summary(row: int, counted: np.ndarray) -> list[float]:
+            holders = holds[rows][:, holds[row]] * counted[:, None]
+            leanings = pulls @ holders / (weights @ holders + 10)
+            return [leanings.mean(), leanings.min(), leanings.max()]
+
+        taught = np.hstack([taught, [summary(row, rows != row) for row in rows]])
+        dense = np.hstack([dense, [summary(row, rows >= 0) for row in range(len(dense))]])
+    fitted = plain_fit(taught, y, weights, 0.1, np.zeros(taught.shape[1] + 1))
+    return dense @ fitted[:-1] + fitted[-1]
+
+
+def test_scores_equal_those_of_a_plain_co_training(spark):
+    def row_of(n: int) -> tuple:
+        text = prose(n, 20 + n % 30)
+        source = "farm" if (n % 3 == 0) != (n % 11 == 0) else "press"
+        return document(n, text.upper() if n % 3 == 0 and n % 7 else text, source)
+
+    labels = frame(spark, [(n, int(n % 3 > 0)) for n in range(80)], LABELS)
+    examples = cotraining.prepare_examples(documents(spark, list(map(row_of, range(200)))), labels)
+    model = cotraining.co_train(examples, CoTraining(n_exchanges=2))
+    found = by_id(cotraining.score(examples, model))
+
+    table = examples.orderBy(F.xxhash64(F.lit(0), "doc_id", *views.VIEW_COLUMNS)).toArrow()
+    words, *others = (table[name].combine_chunks() for name in views.VIEW_COLUMNS)
+    bins, dense, y = views.word_bins(words), views.as_matrices(*others), table["label"].to_numpy()
+    holds = np.array([np.isin(np.unique(bins.values), bins.of(row)) for row in range(200)])
+    labelled, unused = np.flatnonzero(y >= 0), set(np.flatnonzero(np.isnan(y)))
+    held_out = labelled[3::4]
+    lessons = [[(row, y[row], 1) for row in labelled if row not in held_out] for _ in range(2)]
+    margins = np.array(list(map(plain_margins, dense, (holds, None), lessons)))
+    for _ in range(2):
+        votes = np.sign(margins) * (np.abs(margins) >= np.log(9))
+        for row in [row for row in unused if votes[:, row].sum()]:
+            unused.remove(row)
+            for teacher in np.flatnonzero(votes[:, row]):
+                lessons[1 - teacher].append((row, votes[teacher, row] > 0, 0.5))
+        margins = np.array(list(map(plain_margins, dense, (holds, None), lessons)))
+
+    scalings = np.array([plain_fit(own[held_out], y[held_out], 1, 1, [1, 0]) for own in margins])
+    odds = margins.T * scalings[:, 0] + scalings[:, 1]
+    *blend, intercept = plain_fit(odds[held_out], y[held_out], 1, 1, [0.5, 0.5, 0])
+    scores = [found[doc_id]["quality_score"] for doc_id in table["doc_id"].to_pylist()]
+    assert model.n_pseudo_labels == [len(own) - 60 for own in lessons] > [30, 30]
+    assert scores == pytest.approx(1 / (1 + np.exp(-odds @ blend - intercept)), abs=0.005)
+
+
 def test_without_labels_nothing_is_rejected(spark, odd_corpus, empty_corpus):
     scores = queries.quality_scores(spark, odd_corpus)
     assert rows_of(scores, "quality_score", "kept") == [(0.5, True)] * len(corpus.odd_documents())

@@ -22,6 +22,8 @@ from barloom.llm.words import Ragged
 _START = 0
 _NONE = -1
 _N_BYTES = 256
+# For so few words, a step in NumPy costs more than a plain step for each.
+_FEW_WORDS = 48
 
 # The left part, the right part and the result, as token ids.
 Merge = tuple[int, int, int]
@@ -127,7 +129,7 @@ class TokenAutomaton:
         ending_at = np.full(len(words.values), _NONE, np.int32)
         start, end = words.offsets[:-1], words.offsets[1:]
         position, token = start, longest[start]
-        while len(going := np.flatnonzero(position < end)):
+        while len(going := np.flatnonzero(position < end)) > _FEW_WORDS:
             start, end, position, token = start[going], end[going], position[going], token[going]
             before = ending_at[position - 1]
             states = np.where(position == start, _START, self.targets[before])
@@ -138,9 +140,28 @@ class TokenAutomaton:
             position += moves * lengths[token] - stuck * lengths[before]
             ending_at[position[moves] - 1] = token[moves]
             token = np.where(moves, longest[position], shorter[np.where(stuck, before, token)])
+        for walk in np.column_stack([start, end, position, token])[going].tolist():
+            self._finish(*walk, *map(memoryview, (lengths, longest, ending_at)))
         on_path = ending_at != _NONE
         return Ragged(ending_at[on_path], offsets_of(on_path)[words.offsets])
 
+    def _finish(self, start: int, end: int, position: int, token: int, *state: memoryview) -> None:
+        """The rest of one word's walk, by the same steps over the same tables."""
+        lengths, longest, ending_at = state
+        tables = self.trie.next_shorter, self.borders, self.places, self.targets
+        shorter, borders, places, targets = map(memoryview, tables)
+        while position < end:
+            before = ending_at[position - 1]
+            origin = _START if position == start else targets[before]
+            if token == _NONE:
+                ending_at[position - 1] = _NONE
+                position, token = position - lengths[before], shorter[before]
+            elif bisect_right(borders, origin + places[token]) % 2 == 0:
+                position += lengths[token]
+                ending_at[position - 1], token = token, longest[position]
+            else:
+                token = shorter[token]
+
     def decode(self, paths: Ragged) -> Ragged:
         """The bytes that the arcs of each path are labelled with."""
         return paths.expand(self.labels)

@@ -109,3 +109,10 @@ def test_other_kinds_of_tokenizer_are_refused():
     labels = [*(bytes([n]) for n in range(256)), b"abc", b"ab"]
     with pytest.raises(ValueError, match="earlier tokens"):
         TokenAutomaton(labels, [(257, 99, 256), (97, 98, 257)])
+
+
+def test_a_word_of_a_megabyte_takes_no_numpy_step_per_token(library, codec, monkeypatch):
+    word = corpus.prose(1, 250_000).replace(" ", "")
+    monkeypatch.setattr(TokenAutomaton, "has_arc", None)
+    found = codec.automaton.encode(utf8_bytes(pa.array([word])))
+    assert found.values.tolist() == library.encode(word, add_special_tokens=False).ids

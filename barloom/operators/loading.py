@@ -40,13 +40,20 @@ def plan_loads(
     )
 
 
+def quotes_of(vendor: DataFrame) -> DataFrame:
+    """The vendor's bars by ticker, with its order of serving as ``seq``."""
+    return nan_to_null(vendor, BAR_COLUMNS).select(
+        ticker_of("symbol").alias("ticker"), F.col("quote_id").alias("seq"), "date", *BAR_COLUMNS
+    )
+
+
 def fetch_ranges(plan: DataFrame, vendor: DataFrame) -> DataFrame:
     """The vendor's rows in each planned range, under either spelling of the symbol.
 
     ``seq`` is the vendor's order of serving. Columns that the caller added to the plan stay.
     """
     ranges = plan.where(F.col("load_mode") != SKIP).drop("symbol", "latest_date")
-    fetched = _quotes(vendor).join(ranges, "ticker").where(_IN_RANGE)
+    fetched = quotes_of(vendor).join(ranges, "ticker").where(_IN_RANGE)
     return fetched.selectExpr(
         "* EXCEPT (start_date, end_date)", "CAST(end_date AS TIMESTAMP_NTZ) AS fetched_at"
     )
@@ -57,7 +64,7 @@ def fetch_spans(ranges: DataFrame, vendor: DataFrame, run_date: datetime.date) -
 
     Each row keeps the ``start_date`` of its range, and meets only the ranges of its own year.
     """
-    quotes = _quotes(vendor)
+    quotes = quotes_of(vendor)
     return _in_ranges(quotes, ranges).select(
         *quotes.columns,
         "start_date",
@@ -124,12 +131,6 @@ def rewind_marks(marks: DataFrame, history: DataFrame) -> DataFrame:
     return rewound.withColumn("latest_date", F.least("latest_date", "last_date")).drop("last_date")
 
 
-def _quotes(vendor: DataFrame) -> DataFrame:
-    return nan_to_null(vendor, BAR_COLUMNS).select(
-        ticker_of("symbol").alias("ticker"), F.col("quote_id").alias("seq"), "date", *BAR_COLUMNS
-    )
-
-
 def _in_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     years = ranges.withColumn("year", F.expr("explode(sequence(year(start_date), year(end_date)))"))
     return rows.withColumn("year", F.year("date")).join(years, ["ticker", "year"]).where(_IN_RANGE)

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators import cleaning, loading, merging
+from barloom.operators.adjustment import factor_intervals
+from barloom.operators.basis import detect_basis_dates
 from barloom.operators.listings import universes
-from barloom.operators.selection import tickers_in
+from barloom.operators.selection import of_tickers, tickers_in
 from barloom.schemas import RAW_COLUMNS
 from barloom.session import materialize
 from barloom.settings import ALL_MARKETS
@@ -166,13 +168,37 @@ def reload_market(
     market: str = ALL_MARKETS,
     run_id: str | None = None,
     basis_date: datetime.date | None = None,
+    detect_basis: bool = False,
 ) -> DataFrame:
-    """Reload the listed tickers of a market, which the vendor has adjusted up to ``basis_date``."""
-    basis = F.lit(basis_date).cast("date").alias("basis_date")
-    tickers = universes(warehouse.master.read(), market).select("ticker", basis)
+    """Reload the listed tickers of a market, which the vendor has adjusted up to ``basis_date``.
+
+    ``detect_basis`` works that day out for each ticker instead.
+    """
+    if detect_basis and basis_date:
+        raise ValueError("Give a basis date or have it detected, not both")
+    tickers = universes(warehouse.master.read(), market).select("ticker")
+    if detect_basis:
+        tickers = with_detected_basis(warehouse, tickers, vendor, run_date)
+    else:
+        tickers = tickers.withColumn("basis_date", F.lit(basis_date).cast("date"))
     return reload_prices(warehouse, tickers, vendor, run_date, run_id)
 
 
+def with_detected_basis(
+    warehouse: Warehouse, tickers: DataFrame, vendor: DataFrame, run_date: datetime.date
+) -> DataFrame:
+    """Add the ``basis_date`` that the stored bars reveal; null if the vendor's seem as traded.
+
+    The vendor may know a split that no job has applied yet, so every due action counts. Only the
+    tickers that have one are compared.
+    """
+    log_of_tickers = of_tickers(warehouse.action_log.read(), tickers)
+    factors = materialize(factor_intervals(log_of_tickers, run_date))
+    split = factors.select("ticker")
+    quotes, bars = of_tickers(loading.quotes_of(vendor), split), warehouse.latest_bars(split)
+    return tickers.join(detect_basis_dates(quotes, bars, factors), "ticker", "left")
+
+
 def price_sources(warehouse: Warehouse) -> DataFrame:
     """All bars, with the ``source`` of their ticker's latest batch: vendor, feed or else stored."""
     source = "max_by(nvl2(fetch_date, 'vendor', 'feed'), epoch) AS source"

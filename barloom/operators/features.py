@@ -23,7 +23,10 @@ PLACE_COLUMNS = ("row_no", "n_rows")
 # The scale of a row's prices: the day up to which the vendor had adjusted them, if it had, and what
 # they have been multiplied by since. Features keep these columns if their bars have them.
 BASIS_COLUMNS = ("basis_date", "factor")
-BOOKKEEPING_COLUMNS = (*PLACE_COLUMNS, *BASIS_COLUMNS)
+
+# A checksum of all the bars that a ticker's features were built from, or null if that is unknown.
+DIGEST = "bars_digest"
+BOOKKEEPING_COLUMNS = (*PLACE_COLUMNS, *BASIS_COLUMNS, DIGEST)
 
 # The models' inputs are the columns that start with one of these. "ma" covers MACD too.
 INPUT_PREFIXES = ("return", "ma", "volatility", "rsi")
@@ -36,10 +39,18 @@ ADJUSTMENT_NOISE = 1e-12
 
 
 def feature_schema(periods: Sequence[int] = PERIODS) -> str:
-    """The schema of :func:`derive_features`."""
+    """The schema in which the result of :func:`derive_features` is stored."""
     labels = f"next_day_return DOUBLE, {TARGET} INT, row_no INT, n_rows BIGINT"
     basis = "basis_date DATE, factor DOUBLE"
-    return f"{schemas.PRICES}, {indicator_schema(periods)}, {labels}, {basis}"
+    return f"{schemas.PRICES}, {indicator_schema(periods)}, {labels}, {basis}, {DIGEST} BIGINT"
+
+
+def bar_digests(adjusted: DataFrame) -> DataFrame:
+    """Each ticker's ``DIGEST``. It changes with any value, date or factor of its adjusted bars."""
+    # A hash skips nulls, and so would not notice a value that moves into an empty neighbour.
+    values = [f"nvl({name}, double('NaN'))" for name in schemas.BAR_COLUMNS]
+    columns = ", ".join(["date", *values, *BASIS_COLUMNS, "is_adjusted"])
+    return adjusted.groupBy("ticker").agg(F.expr(f"bit_xor(xxhash64({columns})) AS {DIGEST}"))
 
 
 def complete_rows(

@@ -10,13 +10,22 @@ from pyspark.sql import DataFrame
 from barloom.models import per_ticker, pooled
 from barloom.models.evaluation import training_summary
 from barloom.operators.adjustment import apply_factors
-from barloom.operators.features import ADJUSTMENT_NOISE, TARGET, complete_rows, derive_features
+from barloom.operators.features import (
+    ADJUSTMENT_NOISE,
+    DIGEST,
+    TARGET,
+    bar_digests,
+    complete_rows,
+    derive_features,
+)
 from barloom.operators.listings import distinct_tickers
 from barloom.operators.merging import merge_batches
+from barloom.operators.selection import tickers_in
 from barloom.plans.prices import rewrite_history
 from barloom.plans.splits import apply_due, record_notices
+from barloom.session import materialize
 from barloom.settings import PERIODS
-from barloom.sources.versioned import VersionedTable
+from barloom.sources.versioned import VersionedTable, overlay
 from barloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +44,24 @@ def rebuild_features(
     return warehouse.features_of(periods).upsert(derive_features(prices, periods, tolerance))
 
 
+def rebuild_stale_features(warehouse: Warehouse, periods: Sequence[int] = PERIODS) -> DataFrame:
+    """Rebuild the tickers whose adjusted bars are not those of their features, and return them.
+
+    It doesn't matter which job loaded, corrected or adjusted the bars. The history is scanned for
+    its checksums, but only these tickers are computed, and only their buckets rewritten. One that
+    is left with too few bars loses its features. Checksums are stored in the same write as the
+    features, so a run that dies is simply made up by the next.
+    """
+    table = warehouse.features_of(periods)
+    built = overlay([layer.where("nvl(row_no, 1) = 1") for layer in table.layers()])
+    current = bar_digests(warehouse.adjusted_prices(with_basis_date=True))
+    stale = materialize(current.join(built, ["ticker", DIGEST], "left_anti"))
+    if tickers := tickers_in(stale):
+        bars = warehouse.adjusted_prices(tickers, with_basis_date=True)
+        table.upsert(stale.join(derive_features(bars, periods), "ticker", "left"))
+    return stale.select("ticker")
+
+
 def merge_and_rebuild(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge landed batches into the price table, then replace the whole feature table."""
     prices = rewrite_history(warehouse, batches)

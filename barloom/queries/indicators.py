@@ -9,6 +9,7 @@ from barloom.operators import features, indicators
 from barloom.operators.features import BOOKKEEPING_COLUMNS, TARGET
 from barloom.operators.indicators import period_columns
 from barloom.plans import research
+from barloom.plans.prices import patch_history
 from barloom.queries.context import RUN_DATE, trial_warehouse
 from barloom.settings import PERIODS, TEST_SIZE
 from barloom.sources.inputs import read_table
@@ -61,6 +62,16 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop(*BOOKKEEPING_COLUMNS)
 
 
+def refresh_changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored features after the weekend's batches, and whether each ticker ``is_rebuilt``."""
+    warehouse = trial_warehouse(spark, data_dir)
+    research.rebuild_stale_features(warehouse)
+    patch_history(warehouse, read_table(spark, data_dir, "next_raw_prices"))
+    rebuilt = research.rebuild_stale_features(warehouse).selectExpr("ticker", "true AS is_rebuilt")
+    stored = warehouse.features.read().drop(*BOOKKEEPING_COLUMNS)
+    return stored.join(rebuilt, "ticker", "left").fillna(False, "is_rebuilt")
+
+
 def split_adjusted_features(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The indicator and feature queries in DuckDB SQL."""
 
-from barloom.queries.common_sql import BAR, HISTORY
-from barloom.queries.prices_sql import MERGED_HISTORY
+from barloom.queries.common_sql import BAR, HISTORY, PRESENT_BAR
+from barloom.queries.prices_sql import MERGED_HISTORY, merged
 from barloom.queries.splits_sql import MERGED_LOG, adjusted
 
 
@@ -81,6 +81,14 @@ FEATURES = features_of(HISTORY)
 MERGED_FEATURES = features_of(MERGED_HISTORY)
 ADJUSTED_FEATURES = features_of(adjusted(MERGED_HISTORY, MERGED_LOG), tolerance=1e-12)
 
+_WEEKEND_BATCHES = f"""
+SELECT DISTINCT ticker, batch_id, seq, load_mode, date, {PRESENT_BAR} FROM next_raw_prices"""
+
+FEATURES_WITH_CHANGES = f"""
+WITH old AS MATERIALIZED ({HISTORY}), new AS MATERIALIZED ({merged(_WEEKEND_BATCHES)}),
+changed AS ((FROM old EXCEPT FROM new) UNION (FROM new EXCEPT FROM old))
+SELECT *, ticker IN (SELECT ticker FROM changed) AS is_rebuilt FROM ({features_of("FROM new")})"""
+
 DATA_SET = f"""
 SELECT ticker, date, {INPUTS}, next_day_up,
        row_number() OVER (PARTITION BY ticker ORDER BY date DESC)

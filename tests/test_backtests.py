@@ -124,7 +124,8 @@ def test_a_period_is_traded_on_its_own_predictions(spark, market_dir):
     FROM rows r JOIN found USING (ticker) WHERE is_within AND error IS NULL"""
     scored = run_sql(sql, rows=rows, found=found)
     metrics = run_sql(trading_sql.SCORED_METRICS, scored_bars=scored)
-    assert_same_rows(found.filter(pc.field("error").is_null()).select(metrics.column_names), metrics)
+    succeeded = found.filter(pc.field("error").is_null())
+    assert_same_rows(succeeded.select(metrics.column_names), metrics)
     labelled = scored.drop_null()
     assert 0.52 < area_under_curve(labelled["prediction"], labelled["is_up"]) < 0.85
 

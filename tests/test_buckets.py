@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom import schemas
-from barloom.operators.features import derive_features
+from barloom.operators.features import DIGEST, derive_features
 from barloom.operators.merging import as_history
 from barloom.operators.selection import ticker_table
 from barloom.plans.prices import patch_history
-from barloom.plans.research import rebuild_features
+from barloom.plans.research import rebuild_features, rebuild_stale_features
+from barloom.plans.splits import apply_actions
 from barloom.sources.folders import Folder
 from barloom.sources.series import BUCKETS, SeriesTable
 from barloom.warehouse import Warehouse
+from tests.odd_tables import TODAY, split_page
 from tests.support import (
     assert_same_rows,
     batch,
@@ -82,7 +84,26 @@ def test_rebuilding_one_tickers_features_rewrites_one_bucket(warehouse):
     stored = warehouse.features.read()
     # One new file has the ticker's rows, and one those of the others in its bucket.
     assert folders_of(stored) == ["part", "part", *["whole"] * 7]
-    assert_same_rows(stored.drop("basis_date", "factor"), derive_features(bars))
+    assert_same_rows(stored.drop("basis_date", "factor", DIGEST), derive_features(bars))
+
+
+def test_only_tickers_with_other_bars_or_splits_get_new_features(spark, warehouse):
+    assert rebuild_stale_features(warehouse).count() == len(TICKERS)
+    resent, corrected = batch("T7", 2, "incr", (-1, 5.0)), batch("T8", 2, "incr", (-80, 5.0))
+    cut_short = batch("T9", 2, "full", (-1, 5.0))
+    patch_history(warehouse, frame(spark, resent + corrected + cut_short, schemas.RAW_PRICES))
+    notice = split_page(1, (TODAY, "T3", "1", "2"))
+    apply_actions(warehouse, frame(spark, [notice], schemas.NOTICE_PAGES), day(0))
+
+    assert rows_of(rebuild_stale_features(warehouse)) == [("T3",), ("T8",), ("T9",)]
+    stored, version = warehouse.features.read(), warehouse.features.version()
+    bars = warehouse.adjusted_prices(with_basis_date=True)
+    assert_same_rows(stored.drop(DIGEST), derive_features(bars).select(stored.drop(DIGEST).columns))
+    assert folders_of(stored).count("whole") >= 5 and stored.where("ticker = 'T9'").isEmpty()
+    assert rebuild_stale_features(warehouse).isEmpty() and warehouse.features.version() == version
+
+    rebuild_features(warehouse, warehouse.prices(["T1"]).where(F.col("date") < day(-20)))
+    assert rows_of(rebuild_stale_features(warehouse)) == [("T1",)]
 
 
 def test_upserts_survive_failures_expiry_and_a_new_number_of_buckets(spark, tmp_path):

@@ -41,6 +41,7 @@ _OPTIONS = {
     "--move-marks": _DATE | {"help": "also advance the watermarks, as of this day"},
     "--run-id": {"help": "a name under which the run can be started again without a new fetch"},
     "--basis-date": _DATE | {"help": "the vendor has adjusted for the splits up to this day"},
+    "--detect-basis": {"action": "store_true", "help": "work that day out from the stored bars"},
     "--start": _DATE | {"required": True, "help": "the first day of the period"},
     "--end": _DATE | {"required": True, "help": "the day after its last"},
     "--symbols": {"nargs": "+", "default": (), "help": "these tickers in place of a market"},
@@ -110,10 +111,8 @@ def daily_update(call: Call) -> Summary:
 def reload_prices(call: Call) -> Summary:
     """Load the whole history of a market's listed tickers from the vendor."""
     args, vendor = call.args, call.table("vendor_prices")
-    reloaded = prices.reload_market(
-        call.warehouse, vendor, args.run_date, args.market, args.run_id, args.basis_date
-    )
-    return _size(reloaded)
+    options = args.market, args.run_id, args.basis_date, args.detect_basis
+    return _size(prices.reload_market(call.warehouse, vendor, args.run_date, *options))
 
 
 def backfill_gaps(call: Call) -> Summary:
@@ -155,6 +154,11 @@ def build_features(call: Call) -> Summary:
     return _size(research.rebuild_features(call.warehouse, bars, call.args.periods))
 
 
+def refresh_features(call: Call) -> Summary:
+    """Rebuild the features of just those tickers whose prices or splits have changed."""
+    return {"n_rebuilt": research.rebuild_stale_features(call.warehouse, call.args.periods).count()}
+
+
 def train_models(call: Call) -> Summary:
     """Train and store a forest per ticker from the stored features."""
     dataset = split_by_time(call.warehouse.features.read(), call.args.test_size)
@@ -274,13 +278,14 @@ _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     import_files: ["--master-csv", "--price-files", "--watermark-json", "--report-files"],
     build_master: ["--csv"],
     daily_update: ["--run-date", "--since", "--full-load", "--run-id"],
-    reload_prices: ["--run-date", "--market", "--run-id", "--basis-date"],
+    reload_prices: ["--run-date", "--market", "--run-id", "--basis-date", "--detect-basis"],
     backfill_gaps: ["--run-date"],
     backfill_period: ["symbols", *_PERIOD_OPTIONS],
     merge_prices: ["--move-marks"],
     record_actions: [],
     apply_actions: ["--run-date"],
     build_features: ["--periods"],
+    refresh_features: ["--periods"],
     train_models: ["--test-size"],
     score_bars: [],
     backtest: ["symbols", *_BACKTEST_OPTIONS],

@@ -121,3 +121,9 @@ def test_files_per_ticker_are_imported(spark, run, tmp_path, zone):
     ]
     with pytest.raises(FileNotFoundError):
         run("import-files", "--master-csv", tmp_path / "misspelt.csv")
+
+
+def test_features_are_refreshed_once_after_a_reload(run):
+    assert run("reload-prices", "--detect-basis", *TODAY)["n_rows"] > 0
+    assert run("refresh-features")["n_rebuilt"] > 0
+    assert run("refresh-features")["n_rebuilt"] == 0

@@ -4,7 +4,8 @@
         corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
 Each stage works on all that the one before it kept, and all but the last return the columns that
-they were given. Nulls, repeated rows and empty tables are treated as each operator describes.
+they were given. Every stage takes texts of any length whole, and turns an empty table into an
+empty one. Nulls and repeated rows are treated as each operator describes.
 """
 
 import argparse
@@ -61,12 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
-def main() -> None:
+def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="a folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
-    options = parser.parse_args()
-    run(session_builder().getOrCreate(), options.input).write.parquet(options.output)
+    options = parser.parse_args(argv)
+    spark = session_builder().getOrCreate()
+    if not spark.conf.get(queries.SURROGATE_KEY, None):
+        parser.error(f"set {queries.SURROGATE_KEY}, or anyone could undo the surrogates")
+    run(spark, options.input).write.parquet(options.output)
 
 
 if __name__ == "__main__":

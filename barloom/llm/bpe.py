@@ -6,7 +6,8 @@ travels with the tasks; its size depends on the vocabulary alone. Nothing is shu
 
 A null text encodes as the empty one, and null ids decode to it. An id that is null or unknown
 decodes to nothing, and bytes that are not UTF-8 to U+FFFD. Each row is treated by itself, and
-result columns replace any of the same name.
+result columns replace any of the same name. An empty table gives no rows. A text or a word of any
+length is encoded whole by one task, in time and memory proportional to it.
 """
 
 import functools

@@ -11,8 +11,8 @@ among its holders lies from that of all rows. A text's mean, least and greatest
 Labels that are null, or not 0 or 1, or of unknown documents are ignored, and of conflicting labels
 0 wins. Without any, every score is 0.5, and a score at the threshold is kept. A null text is scored
 as the empty one, a null in the metadata as a value of its own, and repeated rows alike. A text of
-any length is described whole by one task, in some 30 times its size of memory. An empty table gives
-no rows. Result columns replace any of the same name.
+any length is described whole by one task, in memory proportional to it. An empty table gives no
+rows. Result columns replace any of the same name.
 """
 
 from collections.abc import Iterator

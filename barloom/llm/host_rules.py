@@ -7,6 +7,8 @@ beta prior fitted to all hosts, so that a small host is not condemned for one ba
 
 A null text has no words and fails. Documents without a host are judged by the base rules alone.
 Repeated rows each count, and get the same verdict. Result columns replace any of the same name.
+An empty table gives no rows. A text of any length is measured whole by one task, in memory
+proportional to it.
 """
 
 from dataclasses import dataclass

@@ -10,6 +10,7 @@ that table is too large to broadcast, and a large source is then spread over man
 
 A null text has size 0, and the null source is a source like any other. Rows with one ``doc_id``
 share their draw, and rows without one draw by their text. An empty table gives an empty mix.
+A text of any length is counted and taken whole, so a source can miss its target by one text.
 Result columns replace any of the same name.
 """
 

@@ -16,7 +16,9 @@ A pair is compared by its sketches first, and by its texts only if the estimate
 
 A text that is null or has no words is linked with nothing. Rows with one ``doc_id`` are one
 document, whose text is the one with the least hash. A row without an id is linked with nothing,
-has no component and is kept.
+has no component and is kept. An empty table gives no rows. A text of any length is shingled whole
+by one task, in memory proportional to it. Other columns play no part, whatever their names, and
+``drop_near_duplicates`` hands them on unchanged.
 """
 
 from collections.abc import Iterator

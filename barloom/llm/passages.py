@@ -20,10 +20,9 @@ common with any of its sources: by default, 1 in 4,096 lone stretches at the thr
 
 Positions count words from 0, and case is ignored for A to Z. A null text has no passages, nor has
 a row without an id, and an empty table gives no rows. Rows with one ``doc_id`` are one document,
-whose text is the one with the least hash; rows with another text are left alone. Of equal sources,
-the one with the smallest id is named. A text of any length is taken whole by one task, which needs
-some 30 times its size in memory, or more if it repeats a few words throughout. Result columns
-replace any of the same name.
+whose text is the one with the least hash; rows with another text are left alone. Of sources with
+equal texts, the one with the smallest id is named. A text of any length is taken whole by one task,
+in memory proportional to it. Result columns replace any of the same name.
 """
 
 from collections.abc import Iterator

@@ -5,7 +5,8 @@ positions are dealt out to the shards in turn. So row counts are at most one apa
 gaps, and either direction can be computed from the row count and the seed, without a table.
 
 Null ids are numbered last. Rows with one id are ordered by their content, and rows that are equal
-throughout get consecutive numbers. Result columns replace any of the same name.
+throughout get consecutive numbers. Result columns replace any of the same name. A null, empty or
+very long text takes one slot like any other, and an empty table gives no rows.
 """
 
 from dataclasses import dataclass

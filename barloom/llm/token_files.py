@@ -11,7 +11,9 @@ of ``doc_id``. A folder holds that stream as
   ``plane_bytes`` and ``crc32``. It is written last, and so marks the folder as complete.
 
 A null text is an empty document, which has only the end id. Null ids come last, and rows with one
-id are all written, in an order that their texts decide. Other columns are ignored.
+id are all written, in an order that their texts decide. Other columns are ignored. An empty table
+gives a complete folder without ids. A text of any length is encoded whole by one task, in time and
+memory proportional to it, and may span many chunks.
 """
 
 import os

@@ -101,7 +101,8 @@ def test_every_figure_equals_that_of_a_scan_without_gates(spark, corpus_dir):
 
 
 def test_base_phrases_count_wherever_they_stand(spark, tmp_path):
-    texts = [*NOTICES, " ".join(NOTICES), "cc_by_nc CC\0BY\tNC cc by", "nc", "under the MİT license"]
+    texts = [*NOTICES, " ".join(NOTICES), "cc_by_nc CC\0BY\tNC cc by"]
+    texts += ["nc", "under the MİT license"]
     rows = [document(at, text) for at, text in enumerate(texts)]
     assert_plain_figures(spark, corpus.write_corpus(tmp_path, rows))
 

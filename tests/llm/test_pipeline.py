@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -48,5 +49,11 @@ def test_every_stage_takes_odd_rows_and_returns_their_columns(spark):
         corpus.assert_clashes_survive(result)
 
 
+def test_the_command_refuses_to_run_without_a_key(spark, empty_corpus, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        corpus_pipeline.main([empty_corpus, str(tmp_path / "ids")])
+    assert "surrogateSecret" in capsys.readouterr().err and not (tmp_path / "ids").exists()
+
+
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()

@@ -123,7 +123,11 @@ def _ragged(lists: pa.ListArray) -> Ragged:
 
 def _prefixes(tiles: DataFrame, search: "PassageSearch") -> DataFrame:
     """The shingles at which a tile's stretches could first meet a similar one, with the least
-    ``size`` and the greatest ``reach`` among them. If ``sought`` is given, only those count."""
+    ``size`` and the greatest ``reach`` among them. If ``sought`` is given, only those count.
+
+    Stretches that can reach a full one get a row of their own. Otherwise a tile that runs from a
+    common passage into a repeated word would seem both small and far-reaching, and meet everyone.
+    """
     fields, threshold = arrow_schema(_PREFIX), search.threshold
 
     def of_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -148,12 +152,13 @@ def _prefixes(tiles: DataFrame, search: "PassageSearch") -> DataFrame:
         n_left = size - n_seen[stretch, column] + 1
         reach = np.minimum(n_left + n_left / threshold - size + _ROUNDING, search.width)
 
-        least, greatest = (np.full(len(ranked), value, np.int32) for value in (search.width, 0))
-        np.minimum.at(least, rank, size)
-        np.maximum.at(greatest, rank, reach.astype(np.int32))
-        kept = (greatest > 0) & (counts[ranked] > 0)
-        names = [rows[name].take(owners[ranked[kept]]) for name in ("doc_id", "tile")]
-        values = shingles.values[ranked[kept]]
+        entry = 2 * rank + (reach >= search.width)
+        least, greatest = (np.full(2 * len(ranked), value, np.int32) for value in (search.width, 0))
+        np.minimum.at(least, entry, size)
+        np.maximum.at(greatest, entry, reach.astype(np.int32))
+        kept = np.flatnonzero((greatest > 0) & np.repeat(counts[ranked] > 0, 2))
+        names = [rows[name].take(owners[ranked[kept // 2]]) for name in ("doc_id", "tile")]
+        values = shingles.values[ranked[kept // 2]]
         return record_batch([*names, values, least[kept], greatest[kept]], fields)
 
     return _map_tiles(tiles, of_slice, _PREFIX)

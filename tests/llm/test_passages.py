@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm import passages, queries, stretch_join
+from barloom.llm import passages, queries
 from barloom.llm.compact_windows import Intervals, compact_windows, covered, sliding_jaccard
 from barloom.llm.regions import Regions, find_regions
+from barloom.llm.stretch_join import TILE, cut_tiles, similar_stretches
 from barloom.llm.words import Ragged, hash_words_in_place
 from tests.llm import corpus
 from tests.llm.corpus import by_id, document, documents, edited, folded_words, prose, runs_of
@@ -177,10 +178,10 @@ def test_the_join_of_stretches_equals_comparing_all_pairs(spark):
     def all_tiles(_pack, own):
         regions = Regions.read(own)
         everything = regions.stretches_in(regions.windows)
-        return stretch_join.cut_tiles(regions, everything, everything, search)
+        return cut_tiles(regions, everything, everything, search)
 
-    tiles = packing.apply(all_tiles, stretch_join.TILE, packs)
-    found = stretch_join.similar_stretches(tiles, search)
+    tiles = packing.apply(all_tiles, TILE, packs)
+    found = similar_stretches(tiles, search)
     assert rows_of(found, "doc_id", "place") == sorted(repeated_stretches(texts))
 
 

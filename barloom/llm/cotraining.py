@@ -51,6 +51,15 @@ class CoTraining:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Examples:
+    """The views of every document, and the ``label`` of each that has one. They are kept apart,
+    as a join with all labels would shuffle the views."""
+
+    described: DataFrame
+    labels: DataFrame
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The words' leanings, and weights with the intercept last: of each view, of each view's
@@ -68,19 +77,22 @@ def classify_quality(
 ) -> DataFrame:
     """Train on the ``target`` column of ``labels``, and return ``doc_id`` with all scores."""
     examples = prepare_examples(docs, labels, target)
-    return score(examples.drop("label"), co_train(examples, settings))
+    return score(examples.described, co_train(examples, settings))
 
 
-def prepare_examples(docs: DataFrame, labels: DataFrame, target: str = "quality") -> DataFrame:
-    """Store both views of every document beside its ``label``, so that texts are read once."""
+def prepare_examples(docs: DataFrame, labels: DataFrame, target: str = "quality") -> Examples:
+    """Store both views of every document, and its label, so that texts are read once."""
     known = labels.where(F.col(target).isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.min(target).cast("int").alias("label"))
-    return save_step(describe(docs).select("doc_id", *VIEW_COLUMNS).join(known, "doc_id", "left"))
+    described = save_step(describe(docs).select("doc_id", *VIEW_COLUMNS))
+    return Examples(described, save_step(known.join(described, "doc_id", "left_semi")))
 
 
-def co_train(examples: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
+def co_train(examples: Examples, settings: CoTraining = CoTraining()) -> QualityModel:
     """Fit a model to the result of ``prepare_examples``."""
-    labelled = examples.where(F.col("label").isNotNull())
+    by_id = F.xxhash64(F.lit(settings.seed), "doc_id")
+    chosen = bounded_sample(examples.labels, examples.labels.count(), settings.max_labelled, by_id)
+    labelled = examples.described.join(F.broadcast(chosen), "doc_id")
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", *VIEW_COLUMNS)
     sample = bounded_sample(labelled, labelled.count(), settings.max_labelled, draw).toArrow()
     is_held_out = np.arange(1, len(sample) + 1) % settings.calibration_every == 0
@@ -89,17 +101,18 @@ def co_train(examples: DataFrame, settings: CoTraining = CoTraining()) -> Qualit
 
     lessons = [_lesson(sample.filter(~is_held_out), 1.0) for _ in VIEWS]
     leanings, views = _fit_views(lessons, settings.ridge, [None] * len(VIEWS))
-    unlabelled = examples.where(F.col("label").isNull()).withColumn("draw", draw).drop("label")
+    unused = examples.described.withColumn("draw", draw)
     for _ in range(settings.n_exchanges if len(sample) else 0):
-        offers = _confident_rows(unlabelled, _margins(leanings, views), good_share, settings)
+        remaining = Examples(unused, examples.labels)
+        offers = _confident_rows(remaining, _margins(leanings, views), good_share, settings)
         if not len(offers):
             break
         for pupil, own in enumerate(lessons):
             taught = offers.filter(offers["teacher"].to_numpy() != pupil)
             lessons[pupil] = pa.concat_tables([own, _lesson(taught, settings.pseudo_label_weight)])
         leanings, views = _fit_views(lessons, settings.ridge, views)
-        used = small_table(examples.sparkSession, offers.select(["draw"]).to_pylist(), "draw LONG")
-        unlabelled = unlabelled.join(F.broadcast(used), "draw", "anti")
+        used = small_table(unused.sparkSession, offers.select(["draw"]).to_pylist(), "draw LONG")
+        unused = unused.join(F.broadcast(used), "draw", "anti")
 
     held_out = _in_parts(sample.filter(is_held_out), *VIEW_COLUMNS)
     margins = np.vstack([_margins_of(columns, leanings, views) for columns in held_out]).T
@@ -156,9 +169,9 @@ def fit_logistic(
 
 
 def _confident_rows(
-    unlabelled: DataFrame, margins: Column, good_share: float, settings: CoTraining
+    examples: Examples, margins: Column, good_share: float, settings: CoTraining
 ) -> pa.Table:
-    """Rows that a ``teacher`` view is sure of, with its guess as ``label``.
+    """Unlabelled rows that a ``teacher`` view is sure of, with its guess as ``label``.
 
     Each teacher offers good and bad rows in the proportion of the labels. It does not offer a row
     of which the other view is just as sure of the opposite.
@@ -166,19 +179,21 @@ def _confident_rows(
     sure = float(np.log(settings.confidence / (1 - settings.confidence)))
     is_disputed = (F.array_max("margins") >= sure) & (F.array_min("margins") <= -sure)
     votes = save_step(
-        unlabelled.withColumn("margins", margins)
+        examples.described.withColumn("margins", margins)
         .where(~is_disputed)
-        .select("draw", F.posexplode("margins").alias("teacher", "margin"))
+        .select("doc_id", "draw", F.posexplode("margins").alias("teacher", "margin"))
         .where(F.abs("margin") >= sure)
-        .select("draw", "teacher", (F.col("margin") > 0).cast("int").alias("label"))
+        .select("doc_id", "draw", "teacher", (F.col("margin") > 0).cast("int").alias("label"))
     )
+    # Before the votes are stored, Spark would move this join down to the views.
+    votes = save_step(votes.join(examples.labels, "doc_id", "left_anti").drop("doc_id"))
     chosen = [votes.limit(0)]
     for teacher, label, n_rows in votes.groupBy("teacher", "label").count().collect():
         limit = int(settings.max_pseudo_labels * (good_share if label else 1 - good_share))
         own = votes.where((F.col("teacher") == teacher) & (F.col("label") == label))
         chosen.append(bounded_sample(own, n_rows, limit, F.xxhash64("draw", F.lit(n_rows))))
     # At most twice max_pseudo_labels rows are broadcast.
-    offers = unlabelled.join(F.broadcast(reduce(lambda a, b: a.union(b), chosen)), "draw")
+    offers = examples.described.join(F.broadcast(reduce(lambda a, b: a.union(b), chosen)), "draw")
     return offers.distinct().toArrow().sort_by([("draw", "ascending"), ("teacher", "ascending")])
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm import cotraining, queries, views
-from barloom.llm.cotraining import CoTraining
+from barloom.llm.cotraining import CoTraining, Examples
 from tests.brute_force import area_under_curve
 from tests.llm import corpus
 from tests.llm.corpus import LABELS, by_id, document, documents, prose
@@ -113,9 +113,10 @@ def test_scores_equal_those_of_a_plain_co_training(spark):
     labels = frame(spark, [(n, int(n % 3 > 0)) for n in range(80)], LABELS)
     examples = cotraining.prepare_examples(documents(spark, list(map(row_of, range(200)))), labels)
     model = cotraining.co_train(examples, CoTraining(n_exchanges=2))
-    found = by_id(cotraining.score(examples, model))
+    found = by_id(cotraining.score(examples.described, model))
 
-    table = examples.orderBy(F.xxhash64(F.lit(0), "doc_id", *views.VIEW_COLUMNS)).toArrow()
+    joined = examples.described.join(examples.labels, "doc_id", "left")
+    table = joined.orderBy(F.xxhash64(F.lit(0), "doc_id", *views.VIEW_COLUMNS)).toArrow()
     words, *others = (table[name].combine_chunks() for name in views.VIEW_COLUMNS)
     bins, dense, y = views.word_bins(words), views.as_matrices(*others), table["label"].to_numpy()
     holds = np.array([np.isin(np.unique(bins.values), bins.of(row)) for row in range(200)])
@@ -150,11 +151,12 @@ def test_odd_rows_odd_labels_and_clashing_columns(spark):
     docs = corpus.with_clashes(documents(spark, rows))
     marks = [(1, 1), (1, 1), (2, 1), (0, 1), (0, 0), (3, None), (6, 7), (None, 0), (77, 0), (-9, 0)]
     examples = cotraining.prepare_examples(docs, corpus.with_clashes(frame(spark, marks, LABELS)))
-    known = set(rows_of(examples.dropna(subset="label"), "doc_id", "label"))
+    known = set(rows_of(examples.labels, "doc_id", "label"))
     assert known == {(1, 1), (2, 1), (0, 0), (-9, 0)}
 
     settings = CoTraining(max_labelled=5, n_exchanges=1)
-    first, second = (cotraining.co_train(x, settings) for x in (examples, examples.repartition(3)))
+    dealt_anew = Examples(examples.described.repartition(3), examples.labels.repartition(2))
+    first, second = (cotraining.co_train(x, settings) for x in (examples, dealt_anew))
     assert all(map(np.array_equal, first.views, second.views))
     scored = cotraining.score(views.describe(docs), first)
     scores = rows_of(scored, "quality_score")

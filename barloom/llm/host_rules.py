@@ -95,11 +95,18 @@ def judge_by_host(checked: DataFrame, host: str = "source", rules: Rules = Rules
 
 
 def drop_rejected(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The documents that are kept, unchanged. Texts are measured twice instead of being stored."""
+    """The documents that are kept, unchanged.
+
+    Each text is measured once. A document that passes the base rules is stored with its flags until
+    its host is judged, and of any other only the flags are.
+    """
     whole_row = F.struct(*columns_except(docs)).alias("document")
     packed = docs.select("doc_id", "text", F.col(host).alias("host"), whole_row)
-    judged = judge_by_host(check_documents(packed, rules), "host", rules)
-    return judged.where("kept").select("document.*")
+    candidate = F.when(~F.col("base_failed"), F.col("document")).alias("document")
+    flagged = check_documents(packed, rules).select(
+        "doc_id", "host", "word_chars", "base_failed", "rule_failed", candidate
+    )
+    return judge_by_host(save_step(flagged), "host", rules).where("kept").select("document.*")
 
 
 def fit_beta_prior(hosts: DataFrame, rules: Rules = Rules()) -> tuple[float, float]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barloom.llm import host_rules, queries
 from tests.llm import corpus
 from tests.llm.corpus import by_id, document, documents, prose, runs_of, words_of
-from tests.support import frame, rows_of, session_settings
+from tests.support import frame, plan_of, rows_of, session_settings
 
 
 def figures_of(text: str | None) -> dict:
@@ -47,6 +47,12 @@ def test_a_bad_host_takes_its_good_pages_along_and_a_small_one_gets_the_benefit_
     assert kept == {f"fine{n}": 18 for n in range(12)} | {"tiny": 1, None: 1}
 
 
+def test_texts_are_not_measured_again_once_their_hosts_are_judged(spark):
+    docs = documents(spark, [document(1, prose(0, 80), "a"), document(2, "short", "b")])
+    kept = host_rules.drop_rejected(docs)
+    assert "Python" not in plan_of(kept) and rows_of(kept) == rows_of(docs.where("doc_id = 1"))
+
+
 def test_the_prior_recovers_the_distribution_that_rates_were_drawn_from(spark):
     rng = np.random.default_rng(0)
     sizes = np.append(rng.integers(1, 60, 5000), 10**7)

@@ -2,9 +2,11 @@
 
 A pattern is a regular expression over whole words in lower case, with one space between them, so
 "Apache-2.0" reads "apache 2 0". Words in capitals are the rule's keywords, which gate it. A tilde
-stands for up to six other words. Labels follow the SPDX names, without a trailing ".0".
+stands for up to six other words, and the other shorthands are in angle brackets. Labels follow the
+SPDX names, without a trailing ".0".
 """
 
+import re
 from typing import NamedTuple
 
 
@@ -19,15 +21,27 @@ class Rule(NamedTuple):
 # Priorities, which also say how sure a detection is, out of 100.
 DENIAL, TAG, WORDING, ADDRESS, VERSIONED, NAME, HINT = 100, 98, 95, 90, 80, 65, 35
 
-_FEW_WORDS = "(?:[^ ]+ ){0,6}?"
+_SHORTHANDS = {
+    "~ ": "(?:[^ ]+ ){0,6}?",
+    # Whatever leads up to the name of a licence, and the first word of that name.
+    "<name>": "((the )?(terms|conditions)( and conditions)? of )?(the |an? )?(gnu )?[^ ]+",
+    # The first term of an expression, with its operator. Each has a tag of its own, which starts
+    # earlier, so that the rule for the second term does not suppress it.
+    "<term>": (
+        "(mit|isc|zlib|unlicense|0bsd|bsd [23] clause|(apache|gpl|mpl|epl) 2 0|lgpl 2 1"
+        "|[al]?gpl 3 0|(bsl|cc0) 1 0)"
+        "( only| or later)?( with( [^ ]+){1,2} (exception|note))? (or|and)"
+    ),
+}
+_SHORTHAND = re.compile("|".join(_SHORTHANDS))
 
 
 def _rules(priority: int, table: str) -> tuple[Rule, ...]:
     """A rule for each line of a label, or a dash for none, and a pattern."""
-    lines = (line.split(maxsplit=1) for line in table.splitlines() if line.strip())
+    in_full = _SHORTHAND.sub(lambda found: _SHORTHANDS[found[0]], table)
+    lines = (line.split(maxsplit=1) for line in in_full.splitlines() if line.strip())
     return tuple(
-        Rule(None if label == "-" else label, priority, pattern.replace("~ ", _FEW_WORDS))
-        for label, pattern in lines
+        Rule(None if label == "-" else label, priority, pattern) for label, pattern in lines
     )
 
 
@@ -40,12 +54,15 @@ BASE_RULES = (
 
 # Sentences that name a licence without granting it, and phrases that only look like one.
 _DENIALS = """
--  NOT (licen[sc]ed|released|distributed|available|published) UNDER (the |an? )?[^ ]+
--  no LONGER (licen[sc]ed|released|distributed|available) UNDER (the |an? )?[^ ]+
--  NEVER (been )?(licen[sc]ed|released|distributed) UNDER (the |an? )?[^ ]+
--  not COVERED by (the |an? )?[^ ]+
--  INCOMPATIBLE with (the |an? )?[^ ]+
--  COMPATIBLE with (the |an? )?[^ ]+
+-  NOT (be |been )?(licen[sc]ed|released|distributed|available|published) UNDER <name>
+-  (is|are|was|were)n( |’)t LICENSED UNDER <name>
+-  (is|are|was|were)n( |’)t RELEASED UNDER <name>
+-  no LONGER (licen[sc]ed|released|distributed|available) UNDER <name>
+-  NEVER (been )?(licen[sc]ed|released|distributed) UNDER <name>
+-  not COVERED by <name>
+-  NOT SUBJECT to <name>
+-  INCOMPATIBLE with <name>
+-  COMPATIBLE with <name>
 -  not (yet )?in the PUBLIC DOMAIN
 -  (information|facts|details) (is |are |was |were )?already in the PUBLIC DOMAIN
 -  NICHT UNTER (der|einer) [^ ]+
@@ -76,6 +93,11 @@ cc0           SPDX license identifier CC0 1 0
 postgresql    SPDX license identifier POSTGRESQL
 ncsa          SPDX license identifier NCSA
 curl          SPDX license identifier CURL
+mit           IDENTIFIER <term> MIT(?! 0 )
+apache-2      IDENTIFIER <term> APACHE 2 0
+isc           IDENTIFIER <term> ISC
+zlib          IDENTIFIER <term> ZLIB
+unlicense     IDENTIFIER <term> UNLICENSE
 mit           license OSI approved MIT license
 apache        license OSI approved APACHE software license
 bsd           license OSI approved BSD license
@@ -168,6 +190,12 @@ mit           (licen[sc]ed|released|distributed|published) UNDER (the )?MIT
 mit           UNTER (der )?MIT LIZENZ
 mit           SOUS (la )?LICENCE MIT
 mit           BAJO (la )?LICENCIA MIT
+mit           LICENSE MIT or
+isc           LICENSE ISC or
+zlib          LICENSE ZLIB or
+unlicense     (the|licen[sc]e) UNLICENSE or
+mit           (isc|zlib|unlicense|[234] clause|[123] [01]( only| or later)?) or MIT(?! 0 )
+apache-2      (mit|isc|zlib|unlicense|[234] clause) or APACHE 2 0
 mit-0         MIT no ATTRIBUTION
 apache-2      APACHE (software |public )?licen[sc]e (version |ver |v )?v?2( 0)?
 apache-2      APACHE v?2( 0)? (licen[sc]ed?|lizenz)

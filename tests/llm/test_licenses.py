@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import permutations
 
 import pyarrow as pa
 import pytest
@@ -24,6 +25,16 @@ PHRASES = {
 NOTICES = {
     "Released under the MIT License.": "mit",
     "// SPDX-License-Identifier: MIT-0": "mit-0",
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+    "// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception OR MIT": "apache-2,mit",
+    "/* SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) */": "gpl-2,mit",
+    "# SPDX-License-Identifier: BSD-3-Clause AND Zlib": "bsd-3-clause,zlib",
+    "# SPDX-License-Identifier: GPL-2.0-only OR BSD-2-Clause": "bsd-2-clause,gpl-2",
+    'license = "MIT OR Apache-2.0"': "apache-2,mit",
+    'license = "Apache-2.0 OR MIT"': "apache-2,mit",
+    'license = "Unlicense OR MIT"': "mit,unlicense",
+    'license = "GPL-2.0 OR MIT"': "gpl-2,mit",
+    'license = "ISC OR Apache-2.0"': "apache-2,isc",
     '{"license": "ISC"}': "isc",
     'Licensed under the Apache License,\n * Version 2.0 (the "License")': "apache-2",
     "See https://www.apache.org/licenses/LICENSE-2.0": "apache-2",
@@ -43,6 +54,9 @@ NOTICES = {
     "This is free and unencumbered software released into the public domain.": "unlicense",
     "This tool is not licensed under the MIT License. All rights reserved.": "all-rights-reserved",
     "Mozilla Public License 2.0, which is compatible with the GNU GPL": "mpl-2",
+    "It is not distributed under the terms of the Mozilla Public License 2.0.": "",
+    "The fonts aren't licensed under the GPL, and the logo isn’t released under CC BY-SA.": "",
+    "This file is not subject to the terms of the GNU Lesser General Public License.": "",
     "The book is not in the public domain.": "",
     "Er kam mit Lizenz und Pass. She took artistic license. Send a cc by mail.": "",
     "thunder the mit license2 and écc by nc": "",
@@ -113,6 +127,16 @@ def test_notices_get_the_licences_that_they_state(spark):
     assert "Exchange" not in plan_of(scanned)
 
 
+def test_neither_term_of_a_tagged_expression_hides_the_other():
+    names = """MIT ISC Zlib Unlicense Apache-2.0 BSD-2-Clause BSD-3-Clause GPL-2.0 GPL-3.0 LGPL-2.1
+        LGPL-3.0 AGPL-3.0 MPL-2.0 EPL-2.0"""
+    pairs = list(permutations(names.split(), 2))
+    tags = pa.array([f"SPDX-License-Identifier: {first} OR {second}" for first, second in pairs])
+    for pair, found in zip(pairs, licenses.Scanner().scan(tags)[1]):
+        labels = {name.lower().removesuffix(".0") for name in pair}
+        assert {x.label for x in found if not x.is_suppressed} == labels
+
+
 @settings(
     max_examples=4,
     deadline=None,

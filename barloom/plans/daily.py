@@ -103,7 +103,8 @@ def _steps(
         patch_history(warehouse, batches)
     yield "prices"
     if report.n_loaded:
-        rewrite_watermarks(warehouse, batches, run_date, rewind=full_load)
+        # A restart's batches may have been voided by a full load that came after them.
+        rewrite_watermarks(warehouse, batches, run_date, rewind=full_load or run_id is not None)
     report.stock_data_fetch = True
     yield "watermarks"
 

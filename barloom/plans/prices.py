@@ -4,8 +4,8 @@ Bars are always stored before their watermarks. A job that dies in between fetch
 again on its next start, and neither landing nor merging them twice changes anything.
 
 Every fetch is a new run, which outranks whatever was delivered before it, unless it has the
-``run_id`` of one that has landed its batches. It is then a restart: the vendor is not asked again,
-and the batches keep their rank.
+``run_id`` and run date of one that has landed its batches. It is then a restart: the vendor is not
+asked again, and the batches keep their rank.
 """
 
 import datetime
@@ -44,7 +44,7 @@ def fetch_batches(
     run_id: str | None = None,
 ) -> DataFrame:
     """Land the bars that ``plan`` asks for in the raw layer, and return them."""
-    if run_id is not None and (landed := warehouse.raw.fetched_by(run_id)) is not None:
+    if run_id is not None and (landed := warehouse.raw.fetched_by(run_id, run_date)) is not None:
         log.warning("Run %s has fetched its batches before, and goes on with those", run_id)
         return landed
     fetched = loading.as_batches(loading.fetch_ranges(plan, vendor))

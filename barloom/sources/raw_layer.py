@@ -66,13 +66,19 @@ class RawLayer:
         repeated = self._read(earlier).join(repeats, _KEY, "left_semi")
         return ordering.in_epoch(new.unionByName(repeated), epoch)
 
-    def fetched_by(self, run_id: str) -> DataFrame | None:
-        """The batches of a named run in their first rank, or None if it has landed none."""
+    def fetched_by(self, run_id: str, run_date: datetime.date | None = None) -> DataFrame | None:
+        """The batches of a named run in their first rank, or None if it has landed none.
+
+        A name may come again on other days. Without a ``run_date``, its last run is meant.
+        """
         entries = self.index.read().where(F.col("run_id") == run_id)
-        if (entry := entries.first()) is None:
+        if run_date is not None:
+            entries = entries.where(F.col("fetch_date") == run_date)
+        if (last := entries.orderBy(F.desc("epoch")).first()) is None:
             return None
+        entries = entries.where(F.col("epoch") == last["epoch"])
         rows = self._read(_landings_of(entries)).join(entries, _KEY, "left_semi")
-        return ordering.in_epoch(rows, entry["epoch"])
+        return ordering.in_epoch(rows, last["epoch"])
 
     def add_delivery(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
         """Store those of the distinct ``rows`` that are new, and return their ``batches`` whole."""

@@ -12,6 +12,7 @@ from barloom import schemas
 from barloom.operators import merging, ordering
 from barloom.operators.selection import ticker_table
 from barloom.plans import prices
+from barloom.plans.daily import run_daily_update
 from barloom.session import CHECKPOINT_DIR, MAX_GROUP_ROWS, materialize
 from barloom.sources.folders import Folder
 from barloom.sources.versioned import MAX_PATCHES
@@ -131,6 +132,29 @@ def test_a_new_reload_repairs_a_bad_delivery_and_a_restart_keeps_its_rank(
     assert rows_of(warehouse.raw.read(), "close") == [(11,), (999,)]
 
 
+def test_a_run_id_that_comes_again_on_a_later_day_is_a_new_run(spark, warehouse):
+    for offset in (0, 1):
+        vendor = frame(spark, quotes(bar("A", -1, 11.0 + offset)), schemas.VENDOR_PRICES)
+        prices.reload_prices(warehouse, ticker_table(spark, ["A"]), vendor, day(offset), "nightly")
+    assert closes_of(warehouse) == [12]
+
+
+def test_a_restart_sets_no_mark_for_bars_that_the_feed_has_voided_meanwhile(
+    spark, warehouse, deliver, load
+):
+    warehouse.master.replace(frame(spark, [{"ticker": "A"}], schemas.MASTER))
+    deliver(batch("A", 1, "incr", (-5, 5.0)))
+    vendor = frame(spark, quotes(bar("A", -3, 3.0), bar("A", -2, 2.0)), schemas.VENDOR_PRICES)
+    job = warehouse, frame(spark, [], schemas.NOTICE_PAGES), vendor, day(0)
+    run_daily_update(*job, stop_after="batches", run_id="daily").raise_on_failure()
+    deliver(batch("A", 2, "full", (-4, 4.0)))
+    run_daily_update(*job, stop_after="watermarks", run_id="daily").raise_on_failure()
+
+    assert rows_of(warehouse.watermarks.read(), "latest_date") == [(day(-4),)]
+    load((-3, 3.0), (-2, 2.0))
+    assert closes_of(warehouse) == [4, 3, 2]
+
+
 def test_any_run_of_deliveries_fetches_and_restarts_equals_a_plain_model(spark, warehouse, deliver):
     rng, tickers = random.Random(3), [f"T{number}" for number in range(60)]
 

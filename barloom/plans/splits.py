@@ -94,8 +94,7 @@ def _follow_log(warehouse: Warehouse) -> None:
 
     A receipt for that write is left once they are stored, so this is done exactly once.
     """
-    version, receipts = warehouse.action_log.version(), warehouse.root / "factor_receipts"
-    if not version or (receipts / str(version)).exists():
+    if warehouse.has_current_factors():
         return
     layers = [layer.where("applied_by IS NOT NULL") for layer in warehouse.action_log.layers()]
     *older, news = layers
@@ -104,4 +103,4 @@ def _follow_log(warehouse: Warehouse) -> None:
     if tickers := tickers_in(news):
         applied = of_tickers(reduce(DataFrame.union, layers), tickers).repartition("ticker")
         warehouse.split_factors.upsert(factor_intervals(actions.upsert(applied), datetime.date.max))
-    receipts.touch(str(version))
+    warehouse.confirm_factors()

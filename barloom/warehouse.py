@@ -92,6 +92,7 @@ class Warehouse:
         self.split_factors = self._series(
             "split_factors", schemas.SPLIT_FACTORS, order="effective_date"
         )
+        self._factor_receipts = self.root / "factor_receipts"
 
         # Research
         self.features = self.features_of(PERIODS)
@@ -152,10 +153,22 @@ class Warehouse:
         tickers = (layer.select("ticker") for layer in self.history.layers())
         return reduce(DataFrame.union, tickers).distinct()
 
+    def has_current_factors(self) -> bool:
+        """Whether the split factors are known to allow for the action log's last write."""
+        version = self.action_log.version()
+        return not version or (self._factor_receipts / str(version)).exists()
+
+    def confirm_factors(self) -> None:
+        """Leave a receipt which says that they do."""
+        self._factor_receipts.touch(str(self.action_log.version()))
+
     def compact(self) -> list[str]:
         """Rewrite every table that has patches, and return the folders that are no longer used."""
+        had_current_factors = self.has_current_factors()
         for table in self._tables.values():
             table.compact()
+        if had_current_factors and not self.has_current_factors():
+            self.confirm_factors()  # the log was rewritten, but no action changed
         return [path for table in self._tables.values() for path in table.superseded()]
 
     def _table(

@@ -50,13 +50,26 @@ def test_a_corrected_ratio_reaches_the_prices_of_its_ticker_alone(
     assert [rows_of(rows, "ticker", "factor") for rows in computed] == [[("A", 0.25)]]
 
 
-def test_factors_that_a_crash_left_behind_are_made_up_by_the_next_job(spark, warehouse):
+def test_compacting_the_log_makes_no_other_tickers_factors_due(spark, warehouse, monkeypatch):
+    warehouse.compact()
+    computed, store = [], warehouse.split_factors.upsert
+    monkeypatch.setattr(warehouse.split_factors, "upsert", lambda x: computed.append(store(x)))
+    splits.record_notices(warehouse, pages(spark, 2, (TODAY, "A", "1", "4")))
+    assert [rows_of(rows, "ticker", "factor") for rows in computed] == [[("A", 0.25)]]
+
+
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_factors_that_a_crash_left_behind_are_made_up_by_the_next_job(
+    spark, warehouse, is_compacted
+):
     def crash(_factors):
         raise OSError("the disk is full")
 
     with pytest.MonkeyPatch.context() as broken, pytest.raises(OSError):
         broken.setattr(warehouse.split_factors, "upsert", crash)
         splits.record_notices(warehouse, pages(spark, 2, (TODAY, "A", "1", "4")))
+    if is_compacted:
+        warehouse.compact()
     assert closes_of(warehouse) == [50, 50]
     assert splits.apply_due(warehouse, day(0)) == 0
     assert closes_of(warehouse) == [25, 50]

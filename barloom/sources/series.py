@@ -75,6 +75,10 @@ class SeriesTable(VersionedTable):
                 layers.insert(0, self._scan(touched))
             self._commit(self._combine(layers), PART)
 
+    def _is_whole(self, base: str) -> bool:
+        """A part with every bucket is as good as a whole table, so no reader looks behind it."""
+        return super()._is_whole(base) or len(self._buckets_in(base)) == self._n_buckets(base)
+
     def _bases_in_use(self, bases: list[str]) -> list[str]:
         # The first one marks where the table starts, even when none of its buckets is left.
         return [*bases[:1], *bases[-1:], *self._sources(bases)]

@@ -8,6 +8,8 @@ retention policy may expire. A table has one writer at a time.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import filterfalse
+from posixpath import basename, dirname, join
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,10 @@ from barloom.sources.folders import Folder, no_rows
 _MARKER = "_COMMITTED"
 # A folder holds the whole table, a rewritten part of it, a patch, or some patches folded into one.
 WHOLE, PART, _PATCH, _FOLDED = "whole", "part", "patch", "folded"
+_SHELF = "shelf"
+
+# Later folders are shelved in subfolders of this many, and a reader lists only the shelves in use.
+SHELF_SIZE = 100
 
 # Each patch adds to a reader's plan, so some are folded before there would be more than this.
 MAX_PATCHES = 4
@@ -93,11 +99,11 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the last committed write, or 0."""
-        return _number(next(filter(self._is_committed, reversed(self._started())), "0"))
+        return _number(next(filter(self._is_committed, self._newest_first()), "0"))
 
     def next_version(self) -> int:
         """The number that the next write will get."""
-        return _number(max(self._started(), default="0")) + 1
+        return _number(next(self._newest_first(), "0")) + 1
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -131,12 +137,17 @@ class VersionedTable:
         """The folders that new readers no longer use."""
         bases, patches = self._current()
         in_use = ["", *self._bases_in_use(bases), *patches]
-        unused = [name for name in self._started() if name < max(in_use) and name not in in_use]
-        return [(self.folder / name).path for name in unused]
-
-    def _started(self) -> list[str]:
-        paths = self.folder.glob(f"*-{{{WHOLE},{PART},{_PATCH},{_FOLDED}}}")
-        return sorted(path.split("/")[-1] for path in paths)
+        unused = sorted(set(self._newest_first()) - set(in_use))
+        return [(self.folder / name).path for name in unused if name < max(in_use)]
+
+    def _newest_first(
+        self, skip: Callable[[str], bool] = lambda name: False, within: str = ""
+    ) -> Iterator[str]:
+        """The folders of all started writes, but for those, and the shelves, to ``skip``."""
+        paths = self.folder.glob(f"{within}*-{{{WHOLE},{PART},{_PATCH},{_FOLDED},{_SHELF}}}")
+        names = sorted((within + basename(path) for path in paths), reverse=True)
+        for name in filterfalse(skip, names):
+            yield from self._newest_first(skip, f"{name}/") if name.endswith(_SHELF) else [name]
 
     def _is_committed(self, version: str) -> bool:
         return (self.folder / version / _MARKER).exists()
@@ -144,16 +155,22 @@ class VersionedTable:
     def _current(self) -> tuple[list[str], list[str]]:
         """The last whole version with the parts rewritten since, and the patches on top."""
         bases, patches = [], []
-        for version in reversed(self._started()):
+
+        def is_folded(name: str) -> bool:
+            return bool(patches) and _number(name) >= _covers_from(patches[0])
+
+        for version in self._newest_first(skip=is_folded):
             is_patch = version.endswith((_PATCH, _FOLDED))
-            is_folded = bool(patches) and _number(version) >= _covers_from(patches[0])
-            if (is_patch and (bases or is_folded)) or not self._is_committed(version):
+            if (is_patch and bases) or not self._is_committed(version):
                 continue
             (patches if is_patch else bases).insert(0, version)
-            if version.endswith(WHOLE):
+            if not is_patch and self._is_whole(version):
                 break
         return bases, patches
 
+    def _is_whole(self, base: str) -> bool:
+        return base.endswith(WHOLE)
+
     def _bases_in_use(self, bases: list[str]) -> list[str]:
         return bases
 
@@ -174,15 +191,20 @@ class VersionedTable:
     @contextmanager
     def _committing(self, kind: str) -> Iterator[str]:
         """The name of a new folder, which counts only if the block succeeds."""
-        version = f"{self.next_version():08d}-{kind}"
+        last = next(self._newest_first(), "0")
+        number, shelf = _number(last) + 1, dirname(last)
+        if number >= _number(shelf or "0") + SHELF_SIZE:
+            shelf = f"{number:08d}-{_SHELF}"
+        version = join(shelf, f"{number:08d}-{kind}")
         yield version
         (self.folder / version).touch(_MARKER)
 
 
 def _number(version: str) -> int:
-    return int(version.split("-")[0])
+    """The number of a write, or of the first on a shelf."""
+    return int(basename(version).split("-")[0])
 
 
 def _covers_from(patch: str) -> int:
     """The number of a patch, or of the first of those that were folded into it."""
-    return int(patch.split("-")[-2])
+    return int(basename(patch).split("-")[-2])

@@ -16,6 +16,7 @@ from barloom.operators.selection import ticker_table
 from barloom.plans.prices import patch_history
 from barloom.plans.research import rebuild_features, rebuild_stale_features
 from barloom.plans.splits import apply_actions
+from barloom.sources import versioned
 from barloom.sources.folders import Folder
 from barloom.sources.series import BUCKETS, SeriesTable
 from barloom.warehouse import Warehouse
@@ -106,7 +107,19 @@ def test_only_tickers_with_other_bars_or_splits_get_new_features(spark, warehous
     assert rows_of(rebuild_stale_features(warehouse)) == [("T1",)]
 
 
-def test_upserts_survive_failures_expiry_and_a_new_number_of_buckets(spark, tmp_path):
+def test_a_rewrite_of_every_bucket_supersedes_all_folders_before_it(spark, tmp_path):
+    table = SeriesTable(Folder(spark, tmp_path), NOTES, order="note")
+    for note, tickers in enumerate([TICKERS, ["T1"], TICKERS[1:], ["T2"]]):
+        table.upsert(frame(spark, [(ticker, note) for ticker in tickers], NOTES))
+    assert table.superseded() == [f"{tmp_path}/00000001-whole", f"{tmp_path}/00000002-part"]
+    assert dict(rows_of(table.read())) == dict.fromkeys(TICKERS, 2) | {"T0": 0, "T2": 3}
+
+
+@pytest.mark.parametrize("shelf_size", [versioned.SHELF_SIZE, 2])
+def test_upserts_survive_failures_expiry_and_a_new_number_of_buckets(
+    spark, tmp_path, monkeypatch, shelf_size
+):
+    monkeypatch.setattr(versioned, "SHELF_SIZE", shelf_size)
     seed = frame(spark, [("seed", 0)], NOTES)
     table, notes = SeriesTable(Folder(spark, tmp_path), NOTES, lambda: seed, order="note"), {}
     for note, tickers in enumerate([[], ["T1"], TICKERS, ["T2", "T3"], ["T2"], []]):

@@ -89,6 +89,24 @@ def test_a_large_patch_is_not_rewritten_for_the_sake_of_small_ones(spark, table,
     assert rows_of(table.read(["7", "8"])) == [("7", versioned.MAX_PATCHES), ("8", 0)]
 
 
+def test_a_reader_lists_only_the_shelves_that_are_in_use(spark, table, tmp_path, monkeypatch):
+    def recorded_glob(folder: Folder, pattern: str) -> list[str]:
+        patterns.add(pattern)
+        return glob(folder, pattern)
+
+    for note in range(16):
+        if note == 4:  # a table may have more unshelved folders than a shelf holds
+            monkeypatch.setattr(versioned, "SHELF_SIZE", 2)
+        table.patch(frame(spark, [("A", note), (f"N{note:02d}", note)], NOTES))
+    patterns, glob = set(), Folder.glob
+    monkeypatch.setattr(Folder, "glob", recorded_glob)
+
+    assert rows_of(table.read()) == [("A", 15), ("B", 0), *[(f"N{x:02d}", x) for x in range(16)]]
+    n_listed = sum("shelf/" in pattern for pattern in patterns)
+    assert 0 < n_listed <= versioned.MAX_PATCHES < len(list(tmp_path.glob("*-shelf"))) / 2
+    assert table.version() - len(table.superseded()) <= versioned.MAX_PATCHES
+
+
 def test_bucketed_prices_reach_their_features_without_a_shuffle(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "it's here", odd_dir)
     raw = read_table(spark, odd_dir, "raw_prices")

@@ -68,6 +68,8 @@ def apply_actions(
     outcomes = Counter(dict(reported.groupBy("outcome").count().collect()))
     if outcomes.total() > outcomes[actions.INVALID_RATIO]:
         log_actions(warehouse, actions.as_applied(actions.usable(reported), actions.DAILY))
+    else:
+        _follow_log(warehouse)  # an earlier job may have died before it stored its factors
     for failure in (actions.INVALID_RATIO, actions.NO_BARS):
         if outcomes[failure]:
             log.warning("%d actions changed no price: %s", outcomes[failure], failure)

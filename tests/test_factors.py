@@ -58,20 +58,21 @@ def test_compacting_the_log_makes_no_other_tickers_factors_due(spark, warehouse,
     assert [rows_of(rows, "ticker", "factor") for rows in computed] == [[("A", 0.25)]]
 
 
-@pytest.mark.parametrize("is_compacted", [False, True])
-def test_factors_that_a_crash_left_behind_are_made_up_by_the_next_job(
-    spark, warehouse, is_compacted
-):
+@pytest.mark.parametrize("job", ["catch up", "compact and catch up", "day without splits"])
+def test_factors_that_a_crash_left_behind_are_made_up_by_the_next_job(spark, warehouse, job):
     def crash(_factors):
         raise OSError("the disk is full")
 
     with pytest.MonkeyPatch.context() as broken, pytest.raises(OSError):
         broken.setattr(warehouse.split_factors, "upsert", crash)
         splits.record_notices(warehouse, pages(spark, 2, (TODAY, "A", "1", "4")))
-    if is_compacted:
+    if job == "compact and catch up":
         warehouse.compact()
     assert closes_of(warehouse) == [50, 50]
-    assert splits.apply_due(warehouse, day(0)) == 0
+    if job == "day without splits":
+        assert not splits.apply_actions(warehouse, pages(spark, 3), day(1))
+    else:
+        assert splits.apply_due(warehouse, day(0)) == 0
     assert closes_of(warehouse) == [25, 50]
 
 

@@ -262,3 +262,10 @@ def test_the_logistic_fit_copes_with_flat_extreme_and_separating_inputs(spark):
     assert weights.set_index("term").loc["ma_flat", ["input_sd", "weight"]].tolist() == [0, 0]
     assert distance_from_optimum(weights, training.toPandas()) < 1e-3
     assert logistic.fit_weights(training.where(f"{TARGET} = 1")).isEmpty()
+
+
+def test_logistic_weights_that_have_not_settled_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 1)
+    rows = [(float(n), int(n > 25)) for n in range(30)]
+    logistic.fit_weights(frame(spark, rows, f"ma_clear DOUBLE, {TARGET} INT"))
+    assert "had not settled" in caplog.text

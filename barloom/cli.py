@@ -60,6 +60,7 @@ _OPTIONS = {
     "--held-out-only": {"action": "store_true", "help": "don't trade the training rows"},
 }
 _BACKTEST_OPTIONS = ["--run-date", *(f"--{name.replace('_', '-')}" for name in asdict(_DEFAULTS))]
+_BASIS_OPTIONS = ["--basis-date", "--detect-basis"]
 _PERIOD_OPTIONS = ["--run-date", "--start", "--end"]
 _TRADING_OPTIONS = ["--full-load", "--cash", "--commission", "--threshold"]
 
@@ -117,7 +118,8 @@ def reload_prices(call: Call) -> Summary:
 
 def backfill_gaps(call: Call) -> Summary:
     """Fetch the trading days that are missing inside the stored histories."""
-    rows = backfill.backfill_gaps(call.warehouse, call.table("vendor_prices"), call.args.run_date)
+    options = call.args.run_date, call.args.basis_date, call.args.detect_basis
+    rows = backfill.backfill_gaps(call.warehouse, call.table("vendor_prices"), *options)
     return _size(rows) | {"n_unserved": call.warehouse.unserved_ranges.read().count()}
 
 
@@ -125,7 +127,8 @@ def backfill_period(call: Call) -> Summary:
     """Fetch a period of the given tickers, and replace what is stored of those days."""
     warehouse, vendor = call.warehouse, call.table("vendor_prices")
     tickers = ticker_table(warehouse.spark, tickers_of_symbols(call.args.symbols))
-    rows = backfill.backfill_period(warehouse, tickers, call.period, vendor, call.args.run_date)
+    options = call.args.run_date, call.args.basis_date, call.args.detect_basis
+    rows = backfill.backfill_period(warehouse, tickers, call.period, vendor, *options)
     return _size(rows) | {"n_unserved": warehouse.unserved_ranges.read().count()}
 
 
@@ -278,9 +281,9 @@ _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     import_files: ["--master-csv", "--price-files", "--watermark-json", "--report-files"],
     build_master: ["--csv"],
     daily_update: ["--run-date", "--since", "--full-load", "--run-id"],
-    reload_prices: ["--run-date", "--market", "--run-id", "--basis-date", "--detect-basis"],
-    backfill_gaps: ["--run-date"],
-    backfill_period: ["symbols", *_PERIOD_OPTIONS],
+    reload_prices: ["--run-date", "--market", "--run-id", *_BASIS_OPTIONS],
+    backfill_gaps: ["--run-date", *_BASIS_OPTIONS],
+    backfill_period: ["symbols", *_PERIOD_OPTIONS, *_BASIS_OPTIONS],
     merge_prices: ["--move-marks"],
     record_actions: [],
     apply_actions: ["--run-date"],

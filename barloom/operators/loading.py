@@ -62,12 +62,12 @@ def fetch_ranges(plan: DataFrame, vendor: DataFrame) -> DataFrame:
 def fetch_spans(ranges: DataFrame, vendor: DataFrame, run_date: datetime.date) -> DataFrame:
     """The vendor's rows as increments, for any number of ranges per ticker.
 
-    Each row keeps the ``start_date`` of its range, and meets only the ranges of its own year.
+    Each row keeps the columns of its range but ``end_date``, and meets only those of its own year.
     """
     quotes = quotes_of(vendor)
     return _in_ranges(quotes, ranges).select(
         *quotes.columns,
-        "start_date",
+        *ranges.drop("ticker", "end_date").columns,
         F.lit(INCREMENT).alias("load_mode"),
         F.lit(run_date).cast("timestamp_ntz").alias("fetched_at"),
     )

@@ -1,14 +1,21 @@
-"""Fetching chosen ranges of dates into the stored history, without a full reload."""
+"""Fetching chosen ranges of dates into the stored history, without a full reload.
+
+Old bars are the ones that a vendor may have adjusted for splits. As for a reload, ``basis_date``
+tells up to which day it has, or ``detect_basis`` finds out, so that no split is applied twice.
+"""
 
 import datetime
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.operators import loading
 from barloom.operators.quality import history_gaps
-from barloom.plans.prices import patch_history, patch_watermarks
+from barloom.operators.selection import of_tickers
+from barloom.plans.prices import patch_history, patch_watermarks, with_vendor_basis
+from barloom.schemas import DATE_RANGES
 from barloom.session import materialize
 from barloom.settings import Period
 from barloom.warehouse import Warehouse
@@ -16,11 +23,18 @@ from barloom.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def backfill_gaps(warehouse: Warehouse, vendor: DataFrame, run_date: datetime.date) -> DataFrame:
+def backfill_gaps(
+    warehouse: Warehouse,
+    vendor: DataFrame,
+    run_date: datetime.date,
+    basis_date: datetime.date | None = None,
+    detect_basis: bool = False,
+) -> DataFrame:
     """Fetch what lies between any two bars that skip a trading day. No stored bar changes."""
-    ranges = history_gaps(warehouse.prices()).selectExpr(
+    gaps = history_gaps(warehouse.prices()).selectExpr(
         "ticker", "date_add(previous_date, 1) AS start_date", "next_date AS end_date"
     )
+    ranges = with_vendor_basis(warehouse, gaps, vendor, run_date, basis_date, detect_basis)
     return backfill(warehouse, ranges, vendor, run_date)
 
 
@@ -30,28 +44,41 @@ def backfill_period(
     period: Period,
     vendor: DataFrame,
     run_date: datetime.date,
+    basis_date: datetime.date | None = None,
+    detect_basis: bool = False,
 ) -> DataFrame:
-    """Fetch a period of the distinct ``tickers``, but not the run date, whose bar is not final."""
+    """Fetch a period of the distinct ``tickers``, but not the run date, whose bar is not final.
+
+    A mark moves only if it reaches the period, or no later load would ask for the days before it.
+    """
+    tickers = with_vendor_basis(warehouse, tickers, vendor, run_date, basis_date, detect_basis)
     dates = {"start_date": F.lit(period.start), "end_date": F.lit(min(period.end, run_date))}
-    return backfill(warehouse, tickers.withColumns(dates), vendor, run_date)
+    reaching = warehouse.watermarks.read().where(F.date_add("latest_date", 1) >= period.start)
+    return backfill(warehouse, tickers.withColumns(dates), vendor, run_date, marked=reaching)
 
 
 def backfill(
-    warehouse: Warehouse, ranges: DataFrame, vendor: DataFrame, run_date: datetime.date
+    warehouse: Warehouse,
+    ranges: DataFrame,
+    vendor: DataFrame,
+    run_date: datetime.date,
+    marked: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch each range, from ``start_date`` until ``end_date``, as an increment of its own.
 
-    A ticker's ranges must not overlap. Fetched bars replace stored ones of the same date, and no
-    mark moves back. Returns the raw rows; the table ``unserved_ranges`` lists ranges without any.
+    A ticker's ranges must not overlap, and may have a ``basis_date``. Fetched bars replace stored
+    ones of the same date. The ``marked`` tickers, by default all, have their marks moved forward.
+    Returns the raw rows; the table ``unserved_ranges`` lists ranges without any.
     """
-    ranges = materialize(ranges.select("ticker", "start_date", "end_date"))
+    ranges = materialize(ranges.to(StructType.fromDDL(f"{DATE_RANGES}, basis_date DATE")))
     fetched = loading.as_batches(loading.fetch_spans(ranges, vendor, run_date), "start_date")
     batches = warehouse.raw.add_fetch(fetched, run_date)
     if not batches.isEmpty():
         patch_history(warehouse, batches)
-        patch_watermarks(warehouse, warehouse.watermarks.read(), batches, run_date)
+        marks = warehouse.watermarks.read()
+        patch_watermarks(warehouse, marks, of_tickers(batches, marked), run_date)
 
     report = warehouse.unserved_ranges
-    if n_unserved := report.replace(loading.unserved(ranges, batches)).count():
+    if n_unserved := report.replace(loading.unserved(ranges.drop("basis_date"), batches)).count():
         log.warning("The vendor has nothing for %d ranges; see %s", n_unserved, report.folder.path)
     return batches

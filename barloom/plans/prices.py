@@ -174,14 +174,25 @@ def reload_market(
 
     ``detect_basis`` works that day out for each ticker instead.
     """
+    tickers = universes(warehouse.master.read(), market).select("ticker")
+    tickers = with_vendor_basis(warehouse, tickers, vendor, run_date, basis_date, detect_basis)
+    return reload_prices(warehouse, tickers, vendor, run_date, run_id)
+
+
+def with_vendor_basis(
+    warehouse: Warehouse,
+    tickers: DataFrame,
+    vendor: DataFrame,
+    run_date: datetime.date,
+    basis_date: datetime.date | None,
+    detect_basis: bool,
+) -> DataFrame:
+    """Add to each row of ``tickers`` the ``basis_date`` that is given, or the one detected."""
     if detect_basis and basis_date:
         raise ValueError("Give a basis date or have it detected, not both")
-    tickers = universes(warehouse.master.read(), market).select("ticker")
     if detect_basis:
-        tickers = with_detected_basis(warehouse, tickers, vendor, run_date)
-    else:
-        tickers = tickers.withColumn("basis_date", F.lit(basis_date).cast("date"))
-    return reload_prices(warehouse, tickers, vendor, run_date, run_id)
+        return with_detected_basis(warehouse, tickers, vendor, run_date)
+    return tickers.withColumn("basis_date", F.lit(basis_date).cast("date"))
 
 
 def with_detected_basis(

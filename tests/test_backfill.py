@@ -2,13 +2,14 @@
 
 import pytest
 
+from barloom import schemas
 from barloom.operators.selection import ticker_table
-from barloom.plans import backfill
+from barloom.plans import backfill, prices, splits
 from barloom.settings import Period
 from barloom.sources.inputs import read_table
 from barloom.warehouse import Warehouse
-from tests.odd_tables import quotes
-from tests.support import bar, day, rows_of, write_tables
+from tests.odd_tables import TODAY, quotes, split_page
+from tests.support import bar, day, frame, rows_of, write_tables
 
 # The new year begins on day -86.
 TRADING_DAYS = (-90, -88, -80, -7, -6, -5, -4, -3, -2)
@@ -58,3 +59,29 @@ def test_a_period_replaces_its_days_and_stops_before_the_run_date(spark, warehou
     assert closes_of_a(warehouse) == [1, 1, 1, 9]
     assert warehouse.raw.read().count() == 1
     assert rows_of(warehouse.unserved_ranges.read()) == [("unknown", day(-3), day(0))]
+
+
+def test_a_period_moves_no_mark_over_days_that_were_never_loaded(spark, tmp_path):
+    warehouse, names = Warehouse(spark, tmp_path), ["BEHIND", "NEW", "REACHING"]
+    marks = [("BEHIND", day(-6)), ("REACHING", day(-3))]
+    warehouse.watermarks.replace(frame(spark, [(*x, day(-1)) for x in marks], schemas.WATERMARKS))
+    served = quotes(*(bar(name, offset, 1.0) for name in names for offset in (-5, -2)))
+    tickers, vendor = ticker_table(spark, names), frame(spark, served, schemas.VENDOR_PRICES)
+
+    backfill.backfill_period(warehouse, tickers, Period(day(-2), day(0)), vendor, day(0))
+    moved = rows_of(warehouse.watermarks.read(), "ticker", "latest_date")
+    assert moved == [("BEHIND", day(-6)), ("REACHING", day(-2))]
+    prices.load_prices(warehouse, tickers, vendor, day(0))
+    assert rows_of(warehouse.prices(names[:2]), "date") == [(day(-5),)] * 2 + [(day(-2),)] * 2
+
+
+@pytest.mark.parametrize("basis", [{"basis_date": day(0)}, {"detect_basis": True}])
+def test_a_gap_that_the_vendor_has_adjusted_is_not_adjusted_again(spark, tmp_path, basis):
+    history = [bar("A", -4, 100.0), bar("A", -2, 100.0), *(bar("B", x, 1.0) for x in (-4, -3, -2))]
+    warehouse = Warehouse(spark, tmp_path / "state", write_tables(tmp_path, price_history=history))
+    notices = frame(spark, [split_page(1, (TODAY, "A", "1", "2"))], schemas.NOTICE_PAGES)
+    splits.apply_actions(warehouse, notices, day(0))
+
+    served = quotes(bar("A", -4, 50.0), bar("A", -3, 51.0), bar("A", -2, 50.0))
+    backfill.backfill_gaps(warehouse, frame(spark, served, schemas.VENDOR_PRICES), day(1), **basis)
+    assert rows_of(warehouse.adjusted_prices(["A"]), "close") == [(50,), (50,), (51,)]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.windows import so_far, whole
-from barloom.session import count_heavy_tasks, max_group_rows
+from barloom.session import count_heavy_tasks, fits_broadcast, max_group_rows
 
 _MAX_LISTED_KEYS = 1_000
 _BANDS_PER_DOUBLING = 1_024
@@ -49,9 +49,11 @@ def by_group_size(
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """A left join to a table with one row per key, for keys that may own very many ``rows``.
 
-    Those are salted by the column ``spread_by``, and a row of the table is copied once for each
-    salt that its key is met with.
+    A table that passes Spark's size check is broadcast. Otherwise the rows are salted by the column
+    ``spread_by``, and a row of the table is copied once for each salt that its key is met with.
     """
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), "left")
     n_salts = count_heavy_tasks(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))

@@ -48,6 +48,12 @@ def count_heavy_tasks(spark: SparkSession) -> int:
     return max(configured, _HEAVY_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of their size is within the session's limit for a broadcast join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def use_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     """Spread rows that are costly to parse, if their files are too few and small for every core.
 

@@ -13,7 +13,15 @@ from barloom.session import MAX_GROUP_ROWS, WINDOW_BUFFER_ROWS, max_group_rows
 from barloom.sources.inputs import read_table
 from barloom.warehouse import Warehouse
 from tests.odd_tables import request
-from tests.support import assert_same_rows, frame, rows_of, run_sql, session_settings, shuffle_reads
+from tests.support import (
+    assert_same_rows,
+    frame,
+    plan_of,
+    rows_of,
+    run_sql,
+    session_settings,
+    shuffle_reads,
+)
 
 STATEMENTS = [
     (prices.fetch_price_batches, prices_sql.FETCHED_BATCHES),
@@ -40,6 +48,16 @@ def test_with_too_many_hot_keys_to_list_every_row_counts_as_hot(spark, all_group
     assert skew.hot_keys(rows.distinct(), "ticker") is None
 
 
+@pytest.mark.parametrize(("limit", "is_salted"), [("10MB", False), ("10", True), ("-1", True)])
+def test_a_look_up_is_salted_only_beyond_the_broadcast_limit(spark, limit, is_salted):
+    rows = spark.range(4).selectExpr("id", "id DIV 3 AS key")
+    table = spark.range(-50, 1).selectExpr("id AS key", "id + 7 AS value")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        found = skew.look_up(rows, table, ["key"], spread_by="id")
+        assert ("_salt" in plan_of(found)) == is_salted
+        assert rows_of(found) == [(0, 0, 7), (0, 1, 7), (0, 2, 7), (1, 3, None)]
+
+
 def test_only_our_own_sessions_get_wider_window_buffers(spark, odd_dir, tmp_path):
     assert int(spark.conf.get(WINDOW_BUFFER_ROWS)) > max_group_rows(spark)
     with session_settings(spark, {WINDOW_BUFFER_ROWS: "100"}):

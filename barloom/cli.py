@@ -18,6 +18,7 @@ from barloom.operators.features import split_by_time
 from barloom.operators.listings import master_from_exchange
 from barloom.operators.selection import ticker_table, tickers_of_symbols
 from barloom.plans import backfill, backtests, daily, master, migration, prices, research, splits
+from barloom.plans.recovery import audit_marks, recover_days
 from barloom.plans.results import look_up_requests, publish_latest
 from barloom.session import session_builder
 from barloom.settings import ALL_MARKETS, MARKET_CHOICES, PERIODS, BacktestSettings, Period
@@ -38,6 +39,7 @@ _OPTIONS = {
     "stream": {"choices": _STREAMS},
     "--run-date": _DATE | {"required": True, "help": "the day to run for"},
     "--since": _DATE | {"help": "the first day whose notices have not been applied"},
+    "--effective-date": _DATE | {"required": True, "help": "the day of the split"},
     "--move-marks": _DATE | {"help": "also advance the watermarks, as of this day"},
     "--run-id": {"help": "a name under which the run can be started again without a new fetch"},
     "--basis-date": _DATE | {"help": "the vendor has adjusted for the splits up to this day"},
@@ -132,6 +134,17 @@ def backfill_period(call: Call) -> Summary:
     return _size(rows) | {"n_unserved": warehouse.unserved_ranges.read().count()}
 
 
+def audit_watermarks(call: Call) -> Summary:
+    """Count the watermarks that are in step with their bars, behind them or ahead of them."""
+    return _tally(audit_marks(call.warehouse), "status")
+
+
+def recover_lost_days(call: Call) -> Summary:
+    """Take back the watermarks that are ahead of their bars, and fetch the days in between."""
+    options = call.args.run_date, call.args.basis_date, call.args.detect_basis
+    return _tally(recover_days(call.warehouse, call.table("vendor_prices"), *options), "status")
+
+
 def merge_prices(call: Call) -> Summary:
     """Keep the input folder's raw batches in the raw layer, and merge them into the history."""
     landed = prices.land_batches(call.warehouse, call.table("raw_prices"))
@@ -151,6 +164,18 @@ def apply_actions(call: Call) -> Summary:
     return {"n_applied": splits.apply_due(call.warehouse, call.args.run_date)}
 
 
+def cancel_actions(call: Call) -> Summary:
+    """Call off the given tickers' splits of one day, and undo any adjustment for them."""
+    tickers = tickers_of_symbols(call.args.symbols)
+    return {"n_cancelled": splits.cancel_actions(call.warehouse, tickers, call.args.effective_date)}
+
+
+def cancel_withdrawn(call: Call) -> Summary:
+    """Call off the splits that were logged for the run date, but are gone from its pages."""
+    pages = call.table("notice_pages")
+    return {"n_cancelled": splits.cancel_withdrawn(call.warehouse, pages, call.args.run_date)}
+
+
 def build_features(call: Call) -> Summary:
     """Build indicators and labels from the stored prices, adjusted for the applied splits."""
     bars = call.warehouse.adjusted_prices(with_basis_date=True)
@@ -284,9 +309,13 @@ _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     reload_prices: ["--run-date", "--market", "--run-id", *_BASIS_OPTIONS],
     backfill_gaps: ["--run-date", *_BASIS_OPTIONS],
     backfill_period: ["symbols", *_PERIOD_OPTIONS, *_BASIS_OPTIONS],
+    audit_watermarks: [],
+    recover_lost_days: ["--run-date", *_BASIS_OPTIONS],
     merge_prices: ["--move-marks"],
     record_actions: [],
     apply_actions: ["--run-date"],
+    cancel_actions: ["symbols", "--effective-date"],
+    cancel_withdrawn: ["--run-date"],
     build_features: ["--periods"],
     refresh_features: ["--periods"],
     train_models: ["--test-size"],

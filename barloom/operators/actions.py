@@ -3,6 +3,9 @@
 A ratio is the price multiplier for earlier bars. An entry remembers the notice it came from as
 ``(page_id, row_pos)``, so notices can be merged in any order and any number of times. Its
 ``applied_by`` names the job that applied it to the prices, and is null until one has.
+
+An action is cancelled by a notice of ratio 1 that ranks after every row of the page which last
+announced it. So only a later page brings it back, and not one that is delivered again.
 """
 
 import datetime
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.text import HYPHEN_DATE, SLASH_DATE, parse_date, parse_ratio
 from barloom.functions.windows import so_far
+from barloom.operators.skew import look_up
 from barloom.schemas import ACTION_KEY
 
 NOTICE_COLUMNS = (*ACTION_KEY, "ratio", "page_id", "row_pos")
@@ -24,6 +28,7 @@ _FAULT = """CASE WHEN effective_date IS NULL THEN 'bad_date'
                  WHEN nvl(ratio, 0) = 0 THEN 'bad_ratio' END"""
 
 _SAME_RATIO_TOLERANCE = 1e-12
+_AFTER_ALL_ROWS = 2**31 - 1
 _ENTRY = (*ACTION_KEY, "notice.ratio", "notice.page_id", "notice.row_pos", "applied_by")
 
 
@@ -99,6 +104,33 @@ def as_applied(
     return entries.select(*NOTICE_COLUMNS, applied_by)
 
 
+def is_cancelled() -> Column:
+    """Whether an entry of the log has been called off."""
+    return F.col("row_pos").eqNullSafe(_AFTER_ALL_ROWS)
+
+
+def standing(log: DataFrame) -> DataFrame:
+    """The entries that have not been called off."""
+    return log.where(~is_cancelled())
+
+
+def cancellations(entries: DataFrame) -> DataFrame:
+    """The entries that call these off, but for those that are cancelled already."""
+    return standing(entries).withColumns({"ratio": F.lit(1.0), "row_pos": F.lit(_AFTER_ALL_ROWS)})
+
+
+def withdrawn(log: DataFrame, notices: DataFrame) -> DataFrame:
+    """The entries that fresh ``notices`` lack, though they have others of that day and kind.
+
+    So a feed that could not be fetched withdraws nothing. A notice counts even with a bad ratio.
+    """
+    feed_day = ["effective_date", "kind"]
+    listed = notices.select(*ACTION_KEY).distinct()
+    missing = log.join(listed, list(ACTION_KEY), "left_anti")
+    days = listed.select(feed_day).distinct().withColumn("was_crawled", F.lit(True))
+    return look_up(missing, days, feed_day, "ticker").where("was_crawled").select(log.columns)
+
+
 def log_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each entry of the new log with its old ratio, as inserted, updated or unchanged."""
     before = old.select(*ACTION_KEY, F.col("ratio").alias("old_ratio"))
@@ -140,7 +172,8 @@ def effects(log: DataFrame, prices: DataFrame) -> DataFrame:
     return neighbours.where("bar IS NULL").selectExpr(
         *ACTION_KEY,
         "ratio",
-        f"""CASE WHEN applied_by IS NULL THEN 'pending'
+        f"""CASE WHEN row_pos = {_AFTER_ALL_ROWS} THEN 'cancelled'
+                 WHEN applied_by IS NULL THEN 'pending'
                  WHEN last_bar IS NULL AND next_bar IS NULL THEN '{NO_BARS}'
                  ELSE applied_by END AS status""",
         "n_bars_before",

@@ -15,6 +15,8 @@ from barloom.schemas import BAR_COLUMNS, BATCH_KEY
 
 SKIP = "skip"
 FULL_LOAD_START = datetime.date(1970, 1, 1)
+# The states of a mark that claims days which are not stored.
+AHEAD, NO_BARS = "ahead", "no_bars"
 
 _IN_RANGE = "date >= start_date AND date < end_date"
 
@@ -131,6 +133,25 @@ def rewind_marks(marks: DataFrame, history: DataFrame) -> DataFrame:
     return rewound.withColumn("latest_date", F.least("latest_date", "last_date")).drop("last_date")
 
 
+def compare_marks(marks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each ticker's mark beside the ``last_date`` of its bars, if it has either.
+
+    ``status`` is in_step, behind or unmarked, which at worst cost a repeated fetch, or else ahead
+    or no_bars: an incremental load then skips days that were never stored.
+    """
+    ends = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    return marks.join(ends, "ticker", "full").selectExpr(
+        "ticker",
+        "latest_date",
+        "last_date",
+        f"""CASE WHEN latest_date IS NULL THEN 'unmarked'
+                 WHEN last_date IS NULL THEN '{NO_BARS}'
+                 WHEN latest_date > last_date THEN '{AHEAD}'
+                 WHEN latest_date < last_date THEN 'behind'
+                 ELSE 'in_step' END AS status""",
+    )
+
+
 def _in_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     years = ranges.withColumn("year", F.expr("explode(sequence(year(start_date), year(end_date)))"))
     return rows.withColumn("year", F.year("date")).join(years, ["ticker", "year"]).where(_IN_RANGE)

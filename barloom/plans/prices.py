@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators import cleaning, loading, merging
+from barloom.operators import actions, cleaning, loading, merging
 from barloom.operators.adjustment import factor_intervals
 from barloom.operators.basis import detect_basis_dates
 from barloom.operators.listings import universes
@@ -203,7 +203,7 @@ def with_detected_basis(
     The vendor may know a split that no job has applied yet, so every due action counts. Only the
     tickers that have one are compared.
     """
-    log_of_tickers = of_tickers(warehouse.action_log.read(), tickers)
+    log_of_tickers = of_tickers(actions.standing(warehouse.action_log.read()), tickers)
     factors = materialize(factor_intervals(log_of_tickers, run_date))
     split = factors.select("ticker")
     quotes, bars = of_tickers(loading.quotes_of(vendor), split), warehouse.latest_bars(split)

@@ -1,7 +1,7 @@
 """Jobs that record split notices and adjust prices for them.
 
 All actions live in one log, which says of each whether it has been applied. Whatever applies an
-action, or corrects the ratio of an applied one, stores that ticker's factors anew. The warehouse
+action, or corrects or cancels an applied one, stores that ticker's factors anew. The warehouse
 joins those to the bars on every read. So no bar is rewritten, none is adjusted twice, and bars
 that are loaded later are covered as well.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barloom.operators import actions
 from barloom.operators.adjustment import factor_intervals
 from barloom.operators.notices import action_notices
-from barloom.operators.selection import of_tickers, tickers_in
+from barloom.operators.selection import Tickers, of_tickers, tickers_in
 from barloom.schemas import ACTION_KEY
 from barloom.session import materialize
 from barloom.warehouse import Warehouse
@@ -78,11 +78,30 @@ def apply_actions(
 
 def apply_due(warehouse: Warehouse, due_by: datetime.date) -> int:
     """Apply every logged action up to a date that no job has applied, and return their number."""
-    due = warehouse.action_log.read().where(F.col("effective_date") <= due_by)
+    due = actions.standing(warehouse.action_log.read()).where(F.col("effective_date") <= due_by)
     missed = actions.as_applied(due.where("applied_by IS NULL"), actions.CAUGHT_UP)
     return _change_log(warehouse, missed).count()
 
 
+def cancel_actions(warehouse: Warehouse, tickers: Tickers, effective_date: datetime.date) -> int:
+    """Call off the tickers' actions of one day, applied or not, and return their number."""
+    entries = warehouse.action_log.read(tickers).where(F.col("effective_date") == effective_date)
+    return _change_log(warehouse, actions.cancellations(entries)).count()
+
+
+def cancel_withdrawn(warehouse: Warehouse, pages: DataFrame, run_date: datetime.date) -> int:
+    """Call off what was announced for the run date but is gone from the pages fetched that day.
+
+    Otherwise a catch-up would adjust for a split that never took place. Returns their number.
+    """
+    is_due = F.col("effective_date") == run_date
+    fresh = action_notices(pages.where(F.col("fetched_on") == run_date), is_due)
+    gone = actions.withdrawn(warehouse.action_log.read().where(is_due), materialize(fresh))
+    if n_cancelled := _change_log(warehouse, actions.cancellations(gone)).count():
+        log.warning("Cancelled %d splits that are no longer announced", n_cancelled)
+    return n_cancelled
+
+
 def _change_log(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """Store entries in their new state, and then the factors that follow from them."""
     _follow_log(warehouse)  # the last job may have died between those two writes
@@ -101,8 +120,17 @@ def _follow_log(warehouse: Warehouse) -> None:
     layers = [layer.where("applied_by IS NOT NULL") for layer in warehouse.action_log.layers()]
     *older, news = layers
     if older:
-        news = news.join(actions.upsert(*older), [*ACTION_KEY, "ratio"], "left_anti")
+        state = {"is_cancelled": actions.is_cancelled()}
+        before = actions.upsert(*older).withColumns(state)
+        news = news.withColumns(state).join(before, [*ACTION_KEY, "ratio", *state], "left_anti")
     if tickers := tickers_in(news):
         applied = of_tickers(reduce(DataFrame.union, layers), tickers).repartition("ticker")
-        warehouse.split_factors.upsert(factor_intervals(actions.upsert(applied), datetime.date.max))
+        warehouse.split_factors.upsert(_factors_of(actions.upsert(applied)))
     warehouse.confirm_factors()
+
+
+def _factors_of(applied: DataFrame) -> DataFrame:
+    """A cancelled action leaves a row without a factor, which displaces its ticker's old ones."""
+    factors = factor_intervals(actions.standing(applied), datetime.date.max)
+    cancelled = applied.where(actions.is_cancelled()).select("ticker")
+    return factors.unionByName(cancelled, allowMissingColumns=True)

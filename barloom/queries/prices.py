@@ -10,7 +10,7 @@ from barloom.functions.numbers import nan_to_null
 from barloom.operators import cleaning, loading, merging, quality
 from barloom.operators.listings import distinct_tickers
 from barloom.operators.requests import only_requested
-from barloom.plans import prices
+from barloom.plans import prices, recovery
 from barloom.plans.backfill import backfill_gaps
 from barloom.plans.daily import DailyReport, run_daily_update
 from barloom.queries.context import NEXT_RUN_DATE, RUN_DATE, trial_warehouse
@@ -125,6 +125,23 @@ def backfill_price_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN
     return bars.join(warehouse.watermarks.read().drop("last_updated"), "ticker", "left")
 
 
+def audit_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's mark beside its last stored bar, and whether a load would skip days."""
+    return recovery.audit_marks(trial_warehouse(spark, data_dir))
+
+
+def recover_lost_days(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The stored history and marks after reloading from where the bars of overrun marks end.
+
+    A bar ``is_recovered`` if its ticker's old mark would have kept it from ever being fetched.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    wrong = recovery.recover_days(warehouse, read_table(spark, data_dir, "vendor_prices"), run_date)
+    was_lost = "nvl(date <= latest_date, false) AND nvl(date > last_date, true) AS is_recovered"
+    bars = warehouse.prices().join(wrong, "ticker", "left").selectExpr(*PRICE_COLUMNS, was_lost)
+    return bars.join(warehouse.watermarks.read().drop("last_updated"), "ticker", "left")
+
+
 def read_requested_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars of the tickers that users have asked for."""
     history = nan_to_null(read_table(spark, data_dir, "price_history"), BAR_COLUMNS)

@@ -116,6 +116,29 @@ LEFT JOIN (SELECT ticker, max(date) AS last_date FROM ({MERGED_HISTORY})
            WHERE ticker IN (SELECT ticker FROM raw_prices WHERE load_mode = 'full')
            GROUP BY ALL) USING (ticker)"""
 
+MARK_AUDIT = f"""
+SELECT ticker, latest_date, last_date,
+       coalesce(['behind', 'in_step', 'ahead'][sign(latest_date - last_date) + 2],
+                if(last_date IS NULL, 'no_bars', 'unmarked')) AS status
+FROM ({WATERMARKS})
+FULL JOIN (SELECT ticker, max(date) AS last_date FROM price_history GROUP BY ALL) USING (ticker)"""
+
+_MENDED_MARKS = "SELECT ticker, last_date AS latest_date FROM overrun"
+
+RECOVERED_HISTORY = f"""
+WITH overrun AS MATERIALIZED (FROM ({MARK_AUDIT}) WHERE status IN ('ahead', 'no_bars')),
+refetched AS MATERIALIZED ({fetched("FROM overrun", marks=_MENDED_MARKS)}),
+lost AS (
+    SELECT ticker, date FROM refetched
+    EXCEPT SELECT ticker, date FROM ({fetched("FROM overrun")})),
+marks AS (
+    SELECT ticker, max(latest_date) AS latest_date
+    FROM (SELECT ticker, latest_date FROM ({WATERMARKS}) ANTI JOIN overrun USING (ticker)
+          UNION ALL {_MENDED_MARKS} UNION ALL SELECT ticker, date FROM refetched) GROUP BY ALL)
+SELECT ticker, date, {BAR}, was_lost IS NOT NULL AS is_recovered, latest_date
+FROM ({merged("FROM refetched")}) LEFT JOIN marks USING (ticker)
+LEFT JOIN (SELECT *, true AS was_lost FROM lost) USING (ticker, date)"""
+
 MERGE_CHANGES = f"""
 SELECT ticker, date,
        CASE WHEN o.bar IS NULL THEN 'inserted' WHEN n.bar IS NULL THEN 'deleted'

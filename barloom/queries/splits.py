@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.text import ticker_of
 from barloom.operators import actions, adjustment, notices
 from barloom.plans.daily import run_daily_update
-from barloom.plans.splits import apply_actions, apply_due, record_notices
-from barloom.queries.context import RUN_DATE, trial_warehouse
+from barloom.plans.splits import apply_actions, apply_due, cancel_withdrawn, record_notices
+from barloom.queries.context import NEXT_RUN_DATE, RUN_DATE, trial_warehouse
 from barloom.schemas import ACTION_KEY
 from barloom.session import materialize
 from barloom.sources.inputs import read_table
@@ -78,3 +78,21 @@ def apply_due_actions(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     apply_due(warehouse, run_date)
     log = warehouse.action_log.read()
     return actions.effects(log, warehouse.adjusted_prices(log.select("ticker")))
+
+
+def cancel_withdrawn_splits(
+    spark: SparkSession, data_dir: str, next_date: date = NEXT_RUN_DATE
+) -> DataFrame:
+    """The action log with its stored factors, after a day's pages overturned applied splits.
+
+    A catch-up has applied all that was announced up to that day. Its pages then bring new splits
+    and corrected ratios, and no longer have some.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    for feed in ("notice_pages", "next_notice_pages"):
+        record_notices(warehouse, read_table(spark, data_dir, feed))
+        apply_due(warehouse, next_date)
+    cancel_withdrawn(warehouse, read_table(spark, data_dir, "next_notice_pages"), next_date)
+    log = warehouse.action_log.read().withColumn("is_cancelled", actions.is_cancelled())
+    factored = log.join(warehouse.split_factors.read(), ["ticker", "effective_date"], "left")
+    return factored.select(*ACTION_KEY, "ratio", "is_cancelled", "from_date", "factor")

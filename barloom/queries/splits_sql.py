@@ -2,6 +2,7 @@
 
 from barloom.queries.common_sql import (
     HISTORY,
+    NEXT_DAY,
     PRESENT_BAR,
     SPACE,
     TODAY,
@@ -103,3 +104,29 @@ FROM vendor_prices"""
 ADJUSTED_QUOTES = f"""
 SELECT quote_id, symbol, date, open, high, low, close, adj_close * factor AS adj_close, volume
 FROM ({adjusted(_QUOTES, RECORDED_LOG)})"""
+
+LOG_AFTER_WITHDRAWALS = f"""
+WITH later AS MATERIALIZED ({ACTION_NOTICES.replace("notice_pages", "next_notice_pages")}),
+fresh AS (
+    SELECT ticker, effective_date, later.kind FROM later JOIN next_notice_pages USING (page_id)
+    WHERE effective_date = {NEXT_DAY} AND fetched_on = {NEXT_DAY}),
+announced AS (
+    SELECT ticker, effective_date, kind,
+           last(ratio ORDER BY page_id NULLS FIRST, row_pos, ratio) AS ratio
+    FROM (FROM ({RECORDED_LOG}) UNION ALL BY NAME FROM ({ACTION_NOTICES})
+          UNION ALL BY NAME FROM later)
+    WHERE effective_date IS NOT NULL AND ratio > 0 GROUP BY ALL),
+judged AS MATERIALIZED (
+    SELECT *, (effective_date, kind) IN (SELECT (effective_date, kind) FROM fresh) AND NOT EXISTS (
+        FROM fresh f WHERE f.ticker = a.ticker AND f.kind = a.kind) AS is_cancelled
+    FROM announced a),
+applied AS (FROM judged WHERE effective_date <= {NEXT_DAY} AND NOT is_cancelled),
+factors AS (
+    SELECT d.ticker, d.effective_date,
+           max(a.effective_date) FILTER (a.effective_date < d.effective_date) AS from_date,
+           product(a.ratio) FILTER (a.effective_date >= d.effective_date) AS factor
+    FROM (SELECT DISTINCT ticker, effective_date FROM applied) d JOIN applied a USING (ticker)
+    GROUP BY ALL)
+SELECT ticker, effective_date, kind, if(is_cancelled, 1, ratio) AS ratio, is_cancelled, from_date,
+       factor
+FROM judged LEFT JOIN factors USING (ticker, effective_date)"""

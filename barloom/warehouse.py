@@ -73,6 +73,7 @@ class Warehouse:
             "watermarks",
             _WATERMARK_JSON,
             self._seed("watermark_files", watermark_json.parse_watermark_files),
+            required="latest_date",
         )
         self.load_counts = self._table(
             "load_counts",
@@ -90,7 +91,7 @@ class Warehouse:
         self.rejected_notices = self._table("rejected_notices", parquet_format(schemas.REJECTS))
         self.action_outcomes = self._table("action_outcomes", parquet_format(schemas.OUTCOMES))
         self.split_factors = self._series(
-            "split_factors", schemas.SPLIT_FACTORS, order="effective_date"
+            "split_factors", schemas.SPLIT_FACTORS, required="factor", order="effective_date"
         )
         self._factor_receipts = self.root / "factor_receipts"
 

@@ -2,8 +2,10 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barloom import schemas
+from barloom.operators import actions
 from barloom.operators.adjustment import adjust_prices
 from barloom.operators.features import split_by_time
 from barloom.plans import prices, research, splits
@@ -76,6 +78,33 @@ def test_factors_that_a_crash_left_behind_are_made_up_by_the_next_job(spark, war
     assert closes_of(warehouse) == [25, 50]
 
 
+def test_a_cancelled_split_stays_undone_until_a_later_page_announces_it(spark, warehouse):
+    assert [splits.cancel_actions(warehouse, ["A"], day(0)) for _ in range(2)] == [1, 0]
+    warehouse.compact()
+    splits.apply_actions(warehouse, pages(spark, 1, (TODAY, "A", "1", "2")), day(0))
+    adjusted = rows_of(warehouse.adjusted_prices(), "ticker", "close", "is_adjusted")
+    assert adjusted == [("A", 100, False), ("B", 50, True)]
+    effects = actions.effects(warehouse.action_log.read(), warehouse.prices())
+    assert rows_of(effects, "ticker", "status") == [("A", "cancelled"), ("B", "daily")]
+
+    splits.record_notices(warehouse, pages(spark, 2, (TODAY, "A", "1", "2")))
+    assert closes_of(warehouse) == [50, 50]
+
+
+def test_a_catch_up_skips_a_split_that_its_own_days_pages_no_longer_have(spark, warehouse):
+    def cancel(fetched_on: int, *notices: tuple) -> int:
+        crawl = pages(spark, 3, *notices).withColumn("fetched_on", F.lit(day(fetched_on)))
+        return splits.cancel_withdrawn(warehouse, crawl, day(3))
+
+    ahead = [("2025/3/31", ticker, "1", "5") for ticker in "AB"]
+    splits.record_notices(warehouse, pages(spark, 2, *ahead))
+    assert cancel(3) == 0, "an empty crawl proves nothing"
+    assert cancel(0, ahead[1]) == 0, "nor does that of another day"
+    assert cancel(3, ("2025/3/31", "B", "1", "?")) == 1
+    assert splits.apply_due(warehouse, day(3)) == 1
+    assert closes_of(warehouse) == [50, 10]
+
+
 def test_a_reload_that_the_vendor_has_adjusted_is_not_adjusted_again(spark, warehouse):
     served = quotes(bar("A", -3, 50.0), bar("A", -2, 52.0), bar("B", -3, 100.0))
     tickers = frame(spark, [("A", day(0)), ("B", None)], "ticker STRING, basis_date DATE")

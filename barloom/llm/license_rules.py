@@ -2,8 +2,9 @@
 
 A pattern is a regular expression over whole words in lower case, with one space between them, so
 "Apache-2.0" reads "apache 2 0". Words in capitals are the rule's keywords, which gate it. A tilde
-stands for up to six other words, and the other shorthands are in angle brackets. Labels follow the
-SPDX names, without a trailing ".0".
+stands for up to six other words, and the other shorthands are in angle brackets. What stands before
+an empty group is context: it must be there, but is no part of the detection. Labels follow the SPDX
+names, without a trailing ".0".
 """
 
 import re
@@ -21,16 +22,36 @@ class Rule(NamedTuple):
 # Priorities, which also say how sure a detection is, out of 100.
 DENIAL, TAG, WORDING, ADDRESS, VERSIONED, NAME, HINT = 100, 98, 95, 90, 80, 65, 35
 
+# The SPDX identifiers that are read in tags, manifests and expressions.
+SPDX_IDS = """
+    MIT MIT-0 ISC Zlib X11 NCSA curl PostgreSQL Unlicense WTFPL BSL-1.0 BlueOak-1.0.0 UPL-1.0
+    0BSD BSD-2-Clause BSD-3-Clause BSD-4-Clause Apache-1.1 Apache-2.0 ECL-2.0 AFL-3.0 MulanPSL-2.0
+    GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 AGPL-3.0 GFDL-1.2 GFDL-1.3
+    MPL-1.1 MPL-2.0 EPL-1.0 EPL-2.0 CDDL-1.0 CDDL-1.1 EUPL-1.1 EUPL-1.2 OSL-3.0 MS-PL MS-RL
+    Artistic-1.0 Artistic-2.0 CECILL-B CECILL-C OpenSSL OFL-1.1 BUSL-1.1 Elastic-2.0
+    CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-ND-4.0 CC-BY-NC-4.0 CC-BY-NC-SA-4.0 CC-BY-NC-ND-4.0
+    ODbL-1.0 ODC-By-1.0 PDDL-1.0
+""".split()
+
+# The licences whose label has no version.
+_UNVERSIONED = re.compile(r"^(cc0|cc-by[a-z-]*|blueoak|upl|odbl|odc-by|pddl)-[0-9.]+")
+
+
+def label_of(spdx_id: str) -> str:
+    """The label that every rule gives to the licence with this identifier."""
+    return _UNVERSIONED.sub(r"\1", spdx_id.lower()).removesuffix(".0")
+
+
+_IDENTIFIERS = {re.sub("[-.]", " ", spdx_id.upper()): label_of(spdx_id) for spdx_id in SPDX_IDS}
+
 _SHORTHANDS = {
     "~ ": "(?:[^ ]+ ){0,6}?",
     # Whatever leads up to the name of a licence, and the first word of that name.
     "<name>": "((the )?(terms|conditions)( and conditions)? of )?(the |an? )?(gnu )?[^ ]+",
-    # The first term of an expression, with its operator. Each has a tag of its own, which starts
-    # earlier, so that the rule for the second term does not suppress it.
+    # A term of an expression, with its operator. It is atomic, so it is read in one way only.
     "<term>": (
-        "(mit|isc|zlib|unlicense|0bsd|bsd [23] clause|(apache|gpl|mpl|epl) 2 0|lgpl 2 1"
-        "|[al]?gpl 3 0|(bsl|cc0) 1 0)"
-        "( only| or later)?( with( [^ ]+){1,2} (exception|note))? (or|and)"
+        f"(?>({'|'.join(_IDENTIFIERS).lower()}|licenseref( [^ ]+){{1,4}}?)"
+        "( only| or later)?( with( [^ ]+){1,2} (exception|note)( [1-3] [0-9])?)? (or|and))"
     ),
 }
 _SHORTHAND = re.compile("|".join(_SHORTHANDS))
@@ -45,6 +66,12 @@ def _rules(priority: int, table: str) -> tuple[Rule, ...]:
     )
 
 
+def _for_each_identifier(priority: int, pattern: str) -> tuple[Rule, ...]:
+    """A rule for each SPDX identifier, which takes the place of ``<id>``."""
+    lines = (f"{label} {pattern.replace('<id>', words)}" for words, label in _IDENTIFIERS.items())
+    return _rules(priority, "\n".join(lines))
+
+
 # Three plain phrases that reports count wherever they stand, suppressed or not. They come first.
 BASE_RULES = (
     Rule("mit", VERSIONED, "under the MIT LICENSE"),
@@ -70,34 +97,8 @@ _DENIALS = """
 -  MIT licen[sc]e plates?
 """
 
-# Machine-readable tags of source files and package manifests.
-_TAGS = """
-mit           SPDX license identifier MIT
-mit-0         SPDX license identifier MIT 0
-apache-2      SPDX license identifier APACHE 2 0
-bsd-2-clause  SPDX license identifier BSD 2 clause
-bsd-3-clause  SPDX license identifier BSD 3 clause
-0bsd          SPDX license identifier 0bsd
-isc           SPDX license identifier ISC
-zlib          SPDX license identifier ZLIB
-unlicense     SPDX license identifier UNLICENSE
-gpl-2         SPDX license identifier GPL 2 0
-gpl-3         SPDX license identifier GPL 3 0
-lgpl-2.1      SPDX license identifier LGPL 2 1
-lgpl-3        SPDX license identifier LGPL 3 0
-agpl-3        SPDX license identifier AGPL 3 0
-mpl-2         SPDX license identifier MPL 2 0
-epl-2         SPDX license identifier EPL 2 0
-bsl-1         SPDX license identifier BSL 1 0
-cc0           SPDX license identifier CC0 1 0
-postgresql    SPDX license identifier POSTGRESQL
-ncsa          SPDX license identifier NCSA
-curl          SPDX license identifier CURL
-mit           IDENTIFIER <term> MIT(?! 0 )
-apache-2      IDENTIFIER <term> APACHE 2 0
-isc           IDENTIFIER <term> ISC
-zlib          IDENTIFIER <term> ZLIB
-unlicense     IDENTIFIER <term> UNLICENSE
+# The classifiers of Python packages.
+_CLASSIFIERS = """
 mit           license OSI approved MIT license
 apache        license OSI approved APACHE software license
 bsd           license OSI approved BSD license
@@ -190,9 +191,6 @@ mit           (licen[sc]ed|released|distributed|published) UNDER (the )?MIT
 mit           UNTER (der )?MIT LIZENZ
 mit           SOUS (la )?LICENCE MIT
 mit           BAJO (la )?LICENCIA MIT
-mit           LICENSE MIT or
-isc           LICENSE ISC or
-zlib          LICENSE ZLIB or
 unlicense     (the|licen[sc]e) UNLICENSE or
 mit           (isc|zlib|unlicense|[234] clause|[123] [01]( only| or later)?) or MIT(?! 0 )
 apache-2      (mit|isc|zlib|unlicense|[234] clause) or APACHE 2 0
@@ -428,10 +426,13 @@ no-ai-training  text and data MINING ~ (reserved|prohibited)
 RULES = (
     *BASE_RULES,
     *_rules(DENIAL, _DENIALS),
-    *_rules(TAG, _TAGS),
+    *_for_each_identifier(TAG, "SPDX license identifier( <term>)*() <id>(?! 0 )"),
+    *_for_each_identifier(TAG, "LICENSE( <term>)+() <id>(?! 0 )"),
+    *_rules(TAG, _CLASSIFIERS),
     *_rules(WORDING, _WORDINGS),
     *_rules(ADDRESS, _ADDRESSES),
     *_rules(VERSIONED, _VERSIONED_NAMES),
+    *_for_each_identifier(VERSIONED, "LICENSE() <id>( only)? (or|and|with)"),
     *_rules(NAME, _NAMES),
     *_rules(HINT, _HINTS),
 )

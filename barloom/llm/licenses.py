@@ -6,7 +6,8 @@ hold all of its keywords, so most texts meet none.
 
 Detections are then settled by priority, length and rule order. One is suppressed if it lies within
 one that stands, or overlaps one of higher priority. So "CC BY-NC-SA" is not also "CC BY", and "not
-licensed under the GPL" is no licence at all.
+licensed under the GPL" is no licence at all. Each term of an expression such as "MIT OR Zlib" is a
+detection of its own, however many there are.
 
 A null text has no words. Each row is scanned by itself and nothing is shuffled, so repeated rows
 stay and an empty table stays empty. Result columns replace any of the same name. A text of any
@@ -27,7 +28,7 @@ from barloom.llm.batches import with_computed
 from barloom.llm.license_rules import RULES, Rule
 from barloom.llm.words import utf8_bytes
 
-_KEYWORD = re.compile(r"[A-Z][A-Z0-9]*")
+_KEYWORD = re.compile(r"[0-9]*[A-Z][A-Z0-9]*")
 _DETECTIONS = (
     "detections ARRAY<STRUCT<first_word LONG, n_words LONG, rule INT, label STRING, priority INT, "
     "is_suppressed BOOLEAN>>"
@@ -46,11 +47,11 @@ class Detection(NamedTuple):
 
 
 class Scanner:
-    """Compiled rules, and the keywords that gate them."""
+    """Rules and the keywords that gate them. A task compiles only the rules that it gets to run."""
 
     def __init__(self, rules: Sequence[Rule] = RULES) -> None:
         self.rules = tuple(rules)
-        self.patterns = [re.compile(f" (?:{x.pattern.lower()})(?= )".encode()) for x in rules]
+        self.patterns = [_source_of(rule) for rule in rules]
         needs = [keywords_of(rule) for rule in rules]
         keywords = sorted(set().union(*needs))
         self.keywords = pa.array(keywords, pa.large_binary())
@@ -76,11 +77,11 @@ class Scanner:
             yield text, np.flatnonzero(is_open[:, text]).tolist()
 
     def _match(self, spaced: bytes, rules: list[int]) -> list[Detection]:
-        matches = [(no, match) for no in rules for match in self.patterns[no].finditer(spaced)]
+        matches = [(no, match) for no in rules for match in re.finditer(self.patterns[no], spaced)]
         if not matches:
             return []
         spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
-        spans = np.searchsorted(spaces, [match.span() for _, match in matches]).tolist()
+        spans = np.searchsorted(spaces, [(x.start("start"), x.end()) for _, x in matches]).tolist()
         return [
             Detection(start, stop - start, no, self.rules[no].label, self.rules[no].priority)
             for (no, _), (start, stop) in zip(matches, spans)
@@ -132,6 +133,12 @@ def settle(detections: list[Detection]) -> list[Detection]:
     return sorted(settled)
 
 
+def _source_of(rule: Rule) -> bytes:
+    """The rule's expression over whole words, with the group ``start`` behind any context."""
+    context, _, detected = f" {rule.pattern.lower()}(?= )".rpartition("()")
+    return f"{context}(?P<start>){detected}".encode()
+
+
 def _fold_words(texts: pa.Array) -> pa.LargeListArray:
     """Each text's words as UTF-8, with A to Z in lower case."""
     data, offsets = utf8_bytes(pc.ascii_lower(texts))

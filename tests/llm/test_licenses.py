@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 from itertools import permutations
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from barloom.llm import licenses, queries
-from barloom.llm.license_rules import RULES, Rule
+from barloom.llm.license_rules import RULES, SPDX_IDS, Rule, label_of
 from tests.llm import corpus
 from tests.llm.corpus import by_id, document, documents
 from tests.support import plan_of, rows_of
@@ -36,6 +37,11 @@ NOTICES = {
     'license = "GPL-2.0 OR MIT"': "gpl-2,mit",
     'license = "ISC OR Apache-2.0"': "apache-2,isc",
     '{"license": "ISC"}': "isc",
+    'license = "Zlib OR Apache-2.0 OR MIT"': "apache-2,mit,zlib",
+    "SPDX-License-Identifier: CC-BY-NC-SA-4.0 AND ODbL-1.0 AND CC0-1.0": "cc-by-nc-sa,cc0,odbl",
+    "SPDX-License-Identifier: LicenseRef-Own-Terms OR GPL-2.0 WITH Classpath-exception-2.0 OR "
+    "EUPL-1.2": "eupl-1.2,gpl-2",
+    "SPDX-License-Identifier: MIT\nBuilt with OpenSSL and zlib": "mit",
     'Licensed under the Apache License,\n * Version 2.0 (the "License")': "apache-2",
     "See https://www.apache.org/licenses/LICENSE-2.0": "apache-2",
     "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
@@ -67,12 +73,18 @@ def folded(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
+@cache
+def compiled(pattern: str) -> re.Pattern:
+    return re.compile(f" (?:{pattern.lower().replace('()', '(?P<after>)')})(?= )")
+
+
 def detections_of(text: str | None) -> list[tuple]:
     """Every rule run on the text, and every detection compared with every better one."""
     spaced, found, standing = f" {' '.join(folded(text))} ", [], []
     for no, (_, priority, pattern) in enumerate(RULES):
-        for match in re.finditer(f" (?:{pattern.lower()})(?= )", spaced):
-            start, stop = (spaced.count(" ", 0, place) for place in match.span())
+        for match in compiled(pattern).finditer(spaced):
+            span = match.start("after" if "()" in pattern else 0), match.end()
+            start, stop = (spaced.count(" ", 0, place) for place in span)
             found.append((-priority, start - stop, no, set(range(start, stop))))
     settled = []
     for rank, _, no, words in sorted(found, key=lambda x: x[:3]):
@@ -137,6 +149,21 @@ def test_neither_term_of_a_tagged_expression_hides_the_other():
         assert {x.label for x in found if not x.is_suppressed} == labels
 
 
+@pytest.mark.parametrize("form", ["// SPDX-License-Identifier: {}", 'license = "{}"'])
+def test_every_term_of_a_long_expression_is_read(form):
+    rng = random.Random(0)
+    terms = [rng.sample(SPDX_IDS, rng.randint(2, 8)) for _ in range(1000)]
+    texts = [form.format(rng.choice([" OR ", " AND "]).join(ids)) for ids in terms]
+    for ids, found in zip(terms, licenses.Scanner().scan(pa.array(texts))[1]):
+        assert {x.label for x in found if not x.is_suppressed} == set(map(label_of, ids)), ids
+
+
+def test_an_endless_expression_is_not_tried_in_every_grouping():
+    text = "zlib SPDX-License-Identifier: " + "LicenseRef-a-only OR " * 20_000 + "ISC"
+    [found] = licenses.Scanner().scan(pa.array([text]))[1]
+    assert [(x.label, x.first_word, x.n_words) for x in found] == [("isc", 80_004, 1)]
+
+
 @settings(
     max_examples=4,
     deadline=None,

@@ -1,14 +1,20 @@
 """DataFrame building blocks that the corpus operators share."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.session import count_heavy_tasks, materialize
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session: how many steps are being written, and its setting before the first of them.
+_running: dict[SparkSession, tuple[int, str | None]] = {}
+_lock = threading.Lock()
+
 # An aggregate that can be applied to its own partial results, and the column to apply it to.
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -17,18 +23,30 @@ def save_step(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and give back the shuffle space that it took.
 
     Spark would hold those files until its next garbage collection, so that a job of many steps
-    needed the disk of all of them together. The session's setting is put back afterwards.
+    needed the disk of all of them together. The session's setting is put back once no thread is
+    writing a step.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES, None)
-    conf.set(_FREE_SHUFFLE_FILES, True)
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return materialize(rows, folder)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    with _lock:
+        n_steps, before = _running.get(spark, (0, spark.conf.get(_FREE_SHUFFLE_FILES, None)))
+        spark.conf.set(_FREE_SHUFFLE_FILES, True)
+        _running[spark] = n_steps + 1, before
+    try:
+        yield
     finally:
-        if before is None:
-            conf.unset(_FREE_SHUFFLE_FILES)
-        else:
-            conf.set(_FREE_SHUFFLE_FILES, before)
+        with _lock:
+            n_steps, before = _running.pop(spark)
+            if n_steps > 1:
+                _running[spark] = n_steps - 1, before
+            elif before is None:
+                spark.conf.unset(_FREE_SHUFFLE_FILES)
+            else:
+                spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def columns_except(rows: DataFrame, *names: str) -> list[Column]:

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType, StructField
 
 from barloom.llm.tables import columns_except, save_step, unused_name
 from barloom.llm.words import GOLDEN, scramble
@@ -74,7 +75,7 @@ def number_rows(rows: DataFrame, key: str = "doc_id") -> tuple[DataFrame, int]:
     )
     keyed = rows.select(
         *own,
-        F.xxhash64(F.to_json(F.struct(*own))).alias(content),
+        F.xxhash64(*map(_hashable, own, rows.select(own).schema)).alias(content),
         F.spark_partition_id().alias(origin),
     )
     # Equal rows are interchangeable, so their origin may cut a huge run of them into ranges.
@@ -117,3 +118,10 @@ def write_shards(rows: DataFrame, path: str, n_shards: int, seed: int = 0) -> No
     """
     placed = assign_shards(rows, n_shards, seed).repartitionByRange("shard", "slot")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _hashable(column: Column, field: StructField) -> Column:
+    """Spark's hash skips nulls and refuses maps, so nulls get a flag and rare types go as JSON."""
+    if isinstance(field.dataType, (StringType, BinaryType, NumericType)):
+        return F.struct(F.isnull(column), column)
+    return F.to_json(F.struct(column))

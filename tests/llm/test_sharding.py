@@ -11,7 +11,7 @@ from barloom.llm import queries, sharding
 from barloom.llm.sharding import FeistelPermutation
 from tests.llm import corpus
 from tests.llm.corpus import by_id, document, documents
-from tests.support import rows_of, session_settings
+from tests.support import frame, rows_of, session_settings
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 65_537])
@@ -74,6 +74,14 @@ def test_a_huge_run_of_equal_rows_is_numbered_by_many_tasks(spark):
     assert max(rows_of(numbered.groupBy(F.spark_partition_id()).count(), "count"))[0] < 4000
 
 
+def test_rows_of_one_id_are_told_apart_by_their_nulls_and_maps(spark):
+    rows = [(1, "a", None, {}), (1, None, "a", {}), (1, "a", None, {"key": 1})]
+    schema = "doc_id LONG, text STRING, title STRING, tags MAP<STRING, INT>"
+    tables = (frame(spark, ordered, schema).coalesce(1) for ordered in (rows, rows[::-1]))
+    first, second = (sharding.number_rows(x)[0].orderBy("row_number").collect() for x in tables)
+    assert first == second
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = corpus.with_clashes(documents(spark, corpus.unruly_documents()))
     placed, again = (sharding.assign_shards(rows, 3) for rows in (docs, docs.repartition(5)))

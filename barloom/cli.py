@@ -18,6 +18,7 @@ from barloom.operators.features import split_by_time
 from barloom.operators.listings import master_from_exchange
 from barloom.operators.selection import ticker_table, tickers_of_symbols
 from barloom.plans import backfill, backtests, daily, master, migration, prices, research, splits
+from barloom.plans.holding import release
 from barloom.plans.recovery import audit_marks, recover_days
 from barloom.plans.results import look_up_requests, publish_latest
 from barloom.session import session_builder
@@ -46,7 +47,7 @@ _OPTIONS = {
     "--detect-basis": {"action": "store_true", "help": "work that day out from the stored bars"},
     "--start": _DATE | {"required": True, "help": "the first day of the period"},
     "--end": _DATE | {"required": True, "help": "the day after its last"},
-    "--symbols": {"nargs": "+", "default": (), "help": "these tickers in place of a market"},
+    "--symbols": {"nargs": "+", "default": (), "help": "just these tickers"},
     "--csv": {"help": "read this CSV file instead of the table of its lines"},
     "--master-csv": {"help": "a listing master as CSV"},
     "--watermark-json": {"help": "a file or folder of watermark documents"},
@@ -55,6 +56,7 @@ _OPTIONS = {
     "--periods": {"type": int, "nargs": "+", "default": PERIODS, "help": "look-backs in bars"},
     "--market": {"choices": MARKET_CHOICES, "default": ALL_MARKETS},
     "--full-load": {"action": "store_true", "help": "ignore the watermarks"},
+    "--screen": {"action": "store_true", "help": "hold back batches that would damage prices"},
     "--test-size": {"type": float, "default": _DEFAULTS.test_size, "help": "share held out"},
     "--cash": {"type": float, "default": _DEFAULTS.cash, "help": "for each ticker"},
     "--commission": {"type": float, "default": _DEFAULTS.commission, "help": "share of each fill"},
@@ -280,7 +282,7 @@ def stream(call: Call) -> Summary:
     warehouse, args = call.warehouse, call.args
     match args.stream:
         case "prices":
-            stored = upserts.upsert_prices(warehouse, args.input, args.run_date)
+            stored = upserts.upsert_prices(warehouse, args.input, args.run_date, screen=args.screen)
         case "actions":
             stored = upserts.upsert_actions(warehouse, call.stream("notice_pages"), args.run_date)
         case "listings":
@@ -297,6 +299,17 @@ def stream(call: Call) -> Summary:
     return _size(stored)
 
 
+def held_batches(call: Call) -> Summary:
+    """Count the batches that the screened price stream has held back, by their fault."""
+    return _tally(call.warehouse.held_batches.read(), "fault")
+
+
+def release_batches(call: Call) -> Summary:
+    """Merge the batches that were held back, in the rank that they got on arrival."""
+    tickers = tickers_of_symbols(call.args.symbols) or None
+    return {"n_released": release(call.warehouse, call.args.run_date, tickers)}
+
+
 def compact(call: Call) -> Summary:
     """Rewrite tables that have patches, and list the folders that may be expired."""
     return {"superseded": call.warehouse.compact()}
@@ -328,7 +341,9 @@ _COMMANDS: dict[Callable[[Call], Summary], Sequence[str]] = {
     results: ["symbols"],
     accounts: ["symbols"],
     request_results: ["request_ids"],
-    stream: ["stream", "--run-date", "--since", "--threshold"],
+    stream: ["stream", "--run-date", "--since", "--threshold", "--screen"],
+    held_batches: [],
+    release_batches: ["--run-date", "--symbols"],
     compact: [],
 }
 

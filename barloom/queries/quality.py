@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import quality
+from barloom.operators import quality, screening
 from barloom.queries.splits import filter_valid_actions
 from barloom.sources.inputs import read_table
 
@@ -12,6 +12,12 @@ def price_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_counts(read_table(spark, data_dir, "raw_prices"))
 
 
+def screen_price_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw batch beside the stored bars: how many it would erase or contradict, if too many."""
+    stored = read_table(spark, data_dir, "price_history")
+    return screening.screen_batches(read_table(spark, data_dir, "raw_prices"), stored)
+
+
 def approx_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tickers and bars per day of loading, which shows repeated fetching."""
     return quality.load_coverage(read_table(spark, data_dir, "raw_prices"))

@@ -1,6 +1,6 @@
 """The quality queries in DuckDB SQL."""
 
-from barloom.queries.common_sql import BAR, HISTORY
+from barloom.queries.common_sql import BAR, HISTORY, PRESENT_BAR
 from barloom.queries.prices_sql import (
     FORWARD_FILLED,
     FULLY_FILLED,
@@ -27,6 +27,33 @@ JOIN ({_missing_cells(RAW_BARS, "n_missing")}) USING (ticker)
 JOIN ({_missing_cells(FORWARD_FILLED, "n_missing_after_forward")}) USING (ticker)
 JOIN ({_missing_cells(FULLY_FILLED, "n_missing_after_backward")}) USING (ticker)"""
 
+BATCH_FAULTS = f"""
+WITH offered AS MATERIALIZED ({RAW_BARS}),
+closes AS (
+    SELECT ticker, batch_id, date, last(close ORDER BY seq) AS offer FROM offered
+    WHERE close > 0 GROUP BY ALL),
+batches AS (
+    SELECT ticker, batch_id, bool_or(load_mode = 'full') AS is_full FROM raw_prices GROUP BY ALL),
+counted AS (
+    SELECT ticker, batch_id, count(date) AS n_stored,
+           count(date) FILTER (is_full AND is_offered IS NULL) AS n_lacking,
+           count(offer) FILTER (close > 0) AS n_compared,
+           count(offer) FILTER (close > 0 AND greatest(offer, close) >= 2 * least(offer, close))
+               AS n_clashing
+    FROM batches LEFT JOIN ({HISTORY}) USING (ticker)
+    LEFT JOIN (SELECT DISTINCT ticker, batch_id, date, true AS is_offered FROM offered)
+        USING (ticker, batch_id, date)
+    LEFT JOIN closes USING (ticker, batch_id, date) GROUP BY ALL)
+SELECT *, CASE WHEN 2 * n_lacking > n_stored THEN 'too_short'
+               WHEN 2 * n_clashing > n_compared THEN 'contradicts' END AS fault
+FROM counted"""
+
+_SOUND_BATCHES = f"""
+SELECT DISTINCT ticker, batch_id, seq, load_mode, date, {PRESENT_BAR}
+FROM raw_prices JOIN ({BATCH_FAULTS}) USING (ticker, batch_id) WHERE fault IS NULL"""
+
+SCREENED_HISTORY = merged(_SOUND_BATCHES)
+
 EXACT_LOAD_COVERAGE = """
 SELECT *, (SELECT count(DISTINCT (ticker, date)) FROM raw_prices
            WHERE fetched_at::DATE <= fetch_date) AS approx_bars_so_far

@@ -16,6 +16,13 @@ def stream_price_upserts(
     return upserts.upsert_prices(trial_warehouse(spark, data_dir), data_dir, run_date)
 
 
+def stream_screened_prices(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The stored history after a stream that holds back truncated and contradicting batches."""
+    return upserts.upsert_prices(trial_warehouse(spark, data_dir), data_dir, run_date, screen=True)
+
+
 def stream_split_adjustments(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

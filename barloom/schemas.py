@@ -57,6 +57,10 @@ BACKTEST_REQUESTS = (
 BATCH_INDEX = (
     "ticker STRING, batch_id BIGINT, epoch INT, landing STRING, fetch_date DATE, run_id STRING"
 )
+SCREENED_BATCHES = (
+    "ticker STRING, batch_id BIGINT, n_stored BIGINT, n_lacking BIGINT, n_compared BIGINT, "
+    "n_clashing BIGINT, fault STRING"
+)
 HISTORY = (
     f"{PRICES}, basis_date DATE, epoch INT, batch_id BIGINT, "
     "full_load STRUCT<epoch INT, batch_id BIGINT>"

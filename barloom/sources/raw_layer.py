@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from barloom import schemas
 from barloom.operators import ordering
+from barloom.operators.selection import Tickers
+from barloom.operators.skew import look_up
 from barloom.session import materialize
 from barloom.sources.folders import Folder, no_rows
 from barloom.sources.series import SeriesTable
@@ -97,6 +99,13 @@ class RawLayer:
         self._write(rows.join(known, list(schemas.RAW_KEY), "left_anti"), landing)
         return ordering.with_epochs(self._read([landing]).unionByName(known), entries, epoch)
 
+    def delivered(self, keys: DataFrame, tickers: Tickers | None = None) -> DataFrame:
+        """The feed's batches with these ``keys``, in their rank. ``tickers`` narrow the search."""
+        entries = self.index.read(tickers).where("fetch_date IS NULL").join(keys, _KEY, "left_semi")
+        epochs = entries.groupBy(_KEY).agg(F.min("epoch").alias("epoch"))
+        rows = look_up(self._read(_landings_of(entries)), epochs, _KEY, spread_by="seq")
+        return rows.where("epoch IS NOT NULL")
+
     def rank(self, batches: DataFrame, is_trial: bool = False) -> DataFrame:
         """Give delivered batches their ``epoch`` without storing them. A trial leaves no trace."""
         epoch = self.last_epoch() + 1 if is_trial else self._next_landing()[0]

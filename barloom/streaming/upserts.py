@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import actions, listings
 from barloom.operators.notices import action_notices
+from barloom.plans.holding import merge_screened
 from barloom.plans.prices import merge_delivery
 from barloom.plans.splits import apply_due, log_actions
 from barloom.session import materialize, passing_scratch
@@ -24,17 +25,19 @@ def upsert_prices(
     data_dir: str,
     run_date: datetime.date,
     files_per_delivery: int | None = None,
+    screen: bool = False,
 ) -> DataFrame:
     """Merge the raw batches that land in an input folder, and return all bars.
 
     A delivery costs what it brings. Earlier files and the history are read again only for the
-    tickers that get a late batch or a full load.
+    tickers that get a late batch or a full load. With ``screen``, every batch is first compared
+    with its ticker's stored closes, and held back if it would damage them.
     """
     arrivals = stream_table(warehouse.spark, data_dir, "raw_prices", files_per_delivery)
 
     def merge(delivery: DataFrame, _delivery_no: int) -> None:
         with passing_scratch():
-            merge_delivery(warehouse, delivery, run_date)
+            (merge_screened if screen else merge_delivery)(warehouse, delivery, run_date)
 
     catch_up(arrivals.writeStream.foreachBatch(merge), warehouse, "prices")
     return warehouse.prices()

@@ -61,6 +61,12 @@ class Warehouse:
         appended = partial(reduce, DataFrame.union)
         index = self._series("raw_index", schemas.BATCH_INDEX, combine=appended, order="batch_id")
         self.raw = RawLayer(self.root / "raw", index)
+        self.held_batches = self._table(
+            "held_batches",
+            parquet_format(schemas.SCREENED_BATCHES),
+            combine=partial(overlay, key=list(schemas.BATCH_KEY)),
+            required="fault",
+        )
         self.cleaned = self._table("cleaned", parquet_format(schemas.CLEANED_BATCHES))
         self.history = self._series(
             "history",

@@ -38,6 +38,15 @@ def test_impossible_settings_are_a_usage_error(run, capsys):
     assert "must end after its start" in capsys.readouterr().err
 
 
+def test_the_mending_commands_find_nothing_to_do_in_an_empty_warehouse(run, empty_dir):
+    for command in (["audit-watermarks"], ["recover-lost-days", *TODAY], ["held-batches"]):
+        assert run(*command, data_dir=empty_dir) == {}
+    assert run("release-batches", *TODAY, data_dir=empty_dir) == {"n_released": 0}
+    one_split = ["cancel-actions", "0123.T", "--effective-date", "2025-03-28"]
+    for command in (one_split, ["cancel-withdrawn", *TODAY]):
+        assert run(*command, data_dir=empty_dir) == {"n_cancelled": 0}
+
+
 def test_a_market_backtest_and_its_stored_results(run):
     assert run("backtest-market", "--market", GROWTH, "--cash", "1", *TODAY) == {"ok": 1}
     reports = run("results", "130A.T", "unknown")

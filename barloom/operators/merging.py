@@ -20,7 +20,7 @@ from barloom.operators.cleaning import fill_gaps, fill_small_batches
 from barloom.operators.ordering import BEFORE_ALL_EPOCHS, in_epoch
 from barloom.operators.skew import by_group_size
 from barloom.schemas import BAR_COLUMNS, PRICE_COLUMNS
-from barloom.session import materialize
+from barloom.session import materialize, max_group_rows
 
 FULL, INCREMENT = "full", "incr"
 
@@ -40,9 +40,12 @@ def as_history(prices: DataFrame) -> DataFrame:
     )
 
 
-def history_of(raw: DataFrame) -> DataFrame:
-    """The history that batches amount to by themselves, each cleaned alone."""
-    return _winners(_arrivals(raw))
+def history_of(raw: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """The history that batches amount to by themselves, each cleaned alone.
+
+    If ``most_rows`` tells how many rows the largest ticker has, they needn't be counted again.
+    """
+    return _winners(_arrivals(raw, most_rows))
 
 
 def merge_batches(history: DataFrame, raw: DataFrame) -> DataFrame:
@@ -116,7 +119,7 @@ def _as_offers(history: DataFrame, seq: int = _BEFORE_ALL_ARRIVALS) -> DataFrame
     return history.selectExpr(*_HISTORY_COLUMNS, f"{seq}L AS seq")
 
 
-def _arrivals(raw: DataFrame) -> DataFrame:
+def _arrivals(raw: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Filled raw rows, of which every ticker has few enough for one task."""
     full_load = f"if(load_mode = '{FULL}', {_RANK}, NULL) AS full_load"
     basis = "basis_date" if "basis_date" in raw.columns else "date(NULL) AS basis_date"
@@ -125,6 +128,8 @@ def _arrivals(raw: DataFrame) -> DataFrame:
     def small(tickers: DataFrame) -> DataFrame:
         return fill_small_batches(tickers.repartition("ticker"))
 
+    if most_rows is not None and most_rows <= max_group_rows(raw.sparkSession):
+        return small(rows)
     return by_group_size(rows, ["ticker"], small, _one_row_per_date)
 
 

@@ -96,11 +96,11 @@ def _steps(
 
     plan = plan_fetch(warehouse, tickers, run_date, full_load)
     batches = fetch_batches(warehouse, plan, vendor, run_date, run_id)
-    counts = batches.agg(F.count_distinct("ticker"), F.count("*"))
-    report.n_loaded, report.n_rows_fetched = counts.first()
+    counts = batches.agg(F.count_if(F.col("seq") == 1), F.count("*"), F.max("seq"))
+    report.n_loaded, report.n_rows_fetched, most_rows = counts.first()
     yield "batches"
     if report.n_loaded:
-        patch_history(warehouse, batches)
+        patch_history(warehouse, batches, most_rows)
     yield "prices"
     if report.n_loaded:
         # A restart's batches may have been voided by a full load that came after them.

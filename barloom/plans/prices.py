@@ -82,8 +82,8 @@ def store_cleaned(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return cleaned
 
 
-def patch_history(warehouse: Warehouse, batches: DataFrame) -> None:
-    """Merge batches by writing only their own bars.
+def patch_history(warehouse: Warehouse, batches: DataFrame, most_rows: int | None = None) -> None:
+    """Merge batches by writing only their own bars. ``most_rows`` of a ticker may be known.
 
     Only a ticker with a late batch has its stored bars read, and written again with the outcome.
     That spares every reader the comparison of ranks.
@@ -92,7 +92,7 @@ def patch_history(warehouse: Warehouse, batches: DataFrame) -> None:
     if late := tickers_in(batches.where(_is_late(warehouse))):
         warehouse.history.patch(merging.restate(warehouse.history.read(late), batches))
     else:
-        warehouse.history.patch(merging.history_of(batches))
+        warehouse.history.patch(merging.history_of(batches, most_rows))
 
 
 def rewrite_history(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -138,8 +138,9 @@ def load_prices(
     """
     plan = plan_fetch(warehouse, tickers, run_date, full_load)
     batches = fetch_batches(warehouse, plan, vendor, run_date)
-    if not batches.isEmpty():
-        patch_history(warehouse, batches)
+    # A ticker has one batch, numbered from 1, so the highest number is that of the most rows.
+    if last := batches.select("seq").orderBy(F.desc("seq")).first():
+        patch_history(warehouse, batches, most_rows=last["seq"])
         patch_watermarks(warehouse, plan, batches, run_date, rewind=full_load)
 
 

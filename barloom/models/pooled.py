@@ -1,7 +1,9 @@
 """One random forest for the whole market, trained across the cluster by MLlib."""
 
 from collections.abc import Sequence
+from math import ceil
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -14,18 +16,23 @@ from barloom.settings import N_TREES, SEED
 
 # Each further level is another, slower pass over all rows.
 MAX_DEPTH = 6
-N_PARTITIONS = 16
+
+# MLlib caches some 600 bytes for a row, and a task reads its partition whole in every pass.
+ROWS_PER_PARTITION = 125_000
+MIN_PARTITIONS = 16
 
 
 def fit_forest(
-    training: DataFrame, max_depth: int = MAX_DEPTH, n_partitions: int = N_PARTITIONS
+    training: DataFrame, max_depth: int = MAX_DEPTH, n_partitions: int | None = None
 ) -> PipelineModel:
     """Train on all tickers' rows. The ticker is no input, so the model can score any of them.
 
     MLlib draws its samples by partition and position. So ``n_partitions`` is part of the model,
-    like its seed, and the same settings give the same forest on any cluster. Raise it for a large
-    market, to about one for every million rows.
+    like its seed. By default it follows from the number of rows alone, so that tasks stay small
+    and the same rows give the same forest on any cluster.
     """
+    if n_partitions is None:
+        n_partitions = max(MIN_PARTITIONS, ceil(training.count() / ROWS_PER_PARTITION))
     rows = training.repartition(n_partitions, "ticker").sortWithinPartitions("ticker", "date")
     assembler = VectorAssembler(inputCols=input_columns(training), outputCol="features")
     forest = RandomForestClassifier(
@@ -33,7 +40,12 @@ def fit_forest(
     )
     # Declaring both classes saves a pass, and keeps two probabilities if only one class occurs.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return Pipeline(stages=[assembler, forest]).fit(rows.withMetadata(TARGET, two_classes))
+    # MLlib plans several queries on its input, each of which would shuffle the rows anew.
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        return Pipeline(stages=[assembler, forest]).fit(rows.withMetadata(TARGET, two_classes))
+    finally:
+        rows.unpersist()
 
 
 def score_with(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

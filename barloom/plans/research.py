@@ -112,7 +112,7 @@ def train_pooled_forest(
     training: DataFrame,
     path: str,
     max_depth: int = pooled.MAX_DEPTH,
-    n_partitions: int = pooled.N_PARTITIONS,
+    n_partitions: int | None = None,
 ) -> PipelineModel:
     """Train the market-wide forest and save it to a new folder, for ``PipelineModel.load``."""
     model = pooled.fit_forest(training, max_depth, n_partitions)

@@ -94,7 +94,7 @@ def pooled_direction_model(
     spark: SparkSession,
     data_dir: str,
     max_depth: int = pooled.MAX_DEPTH,
-    n_partitions: int = pooled.N_PARTITIONS,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Every row scored by one stored forest that learned from all tickers' training rows."""
     dataset, keep = materialize(chronological_split(spark, data_dir)), ["is_test", TARGET]

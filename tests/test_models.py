@@ -229,6 +229,15 @@ def test_the_pooled_forest_ignores_the_order_of_its_rows_and_the_cluster(dataset
     assert scores[0] == scores[1]
 
 
+def test_the_pooled_forest_gets_more_partitions_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(pooled.Pipeline, "fit", lambda _, rows: rows)
+    columns = ("string(id % 5000) AS ticker", "id AS date", "0D AS ma_5d", f"0 AS {TARGET}")
+    for n_rows, n_partitions in [(5_000, 16), (3_000_000, 24)]:
+        dealt = pooled.fit_forest(spark.range(n_rows).selectExpr(*columns))
+        sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert (len(sizes), sum(sizes)) == (n_partitions, n_rows)
+
+
 def test_a_saved_pooled_forest_of_one_class_scores_other_tickers(dataset, tmp_path):
     falling = dataset.where("ticker = 'SHORT'").withColumn(TARGET, F.lit(0))
     research.train_pooled_forest(falling, f"{tmp_path}/model")

@@ -20,6 +20,10 @@ _DRAWS_PER_GROVE = 60_000
 # Rows that have reached their leaf are set aside after this many steps down the trees.
 _STEPS_PER_SWEEP = 4
 
+# Once a block this large has been freed, glibc keeps the memory of smaller arrays for reuse. Until
+# then it hands it back to the system, and every level of a grove pays for new pages.
+_REUSED_BYTES = 16 * 2**20
+
 
 class Grove(NamedTuple):
     """Nodes in level order: the roots, then the two children of each split node in turn."""
@@ -44,6 +48,7 @@ def grow_forest(
 
     Every grove has its own random numbers, so the forest is the same however it is shared out.
     """
+    np.empty(_REUSED_BYTES, np.uint8)
     n_rows, columns = len(x), np.ascontiguousarray(x.T)
     ordered = np.sort(columns)
     ranks = np.array(list(map(np.searchsorted, ordered, columns)), np.int32)
@@ -85,36 +90,57 @@ def _grow_grove(
     # For each node of a level: its distinct rows, its draws, and the rises among those draws.
     tallies = np.array([np.count_nonzero(draws, axis=1), draws.sum(axis=1), draws @ y], np.int32)
 
-    inputs, values = [], []
+    code_bits = int(samples.code.max()).bit_length()
+    ranks = ranks << code_bits  # as they stand in sort keys
+
+    levels, split_nodes, splits, n_nodes = [], [], [], 0
     while tallies.size:
+        levels.append(tallies)
         _, n_draws, n_rises = tallies
-        inputs.append(np.full(len(n_draws), LEAF, np.int16))
-        values.append((n_rises / n_draws).astype(np.float32))
-        is_mixed = (n_rises > 0) & (n_rises < n_draws)
-        if not is_mixed.any():
+        (mixed,) = ((n_rises > 0) & (n_rises < n_draws)).nonzero()
+        if not len(mixed):
             break
-        samples, tallies = _within(samples, is_mixed), tallies[:, is_mixed]
-        tested, below, above, *left = _choose_cuts(ranks, samples, tallies, rng)
-
-        is_cut = below < above  # false for rows that differ in nothing but their targets
-        nodes = np.flatnonzero(is_mixed)[is_cut]
-        inputs[-1][nodes] = tested[is_cut]
-        values[-1][nodes] = _between(ordered[tested, below], ordered[tested, above])[is_cut]
+        samples, tallies = _within(samples, tallies, mixed)
+        cuts = _choose_cuts(ranks, code_bits, samples, tallies, rng)
+        (tested, below, above), left = cuts[:3], cuts[3:]
+        split_nodes.append(n_nodes + mixed)
+        splits.append(cuts[:3])
+        n_nodes += len(n_draws)
 
         node, row, code = samples
-        goes_right = ranks.take((tested * len(y)).take(node) + row) > below.take(node)
-        samples = _Samples(2 * node + goes_right, row, code)
-        tallies = np.stack([left, tallies - left], axis=2, dtype=np.int32).reshape(3, -1)
+        cells = np.multiply(tested, len(y), dtype=np.intp).take(node)
+        cells += row
+        child = (ranks.take(cells) > (below << code_bits).take(node)).astype(np.intp)
+        child += node
+        child += node
+        children = np.empty((3, 2 * len(mixed)), np.int32)
+        children[:, 0::2], children[:, 1::2] = left, tallies - left
+        samples, tallies = _Samples(child, row, code), children
+        is_cut = below < above  # false for rows that differ in nothing but their targets
         if not is_cut.all():
-            samples, tallies = _within(samples, is_cut.repeat(2)), tallies[:, is_cut.repeat(2)]
-    return Grove(len(draws), np.concatenate(inputs), np.concatenate(values))
-
-
-def _within(samples: _Samples, is_kept: np.ndarray) -> _Samples:
-    """The samples of the kept nodes, which are numbered anew."""
-    staying = np.flatnonzero(is_kept.take(samples.node))
-    node, row, code = (column.take(staying) for column in samples)
-    return _Samples((is_kept.cumsum() - 1).take(node), row, code)
+            samples, tallies = _within(samples, tallies, np.flatnonzero(is_cut.repeat(2)))
+
+    _, n_draws, n_rises = np.concatenate(levels, axis=1)
+    inputs, values = np.full(len(n_draws), LEAF, np.int16), (n_rises / n_draws).astype(np.float32)
+    if splits:
+        tested, below, above = np.concatenate(splits, axis=1, dtype=np.intp)
+        is_cut, first = below < above, tested * len(y)
+        nodes = np.concatenate(split_nodes)[is_cut]
+        inputs[nodes] = tested[is_cut]
+        values[nodes] = _between(ordered.take(first + below), ordered.take(first + above))[is_cut]
+    return Grove(len(draws), inputs, values)
+
+
+def _within(
+    samples: _Samples, tallies: np.ndarray, kept: np.ndarray
+) -> tuple[_Samples, np.ndarray]:
+    """The samples and tallies of the ``kept`` nodes, which are numbered anew."""
+    numbers = np.full(tallies.shape[1], -1)
+    numbers[kept] = np.arange(len(kept))
+    node = numbers.take(samples.node)
+    (staying,) = (node >= 0).nonzero()
+    columns = (column.take(staying) for column in (node, samples.row, samples.code))
+    return _Samples(*columns), tallies.take(kept, axis=1)
 
 
 def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
@@ -123,71 +149,105 @@ def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
 
 
 def _choose_cuts(
-    ranks: np.ndarray, samples: _Samples, tallies: np.ndarray, rng: Generator
+    ranks: np.ndarray, code_bits: int, samples: _Samples, tallies: np.ndarray, rng: Generator
 ) -> np.ndarray:
     """Cut each node on one of a random square root of the inputs, or if those are flat, on any."""
     n_inputs, n_nodes = len(ranks), tallies.shape[1]
     candidates = _draw_inputs(n_inputs, isqrt(n_inputs), n_nodes, rng)
-    cuts = _best_cuts(ranks, samples, tallies, candidates)
-    is_stuck = cuts[1] == cuts[2]
-    if is_stuck.any():
-        everything = _draw_inputs(n_inputs, n_inputs, is_stuck.sum(), rng)
-        stuck = _within(samples, is_stuck)
-        cuts[:, is_stuck] = _best_cuts(ranks, stuck, tallies[:, is_stuck], everything)
+    cuts = _best_cuts(ranks, code_bits, samples, tallies, candidates)
+    (stuck,) = (cuts[1] == cuts[2]).nonzero()
+    if len(stuck):
+        everything = _draw_inputs(n_inputs, n_inputs, len(stuck), rng)
+        cuts[:, stuck] = _best_cuts(ranks, code_bits, *_within(samples, tallies, stuck), everything)
     return cuts
 
 
 def _draw_inputs(n_inputs: int, n_drawn: int, n_nodes: int, rng: Generator) -> np.ndarray:
-    """A column of distinct inputs for each node. One shuffle of the inputs serves several nodes."""
+    """A row of distinct inputs for each node. One shuffle of the inputs serves several nodes."""
     per_shuffle = n_inputs // n_drawn
     shuffles = rng.random((n_nodes // per_shuffle + 1, n_inputs), np.float32).argsort()
-    return shuffles[:, : per_shuffle * n_drawn].reshape(-1, n_drawn)[:n_nodes].T
+    return shuffles[:, : per_shuffle * n_drawn].reshape(-1, n_drawn)[:n_nodes]
 
 
 def _best_cuts(
-    ranks: np.ndarray, samples: _Samples, tallies: np.ndarray, candidates: np.ndarray
+    ranks: np.ndarray,
+    code_bits: int,
+    samples: _Samples,
+    tallies: np.ndarray,
+    candidates: np.ndarray,
 ) -> np.ndarray:
     """Each node's best Gini cut: its input, the ranks beside it, and the tallies on its left."""
     sizes, n_draws, n_rises = tallies
-    starts, draws_before, rises_before = tallies.cumsum(axis=1, dtype=np.int32) - tallies
-    rank, code = _sort_by_candidates(ranks, samples, candidates)
-    draws = code >> 1
-    left_draws = draws.cumsum(axis=1, dtype=np.int32) - draws_before.repeat(sizes)
-    left_rises = (draws * (code & 1)).cumsum(axis=1, dtype=np.int32) - rises_before.repeat(sizes)
+    ends, rank_bits = sizes.cumsum(), ranks.shape[1].bit_length()
+    starts = ends - sizes
+    place, code = _sort_by_candidates(ranks, code_bits, samples, candidates)
+    node = (place[0] >> rank_bits).astype(np.intp)
+    left_draws, left_rises = _running_tallies(code, tallies, starts, rank_bits)
 
     # A cut lowers Gini impurity in proportion to (surplus of rises on its left)² / (left × right).
     left = left_draws.astype(np.float32)
     gain = left_rises.astype(np.float32)
-    gain -= left * (n_rises / n_draws).astype(np.float32).repeat(sizes)
+    gain -= left * (n_rises / n_draws).astype(np.float32).take(node)
     gain *= gain
-    left *= n_draws.astype(np.float32).repeat(sizes) - left
-    gain /= np.maximum(left, 1, out=left)
-    gain[:, :-1][rank[:, 1:] == rank[:, :-1]] = -1  # equal values cannot be parted
+    total = n_draws.astype(np.float32).take(node)
+    total[ends - 1] = 0  # nothing is to the right of a last sample, and any other divisor will do
+    left *= total - left
+    gain /= left
+    # No cut has a negative gain, so gains compare as their bits do, and all bits set stand for -1.
+    gain, place = gain.view(np.int32), place.ravel()
+    gain.ravel()[:-1] |= -(place[1:] == place[:-1]).view(np.int8)  # equal values cannot be parted
 
     best_here = gain.max(axis=0)
-    best_here[starts + sizes - 1] = -2  # nor can a node be cut after its last sample
-    peaks = np.flatnonzero(best_here == np.maximum.reduceat(best_here, starts).repeat(sizes))
-    at = peaks[peaks.searchsorted(starts)]
+    best_here[ends - 1] = -2  # nor can a node be cut after its last sample
+    best = best_here.take(starts)
+    np.maximum.at(best, node, best_here)
+    (peaks,) = (best_here == best.take(node)).nonzero()
+    at = ends.copy()
+    np.minimum.at(at, node.take(peaks), peaks)
     winner = gain.take(at, axis=1).argmax(axis=0)
     cell = winner * len(best_here) + at
-    tested = candidates[winner, np.arange(len(sizes))]
+    tested = candidates.take(winner + np.arange(0, candidates.size, candidates.shape[1]))
+    beside = place.take([cell, cell + 1]) & ((1 << rank_bits) - 1)
     left_tallies = at - starts + 1, left_draws.take(cell), left_rises.take(cell)
-    return np.array([tested, rank.take(cell), rank.take(cell + 1), *left_tallies], np.int32)
+    return np.array([tested, *beside, *left_tallies], np.int32)
 
 
 def _sort_by_candidates(
-    ranks: np.ndarray, samples: _Samples, candidates: np.ndarray
+    ranks: np.ndarray, code_bits: int, samples: _Samples, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The samples' ranks and codes by node and rank, in one row for each candidate input.
+    """The samples' places (node, then rank) and codes, sorted in a row for each candidate input.
 
     Node, rank and code are packed into one integer, since sorting is far faster than ``argsort``.
     """
-    n_rows, n_nodes = ranks.shape[1], candidates.shape[1]
-    code_bits, rank_bits = int(samples.code.max()).bit_length(), n_rows.bit_length()
-    key_type = np.int32 if n_nodes.bit_length() + rank_bits + code_bits < 32 else np.int64
-    cells = (candidates * n_rows).take(samples.node, axis=1)
+    n_rows = ranks.shape[1]
+    node_shift = n_rows.bit_length() + code_bits
+    key_type = np.int32 if len(candidates).bit_length() + node_shift < 32 else np.int64
+    cells = np.multiply(candidates.T, n_rows, order="C").take(samples.node, axis=1)
     cells += samples.row
-    keys = np.left_shift(ranks.take(cells), code_bits, dtype=key_type)
-    keys |= samples.node.astype(key_type) << (rank_bits + code_bits) | samples.code
+    keys = ranks.take(cells).astype(key_type, copy=False)
+    keys |= samples.node.astype(key_type) << node_shift | samples.code
     keys.sort()
-    return keys >> code_bits & ((1 << rank_bits) - 1), keys & ((1 << code_bits) - 1)
+    place = keys >> code_bits
+    keys &= (1 << code_bits) - 1
+    return place, keys
+
+
+def _running_tallies(
+    code: np.ndarray, tallies: np.ndarray, starts: np.ndarray, n_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The draws and rises from the start of its node up to each sample, both within ``n_bits``.
+
+    One running sum holds both, and drops a node's totals where the next node starts.
+    """
+    _, n_draws, n_rises = tallies
+    sum_type = np.int32 if 2 * n_bits < 32 else np.int64
+    sums = (code & 1).astype(sum_type, copy=False)
+    sums |= 1 << n_bits
+    sums *= code >> 1
+    spent = np.zeros(code.shape[1], sum_type)
+    spent[starts[1:]] = (n_draws.astype(sum_type) << n_bits | n_rises)[:-1]
+    sums -= spent
+    sums = sums.cumsum(axis=1, dtype=sum_type)
+    draws = sums >> n_bits
+    sums &= (1 << n_bits) - 1
+    return draws, sums

@@ -1,5 +1,8 @@
 """The trees that the per-ticker jobs grow inside their tasks."""
 
+import multiprocessing
+import resource
+
 import numpy as np
 import pytest
 
@@ -45,6 +48,28 @@ def test_every_cut_is_the_best_for_its_input_and_every_leaf_is_final(seed):
         nodes += [rows[column <= value], rows[column > value]]
 
 
+@pytest.mark.parametrize("n_bits", [3, 15, 16, 30])
+def test_one_running_sum_tallies_the_draws_and_rises_of_each_node(n_bits):
+    draws, targets = np.array([[3, 4, 1, 2, 4], [4, 3, 4, 2, 1]]), np.array([1, 1, 0, 1, 0])
+    code, tallies = (2 * draws + targets).astype(np.int32), np.array([[2, 3], [7, 7], [7, 2]])
+    left_draws, left_rises = trees._running_tallies(code, tallies, np.array([0, 2]), n_bits)
+    assert left_draws.tolist() == [[3, 7, 1, 3, 7], [4, 7, 4, 6, 7]]
+    assert left_rises.tolist() == [[3, 7, 0, 2, 2], [4, 7, 0, 2, 2]]
+
+
+def count_new_pages() -> int:
+    x, y = noisy_rows(500, 23)
+    predict(x, y, x)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    predict(x, y, x)
+    return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+
+def test_a_workers_second_forest_reuses_the_memory_of_its_first():
+    with multiprocessing.get_context("spawn").Pool(1) as worker:
+        assert worker.apply(count_new_pages) < 500
+
+
 def test_a_forest_learns_an_interaction():
     x, _ = noisy_rows(1_200, 5)
     y = (x[:, 1] * x[:, 3] > 0).astype(np.int32)

@@ -30,6 +30,9 @@ from barloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Unchanged tickers are copied along with the rebuilt ones only if they add at most this share.
+_MAX_COPIED_SHARE = 0.25
+
 
 def rebuild_features(
     warehouse: Warehouse,
@@ -48,9 +51,9 @@ def rebuild_stale_features(warehouse: Warehouse, periods: Sequence[int] = PERIOD
     """Rebuild the tickers whose adjusted bars are not those of their features, and return them.
 
     It doesn't matter which job loaded, corrected or adjusted the bars. The history is scanned for
-    its checksums, but only these tickers are computed, and only their buckets rewritten. One that
-    is left with too few bars loses its features. Checksums are stored in the same write as the
-    features, so a run that dies is simply made up by the next.
+    its checksums, but only these tickers are computed. They are written as a patch, unless they are
+    nearly the whole table. One that is left with too few bars loses its features. Checksums are
+    stored in the same write as the features, so a run that dies is simply made up by the next.
     """
     table = warehouse.features_of(periods)
     built = overlay([layer.where("nvl(row_no, 1) = 1") for layer in table.layers()])
@@ -58,7 +61,9 @@ def rebuild_stale_features(warehouse: Warehouse, periods: Sequence[int] = PERIOD
     stale = materialize(current.join(built, ["ticker", DIGEST], "left_anti"))
     if tickers := tickers_in(stale):
         bars = warehouse.adjusted_prices(tickers, with_basis_date=True)
-        table.upsert(stale.join(derive_features(bars, periods), "ticker", "left"))
+        n_unchanged = built.join(stale, "ticker", "left_anti").count()
+        write = table.patch if n_unchanged > _MAX_COPIED_SHARE * stale.count() else table.upsert
+        write(stale.join(derive_features(bars, periods), "ticker", "left"))
     return stale.select("ticker")
 
 

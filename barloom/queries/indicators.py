@@ -69,7 +69,8 @@ def refresh_changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     patch_history(warehouse, read_table(spark, data_dir, "next_raw_prices"))
     rebuilt = research.rebuild_stale_features(warehouse).selectExpr("ticker", "true AS is_rebuilt")
     stored = warehouse.features.read().drop(*BOOKKEEPING_COLUMNS)
-    return stored.join(rebuilt, "ticker", "left").fillna(False, "is_rebuilt")
+    # A merge join would sort, and spill, every wide row for the sake of one flag.
+    return stored.join(rebuilt.hint("shuffle_hash"), "ticker", "left").fillna(False, "is_rebuilt")
 
 
 def split_adjusted_features(

@@ -49,12 +49,18 @@ def parquet_format(schema: str) -> FileFormat:
     return FileFormat(schema, read, write)
 
 
-def overlay(layers: Sequence[DataFrame], key: str | list[str] = "ticker") -> DataFrame:
-    """For each value of ``key``, the rows of the last layer that has any."""
+def overlay(
+    layers: Sequence[DataFrame], key: str | list[str] = "ticker", is_bucketed: bool = False
+) -> DataFrame:
+    """For each value of ``key``, the rows of the last layer that has any.
+
+    A layer that ``is_bucketed`` by the key streams past its bucket's replaced keys, unsorted.
+    """
     *older, rows = layers
     replaced = rows.select(key)
     for layer in reversed(older):
-        untouched = layer.join(replaced.distinct(), key, "left_anti").select(layer.columns)
+        keys = replaced.distinct().hint("shuffle_hash") if is_bucketed else replaced.distinct()
+        untouched = layer.join(keys, key, "left_anti").select(layer.columns)
         rows, replaced = untouched.unionByName(rows), replaced.union(layer.select(key))
     return rows
 

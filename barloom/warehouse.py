@@ -136,7 +136,8 @@ class Warehouse:
     def features_of(self, periods: Sequence[int]) -> SeriesTable:
         """A feature table. Its columns depend on the periods, so each choice has its own."""
         name = "features_" + "_".join(map(str, periods))
-        return self._series(name, feature_schema(periods), required="date", is_computed=True)
+        schema, combine = feature_schema(periods), partial(overlay, is_bucketed=True)
+        return self._series(name, schema, combine=combine, required="date", is_computed=True)
 
     def latest_bars(self, tickers: Tickers | None = None) -> DataFrame:
         """All current bars with their ranks, or those of some ``tickers``, from a single scan."""

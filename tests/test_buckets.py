@@ -107,6 +107,26 @@ def test_only_tickers_with_other_bars_or_splits_get_new_features(spark, warehous
     assert rows_of(rebuild_stale_features(warehouse)) == [("T1",)]
 
 
+def test_a_refresh_copies_no_unchanged_features_unless_nearly_all_are_stale(spark, warehouse):
+    def refresh(batch_id: int, tickers: list[str]) -> DataFrame:
+        rows = [row for name in tickers for row in batch(name, batch_id, "incr", (-2, batch_id))]
+        patch_history(warehouse, frame(spark, rows, schemas.RAW_PRICES))
+        assert rebuild_stale_features(warehouse).count() == len(tickers)
+        stored = warehouse.features.read().drop(DIGEST)
+        bars = warehouse.adjusted_prices(with_basis_date=True)
+        assert_same_rows(stored, derive_features(bars).select(stored.columns))
+        return stored
+
+    rebuild_stale_features(warehouse)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(refresh(2, TICKERS[:20]))
+    assert "Sort" not in plan and "Exchange" not in plan
+    files = Path(warehouse.features.folder.path).glob("00000002-*/*.parquet")
+    written = {name for file in files for name in pq.read_table(file)["ticker"].to_pylist()}
+    assert written == set(TICKERS[:20])
+    assert "patch" not in folders_of(refresh(3, TICKERS[1:]))
+
+
 def test_a_rewrite_of_every_bucket_supersedes_all_folders_before_it(spark, tmp_path):
     table = SeriesTable(Folder(spark, tmp_path), NOTES, order="note")
     for note, tickers in enumerate([TICKERS, ["T1"], TICKERS[1:], ["T2"]]):

@@ -44,7 +44,9 @@ def rebuild_features(
 
     Nothing is written for a ticker without feature rows.
     """
-    return warehouse.features_of(periods).upsert(derive_features(prices, periods, tolerance))
+    table = warehouse.features_of(periods)
+    with table.deriving_from(prices) as bars:
+        return table.upsert(derive_features(bars, periods, tolerance))
 
 
 def rebuild_stale_features(warehouse: Warehouse, periods: Sequence[int] = PERIODS) -> DataFrame:
@@ -60,18 +62,18 @@ def rebuild_stale_features(warehouse: Warehouse, periods: Sequence[int] = PERIOD
     current = bar_digests(warehouse.adjusted_prices(with_basis_date=True))
     stale = materialize(current.join(built, ["ticker", DIGEST], "left_anti"))
     if tickers := tickers_in(stale):
-        bars = warehouse.adjusted_prices(tickers, with_basis_date=True)
         n_unchanged = built.join(stale, "ticker", "left_anti").count()
         write = table.patch if n_unchanged > _MAX_COPIED_SHARE * stale.count() else table.upsert
-        write(stale.join(derive_features(bars, periods), "ticker", "left"))
+        with table.deriving_from(warehouse.adjusted_prices(tickers, with_basis_date=True)) as bars:
+            write(stale.join(derive_features(bars, periods), "ticker", "left"))
     return stale.select("ticker")
 
 
 def merge_and_rebuild(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge landed batches into the price table, then replace the whole feature table."""
     prices = rewrite_history(warehouse, batches)
-    bars = warehouse.adjusted_prices(with_basis_date=True)
-    features = warehouse.features.replace(derive_features(bars))
+    with warehouse.features.deriving_from(warehouse.adjusted_prices(with_basis_date=True)) as bars:
+        features = warehouse.features.replace(derive_features(bars))
     _report_left_out(prices, features, warehouse.without_features, "feature row")
     return features
 
@@ -84,7 +86,8 @@ def rebuild_adjusted_features(
     apply_due(warehouse, run_date)
     merged = merge_batches(warehouse.history.read(), warehouse.raw.rank(batches, is_trial=True))
     adjusted = apply_factors(merged, warehouse.split_factors.read()).drop("is_adjusted")
-    return warehouse.features.replace(derive_features(adjusted, tolerance=ADJUSTMENT_NOISE))
+    with warehouse.features.deriving_from(adjusted) as bars:
+        return warehouse.features.replace(derive_features(bars, tolerance=ADJUSTMENT_NOISE))
 
 
 def store_forests(warehouse: Warehouse, dataset: DataFrame) -> DataFrame:

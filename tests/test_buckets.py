@@ -30,6 +30,7 @@ from tests.support import (
     random_walk,
     rows_of,
     session_settings,
+    shuffle_reads,
 )
 
 NOTES = "ticker STRING, note INT"
@@ -88,6 +89,17 @@ def test_rebuilding_one_tickers_features_rewrites_one_bucket(warehouse):
     assert_same_rows(stored.drop("basis_date", "factor", DIGEST), derive_features(bars))
 
 
+def test_a_large_buckets_features_are_written_by_several_tasks(spark, warehouse):
+    bars = warehouse.prices()
+    with session_settings(spark, {"spark.barloom.sourceBytesPerTask": "2000"}):
+        with shuffle_reads(spark) as largest:
+            stored = rebuild_features(warehouse, bars)
+    assert len(stored.inputFiles()) > 16
+    assert sum(n_rows >= 9 for n_rows in largest) == 1  # the bars are shuffled, the features not
+    assert_same_rows(stored.drop("basis_date", "factor", DIGEST), derive_features(bars))
+    assert warehouse.features.read(["T7"]).count() == 10
+
+
 def test_only_tickers_with_other_bars_or_splits_get_new_features(spark, warehouse):
     assert rebuild_stale_features(warehouse).count() == len(TICKERS)
     resent, corrected = batch("T7", 2, "incr", (-1, 5.0)), batch("T8", 2, "incr", (-80, 5.0))

@@ -3,6 +3,7 @@
 MLlib fits one model per Spark job, which rules it out for a forest per ticker. These helpers run
 inside the grouped Spark jobs of :mod:`barloom.models.per_ticker`. A *grove* is the part of a forest
 that grows together, one level at a time, so that NumPy works on all its nodes at once.
+No index is ever out of range; ``take`` is merely faster with ``mode="wrap"``.
 """
 
 from collections.abc import Iterator
@@ -34,9 +35,11 @@ class Grove(NamedTuple):
 
 
 class _Samples(NamedTuple):
-    """The drawn rows that sit in nodes still to be split."""
+    """The drawn rows of the nodes still to be split, node after node.
+
+    So a node's value reaches its samples by ``repeat``, which is far faster than looking it up.
+    """
 
-    node: np.ndarray
     row: np.ndarray
     code: np.ndarray  # twice the number of times that the row was drawn, plus its target
 
@@ -85,62 +88,83 @@ def _grow_grove(
     ordered: np.ndarray, ranks: np.ndarray, y: np.ndarray, draws: np.ndarray, rng: Generator
 ) -> Grove:
     """Grow a tree for each row of ``draws``, which counts the draws of each training row."""
-    tree, row = draws.nonzero()
-    samples = _Samples(tree, row, (2 * draws[tree, row] + y[row]).astype(np.int32))
+    sizes, cells = (draws > 0).sum(axis=1), np.flatnonzero(draws > 0)
+    row = cells - np.arange(0, draws.size, len(y)).repeat(sizes)
+    samples = _Samples(row, (2 * draws + y).astype(np.int32).take(cells))
     # For each node of a level: its distinct rows, its draws, and the rises among those draws.
-    tallies = np.array([np.count_nonzero(draws, axis=1), draws.sum(axis=1), draws @ y], np.int32)
+    tallies = np.array([sizes, draws.sum(axis=1), draws @ y], np.int32)
 
     code_bits = int(samples.code.max()).bit_length()
     ranks = ranks << code_bits  # as they stand in sort keys
 
-    levels, split_nodes, splits, n_nodes = [], [], [], 0
-    while tallies.size:
-        levels.append(tallies)
-        _, n_draws, n_rises = tallies
-        (mixed,) = ((n_rises > 0) & (n_rises < n_draws)).nonzero()
-        if not len(mixed):
-            break
-        samples, tallies = _within(samples, tallies, mixed)
-        cuts = _choose_cuts(ranks, code_bits, samples, tallies, rng)
-        (tested, below, above), left = cuts[:3], cuts[3:]
-        split_nodes.append(n_nodes + mixed)
-        splits.append(cuts[:3])
-        n_nodes += len(n_draws)
-
-        node, row, code = samples
-        cells = np.multiply(tested, len(y), dtype=np.intp).take(node)
-        cells += row
-        child = (ranks.take(cells) > (below << code_bits).take(node)).astype(np.intp)
-        child += node
-        child += node
-        children = np.empty((3, 2 * len(mixed)), np.int32)
-        children[:, 0::2], children[:, 1::2] = left, tallies - left
-        samples, tallies = _Samples(child, row, code), children
-        is_cut = below < above  # false for rows that differ in nothing but their targets
+    # Left children are worked on before all right ones. ``nodes`` are their places in the grove.
+    nodes, n_nodes = np.arange(len(draws)), len(draws)
+    levels, splits = [(nodes, tallies)], []
+    is_mixed = _is_mixed(tallies)
+    nodes, (samples, tallies) = nodes[is_mixed], _within(samples, tallies, is_mixed)
+    while len(nodes):
+        turns = _turns(nodes)
+        cuts = _choose_cuts(ranks, code_bits, samples, tallies, turns, rng)
+        is_cut = cuts[1] < cuts[2]  # false for rows that differ in nothing but their targets
         if not is_cut.all():
-            samples, tallies = _within(samples, tallies, np.flatnonzero(is_cut.repeat(2)))
-
-    _, n_draws, n_rises = np.concatenate(levels, axis=1)
-    inputs, values = np.full(len(n_draws), LEAF, np.int16), (n_rises / n_draws).astype(np.float32)
+            nodes, (samples, tallies) = nodes[is_cut], _within(samples, tallies, is_cut)
+            cuts, turns = cuts[:, is_cut], _turns(nodes)
+        splits.append((nodes, cuts[:3]))
+
+        left_nodes, sizes = n_nodes + 2 * turns, tallies[0].astype(np.intp)
+        nodes = np.concatenate([left_nodes, left_nodes + 1])
+        tallies = np.concatenate([cuts[3:], tallies - cuts[3:]], axis=1)
+        levels.append((nodes, tallies))
+        n_nodes += len(nodes)
+
+        is_mixed = _is_mixed(tallies)
+        samples = _descend(ranks, samples, sizes, cuts[0], cuts[1] << code_bits, is_mixed)
+        nodes, tallies = nodes.compress(is_mixed), tallies.compress(is_mixed, axis=1)
+
+    inputs, values = np.full(n_nodes, LEAF, np.int16), np.empty(n_nodes, np.float32)
+    nodes, (_, n_draws, n_rises) = map(np.hstack, zip(*levels))
+    values[nodes] = n_rises / n_draws
     if splits:
-        tested, below, above = np.concatenate(splits, axis=1, dtype=np.intp)
-        is_cut, first = below < above, tested * len(y)
-        nodes = np.concatenate(split_nodes)[is_cut]
-        inputs[nodes] = tested[is_cut]
-        values[nodes] = _between(ordered.take(first + below), ordered.take(first + above))[is_cut]
+        nodes, (tested, below, above) = map(np.hstack, zip(*splits))
+        inputs[nodes] = tested
+        values[nodes] = _between(ordered[tested, below], ordered[tested, above])
     return Grove(len(draws), inputs, values)
 
 
+def _is_mixed(tallies: np.ndarray) -> np.ndarray:
+    return (tallies[2] > 0) & (tallies[2] < tallies[1])
+
+
+def _turns(nodes: np.ndarray) -> np.ndarray:
+    """For each of the distinct ``nodes``, how many of them come before it in level order."""
+    turns = np.empty_like(nodes)
+    turns[nodes.argsort()] = np.arange(len(nodes))
+    return turns
+
+
 def _within(
-    samples: _Samples, tallies: np.ndarray, kept: np.ndarray
+    samples: _Samples, tallies: np.ndarray, is_kept: np.ndarray
 ) -> tuple[_Samples, np.ndarray]:
-    """The samples and tallies of the ``kept`` nodes, which are numbered anew."""
-    numbers = np.full(tallies.shape[1], -1)
-    numbers[kept] = np.arange(len(kept))
-    node = numbers.take(samples.node)
-    (staying,) = (node >= 0).nonzero()
-    columns = (column.take(staying) for column in (node, samples.row, samples.code))
-    return _Samples(*columns), tallies.take(kept, axis=1)
+    """The samples and tallies of some of the nodes."""
+    stays = is_kept.repeat(tallies[0])
+    return _Samples(samples.row[stays], samples.code[stays]), tallies[:, is_kept]
+
+
+def _descend(
+    ranks: np.ndarray,
+    samples: _Samples,
+    sizes: np.ndarray,
+    tested: np.ndarray,
+    below: np.ndarray,
+    is_kept: np.ndarray,
+) -> _Samples:
+    """The samples of the kept children, where all left children come before the right ones."""
+    cells = np.multiply(tested, ranks.shape[1], dtype=np.intp).repeat(sizes)
+    cells += samples.row
+    goes_right = ranks.take(cells, mode="wrap") > below.repeat(sizes)
+    keeps = is_kept.reshape(2, -1).repeat(sizes, axis=1)
+    moved = np.concatenate([*(keeps[0] > goes_right).nonzero(), *(keeps[1] & goes_right).nonzero()])
+    return _Samples(samples.row.take(moved, mode="wrap"), samples.code.take(moved, mode="wrap"))
 
 
 def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
@@ -149,24 +173,28 @@ def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
 
 
 def _choose_cuts(
-    ranks: np.ndarray, code_bits: int, samples: _Samples, tallies: np.ndarray, rng: Generator
+    ranks: np.ndarray,
+    code_bits: int,
+    samples: _Samples,
+    tallies: np.ndarray,
+    turns: np.ndarray,
+    rng: Generator,
 ) -> np.ndarray:
     """Cut each node on one of a random square root of the inputs, or if those are flat, on any."""
-    n_inputs, n_nodes = len(ranks), tallies.shape[1]
-    candidates = _draw_inputs(n_inputs, isqrt(n_inputs), n_nodes, rng)
+    n_inputs = len(ranks)
+    candidates = _draw_inputs(n_inputs, isqrt(n_inputs), turns, rng)
     cuts = _best_cuts(ranks, code_bits, samples, tallies, candidates)
-    (stuck,) = (cuts[1] == cuts[2]).nonzero()
-    if len(stuck):
-        everything = _draw_inputs(n_inputs, n_inputs, len(stuck), rng)
+    if (stuck := cuts[1] == cuts[2]).any():
+        everything = _draw_inputs(n_inputs, n_inputs, _turns(turns[stuck]), rng)
         cuts[:, stuck] = _best_cuts(ranks, code_bits, *_within(samples, tallies, stuck), everything)
     return cuts
 
 
-def _draw_inputs(n_inputs: int, n_drawn: int, n_nodes: int, rng: Generator) -> np.ndarray:
-    """A row of distinct inputs for each node. One shuffle of the inputs serves several nodes."""
+def _draw_inputs(n_inputs: int, n_drawn: int, turns: np.ndarray, rng: Generator) -> np.ndarray:
+    """A row of distinct inputs for each node. One shuffle of the inputs serves several in turn."""
     per_shuffle = n_inputs // n_drawn
-    shuffles = rng.random((n_nodes // per_shuffle + 1, n_inputs), np.float32).argsort()
-    return shuffles[:, : per_shuffle * n_drawn].reshape(-1, n_drawn)[:n_nodes]
+    shuffles = rng.random((len(turns) // per_shuffle + 1, n_inputs), np.float32).argsort()
+    return shuffles[:, : per_shuffle * n_drawn].reshape(-1, n_drawn).take(turns, axis=0)
 
 
 def _best_cuts(
@@ -177,20 +205,20 @@ def _best_cuts(
     candidates: np.ndarray,
 ) -> np.ndarray:
     """Each node's best Gini cut: its input, the ranks beside it, and the tallies on its left."""
-    sizes, n_draws, n_rises = tallies
+    sizes, n_draws, n_rises = tallies[0].astype(np.intp), tallies[1], tallies[2]
     ends, rank_bits = sizes.cumsum(), ranks.shape[1].bit_length()
-    starts = ends - sizes
-    place, code = _sort_by_candidates(ranks, code_bits, samples, candidates)
-    node = (place[0] >> rank_bits).astype(np.intp)
+    starts, lasts = ends - sizes, ends - 1
+    place, code = _sort_by_candidates(ranks, code_bits, samples, sizes, candidates)
     left_draws, left_rises = _running_tallies(code, tallies, starts, rank_bits)
+    del code  # the next array gets its memory, which is still in the CPU's cache
 
     # A cut lowers Gini impurity in proportion to (surplus of rises on its left)² / (left × right).
     left = left_draws.astype(np.float32)
     gain = left_rises.astype(np.float32)
-    gain -= left * (n_rises / n_draws).astype(np.float32).take(node)
+    gain -= left * (n_rises / n_draws).astype(np.float32).repeat(sizes)
     gain *= gain
-    total = n_draws.astype(np.float32).take(node)
-    total[ends - 1] = 0  # nothing is to the right of a last sample, and any other divisor will do
+    total = n_draws.astype(np.float32).repeat(sizes)
+    total[lasts] = 0  # nothing is to the right of a last sample, and any other divisor will do
     left *= total - left
     gain /= left
     # No cut has a negative gain, so gains compare as their bits do, and all bits set stand for -1.
@@ -198,22 +226,20 @@ def _best_cuts(
     gain.ravel()[:-1] |= -(place[1:] == place[:-1]).view(np.int8)  # equal values cannot be parted
 
     best_here = gain.max(axis=0)
-    best_here[ends - 1] = -2  # nor can a node be cut after its last sample
-    best = best_here.take(starts)
-    np.maximum.at(best, node, best_here)
-    (peaks,) = (best_here == best.take(node)).nonzero()
-    at = ends.copy()
-    np.minimum.at(at, node.take(peaks), peaks)
+    best_here[lasts] = -2  # nor can a node be cut after its last sample
+    (peaks,) = (best_here == np.maximum.reduceat(best_here, starts).repeat(sizes)).nonzero()
+    at = peaks.take(peaks.searchsorted(starts))
     winner = gain.take(at, axis=1).argmax(axis=0)
     cell = winner * len(best_here) + at
     tested = candidates.take(winner + np.arange(0, candidates.size, candidates.shape[1]))
-    beside = place.take([cell, cell + 1]) & ((1 << rank_bits) - 1)
     left_tallies = at - starts + 1, left_draws.take(cell), left_rises.take(cell)
-    return np.array([tested, *beside, *left_tallies], np.int32)
+    cuts = np.array([tested, place.take(cell), place.take(cell + 1), *left_tallies])
+    cuts[1:3] &= (1 << rank_bits) - 1
+    return cuts.astype(np.int32)
 
 
 def _sort_by_candidates(
-    ranks: np.ndarray, code_bits: int, samples: _Samples, candidates: np.ndarray
+    ranks: np.ndarray, code_bits: int, samples: _Samples, sizes: np.ndarray, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The samples' places (node, then rank) and codes, sorted in a row for each candidate input.
 
@@ -222,10 +248,10 @@ def _sort_by_candidates(
     n_rows = ranks.shape[1]
     node_shift = n_rows.bit_length() + code_bits
     key_type = np.int32 if len(candidates).bit_length() + node_shift < 32 else np.int64
-    cells = np.multiply(candidates.T, n_rows, order="C").take(samples.node, axis=1)
+    cells = np.multiply(candidates.T, n_rows, order="C").repeat(sizes, axis=1)
     cells += samples.row
-    keys = ranks.take(cells).astype(key_type, copy=False)
-    keys |= samples.node.astype(key_type) << node_shift | samples.code
+    keys = ranks.take(cells, mode="wrap").astype(key_type, copy=False)
+    keys |= (np.arange(len(sizes), dtype=key_type) << node_shift).repeat(sizes) | samples.code
     keys.sort()
     place = keys >> code_bits
     keys &= (1 << code_bits) - 1
@@ -239,7 +265,7 @@ def _running_tallies(
 
     One running sum holds both, and drops a node's totals where the next node starts.
     """
-    _, n_draws, n_rises = tallies
+    n_draws, n_rises = tallies[1], tallies[2]
     sum_type = np.int32 if 2 * n_bits < 32 else np.int64
     sums = (code & 1).astype(sum_type, copy=False)
     sums |= 1 << n_bits
@@ -247,7 +273,7 @@ def _running_tallies(
     spent = np.zeros(code.shape[1], sum_type)
     spent[starts[1:]] = (n_draws.astype(sum_type) << n_bits | n_rises)[:-1]
     sums -= spent
-    sums = sums.cumsum(axis=1, dtype=sum_type)
+    sums.cumsum(axis=1, dtype=sum_type, out=sums)
     draws = sums >> n_bits
     sums &= (1 << n_bits) - 1
     return draws, sums

@@ -57,6 +57,14 @@ def test_one_running_sum_tallies_the_draws_and_rises_of_each_node(n_bits):
     assert left_rises.tolist() == [[3, 7, 0, 2, 2], [4, 7, 0, 2, 2]]
 
 
+def test_the_samples_of_each_child_stay_together():
+    ranks, rows = np.array([[0, 5, 1, 4, 2, 3], [5, 4, 3, 2, 1, 0]], np.int32), np.arange(6)
+    sizes, tested, below = np.array([[4, 2], [0, 1], [1, 0]])
+    is_kept = np.array([True, True, True, False])
+    moved = trees._descend(ranks, trees._Samples(rows, 10 + rows), sizes, tested, below, is_kept)
+    assert (moved.row.tolist(), moved.code.tolist()) == ([0, 2, 5, 1, 3], [10, 12, 15, 11, 13])
+
+
 def count_new_pages() -> int:
     x, y = noisy_rows(500, 23)
     predict(x, y, x)

@@ -7,6 +7,7 @@ No index is ever out of range; ``take`` is merely faster with ``mode="wrap"``.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import isqrt
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ LEAF = -1
 # Rows times trees per grove. It bounds a task's memory and keeps its arrays near the CPU.
 _DRAWS_PER_GROVE = 60_000
 
+# Up to this many rows are scored as sets of bits. The sets take memory by the square of the rows.
+_MAX_ROWS_AS_BITS = 1_024
+
 # Rows that have reached their leaf are set aside after this many steps down the trees.
 _STEPS_PER_SWEEP = 4
 
@@ -65,21 +69,69 @@ def grow_forest(
 
 def count_votes(grove: Grove, x: np.ndarray) -> np.ndarray:
     """For each row of ``x``, the share of rises in the leaf it reaches, summed over the trees."""
+    shares = grove.values.compress(grove.inputs == LEAF)
+    if len(x) <= _MAX_ROWS_AS_BITS and ((shares == 0) | (shares == 1)).all():
+        return _votes_by_bits(grove, x)
+    return _votes_by_walking(grove, x)
+
+
+def _votes_by_bits(grove: Grove, x: np.ndarray) -> np.ndarray:
+    """From pure leaves upwards, find the set of rows that each node calls a rise, 64 at a time."""
+    (splits,) = (grove.inputs != LEAF).nonzero()
+    goes_right = _rows_above(x, grove.inputs.take(splits), grove.values.take(splits))
+    rises = (-(grove.values == 1).astype(np.int64))[:, None].repeat(goes_right.shape[1], axis=1)
+    left, right = rises[grove.n_trees :: 2], rises[grove.n_trees + 1 :: 2]
+
+    level_starts = [0]
+    while level_starts[-1] < len(splits):
+        level_starts.append(int(splits.searchsorted(grove.n_trees + 2 * level_starts[-1])))
+    for end, start in pairwise(reversed(level_starts)):
+        level = slice(start, end)
+        rises[splits[level]] = left[level] ^ ((left[level] ^ right[level]) & goes_right[level])
+    calls = np.unpackbits(rises[: grove.n_trees].view(np.uint8), axis=1, count=len(x))
+    return calls.sum(axis=0, dtype=float)
+
+
+def _rows_above(x: np.ndarray, tested: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """For each test, a bit for each row of ``x`` whose input exceeds it. NaN exceeds nothing."""
+    n_rows, inputs = len(x), np.arange(x.shape[1])[:, None]
+    keys = _order_keys(inputs, np.fmax(x.T, -np.inf, dtype=np.float32))
+    order = keys.argsort()
+    highest = np.zeros((n_rows + 1, len(inputs), -(-n_rows // 64)), np.int64)
+    highest.view(np.uint8)[np.arange(n_rows, 0, -1), inputs, order >> 3] = 128 >> (order & 7)
+    np.bitwise_or.accumulate(highest, out=highest)  # the rows with the n highest of each input
+
+    keys.sort()
+    tested = tested.astype(np.intp)
+    n_below = keys.ravel().searchsorted(_order_keys(tested, np.fmin(thresholds, np.inf)), "right")
+    return highest[(tested + 1) * n_rows - n_below, tested]
+
+
+def _order_keys(inputs: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Integers that are ordered by input, and then as the single-precision ``values`` are."""
+    bits = values.view(np.int32)
+    return (inputs << 32) + (bits >> 31 | 1) * (bits & (2**31 - 1))
+
+
+def _votes_by_walking(grove: Grove, x: np.ndarray) -> np.ndarray:
+    """Lead every row down every tree."""
     is_leaf = grove.inputs == LEAF
     # A leaf is its own left child and never sends a row to the right.
     left = np.where(is_leaf, np.arange(len(is_leaf)), grove.n_trees + 2 * np.cumsum(~is_leaf) - 2)
-    threshold = np.where(is_leaf, np.inf, grove.values)
+    threshold, share = np.where(is_leaf, np.inf, grove.values), np.where(is_leaf, grove.values, 0)
     column_start, cells = np.maximum(grove.inputs, 0, dtype=np.intp) * len(x), x.ravel("F")
 
     votes = np.zeros(len(x))  # in doubles, the shares add up exactly in whatever order
     node, row = np.indices((grove.n_trees, len(x))).reshape(2, -1)
     while len(node):
         for _ in range(_STEPS_PER_SWEEP):
-            goes_right = cells.take(column_start.take(node) + row) > threshold.take(node)
-            node = left.take(node) + goes_right
-        has_arrived = is_leaf.take(node)
-        votes += np.bincount(row, grove.values.take(node) * has_arrived, len(x))
-        under_way = np.flatnonzero(~has_arrived)
+            cell = column_start.take(node, mode="wrap")
+            cell += row
+            goes_right = cells.take(cell, mode="wrap") > threshold.take(node, mode="wrap")
+            node = left.take(node, mode="wrap")
+            node += goes_right
+        votes += np.bincount(row, share.take(node, mode="wrap"), len(x))
+        under_way = np.flatnonzero(~is_leaf.take(node, mode="wrap"))
         node, row = node.take(under_way), row.take(under_way)
     return votes
 

@@ -110,3 +110,22 @@ def test_a_series_too_long_for_narrow_sort_keys():
     x, y = noisy_rows(200_000, 4)
     (tree,) = trees.grow_forest(x, y, n_trees=1, seed=0)
     assert np.mean(trees.count_votes(tree, x) == y) > 0.85
+
+
+@pytest.mark.parametrize("n_rows", [1, 63, 64, 65, 1_024])
+def test_a_short_series_gets_the_votes_of_a_walk_without_walking(n_rows, monkeypatch):
+    x, y = noisy_rows(200, 5)
+    (grove,) = trees.grow_forest(x, y, n_trees=100, seed=42)
+    edges = np.float32([np.nan, np.inf, -np.inf, 0.0, -0.0, *grove.values[:40]])
+    wanted = np.random.default_rng(n_rows).choice(edges, (n_rows, 5))
+    walked = trees._votes_by_walking(grove, wanted)
+    monkeypatch.delattr(trees, "_votes_by_walking")
+    assert np.array_equal(trees.count_votes(grove, wanted), walked)
+
+
+@pytest.mark.parametrize("n_rows", [40, 1_100])
+def test_an_infinite_threshold_still_gives_probabilities(n_rows):
+    y = np.arange(n_rows, dtype=np.int32) % 2
+    x = np.where(y, 1, -np.inf).astype(np.float32)[:, None]
+    with np.errstate(invalid="ignore"):
+        assert np.array_equal(predict(x, y, x), y)

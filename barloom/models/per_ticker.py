@@ -46,10 +46,12 @@ def fit_and_score(
     held_out_only: bool = False,
     n_trees: int = N_TREES,
     seed: int = SEED,
+    is_short: bool = False,
 ) -> DataFrame:
     """Fit each series' forest and return ``keys``, ``date``, ``keep`` and ``prediction``.
 
-    The forests never leave their tasks. A series without training rows gives no rows.
+    The forests never leave their tasks. A series without training rows gives no rows. If every
+    series ``is_short``, each gets one group, and no votes have to be shuffled and added up.
     """
     columns = [*keys, "date", *keep]
 
@@ -57,8 +59,10 @@ def fit_and_score(
         wanted = rows.filter(rows["is_test"]) if held_out_only else rows
         return _with_votes(wanted, columns, _grow_share(rows, n_trees, seed))
 
-    shares = _shared_out(_packed(dataset, columns), keys, n_trees)
+    shares = _shared_out(_packed(dataset, columns), keys, 1 if is_short else n_trees)
     votes = shares.applyInArrow(vote, _votes_schema(dataset, columns))
+    if is_short:
+        return votes.selectExpr(*columns, "votes / n_trees AS prediction")
     # Partitioned by series, the scores are ready for the windows that trade them.
     by_row = votes.repartition(*keys).groupBy(*columns)
     return by_row.agg((F.sum("votes") / F.sum("n_trees")).alias("prediction"))
@@ -140,15 +144,16 @@ def walk_forward(
     """
     series = by_date("ticker")
     first_of_year = F.expr(
-        f"""if(year(train_end) < year(date) AND row_no > {min_rows},
-               struct(year(date) AS year, row_no AS start, train_end), NULL)"""
+        f"""if(year(train_end) < own_year AND row_no > {min_rows},
+               struct(own_year AS year, row_no AS start, train_end), NULL)"""
     )
     served = F.expr(
         f"""explode(filter(folds, fold ->
-            fold.year = year(date) OR fold.start - row_no BETWEEN 1 AND {max_rows}))"""
+            fold.year = own_year OR fold.start - row_no BETWEEN 1 AND {max_rows}))"""
     )
     dataset = (
-        features.withColumn("train_end", F.lag("date").over(series))
+        _packed(features, ["ticker", "date", "row_no"])
+        .withColumns({"train_end": F.lag("date").over(series), "own_year": F.year("date")})
         .withColumn("folds", F.collect_list(first_of_year).over(whole(series)))
         .withColumn("fold", served)
         .selectExpr(
@@ -157,13 +162,14 @@ def walk_forward(
             "date",
             f"least(fold.start - 1, {max_rows}L) AS n_rows",
             "fold.train_end",
-            "fold.year = year(date) AS is_test",
+            "fold.year = own_year AS is_test",
             TARGET,
-            *input_columns(features),
+            "inputs",
         )
     )
     keep = ["n_rows", "train_end", TARGET]
-    scored = fit_and_score(dataset, keep, ["ticker", "year"], held_out_only=True)
+    is_short = max_rows < ROWS_PER_SHARE
+    scored = fit_and_score(dataset, keep, ["ticker", "year"], held_out_only=True, is_short=is_short)
     return scored.drop("year").withColumnRenamed("n_rows", "n_train")
 
 
@@ -171,13 +177,15 @@ def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Just what a task needs. Trees only compare inputs, for which single precision is plenty."""
     labels = [name for name in (TARGET, "is_test", "n_rows") if name in rows.columns]
     inputs = f"array({', '.join(f'float({name})' for name in input_columns(rows))}) AS inputs"
-    return rows.selectExpr(*dict.fromkeys([*columns, *labels]), inputs)
+    kept = dict.fromkeys([*columns, *labels])
+    return rows.selectExpr(*kept, "inputs" if "inputs" in rows.columns else inputs)
 
 
-def _shared_out(rows: DataFrame, keys: Sequence[str], n_trees: int) -> GroupedData:
+def _shared_out(rows: DataFrame, keys: Sequence[str], max_shares: int) -> GroupedData:
     """A group for each series and ``share`` of its trees."""
+    n_shares = F.expr(f"least(n_rows DIV {ROWS_PER_SHARE} + 1, {max_shares})")
     return (
-        rows.withColumn("n_shares", F.expr(f"least(n_rows DIV {ROWS_PER_SHARE} + 1, {n_trees})"))
+        rows.withColumn("n_shares", n_shares)
         .withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
         .repartition(count_heavy_tasks(rows.sparkSession), *keys, "share")
         .groupBy(*keys, "share")

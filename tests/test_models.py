@@ -16,7 +16,7 @@ from barloom.queries import indicators_sql, models, prices_sql, splits_sql, trad
 from barloom.session import materialize
 from barloom.warehouse import Warehouse
 from tests.brute_force import area_under_curve
-from tests.support import assert_same_rows, bar, day, frame, random_walk, rows_of, run_sql
+from tests.support import assert_same_rows, bar, day, frame, plan_of, random_walk, rows_of, run_sql
 
 KEY = ["ticker", "date"]
 
@@ -213,6 +213,10 @@ def test_a_walk_forward_score_depends_on_its_last_four_years_alone(dataset):
     assert rows_of(walked, *alone.columns) == rows_of(alone)
 
 
+def test_walking_forward_shuffles_bars_and_folds_but_no_votes(prices):
+    assert plan_of(per_ticker.walk_forward(derive_features(prices))).count("Exchange") == 2
+
+
 def test_the_pooled_forest_scores_every_row_and_beats_chance(spark, market_dir, expected):
     found = sorted_frame(models.pooled_direction_model(spark, market_dir))
     pd.testing.assert_frame_equal(found.iloc[:, :4], expected[[*KEY, "is_test", TARGET]])

@@ -40,7 +40,7 @@ def tradable(bars: DataFrame) -> DataFrame:
 
 
 def with_positions(bars: DataFrame, signal: Column, keys: Sequence[str] = TICKER) -> DataFrame:
-    """Tradable bars with ``signal``, ``position``, ``side`` and ``n_buys``, the buys so far.
+    """Tradable bars with ``signal``, ``position``, ``side``, ``bar_no`` and ``n_buys`` so far.
 
     ``signal`` is any true-or-false expression, and null counts as false.
     """
@@ -74,6 +74,7 @@ def _position_columns(signal: str, keys: Sequence[str]) -> list[Column]:
         held.cast("int").alias("position"),
         F.when(held > was_held, "buy").when(held < was_held, "sell").alias("side"),
         F.sum((held > was_held).cast("int")).over(so_far(series)).alias("n_buys"),
+        F.row_number().over(series).alias("bar_no"),
     ]
 
 
@@ -87,21 +88,29 @@ def pack_holdings(
 
     A holding runs from one buy up to the next; the first one is the time before any buy.
     Without ``with_bars`` it keeps only its two fills, which is enough for the ledger. Its bars
-    ``carry`` any further columns along.
+    ``carry`` any further columns along. ``positions`` must hold each of their series whole.
     """
-    fills = [
-        F.expr(f"max(if(side = '{side}', {source}, NULL)) AS {end}_{field}")
+
+    def in_order(value: Column) -> Column:
+        return F.sort_array(F.collect_list(value))
+
+    fill = F.struct("bar_no", "date", "open")
+    lists = {f"{side}s": in_order(F.when(F.col("side") == side, fill)) for side in ("buy", "sell")}
+    # Buys and sales take turns, so the nth holding has the nth of each.
+    fields = ["bigint(n) AS n_buys"] + [
+        f"get({side}s, n - 1).{source} AS {end}_{field}"
         for end, side in (("entry", "buy"), ("exit", "sell"))
         for field, source in (("date", "date"), ("price", "open"))
     ]
     if with_bars:
-        bar = F.struct(*dict.fromkeys(["date", "close", "position", *carry]))
-        fills.append(F.collect_list(bar).alias("bars"))
-    else:
-        positions = positions.where("side IS NOT NULL OR n_buys = 0")
-    holdings = positions.groupBy(*keys, "n_buys").agg(*fills)
-    holding = F.struct(*holdings.columns[len(keys) :])
-    return holdings.groupBy(*keys).agg(F.sort_array(F.collect_list(holding)).alias("holdings"))
+        bar = F.struct(*dict.fromkeys(["bar_no", "date", "close", "position", *carry]))
+        lists["bars"] = in_order(bar)
+        first = "nvl(get(buys, n - 1).bar_no, 1)"
+        beyond = "nvl(get(buys, n).bar_no, size(bars) + 1)"
+        fields.append(f"slice(bars, {first}, {beyond} - {first}) AS bars")
+    series = positions.groupBy(*keys).agg(*(items.alias(name) for name, items in lists.items()))
+    holdings = f"transform(sequence(0, size(buys)), n -> struct({', '.join(fields)})) AS holdings"
+    return series.select(*keys, F.expr(holdings))
 
 
 def shares_for(cash: Column, unit_cost: Column) -> Column:

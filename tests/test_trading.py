@@ -46,6 +46,19 @@ def test_thousands_of_trades_agree_with_a_loop_over_the_bars(spark):
     np.testing.assert_allclose(found, brute_force.equities(bars, 1e6, 1e-4), rtol=1e-9)
 
 
+def test_the_bars_of_a_series_are_collected_once(spark):
+    bars = frame(spark, scored_walk("A", 30), schemas.SCORED_BARS)
+    assert plan_of(trading.trade(bars, trading.score_above())).count("ObjectHashAggregate") == 2
+
+
+def test_repeated_bars_stay_with_the_holdings_of_their_positions(spark):
+    bars = frame(spark, scored_walk("A", 60) * 2, schemas.SCORED_BARS)
+    positions = trading.with_positions(bars, trading.score_above())
+    holdings = trading.pack_holdings(positions).select(F.inline("holdings"))
+    names = ("n_buys", "date", "position")
+    assert rows_of(holdings.select("*", F.inline("bars")), *names) == rows_of(positions, *names)
+
+
 def test_states_of_a_fold_at_the_edges_of_its_chunks(spark):
     rows = frame(spark, [(list(range(n)),) for n in (0, 1, 63, 64, 65, 129)], "items ARRAY<INT>")
     states = states_before(F.col("items"), F.lit(7), lambda total, item: total + item)

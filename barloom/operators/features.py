@@ -103,6 +103,17 @@ def input_columns(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name.startswith(INPUT_PREFIXES)]
 
 
+def for_forests(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Just ``keep`` and what forests read, with the inputs in the single precision that they use.
+
+    Such rows give the same forests and scores, and are about a third as large when stored.
+    """
+    labels = ("ticker", "date", TARGET, "is_test", *PLACE_COLUMNS)
+    kept = dict.fromkeys([*(name for name in labels if name in features.columns), *keep])
+    inputs = (f"float({name}) AS {name}" for name in input_columns(features))
+    return features.selectExpr(*kept, *inputs)
+
+
 def with_price_basis(features: DataFrame) -> DataFrame:
     """Fill in ``BASIS_COLUMNS``. Rows without them are as traded."""
     factor = F.nvl("factor", F.lit(1.0)) if "factor" in features.columns else F.lit(1.0)

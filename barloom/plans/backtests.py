@@ -22,6 +22,7 @@ from barloom.operators.features import (
     complete_rows,
     count_training_rows,
     derive_features,
+    for_forests,
     split_at,
     split_by_time,
 )
@@ -161,7 +162,7 @@ def run_requested_backtests(
     series = F.concat_ws(".", "ticker", F.col("full_load").cast("string"))
     accepted, run_key = entries.where(is_valid).withColumn("series", series), ["test_size", *TERMS]
     bars = materialize(_bars_by_series(warehouse, accepted, vendor, run_date))
-    features = materialize(derive_features(bars))
+    features = materialize(for_forests(derive_features(bars), keep=["open", "close"]))
 
     distinct_runs = accepted.select(F.col("series").alias("ticker"), *run_key).distinct()
     runs = materialize(_with_counts(distinct_runs, bars, features, F.col("test_size")))

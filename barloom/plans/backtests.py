@@ -105,7 +105,8 @@ def run_period_backtest(
     else:
         tickers = _load_market(warehouse, vendor, run_date, market, settings.full_load)
     bars = warehouse.adjusted_prices(tickers).where(F.col("date") < period.end)
-    dataset = materialize(split_at(complete_rows(bars), period.start))
+    labelled = split_at(complete_rows(bars), period.start)
+    dataset = materialize(for_forests(labelled, keep=[*_TRADED, "has_test"]))
     scored = materialize(fit_and_score(dataset.where("has_test"), _TRADED, held_out_only=True))
 
     counts = dataset.groupBy("ticker").agg(

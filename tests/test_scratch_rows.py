@@ -16,6 +16,7 @@ class InputsStored(Exception):
     ("module", "query", "doubles"),
     [
         (plans, backtests.backtest_tickers, ["open", "close"]),
+        (plans, backtests.backtest_period, ["open", "close"]),
     ],
 )
 def test_only_traded_prices_stay_doubles(spark, odd_dir, monkeypatch, module, query, doubles):

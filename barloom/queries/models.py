@@ -10,6 +10,7 @@ from barloom.operators.features import (
     TARGET,
     complete_rows,
     derive_features,
+    for_forests,
     split_by_time,
 )
 from barloom.plans import research
@@ -17,7 +18,7 @@ from barloom.plans.prices import rewrite_history
 from barloom.plans.splits import apply_due
 from barloom.queries.context import RUN_DATE, trial_warehouse
 from barloom.queries.indicators import chronological_split
-from barloom.schemas import BAR_COLUMNS, TRADED_PRICES
+from barloom.schemas import TRADED_PRICES
 from barloom.session import materialize, scratch_folder
 from barloom.sources.inputs import read_table, stream_table
 from barloom.streaming.upserts import upsert_actions
@@ -25,7 +26,7 @@ from barloom.streaming.upserts import upsert_actions
 
 def train_direction_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a forest per ticker, and describe each stored model."""
-    dataset = materialize(_dataset(spark, data_dir).drop(*BAR_COLUMNS))
+    dataset = materialize(for_forests(_dataset(spark, data_dir)))
     return research.train_forests(trial_warehouse(spark, data_dir), dataset)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from barloom.operators.features import input_columns
 from barloom.plans import backtests as plans
-from barloom.queries import backtests
+from barloom.queries import backtests, models
 from barloom.session import materialize
 
 
@@ -17,6 +17,7 @@ class InputsStored(Exception):
     [
         (plans, backtests.backtest_tickers, ["open", "close"]),
         (plans, backtests.backtest_period, ["open", "close"]),
+        (models, models.train_direction_models, []),
     ],
 )
 def test_only_traded_prices_stay_doubles(spark, odd_dir, monkeypatch, module, query, doubles):

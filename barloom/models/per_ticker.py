@@ -2,21 +2,22 @@
 
 A data set is a feature table with ``is_test``. A group is one daily series, so the calendar bounds
 its size. A long series is copied to several groups that each grow a share of its trees, and Spark
-adds up their votes. Rows are sorted and trees are seeded inside the task, so a model depends
-neither on partitioning nor on other tickers.
+adds up their votes. A task takes its groups in lots of bounded size. Rows are sorted and trees are
+seeded inside the task, so a model depends neither on partitioning nor on other tickers.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.functions.windows import by_date, whole
-from barloom.models.trees import Grove, count_votes, grow_forest
+from barloom.models.trees import Grove, Series, count_votes, grow_forests
 from barloom.operators.adjustment import with_basis
 from barloom.operators.features import (
     BASIS_COLUMNS,
@@ -35,10 +36,20 @@ WALK_FORWARD_MIN_ROWS = 60
 # A series gets one more group for every so many rows.
 ROWS_PER_SHARE = 1_500
 
+# The forests of about this many rows are grown in one go.
+ROWS_PER_LOT = 10_000
+
 # How the two node arrays of a grove are stored: little-endian 16-bit integers and 32-bit floats.
 _INPUT_TYPE, _VALUE_TYPE = "<i2", "<f4"
 
 
+class _Lot(NamedTuple):
+    """Some whole groups, one after the other."""
+
+    rows: pa.Table
+    groups: list[slice]
+
+
 def fit_and_score(
     dataset: DataFrame,
     keep: Sequence[str],
@@ -55,12 +66,12 @@ def fit_and_score(
     """
     columns = [*keys, "date", *keep]
 
-    def vote(rows: pa.Table) -> pa.Table:
-        wanted = rows.filter(rows["is_test"]) if held_out_only else rows
-        return _with_votes(wanted, columns, _grow_share(rows, n_trees, seed))
+    def vote(lot: _Lot) -> pa.Table:
+        is_wanted = lot.rows["is_test"].to_numpy() if held_out_only else None
+        return _with_votes(lot, columns, _grow_shares(lot, n_trees, seed), is_wanted)
 
-    shares = _shared_out(_packed(dataset, columns), keys, 1 if is_short else n_trees)
-    votes = shares.applyInArrow(vote, _votes_schema(dataset, columns))
+    schema, max_shares = _votes_schema(dataset, columns), 1 if is_short else n_trees
+    votes = _map_shares(_packed(dataset, columns), keys, max_shares, vote, schema)
     if is_short:
         return votes.selectExpr(*columns, "votes / n_trees AS prediction")
     # Partitioned by series, the scores are ready for the windows that trade them.
@@ -75,12 +86,15 @@ def fit_forests(dataset: DataFrame, n_trees: int = N_TREES, seed: int = SEED) ->
     """
     columns = ["ticker", "date", *BASIS_COLUMNS]
 
-    def fit(rows: pa.Table) -> pa.Table:
-        groves = list(_grow_share(rows, n_trees, seed))
+    def fit(lot: _Lot) -> pa.Table:
+        grown = list(_grow_shares(lot, n_trees, seed))
+        groves = [grove for _, grove in grown]
         inputs = [grove.inputs.astype(_INPUT_TYPE).tobytes() for grove in groves]
         values = [grove.values.astype(_VALUE_TYPE).tobytes() for grove in groves]
-        last = pc.index(rows["date"], pc.max(rows["date"])).as_py()
-        labels = {name: pa.repeat(rows[name][last], len(groves)) for name in columns}
+        dates = lot.rows["date"].to_numpy()
+        lasts = np.array([group.start + dates[group].argmax() for group in lot.groups])
+        last_rows = lot.rows.select(columns).take(lasts[[no for no, _ in grown]])
+        labels = {name: last_rows[name] for name in columns}
         trees = {
             "n_trees": pa.array([grove.n_trees for grove in groves], pa.int32()),
             "node_inputs": pa.array(inputs, pa.binary()),
@@ -89,7 +103,7 @@ def fit_forests(dataset: DataFrame, n_trees: int = N_TREES, seed: int = SEED) ->
         return pa.table(labels | trees).rename_columns({"date": "train_end"})
 
     training = _packed(with_price_basis(dataset.where("NOT is_test")), columns)
-    return _shared_out(training, ["ticker"], n_trees).applyInArrow(fit, schemas.FORESTS)
+    return _map_shares(training, ["ticker"], n_trees, fit, schemas.FORESTS)
 
 
 def score_with(forests: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -105,7 +119,8 @@ def score_with(forests: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) ->
             )
             for grove in stored.to_pylist()
         )
-        return _with_votes(wanted, columns, groves)
+        lot = _Lot(wanted, [slice(0, len(wanted))])
+        return _with_votes(lot, columns, ((0, grove) for grove in groves))
 
     pairs = _packed(rows, columns).groupBy("ticker").cogroup(forests.groupBy("ticker"))
     votes = pairs.applyInArrow(vote, _votes_schema(rows, columns))
@@ -181,17 +196,46 @@ def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*kept, "inputs" if "inputs" in rows.columns else inputs)
 
 
-def _shared_out(rows: DataFrame, keys: Sequence[str], max_shares: int) -> GroupedData:
-    """A group for each series and ``share`` of its trees."""
+def _map_shares(
+    rows: DataFrame,
+    keys: Sequence[str],
+    max_shares: int,
+    work: Callable[[_Lot], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Form a group for each series and ``share`` of its trees, and ``work`` on them lot by lot."""
     n_shares = F.expr(f"least(n_rows DIV {ROWS_PER_SHARE} + 1, {max_shares})")
+    group_key = [*keys, "share"]
+
+    def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in _in_lots(batches, group_key):
+            yield from work(lot).to_batches()
+
     return (
         rows.withColumn("n_shares", n_shares)
         .withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
-        .repartition(count_heavy_tasks(rows.sparkSession), *keys, "share")
-        .groupBy(*keys, "share")
+        .repartition(count_heavy_tasks(rows.sparkSession), *group_key)
+        .sortWithinPartitions(*group_key)
+        .mapInArrow(work_through, schema)
     )
 
 
+def _in_lots(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[_Lot]:
+    """Cut rows that are sorted by ``keys`` into lots. A last group waits for its other rows."""
+    waiting = []
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_PER_LOT):
+            rows = pa.Table.from_batches([*waiting, batch.slice(first, ROWS_PER_LOT)])
+            ids = [rows[key].combine_chunks().dictionary_encode("encode").indices for key in keys]
+            starts = np.diff(ids, prepend=-1).any(axis=0).nonzero()[0].tolist()
+            if groups := [slice(*bounds) for bounds in pairwise(starts)]:
+                yield _Lot(rows.slice(0, starts[-1]), groups)
+            waiting = rows.slice(starts[-1]).to_batches()
+    if waiting:
+        rows = pa.Table.from_batches(waiting)
+        yield _Lot(rows, [slice(0, len(rows))])
+
+
 def _votes_schema(rows: DataFrame, columns: Sequence[str]) -> str:
     types = dict(rows.dtypes)
     return ", ".join([*(f"{name} {types[name]}" for name in columns), "votes DOUBLE, n_trees LONG"])
@@ -201,22 +245,36 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["inputs"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _grow_share(rows: pa.Table, n_trees: int, seed: int) -> Iterator[Grove]:
-    training = rows.filter(~rows["is_test"].to_numpy()).sort_by("date")
-    if len(training):
-        share, n_shares = rows["share"][0].as_py(), rows["n_shares"][0].as_py()
-        targets = training[TARGET].to_numpy()
-        yield from grow_forest(_matrix(training), targets, n_trees, seed, share, n_shares)
-
-
-def _with_votes(rows: pa.Table, columns: Sequence[str], groves: Iterable[Grove]) -> pa.Table:
-    """The rows with the ``votes`` for a rise among ``n_trees``; no rows if there are no trees."""
-    votes, n_trees = np.zeros(len(rows)), 0
-    if len(rows):
-        inputs = np.asfortranarray(_matrix(rows))
-        for grove in groves:
-            votes += count_votes(grove, inputs)
-            n_trees += grove.n_trees
-    voted = rows.select(columns).append_column("votes", pa.array(votes))
-    voted = voted.append_column("n_trees", pa.repeat(n_trees, len(rows)))
-    return voted if n_trees else voted.slice(0, 0)
+def _grow_shares(lot: _Lot, n_trees: int, seed: int) -> Iterator[tuple[int, Grove]]:
+    """The groves of each group, with that group's place in the lot."""
+    names = (TARGET, "date", "is_test", "share", "n_shares")
+    targets, dates, is_test, shares, n_shares = (lot.rows[name].to_numpy() for name in names)
+    inputs, series = _matrix(lot.rows), []
+    for group in lot.groups:
+        training = group.start + np.flatnonzero(~is_test[group])
+        training = training[dates[training].argsort(kind="stable")]
+        share = int(shares[group.start]), int(n_shares[group.start])
+        series.append(Series(inputs[training], targets[training], *share))
+    return grow_forests(series, n_trees, seed)
+
+
+def _with_votes(
+    lot: _Lot,
+    columns: Sequence[str],
+    groves: Iterable[tuple[int, Grove]],
+    is_wanted: np.ndarray | None = None,
+) -> pa.Table:
+    """The rows with the ``votes`` for a rise among ``n_trees``; none of a group without trees."""
+    n_rows = len(lot.rows)
+    votes, n_trees = np.zeros(n_rows), np.zeros(n_rows, np.int64)
+    if n_rows:
+        inputs = _matrix(lot.rows)
+        for no, grove in groves:
+            wanted = lot.groups[no]
+            if is_wanted is not None:
+                wanted = wanted.start + np.flatnonzero(is_wanted[wanted])
+            if len(x := np.asfortranarray(inputs[wanted])):
+                votes[wanted] += count_votes(grove, x)
+                n_trees[wanted] += grove.n_trees
+    voted = lot.rows.select(columns).append_column("votes", pa.array(votes))
+    return voted.append_column("n_trees", pa.array(n_trees)).filter(n_trees > 0)

@@ -2,13 +2,14 @@
 
 MLlib fits one model per Spark job, which rules it out for a forest per ticker. These helpers run
 inside the grouped Spark jobs of :mod:`barloom.models.per_ticker`. A *grove* is the part of a forest
-that grows together, one level at a time, so that NumPy works on all its nodes at once.
+that has one stream of random numbers. The groves of many series grow side by side, one level at a
+time, so that NumPy works on all their nodes at once.
 No index is ever out of range; ``take`` is merely faster with ``mode="wrap"``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
-from math import isqrt
+from math import gcd, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,17 @@ from numpy.random import Generator, default_rng
 
 LEAF = -1
 
-# Rows times trees per grove. It bounds a task's memory and keeps its arrays near the CPU.
+# Rows times trees per grove, and in all groves that grow side by side. They bound a task's memory.
 _DRAWS_PER_GROVE = 60_000
+_DRAWS_AT_ONCE = 1_000_000
+
+# Longer series grow apart from the others, whose sort keys then fit 16 bits.
+_MAX_SHORT_ROWS = 2_047
+
+# Nodes are padded to the next of these sizes and cut in blocks, which stay in the CPU's cache.
+# Larger nodes, and those with too few peers, are cut as one list.
+_BLOCK_HEIGHTS = (4, 8, 16, 24, 32, 48, 64, 80, 96, 112, 128, 160, 192, 256, 320, 384, 512)
+_MIN_BLOCK_SAMPLES, _MAX_BLOCK_SAMPLES = 3_000, 40_000
 
 # Up to this many rows are scored as sets of bits. The sets take memory by the square of the rows.
 _MAX_ROWS_AS_BITS = 1_024
@@ -27,7 +37,7 @@ _STEPS_PER_SWEEP = 4
 
 # Once a block this large has been freed, glibc keeps the memory of smaller arrays for reuse. Until
 # then it hands it back to the system, and every level of a grove pays for new pages.
-_REUSED_BYTES = 16 * 2**20
+_REUSED_BYTES = 31 * 2**20
 
 
 class Grove(NamedTuple):
@@ -38,6 +48,24 @@ class Grove(NamedTuple):
     values: np.ndarray  # its threshold, or for a leaf the share of rises
 
 
+class Series(NamedTuple):
+    """Single-precision inputs ``x``, 0/1 targets ``y``, and the share of their forest to grow."""
+
+    x: np.ndarray
+    y: np.ndarray
+    share: int = 0
+    n_shares: int = 1
+
+
+class _Bags(NamedTuple):
+    """What a grove grows from."""
+
+    series_no: int
+    first_row: int  # where its series starts among the rows of all
+    draws: np.ndarray  # for each tree, how often each row of the series was drawn
+    rng: Generator
+
+
 class _Samples(NamedTuple):
     """The drawn rows of the nodes still to be split, node after node.
 
@@ -51,20 +79,21 @@ class _Samples(NamedTuple):
 def grow_forest(
     x: np.ndarray, y: np.ndarray, n_trees: int, seed: int, share: int = 0, n_shares: int = 1
 ) -> Iterator[Grove]:
-    """Fit one share of a forest to single-precision inputs ``x`` and 0/1 targets ``y``.
+    """The groves of :func:`grow_forests` for a single series."""
+    return (grove for _, grove in grow_forests([Series(x, y, share, n_shares)], n_trees, seed))
 
-    Every grove has its own random numbers, so the forest is the same however it is shared out.
+
+def grow_forests(series: Sequence[Series], n_trees: int, seed: int) -> Iterator[tuple[int, Grove]]:
+    """The groves of each series that has rows, with that series' place in ``series``.
+
+    Every grove has its own random numbers, so a forest is the same however it is shared out, and
+    whatever grows beside it.
     """
     np.empty(_REUSED_BYTES, np.uint8)
-    n_rows, columns = len(x), np.ascontiguousarray(x.T)
-    ordered = np.sort(columns)
-    ranks = np.array(list(map(np.searchsorted, ordered, columns)), np.int32)
-    per_grove = max(1, _DRAWS_PER_GROVE // n_rows)
-    for first_tree in range(0, n_trees, per_grove)[share::n_shares]:
-        rng, size = default_rng([seed, first_tree]), min(per_grove, n_trees - first_tree)
-        drawn = rng.integers(n_rows, size=(size, n_rows)) + n_rows * np.arange(size)[:, None]
-        draws = np.bincount(drawn.ravel(), minlength=drawn.size).reshape(drawn.shape)
-        yield _grow_grove(ordered, ranks, y, draws, rng)
+    ordered, ranks = map(np.hstack, zip(*(_rank_inputs(one.x) for one in series)))
+    y = np.concatenate([one.y for one in series]).astype(np.int32)
+    for bags in _side_by_side(_draw_bags(series, n_trees, seed)):
+        yield from zip((bag.series_no for bag in bags), _grow_groves(ordered, ranks, y, bags))
 
 
 def count_votes(grove: Grove, x: np.ndarray) -> np.ndarray:
@@ -96,15 +125,17 @@ def _rows_above(x: np.ndarray, tested: np.ndarray, thresholds: np.ndarray) -> np
     """For each test, a bit for each row of ``x`` whose input exceeds it. NaN exceeds nothing."""
     n_rows, inputs = len(x), np.arange(x.shape[1])[:, None]
     keys = _order_keys(inputs, np.fmax(x.T, -np.inf, dtype=np.float32))
-    order = keys.argsort()
+    row_bits = n_rows.bit_length()
+    numbered = np.sort(keys << row_bits | np.arange(n_rows))
+    keys, order = numbered >> row_bits, numbered & ((1 << row_bits) - 1)
     highest = np.zeros((n_rows + 1, len(inputs), -(-n_rows // 64)), np.int64)
     highest.view(np.uint8)[np.arange(n_rows, 0, -1), inputs, order >> 3] = 128 >> (order & 7)
     np.bitwise_or.accumulate(highest, out=highest)  # the rows with the n highest of each input
 
-    keys.sort()
     tested = tested.astype(np.intp)
     n_below = keys.ravel().searchsorted(_order_keys(tested, np.fmin(thresholds, np.inf)), "right")
-    return highest[(tested + 1) * n_rows - n_below, tested]
+    cells = ((tested + 1) * n_rows - n_below) * len(inputs) + tested
+    return highest.reshape(-1, highest.shape[2]).take(cells, axis=0)
 
 
 def _order_keys(inputs: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -136,51 +167,101 @@ def _votes_by_walking(grove: Grove, x: np.ndarray) -> np.ndarray:
     return votes
 
 
-def _grow_grove(
-    ordered: np.ndarray, ranks: np.ndarray, y: np.ndarray, draws: np.ndarray, rng: Generator
-) -> Grove:
-    """Grow a tree for each row of ``draws``, which counts the draws of each training row."""
-    sizes, cells = (draws > 0).sum(axis=1), np.flatnonzero(draws > 0)
-    row = cells - np.arange(0, draws.size, len(y)).repeat(sizes)
-    samples = _Samples(row, (2 * draws + y).astype(np.int32).take(cells))
-    # For each node of a level: its distinct rows, its draws, and the rises among those draws.
-    tallies = np.array([sizes, draws.sum(axis=1), draws @ y], np.int32)
-
-    code_bits = int(samples.code.max()).bit_length()
-    ranks = ranks << code_bits  # as they stand in sort keys
+def _rank_inputs(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each input's values in order, and for each of its rows the number of smaller values."""
+    columns = np.ascontiguousarray(x.T)
+    ordered = np.sort(columns)
+    return ordered, np.array(list(map(np.ndarray.searchsorted, ordered, columns)), np.int32)
+
+
+def _draw_bags(series: Sequence[Series], n_trees: int, seed: int) -> Iterator[_Bags]:
+    """The bootstrap samples of each grove."""
+    first_row = 0
+    for no, (_, y, share, n_shares) in enumerate(series):
+        if not (n_rows := len(y)):
+            continue
+        per_grove = max(1, _DRAWS_PER_GROVE // n_rows)
+        for first_tree in range(0, n_trees, per_grove)[share::n_shares]:
+            rng, size = default_rng([seed, first_tree]), min(per_grove, n_trees - first_tree)
+            drawn = rng.integers(n_rows, size=(size, n_rows)) + n_rows * np.arange(size)[:, None]
+            draws = np.bincount(drawn.ravel(), minlength=drawn.size).reshape(drawn.shape)
+            yield _Bags(no, first_row, draws, rng)
+        first_row += n_rows
+
+
+def _side_by_side(bags: Iterable[_Bags]) -> Iterator[list[_Bags]]:
+    """As many groves at a time as may grow together."""
+    waiting = {}
+    for bag in bags:
+        is_long = bag.draws.shape[1] > _MAX_SHORT_ROWS
+        waiting.setdefault(is_long, []).append(bag)
+        if sum(peer.draws.size for peer in waiting[is_long]) >= _DRAWS_AT_ONCE:
+            yield waiting.pop(is_long)
+    yield from waiting.values()
+
+
+def _roots(bag: _Bags, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows and codes of a grove's samples, and the tallies of its roots."""
+    n_trees, n_rows = bag.draws.shape
+    cells = np.flatnonzero(bag.draws > 0)
+    firsts = np.arange(0, bag.draws.size + 1, n_rows)
+    starts = cells.searchsorted(firsts)
+    sizes = np.diff(starts)
+    row = cells - (firsts[:-1] - bag.first_row).repeat(sizes)
+    draws, targets = bag.draws.take(cells, mode="wrap").astype(y.dtype), y.take(row, mode="wrap")
+    tallies = [sizes, np.full(n_trees, n_rows), np.add.reduceat(draws * targets, starts[:-1])]
+    return row, 2 * draws + targets, np.array(tallies, np.int32)
+
+
+def _grow_groves(
+    ordered: np.ndarray, ranks: np.ndarray, y: np.ndarray, bags: Sequence[_Bags]
+) -> list[Grove]:
+    """Grow all trees as if they were one grove, and then deal the nodes out to their own."""
+    # Tallies are, for each node of a level: its distinct rows, its draws, and their rises.
+    row, code, tallies = map(np.hstack, zip(*(_roots(bag, y) for bag in bags)))
+    n_trees, n_rows = zip(*(bag.draws.shape for bag in bags))
+    rngs, owner = [bag.rng for bag in bags], np.arange(len(bags)).repeat(n_trees)
+
+    code_bits = int(code.max()).bit_length()
+    key_type = np.uint16 if (max(n_rows) + 1) << code_bits <= 2**16 else np.int32
+    ranks = (ranks << code_bits).astype(key_type)  # as they stand in sort keys
+    samples = _Samples(row, code.astype(key_type))
 
     # Left children are worked on before all right ones. ``nodes`` are their places in the grove.
-    nodes, n_nodes = np.arange(len(draws)), len(draws)
-    levels, splits = [(nodes, tallies)], []
+    nodes, n_nodes = np.arange(len(owner)), len(owner)
+    levels, splits = [(nodes, owner, tallies)], []
     is_mixed = _is_mixed(tallies)
-    nodes, (samples, tallies) = nodes[is_mixed], _within(samples, tallies, is_mixed)
+    nodes, owner = nodes[is_mixed], owner[is_mixed]
+    samples, tallies = _within(samples, tallies, is_mixed)
     while len(nodes):
         turns = _turns(nodes)
-        cuts = _choose_cuts(ranks, code_bits, samples, tallies, turns, rng)
+        cuts = _choose_cuts(ranks, code_bits, samples, tallies, turns, owner, rngs)
         is_cut = cuts[1] < cuts[2]  # false for rows that differ in nothing but their targets
         if not is_cut.all():
             nodes, (samples, tallies) = nodes[is_cut], _within(samples, tallies, is_cut)
-            cuts, turns = cuts[:, is_cut], _turns(nodes)
-        splits.append((nodes, cuts[:3]))
+            cuts, turns, owner = cuts[:, is_cut], _turns(nodes), owner[is_cut]
+        splits.append((nodes, owner, cuts[:3]))
 
         left_nodes, sizes = n_nodes + 2 * turns, tallies[0].astype(np.intp)
-        nodes = np.concatenate([left_nodes, left_nodes + 1])
+        nodes, owner = np.concatenate([left_nodes, left_nodes + 1]), np.tile(owner, 2)
         tallies = np.concatenate([cuts[3:], tallies - cuts[3:]], axis=1)
-        levels.append((nodes, tallies))
+        levels.append((nodes, owner, tallies))
         n_nodes += len(nodes)
 
-        is_mixed = _is_mixed(tallies)
-        samples = _descend(ranks, samples, sizes, cuts[0], cuts[1] << code_bits, is_mixed)
-        nodes, tallies = nodes.compress(is_mixed), tallies.compress(is_mixed, axis=1)
+        is_mixed, below = _is_mixed(tallies), (cuts[1] << code_bits).astype(key_type)
+        samples = _descend(ranks, samples, sizes, cuts[0], below, is_mixed)
+        nodes, owner, tallies = (part.compress(is_mixed, axis=-1) for part in levels[-1])
 
     inputs, values = np.full(n_nodes, LEAF, np.int16), np.empty(n_nodes, np.float32)
-    nodes, (_, n_draws, n_rises) = map(np.hstack, zip(*levels))
-    values[nodes] = n_rises / n_draws
-    if splits:
-        nodes, (tested, below, above) = map(np.hstack, zip(*splits))
-        inputs[nodes] = tested
-        values[nodes] = _between(ordered[tested, below], ordered[tested, above])
-    return Grove(len(draws), inputs, values)
+    owners = np.empty(n_nodes, np.min_scalar_type(len(bags)))
+    for nodes, owner, (_, n_draws, n_rises) in levels:
+        owners[nodes], values[nodes] = owner, n_rises / n_draws
+    first_rows = np.array([bag.first_row for bag in bags])
+    for nodes, owner, cuts in splits:
+        cells = cuts[1:] + (cuts[0] * ordered.shape[1] + first_rows.take(owner))
+        inputs[nodes], values[nodes] = cuts[0], _between(*ordered.take(cells))
+    places = np.split(owners.argsort(kind="stable"), np.bincount(owners).cumsum()[:-1])
+    return [Grove(n, inputs.take(own), values.take(own)) for n, own in zip(n_trees, places)]
 
 
 def _is_mixed(tallies: np.ndarray) -> np.ndarray:
@@ -189,9 +270,8 @@ def _is_mixed(tallies: np.ndarray) -> np.ndarray:
 
 def _turns(nodes: np.ndarray) -> np.ndarray:
     """For each of the distinct ``nodes``, how many of them come before it in level order."""
-    turns = np.empty_like(nodes)
-    turns[nodes.argsort()] = np.arange(len(nodes))
-    return turns
+    after = nodes.max(initial=0) - nodes
+    return len(nodes) - np.bincount(after).cumsum().take(after)
 
 
 def _within(
@@ -230,23 +310,121 @@ def _choose_cuts(
     samples: _Samples,
     tallies: np.ndarray,
     turns: np.ndarray,
-    rng: Generator,
+    owner: np.ndarray,
+    rngs: Sequence[Generator],
 ) -> np.ndarray:
     """Cut each node on one of a random square root of the inputs, or if those are flat, on any."""
     n_inputs = len(ranks)
-    candidates = _draw_inputs(n_inputs, isqrt(n_inputs), turns, rng)
-    cuts = _best_cuts(ranks, code_bits, samples, tallies, candidates)
+    candidates = _draw_inputs(n_inputs, isqrt(n_inputs), turns, owner, rngs)
+    cuts = _cuts_by_size(ranks, code_bits, samples, tallies, candidates)
     if (stuck := cuts[1] == cuts[2]).any():
-        everything = _draw_inputs(n_inputs, n_inputs, _turns(turns[stuck]), rng)
+        everything = _draw_inputs(n_inputs, n_inputs, _turns(turns[stuck]), owner[stuck], rngs)
         cuts[:, stuck] = _best_cuts(ranks, code_bits, *_within(samples, tallies, stuck), everything)
     return cuts
 
 
-def _draw_inputs(n_inputs: int, n_drawn: int, turns: np.ndarray, rng: Generator) -> np.ndarray:
-    """A row of distinct inputs for each node. One shuffle of the inputs serves several in turn."""
-    per_shuffle = n_inputs // n_drawn
-    shuffles = rng.random((len(turns) // per_shuffle + 1, n_inputs), np.float32).argsort()
-    return shuffles[:, : per_shuffle * n_drawn].reshape(-1, n_drawn).take(turns, axis=0)
+def _draw_inputs(
+    n_inputs: int, n_drawn: int, turns: np.ndarray, owner: np.ndarray, rngs: Sequence[Generator]
+) -> np.ndarray:
+    """A row of distinct inputs for each node, by the random numbers of its ``owner``, a grove.
+
+    One shuffle of the inputs serves several of a grove's nodes in turn.
+    """
+    per_shuffle, n_nodes = n_inputs // n_drawn, np.bincount(owner)
+    n_shuffles = n_nodes // per_shuffle + (n_nodes > 0)
+    noise = [rng.random((n, n_inputs), np.float32) for rng, n in zip(rngs, n_shuffles) if n]
+    drawn = np.concatenate(noise).argsort()[:, : per_shuffle * n_drawn].reshape(-1, n_drawn)
+    unused = per_shuffle * n_shuffles - n_nodes
+    return drawn.take(turns + (unused.cumsum() - unused).take(owner), axis=0)
+
+
+def _cuts_by_size(
+    ranks: np.ndarray,
+    code_bits: int,
+    samples: _Samples,
+    tallies: np.ndarray,
+    candidates: np.ndarray,
+) -> np.ndarray:
+    """The cuts of :func:`_best_cuts`, found in blocks where many nodes have about the same size."""
+    sizes, cuts = tallies[0], np.empty((6, len(candidates)), np.int32)
+    starts, is_left_over = sizes.cumsum() - sizes, np.ones(len(sizes), bool)
+    kinds = np.searchsorted(_BLOCK_HEIGHTS, np.arange(sizes.max() + 1)).astype(np.uint8).take(sizes)
+    for kind, (height, n_peers) in enumerate(zip(_BLOCK_HEIGHTS, np.bincount(kinds).tolist())):
+        if n_peers * height < _MIN_BLOCK_SAMPLES:
+            continue
+        (peers,) = (kinds == kind).nonzero()
+        is_left_over[peers] = False
+        step = n_peers // (n_peers * height // _MAX_BLOCK_SAMPLES + 1) + 1
+        for first in range(0, n_peers, step):
+            nodes = peers[first : first + step]
+            cells = starts.take(nodes) + np.arange(height)[:, None]
+            block = _Samples(*(part.take(cells, mode="wrap") for part in samples))
+            cuts[:, nodes] = _block_cuts(
+                ranks, code_bits, block, tallies.take(nodes, axis=1), candidates.take(nodes, axis=0)
+            )
+    if len(rest := np.flatnonzero(is_left_over)):
+        sizes = sizes.take(rest)
+        cells = (starts.take(rest) - sizes.cumsum() + sizes).repeat(sizes) + np.arange(sizes.sum())
+        listed = _Samples(*(part.take(cells, mode="wrap") for part in samples))
+        cuts[:, rest] = _best_cuts(ranks, code_bits, listed, tallies[:, rest], candidates[rest])
+    return cuts
+
+
+def _block_cuts(
+    ranks: np.ndarray, code_bits: int, block: _Samples, tallies: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
+    """Cut nodes that each have a column of samples, padded with whichever samples follow.
+
+    Short sorts are cheaper than one long one. Arrays go by place, candidate and node, so that
+    every other step takes all nodes at a time. Gains must round exactly as in :func:`_best_cuts`,
+    or a tree would depend on how many others grow beside it.
+    """
+    (height, n_nodes), (sizes, n_draws, n_rises) = block.row.shape, tallies
+    cells = block.row[:, None] + np.multiply(candidates.T, ranks.shape[1], order="C")
+    keys = ranks.take(cells, mode="wrap")
+    del cells
+    # With all bits set, padding sorts last, and its gain is -1.
+    padding = (sizes.astype(np.int16) - np.arange(1, height + 1, dtype=np.int16)[:, None]) >> 15
+    keys |= (block.code | padding.astype(keys.dtype) & np.iinfo(keys.dtype).max)[:, None]
+    columns = keys.reshape(height, -1).T.astype(np.int32, order="C")  # few CPUs sort 16 bits fast
+    columns.sort()
+    keys.reshape(height, -1)[:] = columns.T
+    del columns
+
+    left_draws = keys[:-1] >> 1
+    left_draws &= (1 << code_bits - 1) - 1
+    left_rises = keys[:-1] & 1
+    left_rises *= left_draws
+    _accumulate(left_draws)
+    _accumulate(left_rises)
+
+    left, gain = left_draws.astype(np.float32), left_rises.astype(np.float32)
+    spare = left * (n_rises / n_draws).astype(np.float32)
+    gain -= spare
+    gain *= gain
+    left *= np.subtract(n_draws.astype(np.float32), left, out=spare)
+    with np.errstate(divide="ignore", invalid="ignore"):  # from a node's last sample on
+        gain /= left
+    keys >>= code_bits
+    gain = gain.view(np.int32)
+    gain |= -(keys[1:] == keys[:-1]).view(np.int8)
+
+    best_here = gain.max(axis=1)
+    best_here |= padding[1:]
+    at, nodes = best_here.argmax(axis=0), np.arange(n_nodes)
+    cell = at * candidates.size + nodes
+    winner = gain.take(cell[:, None] + np.arange(0, candidates.size, n_nodes)).argmax(axis=1)
+    cell += winner * n_nodes
+    beside = keys.take(cell), keys.take(cell + candidates.size)
+    left_tallies = at + 1, left_draws.take(cell), left_rises.take(cell)
+    return np.array([candidates[nodes, winner], *beside, *left_tallies], np.int32)
+
+
+def _accumulate(counts: np.ndarray) -> None:
+    """Running sums down the first axis, in place. None overflows, so several can share a word."""
+    rows = counts.reshape(len(counts), -1)
+    words = rows.view(f"u{gcd(rows[0].nbytes, 8)}")
+    np.add.accumulate(words, dtype=words.dtype, out=words)
 
 
 def _best_cuts(

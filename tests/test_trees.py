@@ -89,6 +89,32 @@ def test_sharing_out_changes_no_prediction():
     assert np.array_equal(predict(x, y, x), predict(x, y, x, n_shares=3))
 
 
+@pytest.mark.parametrize("n_inputs", [1, 2, 9, 23])
+def test_forests_grown_side_by_side_equal_those_grown_alone(n_inputs, monkeypatch):
+    lengths = [150, 0, 1, 2_100, 40, 700, 150, 2]
+    series = [trees.Series(*noisy_rows(n, n_inputs, seed)) for seed, n in enumerate(lengths)]
+    together = list(trees.grow_forests(series, 100, 42))
+
+    monkeypatch.setattr(trees, "_cuts_by_size", trees._best_cuts)
+    for no, one in enumerate(series):
+        alone = list(trees.grow_forest(one.x, one.y, 100, 42))
+        assert sum(grove.n_trees for grove in alone) == (100 if lengths[no] else 0)
+        np.testing.assert_equal([grove for owner, grove in together if owner == no], alone)
+
+
+def test_many_short_series_share_their_levels_and_are_cut_in_blocks(monkeypatch):
+    listed, best_cuts = [], trees._best_cuts
+
+    def count_listed(ranks, code_bits, samples, *others):
+        listed.append(len(samples.row))
+        return best_cuts(ranks, code_bits, samples, *others)
+
+    monkeypatch.setattr(trees, "_best_cuts", count_listed)
+    series = [trees.Series(*noisy_rows(100, 23, seed)) for seed in range(60)]
+    assert len(list(trees.grow_forests(series, 100, 42))) == 60
+    assert len(listed) < 60 and sum(listed) < 60_000
+
+
 def test_the_one_useful_input_is_found_among_flat_ones():
     x, y = np.zeros((40, 23), np.float32), np.arange(40, dtype=np.int32) // 20
     x[:, 17] = np.where(y, np.nextafter(np.float32(1), 2), 1.0)

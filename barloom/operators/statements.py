@@ -21,14 +21,14 @@ def draw_up(scored: DataFrame, signal: Column) -> DataFrame:
     ``trade_id`` is filled from the day of a buy through that of its sale, which has the ``pnl``.
     """
     positions = trading.with_positions(scored, signal)
-    accounts = trading.pack_holdings(positions, ["ticker", *TERMS], carry=SCORED_BAR)
-    valued = trading.value_bars(trading.fund(accounts), carry=SCORED_BAR)
+    accounts = trading.pack_holdings(positions, ["ticker", *TERMS], carry=[*SCORED_BAR, "side"])
+    # An order is filled if its holding has a share. As that is known before the bars are valued,
+    # trades are numbered in the same pass as the drawdown.
+    fills = ["if(shares > 0, side, NULL) AS side", "int(shares > 0 AND side = 'buy') AS is_entry"]
+    valued = trading.value_bars(trading.fund(accounts), carry=[*SCORED_BAR, *fills])
 
-    series, is_long = by_date("ticker"), F.col("shares") > 0
-    was_long = F.lag(is_long, 1, False).over(series)
-    side = F.when(is_long > was_long, "buy").when(is_long < was_long, "sell")
-    n_buys = F.count_if(F.col("side") == "buy").over(so_far(series))
-    return valued.withColumn("side", side).select(
+    is_long, n_buys = F.col("shares") > 0, F.sum("is_entry").over(so_far(by_date("ticker")))
+    return valued.select(
         "ticker",
         "date",
         *SCORED_BAR,

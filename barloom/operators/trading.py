@@ -196,7 +196,8 @@ def value_bars(
 ) -> DataFrame:
     """Each account at every close: shares, cash, equity, returns and drawdown.
 
-    ``pnl`` is filled on the bars that close a trade.
+    ``pnl`` is filled on the bars that close a trade. ``carry`` adds columns, or SQL expressions, of
+    a bar and its holding.
     """
     account = dict.fromkeys([*keys, "start_cash"])
     balances = holdings.select("*", F.inline("bars")).selectExpr(

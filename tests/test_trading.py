@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.functions.arrays import states_before
-from barloom.operators import performance, scenarios, trading
+from barloom.operators import performance, scenarios, statements, trading
 from barloom.queries.trading import break_even_commission, cost_sweep, threshold_sweep
 from tests import brute_force
 from tests.support import NAN, bar, day, frame, plan_of, random_walk, rows_of
@@ -51,6 +51,19 @@ def test_the_bars_of_a_series_are_collected_once(spark):
     assert plan_of(trading.trade(bars, trading.score_above())).count("ObjectHashAggregate") == 2
 
 
+def test_a_statement_numbers_its_filled_orders_in_the_pass_that_values_them(spark):
+    # The second buy finds a share dearer than all the cash.
+    days = [(10, 0.9), (10, 0.1), (10, 0.9), (500, 0.1), (500, 0.9), (10, 0.9), (10, 0.9)]
+    bars = [bar("A", n, price, prediction=p) for n, (price, p) in enumerate(days)]
+    scored = frame(spark, bars, schemas.SCORED_BARS).withColumn("is_test", F.lit(False))
+    statement = statements.draw_up(trading.with_terms(scored, 100, 0), trading.score_above())
+
+    assert plan_of(statement).count("Window [") == 2
+    flat = (None, None)
+    expected = [flat, (1, "buy"), (1, "sell"), flat, flat, (2, "buy"), (2, None)]
+    assert [row[1:] for row in rows_of(statement, "date", "trade_id", "side")] == expected
+
+
 def test_repeated_bars_stay_with_the_holdings_of_their_positions(spark):
     bars = frame(spark, scored_walk("A", 60) * 2, schemas.SCORED_BARS)
     positions = trading.with_positions(bars, trading.score_above())

@@ -63,13 +63,12 @@ def complete_rows(
     """
     basis = [name for name in BASIS_COLUMNS if name in prices.columns]
     kept = [*schemas.PRICE_COLUMNS, *basis]
-    bars = prices.selectExpr(*kept)
     if "is_adjusted" in prices.columns:
         # A ticker's adjusted bars are its earliest.
         has_split = F.bool_or("is_adjusted").over(so_far(by_date("ticker")))
-        by_ticker = F.when(has_split, ADJUSTMENT_NOISE).otherwise(tolerance).alias("tolerance")
-        bars, tolerance = prices.select(*kept, by_ticker), F.col("tolerance")
-    bars = nan_to_null(bars, schemas.BAR_COLUMNS)
+        tolerance = F.when(has_split, ADJUSTMENT_NOISE).otherwise(tolerance)
+        kept.append("is_adjusted")
+    bars = nan_to_null(prices.selectExpr(*kept), schemas.BAR_COLUMNS)
     values = [*schemas.BAR_COLUMNS, *indicator_columns(periods)]
     # Not dropna: planning its single predicate takes time exponential in the computed columns.
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in values)

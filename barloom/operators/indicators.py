@@ -47,8 +47,13 @@ def indicator_schema(periods: Sequence[int] = PERIODS) -> str:
 def with_indicators(
     bars: DataFrame, periods: Sequence[int] = PERIODS, tolerance: float | Column = 0.0
 ) -> DataFrame:
-    """Add every indicator to plain bars."""
-    return with_trailing_indicators(with_macd(with_changes(bars, tolerance)), periods)
+    """Add every indicator to plain bars. ``tolerance`` may be a window function of their series.
+
+    Every pass of a window copies the rows, so all windows that read only the bars share the first.
+    """
+    first_pass = _comparison(tolerance) | _exponential_means()
+    looked_back = nan_to_null(bars, ["close"]).withColumns(first_pass)
+    return with_trailing_indicators(_with_macd_lines(_with_differences(looked_back)), periods)
 
 
 def with_changes(bars: DataFrame, tolerance: float | Column = 0.0) -> DataFrame:
@@ -56,34 +61,12 @@ def with_changes(bars: DataFrame, tolerance: float | Column = 0.0) -> DataFrame:
 
     Consecutive closes within ``tolerance``, relative, count as equal.
     """
-    close, previous = F.col("close"), F.col("previous")
-    if isinstance(tolerance, Column) or tolerance:
-        is_equal = F.abs(close - previous) <= tolerance * F.abs(close)
-        previous = F.when(is_equal, close).otherwise(previous)
-    return (
-        nan_to_null(bars, ["close"])
-        .withColumn("previous", F.lag("close").over(by_date("ticker")))
-        .withColumn("previous", previous)
-        .selectExpr(
-            "* EXCEPT (previous)",
-            "try_divide(close, previous) - 1 AS daily_return",
-            "greatest(close - previous, 0) AS rise",
-            "greatest(abs(close - previous), 0) AS move",
-        )
-    )
+    return _with_differences(nan_to_null(bars, ["close"]).withColumns(_comparison(tolerance)))
 
 
 def with_macd(bars: DataFrame) -> DataFrame:
     """Add ``ewm_12``, ``ewm_26``, and the MACD line, signal and histogram."""
-    series = by_date("ticker")
-    spans = (FAST_SPAN, SLOW_SPAN)
-    means = {f"ewm_{span}": exponential_mean(present("close"), span).over(series) for span in spans}
-    return (
-        bars.withColumns(means)
-        .withColumn("macd", F.expr(" - ".join(means)))
-        .withColumn("macd_signal", exponential_mean(F.col("macd"), SIGNAL_SPAN).over(series))
-        .withColumn("macd_histogram", F.expr("macd - macd_signal"))
-    )
+    return _with_macd_lines(bars.withColumns(_exponential_means()))
 
 
 def with_trailing_indicators(bars: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
@@ -102,3 +85,35 @@ def with_trailing_indicators(bars: DataFrame, periods: Sequence[int] = PERIODS)
         for p in periods
     ]
     return based.selectExpr(*bars.columns, *indicators)
+
+
+def _comparison(tolerance: float | Column) -> dict[str, Column]:
+    """The ``previous`` close, and the ``slack`` within which it counts as equal; null for none."""
+    close = F.col("close")
+    is_tolerant = isinstance(tolerance, Column) or tolerance
+    slack = tolerance * F.abs(close) if is_tolerant else F.lit(None)
+    return {"previous": F.lag(close).over(by_date("ticker")), "slack": slack}
+
+
+def _with_differences(compared: DataFrame) -> DataFrame:
+    previous = F.expr("if(abs(close - previous) <= slack, close, previous)")
+    return compared.withColumn("previous", previous).selectExpr(
+        "* EXCEPT (previous, slack)",
+        "try_divide(close, previous) - 1 AS daily_return",
+        "greatest(close - previous, 0) AS rise",
+        "greatest(abs(close - previous), 0) AS move",
+    )
+
+
+def _exponential_means() -> dict[str, Column]:
+    series, spans = by_date("ticker"), (FAST_SPAN, SLOW_SPAN)
+    return {f"ewm_{span}": exponential_mean(present("close"), span).over(series) for span in spans}
+
+
+def _with_macd_lines(means: DataFrame) -> DataFrame:
+    series = by_date("ticker")
+    return (
+        means.withColumn("macd", F.expr(f"ewm_{FAST_SPAN} - ewm_{SLOW_SPAN}"))
+        .withColumn("macd_signal", exponential_mean(F.col("macd"), SIGNAL_SPAN).over(series))
+        .withColumn("macd_histogram", F.expr("macd - macd_signal"))
+    )

@@ -95,6 +95,17 @@ def test_the_data_set_takes_one_shuffle_one_sort_and_no_python(spark, market_dir
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Python")) == (1, 1, 0)
 
 
+def test_adjusted_bars_get_their_tolerance_without_a_pass_of_its_own(spark):
+    closes = [0.1, 0.2, 0.4, 0.3, 0.1 * 3, 0.5]
+    bars = [bar(ticker, n, close) for ticker in "AB" for n, close in enumerate(closes)]
+    is_adjusted = F.expr("ticker = 'A' AND close = 0.1")
+    prices = frame(spark, bars, schemas.PRICES).withColumn("is_adjusted", is_adjusted)
+    rows = features.derive_features(prices, periods=(2,))
+
+    assert plan_of(features.derive_features(prices)).count("Window [") == 5
+    assert rows_of(rows.where("row_no = 2"), "ticker", features.TARGET) == [("A", 0), ("B", 1)]
+
+
 def test_the_generated_code_is_small_enough_to_be_compiled(spark, odd_dir, capsys):
     """The JVM only interprets a method above 8,000 bytes, which makes the job five times slower."""
     rows = features.derive_features(spark.read.parquet(f"{odd_dir}/price_history.parquet"))

@@ -8,6 +8,7 @@ No index is ever out of range; ``take`` is merely faster with ``mode="wrap"``.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from math import gcd, isqrt
 from typing import NamedTuple
@@ -26,9 +27,13 @@ _MAX_SHORT_ROWS = 2_047
 
 # Nodes are padded to the next of these sizes and cut in blocks, which stay in the CPU's cache.
 # Larger nodes, and those with too few peers, are cut as one list.
-_BLOCK_HEIGHTS = (4, 8, 16, 24, 32, 48, 64, 80, 96, 112, 128, 160, 192, 256, 320, 384, 512)
+_BLOCK_HEIGHTS = (2, 3, 4, 6, 8, 12, 16, 20, 24, 32, 40, 48, 64, 80, 96, 112, 128, 160, 192, 256)
+_BLOCK_HEIGHTS += (320, 384, 512)
 _MIN_BLOCK_SAMPLES, _MAX_BLOCK_SAMPLES = 3_000, 40_000
 
+# A block this many times as wide as it is high is sorted and summed by steps on its whole rows.
+_WIDE_BLOCK = 30
+
 # Up to this many rows are scored as sets of bits. The sets take memory by the square of the rows.
 _MAX_ROWS_AS_BITS = 1_024
 
@@ -386,10 +391,7 @@ def _block_cuts(
     # With all bits set, padding sorts last, and its gain is -1.
     padding = (sizes.astype(np.int16) - np.arange(1, height + 1, dtype=np.int16)[:, None]) >> 15
     keys |= (block.code | padding.astype(keys.dtype) & np.iinfo(keys.dtype).max)[:, None]
-    columns = keys.reshape(height, -1).T.astype(np.int32, order="C")  # few CPUs sort 16 bits fast
-    columns.sort()
-    keys.reshape(height, -1)[:] = columns.T
-    del columns
+    keys = _sort_columns(keys.reshape(height, -1)).reshape(keys.shape)
 
     left_draws = keys[:-1] >> 1
     left_draws &= (1 << code_bits - 1) - 1
@@ -420,11 +422,44 @@ def _block_cuts(
     return np.array([candidates[nodes, winner], *beside, *left_tallies], np.int32)
 
 
+def _sort_columns(keys: np.ndarray) -> np.ndarray:
+    """``keys``, which are used up, with each column in order.
+
+    NumPy pays for every column that it sorts. A sorting network takes all of them at each step.
+    """
+    height, width = keys.shape
+    if width < _WIDE_BLOCK * height:
+        columns = keys.T.astype(np.int32, order="C")  # few CPUs sort 16 bits fast
+        columns.sort()
+        keys[:] = columns.T
+        return keys
+    rows, spare = list(keys), np.empty_like(keys[0])
+    for low, high in _sorting_network(height):
+        np.minimum(rows[low], rows[high], out=spare)
+        np.maximum(rows[low], rows[high], out=rows[high])
+        rows[low], spare = spare, rows[low]
+    return np.array(rows)
+
+
+@cache
+def _sorting_network(size: int) -> list[tuple[int, int]]:
+    """The places to compare and swap, in turn, in Batcher's merge exchange (Knuth, 5.2.2 M)."""
+    strides, pairs = [1 << bit for bit in reversed(range((size - 1).bit_length()))], []
+    for no, stride in enumerate(strides):
+        for gap, side in [(stride, 0), *((wider - stride, stride) for wider in strides[:no])]:
+            pairs += [(low, low + gap) for low in range(size - gap) if low & stride == side]
+    return pairs
+
+
 def _accumulate(counts: np.ndarray) -> None:
     """Running sums down the first axis, in place. None overflows, so several can share a word."""
     rows = counts.reshape(len(counts), -1)
-    words = rows.view(f"u{gcd(rows[0].nbytes, 8)}")
-    np.add.accumulate(words, dtype=words.dtype, out=words)
+    if rows.shape[1] >= _WIDE_BLOCK * len(rows):
+        for above, row in pairwise(rows):
+            row += above
+    else:
+        words = rows.view(f"u{gcd(rows[0].nbytes, 8)}")
+        np.add.accumulate(words, dtype=words.dtype, out=words)
 
 
 def _best_cuts(

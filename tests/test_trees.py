@@ -155,3 +155,13 @@ def test_an_infinite_threshold_still_gives_probabilities(n_rows):
     x = np.where(y, 1, -np.inf).astype(np.float32)[:, None]
     with np.errstate(invalid="ignore"):
         assert np.array_equal(predict(x, y, x), y)
+
+
+@pytest.mark.parametrize("width", [5, 5_000])
+@pytest.mark.parametrize("height", [2, 3, 4, 6, 12, 20, 32, 48, 96])
+def test_narrow_and_wide_blocks_are_sorted_and_summed_by_column(height, width):
+    keys = np.random.default_rng(height).integers(600, size=(height, width), dtype=np.uint16)
+    assert np.array_equal(trees._sort_columns(keys.copy()), np.sort(keys, axis=0))
+    sums = keys.cumsum(axis=0)
+    trees._accumulate(keys)
+    assert np.array_equal(keys, sums)

@@ -1,9 +1,10 @@
 """One random forest per ticker, all trained in one grouped Spark job.
 
 A data set is a feature table with ``is_test``. A group is one daily series, so the calendar bounds
-its size. A long series is copied to several groups that each grow a share of its trees, and Spark
-adds up their votes. A task takes its groups in lots of bounded size. Rows are sorted and trees are
-seeded inside the task, so a model depends neither on partitioning nor on other tickers.
+its size. A long series that could hold up the job is copied to several groups that each grow a
+share of its trees, and Spark adds up their votes. A task takes its groups in lots of bounded size.
+Rows are sorted and trees are seeded inside the task, so a model depends neither on partitioning nor
+on other tickers.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import schemas
@@ -36,6 +37,9 @@ WALK_FORWARD_MIN_ROWS = 60
 # A series gets one more group for every so many rows.
 ROWS_PER_SHARE = 1_500
 
+# No series is shared out if each core has this many times the rows of the longest to get through.
+_MIN_SERIES_PER_CORE = 10
+
 # The forests of about this many rows are grown in one go.
 ROWS_PER_LOT = 10_000
 
@@ -50,6 +54,24 @@ class _Lot(NamedTuple):
     groups: list[slice]
 
 
+class Workload(NamedTuple):
+    """The rows of all series together, and those of the longest."""
+
+    n_rows: int
+    longest: int
+
+    def is_even(self, spark: SparkSession) -> bool:
+        """Whether whole series keep all cores busy until near the end."""
+        n_cores = spark.sparkContext.defaultParallelism
+        return self.n_rows >= _MIN_SERIES_PER_CORE * n_cores * self.longest
+
+
+def workload_of(series: DataFrame) -> Workload:
+    """``series`` has a row for each forest, with the ``n_rows`` of its data set."""
+    n_rows, longest = series.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    return Workload(n_rows or 0, longest or 0)
+
+
 def fit_and_score(
     dataset: DataFrame,
     keep: Sequence[str],
@@ -58,21 +80,26 @@ def fit_and_score(
     n_trees: int = N_TREES,
     seed: int = SEED,
     is_short: bool = False,
+    workload: Workload | None = None,
 ) -> DataFrame:
     """Fit each series' forest and return ``keys``, ``date``, ``keep`` and ``prediction``.
 
     The forests never leave their tasks. A series without training rows gives no rows. If every
-    series ``is_short``, each gets one group, and no votes have to be shuffled and added up.
+    series ``is_short``, or the ``workload`` is known to be even, each gets one group, and no votes
+    have to be shuffled and added up.
     """
     columns = [*keys, "date", *keep]
+    is_even = workload is not None and workload.is_even(dataset.sparkSession)
+    is_whole = is_short or is_even
 
     def vote(lot: _Lot) -> pa.Table:
         is_wanted = lot.rows["is_test"].to_numpy() if held_out_only else None
-        return _with_votes(lot, columns, _grow_shares(lot, n_trees, seed), is_wanted)
+        voted = _with_votes(lot, columns, _grow_shares(lot, n_trees, seed), is_wanted)
+        return _added_up(voted, columns) if is_even else voted
 
-    schema, max_shares = _votes_schema(dataset, columns), 1 if is_short else n_trees
+    schema, max_shares = _votes_schema(dataset, columns), 1 if is_whole else n_trees
     votes = _map_shares(_packed(dataset, columns), keys, max_shares, vote, schema)
-    if is_short:
+    if is_whole:
         return votes.selectExpr(*columns, "votes / n_trees AS prediction")
     # Partitioned by series, the scores are ready for the windows that trade them.
     by_row = votes.repartition(*keys).groupBy(*columns)
@@ -241,6 +268,13 @@ def _votes_schema(rows: DataFrame, columns: Sequence[str]) -> str:
     return ", ".join([*(f"{name} {types[name]}" for name in columns), "votes DOUBLE, n_trees LONG"])
 
 
+def _added_up(voted: pa.Table, columns: Sequence[str]) -> pa.Table:
+    """The votes of each distinct row, so that a bar which came twice is scored once."""
+    sums = [("votes", "sum"), ("n_trees", "sum")]
+    totals = voted.group_by(columns, use_threads=False).aggregate(sums)
+    return totals.select([*columns, "votes_sum", "n_trees_sum"]).rename_columns(voted.column_names)
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["inputs"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 

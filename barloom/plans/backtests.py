@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.models.per_ticker import fit_and_score
+from barloom.models.per_ticker import fit_and_score, workload_of
 from barloom.operators import loading, requests, statements, trading
 from barloom.operators.adjustment import apply_factors
 from barloom.operators.features import (
@@ -168,9 +168,10 @@ def run_requested_backtests(
     distinct_runs = accepted.select(F.col("series").alias("ticker"), *run_key).distinct()
     runs = materialize(_with_counts(distinct_runs, bars, features, F.col("test_size")))
     feasible, model_key = runs.where("error IS NULL"), ["ticker", "n_train"]
-    dataset = features.join(feasible.select(model_key).distinct(), "ticker")
+    models = feasible.selectExpr(*model_key, "n_train + n_test AS n_rows").distinct()
+    dataset = features.join(models.select(model_key), "ticker")
     dataset = dataset.withColumn("is_test", F.expr("row_no > n_train"))
-    scored = materialize(fit_and_score(dataset, _TRADED, model_key))
+    scored = materialize(fit_and_score(dataset, _TRADED, model_key, workload=workload_of(models)))
     metrics = backtest_on_terms(scored, feasible, model_key)
 
     outcomes = runs.join(metrics, [*model_key, *TERMS], "left")
@@ -224,11 +225,12 @@ def _backtest_stored(
         bars = materialize(bars)
     features = rebuild_features(warehouse, bars)
     dataset = split_by_time(features, settings.test_size)
-    scored = fit_and_score(dataset, _TRADED, held_out_only=settings.held_out_only)
+    trained = dataset.where("row_no = 1 AND NOT is_test")
+    load = None if are_few else workload_of(trained)
+    scored = fit_and_score(dataset, _TRADED, held_out_only=settings.held_out_only, workload=load)
     funded = trading.with_terms(scored, settings.cash, settings.commission)
     days = statements.draw_up(funded, trading.score_above(settings.threshold))
-    trained = dataset.where("row_no = 1 AND NOT is_test").select("ticker")
-    metrics = statements.metrics_of(store_accounts(warehouse, trained, days))
+    metrics = statements.metrics_of(store_accounts(warehouse, trained.select("ticker"), days))
 
     counts = _with_counts(tickers, bars, features, settings.test_size)
     results = materialize(counts.join(metrics, "ticker", "left"))

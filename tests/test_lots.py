@@ -7,7 +7,7 @@ from barloom import schemas
 from barloom.models import per_ticker
 from barloom.operators.features import derive_features, split_by_time
 from barloom.session import materialize
-from tests.support import frame, random_walk, rows_of, session_settings
+from tests.support import frame, plan_of, random_walk, rows_of, session_settings
 
 
 @pytest.mark.parametrize("batch_rows", [1, 3, 100])
@@ -34,3 +34,20 @@ def test_forests_and_scores_ignore_where_batches_end(spark):
         assert rows_of(held_out) == [row for row in scores if row[2]]
         forests = materialize(per_ticker.fit_forests(dataset))
     assert rows_of(per_ticker.score_with(forests, dataset, keep=["is_test"])) == scores
+
+
+def test_an_even_workload_is_scored_alike_without_adding_up_votes_in_spark(spark, monkeypatch):
+    bars = [row for ticker in "AB" for row in random_walk(ticker, 150, seed=ord(ticker))]
+    rows = split_by_time(derive_features(frame(spark, bars, schemas.PRICES)))
+    dataset = materialize(rows.union(rows.where("row_no = n_rows")))
+    monkeypatch.setattr(per_ticker, "ROWS_PER_SHARE", 40)
+    few = per_ticker.workload_of(dataset.where("row_no = 1"))
+    assert few == (178, 89)
+    assert per_ticker.workload_of(dataset.limit(0)) == (0, 0)
+
+    many = few._replace(n_rows=1_000 * spark.sparkContext.defaultParallelism)
+    shared, whole = (per_ticker.fit_and_score(dataset, ["close"], workload=w) for w in (few, many))
+    assert "HashAggregate" in plan_of(shared)
+    assert "HashAggregate" not in plan_of(whole)
+    assert len(scores := rows_of(whole)) == 178
+    assert scores == rows_of(shared)

@@ -9,6 +9,7 @@ on other tickers.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +44,9 @@ _MIN_SERIES_PER_CORE = 10
 # The forests of about this many rows are grown in one go.
 ROWS_PER_LOT = 10_000
 
+# A task sorts all its rows before it grows a tree. About this many fit its memory with ease.
+ROWS_PER_TASK = 250_000
+
 # How the two node arrays of a grove are stored: little-endian 16-bit integers and 32-bit floats.
 _INPUT_TYPE, _VALUE_TYPE = "<i2", "<f4"
 
@@ -98,7 +102,8 @@ def fit_and_score(
         return _added_up(voted, columns) if is_even else voted
 
     schema, max_shares = _votes_schema(dataset, columns), 1 if is_whole else n_trees
-    votes = _map_shares(_packed(dataset, columns), keys, max_shares, vote, schema)
+    n_rows = workload.n_rows if workload else 0
+    votes = _map_shares(_packed(dataset, columns), keys, max_shares, vote, schema, n_rows)
     if is_whole:
         return votes.selectExpr(*columns, "votes / n_trees AS prediction")
     # Partitioned by series, the scores are ready for the windows that trade them.
@@ -229,8 +234,15 @@ def _map_shares(
     max_shares: int,
     work: Callable[[_Lot], pa.Table],
     schema: str,
+    n_rows: int = 0,
 ) -> DataFrame:
-    """Form a group for each series and ``share`` of its trees, and ``work`` on them lot by lot."""
+    """Form a group for each series and ``share`` of its trees, and ``work`` on them lot by lot.
+
+    If ``n_rows`` is known, more rows make more tasks instead of larger ones.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_waves = ceil(n_rows / (n_cores * ROWS_PER_TASK))
+    n_tasks = max(count_heavy_tasks(rows.sparkSession), n_waves * n_cores)
     n_shares = F.expr(f"least(n_rows DIV {ROWS_PER_SHARE} + 1, {max_shares})")
     group_key = [*keys, "share"]
 
@@ -241,7 +253,7 @@ def _map_shares(
     return (
         rows.withColumn("n_shares", n_shares)
         .withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
-        .repartition(count_heavy_tasks(rows.sparkSession), *group_key)
+        .repartition(n_tasks, *group_key)
         .sortWithinPartitions(*group_key)
         .mapInArrow(work_through, schema)
     )

@@ -51,3 +51,12 @@ def test_an_even_workload_is_scored_alike_without_adding_up_votes_in_spark(spark
     assert "HashAggregate" not in plan_of(whole)
     assert len(scores := rows_of(whole)) == 178
     assert scores == rows_of(shared)
+
+
+@pytest.mark.parametrize("n_waves", [20, 200])
+def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, n_waves):
+    bars = frame(spark, random_walk("A", 90, seed=1), schemas.PRICES)
+    n_tasks = n_waves * spark.sparkContext.defaultParallelism
+    workload = per_ticker.Workload(n_tasks * per_ticker.ROWS_PER_TASK, 30)
+    scored = per_ticker.fit_and_score(split_by_time(derive_features(bars)), [], workload=workload)
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in plan_of(scored)
